@@ -1,7 +1,7 @@
 """Geometry as text, and strict readers for values that arrive as text."""
 
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-_LOCAL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
+_LOCAL_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
 
 def point_text(point: str) -> str:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlag.functions import exprs
@@ -57,21 +57,20 @@ def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     tasks = task_count(links.sparkSession)
     levels = []
     for level in itertools.count():
-        remaining = Observation()
         merged = (
             _deal_out(links.where("node != neighbour"), tasks, level)
             .mapInArrow(_merge_links, "node bigint, cluster bigint, priority bigint")
             .groupBy("node")
             # A node is in one cluster per task at most.
             .agg(*exprs("min_by(cluster, priority) AS label", "collect_set(cluster) AS clusters"))
-            .observe(remaining, F.expr("coalesce(sum(size(clusters) - 1), 0) AS links"))
         )
         clusters = materialize(merged, "components")
         levels.append(clusters.select("node", "label"))
-        if not remaining.get["links"]:
+        remaining = clusters.selectExpr("sum(size(clusters) - 1)").first()[0]
+        if not remaining:
             break
         links = clusters.selectExpr("label AS node", "explode(clusters) AS neighbour")
-        tasks = math.ceil(2 * remaining.get["links"] / links_per_task)
+        tasks = math.ceil(2 * remaining / links_per_task)
 
     labels = levels.pop()
     for finer in reversed(levels):

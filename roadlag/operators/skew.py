@@ -38,7 +38,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     and a later grouping the second. A digest as one more join key restores both, and costs next to
     nothing when Spark finds the table small enough to broadcast.
     """
-    digest = f"xxhash64(string({keys[0]})) AS _digest"
+    digest = f"xxhash64(try_cast({keys[0]} AS {dict(table.dtypes)[keys[0]]})) AS _digest"
     joined = rows.selectExpr("*", digest).join(table.selectExpr("*", digest), [*keys, "_digest"], how)
     return joined.drop("_digest")
 

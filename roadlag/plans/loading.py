@@ -3,14 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadlag.operators.edges import distinct_edges, with_edge_lines
 from roadlag.operators.roads import distinct_roads, newest_ways, road_changes
 from roadlag.operators.skew import lookup, without_keys
 from roadlag.schemas import ROADS
 from roadlag.session import cached, concurrently
-from roadlag.sources import responses as answers_of
 from roadlag.sources import schedule, shapefile
+from roadlag.sources.responses import answer_edges, answer_points, answer_vertices, edge_answers
 from roadlag.storage.paths import materialize
 from roadlag.storage.warehouse import Warehouse
 
@@ -32,6 +33,21 @@ def load_schedule_bundles(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return report
 
 
+def activate_schedule_bundle(warehouse: Warehouse, bundle_id: str) -> DataFrame:
+    """Make a loaded bundle's shapes, stops and trips the ones that matching uses, and return the trips.
+
+    Raises ValueError, and changes nothing, unless all three of its files were loaded.
+    """
+    tables = ("shapes", "stops", "trips")
+    of_bundle = F.col("bundle_id") == bundle_id
+    needed = f"status = 'loaded' AND file_name IN {tuple(f'{name}.txt' for name in tables)}"
+    if warehouse.read("schedule_files").where(of_bundle).where(needed).count() < len(tables):
+        raise ValueError(f"bundle {bundle_id} lacks a loaded file of shapes, stops or trips")
+    for name in tables:
+        warehouse.table(name).replace(warehouse.read(f"schedule_{name}").where(of_bundle))
+    return warehouse.read("trips")
+
+
 def load_road_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     """Write the extracts' roads to `extracted_roads`, list `damaged_extracts`, and return the records."""
     records = _extract_records(warehouse, extracts)
@@ -55,10 +71,17 @@ def merge_road_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
 
 
 def load_match_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Append the edges of the shapes that have a response but no edges yet to `matched_ways`, and return them."""
+    """Append the edges of the shapes that have a response but no edges yet to `matched_ways`, and return them.
+
+    Their lines and points go to `matched_shape` and `matched_point`. `loaded_responses` lists every
+    response that was tried, with its n_edges and any problem.
+    """
     table = warehouse.table("matched_ways")
-    waiting = responses.join(table.read_or_empty().select("shape_id").distinct(), "shape_id", "left_anti")
-    with cached(answers_of.edge_answers(waiting)) as answers:
+    stored = table.read_or_empty()
+    with cached(edge_answers(responses.join(stored.select("shape_id").distinct(), "shape_id", "left_anti"))) as answers:
+        _log_answers(warehouse, answers)
+        if answers.where("n_edges > 0").isEmpty():
+            return stored.limit(0)
         return table.append(_store_answers(warehouse, answers))
 
 
@@ -69,7 +92,8 @@ def refresh_matched_edges(warehouse: Warehouse, responses: DataFrame) -> DataFra
     """
     table = warehouse.table("matched_ways")
     stored = table.read_or_empty()
-    with cached(answers_of.edge_answers(responses)) as answers:
+    with cached(edge_answers(responses)) as answers:
+        _log_answers(warehouse, answers)
         fresh = materialize(_store_answers(warehouse, answers), "edges")
     merged = table.replace(without_keys(distinct_edges(stored), fresh, ["shape_id"]).unionByName(fresh))
     known = stored.selectExpr("shape_id", "'replaced' AS action").distinct()
@@ -84,22 +108,17 @@ def _extract_records(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     return records
 
 
-def _store_answers(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
-    """Write all that the answers hold except their edges, which are returned for the caller to publish last.
-
-    `loaded_responses` lists every answer with its n_edges and any problem. The vertices and points of
-    an answer without edges are not stored, since the shape keeps its earlier edges.
-    """
-    edges = answers_of.answer_edges(answers)
-    useful = answers.where("n_edges > 0")
+def _log_answers(warehouse: Warehouse, answers: DataFrame) -> None:
+    warehouse.table("loaded_responses").merge(answers.select("shape_id", "n_edges", "problem"), ["shape_id"])
 
-    def store(name: str, rows: DataFrame, outdated: DataFrame) -> None:
-        warehouse.table(name).merge(rows, ["shape_id"], outdated)
 
+def _store_answers(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
+    """Write the vertices and points of the answers that have edges, and return those edges to be published last."""
+    useful = answers.where("n_edges > 0")
+    vertices = answer_vertices(useful)
     concurrently(
         warehouse.spark,
-        partial(store, "loaded_responses", answers.select("shape_id", "n_edges", "problem"), answers),
-        partial(store, "matched_shape", answers_of.answer_vertices(useful), useful),
-        partial(store, "matched_point", answers_of.answer_points(useful), useful),
+        lambda: warehouse.table("matched_shape").merge(vertices, ["shape_id"], outdated=useful),
+        lambda: warehouse.table("matched_point").merge(answer_points(useful), ["shape_id"], outdated=useful),
     )
-    return with_edge_lines(edges, answers_of.answer_vertices(useful))
+    return with_edge_lines(answer_edges(useful), vertices)

@@ -8,7 +8,7 @@ A table takes one writer at a time and any number of readers.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -22,6 +22,9 @@ from roadlag.storage.paths import SharedPath
 Receipt = tuple[str, str]
 Days = Collection[date] | None
 
+# Folders of rows, each with the one day that it holds, if the table is split by day.
+_Parts = Mapping[str, str | None]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -42,15 +45,26 @@ class Layout:
 class _Version:
     number: int
     columns: Columns | None
-    seed: str | None
-    parts: Sequence[str] = ()
+    seed: str | None = None
+    parts: _Parts = field(default_factory=dict)
     receipts: Mapping[str, dict] = field(default_factory=dict)
 
+    @property
+    def exists(self) -> bool:
+        return bool(self.number or self.seed)
+
+    def split(self, days: Days) -> tuple[_Parts, _Parts]:
+        """The parts that may hold `days`, and the others."""
+        wanted = set(self.parts.values()) if days is None else {None, *map(str, days)}
+        inside = {part: day for part, day in self.parts.items() if day in wanted}
+        return inside, {part: day for part, day in self.parts.items() if part not in inside}
+
 
 class Table:
-    """A table in `folder` that starts with the rows of the read-only Parquet path `seed`, if given.
+    """A table in `folder` that starts as `origin`: another table's folder, or else `<origin>.parquet`.
 
-    With declared `columns`, written rows are cast to them, and columns that the rows lack are null.
+    The origin is neither copied nor changed. With declared `columns`, written rows are cast to them,
+    and columns that rows or files lack are null.
     """
 
     def __init__(
@@ -58,43 +72,42 @@ class Table:
         folder: SharedPath,
         layout: Layout | None = None,
         columns: Columns | None = None,
-        seed: SharedPath | None = None,
+        origin: SharedPath | None = None,
     ):
         self.folder = folder
         self._spark = folder.spark
         self._layout = layout or Layout()
         self._columns = columns
-        self._seed = seed
+        self._origin = origin
 
     def exists(self) -> bool:
-        """Whether the table has a seed or was ever written."""
-        version = self._current()
-        return version.number > 0 or version.seed is not None
+        """Whether the table has an origin or was ever written."""
+        return self._current().exists
 
     def read(self, days: Days = None) -> DataFrame:
         """The current rows. With `days`, skips the files that hold only other days."""
         version = self._current()
-        if version.number == 0 and version.seed is None:
-            raise FileNotFoundError(f"no table at {self._seed or self.folder}")
-        return self._load(version.columns, _on_days(version.parts, days), version.seed)
+        if not version.exists:
+            raise FileNotFoundError(f"no table at {self._origin or self.folder}")
+        return self._load(version.columns, version.split(days)[0], version.seed)
 
-    def read_or_empty(self, days: Days = None) -> DataFrame:
+    def read_or_empty(self) -> DataFrame:
         """As `read`, but a missing table has its declared columns and no rows."""
         version = self._current()
-        return self._load(version.columns, _on_days(version.parts, days), version.seed)
+        return self._load(version.columns, version.parts, version.seed)
 
     def read_written(self) -> DataFrame:
-        """The current rows without those that still come from the seed."""
+        """The current rows without those that still come from a Parquet origin."""
         version = self._current()
         return self._load(version.columns, version.parts)
 
     def stored_days(self) -> set[date]:
         """The days that have files of their own."""
-        return {date.fromisoformat(part.partition("/day=")[2]) for part in self._current().parts if "/day=" in part}
+        return {date.fromisoformat(day) for day in self._current().parts.values() if day}
 
     def days_of(self, rows: DataFrame) -> Days:
-        """The days of this table that `rows` fall on; None, for all, while there is nothing to skip."""
-        if not (self._layout.day_of and self._current().parts):
+        """The days of this table that `rows` fall on; None, for all, while the table has one day at most."""
+        if len(self.stored_days()) <= 1:
             return None
         return rows.selectExpr(f"collect_set(date({self._layout.day_of}))").first()[0]
 
@@ -111,18 +124,17 @@ class Table:
     def append(self, rows: DataFrame, once: Receipt | None = None) -> DataFrame:
         """Add `rows`, and return them as stored."""
         version = self._current()
-        return self._publish(version, rows, version.parts, version.seed, once)
+        return self._publish(version, rows, "added", version.parts, version.seed, once)
 
     def replace(self, rows: DataFrame, once: Receipt | None = None) -> DataFrame:
         """Make `rows`, which may derive from this table, its whole content, and return them as stored."""
-        return self._publish(self._current(), rows, (), None, once)
+        return self._publish(self._current(), rows, "rows", {}, once=once)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days = None, once: Receipt | None = None) -> None:
         """Replace the rows of `read(days)` by what `change` makes of them. Other days' files stay as they are."""
         version = self._current()
-        touched = _on_days(version.parts, days)
-        rows = change(self._load(version.columns, touched, version.seed))
-        self._publish(version, rows, sorted(set(version.parts) - set(touched)), None, once)
+        touched, kept = version.split(days)
+        self._publish(version, change(self._load(version.columns, touched, version.seed)), "rows", kept, once=once)
 
     def merge(
         self,
@@ -139,19 +151,18 @@ class Table:
         outdated = rows if outdated is None else outdated
         self.rewrite(lambda stored: without_keys(stored, outdated, keys).unionByName(self._conform(rows)), days, once)
 
-    def compact(self, small_parts: int = 24) -> None:
-        """Fold the folders that appends left into one, once there are `small_parts` of them."""
+    def compact(self, appends: int = 24) -> None:
+        """Fold the folders that appends left into one, once there are `appends` of them."""
         version = self._current()
-        loose = [part for part in version.parts if not part.startswith("packed")]
-        if len({part.partition("/")[0] for part in loose}) >= small_parts:
-            rows = self._load(version.columns, loose).hint("rebalance")
-            packed = sorted(set(version.parts) - set(loose))
-            self._publish(version, rows, packed, version.seed, None, prefix="packed")
+        loose = [part for part in version.parts if part.startswith("added")]
+        if len({part.partition("/")[0] for part in loose}) >= appends:
+            kept = {part: day for part, day in version.parts.items() if part not in loose}
+            self._publish(version, self._load(version.columns, loose).hint("rebalance"), "rows", kept, version.seed)
 
     def paths(self) -> list[str]:
         """The files and folders that hold the current rows, for readers outside this library."""
         version = self._current()
-        return [*filter(None, [version.seed]), *(str(self.folder / part) for part in version.parts)]
+        return [*filter(None, [version.seed]), *map(self._locate, version.parts)]
 
     def unused_paths(self) -> list[str]:
         """The folders of earlier versions and of stopped writes, for the site's retention policy."""
@@ -165,20 +176,27 @@ class Table:
         return f"{version.number}@{seed_time}"
 
     def _current(self) -> _Version:
-        log = self.folder / "_versions"
-        newest = log.last_name("*.json")
-        if newest:
-            return _Version(**json.loads((log / newest).read_text()))
-        seeded = self._seed is not None and self._seed.exists()
-        return _Version(0, self._columns, self._seed.absolute() if seeded else None)
-
-    def _load(self, columns: Columns, parts: Sequence[str], seed: str | None = None) -> DataFrame:
+        if own := _newest_version(self.folder):
+            return own
+        if self._origin is None:
+            return _Version(0, self._columns)
+        if shared := _newest_version(self._origin):
+            root = self._origin.absolute()
+            parts = {self._locate(part, root): day for part, day in shared.parts.items()}
+            return _Version(shared.number, shared.columns, shared.seed, parts)
+        seed = SharedPath(self._spark, f"{self._origin}.parquet")
+        return _Version(0, self._columns, seed.absolute() if seed.exists() else None)
+
+    def _locate(self, part: str, root: str | None = None) -> str:
+        return part if ":/" in part else f"{root or self.folder}/{part}"
+
+    def _load(self, columns: Columns, parts: Collection[str], seed: str | None = None) -> DataFrame:
         seeded = self._spark.read.schema(ddl(columns)).parquet(seed) if seed else None
         if not parts:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return seeded if seed else self._spark.range(0).selectExpr(*nulls).where("false")
         written = self._spark.read.load(
-            [str(self.folder / part) for part in parts],
+            [self._locate(part) for part in parts],
             format=self._layout.format,
             schema=ddl(columns),
             recursiveFileLookup=True,
@@ -198,10 +216,10 @@ class Table:
         self,
         version: _Version,
         rows: DataFrame,
-        kept: Sequence[str],
-        seed: str | None,
-        once: Receipt | None,
-        prefix: str = "rows",
+        prefix: str,
+        kept: _Parts,
+        seed: str | None = None,
+        once: Receipt | None = None,
     ) -> DataFrame:
         receipts = dict(version.receipts)
         if once and receipts.get(once[0], {}).get("work") == once[1]:
@@ -210,12 +228,12 @@ class Table:
         number = version.number + 1
         parts = self._write(rows, f"{prefix}-{number:09d}-{uuid.uuid4().hex[:8]}")
         if once:
-            receipts[once[0]] = {"work": once[1], "parts": parts}
-        published = _Version(number, dict(rows.dtypes), seed, [*kept, *parts], receipts)
+            receipts[once[0]] = {"work": once[1], "parts": list(parts)}
+        published = _Version(number, dict(rows.dtypes), seed, {**kept, **parts}, receipts)
         (self.folder / "_versions" / f"{number:09d}.json").create_text(json.dumps(asdict(published)))
         return self._load(published.columns, parts)
 
-    def _write(self, rows: DataFrame, name: str) -> list[str]:
+    def _write(self, rows: DataFrame, name: str) -> _Parts:
         layout, target, split = self._layout, self.folder / name, None
         if layout.day_of:
             split = "day"
@@ -224,11 +242,11 @@ class Table:
             split = f"of_{layout.folder_per}"
             rows = rows.selectExpr("*", f"{layout.folder_per} AS {split}")
         rows.write.save(str(target), format=layout.format, partitionBy=split, **layout.write_options)
-        return [f"{name}/{day}" for day in target.names("day=*")] if layout.day_of else [name]
+        if layout.day_of:
+            return {f"{name}/{folder}": folder.removeprefix("day=") for folder in target.names("day=*")}
+        return {name: None}
 
 
-def _on_days(parts: Sequence[str], days: Days) -> list[str]:
-    if days is None:
-        return list(parts)
-    wanted = {"", *(f"day={day}" for day in days)}
-    return [part for part in parts if part.partition("/")[2] in wanted]
+def _newest_version(folder: SharedPath) -> _Version | None:
+    newest = (folder / "_versions").last_name("*.json")
+    return _Version(**json.loads((folder / "_versions" / newest).read_text())) if newest else None

@@ -34,15 +34,16 @@ def csv_per(column: str) -> Layout:
 
 
 class Warehouse:
-    """The tables in `folder`, each starting as `<source>/<name>.parquet` if that exists.
+    """The tables in `folder`. The stored tables start as those of `source`, if it is given.
 
-    The source is only ever read, and is not copied: appended rows lie on top of it.
+    The source is a folder of `<name>.parquet` or another warehouse. It is only ever read, and is not
+    copied: appended rows lie on top of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, source: str | None = None):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
-        self._source = SharedPath(spark, source) if source else None
+        self.source = SharedPath(spark, source) if source else None
 
     @classmethod
     def scratch(cls, spark: SparkSession, source: str) -> "Warehouse":
@@ -55,7 +56,7 @@ class Warehouse:
             self.folder / name,
             layout or _LAYOUTS.get(name),
             columns or TABLES.get(name),
-            self._source / f"{name}.parquet" if self._source and name in TABLES else None,
+            self.source / name if self.source and name in TABLES else None,
         )
 
     def read(self, name: str, window: TimeWindow | None = None) -> DataFrame:

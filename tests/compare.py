@@ -12,7 +12,7 @@ from roadlag.schemas import TABLES
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or the given expressions of them, sorted."""
-    return in_order(tuple(row) for row in (frame.selectExpr(*columns) if columns else frame).collect())
+    return in_order(map(tuple, (frame.selectExpr(*columns) if columns else frame).collect()))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
