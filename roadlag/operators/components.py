@@ -22,9 +22,6 @@ from roadlag.storage.paths import materialize
 
 LINKS_PER_TASK = 1_000_000
 
-# A node with more links than this has them dealt out to several tasks.
-_HUB_LINKS = 10_000
-
 
 def road_components(roads: DataFrame) -> DataFrame:
     """For each way, the least way_id (component_id) and the number of ways that it is connected to.
@@ -80,19 +77,12 @@ def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
 
 
 def _deal_out(links: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Send all links of a node, in both directions, to one task; those of a hub to several."""
-    both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)").distinct()
-    hubs = both_ways.groupBy("node").count().where(f"count > {_HUB_LINKS}")
-    salt = f"pmod(xxhash64(neighbour), coalesce(count div {_HUB_LINKS}, 0) + 1)"
+    """Cut the sorted links of both directions into even ranges: a node's links stay together, a hub's are split."""
     return (
-        lookup(both_ways, hubs, ["node"], "left")
-        .repartition(tasks, *exprs("node", salt))
-        .selectExpr(
-            "node",
-            "neighbour",
-            f"xxhash64(node, {seed}) AS node_priority",
-            f"xxhash64(neighbour, {seed}) AS neighbour_priority",
-        )
+        links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+        .distinct()
+        .repartitionByRange(tasks, "node", "neighbour")
+        .selectExpr("*", *(f"xxhash64({end}, {seed}) AS {end}_priority" for end in ("node", "neighbour")))
     )
 
 

@@ -7,6 +7,7 @@ from roadlag.functions import exprs, not_null
 from roadlag.functions.geometry import collect_line, microdegrees
 from roadlag.operators import spatial
 from roadlag.operators.activity import shape_routes
+from roadlag.operators.roads import bus_streets, road_points
 from roadlag.operators.skew import lookup
 from roadlag.schemas import EDGE_KEY, RANGE_KEY
 
@@ -40,7 +41,7 @@ def with_edge_lines(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def edge_endpoints(edges: DataFrame) -> DataFrame:
-    """The first and last vertex of each distinct edge."""
+    """The first and last vertex of each edge."""
     return edges.selectExpr(
         *EDGE_KEY,
         "way_id",
@@ -48,46 +49,37 @@ def edge_endpoints(edges: DataFrame) -> DataFrame:
         "get(the_geom, 0).lat AS start_lat",
         "try_element_at(the_geom, -1).lon AS end_lon",
         "try_element_at(the_geom, -1).lat AS end_lat",
-    ).distinct()
+    )
 
 
-def edge_ranges(edges: DataFrame, road_points: DataFrame, tolerance: int = VERTEX_TOLERANCE) -> DataFrame:
-    """Label both ends of each edge with the nearest vertex of its way, or with nulls if none is close.
+def edge_ranges(edges: DataFrame, roads: DataFrame) -> DataFrame:
+    """Label both ends of each distinct edge with the nearest vertex of its way, or with nulls if none is close.
 
     Edge numbers are private to a shape, but this way range is the same for every route on the street.
     Nearest means the least sum of the two coordinate gaps; ties go to the lowest line, then point.
     The join is on way and grid cell, so a long, busy way does not pair every edge with every vertex.
     """
     endpoints = edge_endpoints(edges)
-    cell = 20 * tolerance
-    both_ends = ", ".join(
-        f"struct('{end}' AS side, {microdegrees(f'{end}_lon')} AS x, {microdegrees(f'{end}_lat')} AS y)"
-        for end in ("start", "end")
-    )
-    ends = endpoints.selectExpr("*", f"inline(array({both_ends}))")
-    vertices = road_points.selectExpr(
+    sides, cell = ("start", "end"), 20 * VERTEX_TOLERANCE
+    both_ends = ", ".join(f"'{side}', {microdegrees(f'{side}_lon')}, {microdegrees(f'{side}_lat')}" for side in sides)
+    ends = endpoints.selectExpr("*", f"stack(2, {both_ends}) AS (side, x, y)")
+    vertices = road_points(bus_streets(roads, edges)).selectExpr(
         "way_id", "line_num", "point_num", f"{microdegrees('lon')} AS road_x", f"{microdegrees('lat')} AS road_y"
     )
-    pairs = spatial.cover_points(ends, cell, tolerance, at=("x", "y")).join(
-        spatial.with_cell(vertices, cell, at=("road_x", "road_y")), ["way_id", *spatial.CELL], "left"
+    # One number that orders by gap, line and point keeps the choice in a hash aggregate.
+    rank = "shiftleft(abs(x - road_x) + abs(y - road_y), 54) + shiftleft(bigint(line_num), 27) + point_num"
+    is_close = f"greatest(abs(x - road_x), abs(y - road_y)) < {VERTEX_TOLERANCE}"
+    nearest = (
+        f"min_by({number}, if(side = '{side}', rank, NULL)) AS {side}_{number}"
+        for side in sides
+        for number in ("line_num", "point_num")
     )
-    close = f"abs(x - road_x) < {tolerance} AND abs(y - road_y) < {tolerance}"
-    candidate = "struct(abs(x - road_x) + abs(y - road_y) AS gap, line_num, point_num)"
     return (
-        pairs.groupBy(*endpoints.columns)
-        .agg(
-            *exprs(
-                f"min({candidate}) FILTER (WHERE side = 'start' AND {close}) AS at_start",
-                f"min({candidate}) FILTER (WHERE side = 'end' AND {close}) AS at_end",
-            )
-        )
-        .selectExpr(
-            *endpoints.columns,
-            "at_start.line_num AS start_line_num",
-            "at_start.point_num AS start_point_num",
-            "at_end.line_num AS end_line_num",
-            "at_end.point_num AS end_point_num",
-        )
+        spatial.cover_points(ends, cell, VERTEX_TOLERANCE, at=("x", "y"))
+        .join(spatial.with_cell(vertices, cell, at=("road_x", "road_y")), ["way_id", *spatial.CELL], "left")
+        .selectExpr("*", f"if({is_close}, {rank}, NULL) AS rank")
+        .groupBy(*endpoints.columns)
+        .agg(*exprs(*nearest))
     )
 
 

@@ -8,17 +8,11 @@ from roadlag.functions.clock import whole_seconds_between
 from roadlag.functions.geometry import collect_line, distance_to_lines
 from roadlag.operators.activity import shape_routes
 from roadlag.operators.edges import distinct_edges
-from roadlag.operators.roads import distinct_roads
 from roadlag.operators.skew import lookup, top_rows
 
 ROAD_FEATURE = geojson.feature(geojson.multi_line_string("the_geom"), ["way_id", "name", "type", "z_order"])
 
 
-def bus_streets(roads: DataFrame, edges: DataFrame) -> DataFrame:
-    """The distinct roads that at least one matched shape uses."""
-    return distinct_roads(roads).join(edges.select("way_id").distinct(), "way_id", "left_semi")
-
-
 def nearest_roads(roads: DataFrame, lon: float, lat: float, count: int) -> DataFrame:
     """The `count` roads nearest to a centre, with their `distance` in planar degrees and their `place`."""
     measured = roads.selectExpr("*", f"{distance_to_lines(lon, lat, 'the_geom')} AS distance")

@@ -19,10 +19,10 @@ from roadlag.operators import spatial
 from roadlag.operators.activity import trip_assignments
 from roadlag.operators.edges import distinct_edges
 from roadlag.operators.path_choice import Candidate, Link, Move, choose_path
-from roadlag.operators.roads import distinct_roads
+from roadlag.operators.roads import SEARCH_RADIUS, distinct_roads
 from roadlag.operators.routing import exits_of, junctions, road_links
-from roadlag.operators.skew import cogroup, lookup
-from roadlag.operators.snapping import index_edges, snap_to_edges
+from roadlag.operators.skew import cogroup, lookup, spread
+from roadlag.operators.snapping import index_edges
 from roadlag.schemas import ddl
 
 TRACK_KEY = ["run_id", "started_at", "reason"]
@@ -37,14 +37,14 @@ class MatchSettings:
 
     noise: float = 4.0
     search_radius: float = 50.0
-    corridor_width: float = 100.0
+    corridor_margin: float = 50.0
     longest_leg: float = 3000.0
     piece_points: int = 1000
     overlap_points: int = 30
 
 
 SHAPE_SETTINGS = MatchSettings()
-TRACK_SETTINGS = MatchSettings(noise=8.0, corridor_width=150.0)
+TRACK_SETTINGS = MatchSettings(noise=8.0, corridor_margin=100.0)
 
 
 def match_traces(points: DataFrame, roads: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
@@ -56,35 +56,10 @@ def match_traces(points: DataFrame, roads: DataFrame, trace: Sequence[str], sett
     piece = [*trace, "piece"]
     pieces = _pieces(points, trace, settings)
     links = road_links(roads).selectExpr("*", f"{_flat_metres(spatial.SEGMENT_START, spatial.SEGMENT_END)} AS metres")
-    cells = spatial.cover_segments(links, _CELL_DEGREES, settings.search_radius).hint("merge")
-
-    along = segment_fraction(spatial.HERE, spatial.SEGMENT_START, spatial.SEGMENT_END, spatial.LOCAL_SCALE)
-    candidates = (
-        spatial.with_cell(spatial.with_local_scale(pieces), _CELL_DEGREES)
-        .join(cells, spatial.CELL)
-        .selectExpr(*piece, "seq", "gap", *_SEGMENT_KEY, f"{along} * metres AS along", f"{spatial.METRIC_DISTANCE} AS away")
-        .where(f"away <= {real(settings.search_radius)}")
-        .selectExpr("* EXCEPT (away)", f"away * away / {real(settings.noise)} AS penalty")
-    )
-    is_short = f"gap <= {real(settings.longest_leg)}"
-    legs = pieces.selectExpr(
-        *piece,
-        f"if({is_short}, previous_lon, lon) AS from_lon",
-        f"if({is_short}, previous_lat, lat) AS from_lat",
-        "lon AS to_lon",
-        "lat AS to_lat",
-    )
-    corridor = (
-        spatial.cover_segments(legs, _CELL_DEGREES, settings.corridor_width - settings.search_radius)
-        .selectExpr(*piece, *spatial.CELL)
-        .distinct()
-        .join(cells, spatial.CELL)
-        .drop(*spatial.CELL)
-        .distinct()
-    )
-    move_columns = {**dict(corridor.dtypes), "move": "int", "is_forward": "boolean", "seq": "int", "along": "double"}
+    corridors = _corridors(pieces, links, piece, settings)
+    move_columns = {**dict(corridors.dtypes), "move": "int", "is_forward": "boolean", "seq": "int", "along": "double"}
     moves = (
-        cogroup(candidates, corridor, piece)
+        cogroup(_candidates(pieces, links, piece, settings), corridors, piece)
         .applyInArrow(_match_piece, ddl(move_columns))
         .where(f"seq div {settings.piece_points} = piece")
     )
@@ -186,31 +161,29 @@ def stray_tracks(reports: DataFrame, trips: DataFrame, edges: DataFrame, min_rep
     """
     edges = distinct_edges(edges)
     shapes = lookup(trip_assignments(trips), edges.select("shape_id").distinct(), ["shape_id"]).drop("route_id")
-    fixes = lookup(reports.where(has_fix()), shapes, ["scheduled_trip_id"], "left").selectExpr(
-        "run_id",
-        "datetime",
-        "shape_id",
-        "lon",
-        "lat",
-        "lon AS fix_lon",
-        "lat AS fix_lat",
-        "if(shape_id IS NULL, 'no_shape', 'detour') AS reason",
+    fixes = reports.where(has_fix()).select("run_id", "datetime", "scheduled_trip_id", "lon", "lat")
+    planned = lookup(fixes, shapes, ["scheduled_trip_id"], "left")
+    strays = spatial.far_from_lines(planned, index_edges(edges), SEARCH_RADIUS, ["shape_id"]).selectExpr(
+        "run_id", "datetime", "if(shape_id IS NULL, 'no_shape', 'detour') AS cause"
     )
-    placed_so_far = "count(edge_seq_num) OVER (PARTITION BY run_id ORDER BY datetime)"
-    spell = "PARTITION BY run_id, spell"
+    along, spell = "OVER (PARTITION BY run_id ORDER BY datetime)", "PARTITION BY run_id, spell"
+    beside_stray = f"is_stray OR lag(is_stray) {along} OR lead(is_stray) {along}"
     return (
-        snap_to_edges(fixes, index_edges(edges))
-        .selectExpr("*", "edge_seq_num IS NULL AS is_stray", f"{placed_so_far} AS placed")
+        fixes.join(strays, ["run_id", "datetime"], "left")
+        .selectExpr("*", "cause IS NOT NULL AS is_stray")
+        .selectExpr("*", f"count_if(NOT is_stray) {along} AS placed", f"{beside_stray} AS is_needed")
+        .where("is_needed")
         # A placed fix ends one spell and begins the next.
         .selectExpr("*", "explode(if(is_stray, array(placed), array(placed - 1, placed))) AS spell")
         .selectExpr(
             "*",
             f"count_if(is_stray) OVER ({spell}) AS n_stray",
+            f"max(cause) OVER ({spell}) AS reason",
             f"min(datetime) OVER ({spell} ORDER BY datetime) AS started_at",
             f"row_number() OVER ({spell} ORDER BY datetime) - 1 AS seq",
         )
         .where(f"n_stray >= if(reason = 'detour', {min_reports}, 2)")
-        .selectExpr(*TRACK_KEY, "seq", "datetime", "fix_lon AS lon", "fix_lat AS lat")
+        .selectExpr(*TRACK_KEY, "seq", "datetime", "lon", "lat")
     )
 
 
@@ -232,6 +205,34 @@ def _pieces(points: DataFrame, trace: Sequence[str], settings: MatchSettings) ->
     )
 
 
+def _candidates(pieces: DataFrame, links: DataFrame, piece: Sequence[str], settings: MatchSettings) -> DataFrame:
+    """Every place on a road within the search radius of a point, with the penalty for its offset."""
+    share = segment_fraction(spatial.HERE, spatial.SEGMENT_START, spatial.SEGMENT_END, spatial.LOCAL_SCALE)
+    return (
+        spatial.with_cell(spatial.with_local_scale(pieces), _CELL_DEGREES)
+        .join(spatial.cover_segments(links, _CELL_DEGREES, settings.search_radius).hint("merge"), spatial.CELL)
+        .selectExpr("*", f"{share} * metres AS along", f"{spatial.METRIC_DISTANCE} AS away")
+        .where(f"away <= {real(settings.search_radius)}")
+        .selectExpr(*piece, "seq", "gap", *_SEGMENT_KEY, "along", f"away * away / {real(settings.noise)} AS penalty")
+    )
+
+
+def _corridors(pieces: DataFrame, links: DataFrame, piece: Sequence[str], settings: MatchSettings) -> DataFrame:
+    """The road links that a piece's path may use: those around its points and its legs, unless a leg is a leap."""
+    is_leap = f"gap > {real(settings.longest_leg)}"
+    ends = (f"if({is_leap}, {axis}, previous_{axis}) AS from_{axis}" for axis in spatial.HERE)
+    legs = pieces.selectExpr(*piece, *ends, "lon AS to_lon", "lat AS to_lat")
+    return (
+        spatial.cover_segments(legs, _CELL_DEGREES, settings.search_radius + settings.corridor_margin)
+        .selectExpr(*piece, *spatial.CELL)
+        .distinct()
+        .join(spatial.cover_segments(links, _CELL_DEGREES, 1).hint("merge"), spatial.CELL)
+        .drop(*spatial.CELL)
+        .transform(spread, *piece)
+        .distinct()
+    )
+
+
 def _match_piece(candidates: pa.Table, corridor: pa.Table) -> pa.Table:
     # Sorting makes ties fall the same way when a lost task is run again.
     corridor = corridor.sort_by([(name, "ascending") for name in _SEGMENT_KEY])

@@ -65,7 +65,7 @@ def last_usable_snapshots(parsed: DataFrame) -> DataFrame:
 
 
 def with_fault(parsed: DataFrame) -> DataFrame:
-    """The entries and the unusable snapshots, with the first `reason` to distrust them, or null."""
+    """The entries and the unusable snapshots, with the first `reason` to distrust them and then their content."""
     reason = f"""CASE
         WHEN NOT is_usable THEN 'bad_body'
         WHEN NOT is_valid THEN 'missing_key'
@@ -74,5 +74,9 @@ def with_fault(parsed: DataFrame) -> DataFrame:
         WHEN poll_ts - datetime > {MAX_REPORT_AGE} THEN 'old_report'
     END"""
     return parsed.where(f"{_IS_ENTRY} OR NOT is_usable").selectExpr(
-        *POLL_KEY, "coalesce(entry_num, -1) AS entry_num", *REPORT, "content", f"{reason} AS reason"
+        *POLL_KEY,
+        "coalesce(entry_num, -1) AS entry_num",
+        *REPORT,
+        f"{reason} AS reason",
+        "if(reason IS NULL, NULL, coalesce(body, to_json(fields))) AS content",
     )

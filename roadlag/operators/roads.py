@@ -16,6 +16,11 @@ def distinct_roads(roads: DataFrame) -> DataFrame:
     return roads.dropDuplicates(["way_id"])
 
 
+def bus_streets(roads: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distinct roads that at least one matched shape uses."""
+    return distinct_roads(roads).join(edges.select("way_id").distinct(), "way_id", "left_semi")
+
+
 def road_lines(roads: DataFrame) -> DataFrame:
     """One row per line of each way: way_id, line_num (from 0), line."""
     return distinct_roads(roads).selectExpr("way_id", "posexplode(the_geom) AS (line_num, line)")
@@ -59,7 +64,8 @@ def roads_near(points: DataFrame, roads: DataFrame, radius: float = SEARCH_RADIU
     segments = spatial.index_lines(road_lines(roads).drop("line_num"), "line", radius)
     nearest_first = f"PARTITION BY {', '.join(point)} ORDER BY dist_meters, way_id"
     return (
-        spatial.near_segments(spatial.index_points(points, radius), segments, radius, keys=[])
+        spatial.near_segments(points, segments, radius)
+        .repartition(*point)
         .groupBy(*point, "way_id")
         .agg(F.expr(f"{spatial.LINE_DISTANCE} AS dist_meters"))
         .where("dist_meters IS NOT NULL")

@@ -50,7 +50,7 @@ def bridge_edge_gaps(edges: DataFrame, roads: DataFrame, limit: float = MAX_BRID
     """Where an edge does not end at the start of the next: the metres across, straight and by road."""
     following = "lead(struct(edge_seq_num, start_lon, start_lat)) OVER (PARTITION BY shape_id ORDER BY edge_seq_num)"
     start, end = ("end_lon", "end_lat"), ("later.start_lon", "later.start_lat")
-    holes = edge_endpoints(edges).selectExpr("*", f"{following} AS later")
+    holes = edge_endpoints(edges).distinct().selectExpr("*", f"{following} AS later")
     holes = holes.where("end_lon != later.start_lon OR end_lat != later.start_lat")
     gaps = with_geodesic_metres(holes, start, end, "straight_meters").selectExpr(
         "shape_id",

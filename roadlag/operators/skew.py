@@ -59,21 +59,21 @@ def with_neighbour(
     """Add the next smaller `item` among the rows with equal `keys`, or the next greater if `following`.
 
     A plain `lag` sorts a whole group in one task. Here each `bucket`, an expression that never falls
-    as `item` rises, is sorted on its own, and only one item per bucket crosses to the next.
-    Keys must not be null.
+    as `item` rises, is sorted on its own, and only its two end rows are sorted with the other buckets'.
     """
-    group = ", ".join(keys)
-    shift, border = ("lead", "min") if following else ("lag", "max")
-    bucketed = rows.selectExpr("*", f"{item} AS _item", f"{bucket} AS _bucket")
-    borders = (
-        bucketed.groupBy(*keys, "_bucket")
-        .agg(F.expr(f"{border}(_item) AS _border"))
-        .selectExpr(*keys, "_bucket", f"{shift}(_border) OVER (PARTITION BY {group} ORDER BY _bucket) AS _beyond")
+    group, order = ", ".join(keys), "_item DESC" if following else "_item"
+    inside = f"OVER (PARTITION BY {group}, _bucket ORDER BY {order})"
+    across = f"OVER (PARTITION BY {group} ORDER BY {order}, {name} IS NOT NULL)"
+    linked = rows.selectExpr("*", f"{item} AS _item", f"{bucket} AS _bucket").selectExpr(
+        "*", f"lag(_item) {inside} AS {name}", f"lead(_bucket) {inside} IS NULL AS _closes"
     )
-    inside = f"{shift}(_item) OVER (PARTITION BY {group}, _bucket ORDER BY _item)"
-    return bucketed.join(borders, [*keys, "_bucket"]).selectExpr(
-        "* EXCEPT (_item, _bucket, _beyond)", f"coalesce({inside}, _beyond) AS {name}"
+    openers = (
+        linked.where(f"{name} IS NULL OR _closes")
+        .selectExpr("*", f"lag(_item) {across} AS _beyond")
+        .where(f"{name} IS NULL")
+        .selectExpr(*rows.columns, f"_beyond AS {name}")
     )
+    return linked.where(f"{name} IS NOT NULL").selectExpr(*rows.columns, name).unionByName(openers)
 
 
 def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -48,7 +48,7 @@ def snap_to_edges(
     rank = "shiftleft(dist_meters, 32) + edge_seq_num"
     chosen = ["edge_seq_num", "way_id", "dist_meters"]
     return (
-        spatial.near_segments(spatial.index_points(reports, radius), edge_index, radius, ["shape_id"], "left")
+        spatial.near_segments(reports, edge_index, radius, ["shape_id"], "left")
         .repartition(*run)
         .groupBy(*report, "edge_seq_num", "way_id")
         .agg(F.expr(f"{spatial.LINE_DISTANCE} AS dist_meters"))

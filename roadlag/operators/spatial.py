@@ -5,7 +5,10 @@ reach of it. Joining on `CELL` then brings each near pair together exactly once,
 distance test does the rest. Poles and the antimeridian are not handled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadlag.functions import real
 from roadlag.functions.geodesy import MOST_METRES_PER_DEGREE, degrees_within, metres_per_degree
@@ -115,28 +118,36 @@ def index_lines(rows: DataFrame, line: str, radius: float) -> DataFrame:
     return cover_segments(segments, radius * _RADII_PER_CELL, radius * MOST_METRES_PER_DEGREE)
 
 
-def index_points(points: DataFrame, radius: float) -> DataFrame:
-    """Lay points on the grid of `index_lines`."""
-    return with_cell(points, radius * _RADII_PER_CELL)
-
-
 def near_segments(
-    points: DataFrame, segments: DataFrame, radius: float, keys: list[str], how: str = "inner"
+    points: DataFrame, index: DataFrame, radius: float, keys: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
-    """Pair indexed points with the indexed segments around them that have equal `keys`.
+    """Pair points with the segments of `index_lines` that are within its reach and have equal `keys`.
 
     Adds `metres` to the segment and whether it is `in_radius`. Group the pairs by point and line and
-    apply `LINE_DISTANCE`. Neither side is broadcast: Spark estimates the size of the segments from
-    before they were copied into cells, so its size check would not hold.
+    apply `LINE_DISTANCE`.
     """
-    paired = with_local_scale(points).join(segments.hint("merge"), [*keys, *CELL], how)
-    return paired.selectExpr(
-        f"* EXCEPT ({', '.join([*CELL, *LOCAL_SCALE, *SEGMENT_START, *SEGMENT_END])})",
-        f"{METRIC_DISTANCE} AS metres",
-        f"{PLANAR_DISTANCE} <= {real(radius)} AS in_radius",
+    in_reach = f"{METRIC_DISTANCE} <= {real(radius * MOST_METRES_PER_DEGREE)}"
+    of_line = [name for name in index.columns if name not in (*keys, *CELL, *SEGMENT_START, *SEGMENT_END)]
+    return _join_on_grid(with_local_scale(points), index, radius, keys, in_reach, how).selectExpr(
+        *points.columns, *of_line, f"{METRIC_DISTANCE} AS metres", f"{PLANAR_DISTANCE} <= {real(radius)} AS in_radius"
     )
 
 
+def far_from_lines(points: DataFrame, index: DataFrame, radius: float, keys: Sequence[str] = ()) -> DataFrame:
+    """The points that have no line of `index_lines` with equal `keys` within `radius` degrees."""
+    return _join_on_grid(points, index, radius, keys, f"{PLANAR_DISTANCE} <= {real(radius)}", "left_anti").drop(*CELL)
+
+
+def _join_on_grid(
+    points: DataFrame, index: DataFrame, radius: float, keys: Sequence[str], is_near: str, how: str
+) -> DataFrame:
+    """Neither side is broadcast: Spark sizes the index as it was before its segments were copied into cells."""
+    renamed = {key: f"_line_{key}" for key in (*keys, *CELL)}
+    condition = " AND ".join([*(f"{key} = {other}" for key, other in renamed.items()), is_near])
+    segments = index.withColumnsRenamed(renamed).hint("merge")
+    return with_cell(points, radius * _RADII_PER_CELL).join(segments, F.expr(condition), how)
+
+
 def _cells_between(low: str, high: str, reach: str, size: float) -> str:
     first, last = f"floor(({low} - {reach}) / {real(size)})", f"floor(({high} + {reach}) / {real(size)})"
     return f"explode(sequence({first}, {last}))"

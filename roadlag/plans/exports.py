@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from roadlag.functions.clock import TimeWindow
 from roadlag.operators import layers
 from roadlag.operators.punctuality import segment_punctuality
+from roadlag.operators.roads import bus_streets
 from roadlag.operators.shapes import shape_lines
 from roadlag.plans.network import current_ranges
 from roadlag.schemas import REPORT
@@ -79,5 +80,5 @@ def export_punctuality_layer(warehouse: Warehouse) -> DataFrame:
 
 
 def _publish_bus_streets(warehouse: Warehouse) -> DataFrame:
-    streets = layers.bus_streets(warehouse.read("roads"), warehouse.read("matched_ways"))
+    streets = bus_streets(warehouse.read("roads"), warehouse.read("matched_ways"))
     return warehouse.table("bus_layer").replace(streets)

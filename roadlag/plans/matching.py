@@ -6,7 +6,6 @@ from roadlag.functions.clock import TimeWindow
 from roadlag.operators import map_matching
 from roadlag.operators.activity import late_reports, pending_runs
 from roadlag.operators.edges import edge_ranges, with_way_ranges
-from roadlag.operators.roads import road_points
 from roadlag.operators.shapes import shape_lengths
 from roadlag.operators.skew import with_keys
 from roadlag.operators.snapping import match_reports, reports_of_runs
@@ -47,7 +46,7 @@ def rematch_late_reports(warehouse: Warehouse) -> DataFrame:
     runs = late.drop("datetime").distinct()
 
     edges = with_keys(warehouse.read("matched_ways"), late, ["shape_id"])
-    ranges = edge_ranges(edges, road_points(warehouse.table("roads").read_or_empty()))
+    ranges = edge_ranges(edges, warehouse.table("roads").read_or_empty())
     lengths = shape_lengths(with_keys(warehouse.table("shapes").read_or_empty(), late, ["shape_id"]))
     fresh = materialize(match_reports(reports_of_runs(reports, runs), edges, ranges, lengths), "matches")
 

@@ -21,7 +21,7 @@ def lines_for_matching(warehouse: Warehouse) -> DataFrame:
 
 def current_ranges(warehouse: Warehouse) -> DataFrame:
     """The way range of every edge, from the current tables."""
-    return edge_ranges(warehouse.read("matched_ways"), road_points(warehouse.read("roads")))
+    return edge_ranges(warehouse.read("matched_ways"), warehouse.read("roads"))
 
 
 def prepare_shape_lines(warehouse: Warehouse, once: Receipt | None = None) -> DataFrame:

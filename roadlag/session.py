@@ -36,9 +36,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in the executors' cache for the block. Lost blocks are recomputed from lineage."""
+    """Keep `rows` in the executors' cache for the block. Lost blocks are recomputed from lineage.
+
+    The cache is filled at once, since stages that start together would otherwise each compute the rows.
+    """
     rows.persist()
     try:
+        rows.write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()

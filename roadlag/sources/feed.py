@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions import evaluated_once, not_null
+from roadlag.functions.clock import floor_time
 from roadlag.functions.text import parse_as, sealed_json
 from roadlag.operators.skew import spread
 from roadlag.schemas import FEED_SNAPSHOTS, POLL_KEY, REPORT, REPORT_KEY, ddl
@@ -14,8 +15,7 @@ FEED_KEYS = {name: name.replace("_", "") for name in REPORT} | {
     "route_short_name": "routeid",
 }
 
-_BODY = "document struct<BusPositions: array<string>>, sealed boolean"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def read_snapshot_stream(spark: SparkSession, folder: str, file_format: str = "raw", **options: object) -> DataFrame:
@@ -44,34 +44,45 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per entry of each snapshot, in a batch or a stream.
 
     Gives feed_id, poll_ts, entry_num (from 0), the report columns, is_valid (the report's key is
-    whole), is_usable (the body is JSON with a list of entries) and the entry's raw content. A snapshot
-    without entries keeps one row with a null entry_num, and its body as the content if it is unusable.
+    whole), is_usable (the body is JSON with a list of entries) and all the entry's `fields` as text.
+    A snapshot without entries keeps one row with a null entry_num, and with its body if it is unusable.
     Keys match in any case, and a value that does not fit its column is null.
     """
-    body = f"from_json({sealed_json('body')}, '{_BODY}', {_STRICT})"
-    fields = "try_cast(try_parse_json(entry) AS map<string,string>)"
+    # Consecutive polls repeat each other, so keeping them together lets later aggregates drop copies early.
+    by_minute = spread(snapshots.selectExpr("*", f"{floor_time('poll_ts', 60)} AS minute"), "feed_id", "minute")
     texts = (f"get(vals, int(array_position(keys, '{key}')) - 1) AS {name}" for name, key in FEED_KEYS.items())
+    values = (f"{parse_as(name, kind)} AS {name}" for name, kind in REPORT.items())
+    raw = ["is_usable", "body", "fields"]
     return (
-        spread(snapshots)
-        .selectExpr("*", f"{evaluated_once(body)} AS parsed")
-        .selectExpr(*POLL_KEY, "body", "if(parsed.sealed, parsed.document.BusPositions, NULL) AS entries")
+        by_minute.selectExpr("*", f"{evaluated_once(_entries())} AS entries")
         .selectExpr(*POLL_KEY, "entries", "entries IS NOT NULL AS is_usable", "if(entries IS NULL, body, NULL) AS body")
-        .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (entry_num, entry)")
-        .selectExpr("*", f"{evaluated_once(fields)} AS fields")
-        .selectExpr("*", f"{evaluated_once('transform(map_keys(fields), key -> lower(key))')} AS keys")
-        .selectExpr("*", "map_values(fields) AS vals")
-        .selectExpr(*POLL_KEY, "entry_num", "is_usable", "coalesce(entry, body) AS content", *texts)
-        .selectExpr(
-            *POLL_KEY,
-            "entry_num",
-            *(f"{parse_as(name, kind)} AS {name}" for name, kind in REPORT.items()),
-            "is_usable",
-            "content",
-        )
+        .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (entry_num, fields)")
+        .selectExpr("*", "transform(map_keys(fields), key -> lower(key)) AS lowered", "map_values(fields) AS vals")
+        .selectExpr("*", f"{evaluated_once('lowered')} AS keys")
+        .selectExpr(*POLL_KEY, "entry_num", *raw, *texts)
+        .selectExpr(*POLL_KEY, "entry_num", f"inline(array(struct({', '.join(values)})))", *raw)
         .selectExpr("*", f"{not_null(*REPORT_KEY)} AS is_valid")
     )
 
 
 def snapshot_entries(snapshots: DataFrame) -> DataFrame:
     """The typed entries of the distinct snapshots."""
-    return parse_snapshots(distinct_snapshots(snapshots)).where("entry_num IS NOT NULL").drop("is_usable", "content")
+    parsed = parse_snapshots(distinct_snapshots(snapshots))
+    return parsed.where("entry_num IS NOT NULL").drop("is_usable", "body", "fields")
+
+
+def _entries() -> str:
+    """A body's entries as maps of text; null if it is unusable.
+
+    The variant parser is the faster one, but refuses repeated keys and very large bodies, which then
+    go to the general one.
+    """
+    body, fields = sealed_json("body"), "map<string,string>"
+    sealed = "struct<document: struct<BusPositions: array<{}>>, sealed: boolean>"
+    fast = f"try_cast(try_parse_json({body}) AS {sealed.format(fields)})"
+    general = f"from_json({body}, '{sealed.format('string')}', {_STRICT_JSON})"
+
+    def listed(parsed: str) -> str:
+        return f"transform(array({parsed}), it -> if(it.sealed, it.document.BusPositions, NULL))[0]"
+
+    return f"coalesce({listed(fast)}, transform({listed(general)}, entry -> from_json(entry, '{fields}')))"

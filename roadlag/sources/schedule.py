@@ -63,8 +63,9 @@ _GEOMETRY = {"stops": point("stop_lon", "stop_lat"), "shapes": point("shape_pt_l
 _NUMBER_TYPES = sorted({kind for columns in SCHEDULE_TABLES.values() for kind in columns.values()} - {"string"})
 
 # RFC 4180. Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_QUOTED = '"(?:[^"]++|"")*+"?+'
+_FIELD = f"(?:{_QUOTED})?+[^,]*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}|")++'
 
 
 def read_bundle_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,32 +76,29 @@ def read_bundle_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_chunks(files: DataFrame, size: int = RECORDS_PER_CHUNK) -> DataFrame:
-    """Cut each file into one or more rows of up to `size` records, with its header and its columns' types.
+    """Cut each file into one or more rows of up to `size` records, each an array of fields.
 
-    A byte order mark and blank lines are dropped. The type of a column that the table lacks is null.
+    A byte order mark and blank lines are dropped. Every chunk has the file's header, the declared
+    type of each of its columns (kinds), and any header_fault.
     """
-    text = r"if(startswith(body, '﻿'), substring(body, 2), body)"
-    records = rf"regexp_extract_all({text}, r'{_RECORD}', 0)"
+    text = r"if(startswith(body, '\uFEFF'), substring(body, 2), body)"
+    records = f"regexp_extract_all({text}, r'{_RECORD}', 0)"
     starts = f"sequence(2, greatest(size(all_records), 2), {size})"
+    header_fault = """CASE
+        WHEN declared IS NULL THEN 'unknown file'
+        WHEN header IS NULL THEN 'no header'
+        WHEN exists(kinds, kind -> kind IS NULL) THEN 'unknown column ' || array_except(header, map_keys(declared))[0]
+        WHEN size(array_distinct(header)) < size(header) THEN 'repeated column'
+    END"""
     chunks = (
         files.selectExpr(*FILE_KEY, f"{evaluated_once(records)} AS all_records")
         .selectExpr("*", f"{_fields('get(all_records, 0)')} AS header", f"{_declared_types()} AS declared")
         .selectExpr("*", "transform(header, name -> try_element_at(declared, name)) AS kinds")
-        .selectExpr(
-            *FILE_KEY,
-            "header",
-            "kinds",
-            """CASE
-                WHEN declared IS NULL THEN 'unknown file'
-                WHEN header IS NULL THEN 'no header'
-                WHEN exists(kinds, kind -> kind IS NULL)
-                    THEN concat('unknown column ', array_except(header, map_keys(declared))[0])
-                WHEN size(array_distinct(header)) < size(header) THEN 'repeated column'
-            END AS header_fault""",
-            f"explode(transform({starts}, start -> slice(all_records, start, {size}))) AS records",
-        )
+        .selectExpr("* EXCEPT (declared)", f"{header_fault} AS header_fault")
+        .selectExpr("* EXCEPT (all_records)", f"explode(transform({starts}, n -> slice(all_records, n, {size}))) AS texts")
     )
-    return spread(chunks)
+    split = f"transform(texts, text -> {_fields('text')})"
+    return spread(chunks).selectExpr("* EXCEPT (texts)", f"{evaluated_once(split)} AS records")
 
 
 def file_report(chunks: DataFrame) -> DataFrame:
@@ -108,24 +106,25 @@ def file_report(chunks: DataFrame) -> DataFrame:
 
     One bad record rejects its whole file.
     """
-    fits = " ".join(f"WHEN '{kind}' THEN try_cast(fields[n] AS {kind}) IS NOT NULL" for kind in _NUMBER_TYPES)
-    misfits = f"filter(header, (name, n) -> kinds[n] != 'string' AND fields[n] != '' AND NOT CASE kinds[n] {fits} END)"
+    has_misfit = " ".join(
+        f"WHEN '{kind}' THEN exists(records, fields -> fields[n] != '' AND try_cast(fields[n] AS {kind}) IS NULL)"
+        for kind in _NUMBER_TYPES
+    )
     fault = f"""CASE
-        WHEN header_fault IS NOT NULL OR fields IS NULL THEN header_fault
-        WHEN size(fields) != size(header) THEN 'wrong number of fields'
-        ELSE concat('bad number in ', get({misfits}, 0))
+        WHEN header_fault IS NOT NULL THEN header_fault
+        WHEN exists(records, fields -> size(fields) != size(header)) THEN 'wrong number of fields'
+        ELSE 'bad number in ' || get(filter(header, (name, n) -> CASE kinds[n] {has_misfit} ELSE false END), 0)
     END"""
+    filled = "size(array_remove(flatten(records), ''))"
     return (
-        _records(chunks)
-        .groupBy(*FILE_KEY, *exprs(f"{fault} AS fault"))
-        .agg(*exprs("count(fields) AS n_records", "sum(array_size(array_remove(fields, ''))) AS n_filled"))
+        chunks.selectExpr(*FILE_KEY, f"{fault} AS fault", "size(records) AS n_records", f"{filled} AS n_filled")
         .groupBy(*FILE_KEY)
         .agg(*exprs("min(fault) AS fault", "sum(n_records) AS n_records", "sum(n_filled) AS n_filled"))
         .selectExpr(
             *FILE_KEY,
             f"if(file_name IN {SKIPPED_FILES}, 'skipped', if(fault IS NULL, 'loaded', 'rejected')) AS status",
             "if(status = 'loaded', n_records, 0) AS n_rows",
-            "if(status = 'loaded', coalesce(n_filled, 0), 0) AS n_values",
+            "if(status = 'loaded', n_filled, 0) AS n_values",
             "if(status = 'rejected', fault, NULL) AS reason",
         )
     )
@@ -136,13 +135,17 @@ def typed_rows(chunks: DataFrame, report: DataFrame, table: str) -> DataFrame:
 
     Absent columns and empty fields are null. Stops and shape points get a point, the_geom.
     """
-    of_table = f"file_name = '{table}.txt'"
+    of_table, columns = f"file_name = '{table}.txt'", SCHEDULE_TABLES[table]
     loaded = report.where(f"{of_table} AND status = 'loaded'").select("bundle_id")
-    values = (
-        f"try_cast(nullif(get(fields, int(array_position(header, '{name}')) - 1), '') AS {kind}) AS `{name}`"
-        for name, kind in SCHEDULE_TABLES[table].items()
+    rows = (
+        lookup(chunks.where(of_table), loaded, ["bundle_id"], "left_semi")
+        .selectExpr("bundle_id", "records", *(f"int(array_position(header, '{name}')) - 1 AS {name}" for name in columns))
+        .selectExpr("* EXCEPT (records)", "explode(records) AS fields")
+        .selectExpr(
+            "bundle_id",
+            *(f"try_cast(nullif(get(fields, {name}), '') AS {kind}) AS {name}" for name, kind in columns.items()),
+        )
     )
-    rows = _records(lookup(chunks.where(of_table), loaded, ["bundle_id"], "left_semi")).selectExpr("bundle_id", *values)
     return rows.selectExpr("*", f"{_GEOMETRY[table]} AS the_geom") if table in _GEOMETRY else rows
 
 
@@ -152,15 +155,8 @@ def schedule_table(files: DataFrame, table: str) -> DataFrame:
     return typed_rows(chunks, file_report(chunks), table)
 
 
-def _records(chunks: DataFrame) -> DataFrame:
-    """One row per record with its `fields`. A file without records keeps one row, with null fields."""
-    return chunks.selectExpr("* EXCEPT (records)", "explode_outer(records) AS record").selectExpr(
-        "* EXCEPT (record)", f"{evaluated_once(_fields('record'))} AS fields"
-    )
-
-
 def _fields(record: str) -> str:
-    raw = rf"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
+    raw = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
     is_quoted = """startswith(field, '"') AND endswith(field, '"')"""
     unquoted = f"""if({is_quoted}, replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
     return f"""if(contains({record}, '"'), transform({raw}, field -> {unquoted}), split({record}, ','))"""

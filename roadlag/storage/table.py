@@ -14,6 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from roadlag.functions.clock import floor_time
 from roadlag.operators.skew import without_keys
 from roadlag.schemas import Columns, ddl
 from roadlag.storage.paths import SharedPath
@@ -25,6 +26,8 @@ Days = Collection[date] | None
 # Folders of rows, each with the one day that it holds, if the table is split by day.
 _Parts = Mapping[str, str | None]
 
+_CLUSTER_SECONDS = 600
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -128,13 +131,14 @@ class Table:
 
     def replace(self, rows: DataFrame, once: Receipt | None = None) -> DataFrame:
         """Make `rows`, which may derive from this table, its whole content, and return them as stored."""
-        return self._publish(self._current(), rows, "rows", {}, once=once)
+        return self._publish(self._current(), self._clustered(rows), "rows", {}, once=once)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days = None, once: Receipt | None = None) -> None:
         """Replace the rows of `read(days)` by what `change` makes of them. Other days' files stay as they are."""
         version = self._current()
         touched, kept = version.split(days)
-        self._publish(version, change(self._load(version.columns, touched, version.seed)), "rows", kept, once=once)
+        rows = change(self._load(version.columns, touched, version.seed))
+        self._publish(version, self._clustered(rows), "rows", kept, once=once)
 
     def merge(
         self,
@@ -204,6 +208,14 @@ class Table:
         )
         return written.unionByName(seeded) if seed else written
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring close times together, or every task would write a small file for each of many days."""
+        moment = self._layout.day_of
+        if not moment:
+            return rows
+        slotted = rows.selectExpr("*", f"{floor_time(moment, _CLUSTER_SECONDS)} AS _slot")
+        return slotted.hint("rebalance", "_slot").drop("_slot")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self._columns is None:
             return rows
@@ -237,7 +249,7 @@ class Table:
         layout, target, split = self._layout, self.folder / name, None
         if layout.day_of:
             split = "day"
-            rows = rows.selectExpr("*", f"date({layout.day_of}) AS day").hint("rebalance", split)
+            rows = rows.selectExpr("*", f"date({layout.day_of}) AS day")
         elif layout.folder_per:
             split = f"of_{layout.folder_per}"
             rows = rows.selectExpr("*", f"{layout.folder_per} AS {split}")

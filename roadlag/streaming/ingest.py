@@ -40,17 +40,19 @@ def ingest_position_feed(warehouse: Warehouse, feed: Feed) -> DataFrame:
     )
 
     def set_aside(parsed: DataFrame, batch: Batch) -> None:
-        quarantine.append(polls.with_fault(parsed.where("NOT is_valid")), batch.receipt)
+        quarantine.append(polls.with_fault(parsed.where("NOT is_valid")).hint("rebalance"), batch.receipt)
         quarantine.compact()
 
     def store(parsed: DataFrame, batch: Batch) -> None:
         with cached(polls.first_reports(parsed)) as reports:
             stamped = with_run_ids(history.lacking(reports, REPORT_KEY), registrar.register(reports))
-            history.append(stamped.selectExpr("*", f"{point('lon', 'lat')} AS the_geom"), batch.receipt)
+            rows = stamped.selectExpr("*", f"{point('lon', 'lat')} AS the_geom")
+            history.append(rows.hint("rebalance"), batch.receipt)
         history.compact()
 
     def handle(batch: Batch) -> None:
-        with cached(monitor.parse_unlogged(batch)) as parsed:
+        lean = monitor.parse_unlogged(batch).selectExpr("* EXCEPT (fields)", "if(is_valid, NULL, fields) AS fields")
+        with cached(lean) as parsed:
             concurrently(
                 warehouse.spark,
                 lambda: store(parsed, batch),

@@ -55,9 +55,7 @@ def stream_latest_positions(warehouse: Warehouse, feed: Feed) -> DataFrame:
     def upsert(batch: Batch) -> None:
         # Spark commits its state only if the batch is read to the end, also when the write is skipped.
         with cached(batch.rows.selectExpr(*REPORT, "'feed' AS source")) as updates:
-            if updates.count():
-                both = table.read().unionByName(updates)
-                table.replace(latest_positions(both, ["source = 'feed'"]), batch.receipt)
+            table.replace(latest_positions(table.read().unionByName(updates), ["source = 'feed'"]), batch.receipt)
 
     feed.deliver(Consumer(warehouse, "latest_positions", upsert, prepare=newest_entries))
     return table.read()
@@ -67,7 +65,8 @@ def log_new_reports(log: Table, batch: Batch, enrich: Enrichment | None = None)
     """Append the batch's reports that `log` lacks, tagged with the batch number, and return them as stored."""
     with cached(first_reports(parse_snapshots(batch.rows))) as reports:
         new = log.lacking(reports, REPORT_KEY)
-        stored = log.append((enrich(new) if enrich else new).selectExpr("*", f"{batch.number}L AS batch"), batch.receipt)
+        rows = (enrich(new) if enrich else new).selectExpr("*", f"{batch.number}L AS batch")
+        stored = log.append(rows.hint("rebalance"), batch.receipt)
     log.compact()
     return stored
 

@@ -5,7 +5,6 @@ import pytest
 from roadlag.functions.clock import TimeWindow
 from roadlag.operators.activity import pending_runs
 from roadlag.operators.edges import edge_ranges
-from roadlag.operators.roads import road_points
 from roadlag.plans.matching import backfill_way_ranges, match_positions, rematch_late_reports
 from roadlag.plans.network import prepare_route_network
 from tests import main_street
@@ -103,7 +102,7 @@ def test_each_end_of_an_edge_is_labelled_on_its_own(spark):
         edge("S", 2, 2, (0.0, 0.0)),
         edge("S", 3, None, (0.0, 0.0)),
     ]
-    ranges = edge_ranges(frame(spark, "matched_ways", edges * 2), road_points(frame(spark, "roads", roads * 2)))
+    ranges = edge_ranges(frame(spark, "matched_ways", edges * 2), frame(spark, "roads", roads * 2))
     assert rows_of(ranges, "edge_seq_num", "start_line_num", "start_point_num", "end_line_num", "end_point_num") == [
         (0, 0, 1, 0, 0),
         (1, None, None, 1, 1),

@@ -23,7 +23,7 @@ def _records(file_name: str, body: str) -> list[dict] | None:
     """The typed records of a file, or None if it must not be loaded."""
     try:
         kinds = schedule.SCHEDULE_TABLES[file_name.removesuffix(".txt")]
-        header, *records = filter(None, csv.reader(io.StringIO(body.removeprefix("﻿"), newline="")))
+        header, *records = filter(None, csv.reader(io.StringIO(body.removeprefix("\ufeff"), newline="")))
         if len(set(header) & set(kinds)) < len(header):
             return None
         return [{name: _value(text, kinds[name]) for name, text in zip(header, row, strict=True)} for row in records]
@@ -66,7 +66,7 @@ def test_single_tables_are_read_like_the_csv_module_reads_them(spark, data, file
 
 
 def test_quoting_line_ends_and_column_order_do_not_matter(spark):
-    body = '﻿\r\n"stop_lon",stop_name,stop_id,stop_lat\r\n-1.0000005,"a,""b""\r\n\r\nc",007,2\r\n\n,12" pipe , ,\n"","",x,3'
+    body = '\ufeff\r\n"stop_lon",stop_name,stop_id,stop_lat\r\n-1.0000005,"a,""b""\r\n\r\nc",007,2\r\n\n,12" pipe , ,\n"","",x,3'
     stops = schedule.schedule_table(frame(spark, "gtfs_files", [("b", "stops.txt", body)]), "stops")
     assert rows_of(stops, "stop_id", "stop_name", "stop_lon", "the_geom.lat", "zone_id") == [
         (" ", '12" pipe ', None, None, None),
@@ -91,6 +91,12 @@ def test_one_fault_rejects_the_whole_file_and_is_named(spark):
     assert schedule.typed_rows(chunks, report, "trips").count() == 0
 
 
+def test_a_header_alone_loads_as_no_rows(spark):
+    files = frame(spark, "gtfs_files", [("b", "trips.txt", "trip_id,direction_id")])
+    assert rows_of(schedule.file_report(schedule.file_chunks(files)), "status", "n_rows") == [("loaded", 0)]
+    assert schedule.schedule_table(files, "trips").count() == 0
+
+
 def test_a_large_file_is_cut_into_chunks_and_read_whole(spark):
     body = "stop_id,stop_desc\n" + f'long,"{"a\n\"\"" * 100_000}"\n' + "".join(f'{n},"x\ny"\n' for n in range(2500))
     files = frame(spark, "gtfs_files", [("b", "stops.txt", body)])

@@ -101,7 +101,7 @@ def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
 
 
 def test_csv_reads_back_exactly(spark, warehouse_of):
-    texts = [None, "", " a ", "\\N", "null", '"', '""', "a\r\nb", "a\rb", "a\nb", "#x", "é\\", ",", "﻿x", "\t"]
+    texts = [None, "", " a ", "\\N", "null", '"', '""', "a\r\nb", "a\rb", "a\nb", "#x", "é\\", ",", "\ufeffx", "\t"]
     rows = [(value, 0.1 + n / 3, datetime(2017, 3, 12, 2, 30, n, n)) for n, value in enumerate(texts)]
     written = warehouse_of().table("export", CSV).replace(frame(spark, "text string, x double, t timestamp_ntz", rows))
     assert_same_rows(written, rows)
