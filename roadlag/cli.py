@@ -95,7 +95,7 @@ JOBS: dict[str, tuple[Callable, *tuple[Parameter, ...]]] = {
     "load-responses": (loading.load_match_responses, _RESPONSES),
     "refresh-edges": (loading.refresh_matched_edges, _RESPONSES),
     "prepare-lines": (network.prepare_shape_lines,),
-    "request-matches": (network.request_shape_matches, _window),
+    "request-matches": (network.request_shape_matches, _window, _option("--quota", type=int)),
     "match-shapes": (network.match_shapes_to_roads,),
     "label-edges": (network.label_edge_ranges,),
     "prepare-network": (network.prepare_route_network, _ANY_RESPONSES),

@@ -130,12 +130,9 @@ def expand_to_segments(matches: DataFrame, ranges: DataFrame, segments: DataFram
     per edge, before the far more numerous match rows join in.
     """
     keys = [*EDGE_KEY, "way_id"]
-    covered = (
-        ranges.selectExpr(*keys, "explode(sequence(start_point_num, end_point_num)) AS point_num")
-        .join(segments, ["way_id", "point_num"])
-    )
+    vertices = ranges.selectExpr(*keys, "explode(sequence(start_point_num, end_point_num)) AS point_num")
     rows = matches.selectExpr("run_id", "datetime", *keys, "deviation").distinct()
-    return lookup(rows, covered, keys)
+    return lookup(rows, vertices.join(segments, ["way_id", "point_num"]), keys)
 
 
 def edge_entries(matches: DataFrame, edges: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadlag.functions import exprs, real
 from roadlag.functions.geodesy import heading, metres_per_degree, with_geodesic_metres
@@ -127,7 +126,9 @@ def placed_points(points: DataFrame, moves: DataFrame, trace: Sequence[str]) ->
     driven = "if(along IS NULL, metres, 0)"
     placed = (
         moves.selectExpr(
-            "*", f"sum({driven}) OVER ({on_edge} ORDER BY piece, move) AS passed", f"sum({driven}) OVER ({on_edge}) AS whole"
+            "*",
+            f"sum({driven}) OVER ({on_edge} ORDER BY piece, move) AS passed",
+            f"sum({driven}) OVER ({on_edge}) AS whole",
         )
         .where("along IS NOT NULL")
         .selectExpr(
@@ -193,15 +194,23 @@ def _flat_metres(start: tuple[str, str], end: tuple[str, str]) -> str:
 
 
 def _pieces(points: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
-    """Give each point the one before it, and repeat it for every piece that owns or overlaps it."""
+    """Give each point its leg from the one before, and repeat it for every piece that owns or overlaps it.
+
+    A leap of more than the longest leg is not driven: it has no length, so the path may simply break there.
+    """
     along = f"OVER (PARTITION BY {', '.join(trace)} ORDER BY seq)"
     first = f"greatest(seq - {settings.overlap_points}, 0) div {settings.piece_points}"
     last = f"(seq + {settings.overlap_points}) div {settings.piece_points}"
-    previous = (f"coalesce(lag({axis}) {along}, {axis}) AS previous_{axis}" for axis in spatial.HERE)
-    return points.selectExpr(*trace, "seq", *spatial.HERE, *previous).selectExpr(
-        "*",
-        f"{_flat_metres(spatial.HERE, ('previous_lon', 'previous_lat'))} AS gap",
-        f"explode(sequence({first}, {last})) AS piece",
+    is_leg = f"metres <= {real(settings.longest_leg)}"
+    return (
+        points.selectExpr(*trace, "seq", "lon", "lat", f"lag(struct(lon, lat)) {along} AS previous")
+        .selectExpr("*", f"{_flat_metres(spatial.HERE, ('previous.lon', 'previous.lat'))} AS metres")
+        .selectExpr(
+            "* EXCEPT (previous, metres)",
+            f"if({is_leg}, previous, struct(lon, lat)) AS previous",
+            f"if({is_leg}, metres, 0) AS gap",
+            f"explode(sequence({first}, {last})) AS piece",
+        )
     )
 
 
@@ -218,10 +227,10 @@ def _candidates(pieces: DataFrame, links: DataFrame, piece: Sequence[str], setti
 
 
 def _corridors(pieces: DataFrame, links: DataFrame, piece: Sequence[str], settings: MatchSettings) -> DataFrame:
-    """The road links that a piece's path may use: those around its points and its legs, unless a leg is a leap."""
-    is_leap = f"gap > {real(settings.longest_leg)}"
-    ends = (f"if({is_leap}, {axis}, previous_{axis}) AS from_{axis}" for axis in spatial.HERE)
-    legs = pieces.selectExpr(*piece, *ends, "lon AS to_lon", "lat AS to_lat")
+    """The road links that a piece's path may use: those around its legs."""
+    legs = pieces.selectExpr(
+        *piece, "previous.lon AS from_lon", "previous.lat AS from_lat", "lon AS to_lon", "lat AS to_lat"
+    )
     return (
         spatial.cover_segments(legs, _CELL_DEGREES, settings.search_radius + settings.corridor_margin)
         .selectExpr(*piece, *spatial.CELL)

@@ -62,7 +62,9 @@ def edge_delay_examples(matches: DataFrame) -> DataFrame:
         edge_delay_changes(matches, carried=stored)
         .where(not_null("deviation_change", *stored))
         .selectExpr(
-            *stored, "double(hour(entered_at) >= 12) AS afternoon", f"{_clamp('deviation_change', MAX_EDGE_CHANGE)} AS label"
+            *stored,
+            "double(hour(entered_at) >= 12) AS afternoon",
+            f"{_clamp('deviation_change', MAX_EDGE_CHANGE)} AS label",
         )
     )
 
@@ -182,8 +184,8 @@ def _expected_gain(terms: DataFrame) -> str:
 
 
 def _nearest_centre(centres: Sequence[Sequence[float]]) -> str:
-    distances = (
-        " + ".join(f"pow({name} - {real(value)}, 2)" for name, value in zip(PROFILE_FEATURES, centre)) for centre in centres
-    )
-    options = ", ".join(f"struct({distance} AS distance, {number} AS number)" for number, distance in enumerate(distances))
-    return f"array_min(array({options})).number" if options else "0"
+    def distance_to(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow({name} - {real(value)}, 2)" for name, value in zip(PROFILE_FEATURES, centre))
+
+    options = [f"struct({distance_to(centre)} AS distance, {n} AS number)" for n, centre in enumerate(centres)]
+    return f"array_min(array({', '.join(options)})).number" if options else "0"

@@ -110,8 +110,10 @@ def _advance(states: list[_State], layer: list[Candidate], links: list[Link], ex
                 cost, way_in = reached + metres, (origin, False, node, trail)
         advanced.append(_State(cost + candidate.penalty, candidate, *way_in))
 
-    hopeless = min(map(_cost, advanced)) + _BREAK_METRES - gap - _SKIP_METRES
-    return advanced + [state._replace(cost=state.cost + gap + _SKIP_METRES) for state in states if state.cost < hopeless]
+    # A state that is dearer than a break from the best one can never win again.
+    hopeless = min(map(_cost, advanced)) + _BREAK_METRES
+    skip = gap + _SKIP_METRES
+    return advanced + [state._replace(cost=state.cost + skip) for state in states if state.cost + skip < hopeless]
 
 
 def _visits(chain: list[_State]) -> list[_Visit]:

@@ -10,6 +10,7 @@ from roadlag.operators import spatial
 from roadlag.operators.delay import observed_rows
 from roadlag.operators.edges import IS_RANGED, with_way_ranges
 from roadlag.operators.roads import SEARCH_RADIUS, with_range_line
+from roadlag.operators.skew import with_running_total
 from roadlag.schemas import EDGE_KEY, RANGE_KEY
 
 # A bus is on time from two minutes early to seven minutes late.
@@ -24,44 +25,31 @@ _DISTINCT_SKETCH_BITS = 14
 def route_peak_punctuality(reports: DataFrame) -> DataFrame:
     """Counts, mean, and exact median and 90th percentile of deviation per route, day and rush period.
 
-    The percentiles are read off a histogram, so a busy route sorts its distinct deviations rather
-    than its reports.
+    The percentiles are read off a histogram of the distinct deviations, so no task sorts a route's reports.
     """
-    period = ["route_short_name", "service_date", "peak"]
-    group = ", ".join(period)
+    peak = f"coalesce({peak_of('datetime')}, 'off')"
+    # Inside a struct a null route is a key like any other.
     timed = reports.where("deviation IS NOT NULL").selectExpr(
-        "route_short_name",
-        "date(datetime) AS service_date",
-        f"coalesce({peak_of('datetime')}, 'off') AS peak",
-        "run_id",
-        "deviation",
+        f"struct(route_short_name, date(datetime) AS service_date, {peak} AS peak) AS period", "run_id", "deviation"
     )
+    histogram = timed.groupBy("period", "deviation").count()
     figures = (
-        timed.groupBy(*period, "deviation")
-        .count()
-        .selectExpr(
-            "*",
-            f"sum(count) OVER (PARTITION BY {group} ORDER BY deviation) AS up_to_here",
-            f"sum(count) OVER (PARTITION BY {group}) AS total",
-        )
-        .groupBy(*period)
+        with_running_total(histogram, ["period"], ["deviation"], bucket="rint(deviation * 4)", value="count")
+        .groupBy("period")
         .agg(
             *exprs(
                 "sum(count) AS n_reports",
                 f"sum(if(deviation < {EARLIEST_ON_TIME}, count, 0)) AS n_early",
                 f"sum(if(deviation > {LATEST_ON_TIME}, count, 0)) AS n_late",
                 "sum(deviation * count) / sum(count) AS avg_deviation",
-                "min(deviation) FILTER (WHERE 2 * up_to_here >= total) AS median_deviation",
-                "min(deviation) FILTER (WHERE 10 * up_to_here >= 9 * total) AS p90_deviation",
+                "min(deviation) FILTER (WHERE 2 * running_total >= total) AS median_deviation",
+                "min(deviation) FILTER (WHERE 10 * running_total >= 9 * total) AS p90_deviation",
             )
         )
     )
-    runs = timed.groupBy(*period).agg(F.expr("count(DISTINCT run_id) AS n_runs"))
-    # Inside a struct a null route equals a null route.
-    return (
-        figures.selectExpr(f"struct({group}) AS period", "*")
-        .join(runs.selectExpr(f"struct({group}) AS period", "n_runs"), "period")
-        .selectExpr(*period, "n_reports", "n_runs", f"* EXCEPT (period, {group}, n_reports, n_runs)")
+    runs = timed.groupBy("period").agg(F.expr("count(DISTINCT run_id) AS n_runs"))
+    return figures.join(runs, "period").selectExpr(
+        "period.*", "n_reports", "n_runs", "* EXCEPT (period, n_reports, n_runs)"
     )
 
 

@@ -33,11 +33,8 @@ def node_at(lon: str, lat: str) -> str:
 
 def road_links(roads: DataFrame) -> DataFrame:
     """The road segments that lead somewhere, with their from_node and to_node. They run both ways."""
-    return (
-        spatial.explode_segments(road_lines(roads), "line")
-        .selectExpr("*", f"{node_at(*spatial.SEGMENT_START)} AS from_node", f"{node_at(*spatial.SEGMENT_END)} AS to_node")
-        .where("from_node != to_node")
-    )
+    nodes = f"{node_at(*spatial.SEGMENT_START)} AS from_node", f"{node_at(*spatial.SEGMENT_END)} AS to_node"
+    return spatial.explode_segments(road_lines(roads), "line").selectExpr("*", *nodes).where("from_node != to_node")
 
 
 def junctions(roads: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def shape_lines(shapes: DataFrame) -> DataFrame:
 def shape_lengths(shapes: DataFrame) -> DataFrame:
     """One row per shape with its length_km on the ellipsoid. No task needs a whole shape for this."""
     legs = with_neighbour(
-        usable_points(shapes),
+        usable_points(shapes).drop("shape_pt_lon", "shape_pt_lat").distinct(),
         ["shape_id"],
         item="struct(shape_pt_sequence, lon, lat)",
         bucket=f"shape_pt_sequence div {_SEQUENCE_NUMBERS_PER_TASK}",

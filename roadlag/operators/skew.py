@@ -76,16 +76,33 @@ def with_neighbour(
     return linked.where(f"{name} IS NOT NULL").selectExpr(*rows.columns, name).unionByName(openers)
 
 
-def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 in the ascending order of the `order` expressions, which must not tie.
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str, value: str
+) -> DataFrame:
+    """Add the sum of `value` up to each row in `order`, running_total, and over its whole group, total.
 
-    Rows are sorted in ranges and numbered within each. Only the ranges' sizes meet in one task.
+    Each `bucket`, an expression that never falls along the order, is sorted on its own. Only the
+    buckets' sums meet in one task. Keys must not be null, and the order must not tie.
     """
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    bucketed = rows.selectExpr("*", f"{bucket} AS _bucket")
+    offsets = (
+        bucketed.groupBy(*keys, "_bucket")
+        .agg(F.expr(f"sum({value}) AS _sum"))
+        .selectExpr("*", f"sum(_sum) OVER ({group} ORDER BY _bucket) - _sum AS _before")
+        .selectExpr("*", f"sum(_sum) OVER ({group}) AS total")
+    )
+    inside = f"PARTITION BY {', '.join([*keys, '_bucket'])} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    return bucketed.join(offsets, [*keys, "_bucket"]).selectExpr(
+        *rows.columns, f"_before + sum({value}) OVER ({inside}) AS running_total", "total"
+    )
+
+
+def with_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in the ascending order of the `order` expressions, which must not tie."""
     ranged = rows.repartitionByRange(*exprs(*order)).selectExpr("*", "spark_partition_id() AS _range")
-    ranges = materialize(ranged, "ranges")
-    offsets = ranges.groupBy("_range").count().selectExpr("_range", "sum(count) OVER (ORDER BY _range) - count AS _skip")
-    inside = f"row_number() OVER (PARTITION BY _range ORDER BY {', '.join(order)})"
-    return ranges.join(offsets, "_range").selectExpr("* EXCEPT (_range, _skip)", f"_skip + {inside} AS {name}")
+    counted = with_running_total(materialize(ranged, "ranges"), [], order, bucket="_range", value="1")
+    return counted.selectExpr(*rows.columns, f"running_total AS {name}")
 
 
 def top_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

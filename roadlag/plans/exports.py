@@ -53,7 +53,8 @@ def export_central_streets(
     """Write the `count` bus streets nearest `centre` to `central_streets`, and as one FeatureCollection file."""
     nearest = layers.nearest_roads(_publish_bus_streets(warehouse), *centre, count)
     ranked = warehouse.table("central_streets").replace(nearest)
-    warehouse.table("central_streets_geojson", TEXT_LINES).replace(layers.feature_collection(ranked, layers.ROAD_FEATURE))
+    collection = layers.feature_collection(ranked, layers.ROAD_FEATURE)
+    warehouse.table("central_streets_geojson", TEXT_LINES).replace(collection)
     return ranked
 
 

@@ -15,10 +15,11 @@ from roadlag.storage.warehouse import Warehouse
 def quarantine_feed_entries(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Split snapshots into `sound_feed_entries` and `feed_quarantine`, and return the latter."""
     with cached(with_fault(parse_snapshots(distinct_snapshots(snapshots)))) as judged:
+        sound = judged.where("reason IS NULL").drop("content", "reason")
         faulty, _ = concurrently(
             warehouse.spark,
             lambda: warehouse.table("feed_quarantine").replace(judged.where("reason IS NOT NULL")),
-            lambda: warehouse.table("sound_feed_entries").replace(judged.where("reason IS NULL").drop("content", "reason")),
+            lambda: warehouse.table("sound_feed_entries").replace(sound),
         )
     return faulty
 

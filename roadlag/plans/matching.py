@@ -73,4 +73,5 @@ def match_runs_to_roads(warehouse: Warehouse, window: TimeWindow | None = None)
     points = materialize(tracks, "tracks")
     moves = map_matching.match_traces(points, warehouse.read("roads"), key, map_matching.TRACK_SETTINGS)
     times = points.selectExpr(*key, "seq", "datetime AS entered_at")
-    return warehouse.table("run_paths").replace(map_matching.path_edges(moves, key).join(times, [*key, "seq"]).drop("seq"))
+    paths = map_matching.path_edges(moves, key).join(times, [*key, "seq"]).drop("seq")
+    return warehouse.table("run_paths").replace(paths)

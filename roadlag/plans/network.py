@@ -31,11 +31,16 @@ def prepare_shape_lines(warehouse: Warehouse, once: Receipt | None = None) -> Da
     return warehouse.table("matching_lines").replace(shapes.simplify_lines(shapes.shape_lines(points)), once)
 
 
-def request_shape_matches(warehouse: Warehouse, window: TimeWindow) -> DataFrame:
-    """Write a request body for each unmatched shape with reports in `window` to `match_requests`, as JSON lines."""
+def request_shape_matches(warehouse: Warehouse, window: TimeWindow, quota: int | None = None) -> DataFrame:
+    """Write a request body for each unmatched shape with reports in `window` to `match_requests`, as JSON lines.
+
+    With a `quota`, only for that many of the busiest shapes.
+    """
     activity = shape_activity(warehouse.read("bus_position", window), warehouse.read("trips"))
     edges = warehouse.table("matched_ways").read_or_empty()
     requests = shapes.match_requests(lines_for_matching(warehouse), activity, edges)
+    if quota is not None:
+        requests = requests.where(f"priority <= {quota:d}")
     return warehouse.table("match_requests", JSON_LINES).replace(requests)
 
 

@@ -30,8 +30,8 @@ def publish_way_hotspots(warehouse: Warehouse, window: TimeWindow, ranges: DataF
 def publish_edge_hotspots(warehouse: Warehouse) -> DataFrame:
     """Replace `edge_delay_changes` and `edge_hotspots` for all stored matches."""
     changes = delay.edge_delay_changes(warehouse.read("bus_position_match"))
-    found = hotspots.edge_hotspots(warehouse.table("edge_delay_changes").replace(changes), warehouse.read("matched_ways"))
-    return warehouse.table("edge_hotspots").replace(found)
+    stored = warehouse.table("edge_delay_changes").replace(changes)
+    return warehouse.table("edge_hotspots").replace(hotspots.edge_hotspots(stored, warehouse.read("matched_ways")))
 
 
 def publish_trip_way_delay(warehouse: Warehouse) -> DataFrame:
@@ -43,7 +43,9 @@ def publish_trip_way_delay(warehouse: Warehouse) -> DataFrame:
 def publish_match_segments(warehouse: Warehouse) -> DataFrame:
     """Replace `match_segments`: every match row on every road segment of its way range, for drawing."""
     line = f"if(next_point_num IS NULL, NULL, array({point('lon', 'lat')}, {point('next_lon', 'next_lat')}))"
-    segments = road_segments(warehouse.read("roads")).selectExpr("way_id", "line_num", "point_num", f"{line} AS the_geom")
+    segments = road_segments(warehouse.read("roads")).selectExpr(
+        "way_id", "line_num", "point_num", f"{line} AS the_geom"
+    )
     rows = delay.expand_to_segments(warehouse.read("bus_position_match"), current_ranges(warehouse), segments)
     return warehouse.table("match_segments").replace(rows)
 

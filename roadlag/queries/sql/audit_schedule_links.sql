@@ -2,7 +2,8 @@ SELECT * FROM (
     SELECT 'unknown_trip' AS problem, scheduled_trip_id::VARCHAR AS entity_id, count(*) AS n_rows
     FROM bus_position ANTI JOIN trips USING (scheduled_trip_id) GROUP BY ALL
     UNION ALL
-    SELECT 'ambiguous_trip', scheduled_trip_id::VARCHAR, count(*) FROM trips GROUP BY ALL HAVING count(DISTINCT shape_id) > 1
+    SELECT 'ambiguous_trip', scheduled_trip_id::VARCHAR, count(*) FROM trips GROUP BY ALL
+        HAVING count(DISTINCT shape_id) > 1
     UNION ALL
     SELECT 'trip_without_shape', scheduled_trip_id::VARCHAR, count(*) FROM trips GROUP BY ALL HAVING count(shape_id) = 0
     UNION ALL

@@ -4,8 +4,10 @@ WITH chain AS (
     FROM (${parts/edges})
 ), shares AS (
     SELECT p.*, e.edge_seq_num::INT AS entered,
-        coalesce((2 * (e.start_km - a.start_km) - a.km) / nullif(2 * (b.start_km - a.start_km) + b.km - a.km, 0), 0) AS share
-    FROM (SELECT *, lead(o) OVER (PARTITION BY run_id ORDER BY datetime, edge_seq_num) AS later FROM (${parts/observed}) o) p
+        coalesce((2 * (e.start_km - a.start_km) - a.km) / nullif(2 * (b.start_km - a.start_km) + b.km - a.km, 0),
+            0) AS share
+    FROM (SELECT *, lead(o) OVER (PARTITION BY run_id ORDER BY datetime, edge_seq_num) AS later
+        FROM (${parts/observed}) o) p
     JOIN chain a ON a.shape_id = p.shape_id AND a.edge_seq_num = p.edge_seq_num
     JOIN chain b ON b.shape_id = p.shape_id AND b.shape_id = later.shape_id AND b.edge_seq_num = later.edge_seq_num
     JOIN chain e ON e.shape_id = p.shape_id AND e.edge_seq_num > a.edge_seq_num AND e.edge_seq_num <= b.edge_seq_num

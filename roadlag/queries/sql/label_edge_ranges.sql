@@ -5,7 +5,8 @@ WITH ends AS (
 ), nearest AS (
     SELECT shape_id, edge_seq_num, side, line_num, point_num,
         round(abs(x - lon) * 1e6) AS dx, round(abs(y - lat) * 1e6) AS dy
-    FROM (SELECT *, unnest([0, 1]) AS side, unnest([start_lon, end_lon]) AS x, unnest([start_lat, end_lat]) AS y FROM ends)
+    FROM (SELECT *, unnest([0, 1]) AS side, unnest([start_lon, end_lon]) AS x, unnest([start_lat, end_lat]) AS y
+        FROM ends)
     JOIN (${road_points}) USING (way_id)
     WHERE dx < 100 AND dy < 100
     QUALIFY row_number() OVER (PARTITION BY shape_id, edge_seq_num, side ORDER BY dx + dy, line_num, point_num) = 1

@@ -1,8 +1,10 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY datetime, edge_seq_num) AS n FROM (${parts/observed})
 ), spells AS (
-    SELECT run_id, min(n) AS low, max(n) AS high, min(datetime) AS started_at, max(datetime) AS ended_at, count(*) AS n_reports
-    FROM (SELECT *, n - row_number() OVER (PARTITION BY run_id ORDER BY n) AS spell FROM numbered WHERE edge_seq_num IS NULL)
+    SELECT run_id, min(n) AS low, max(n) AS high, min(datetime) AS started_at, max(datetime) AS ended_at,
+        count(*) AS n_reports
+    FROM (SELECT *, n - row_number() OVER (PARTITION BY run_id ORDER BY n) AS spell FROM numbered
+        WHERE edge_seq_num IS NULL)
     GROUP BY run_id, spell
     HAVING count(*) >= 3
 )

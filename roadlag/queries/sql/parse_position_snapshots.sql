@@ -17,5 +17,6 @@ FROM (
     SELECT *, map_from_entries(
         list_transform(map_entries(try_cast(entry AS MAP(VARCHAR, VARCHAR))), lambda e: (lower(e.key), e.value))
     ) AS field
-    FROM (SELECT feed_id, poll_ts, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place FROM (${parts/polls}))
+    FROM (SELECT feed_id, poll_ts, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
+        FROM (${parts/polls}))
 )

@@ -14,5 +14,6 @@ FROM (
         FROM (SELECT shape_id, json_extract(body, '$.edges[*]') AS edges FROM (${parts/edge_answers}))
     )
 ) e
-JOIN (${decode_match_shapes}) v ON v.shape_id = e.shape_id AND shape_seq_num BETWEEN begin_shape_index AND end_shape_index
+JOIN (${decode_match_shapes}) v ON v.shape_id = e.shape_id AND shape_seq_num BETWEEN begin_shape_index
+    AND end_shape_index
 GROUP BY ALL

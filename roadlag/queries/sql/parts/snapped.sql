@@ -2,7 +2,8 @@
 SELECT to_snap.* EXCLUDE (shape_id), nearest.* EXCLUDE (report)
 FROM to_snap
 LEFT JOIN (
-    SELECT report, shape_id, edge_seq_num::INT AS edge_seq_num, way_id, ceil(round(min(d.metres), 6))::BIGINT AS dist_meters
+    SELECT report, shape_id, edge_seq_num::INT AS edge_seq_num, way_id,
+        ceil(round(min(d.metres), 6))::BIGINT AS dist_meters
     FROM (
         SELECT report, shape_id, edge_seq_num, way_id, (${parts/segment_distances}) AS d
         FROM to_snap

@@ -1,4 +1,5 @@
-SELECT shape_id, edge_seq_num, count(*) AS n_runs, avg(change) AS avg_deviation_change, max(change) AS max_deviation_change
+SELECT shape_id, edge_seq_num, count(*) AS n_runs, avg(change) AS avg_deviation_change,
+    max(change) AS max_deviation_change
 FROM (
     SELECT shape_id, edge_seq_num, last(deviation ORDER BY datetime) - first(deviation ORDER BY datetime) AS change
     FROM (${stream_snap_positions})

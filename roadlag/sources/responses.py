@@ -108,19 +108,19 @@ def answer_vertices(answers: DataFrame, precision: int = POLYLINE_PRECISION) ->
 
     The polyline holds the steps between vertices, latitude first. They are summed as whole numbers.
     """
-    pair = f"'({_ENCODED_NUMBER})({_ENCODED_NUMBER})'"
+    axes, pair = ("lat", "lon"), f"'({_ENCODED_NUMBER})({_ENCODED_NUMBER})'"
+    encoded = (f"regexp_extract_all(polyline, {pair}, {group}) AS {axis}" for group, axis in enumerate(axes, 1))
     so_far = "OVER (PARTITION BY shape_id ORDER BY place ROWS UNBOUNDED PRECEDING)"
+
+    def degrees(axis: str) -> str:
+        signed = f"shiftright({axis}, 1) ^ -({axis} & 1)"
+        return f"sum({signed}) {so_far} / 1e{precision} AS {axis}"
+
     return (
-        answers.selectExpr(
-            "shape_id", f"regexp_extract_all(polyline, {pair}, 1) AS lat", f"regexp_extract_all(polyline, {pair}, 2) AS lon"
-        )
+        answers.selectExpr("shape_id", *encoded)
         .selectExpr("shape_id", "posexplode(arrays_zip(lat, lon)) AS (place, step)")
-        .selectExpr("shape_id", "place", *(f"{_unpacked(f'step.{axis}')} AS {axis}" for axis in ("lon", "lat")))
-        .selectExpr(
-            "shape_id",
-            "bigint(place) AS shape_seq_num",
-            *(f"sum(shiftright({axis}, 1) ^ -({axis} & 1)) {so_far} / 1e{precision} AS {axis}" for axis in ("lon", "lat")),
-        )
+        .selectExpr("shape_id", "place", *(f"{_unpacked(f'step.{axis}')} AS {axis}" for axis in axes))
+        .selectExpr("shape_id", "bigint(place) AS shape_seq_num", degrees("lon"), degrees("lat"))
     )
 
 

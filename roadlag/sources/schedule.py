@@ -34,7 +34,9 @@ _FILE_COLUMNS = {
         " agency_id:bigint"
     ),
     "fare_rules": _columns("fare_id route_id origin_id destination_id contains_id"),
-    "feed_info": _columns("feed_publisher_name feed_publisher_url feed_lang feed_start_date feed_end_date feed_version"),
+    "feed_info": _columns(
+        "feed_publisher_name feed_publisher_url feed_lang feed_start_date feed_end_date feed_version"
+    ),
     "frequencies": _columns("trip_id start_time end_time headway_secs exact_times:int"),
     "routes": _columns(
         "route_id agency_id route_short_name route_long_name route_type route_text_color route_color route_url"
@@ -83,7 +85,7 @@ def file_chunks(files: DataFrame, size: int = RECORDS_PER_CHUNK) -> DataFrame:
     """
     text = r"if(startswith(body, '\uFEFF'), substring(body, 2), body)"
     records = f"regexp_extract_all({text}, r'{_RECORD}', 0)"
-    starts = f"sequence(2, greatest(size(all_records), 2), {size})"
+    slices = f"transform(sequence(2, greatest(size(all_records), 2), {size}), n -> slice(all_records, n, {size}))"
     header_fault = """CASE
         WHEN declared IS NULL THEN 'unknown file'
         WHEN header IS NULL THEN 'no header'
@@ -95,7 +97,7 @@ def file_chunks(files: DataFrame, size: int = RECORDS_PER_CHUNK) -> DataFrame:
         .selectExpr("*", f"{_fields('get(all_records, 0)')} AS header", f"{_declared_types()} AS declared")
         .selectExpr("*", "transform(header, name -> try_element_at(declared, name)) AS kinds")
         .selectExpr("* EXCEPT (declared)", f"{header_fault} AS header_fault")
-        .selectExpr("* EXCEPT (all_records)", f"explode(transform({starts}, n -> slice(all_records, n, {size}))) AS texts")
+        .selectExpr("* EXCEPT (all_records)", f"explode({slices}) AS texts")
     )
     split = f"transform(texts, text -> {_fields('text')})"
     return spread(chunks).selectExpr("* EXCEPT (texts)", f"{evaluated_once(split)} AS records")
@@ -137,14 +139,13 @@ def typed_rows(chunks: DataFrame, report: DataFrame, table: str) -> DataFrame:
     """
     of_table, columns = f"file_name = '{table}.txt'", SCHEDULE_TABLES[table]
     loaded = report.where(f"{of_table} AND status = 'loaded'").select("bundle_id")
+    places = (f"int(array_position(header, '{name}')) - 1 AS {name}" for name in columns)
+    values = (f"try_cast(nullif(get(fields, {name}), '') AS {kind}) AS {name}" for name, kind in columns.items())
     rows = (
         lookup(chunks.where(of_table), loaded, ["bundle_id"], "left_semi")
-        .selectExpr("bundle_id", "records", *(f"int(array_position(header, '{name}')) - 1 AS {name}" for name in columns))
+        .selectExpr("bundle_id", "records", *places)
         .selectExpr("* EXCEPT (records)", "explode(records) AS fields")
-        .selectExpr(
-            "bundle_id",
-            *(f"try_cast(nullif(get(fields, {name}), '') AS {kind}) AS {name}" for name, kind in columns.items()),
-        )
+        .selectExpr("bundle_id", *values)
     )
     return rows.selectExpr("*", f"{_GEOMETRY[table]} AS the_geom") if table in _GEOMETRY else rows
 

@@ -30,27 +30,39 @@ class Consumer:
 
     warehouse: Warehouse
     name: str
-    handle: Callable[[Batch], None]
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    handle: Callable[[Batch], object]
+    prepare: Callable[[DataFrame], DataFrame] = lambda snapshots: snapshots
 
     @property
     def folder(self) -> SharedPath:
         """The job's own files. They live in the warehouse, since its tables refer to its batch numbers."""
         return self.warehouse.folder / "streams" / self.name
 
+    def consume(self, feed: "Feed") -> None:
+        """Run until the feed ends. A job that never got a snapshot still creates its tables."""
+        feed.deliver(self)
+        if not (self.folder / "checkpoint/commits").last_name("[0-9]*"):
+            nothing = self.warehouse.table("feed_snapshots").read_or_empty().limit(0)
+            self._run_batch(self.prepare(nothing), -1)
+
     def start(self, snapshots: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start the job, or resume it from its checkpoint."""
+        """Start the streaming query, or resume it from its checkpoint."""
         return (
-            (self.prepare(snapshots) if self.prepare else snapshots)
+            self.prepare(snapshots)
             .writeStream.outputMode("update")
             .option("checkpointLocation", str(self.folder / "checkpoint"))
-            .foreachBatch(lambda rows, number: self.handle(Batch(rows, number, (self.name, str(number)))))
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()
         )
 
+    def _run_batch(self, rows: DataFrame, number: int) -> None:
+        self.handle(Batch(rows, number, (self.name, str(number))))
+
 
 class Feed(Protocol):
+    """A supply of snapshots."""
+
     def deliver(self, consumer: Consumer) -> None:
         """Run the consumer on this feed's snapshots, and return when the feed ends."""
 
@@ -60,24 +72,25 @@ class LiveFeed:
     """Snapshots that land in `folder` (see `read_snapshot_stream`), picked up at an interval for a duration.
 
     Whatever has landed when the time is up is still processed, so a duration of 0 just catches up.
+    A backlog is worked off oldest file first, `files_per_batch` at a time.
     """
 
     folder: str
     file_format: str = "raw"
     interval_seconds: float = 5
     duration_minutes: float = 60
+    files_per_batch: int = 100_000
 
     def deliver(self, consumer: Consumer) -> None:
-        snapshots = read_snapshot_stream(consumer.warehouse.spark, self.folder, self.file_format)
+        spark = consumer.warehouse.spark
+        snapshots = read_snapshot_stream(spark, self.folder, self.file_format, maxFilesPerTrigger=self.files_per_batch)
         if self.duration_minutes > 0:
             query = consumer.start(snapshots, processingTime=f"{self.interval_seconds} seconds")
             try:
                 query.awaitTermination(self.duration_minutes * 60)
-                query.processAllAvailable()
             finally:
                 query.stop()
-        else:
-            consumer.start(snapshots, availableNow=True).awaitTermination()
+        consumer.start(snapshots, availableNow=True).awaitTermination()
 
 
 @dataclass(frozen=True)
@@ -96,13 +109,8 @@ class Replay:
         waiting, landed = consumer.folder / f"waiting-{replay}", consumer.folder / "landed"
         step = f"translate(string({floor_time('poll_ts', 60 * self.step_minutes)}), ' :-', '') AS step"
         self.archive.selectExpr("*", step).write.partitionBy("step").parquet(str(waiting))
-        steps = waiting.names("step=*")
-        if not steps:
-            # An empty batch still lets the job create its tables.
-            steps = ["empty"]
-            self.archive.write.parquet(str(waiting / "empty"))
         landed.make_folder()
         snapshots = read_snapshot_stream(consumer.warehouse.spark, str(landed), "parquet")
-        for name in steps:
+        for name in waiting.names("step=*"):
             (waiting / name).move_to(landed / f"{name.removeprefix('step=')}-{replay}")
             consumer.start(snapshots, availableNow=True).awaitTermination()

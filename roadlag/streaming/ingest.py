@@ -23,7 +23,7 @@ def stream_poll_stats(warehouse: Warehouse, feed: Feed) -> DataFrame:
         with cached(monitor.sightings(monitor.parse_unlogged(batch))) as parsed:
             monitor.log(parsed, batch)
 
-    feed.deliver(Consumer(warehouse, "poll_stats", handle))
+    Consumer(warehouse, "poll_stats", handle).consume(feed)
     return warehouse.read("poll_stats").drop("batch")
 
 
@@ -60,7 +60,7 @@ def ingest_position_feed(warehouse: Warehouse, feed: Feed) -> DataFrame:
                 lambda: monitor.log(monitor.sightings(parsed), batch),
             )
 
-    feed.deliver(Consumer(warehouse, "ingest", handle))
+    Consumer(warehouse, "ingest", handle).consume(feed)
     return history.read_written().where("poll_ts IS NOT NULL")
 
 

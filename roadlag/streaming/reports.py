@@ -26,7 +26,7 @@ BY_REPORT_DAY = Layout(day_of="datetime")
 def stream_new_reports(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Append every report to `live_reports` when it is first seen, and return that table."""
     log = warehouse.table("live_reports", BY_REPORT_DAY)
-    feed.deliver(Consumer(warehouse, "new_reports", lambda batch: log_new_reports(log, batch)))
+    Consumer(warehouse, "new_reports", lambda batch: log_new_reports(log, batch)).consume(feed)
     return log.read().drop("batch")
 
 
@@ -34,7 +34,7 @@ def stream_snap_positions(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Append every new report to `live_matches` with the nearest edge of its trip's shape, and return that table."""
     log = warehouse.table("live_matches", BY_REPORT_DAY)
     with snapper(warehouse) as snap:
-        feed.deliver(Consumer(warehouse, "snap_positions", lambda batch: log_new_reports(log, batch, snap)))
+        Consumer(warehouse, "snap_positions", lambda batch: log_new_reports(log, batch, snap)).consume(feed)
     return log.read().drop("batch")
 
 
@@ -57,7 +57,7 @@ def stream_latest_positions(warehouse: Warehouse, feed: Feed) -> DataFrame:
         with cached(batch.rows.selectExpr(*REPORT, "'feed' AS source")) as updates:
             table.replace(latest_positions(table.read().unionByName(updates), ["source = 'feed'"]), batch.receipt)
 
-    feed.deliver(Consumer(warehouse, "latest_positions", upsert, prepare=newest_entries))
+    Consumer(warehouse, "latest_positions", upsert, prepare=newest_entries).consume(feed)
     return table.read()
 
 

@@ -36,7 +36,7 @@ def stream_edge_delays(warehouse: Warehouse, feed: Feed) -> DataFrame:
         figures.replace(live.edge_figures(tally), batch.receipt)
 
     with snapper(warehouse) as snap:
-        feed.deliver(Consumer(warehouse, "edge_delays", handle))
+        Consumer(warehouse, "edge_delays", handle).consume(feed)
     return figures.read()
 
 
@@ -54,7 +54,7 @@ def stream_route_delay_windows(warehouse: Warehouse, feed: Feed) -> DataFrame:
         affected = with_keys(log.read(days).where(IS_TIMELY), new, live.WINDOW_KEY)
         windows.merge(live.route_delay_windows(affected), live.WINDOW_KEY, outdated=new, days=days, once=batch.receipt)
 
-    feed.deliver(Consumer(warehouse, "route_delay_windows", handle))
+    Consumer(warehouse, "route_delay_windows", handle).consume(feed)
     return windows.read()
 
 
@@ -79,5 +79,5 @@ def stream_vehicle_sessions(warehouse: Warehouse, feed: Feed) -> DataFrame:
             once=batch.receipt,
         )
 
-    feed.deliver(Consumer(warehouse, "vehicle_sessions", handle))
+    Consumer(warehouse, "vehicle_sessions", handle).consume(feed)
     return sessions.read_or_empty().selectExpr("* EXCEPT (trips)", "bigint(size(trips)) AS n_trips")

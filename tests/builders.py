@@ -60,16 +60,22 @@ def trip(scheduled_trip_id: int, shape_id: str | None, route_id: str | None = "R
     return {"scheduled_trip_id": scheduled_trip_id, "shape_id": shape_id, "route_id": route_id}
 
 
-def report(run_id: int, seconds: float, lon: float | None, lat: float | None, deviation: float | None = 0, **more) -> dict:
+def report(
+    run_id: int, seconds: float, lon: float | None, lat: float | None, deviation: float | None = 0, **more
+) -> dict:
     """A stored report. Unless given, the trip and the vehicle are named after the run."""
     run = {"run_id": run_id, "scheduled_trip_id": run_id, "trip_start_time": EVENING, "vehicle_id": f"v{run_id}"}
     return {**run, "datetime": at(seconds), "lon": lon, "lat": lat, "deviation": deviation, **more}
 
 
-def match(run_id: int, seconds: float, number: int | None, way_id: int | None, deviation: float | None = 0, **more) -> dict:
+def match(
+    run_id: int, seconds: float, number: int | None, way_id: int | None, deviation: float | None = 0, **more
+) -> dict:
     """An observed match row on shape S of route R."""
     place = {"shape_id": None if number is None else "S", "edge_seq_num": number, "way_id": way_id}
-    return {"run_id": run_id, "datetime": at(seconds), "deviation": deviation, "route_id": "R", "interp": 0} | place | more
+    return {
+        "run_id": run_id, "datetime": at(seconds), "deviation": deviation, "route_id": "R", "interp": 0
+    } | place | more
 
 
 def entry(run: int, seconds: float, lon: float | None = -77.0395, deviation: float | None = 0, **more: object) -> dict:
@@ -124,7 +130,9 @@ def extract(extract_id: str, records: list[dict], fields: tuple = DBF_FIELDS) ->
         if lines:
             starts = [sum(map(len, lines[:n])) for n in range(len(lines))]
             values = [value for places in lines for place in places for value in place]
-            content = struct.pack(f"<i32x2i{len(starts)}i{len(values)}d", 3, len(lines), len(values) // 2, *starts, *values)
+            content = struct.pack(
+                f"<i32x2i{len(starts)}i{len(values)}d", 3, len(lines), len(values) // 2, *starts, *values
+            )
         index += struct.pack(">2i", (100 + len(shapes)) // 2, len(content) // 2)
         shapes += struct.pack(">2i", number, len(content) // 2) + content
         table += b"*" if record.get("deleted") else b" "
@@ -135,9 +143,13 @@ def extract(extract_id: str, records: list[dict], fields: tuple = DBF_FIELDS) ->
     def with_header(content: bytes) -> bytes:
         return struct.pack(">i20xi", 9994, (100 + len(content)) // 2) + struct.pack("<2i64x", 1000, 3) + content
 
-    descriptors = b"".join(struct.pack("11sc4xB15x", name.encode(), kind.encode(), width) for name, kind, width in fields)
+    descriptors = b"".join(
+        struct.pack("11sc4xB15x", name.encode(), kind.encode(), width) for name, kind, width in fields
+    )
     header = struct.pack("<B3xIHH20x", 3, len(records), 33 + len(descriptors), 1 + sum(field[2] for field in fields))
-    files = {"shp": with_header(shapes), "shx": with_header(index), "dbf": header + descriptors + b"\r" + table + b"\x1a"}
+    files = {
+        "shp": with_header(shapes), "shx": with_header(index), "dbf": header + descriptors + b"\r" + table + b"\x1a"
+    }
     return {"extract_id": extract_id, **files}
 
 

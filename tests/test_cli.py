@@ -16,7 +16,9 @@ EVENING = ["--start", "2017-12-13T17:00", "--end", "2017-12-13T19:00"]
 
 def _write_raw_files(folder: Path) -> None:
     points = "".join(f"S,{lon},{lat},{n}\n" for n, (lon, lat) in enumerate(VERTICES))
-    roads = extract("", [{"osm_id": 100, "name": "West", "lines": [VERTICES[:3]]}, {"osm_id": 200, "lines": [VERTICES[2:]]}])
+    roads = extract(
+        "", [{"osm_id": 100, "name": "West", "lines": [VERTICES[:3]]}, {"osm_id": 200, "lines": [VERTICES[2:]]}]
+    )
     files = {
         "schedules/city/shapes.txt": f"shape_id,shape_pt_lon,shape_pt_lat,shape_pt_sequence\n{points}",
         "schedules/city/stops.txt": "stop_id,stop_lon,stop_lat\n1,-77.038,38.9001\n",
@@ -24,7 +26,9 @@ def _write_raw_files(folder: Path) -> None:
         **{f"roads/city.{suffix}": roads[suffix] for suffix in ("shp", "shx", "dbf")},
     }
     for row in REPORTS:
-        position = entry(row["run_id"], 0, row["lon"], row["deviation"], Lat=row["lat"], DateTime=row["datetime"].isoformat())
+        position = entry(
+            row["run_id"], 0, row["lon"], row["deviation"], Lat=row["lat"], DateTime=row["datetime"].isoformat()
+        )
         files[f"landing/east/{row['datetime']:%Y%m%dT%H%M%S}.json"] = json.dumps({"BusPositions": [position]})
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

@@ -27,7 +27,9 @@ def _matches(spark, *rows: dict):
 
 def test_a_change_is_the_end_deviation_minus_the_start(spark):
     ends = {1: -10, 2: -3, 3: 2, 4: None}
-    rows = [match(run, seconds, 0, 100, value) for run, end in ends.items() for seconds, value in enumerate([-5, 99, end])]
+    rows = [
+        match(run, seconds, 0, 100, value) for run, end in ends.items() for seconds, value in enumerate([-5, 99, end])
+    ]
     changes = delay.edge_delay_changes(_matches(spark, *rows, match(5, 0, 0, 100), match(6, 0, 0, None)))
     assert rows_of(changes, "run_id", "deviation_change") == [(1, -5), (2, 2), (3, 7), (4, None), (5, None)]
 
@@ -40,7 +42,9 @@ def test_a_range_ends_at_the_next_mark_on_its_way(spark):
         2: [(0, 1), (0, 2), (1, 4), (9, 8)],
         3: [(5, 1), (6, 2), (7, 4)],
     }
-    rows = [match(run, n, number, 100, value) for run, steps in visits.items() for n, (number, value) in enumerate(steps)]
+    rows = [
+        match(run, n, number, 100, value) for run, steps in visits.items() for n, (number, value) in enumerate(steps)
+    ]
     changes = delay.way_delay_changes(_matches(spark, *rows), ranges)
     assert rows_of(changes, "run_id", "edge_seq_num", "start_point_num", "deviation_change") == [
         (1, 0, 0, 1),
@@ -55,14 +59,18 @@ def test_a_range_ends_at_the_next_mark_on_its_way(spark):
 
 
 def test_vehicles_of_a_trip_share_its_delay_and_a_single_row_gives_zero(spark):
-    matches = _matches(spark, match(1, 0, 0, 100, 1), match(2, 5, 1, 100, 4), match(1, 9, 8, 200, 3), match(3, 0, 0, 100))
+    matches = _matches(
+        spark, match(1, 0, 0, 100, 1), match(2, 5, 1, 100, 4), match(1, 9, 8, 200, 3), match(3, 0, 0, 100)
+    )
     registry = frame(spark, "trip_run_vehicle", [(1, 70, EVENING, "a"), (2, 70, EVENING, "b")])
     found = delay.trip_way_delay(matches, registry, frame(spark, "matched_ways", main_street.EDGES))
     assert rows_of(found, "way_id", "deviation_change", "array_size(way_geom)") == [(100, 3, 2), (200, 0, None)]
 
 
 def test_a_hotspot_needs_two_runs_and_an_unrounded_mean_above_zero(spark):
-    means = {(0, 1): [0.008, 0.0, None], (1, 0): [0.25, 0.0], (1, 2): [1.0, -1.0], (2, 1): [9.0, None], (3, 1): [1.0, 2.0]}
+    means = {
+        (0, 1): [0.008, 0.0, None], (1, 0): [0.25, 0.0], (1, 2): [1.0, -1.0], (2, 1): [9.0, None], (3, 1): [1.0, 2.0]
+    }
     changes = frame(spark, CHANGES, [(1, *ends, value) for ends, values in means.items() for value in values])
     roads = frame(spark, "roads", [road(1, VERTICES[:2], VERTICES[1:])] * 2)
     assert rows_of(hotspots.way_hotspots(changes, roads), "* EXCEPT (the_geom)", line_text("the_geom")) == [
@@ -121,7 +129,9 @@ def test_spacing_counts_stored_edges_also_from_an_edge_that_is_gone(spark):
 
 def test_an_episode_is_three_or_more_lost_reports_in_a_row(spark):
     numbers = [None, None, None, 1, None, None, 2, None, None, None, None, 5]
-    episodes = audits.off_route_episodes(_matches(spark, *(match(1, n, number, None, n) for n, number in enumerate(numbers))))
+    episodes = audits.off_route_episodes(
+        _matches(spark, *(match(1, n, number, None, n) for n, number in enumerate(numbers)))
+    )
     assert rows_of(episodes) == [(1, at(0), at(2), 3, None, 1, None), (1, at(7), at(10), 4, 2, 5, 5)]
 
 

@@ -1,16 +1,13 @@
 """Every query copes with tables that hold no rows yet."""
 
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 from roadlag.queries.catalogue import QUERIES
 from tests.builders import write_tables
 
 
-@pytest.fixture(scope="module")
-def empty_data(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_input_gives_no_rows(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).collect() == []
+def test_no_input_gives_no_rows(spark, tmp_path):
+    folder = write_tables(tmp_path)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        results = dict(zip(QUERIES, pool.map(lambda query: query(spark, folder).collect(), QUERIES.values())))
+    assert results == {name: [] for name in QUERIES}

@@ -20,7 +20,13 @@ def _features(warehouse, table: str) -> list[dict]:
 
 
 def test_the_central_streets_are_one_feature_collection_nearest_first(warehouse_of):
-    roads = [road(1), road(2, [(-5, 2), (5, 2)], name="Long"), road(3, [(0, 3), (0, 4)]), road(4, [(0, 2)]), road(5, [(0, 0)])]
+    roads = [
+        road(1),
+        road(2, [(-5, 2), (5, 2)], name="Long"),
+        road(3, [(0, 3), (0, 4)]),
+        road(4, [(0, 2)]),
+        road(5, [(0, 0)]),
+    ]
     warehouse = warehouse_of(roads=roads * 2, matched_ways=[edge("S", way, way, (0, 0)) for way in (1, 2, 3, 4)])
     for count, ways in ((0, []), (2, [2, 4]), (9, [2, 4, 3, 1])):
         exports.export_central_streets(warehouse, (0, 0), count)
@@ -34,7 +40,9 @@ def test_the_central_streets_are_one_feature_collection_nearest_first(warehouse_
         "properties": {"way_id": 2, "name": "Long", "type": None, "z_order": None},
     }
     exports.export_bus_streets(warehouse)
-    assert sorted(map(json.dumps, _features(warehouse, "bus_layer_geojson"))) == sorted(map(json.dumps, layer["features"]))
+    assert sorted(map(json.dumps, _features(warehouse, "bus_layer_geojson"))) == sorted(
+        map(json.dumps, layer["features"])
+    )
 
 
 def test_route_layers_hold_planned_matched_and_reported_lines(warehouse_of):
@@ -66,6 +74,10 @@ def test_a_slice_is_appended_or_replaced(warehouse_of):
     warehouse = warehouse_of(**main_street.TABLES)
     for start, end, mode, total in ((0, 60, "replace", 3), (600, 630, "append", 5), (690, 690, "replace", 1)):
         exports.export_position_slice(warehouse, TimeWindow(at(start), at(end)), mode)
-        rows = [row for path in _files(warehouse, "position_slice_csv") for row in csv.DictReader(path.read_text().splitlines())]
+        rows = [
+            row
+            for path in _files(warehouse, "position_slice_csv")
+            for row in csv.DictReader(path.read_text().splitlines())
+        ]
         assert len(rows) == warehouse.read("position_slice").count() == total
     assert (rows[0]["vehicle_id"], rows[0]["lon"], rows[0]["trip_headsign"]) == ("v2", "-77.033", "")

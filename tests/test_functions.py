@@ -48,15 +48,23 @@ def test_distance_to_lines_counts_segments_and_lone_vertices(spark):
 
 def test_local_times_ignore_the_daylight_saving_of_the_session(spark):
     # 02:37 does not exist on this day in the session's zone.
-    rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2017, 3, 12, 1), datetime(2017, 3, 12, 2, 37, 5, 500000))])
-    assert rows_of(rows, clock.seconds_between("a", "b"), clock.whole_seconds_between("a", "b"), clock.floor_time("b", 300)) == [
+    rows = frame(
+        spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2017, 3, 12, 1), datetime(2017, 3, 12, 2, 37, 5, 500000))]
+    )
+    assert rows_of(
+        rows, clock.seconds_between("a", "b"), clock.whole_seconds_between("a", "b"), clock.floor_time("b", 300)
+    ) == [
         (5825.5, 5825, datetime(2017, 3, 12, 2, 35))
     ]
 
 
 def test_peaks_and_windows_include_both_ends(spark):
-    times = {"06:29:59": None, "06:30:00": "am", "10:00:00": "am", "10:00:00.5": None, "15:30:00": "pm", "19:30:01": None}
-    rows = frame(spark, "text string, datetime timestamp_ntz", [(t, datetime.fromisoformat(f"2017-12-13 {t}")) for t in times])
+    times = {
+        "06:29:59": None, "06:30:00": "am", "10:00:00": "am", "10:00:00.5": None, "15:30:00": "pm", "19:30:01": None
+    }
+    rows = frame(
+        spark, "text string, datetime timestamp_ntz", [(t, datetime.fromisoformat(f"2017-12-13 {t}")) for t in times]
+    )
     assert dict(rows_of(rows, "text", clock.peak_of("datetime"))) == times
     morning = clock.TimeWindow.of_day(date(2017, 12, 13), *clock.PEAKS["am"])
     assert rows_of(rows.where(morning.contains()), "text") == [("06:30:00",), ("10:00:00",)]
@@ -70,7 +78,9 @@ def test_a_window_knows_its_days_and_refuses_to_run_backward():
 
 
 def test_line_text_has_six_decimals_and_no_exponent(spark):
-    rows = frame(spark, f"lines {MULTI_LINE}", [([line((-77.04, 0.0), (0.000001, -0.0)), line((179.5, -1e-6))],), (None,)])
+    rows = frame(
+        spark, f"lines {MULTI_LINE}", [([line((-77.04, 0.0), (0.000001, -0.0)), line((179.5, -1e-6))],), (None,)]
+    )
     assert rows_of(rows, text.lines_text("lines")) == [
         ("-77.040000,0.000000;0.000001,0.000000|179.500000,-0.000001",),
         (None,),
@@ -79,8 +89,14 @@ def test_line_text_has_six_decimals_and_no_exponent(spark):
 
 def test_features_keep_nulls_and_draw_a_lone_vertex(spark):
     rows = frame(spark, f"id int, name string, line {LINE}", [(1, 'a "b"\n', line((1.5, 2))), (2, None, None)])
-    found = [json.loads(value) for _, value in rows_of(rows, "id", geojson.feature(geojson.line_string("line"), ["name"]))]
+    found = [
+        json.loads(value) for _, value in rows_of(rows, "id", geojson.feature(geojson.line_string("line"), ["name"]))
+    ]
     assert found == [
-        {"type": "Feature", "geometry": {"type": "LineString", "coordinates": [[1.5, 2]] * 2}, "properties": {"name": 'a "b"\n'}},
+        {
+            "type": "Feature",
+            "geometry": {"type": "LineString", "coordinates": [[1.5, 2]] * 2},
+            "properties": {"name": 'a "b"\n'},
+        },
         {"type": "Feature", "geometry": None, "properties": {"name": None}},
     ]

@@ -71,7 +71,9 @@ def test_roads_connect_at_shared_vertices_and_not_where_they_cross(spark):
         road(6, [(-0.0, 0)]),
         road(1),
     ]
-    assert rows_of(road_components(frame(spark, "roads", roads * 2))) == [(1, 1, 1), (3, 3, 3), (4, 4, 1), (5, 3, 3), (6, 3, 3)]
+    assert rows_of(road_components(frame(spark, "roads", roads * 2))) == [
+        (1, 1, 1), (3, 3, 3), (4, 4, 1), (5, 3, 3), (6, 3, 3)
+    ]
 
 
 def test_bridges_across_tiles_agree_with_a_search_of_the_whole_map(spark, monkeypatch):
@@ -86,10 +88,15 @@ def test_bridges_across_tiles_agree_with_a_search_of_the_whole_map(spark, monkey
     edges = [edge("off the map", 0, 1, corner(0, 0)), edge("off the map", 1, 1, (0.000001, 60))]
     for n in range(200):
         x, y = chance.randint(-8, 8), chance.randint(-8, 8)
-        edges += [edge(str(n), 0, 1, corner(x, y)), edge(str(n), 3, 1, corner(x + chance.randint(-7, 7), y + chance.randint(-7, 7)))]
+        edges += [
+            edge(str(n), 0, 1, corner(x, y)),
+            edge(str(n), 3, 1, corner(x + chance.randint(-7, 7), y + chance.randint(-7, 7))),
+        ]
     expected = _bridges(roads, edges)
     assert 40 < sum(metres is None for _, metres in expected.values()) < 160
-    _assert_bridges(routing.bridge_edge_gaps(frame(spark, "matched_ways", edges * 2), frame(spark, "roads", roads * 2)), expected)
+    _assert_bridges(
+        routing.bridge_edge_gaps(frame(spark, "matched_ways", edges * 2), frame(spark, "roads", roads * 2)), expected
+    )
 
 
 def test_the_stored_shapes_are_bridged_by_their_shortest_paths(spark, data, duck):

@@ -11,7 +11,7 @@ from roadlag.operators import map_matching
 from roadlag.plans.matching import match_runs_to_roads
 from roadlag.plans.network import match_shapes_to_roads
 from roadlag.queries import matching, network, sql
-from tests.brute_force import line_metres, metres_between, metres_to_line, places_of
+from tests.brute_force import line_metres, metres_to_line, places_of
 from tests.builders import Place, at, edge, frame, report, response, road, shape, trip
 from tests.compare import rows_of
 
@@ -30,7 +30,11 @@ GRID += [road(99, [_place(0.2, 0.05), _place(0.9, 0.05)], name="Unconnected foot
 
 def _trace(corners: list[tuple[int, int]], noise: float = 0.02, per_block: int = 3) -> list[Place]:
     chance = random.Random(6)
-    exact = [(x + (u - x) * n / per_block, y + (v - y) * n / per_block) for (x, y), (u, v) in pairwise(corners) for n in range(per_block)]
+    exact = [
+        (x + (u - x) * n / per_block, y + (v - y) * n / per_block)
+        for (x, y), (u, v) in pairwise(corners)
+        for n in range(per_block)
+    ]
     return [_place(chance.gauss(x, noise), chance.gauss(y, noise)) for x, y in [*exact, corners[-1]]]
 
 
@@ -42,7 +46,9 @@ def _blocks(corners: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
 
 def _path(spark, places: list[Place], roads: list[dict], **settings: float) -> list[tuple]:
     points = frame(spark, "id int, seq int, lon double, lat double", [(1, n, *place) for n, place in enumerate(places)])
-    moves = map_matching.match_traces(points, frame(spark, "roads", roads * 2), ["id"], replace(map_matching.SHAPE_SETTINGS, **settings))
+    moves = map_matching.match_traces(
+        points, frame(spark, "roads", roads * 2), ["id"], replace(map_matching.SHAPE_SETTINGS, **settings)
+    )
     return rows_of(map_matching.path_edges(moves, ["id"]), "edge_seq_num", "way_id", "start_point_num", "end_point_num")
 
 
@@ -101,7 +107,9 @@ def test_detours_and_runs_without_a_shape_are_matched_to_the_roads_they_took(war
         + [report(3, 30, 0, 0), report(3, 31, None, None)],
     )
     paths = match_runs_to_roads(warehouse)
-    assert rows_of(paths, "run_id", "started_at", "reason", "edge_seq_num", "way_id", "start_point_num", "end_point_num") == [
+    assert rows_of(
+        paths, "run_id", "started_at", "reason", "edge_seq_num", "way_id", "start_point_num", "end_point_num"
+    ) == [
         *((2, at(40), "detour", *block) for block in _blocks(detour[1:-1])),
         *((3, at(0), "no_shape", *block) for block in _blocks(LOOP)),
     ]
@@ -109,7 +117,10 @@ def test_detours_and_runs_without_a_shape_are_matched_to_the_roads_they_took(war
 
 @pytest.fixture(scope="module")
 def ways(duck) -> dict[int, list[list[Place]]]:
-    return {way: [places_of(line) for line in lines or []] for way, lines in duck.sql("SELECT way_id, the_geom FROM roads").fetchall()}
+    return {
+        way: [places_of(line) for line in lines or []]
+        for way, lines in duck.sql("SELECT way_id, the_geom FROM roads").fetchall()
+    }
 
 
 def _paths(edges, ways, *trace: str) -> dict[tuple, list[list[Place]]]:
@@ -136,7 +147,8 @@ def test_paths_of_the_stored_shapes_are_close_connected_and_not_too_long(spark,
     paths = _paths(network.match_shapes_to_roads(spark, data), ways, "shape_id")
     waiting = duck.sql(f"""
         SELECT shape_id, line FROM ({sql.statement("prepare_shape_lines")})
-        WHERE n_points > 1 AND shape_id NOT IN (SELECT shape_id FROM matched_ways UNION SELECT shape_id FROM match_responses)
+        WHERE n_points > 1
+            AND shape_id NOT IN (SELECT shape_id FROM matched_ways UNION SELECT shape_id FROM match_responses)
     """).fetchall()
     assert set(paths) <= {(shape_id,) for shape_id, _ in waiting}
     followed = missed = 0
@@ -154,7 +166,11 @@ def test_paths_of_the_stored_shapes_are_close_connected_and_not_too_long(spark,
 def test_paths_of_the_stored_runs_pass_their_reports(spark, data, duck, ways):
     paths = _paths(matching.match_runs_to_roads(spark, data), ways, "run_id", "started_at", "reason")
     assert {reason for *_, reason in paths} == {"detour", "no_shape"}
-    fixes = dict(duck.sql("SELECT run_id, list((lon, lat)) FROM bus_position WHERE lon != 0 AND lat != 0 GROUP BY ALL").fetchall())
+    fixes = dict(
+        duck.sql(
+            "SELECT run_id, list((lon, lat)) FROM bus_position WHERE lon != 0 AND lat != 0 GROUP BY ALL"
+        ).fetchall()
+    )
     offsets = [
         min(metres_to_line(place, line) for line in path)
         for (run, _, reason), path in paths.items()

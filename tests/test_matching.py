@@ -42,7 +42,9 @@ def test_ties_holes_backward_jumps_and_lost_reports(warehouse_of):
     lons = [-77.038, -77.033, -77.039, None, -77.033, 0]
     reports = [report(1, n, lon, 38.9) for n, lon in enumerate(lons)] + [report(2, 0, -77.038, 38.9)]
     warehouse = warehouse_of(matched_ways=edges * 2, bus_position=reports, trips=[trip(1, "S"), trip(2, "unmatched")])
-    assert rows_of(match_positions(warehouse, DAY), "run_id", "second(datetime)", "edge_seq_num", "shape_id", "dist_meters") == [
+    assert rows_of(
+        match_positions(warehouse, DAY), "run_id", "second(datetime)", "edge_seq_num", "shape_id", "dist_meters"
+    ) == [
         (1, 0, numbers[0], "S", 0),
         (1, 0, numbers[1], "S", None),
         (1, 0, numbers[2], "S", None),
@@ -56,7 +58,9 @@ def test_ties_holes_backward_jumps_and_lost_reports(warehouse_of):
 
 
 def test_a_run_is_pending_until_it_has_any_match_and_takes_the_least_shape(spark):
-    reports = frame(spark, "bus_position", [report(run, seconds, None, None) for run in (1, 2, 3, 4, 5) for seconds in (0, 9)])
+    reports = frame(
+        spark, "bus_position", [report(run, seconds, None, None) for run in (1, 2, 3, 4, 5) for seconds in (0, 9)]
+    )
     matches = frame(spark, "bus_position_match", [match(2, -99_999, None, None)])
     choices = [trip(1, "9", "A"), trip(1, "10", "C"), trip(1, "10", "B"), trip(1, "1", None)]
     trips = frame(spark, "trips", [*choices, trip(2, "S"), trip(3, None), trip(4, "S")] * 2)
@@ -112,7 +116,10 @@ def test_each_end_of_an_edge_is_labelled_on_its_own(spark):
 
 
 def test_the_backfill_overwrites_old_ranges_and_keeps_every_row(warehouse_of, stopped_before):
-    stored = [match(1, n, 1, way_id, start_point_num=8, end_point_num=9, speed=3) for n, way_id in ((0, 100), (0, 100), (1, 7))]
+    stored = [
+        match(1, n, 1, way_id, start_point_num=8, end_point_num=9, speed=3)
+        for n, way_id in ((0, 100), (0, 100), (1, 7))
+    ]
     warehouse = warehouse_of(**main_street.TABLES, bus_position_match=stored)
     with stopped_before("bus_position_match"):
         backfill_way_ranges(warehouse)

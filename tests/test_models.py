@@ -1,7 +1,5 @@
 """Estimates stay within their bounds, and models are judged against exact fits and held-out runs."""
 
-from collections import defaultdict
-
 import numpy as np
 import pytest
 
@@ -33,7 +31,12 @@ def test_deviation_quantiles_are_within_a_hundredth_of_their_rank(spark, data, d
     _assert_quantiles(service.approx_way_deviation_quantiles(spark, data), dict(duck.sql(exact).fetchall()))
 
     busy_way = spark.range(200_000).selectExpr(
-        "id AS run_id", "0 AS datetime", "0 AS edge_seq_num", "0 AS interp", "1 AS way_id", "sqrt(id * 7919 % 200000) AS deviation"
+        "id AS run_id",
+        "0 AS datetime",
+        "0 AS edge_seq_num",
+        "0 AS interp",
+        "1 AS way_id",
+        "sqrt(id * 7919 % 200000) AS deviation",
     )
     _assert_quantiles(punctuality.approx_way_deviation_quantiles(busy_way), {1: np.sqrt(np.arange(200_000))})
 
@@ -81,7 +84,9 @@ def test_constant_and_collinear_features_still_fit_and_no_examples_give_no_model
     examples = spark.range(50).selectExpr("id / 7 AS a", "id / 3 AS b", "0.1D AS c", "2 + id AS y")
     model = {row.term: row for row in models.fit_linear_model(examples, ["a", "b", "c"], "y").collect()}
     assert model["a"].coefficient / 7 + model["b"].coefficient / 3 == pytest.approx(1)
-    assert (model["intercept"].coefficient, model["c"].coefficient, model["c"].rmse) == pytest.approx((2, 0, 0), abs=1e-6)
+    assert (model["intercept"].coefficient, model["c"].coefficient, model["c"].rmse) == pytest.approx(
+        (2, 0, 0), abs=1e-6
+    )
     assert models.fit_linear_model(examples.limit(0), ["a"], "y").count() == 0
 
 

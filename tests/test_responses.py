@@ -24,10 +24,14 @@ def _answers(spark, **bodies: object):
 def test_polylines_survive_a_round_trip_anywhere_on_earth(spark, precision):
     assert polyline(*VERTICES[:2]) == "_qgeiA~vc}qC?_|B"
     chance = random.Random(2)
-    places = [(round(chance.uniform(-180, 180), precision), round(chance.uniform(-90, 90), precision)) for _ in range(300)]
+    places = [
+        (round(chance.uniform(-180, 180), precision), round(chance.uniform(-90, 90), precision)) for _ in range(300)
+    ]
     places += [(-180.0, -90.0), (180.0, 90.0), (0.0, 0.0), (0.0, 0.0)]
     answers = _answers(spark, S={"edges": [], "shape": polyline(*places, precision=precision)}, T=answer([]))
-    assert rows_of(responses.answer_vertices(answers, precision)) == [("S", n, *place) for n, place in enumerate(places)]
+    assert rows_of(responses.answer_vertices(answers, precision)) == [
+        ("S", n, *place) for n, place in enumerate(places)
+    ]
 
 
 def test_unusable_answers_are_named_and_yield_nothing(spark):
@@ -105,7 +109,9 @@ def test_a_refresh_replaces_a_shape_whole_or_not_at_all(warehouse_of, stopped_be
 
 def test_steps_read_back_from_csv_as_the_json_module_sees_them(spark, data, duck):
     expected, coordinates = [], {}
-    for shape_id, _, chunk, body in duck.sql("FROM match_responses WHERE kind = 'steps' AND json_valid(body)").fetchall():
+    for shape_id, _, chunk, body in duck.sql(
+        "FROM match_responses WHERE kind = 'steps' AND json_valid(body)"
+    ).fetchall():
         legs = [leg for matching in json.loads(body).get("matchings", [])[:1] for leg in matching.get("legs", [])]
         for n, step in enumerate(step for leg in legs for step in leg.get("steps", [])):
             places = coordinates[shape_id, chunk, n] = step.get("geometry", {}).get("coordinates", [])

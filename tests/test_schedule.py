@@ -48,7 +48,9 @@ def test_every_file_is_reported_and_every_table_loaded(data, warehouse_of, files
     assert {row[2] for row in expected} == {"loaded", "rejected", "skipped"}
     assert_same_rows(report.drop("reason"), expected)
     for table, columns in schedule.SCHEDULE_TABLES.items():
-        stored = [(b, *map(row.get, columns)) for b, name, rows in files if name == f"{table}.txt" for row in rows or []]
+        stored = [
+            (b, *map(row.get, columns)) for b, name, rows in files if name == f"{table}.txt" for row in rows or []
+        ]
         assert_same_rows(warehouse.read(f"schedule_{table}").select("bundle_id", *columns), stored)
 
 
@@ -66,7 +68,8 @@ def test_single_tables_are_read_like_the_csv_module_reads_them(spark, data, file
 
 
 def test_quoting_line_ends_and_column_order_do_not_matter(spark):
-    body = '\ufeff\r\n"stop_lon",stop_name,stop_id,stop_lat\r\n-1.0000005,"a,""b""\r\n\r\nc",007,2\r\n\n,12" pipe , ,\n"","",x,3'
+    body = '\ufeff\r\n"stop_lon",stop_name,stop_id,stop_lat\r\n'
+    body += '-1.0000005,"a,""b""\r\n\r\nc",007,2\r\n\n,12" pipe , ,\n"","",x,3'
     stops = schedule.schedule_table(frame(spark, "gtfs_files", [("b", "stops.txt", body)]), "stops")
     assert rows_of(stops, "stop_id", "stop_name", "stop_lon", "the_geom.lat", "zone_id") == [
         (" ", '12" pipe ', None, None, None),

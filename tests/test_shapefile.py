@@ -9,7 +9,7 @@ from roadlag.queries import files, sql
 from roadlag.schemas import ROADS
 from roadlag.sources import shapefile
 from tests.brute_force import text_of
-from tests.builders import extract, frame, edge, road
+from tests.builders import edge, extract, frame, road
 from tests.compare import assert_same_rows, rows_of
 
 STREET = [(-77.04, 38.9), (-77.038, 38.900001)]
@@ -37,7 +37,9 @@ def _read_in_sequence(shp: bytes, shx: bytes, dbf: bytes) -> list[tuple]:
 
 
 def test_extracts_load_and_merge_as_a_sequential_reader_sees_them(spark, data, duck):
-    records = [(name, *row) for name, *parts in duck.sql("FROM road_files").fetchall() for row in _read_in_sequence(*parts)]
+    records = [
+        (name, *row) for name, *parts in duck.sql("FROM road_files").fetchall() for row in _read_in_sequence(*parts)
+    ]
     assert records
     assert_same_rows(files.load_road_extracts(spark, data), records)
 
@@ -62,7 +64,9 @@ def test_records_survive_a_round_trip_across_blocks(spark):
         {"name": "Lane", "lines": [STREET]},
     ]
     fields = (("z_order", "N", 2), ("oneway", "N", 1), ("name", "C", 7), ("osm_id", "C", 19))
-    blocks = shapefile.extract_blocks(frame(spark, "road_files", [extract("a", records, fields), extract("b", [])]), size=2)
+    blocks = shapefile.extract_blocks(
+        frame(spark, "road_files", [extract("a", records, fields), extract("b", [])]), size=2
+    )
     assert blocks.count() == 3
     assert rows_of(shapefile.road_records(blocks), "* EXCEPT (the_geom)", lines_text("the_geom")) == [
         ("a", 1, 1, " Ölweg", None, -3, text_of(records[0]["lines"])),
@@ -106,7 +110,9 @@ def test_the_newest_drawn_record_wins_and_a_stopped_merge_changes_nothing(spark,
         matched_ways=[edge("S", 0, 1, *STREET), edge("S", 1, 1, *STREET), edge("T", 0, 2, *STREET)],
         road_files=[
             extract("10", [{"osm_id": 1, "name": "Older", "lines": [STREET]}, {"osm_id": 3, "lines": [STREET]}]),
-            extract("9", [{"osm_id": 1, "name": name, "lines": [STREET]} for name in ("First", "New")] + [{"osm_id": 1}]),
+            extract(
+                "9", [{"osm_id": 1, "name": name, "lines": [STREET]} for name in ("First", "New")] + [{"osm_id": 1}]
+            ),
         ],
     )
     with stopped_before("roads"):

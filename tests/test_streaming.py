@@ -28,7 +28,9 @@ NEW_TO_HISTORY = f"""
 def night_feed(spark, tmp_path_factory) -> str:
     """A made-up feed over three clock hours around midnight, whose reports come early, late, twice and changed."""
     chance = random.Random(3)
-    moments = [MIDNIGHT + chance.choice([-90_000, -3600, 0, 0, 0, 3600]) + 40 * chance.randint(-12, 12) for _ in range(40)]
+    moments = [
+        MIDNIGHT + chance.choice([-90_000, -3600, 0, 0, 0, 3600]) + 40 * chance.randint(-12, 12) for _ in range(40)
+    ]
 
     def entries() -> list[dict]:
         return [
@@ -63,7 +65,9 @@ def night_feed(spark, tmp_path_factory) -> str:
 
 def _assert_sound_run_ids(history) -> None:
     run = f"struct({', '.join(RUN_KEY)})"
-    assert len(set(history.selectExpr(*(f"count(DISTINCT {key})" for key in ("run_id", run, f"run_id, {run}"))).first())) == 1
+    assert len(
+        set(history.selectExpr(*(f"count(DISTINCT {key})" for key in ("run_id", run, f"run_id, {run}"))).first())
+    ) == 1
 
 
 @pytest.mark.parametrize(
@@ -78,7 +82,9 @@ def _assert_sound_run_ids(history) -> None:
         (summaries.stream_vehicle_sessions, "live_vehicle_sessions"),
     ],
 )
-def test_a_stream_stopped_in_mid_batch_resumes_to_the_same_result(night_feed, warehouse_of, stopped_before, job, last_table):
+def test_a_stream_stopped_in_mid_batch_resumes_to_the_same_result(
+    night_feed, warehouse_of, stopped_before, job, last_table
+):
     warehouse = warehouse_of(night_feed)
     archive = Replay(warehouse.read("feed_snapshots"), HOURLY)
     with stopped_before(last_table, write=2):
@@ -100,7 +106,9 @@ def test_ingestion_stores_each_report_once_across_a_stop(night_feed, warehouse_o
 
     with database(night_feed) as duck:
         assert_same_rows(added.drop("run_id", "the_geom"), duck.sql(NEW_TO_HISTORY).fetchall())
-        assert_same_rows(warehouse.read("ingest_log").drop("batch"), duck.sql(sql.statement("stream_poll_stats")).fetchall())
+        assert_same_rows(
+            warehouse.read("ingest_log").drop("batch"), duck.sql(sql.statement("stream_poll_stats")).fetchall()
+        )
         unstorable = duck.sql(sql.statement("quarantine_feed_entries")).filter("reason IN ('bad_body', 'missing_key')")
         assert_same_rows(warehouse.read("ingest_quarantine").select(*unstorable.columns), unstorable.fetchall())
     history = warehouse.read("bus_position")
