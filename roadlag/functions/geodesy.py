@@ -18,6 +18,12 @@ MOST_METRES_PER_DEGREE = EQUATOR_METRES_PER_DEGREE / (1 - FLATTENING)
 
 # Each pass shrinks the error some 300 times, and the first guess is already exact within a city.
 _PASSES = 3
+_ARC_SINE = "sqrt(pow(_cos2 * sin(_lon), 2) + pow(_cos1 * _sin2 - _sin1 * _cos2 * cos(_lon), 2))"
+_ARC_TERMS = (
+    f"{_ARC_SINE} AS _sin",
+    "_sin1 * _sin2 + _cos1 * _cos2 * cos(_lon) AS _cos",
+    f"coalesce(try_divide(_cos1 * _cos2 * sin(_lon), {_ARC_SINE}), 0D) AS _azimuth",
+)
 
 
 def metres_per_degree(lat: str) -> Pair:
@@ -45,35 +51,34 @@ def heading(start: Pair, end: Pair) -> str:
 def with_geodesic_metres(rows: DataFrame, start: Pair, end: Pair, name: str) -> DataFrame:
     """Add the length of the geodesic between two (lon, lat) places; null if a coordinate is null.
 
-    This is Vincenty's inverse method (1975) with a fixed number of passes, laid out as a chain of
-    named columns so that it stays in generated code. It is not meant for antipodal places.
+    This is Vincenty's inverse method (1975) with a fixed number of passes. Each pass is a few
+    projections, so the whole of it stays in generated code. It is not meant for antipodal places.
     """
-    f = real(FLATTENING)
-    terms = {"_span": f"radians({end[0]} - {start[0]})"}
+    f, given = real(FLATTENING), rows.columns
+
+    # The two places on the auxiliary sphere.
+    places = {"_span": f"radians({end[0]} - {start[0]})"}
     for n, lat in ((1, start[1]), (2, end[1])):
-        terms[f"_tan{n}"] = f"(1 - {f}) * tan(radians({lat}))"
-        terms[f"_cos{n}"] = f"1 / sqrt(1 + _tan{n} * _tan{n})"
-        terms[f"_sin{n}"] = f"_tan{n} * _cos{n}"
-    longitude = f"_span / sqrt(1 - {real(ECCENTRICITY_SQUARED)} * _cos1 * _cos2)"
+        tangent = f"((1 - {f}) * tan(radians({lat})))"
+        places[f"_cos{n}"] = f"1 / sqrt(1 + pow({tangent}, 2))"
+        places[f"_sin{n}"] = f"{tangent} / sqrt(1 + pow({tangent}, 2))"
+    rows = rows.selectExpr("*", *(f"{value} AS {term}" for term, value in places.items()))
+
+    # The arc between them, refined together with the longitude that it spans there.
+    arc, tilt = "atan2(_sin, _cos)", "(1 - _azimuth * _azimuth)"
+    middle = f"coalesce(_cos - try_divide(2 * _sin1 * _sin2, {tilt}), 0D)"
+    swing = f"_cos * (2 * pow({middle}, 2) - 1)"
+    c = f"({f} / 16 * {tilt} * (4 + {f} * (4 - 3 * {tilt})))"
+    guess = f"_span / sqrt(1 - {real(ECCENTRICITY_SQUARED)} * _cos1 * _cos2)"
+    refined = f"_span + (1 - {c}) * {f} * _azimuth * ({arc} + {c} * _sin * ({middle} + {c} * {swing}))"
     for n in range(_PASSES):
-        lon, sin, cos, arc, azimuth, tilt, mid = (
-            f"_{term}_{n}" for term in ("lon", "sin", "cos", "arc", "azimuth", "tilt", "mid")
-        )
-        terms[lon] = longitude
-        terms[sin] = f"sqrt(pow(_cos2 * sin({lon}), 2) + pow(_cos1 * _sin2 - _sin1 * _cos2 * cos({lon}), 2))"
-        terms[cos] = f"_sin1 * _sin2 + _cos1 * _cos2 * cos({lon})"
-        terms[arc] = f"atan2({sin}, {cos})"
-        terms[azimuth] = f"coalesce(try_divide(_cos1 * _cos2 * sin({lon}), {sin}), 0)"
-        terms[tilt] = f"1 - {azimuth} * {azimuth}"
-        terms[mid] = f"coalesce({cos} - try_divide(2 * _sin1 * _sin2, {tilt}), 0)"
-        c = f"({f} / 16 * {tilt} * (4 + {f} * (4 - 3 * {tilt})))"
-        swing = f"{cos} * (2 * {mid} * {mid} - 1)"
-        longitude = f"_span + (1 - {c}) * {f} * {azimuth} * ({arc} + {c} * {sin} * ({mid} + {c} * {swing}))"
-    terms["_k"] = f"1 - 2 / (1 + sqrt(1 + {tilt} * {real(1 / (1 - FLATTENING) ** 2 - 1)}))"
+        rows = rows.selectExpr("* EXCEPT (_sin, _cos, _azimuth)" if n else "*", f"{refined if n else guess} AS _lon")
+        rows = rows.selectExpr("* EXCEPT (_lon)", *_ARC_TERMS)
+
+    # Back to the ellipsoid.
+    rows = rows.selectExpr("*", f"1 - 2 / (1 + sqrt(1 + {tilt} * {real(1 / (1 - FLATTENING) ** 2 - 1)})) AS _k")
     a, b = "((1 + _k * _k / 4) / (1 - _k))", "(_k * (1 - 3 * _k * _k / 8))"
-    ripple = f"{b} / 6 * {mid} * (4 * {sin} * {sin} - 3) * (4 * {mid} * {mid} - 3)"
-    correction = f"{b} * {sin} * ({mid} + {b} / 4 * ({swing} - {ripple}))"
+    ripple = f"{b} / 6 * {middle} * (4 * _sin * _sin - 3) * (4 * pow({middle}, 2) - 3)"
+    correction = f"{b} * _sin * ({middle} + {b} / 4 * ({swing} - {ripple}))"
     metres = f"{real(RADIUS * (1 - FLATTENING))} * {a} * ({arc} - {correction})"
-    return rows.selectExpr("*", *(f"{value} AS {term}" for term, value in terms.items())).selectExpr(
-        f"* EXCEPT ({', '.join(terms)})", f"{evaluated_once(metres)} AS {name}"
-    )
+    return rows.selectExpr(*given, f"{evaluated_once(metres)} AS {name}")

@@ -282,5 +282,6 @@ def _with_edge_numbers(moves: DataFrame, roads: DataFrame, trace: Sequence[str])
         .transform(lookup, junctions(roads), ["node"], "left")
         .selectExpr("*", f"along IS NULL AND (is_junction IS NOT NULL OR NOT {goes_on}) AS opens_edge")
         .selectExpr("*", f"count_if(opens_edge) {along} - 1 AS edge_seq_num")
+        .where("edge_seq_num >= 0")
         .drop("node", "from_node", "to_node", "is_junction", "opens_edge")
     )

@@ -14,6 +14,8 @@ SIGHTING_KEY = ["scheduled_trip_id", "vehicle_id", "datetime"]
 MAX_REPORT_AGE = "INTERVAL 3600 SECONDS"
 IS_TIMELY = f"abs(poll_ts - datetime) <= {MAX_REPORT_AGE}"
 
+# Every parsed snapshot has exactly one such row.
+IS_FIRST_ROW = "coalesce(entry_num, 0) = 0"
 _IS_ENTRY = "entry_num IS NOT NULL"
 
 
@@ -24,25 +26,28 @@ def first_reports(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_valid").groupBy(*REPORT_KEY).agg(F.expr(first)).selectExpr(*REPORT_KEY, "entry.*")
 
 
+def sightings(parsed: DataFrame) -> DataFrame:
+    """Only the columns that comparing snapshots needs."""
+    return parsed.selectExpr(*POLL_KEY, "entry_num", "is_usable", *SIGHTING_KEY)
+
+
 def new_entries(parsed: DataFrame, seed: DataFrame) -> DataFrame:
     """The entries that their feed's previous usable snapshot lacked; for its first, that `seed` lacks.
 
-    Memory is one snapshot deep, so an entry that vanishes and returns is new again. Only the times
-    of a feed's polls are sorted together, and the clock bounds their number.
+    The snapshots must be distinct. Memory is one snapshot deep, so an entry that vanishes and returns is
+    new again. Only the times of a feed's polls are sorted together, and the clock bounds their number.
     """
     entries = parsed.where(_IS_ENTRY)
     previous_polls = (
-        parsed.where("is_usable")
-        .selectExpr(*POLL_KEY)
-        .distinct()
-        .selectExpr("*", "lag(poll_ts) OVER (PARTITION BY feed_id ORDER BY poll_ts) AS seen_at")
+        parsed.where(f"is_usable AND {IS_FIRST_ROW}")
+        .selectExpr(*POLL_KEY, "lag(poll_ts) OVER (PARTITION BY feed_id ORDER BY poll_ts) AS seen_at")
         .selectExpr("*", "if(seen_at IS NULL, NULL, feed_id) AS seen_in")
     )
-    sightings = entries.selectExpr(*SIGHTING_KEY, "poll_ts AS seen_at", "feed_id AS seen_in").unionByName(
+    seen = entries.selectExpr(*SIGHTING_KEY, "poll_ts AS seen_at", "feed_id AS seen_in").unionByName(
         seed.selectExpr(*SIGHTING_KEY), allowMissingColumns=True
     )
     compared = lookup(entries, previous_polls, POLL_KEY)
-    return without_keys(compared, sightings, [*SIGHTING_KEY, "seen_at", "seen_in"]).drop("seen_at", "seen_in")
+    return without_keys(compared, seen, [*SIGHTING_KEY, "seen_at", "seen_in"]).drop("seen_at", "seen_in")
 
 
 def poll_stats(parsed: DataFrame, seed: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ from roadlag.storage.paths import materialize
 _RUN = ", ".join(RUN_KEY)
 
 
+def reported_runs(reports: DataFrame) -> DataFrame:
+    """One row per run of stored reports: run_id, its key, and the datetime of its last report."""
+    return reports.groupBy("run_id", *RUN_KEY).agg(F.expr("max(datetime) AS datetime"))
+
+
 def assign_run_ids(runs: DataFrame, taken: DataFrame) -> DataFrame:
     """Give distinct new runs an `id` that no other of them, and no other run of `taken`, has.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlag.functions import not_null, real
 from roadlag.functions.geodesy import with_geodesic_metres
-from roadlag.functions.geometry import NOMINAL_METRE, collect_line, microdegrees
+from roadlag.functions.geometry import NOMINAL_METRE, Pair, collect_line, microdegrees
 from roadlag.functions.text import line_text
 from roadlag.operators import spatial
 from roadlag.operators.simplify import TOLERANCE, kept_vertices
@@ -77,8 +77,14 @@ def shape_lines(shapes: DataFrame) -> DataFrame:
     return usable_points(shapes).groupBy("shape_id").agg(F.expr(f"{collect_line('shape_pt_sequence')} AS the_geom"))
 
 
+def line_lengths(lines: DataFrame) -> DataFrame:
+    """Add length_km on the ellipsoid to `shape_lines`."""
+    segments = spatial.explode_segments(lines.select("shape_id", "the_geom"), "the_geom")
+    return lines.join(_total_km(segments, spatial.SEGMENT_START, spatial.SEGMENT_END), "shape_id")
+
+
 def shape_lengths(shapes: DataFrame) -> DataFrame:
-    """One row per shape with its length_km on the ellipsoid. No task needs a whole shape for this."""
+    """shape_id and length_km straight from the points, so that no task has to hold a whole line."""
     legs = with_neighbour(
         usable_points(shapes).drop("shape_pt_lon", "shape_pt_lat").distinct(),
         ["shape_id"],
@@ -86,11 +92,7 @@ def shape_lengths(shapes: DataFrame) -> DataFrame:
         bucket=f"shape_pt_sequence div {_SEQUENCE_NUMBERS_PER_TASK}",
         name="previous",
     )
-    return (
-        with_geodesic_metres(legs, ("previous.lon", "previous.lat"), ("lon", "lat"), "metres")
-        .groupBy("shape_id")
-        .agg(F.expr("coalesce(sum(metres), 0) / 1000 AS length_km"))
-    )
+    return _total_km(legs, ("previous.lon", "previous.lat"), spatial.HERE)
 
 
 def simplify_lines(lines: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -146,3 +148,8 @@ def degree_scale(origins: DataFrame) -> DataFrame:
     return both.selectExpr(
         "*", "try_divide(1, m2lon) AS lon2m", "try_divide(1, m2lat) AS lat2m", "hypot(lon2m, lat2m) AS mrad"
     )
+
+
+def _total_km(legs: DataFrame, start: Pair, end: Pair) -> DataFrame:
+    measured = with_geodesic_metres(legs, start, end, "metres")
+    return measured.groupBy("shape_id").agg(F.expr("coalesce(sum(metres), 0) / 1000 AS length_km"))

@@ -53,6 +53,15 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return _filter_by_keys(rows, others, keys, "left_anti")
 
 
+def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a cached `batch` whose keys `stored` lacks.
+
+    The stored keys are cut down to those of the batch first, so a small batch shuffles no history.
+    """
+    known = stored.selectExpr(*keys).join(batch, list(keys), "left_semi")
+    return batch.join(known, list(keys), "left_anti")
+
+
 def with_neighbour(
     rows: DataFrame, keys: Sequence[str], item: str, bucket: str, name: str, following: bool = False
 ) -> DataFrame:

@@ -11,7 +11,6 @@ from roadlag.operators.roads import bus_streets
 from roadlag.operators.shapes import shape_lines
 from roadlag.plans.network import current_ranges
 from roadlag.schemas import REPORT
-from roadlag.session import concurrently
 from roadlag.sources.responses import match_steps
 from roadlag.storage.table import Table
 from roadlag.storage.warehouse import CSV, TEXT_LINES, Warehouse, csv_per
@@ -27,12 +26,8 @@ def export_position_slice(
     """Write the reports in `window` to `position_slice` and `position_slice_csv`; return them as the CSV reads back."""
     write = {"append": Table.append, "replace": Table.replace}[mode]
     reports = warehouse.read("bus_position", window).selectExpr("run_id", *REPORT)
-    _, exported = concurrently(
-        warehouse.spark,
-        lambda: write(warehouse.table("position_slice"), reports),
-        lambda: write(warehouse.table("position_slice_csv", CSV), reports),
-    )
-    return exported
+    stored = write(warehouse.table("position_slice"), reports)
+    return write(warehouse.table("position_slice_csv", CSV), stored)
 
 
 def export_match_steps(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def register_runs(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """
     table = warehouse.table("trip_run_vehicle")
     stored = table.read_or_empty()
-    reports = materialize(first_reports(parse_snapshots(snapshots)), "reports")
+    reports = materialize(first_reports(parse_snapshots(distinct_snapshots(snapshots))), "reports")
     unknown = reports.selectExpr(*RUN_KEY).distinct().join(stored, RUN_KEY, "left_anti")
     table.append(assign_run_ids(unknown.selectExpr("*", "bigint(NULL) AS id"), stored))
 

@@ -50,8 +50,9 @@ def rematch_late_reports(warehouse: Warehouse) -> DataFrame:
     lengths = shape_lengths(with_keys(warehouse.table("shapes").read_or_empty(), late, ["shape_id"]))
     fresh = materialize(match_reports(reports_of_runs(reports, runs), edges, ranges, lengths), "matches")
 
-    moments = stored.join(runs, "run_id", "left_semi").select("datetime").unionByName(fresh.select("datetime"))
-    matches.merge(fresh, ["run_id"], outdated=late, days=matches.days_of(moments))
+    if not late.isEmpty():
+        moments = stored.join(runs, "run_id", "left_semi").select("datetime").unionByName(fresh.select("datetime"))
+        matches.merge(fresh, ["run_id"], outdated=late, days=matches.days_of(moments))
     return fresh.join(late, ["run_id", "datetime"], "left_semi")
 
 

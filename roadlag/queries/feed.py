@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.operators import polls
-from roadlag.operators.runs import latest_positions
+from roadlag.operators.runs import latest_positions, reported_runs
 from roadlag.plans import feed
 from roadlag.schemas import EDGE_KEY, POLL_KEY, REPORT_KEY
 from roadlag.sources.feed import distinct_snapshots, parse_snapshots, snapshot_entries
@@ -25,7 +25,7 @@ def new_reports_by_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     read = Warehouse.scratch(spark, data_dir).read
     entry = [*POLL_KEY, "entry_num", *polls.SIGHTING_KEY, "deviation", "lat", "lon"]
     parsed = parse_snapshots(distinct_snapshots(read("feed_snapshots"))).selectExpr(*entry, "is_usable")
-    seed = latest_positions(read("bus_position").selectExpr(*REPORT_KEY))
+    seed = latest_positions(reported_runs(read("bus_position")))
     return polls.new_entries(materialize(parsed, "entries"), seed).selectExpr(*entry)
 
 

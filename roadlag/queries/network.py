@@ -27,12 +27,8 @@ def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned shape as one measured line."""
-    points = Warehouse.scratch(spark, data_dir).read("shapes")
-    return (
-        shapes.shape_lines(points)
-        .join(shapes.shape_lengths(points), "shape_id")
-        .selectExpr("shape_id", "size(the_geom) AS n_points", "length_km", f"{line_text('the_geom')} AS line")
-    )
+    lines = shapes.line_lengths(shapes.shape_lines(Warehouse.scratch(spark, data_dir).read("shapes")))
+    return lines.selectExpr("shape_id", "size(the_geom) AS n_points", "length_km", f"{line_text('the_geom')} AS line")
 
 
 def shape_routes(spark: SparkSession, data_dir: str) -> DataFrame:

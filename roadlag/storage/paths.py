@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -76,9 +77,7 @@ class SharedPath:
         return files.globStatus(path) or []
 
     def _resolve(self):
-        path_class, settings = _hadoop(self.spark)
-        path = path_class(self._text)
-        return path.getFileSystem(settings), path
+        return _resolve(self.spark.sparkContext, self._text)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
@@ -90,7 +89,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="roadlag-"))
         root = context.getCheckpointDir()
-    return _application_folder(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
+    return SharedPath(spark, _application_folder(context, root)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -106,15 +105,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @cache
-def _hadoop(spark: SparkSession):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path"), spark._jsc.hadoopConfiguration()
-
-
-@cache
-def _application_folder(spark: SparkSession, root: str) -> SharedPath:
+def _application_folder(context: SparkContext, root: str) -> str:
     """Make the one folder that this library ever removes: its own, when the application ends."""
-    folder = SharedPath(spark, root) / f"roadlag-{uuid.uuid4().hex}"
-    files, path = folder._resolve()
+    folder = f"{root.rstrip('/')}/roadlag-{uuid.uuid4().hex}"
+    files, path = _resolve(context, folder)
     files.mkdirs(path)
     files.deleteOnExit(path)
     return folder
+
+
+def _resolve(context: SparkContext, text: str):
+    """Hadoop's FileSystem and Path objects for a path."""
+    path_class, settings = _hadoop(context)
+    path = path_class(text)
+    return path.getFileSystem(settings), path
+
+
+@cache
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

@@ -66,8 +66,8 @@ class _Version:
 class Table:
     """A table in `folder` that starts as `origin`: another table's folder, or else `<origin>.parquet`.
 
-    The origin is neither copied nor changed. With declared `columns`, written rows are cast to them,
-    and columns that rows or files lack are null.
+    The origin is neither copied nor changed; a Parquet origin may be partitioned by `day`. With declared
+    `columns`, written rows are cast to them, and columns that rows or files lack are null.
     """
 
     def __init__(
@@ -92,38 +92,30 @@ class Table:
         version = self._current()
         if not version.exists:
             raise FileNotFoundError(f"no table at {self._origin or self.folder}")
-        return self._load(version.columns, version.split(days)[0], version.seed)
+        return self._load(version.columns, version.split(days)[0], version.seed, days)
 
     def read_or_empty(self) -> DataFrame:
         """As `read`, but a missing table has its declared columns and no rows."""
         version = self._current()
         return self._load(version.columns, version.parts, version.seed)
 
-    def read_written(self) -> DataFrame:
-        """The current rows without those that still come from a Parquet origin."""
+    def read_apart(self, days: Days = None) -> tuple[DataFrame | None, DataFrame]:
+        """As `read_or_empty`, in two: the rows that still come from a Parquet origin, if any, and the rest."""
         version = self._current()
-        return self._load(version.columns, version.parts)
+        seeded = self._load(version.columns, (), version.seed, days) if version.seed else None
+        return seeded, self._load(version.columns, version.split(days)[0])
 
     def stored_days(self) -> set[date]:
         """The days that have files of their own."""
         return {date.fromisoformat(day) for day in self._current().parts.values() if day}
 
     def days_of(self, rows: DataFrame) -> Days:
-        """The days of this table that `rows` fall on; None, for all, while the table has one day at most."""
-        if len(self.stored_days()) <= 1:
+        """The days of this table that `rows` fall on; None, for all, while there are no days to tell apart."""
+        version = self._current()
+        if not self._layout.day_of or (not version.seed and len(set(version.parts.values())) <= 1):
             return None
         return rows.selectExpr(f"collect_set(date({self._layout.day_of}))").first()[0]
 
-    def lacking(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """The `rows` whose keys the table does not hold. `rows` is read repeatedly, so cache it.
-
-        The stored keys are cut down to those of `rows` first, so a small batch shuffles no history.
-        """
-        if not self.exists():
-            return rows
-        stored = self.read(self.days_of(rows)).selectExpr(*keys).join(rows, keys, "left_semi")
-        return rows.join(stored, keys, "left_anti")
-
     def append(self, rows: DataFrame, once: Receipt | None = None) -> DataFrame:
         """Add `rows`, and return them as stored."""
         version = self._current()
@@ -194,8 +186,10 @@ class Table:
     def _locate(self, part: str, root: str | None = None) -> str:
         return part if ":/" in part else f"{root or self.folder}/{part}"
 
-    def _load(self, columns: Columns, parts: Collection[str], seed: str | None = None) -> DataFrame:
+    def _load(self, columns: Columns, parts: Collection[str], seed: str | None = None, days: Days = None) -> DataFrame:
         seeded = self._spark.read.schema(ddl(columns)).parquet(seed) if seed else None
+        if seed and self._layout.day_of and "day" in seeded.columns:
+            seeded = (seeded if days is None else seeded.where(seeded.day.isin(list(days)))).drop("day")
         if not parts:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return seeded if seed else self._spark.range(0).selectExpr(*nulls).where("false")

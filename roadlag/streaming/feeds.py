@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlag.functions.clock import floor_time
-from roadlag.sources.feed import read_snapshot_stream
+from roadlag.sources.feed import distinct_snapshots, read_snapshot_stream
 from roadlag.storage.paths import SharedPath
-from roadlag.storage.table import Receipt
+from roadlag.storage.table import Receipt, Table
 from roadlag.storage.warehouse import Warehouse
 
 
@@ -23,6 +23,12 @@ class Batch:
     number: int
     receipt: Receipt
 
+    def append_to(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Append `rows` with this batch's number in few files, once, and return them as stored."""
+        stored = table.append(rows.selectExpr("*", f"{self.number}L AS batch").hint("rebalance"), self.receipt)
+        table.compact()
+        return stored
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -95,7 +101,7 @@ class LiveFeed:
 
 @dataclass(frozen=True)
 class Replay:
-    """Archived snapshots in poll order, with `step_minutes` of polls to a micro-batch.
+    """The distinct snapshots of an archive in poll order, with `step_minutes` of polls to a micro-batch.
 
     Each step is a point to restart from. Replaying an archive again only repeats snapshots, which
     every job ignores.
@@ -108,7 +114,7 @@ class Replay:
         replay = uuid.uuid4().hex
         waiting, landed = consumer.folder / f"waiting-{replay}", consumer.folder / "landed"
         step = f"translate(string({floor_time('poll_ts', 60 * self.step_minutes)}), ' :-', '') AS step"
-        self.archive.selectExpr("*", step).write.partitionBy("step").parquet(str(waiting))
+        distinct_snapshots(self.archive).selectExpr("*", step).write.partitionBy("step").parquet(str(waiting))
         landed.make_folder()
         snapshots = read_snapshot_stream(consumer.warehouse.spark, str(landed), "parquet")
         for name in waiting.names("step=*"):

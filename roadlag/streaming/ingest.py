@@ -1,13 +1,19 @@
 """Ingestion of the feed into the position history, and the log of its polls."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadlag.functions.geometry import point
 from roadlag.operators import polls
-from roadlag.operators.runs import assign_run_ids, latest_positions, with_run_ids
+from roadlag.operators.runs import assign_run_ids, latest_positions, reported_runs, with_run_ids
+from roadlag.operators.skew import absent_from
 from roadlag.schemas import POLL_KEY, REPORT_KEY, RUN_KEY
 from roadlag.session import cached, concurrently
 from roadlag.sources.feed import distinct_snapshots, parse_snapshots
+from roadlag.storage.paths import materialize
 from roadlag.storage.table import Layout
 from roadlag.storage.warehouse import Warehouse
 from roadlag.streaming.feeds import Batch, Consumer, Feed
@@ -20,7 +26,7 @@ def stream_poll_stats(warehouse: Warehouse, feed: Feed) -> DataFrame:
     monitor = _PollMonitor(warehouse, "poll_stats")
 
     def handle(batch: Batch) -> None:
-        with cached(monitor.sightings(monitor.parse_unlogged(batch))) as parsed:
+        with cached(polls.sightings(monitor.parse_unlogged(batch))) as parsed:
             monitor.log(parsed, batch)
 
     Consumer(warehouse, "poll_stats", handle).consume(feed)
@@ -33,35 +39,24 @@ def ingest_position_feed(warehouse: Warehouse, feed: Feed) -> DataFrame:
     New runs go to `trip_run_vehicle`, unreadable bodies and entries without a whole key to
     `ingest_quarantine`, and counts per poll to `ingest_log`.
     """
-    history = warehouse.table("bus_position")
     quarantine = warehouse.table("ingest_quarantine", _BY_POLL_DAY)
-    monitor, registrar = concurrently(
-        warehouse.spark, lambda: _PollMonitor(warehouse, "ingest_log"), lambda: _RunRegistrar(warehouse)
+    monitor, history = concurrently(
+        warehouse.spark, lambda: _PollMonitor(warehouse, "ingest_log"), lambda: _HistoryWriter(warehouse)
     )
 
-    def set_aside(parsed: DataFrame, batch: Batch) -> None:
-        quarantine.append(polls.with_fault(parsed.where("NOT is_valid")).hint("rebalance"), batch.receipt)
-        quarantine.compact()
-
-    def store(parsed: DataFrame, batch: Batch) -> None:
-        with cached(polls.first_reports(parsed)) as reports:
-            stamped = with_run_ids(history.lacking(reports, REPORT_KEY), registrar.register(reports))
-            rows = stamped.selectExpr("*", f"{point('lon', 'lat')} AS the_geom")
-            history.append(rows.hint("rebalance"), batch.receipt)
-        history.compact()
-
     def handle(batch: Batch) -> None:
         lean = monitor.parse_unlogged(batch).selectExpr("* EXCEPT (fields)", "if(is_valid, NULL, fields) AS fields")
         with cached(lean) as parsed:
             concurrently(
                 warehouse.spark,
-                lambda: store(parsed, batch),
-                lambda: set_aside(parsed, batch),
-                lambda: monitor.log(monitor.sightings(parsed), batch),
+                lambda: history.store(parsed, batch),
+                lambda: batch.append_to(quarantine, polls.with_fault(parsed.where("NOT is_valid"))),
+                lambda: monitor.log(polls.sightings(parsed), batch),
             )
 
     Consumer(warehouse, "ingest", handle).consume(feed)
-    return history.read_written().where("poll_ts IS NOT NULL")
+    _, written = warehouse.table("bus_position").read_apart()
+    return written.where("poll_ts IS NOT NULL")
 
 
 class _PollMonitor:
@@ -70,8 +65,8 @@ class _PollMonitor:
     def __init__(self, warehouse: Warehouse, name: str):
         self._log = warehouse.table(name, _BY_POLL_DAY)
         self._memory = warehouse.table(f"{name}_last_snapshots")
-        stored = warehouse.table("bus_position").read_or_empty().selectExpr(*REPORT_KEY)
-        self._seed = warehouse.table(f"{name}_seed").replace(latest_positions(stored), once=(name, "first start"))
+        seed = latest_positions(reported_runs(warehouse.table("bus_position").read_or_empty()))
+        self._seed = warehouse.table(f"{name}_seed").replace(seed, once=(name, "first start"))
 
     def parse_unlogged(self, batch: Batch) -> DataFrame:
         """Parse the batch's distinct snapshots, except those that an earlier batch brought."""
@@ -81,33 +76,54 @@ class _PollMonitor:
             snapshots = snapshots.join(earlier, POLL_KEY, "left_anti")
         return parse_snapshots(snapshots)
 
-    @staticmethod
-    def sightings(parsed: DataFrame) -> DataFrame:
-        """The columns that `log` needs."""
-        return parsed.selectExpr(*POLL_KEY, "entry_num", "is_usable", *polls.SIGHTING_KEY)
-
     def log(self, sightings: DataFrame, batch: Batch) -> None:
         """Log the batch's polls. The memory moves on last, so a repeated batch compares as it did before."""
         known = sightings.unionByName(self._memory.read()) if self._memory.exists() else sightings
-        stats = polls.poll_stats(known, self._seed).join(sightings.selectExpr(*POLL_KEY).distinct(), POLL_KEY)
-        self._log.append(stats.selectExpr("*", f"{batch.number}L AS batch"), batch.receipt)
-        self._memory.replace(polls.last_usable_snapshots(known), batch.receipt)
-        self._log.compact()
+        stats = polls.poll_stats(known, self._seed).join(sightings.where(polls.IS_FIRST_ROW), POLL_KEY, "left_semi")
+        batch.append_to(self._log, stats)
+        self._memory.replace(polls.last_usable_snapshots(known).hint("rebalance"), batch.receipt)
 
 
-class _RunRegistrar:
-    """Registers new runs without taking an id that the history uses but the registry does not know."""
+class _HistoryWriter:
+    """Appends new reports to the history under the ids of their runs."""
 
     def __init__(self, warehouse: Warehouse):
+        self._history = warehouse.table("bus_position")
         self._registry = warehouse.table("trip_run_vehicle")
-        in_history = warehouse.table("bus_position").read_or_empty().selectExpr("run_id AS id", *RUN_KEY).distinct()
+        self._source_keys: dict[date, DataFrame] = {}
+        in_history = reported_runs(self._history.read_or_empty()).selectExpr("run_id AS id", *RUN_KEY)
         unregistered = in_history.join(self._registry.read_or_empty(), ["id", *RUN_KEY], "left_anti")
         self._unregistered = warehouse.table("unregistered_runs").replace(unregistered, once=("ingest", "first start"))
 
-    def register(self, reports: DataFrame) -> DataFrame:
-        """Add the reports' unknown runs, under their id in the history if any, and return the registry."""
-        runs = self._registry.lacking(reports.selectExpr(*RUN_KEY), RUN_KEY).distinct()
-        taken = self._registry.read_or_empty().unionByName(self._unregistered)
-        self._registry.append(assign_run_ids(runs.join(self._unregistered, RUN_KEY, "left"), taken))
+    def store(self, parsed: DataFrame, batch: Batch) -> None:
+        """Register the batch's runs first, so that no stored report ever lacks its run."""
+        with cached(polls.first_reports(parsed)) as reports:
+            stored, registry = concurrently(
+                reports.sparkSession, lambda: self._stored_keys(reports), lambda: self._register(reports)
+            )
+            new = with_run_ids(absent_from(reports, stored, REPORT_KEY), registry)
+            batch.append_to(self._history, new.selectExpr("*", f"{point('lon', 'lat')} AS the_geom"))
+
+    def _stored_keys(self, reports: DataFrame) -> DataFrame:
+        """The history's keys on the reports' days.
+
+        The source of the history need not be split by day, so it is searched only when a day first comes up.
+        """
+        days = self._history.days_of(reports)
+        source, written = self._history.read_apart(days)
+        keys = written.selectExpr(*REPORT_KEY)
+        if source is None:
+            return keys
+        if new_days := [day for day in days if day not in self._source_keys]:
+            found = source.where(F.to_date("datetime").isin(new_days)).selectExpr(*REPORT_KEY)
+            self._source_keys |= dict.fromkeys(new_days, materialize(found, "stored-keys"))
+        return reduce(DataFrame.unionByName, {self._source_keys[day] for day in days}, keys)
+
+    def _register(self, reports: DataFrame) -> DataFrame:
+        """Add the reports' unknown runs, under their id in the history if they have one, and return the registry."""
+        registry = self._registry.read_or_empty()
+        runs = absent_from(reports.selectExpr(*RUN_KEY), registry, RUN_KEY).distinct()
+        wished = runs.join(self._unregistered, RUN_KEY, "left")
+        self._registry.append(assign_run_ids(wished, taken=registry.unionByName(self._unregistered)))
         self._registry.compact()
         return self._registry.read()

@@ -9,8 +9,9 @@ from roadlag.operators.activity import trip_assignments
 from roadlag.operators.edges import distinct_edges
 from roadlag.operators.polls import first_reports
 from roadlag.operators.runs import latest_positions
-from roadlag.operators.skew import lookup
+from roadlag.operators.skew import absent_from, lookup, spread
 from roadlag.operators.snapping import index_edges, snap_to_edges
+from roadlag.operators.spatial import CELL
 from roadlag.schemas import REPORT, REPORT_KEY, RUN_KEY
 from roadlag.session import cached
 from roadlag.sources.feed import parse_snapshots
@@ -64,19 +65,21 @@ def stream_latest_positions(warehouse: Warehouse, feed: Feed) -> DataFrame:
 def log_new_reports(log: Table, batch: Batch, enrich: Enrichment | None = None) -> DataFrame:
     """Append the batch's reports that `log` lacks, tagged with the batch number, and return them as stored."""
     with cached(first_reports(parse_snapshots(batch.rows))) as reports:
-        new = log.lacking(reports, REPORT_KEY)
-        rows = (enrich(new) if enrich else new).selectExpr("*", f"{batch.number}L AS batch")
-        stored = log.append(rows.hint("rebalance"), batch.receipt)
-    log.compact()
-    return stored
+        new = absent_from(reports, log.read(log.days_of(reports)), REPORT_KEY) if log.exists() else reports
+        return batch.append_to(log, enrich(new) if enrich else new)
 
 
 @contextmanager
 def snapper(warehouse: Warehouse) -> Iterator[Enrichment]:
-    """Index the timetable and the edges once, and yield the function that snaps reports with them."""
+    """Index the timetable and the edges once, and yield the function that snaps reports with them.
+
+    The edges are kept in the order of the join, so a batch shuffles only itself.
+    """
+    place = ["shape_id", *CELL]
+    segments = index_edges(distinct_edges(warehouse.read("matched_ways")))
     with (
         cached(trip_assignments(warehouse.read("trips"))) as assignments,
-        cached(index_edges(distinct_edges(warehouse.read("matched_ways")))) as index,
+        cached(spread(segments, *place).sortWithinPartitions(*place)) as index,
     ):
 
         def snap(reports: DataFrame) -> DataFrame:

@@ -76,6 +76,18 @@ def test_reads_and_merges_touch_only_their_days(spark, warehouse_of):
     assert other_days < set(table.paths())
 
 
+def test_a_source_partitioned_by_day_is_pruned(spark, warehouse_of, tmp_path):
+    folder = tmp_path / "by day" / "bus_position.parquet"
+    _reports(spark, (1, 0), (2, 1)).selectExpr("*", "date(datetime) AS day").write.parquet(
+        str(folder), partitionBy="day"
+    )
+    # A made-up broken file, which only a reader of that day would trip over.
+    (folder / "day=2017-12-13" / "broken.parquet").write_text("not Parquet")
+    warehouse = warehouse_of(str(folder.parent))
+    warehouse.table("bus_position").append(_reports(spark, (3, 1)))
+    assert rows_of(warehouse.read("bus_position", TimeWindow.of_day(date(2017, 12, 14))), "run_id") == [(2,), (3,)]
+
+
 def test_compaction_folds_appends_without_changing_rows(spark, warehouse_of):
     table = warehouse_of(bus_position=[report(9, 0, 1, 2)]).table("bus_position")
     for run in range(4):

@@ -139,3 +139,13 @@ def test_a_live_feed_takes_up_files_that_land_between_sessions(warehouse_of, tmp
         ("east", datetime(2017, 12, 13, 17, 0, 5), 0.0),
         ("west", datetime(2017, 12, 13, 17, 0, 10), 1.0),
     ]
+
+
+def test_a_snapshot_that_lands_again_is_logged_once(warehouse_of, tmp_path):
+    first, second = (json.dumps(snapshot(n, entry(1, 0), entry(2, n)), default=datetime.isoformat) for n in (0, 5))
+    warehouse, landing = warehouse_of(), tmp_path / "landing"
+    landing.mkdir()
+    for name, polls in (("a.json", [first, first]), ("b.json", [second, first])):
+        (landing / name).write_text("\n".join(polls))
+        stats = ingest.stream_poll_stats(warehouse, LiveFeed(str(landing), "json", duration_minutes=0))
+    assert rows_of(stats, "second(poll_ts)", "n_pulled", "n_new", "n_stale") == [(0, 2, 2, 0), (5, 2, 1, 1)]
