@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -67,10 +68,13 @@ def _feed(parser: argparse.ArgumentParser) -> Reader:
     )
 
 
-def _answer_query(warehouse: Warehouse, name: str) -> DataFrame:
-    """Answer a ready-made question about the source, or else the warehouse, into the table `query_<name>`."""
-    data_dir = warehouse.source or warehouse.folder
-    return warehouse.table(f"query_{name}").replace(QUERIES[name](warehouse.spark, str(data_dir)))
+def _answer_query(warehouse: Warehouse, name: str, day: date | None) -> DataFrame:
+    """Answer a ready-made question about the warehouse into the table `query_<name>`."""
+    query, data_dir = QUERIES[name], str(warehouse.folder)
+    if day and "day" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{name} covers all days and takes no --day")
+    answer = query(warehouse.spark, data_dir, day) if day else query(warehouse.spark, data_dir)
+    return warehouse.table(f"query_{name}").replace(answer)
 
 
 def _print_paths(warehouse: Warehouse, name: str, unused: bool) -> None:
@@ -127,6 +131,7 @@ JOBS: dict[str, tuple[Callable, *tuple[Parameter, ...]]] = {
     "export-punctuality": (exports.export_punctuality_layer,),
     "fit-edge-model": (learning.fit_edge_delay_model,),
     "train-forecast": (learning.train_run_forecast, _DAY),
+    "forecast": (learning.publish_run_forecasts, _DAY),
     "cluster-ways": (learning.cluster_way_delay_profiles,),
     "stream-polls": (ingest.stream_poll_stats, _feed),
     "stream-reports": (live_reports.stream_new_reports, _feed),
@@ -135,7 +140,11 @@ JOBS: dict[str, tuple[Callable, *tuple[Parameter, ...]]] = {
     "stream-edge-delays": (summaries.stream_edge_delays, _feed),
     "stream-route-windows": (summaries.stream_route_delay_windows, _feed),
     "stream-sessions": (summaries.stream_vehicle_sessions, _feed),
-    "query": (_answer_query, _option("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")),
+    "query": (
+        _answer_query,
+        _option("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
+        _option("--day", type=date.fromisoformat, help="for the questions about one service day"),
+    ),
     "paths": (_print_paths, _option("table"), _option("--unused", action="store_true", help="list old files instead")),
 }
 
@@ -158,7 +167,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("roadlag").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(options.master), options.warehouse, options.source)
+    warehouse.remember_source()
     result = options.job(warehouse, *(read(warehouse, options) for read in options.readers))
     if result is not None and options.show:
         result.show(options.show)

@@ -34,6 +34,11 @@ def forecast_runs(warehouse: Warehouse, since: date) -> DataFrame:
     ).selectExpr("run_id", "datetime", "deviation", "final_deviation", "predicted_deviation")
 
 
+def publish_run_forecasts(warehouse: Warehouse, since: date) -> DataFrame:
+    """Replace `run_forecasts` with the saved model's predictions for the runs that started since a day."""
+    return warehouse.table("run_forecasts").replace(forecast_runs(warehouse, since))
+
+
 def cluster_way_delay_profiles(warehouse: Warehouse) -> DataFrame:
     """Group the ways by how buses lose time on them, and save the centres as `way_delay_clusters`."""
     profiles = models.way_delay_profiles(edge_delay_changes(warehouse.read("bus_position_match")))

@@ -80,7 +80,7 @@ def load_match_responses(warehouse: Warehouse, responses: DataFrame) -> DataFram
     stored = table.read_or_empty()
     with cached(edge_answers(responses.join(stored.select("shape_id").distinct(), "shape_id", "left_anti"))) as answers:
         _log_answers(warehouse, answers)
-        if answers.where("n_edges > 0").isEmpty():
+        if not answers.where("n_edges > 0").count():
             return stored.limit(0)
         return table.append(_store_answers(warehouse, answers))
 

@@ -1,16 +1,11 @@
 """Ready-made questions over a folder of tables, each a function of `(spark, data_dir)` with flat columns.
 
-`data_dir` holds one `<table>.parquet` per stored table and is never changed: a query that runs a job
+`data_dir` is a warehouse or a folder of `<table>.parquet`, and is never changed: a query that runs a job
 gives it a private warehouse in the cluster's scratch space. Geometry is returned as line text. For
-other days, windows or a lasting output, call the jobs of `roadlag.plans` and `roadlag.streaming`.
+other windows or a lasting output, call the jobs of `roadlag.plans` and `roadlag.streaming`.
 """
 
 from datetime import date
 
-from roadlag.functions.clock import TimeWindow
-from roadlag.plans.reports import EVENING_RUSH
-
-# The service day that the ready-made questions are about.
+# The day that the questions about one service day are asked of, unless they are given another.
 STUDY_DATE = date(2017, 12, 13)
-STUDY_DAY = TimeWindow.of_day(STUDY_DATE)
-STUDY_EVENING = TimeWindow.of_day(STUDY_DATE, *EVENING_RUSH)

@@ -3,11 +3,11 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from roadlag.queries import delay, feed, files, maps, matching, network, service
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (files, feed, network, matching, delay, service, maps)
     for name, function in inspect.getmembers(module, inspect.isfunction)

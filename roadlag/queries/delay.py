@@ -1,5 +1,7 @@
 """Questions about where buses lose time, and models of it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions.clock import TimeWindow
@@ -7,21 +9,21 @@ from roadlag.functions.text import line_text
 from roadlag.operators import delay, hotspots
 from roadlag.plans import learning, reports
 from roadlag.plans.network import current_ranges
-from roadlag.queries import STUDY_DATE, STUDY_EVENING
+from roadlag.queries import STUDY_DATE
 from roadlag.storage.warehouse import Warehouse
 
 _WITH_LINE = ["* EXCEPT (the_geom)", f"{line_text('the_geom')} AS line"]
 
 
-def way_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of road where buses of any route lose time in the study day's evening rush."""
-    return reports.publish_way_hotspots(Warehouse.scratch(spark, data_dir), STUDY_EVENING).selectExpr(*_WITH_LINE)
+def way_hotspots(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """The stretches of road where buses of any route lose time in the day's evening rush."""
+    return reports.publish_way_hotspots(Warehouse.scratch(spark, data_dir), _evening(day)).selectExpr(*_WITH_LINE)
 
 
-def daily_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evening's hotspots after loading new edges and matching the study day's pending runs."""
+def daily_delay_report(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """The evening's hotspots after loading new edges and matching the day's pending runs."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    found = reports.daily_delay_report(warehouse, warehouse.read("match_responses"), STUDY_DATE, STUDY_EVENING)
+    found = reports.daily_delay_report(warehouse, warehouse.read("match_responses"), day, _evening(day))
     return found.selectExpr(*_WITH_LINE)
 
 
@@ -30,9 +32,9 @@ def edge_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish_edge_hotspots(Warehouse.scratch(spark, data_dir)).selectExpr(*_WITH_LINE)
 
 
-def way_delay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time that each run lost on each directed stretch of road in the study day's evening rush."""
-    return _way_changes(Warehouse.scratch(spark, data_dir), STUDY_EVENING)
+def way_delay_changes(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """The time that each run lost on each directed stretch of road in the day's evening rush."""
+    return _way_changes(Warehouse.scratch(spark, data_dir), _evening(day))
 
 
 def edge_delay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +61,10 @@ def recurring_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.recurring_hotspots(peak_hotspots(spark, data_dir))
 
 
-def hotspot_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_corridors(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
     """The evening's hotspots, chained into whole congested corridors."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    found = hotspots.way_hotspots(_way_changes(warehouse, STUDY_EVENING), warehouse.read("roads"))
+    found = hotspots.way_hotspots(_way_changes(warehouse, _evening(day)), warehouse.read("roads"))
     return hotspots.hotspot_corridors(found)
 
 
@@ -88,11 +90,11 @@ def fit_edge_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.fit_edge_delay_model(Warehouse.scratch(spark, data_dir))
 
 
-def forecast_run_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each run from the study day on will end, as predicted at every report from the days before."""
+def forecast_run_deviation(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """How late each run from the day on will end, as predicted at every report from the days before."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    learning.train_run_forecast(warehouse, before=STUDY_DATE)
-    return learning.forecast_runs(warehouse, since=STUDY_DATE)
+    learning.train_run_forecast(warehouse, before=day)
+    return learning.forecast_runs(warehouse, since=day)
 
 
 def cluster_way_delay_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +102,9 @@ def cluster_way_delay_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.cluster_way_delay_profiles(Warehouse.scratch(spark, data_dir))
 
 
+def _evening(day: date) -> TimeWindow:
+    return TimeWindow.of_day(day, *reports.EVENING_RUSH)
+
+
 def _way_changes(warehouse: Warehouse, window: TimeWindow | None = None) -> DataFrame:
     return delay.way_delay_changes(warehouse.read("bus_position_match", window), current_ranges(warehouse))

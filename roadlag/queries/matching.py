@@ -1,56 +1,61 @@
 """Questions about placing reports on roads: what is left to do, doing it, and how well it went."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlag.functions.clock import TimeWindow
 from roadlag.operators import activity, audits, snapping
 from roadlag.operators.edges import distinct_edges
 from roadlag.operators.shapes import shape_lengths
 from roadlag.plans import matching
-from roadlag.queries import STUDY_DAY
+from roadlag.queries import STUDY_DATE
 from roadlag.schemas import EDGE_KEY, RANGE_KEY
 from roadlag.storage.warehouse import Warehouse
 
 _MATCH_ROW = ["run_id", "datetime", "int(edge_seq_num)", "route_id", "shape_id"]
 
 
-def shape_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips and reports on each shape on the study day."""
+def shape_activity(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """The trips and reports on each shape on the day."""
     read = Warehouse.scratch(spark, data_dir).read
-    return activity.shape_activity(read("bus_position", STUDY_DAY), read("trips"))
+    return activity.shape_activity(read("bus_position", TimeWindow.of_day(day)), read("trips"))
 
 
-def shape_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the study day's runs await matching on each shape."""
+def shape_backlog(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """How many of the day's runs await matching on each shape."""
     read = Warehouse.scratch(spark, data_dir).read
-    reports, matches = read("bus_position", STUDY_DAY), read("bus_position_match", STUDY_DAY)
+    reports, matches = (read(name, TimeWindow.of_day(day)) for name in ("bus_position", "bus_position_match"))
     return activity.shape_backlog(reports, matches, read("trips"), shape_lengths(read("shapes")))
 
 
-def matched_shape_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The length of each matched shape and the trips that ran on it on the study day."""
+def matched_shape_usage(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """The length of each matched shape and the trips that ran on it on the day."""
     read = Warehouse.scratch(spark, data_dir).read
     return activity.matched_shape_usage(
-        read("bus_position", STUDY_DAY), read("trips"), read("matched_ways"), shape_lengths(read("shapes"))
+        read("bus_position", TimeWindow.of_day(day)), read("trips"), read("matched_ways"), shape_lengths(read("shapes"))
     )
 
 
-def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study day's runs that the matching job still has to do."""
+def pending_runs(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """The day's runs that the matching job still has to do."""
     read = Warehouse.scratch(spark, data_dir).read
-    return activity.pending_runs(read("bus_position", STUDY_DAY), read("bus_position_match"), read("trips"))
+    return activity.pending_runs(
+        read("bus_position", TimeWindow.of_day(day)), read("bus_position_match"), read("trips")
+    )
 
 
-def snap_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def snap_positions(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
     """Each report of the pending runs on the nearest edge of its shape."""
     read = Warehouse.scratch(spark, data_dir).read
-    reports = snapping.reports_of_runs(read("bus_position", STUDY_DAY), pending_runs(spark, data_dir))
+    reports = snapping.reports_of_runs(read("bus_position", TimeWindow.of_day(day)), pending_runs(spark, data_dir, day))
     snapped = snapping.snap_to_edges(reports, snapping.index_edges(distinct_edges(read("matched_ways"))))
     return snapped.selectExpr("run_id", "datetime", "route_id", "deviation", *EDGE_KEY, "way_id", "dist_meters")
 
 
-def match_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the study day's pending runs, and list the appended rows."""
-    return matching.match_positions(Warehouse.scratch(spark, data_dir), STUDY_DAY).selectExpr(
+def match_positions(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """Match the day's pending runs, and list the appended rows."""
+    return matching.match_positions(Warehouse.scratch(spark, data_dir), TimeWindow.of_day(day)).selectExpr(
         *_MATCH_ROW, "deviation", *RANGE_KEY, "road_class", "length", "bigint(dist_meters)", "interp", "trip_dist_pct"
     )
 

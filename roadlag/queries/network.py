@@ -1,11 +1,14 @@
 """Questions about the road map, the planned shapes, and the edges that tie them together."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlag.functions.clock import TimeWindow
 from roadlag.functions.text import line_text
 from roadlag.operators import activity, audits, components, edges, hotspots, roads, routing, shapes
 from roadlag.plans import network
-from roadlag.queries import STUDY_DAY
+from roadlag.queries import STUDY_DATE
 from roadlag.schemas import EDGE_KEY
 from roadlag.storage.warehouse import Warehouse
 
@@ -65,9 +68,9 @@ def chunk_shape_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.chunk_traces(shapes.simplify_lines(network.lines_for_matching(Warehouse.scratch(spark, data_dir))))
 
 
-def request_shape_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A request body for each shape that ran on the study day and has no edges, busiest first."""
-    return network.request_shape_matches(Warehouse.scratch(spark, data_dir), STUDY_DAY)
+def request_shape_matches(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """A request body for each shape that ran on the day and has no edges, busiest first."""
+    return network.request_shape_matches(Warehouse.scratch(spark, data_dir), TimeWindow.of_day(day))
 
 
 def shape_road_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

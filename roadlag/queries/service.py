@@ -1,11 +1,14 @@
 """Questions about the quality of service: spacing, punctuality, speed and whole runs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlag.functions.clock import TimeWindow
 from roadlag.operators import headways as spacing
 from roadlag.operators import punctuality, runs
 from roadlag.plans import exports
-from roadlag.queries import STUDY_DAY
+from roadlag.queries import STUDY_DATE
 from roadlag.schemas import REPORT
 from roadlag.storage.warehouse import Warehouse
 
@@ -62,6 +65,6 @@ def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.latest_positions(Warehouse.scratch(spark, data_dir).read("bus_position").selectExpr("run_id", *REPORT))
 
 
-def export_position_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the study day's reports as a table and as CSV, and read the CSV back."""
-    return exports.export_position_slice(Warehouse.scratch(spark, data_dir), STUDY_DAY)
+def export_position_slice(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """Export the day's reports as a table and as CSV, and read the CSV back."""
+    return exports.export_position_slice(Warehouse.scratch(spark, data_dir), TimeWindow.of_day(day))

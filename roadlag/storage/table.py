@@ -7,6 +7,7 @@ A table takes one writer at a time and any number of readers.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -28,6 +29,8 @@ _Parts = Mapping[str, str | None]
 
 _CLUSTER_SECONDS = 600
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -64,9 +67,9 @@ class _Version:
 
 
 class Table:
-    """A table in `folder` that starts as `origin`: another table's folder, or else `<origin>.parquet`.
+    """A table in `folder`. Until it is first written, it has the rows of `<folder>.parquet`, or else of `origin`.
 
-    The origin is neither copied nor changed; a Parquet origin may be partitioned by `day`. With declared
+    Neither is ever copied or changed. The Parquet seed may be partitioned by `day`. With declared
     `columns`, written rows are cast to them, and columns that rows or files lack are null.
     """
 
@@ -75,7 +78,7 @@ class Table:
         folder: SharedPath,
         layout: Layout | None = None,
         columns: Columns | None = None,
-        origin: SharedPath | None = None,
+        origin: "Table | None" = None,
     ):
         self.folder = folder
         self._spark = folder.spark
@@ -84,14 +87,14 @@ class Table:
         self._origin = origin
 
     def exists(self) -> bool:
-        """Whether the table has an origin or was ever written."""
+        """Whether the table was ever written or has something to start from."""
         return self._current().exists
 
     def read(self, days: Days = None) -> DataFrame:
         """The current rows. With `days`, skips the files that hold only other days."""
         version = self._current()
         if not version.exists:
-            raise FileNotFoundError(f"no table at {self._origin or self.folder}")
+            raise FileNotFoundError(f"no table at {(self._origin or self).folder}")
         return self._load(version.columns, version.split(days)[0], version.seed, days)
 
     def read_or_empty(self) -> DataFrame:
@@ -100,7 +103,7 @@ class Table:
         return self._load(version.columns, version.parts, version.seed)
 
     def read_apart(self, days: Days = None) -> tuple[DataFrame | None, DataFrame]:
-        """As `read_or_empty`, in two: the rows that still come from a Parquet origin, if any, and the rest."""
+        """As `read_or_empty`, in two: the rows that still come from a Parquet seed, if any, and the rest."""
         version = self._current()
         seeded = self._load(version.columns, (), version.seed, days) if version.seed else None
         return seeded, self._load(version.columns, version.split(days)[0])
@@ -158,7 +161,7 @@ class Table:
     def paths(self) -> list[str]:
         """The files and folders that hold the current rows, for readers outside this library."""
         version = self._current()
-        return [*filter(None, [version.seed]), *map(self._locate, version.parts)]
+        return [*filter(None, [version.seed]), *(_locate(part, self.folder) for part in version.parts)]
 
     def unused_paths(self) -> list[str]:
         """The folders of earlier versions and of stopped writes, for the site's retention policy."""
@@ -172,19 +175,16 @@ class Table:
         return f"{version.number}@{seed_time}"
 
     def _current(self) -> _Version:
-        if own := _newest_version(self.folder):
-            return own
+        log, seed = self.folder / "_versions", SharedPath(self._spark, f"{self.folder}.parquet")
+        if newest := log.last_name("*.json"):
+            return _Version(**json.loads((log / newest).read_text()))
+        if self._columns and seed.exists():
+            return _Version(0, self._columns, seed.absolute())
         if self._origin is None:
             return _Version(0, self._columns)
-        if shared := _newest_version(self._origin):
-            root = self._origin.absolute()
-            parts = {self._locate(part, root): day for part, day in shared.parts.items()}
-            return _Version(shared.number, shared.columns, shared.seed, parts)
-        seed = SharedPath(self._spark, f"{self._origin}.parquet")
-        return _Version(0, self._columns, seed.absolute() if seed.exists() else None)
-
-    def _locate(self, part: str, root: str | None = None) -> str:
-        return part if ":/" in part else f"{root or self.folder}/{part}"
+        shared = self._origin._current()
+        parts = {_locate(part, self._origin.folder.absolute()): day for part, day in shared.parts.items()}
+        return _Version(shared.number, shared.columns, shared.seed, parts)
 
     def _load(self, columns: Columns, parts: Collection[str], seed: str | None = None, days: Days = None) -> DataFrame:
         seeded = self._spark.read.schema(ddl(columns)).parquet(seed) if seed else None
@@ -194,7 +194,7 @@ class Table:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return seeded if seed else self._spark.range(0).selectExpr(*nulls).where("false")
         written = self._spark.read.load(
-            [self._locate(part) for part in parts],
+            [_locate(part, self.folder) for part in parts],
             format=self._layout.format,
             schema=ddl(columns),
             recursiveFileLookup=True,
@@ -229,6 +229,7 @@ class Table:
     ) -> DataFrame:
         receipts = dict(version.receipts)
         if once and receipts.get(once[0], {}).get("work") == once[1]:
+            _log.info("%s already has the rows of %s %s", self.folder, *once)
             return self._load(version.columns, receipts[once[0]]["parts"])
         rows = self._conform(rows)
         number = version.number + 1
@@ -237,6 +238,7 @@ class Table:
             receipts[once[0]] = {"work": once[1], "parts": list(parts)}
         published = _Version(number, dict(rows.dtypes), seed, {**kept, **parts}, receipts)
         (self.folder / "_versions" / f"{number:09d}.json").create_text(json.dumps(asdict(published)))
+        _log.info("published version %d of %s", number, self.folder)
         return self._load(published.columns, parts)
 
     def _write(self, rows: DataFrame, name: str) -> _Parts:
@@ -253,6 +255,6 @@ class Table:
         return {name: None}
 
 
-def _newest_version(folder: SharedPath) -> _Version | None:
-    newest = (folder / "_versions").last_name("*.json")
-    return _Version(**json.loads((folder / "_versions" / newest).read_text())) if newest else None
+def _locate(part: str, folder: SharedPath | str) -> str:
+    """A table's own parts are named relative to its folder, and those of its origin in full."""
+    return part if ":/" in part else f"{folder}/{part}"

@@ -43,20 +43,35 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, source: str | None = None):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
-        self.source = SharedPath(spark, source) if source else None
+        self._source_note = self.folder / "_source"
+        if source is None and self._source_note.exists():
+            source = self._source_note.read_text()
+        self.source = Warehouse(spark, source) if source else None
 
     @classmethod
     def scratch(cls, spark: SparkSession, source: str) -> "Warehouse":
         """A private warehouse over `source` that lasts as long as the application."""
         return cls(spark, str(scratch_folder(spark, "warehouse")), source)
 
+    def remember_source(self) -> None:
+        """Note the source in the folder, so that whoever opens the warehouse later need not name it."""
+        if self.source is None:
+            return
+        source = self.source.folder.absolute()
+        if source == self.folder.absolute():
+            raise ValueError("a warehouse cannot be its own source")
+        if not self._source_note.exists():
+            self._source_note.create_text(source)
+        elif (noted := self._source_note.read_text()) != source:
+            raise ValueError(f"{self.folder} already starts from {noted}")
+
     def table(self, name: str, layout: Layout | None = None, columns: Columns | None = None) -> Table:
         """The table `name`. The stored tables of `roadlag.schemas` bring their own layout and columns."""
         return Table(
             self.folder / name,
             layout or _LAYOUTS.get(name),
             columns or TABLES.get(name),
-            self.source / name if self.source and name in TABLES else None,
+            self.source.table(name) if self.source and name in TABLES else None,
         )
 
     def read(self, name: str, window: TimeWindow | None = None) -> DataFrame:

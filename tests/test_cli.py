@@ -1,5 +1,6 @@
 """The command line, from folders of made-up raw files to hotspots."""
 
+import inspect
 import json
 from pathlib import Path
 
@@ -46,11 +47,13 @@ def test_an_empty_warehouse_gets_from_raw_files_to_hotspots(spark, tmp_path, cap
         ["ingest", "--folder", f"{tmp_path}/landing", "--duration", "0"],
         ["daily-report", "--day", "2017-12-13", *EVENING],
         ["query", "street_ranking"],
+        ["query", "shape_activity", "--day", "2017-12-14"],
         ["paths", "way_hotspots_geojson"],
     ):
         cli.main(["--warehouse", str(warehouse.folder), *job])
     assert rows_of(warehouse.read("way_hotspots").drop("the_geom")) == [(100, 0, 2, 4.5, 2), (200, 0, 2, 1.0, 2)]
     assert rows_of(warehouse.read("query_street_ranking")) == [("West", 1, 1)]
+    assert rows_of(warehouse.read("query_shape_activity")) == []
     assert list(Path(capsys.readouterr().out.splitlines()[-1]).glob("part-*"))
 
 
@@ -59,3 +62,9 @@ def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit) as stop:
         cli.main(["--warehouse", "unused", job, "--help"])
     assert stop.value.code == 0 and job in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", cli.JOBS)
+def test_every_job_accepts_the_arguments_of_its_options(name):
+    job, *parameters = cli.JOBS[name]
+    inspect.signature(job).bind("warehouse", *parameters)

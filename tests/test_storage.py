@@ -24,7 +24,7 @@ def _runs(table) -> list[int]:
 
 def test_appends_lie_on_top_of_an_untouched_source(spark, warehouse_of):
     warehouse = warehouse_of(bus_position=[report(1, 0, 1, 2)])
-    source = Path(str(warehouse.source), "bus_position.parquet")
+    source = Path(str(warehouse.source.folder), "bus_position.parquet")
     before = source.read_bytes()
     table = warehouse.table("bus_position")
     assert rows_of(table.append(_reports(spark, (2, 0))), "run_id") == [(2,)]
@@ -42,6 +42,14 @@ def test_a_warehouse_can_start_from_another(spark, warehouse_of, tmp_path):
     assert (_runs(first.table("bus_position")), _runs(second.table("bus_position"))) == ([1, 2], [1, 2, 3])
 
 
+def test_a_warehouse_remembers_its_one_source(spark, warehouse_of, tmp_path):
+    warehouse = warehouse_of(bus_position=[report(1, 0, 1, 2)])
+    warehouse.remember_source()
+    assert _runs(Warehouse.scratch(spark, str(warehouse.folder)).table("bus_position")) == [1]
+    with pytest.raises(ValueError, match="already starts from"):
+        Warehouse(spark, str(warehouse.folder), str(tmp_path)).remember_source()
+
+
 def test_a_stopped_or_failed_write_leaves_the_old_rows(spark, warehouse_of, stopped_before):
     table = warehouse_of().table("numbers")
     table.replace(spark.range(3))
