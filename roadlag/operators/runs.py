@@ -34,7 +34,7 @@ def assign_run_ids(runs: DataFrame, taken: DataFrame) -> DataFrame:
         drawn = materialize(runs.selectExpr(*RUN_KEY, f"coalesce(id, {hashed}) AS id"), "run-ids")
         rivals = taken.selectExpr(*RUN_KEY, "id").join(drawn, "id", "left_semi")
         clashes = shared_run_ids(drawn.unionByName(rivals))
-        if clashes.isEmpty():
+        if drawn.isEmpty() or clashes.isEmpty():
             return drawn
         marked = drawn.join(clashes.selectExpr("id", "true AS clashed"), "id", "left")
         runs = marked.selectExpr(*RUN_KEY, "if(clashed, NULL, id) AS id")

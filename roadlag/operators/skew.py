@@ -11,9 +11,11 @@ from roadlag.storage.paths import materialize
 
 
 def task_count(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, but at least one for every core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """One task per core; on a cluster, which may still grow, at least the number of shuffle partitions."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

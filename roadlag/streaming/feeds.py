@@ -1,8 +1,9 @@
 """Where a streaming job gets its snapshots: a folder that a poller fills, or a replayed archive."""
 
+import threading
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,7 @@ class Consumer:
     name: str
     handle: Callable[[Batch], object]
     prepare: Callable[[DataFrame], DataFrame] = lambda snapshots: snapshots
+    _batch_ended: threading.Event = field(default_factory=threading.Event, init=False, repr=False)
 
     @property
     def folder(self) -> SharedPath:
@@ -62,8 +64,17 @@ class Consumer:
             .start()
         )
 
+    def stop(self, query: StreamingQuery) -> None:
+        """Stop the query once the batch at hand is written, rather than cancel its jobs."""
+        self._batch_ended.clear()
+        while query.isActive and query.status["isTriggerActive"]:
+            if self._batch_ended.wait(timeout=0.5):
+                break
+        query.stop()
+
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         self.handle(Batch(rows, number, (self.name, str(number))))
+        self._batch_ended.set()
 
 
 class Feed(Protocol):
@@ -95,7 +106,7 @@ class LiveFeed:
             try:
                 query.awaitTermination(self.duration_minutes * 60)
             finally:
-                query.stop()
+                consumer.stop(query)
         consumer.start(snapshots, availableNow=True).awaitTermination()
 
 

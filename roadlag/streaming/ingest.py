@@ -123,7 +123,9 @@ class _HistoryWriter:
         """Add the reports' unknown runs, under their id in the history if they have one, and return the registry."""
         registry = self._registry.read_or_empty()
         runs = absent_from(reports.selectExpr(*RUN_KEY), registry, RUN_KEY).distinct()
-        wished = runs.join(self._unregistered, RUN_KEY, "left")
-        self._registry.append(assign_run_ids(wished, taken=registry.unionByName(self._unregistered)))
+        new = assign_run_ids(runs.join(self._unregistered, RUN_KEY, "left"), registry.unionByName(self._unregistered))
+        if new.isEmpty():
+            return registry
+        self._registry.append(new)
         self._registry.compact()
-        return self._registry.read()
+        return registry.unionByName(new)
