@@ -160,8 +160,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, attempts: int = 5)
     if len(few) <= clusters:
         return profiles.selectExpr("*", f"{_nearest_centre(sorted(row[0] for row in few))} AS cluster_id")
     points = profiles.select(array_to_vector(F.expr(vector)).alias("features"))
-    for seed in range(attempts):
-        model = KMeans(k=clusters, seed=seed, maxIter=100).fit(points)
+    for attempt in range(attempts):
+        model = KMeans(k=clusters, seed=attempt, initSteps=2 + 3 * attempt, maxIter=100).fit(points)
         if min(model.summary.clusterSizes) > 0:
             return profiles.selectExpr("*", f"{_nearest_centre(model.clusterCenters())} AS cluster_id")
     raise RuntimeError(f"k-means left a cluster empty in {attempts} attempts")

@@ -12,7 +12,7 @@ from roadlag.operators.shapes import shape_lines
 from roadlag.plans.network import current_ranges
 from roadlag.schemas import REPORT
 from roadlag.sources.responses import match_steps
-from roadlag.storage.table import Table
+from roadlag.storage.table import Layout, Table
 from roadlag.storage.warehouse import CSV, TEXT_LINES, Warehouse, csv_per
 
 # The centre of the map (lon, lat), and the number of streets around it that one map layer holds.
@@ -49,7 +49,7 @@ def export_central_streets(
     nearest = layers.nearest_roads(_publish_bus_streets(warehouse), *centre, count)
     ranked = warehouse.table("central_streets").replace(nearest)
     collection = layers.feature_collection(ranked, layers.ROAD_FEATURE)
-    warehouse.table("central_streets_geojson", TEXT_LINES).replace(collection)
+    warehouse.table("central_streets_geojson", Layout("text", file_name="streets.geojson")).replace(collection)
     return ranked
 
 

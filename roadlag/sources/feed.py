@@ -15,22 +15,25 @@ FEED_KEYS = {name: name.replace("_", "") for name in REPORT} | {
     "route_short_name": "routeid",
 }
 
+_POLL_FILE = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\.json$"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def read_snapshot_stream(spark: SparkSession, folder: str, file_format: str = "raw", **options: object) -> DataFrame:
     """The snapshots that land in `folder`, as a stream of feed_id, poll_ts and body.
 
-    The format 'raw' takes each file `<feed_id>/<yyyyMMddTHHmmss>.json` as one body; a file with any
-    other name stops the stream. Spark's own formats, such as 'parquet' and 'json', hold the three columns.
+    The format 'raw' takes each file `<feed_id>/<yyyyMMddTHHmmss>.json` as one body; a file that is not
+    named after its poll counts as polled when it was written. Spark's own formats, such as 'parquet'
+    and 'json', hold the three columns.
     """
     reader = spark.readStream.options(recursiveFileLookup=True, **options)
     if file_format != "raw":
         return reader.load(folder, format=file_format, schema=ddl(FEED_SNAPSHOTS))
     files = with_file_names(reader.load(folder, format="binaryFile", schema=FILE_SCHEMA, pathGlobFilter="*.json"))
+    named = parse_as(f"regexp_replace(file_name, r'{_POLL_FILE}', '$1-$2-$3T$4:$5:$6')", "timestamp_ntz")
     return files.selectExpr(
         "folder_name AS feed_id",
-        r"to_timestamp_ntz(file_name, 'yyyyMMdd\'T\'HHmmss\'.json\'') AS poll_ts",
+        f"coalesce({named}, CAST(written_at AS timestamp_ntz)) AS poll_ts",
         "string(content) AS body",
     )
 
@@ -53,6 +56,7 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     texts = (f"get(vals, int(array_position(keys, '{key}')) - 1) AS {name}" for name, key in FEED_KEYS.items())
     values = (f"{parse_as(name, kind)} AS {name}" for name, kind in REPORT.items())
     raw = ["is_usable", "body", "fields"]
+    # Lambdas get a projection of their own, so that the generators around them stay in generated code.
     return (
         by_minute.selectExpr("*", f"{evaluated_once(_entries())} AS entries")
         .selectExpr(*POLL_KEY, "entries", "entries IS NOT NULL AS is_usable", "if(entries IS NULL, body, NULL) AS body")

@@ -11,7 +11,10 @@ def read_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def with_file_names(files: DataFrame) -> DataFrame:
-    """Reduce rows of Spark's binaryFile source to folder_name, file_name and content."""
+    """Turn rows of Spark's binaryFile source into folder_name, file_name, written_at and content."""
     return files.selectExpr(
-        "element_at(split(path, '/'), -2) AS folder_name", "element_at(split(path, '/'), -1) AS file_name", "content"
+        "element_at(split(path, '/'), -2) AS folder_name",
+        "element_at(split(path, '/'), -1) AS file_name",
+        "modificationTime AS written_at",
+        "content",
     )

@@ -37,7 +37,8 @@ class Layout:
     """How a table lies on disk.
 
     `day_of` names a time column whose calendar day splits the files, so that readers can skip days.
-    `folder_per` names a column whose every value gets its own sub-folder.
+    `folder_per` names a column whose every value gets its own sub-folder. `file_name` is for exports
+    whose rows come in one partition, and names their only file.
     """
 
     format: str = "parquet"
@@ -45,6 +46,7 @@ class Layout:
     read_options: Mapping[str, object] = field(default_factory=dict)
     day_of: str | None = None
     folder_per: str | None = None
+    file_name: str | None = None
 
 
 @dataclass(frozen=True)
@@ -250,6 +252,9 @@ class Table:
             split = f"of_{layout.folder_per}"
             rows = rows.selectExpr("*", f"{layout.folder_per} AS {split}")
         rows.write.save(str(target), format=layout.format, partitionBy=split, **layout.write_options)
+        if layout.file_name:
+            (written,) = target.names("part-*")
+            (target / written).move_to(target / layout.file_name)
         if layout.day_of:
             return {f"{name}/{folder}": folder.removeprefix("day=") for folder in target.names("day=*")}
         return {name: None}

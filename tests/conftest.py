@@ -23,6 +23,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving exposes any arithmetic on local times that depends on the session.
         "spark.sql.session.timeZone": "America/New_York",
+        # Any join that degenerates into a Cartesian product fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)

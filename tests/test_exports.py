@@ -30,8 +30,8 @@ def test_the_central_streets_are_one_feature_collection_nearest_first(warehouse_
     warehouse = warehouse_of(roads=roads * 2, matched_ways=[edge("S", way, way, (0, 0)) for way in (1, 2, 3, 4)])
     for count, ways in ((0, []), (2, [2, 4]), (9, [2, 4, 3, 1])):
         exports.export_central_streets(warehouse, (0, 0), count)
-        (path,) = _files(warehouse, "central_streets_geojson")
-        layer = json.loads(path.read_text())
+        (folder,) = warehouse.table("central_streets_geojson").paths()
+        layer = json.loads(Path(folder, "streets.geojson").read_text())
         assert layer["type"] == "FeatureCollection"
         assert [feature["properties"]["way_id"] for feature in layer["features"]] == ways
     assert layer["features"][0] == {

@@ -1,9 +1,12 @@
 """Streams give the result of their SQL statement across batches, repeats, stops and restarts."""
 
 import json
+import os
 import random
+import time
 from datetime import datetime
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 import pytest
 
@@ -134,10 +137,15 @@ def test_a_live_feed_takes_up_files_that_land_between_sessions(warehouse_of, tmp
     land(snapshot(5, entry(1, 0)))
     reports.stream_new_reports(warehouse, LiveFeed(folder, interval_seconds=0.5, duration_minutes=0.01))
     land(snapshot(10, entry(1, 0, deviation=5), entry(1, 7, deviation=1), feed_id="west"))
+    unnamed = Path(folder, "west", "latest.json")
+    unnamed.write_text(snapshot(0, entry(2, 0, deviation=2))["body"])
+    os.utime(unnamed, (written := int(time.time()), written))
     found = reports.stream_new_reports(warehouse, LiveFeed(folder, duration_minutes=0))
+    zone = ZoneInfo(warehouse.spark.conf.get("spark.sql.session.timeZone"))
     assert rows_of(found, "feed_id", "poll_ts", "deviation") == [
         ("east", datetime(2017, 12, 13, 17, 0, 5), 0.0),
         ("west", datetime(2017, 12, 13, 17, 0, 10), 1.0),
+        ("west", datetime.fromtimestamp(written, zone).replace(tzinfo=None), 2.0),
     ]
 
 
