@@ -142,7 +142,7 @@ JOBS: dict[str, tuple[Callable, *tuple[Parameter, ...]]] = {
     "stream-sessions": (summaries.stream_vehicle_sessions, _feed),
     "query": (
         _answer_query,
-        _option("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
+        _option("name", choices=sorted(QUERIES), metavar="NAME", help="one of the questions below"),
         _option("--day", type=date.fromisoformat, help="for the questions about one service day"),
     ),
     "paths": (_print_paths, _option("table"), _option("--unused", action="store_true", help="list old files instead")),
@@ -160,7 +160,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (job, *parameters) in JOBS.items():
         description = inspect.getdoc(job)
         job_parser = jobs.add_parser(name, help=description.splitlines()[0], description=description)
+        job_parser.formatter_class = argparse.RawDescriptionHelpFormatter
         job_parser.set_defaults(job=job, readers=[parameter(job_parser) for parameter in parameters])
+    jobs.choices["query"].epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
     return parser
 
 

@@ -6,15 +6,26 @@ FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content b
 
 
 def read_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per non-empty file that matches a glob pattern. Spark refuses files over 2 GB."""
+    """One row per non-empty file that matches a glob pattern. Spark refuses the content of files over 2 GB."""
     return with_file_names(spark.read.format("binaryFile").load(pattern))
 
 
 def with_file_names(files: DataFrame) -> DataFrame:
-    """Turn rows of Spark's binaryFile source into folder_name, file_name, written_at and content."""
-    return files.selectExpr(
-        "element_at(split(path, '/'), -2) AS folder_name",
-        "element_at(split(path, '/'), -1) AS file_name",
-        "modificationTime AS written_at",
-        "content",
+    """Turn rows of Spark's binaryFile source into folder_name, file_name, written_at, length and content."""
+    return files.selectExpr(*_names("path"), "modificationTime AS written_at", "length", "content")
+
+
+def read_lines(spark: SparkSession, pattern: str, larger_than: int) -> DataFrame:
+    """One row per line of the matching files of more than a number of bytes: folder_name, file_name, line.
+
+    Many tasks share a file, each reading one `block`. Lines are in order by block, then `place`.
+    """
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    lines = spark.read.text(pattern, lineSep="\n").where(f"_metadata.file_size > {larger_than}")
+    return lines.selectExpr(
+        *_names(path), "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place", "value AS line"
     )
+
+
+def _names(path: str) -> tuple[str, str]:
+    return f"element_at(split({path}, '/'), -2) AS folder_name", f"element_at(split({path}, '/'), -1) AS file_name"

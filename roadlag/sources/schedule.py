@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions import evaluated_once, exprs
 from roadlag.functions.geometry import point
-from roadlag.operators.skew import lookup, spread
+from roadlag.operators.skew import lookup, spread, with_running_total
 from roadlag.schemas import SHAPES, STOPS, TRIPS, Columns
-from roadlag.sources.files import read_files
+from roadlag.sources.files import read_files, read_lines
 
 
 def _columns(spec: str) -> Columns:
@@ -60,6 +60,7 @@ SKIPPED_FILES = ("too_fast.txt", "route_xref.txt")
 
 FILE_KEY = ["bundle_id", "file_name"]
 RECORDS_PER_CHUNK = 1000
+WHOLE_FILE_BYTES = 64 * 2**20
 
 _GEOMETRY = {"stops": point("stop_lon", "stop_lat"), "shapes": point("shape_pt_lon", "shape_pt_lat")}
 _NUMBER_TYPES = sorted({kind for columns in SCHEDULE_TABLES.values() for kind in columns.values()} - {"string"})
@@ -70,11 +71,16 @@ _FIELD = f"(?:{_QUOTED})?+[^,]*+"
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}|")++'
 
 
-def read_bundle_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files `<folder>/<bundle_id>/<table>.txt` as rows of bundle_id, file_name and body."""
-    return read_files(spark, f"{folder}/*/*.txt").selectExpr(
-        "folder_name AS bundle_id", "file_name", "string(content) AS body"
-    )
+def read_bundle_files(spark: SparkSession, folder: str, whole_up_to: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The files `<folder>/<bundle_id>/<table>.txt` as rows of bundle_id, file_name and body.
+
+    A file of more than `whole_up_to` bytes is read by many tasks and gives many rows, each with the header.
+    """
+    pattern = f"{folder}/*/*.txt"
+    small = read_files(spark, pattern).where(f"length <= {whole_up_to}")
+    large = read_lines(spark, pattern, larger_than=whole_up_to).withColumnRenamed("folder_name", "bundle_id")
+    bodies = small.selectExpr("folder_name AS bundle_id", "file_name", "string(content) AS body")
+    return bodies.unionByName(_bodies_from_lines(large))
 
 
 def file_chunks(files: DataFrame, size: int = RECORDS_PER_CHUNK) -> DataFrame:
@@ -156,6 +162,25 @@ def schedule_table(files: DataFrame, table: str) -> DataFrame:
     return typed_rows(chunks, file_report(chunks), table)
 
 
+def _bodies_from_lines(lines: DataFrame) -> DataFrame:
+    """Regroup lines into short CSV texts. A line starts a record if an even number of quotes precedes it."""
+    counted = lines.selectExpr("*", """length(line) - length(replace(line, '"', '')) AS quotes""")
+    opens_record = r"int((running_total - quotes) % 2 = 0 AND line RLIKE '[^\r\uFEFF]')"
+    marked = with_running_total(counted, FILE_KEY, ["place"], "block", "quotes").selectExpr(
+        *lines.columns, f"{opens_record} AS opens_record"
+    )
+    piece = f"if(running_total <= 1, -1, running_total div {RECORDS_PER_CHUNK}) AS piece"
+    pieces = (
+        with_running_total(marked, FILE_KEY, ["place"], "block", "opens_record")
+        .groupBy(*FILE_KEY, *exprs(piece))
+        .agg(*exprs(r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n') AS text"))
+    )
+    headers = pieces.where("piece < 0").selectExpr(*FILE_KEY, "text AS header")
+    return lookup(pieces, headers, FILE_KEY).selectExpr(
+        *FILE_KEY, r"if(piece < 0, text, header || '\n' || text) AS body"
+    )
+
+
 def _fields(record: str) -> str:
     raw = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
     is_quoted = """startswith(field, '"') AND endswith(field, '"')"""

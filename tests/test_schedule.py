@@ -107,6 +107,20 @@ def test_a_large_file_is_cut_into_chunks_and_read_whole(spark):
     assert rows_of(schedule.schedule_table(files, "stops"), "count(*)", "max(length(stop_desc))") == [(2501, 300_000)]
 
 
+def test_a_file_read_in_blocks_gives_the_rows_of_one_read_whole(spark, tmp_path):
+    records = "".join(f'{n},"line\r\n\r\n""{n}""\nend"\r\n\r\n' for n in range(2500))
+    for bundle, body in (("big city+", f"\ufeff\r\nstop_id,stop_desc\r\n{records}"), ("village", "stop_id\n1")):
+        (tmp_path / bundle).mkdir()
+        (tmp_path / bundle / "stops.txt").write_bytes(body.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "9001")
+    whole, in_blocks = (schedule.read_bundle_files(session, str(tmp_path), size) for size in (10**6, 100))
+    assert (whole.count(), in_blocks.count()) == (2, 5)
+    expected = rows_of(schedule.schedule_table(whole, "stops"))
+    assert len(expected) == 2501
+    assert_same_rows(schedule.schedule_table(in_blocks, "stops"), expected)
+
+
 def test_a_reload_replaces_only_its_own_bundle(spark, warehouse_of):
     warehouse = warehouse_of()
     first = [("a", "trips.txt", "trip_id\n1\n"), ("a", "stops.txt", "stop_id\n1\n"), ("b", "trips.txt", "trip_id\n2\n")]
