@@ -60,7 +60,10 @@ def ingest_position_feed(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
 
 class _PollMonitor:
-    """Logs one row per poll. Its memory is the last usable snapshot of each feed."""
+    """Logs one row per poll. Its memory is the last usable snapshot of each feed.
+
+    A snapshot that lands only after a newer one was logged is compared as if it were its feed's first.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._log = warehouse.table(name, _BY_POLL_DAY)

@@ -5,13 +5,15 @@ import random
 
 import pytest
 
+from roadlag.functions.clock import TimeWindow
 from roadlag.functions.text import line_text
 from roadlag.plans.exports import export_match_steps
 from roadlag.plans.loading import load_match_responses, refresh_matched_edges
+from roadlag.plans.network import request_shape_matches
 from roadlag.queries import files, network, sql
 from roadlag.sources import responses
 from tests.brute_force import places_of, text_of
-from tests.builders import answer, edge, frame, polyline, response
+from tests.builders import EVENING, answer, edge, frame, polyline, report, response, shape, trip
 from tests.compare import assert_same_rows, rows_of
 from tests.main_street import VERTICES
 
@@ -153,3 +155,13 @@ def test_requests_hold_the_whole_line_of_each_unmatched_shape_busiest_first(spar
     for *_, body in found:
         assert (body["costing"], body["shape_match"], body["filters"]["action"]) == ("auto", "walk_or_snap", "include")
         assert {"shape", "edge.way_id", "matched.point"} <= set(body["filters"]["attributes"])
+
+
+def test_a_quota_keeps_the_requests_of_the_busiest_shapes(warehouse_of):
+    warehouse = warehouse_of(
+        shapes=[row for shape_id in "ABC" for row in shape(shape_id, *VERTICES)],
+        trips=[trip(1, "A"), trip(2, "B"), trip(3, "C")],
+        bus_position=[report(run, seconds, None, None) for run, seconds in ((1, 0), (2, 0), (3, 0), (3, 5))],
+    )
+    requests = request_shape_matches(warehouse, TimeWindow.of_day(EVENING.date()), quota=2)
+    assert rows_of(requests, "priority", "shape_id") == [(1, "C"), (2, "A")]

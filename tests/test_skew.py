@@ -3,7 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from roadlag.operators.skew import lookup, top_rows, with_keys, with_neighbour, with_rank, without_keys
+from roadlag.operators.skew import (
+    absent_from,
+    lookup,
+    top_rows,
+    with_keys,
+    with_neighbour,
+    with_rank,
+    with_running_total,
+    without_keys,
+)
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
@@ -15,6 +24,25 @@ def test_neighbours_cross_empty_buckets_as_a_window_does(spark, following, shift
     assert_same_rows(with_neighbour(rows, ["key"], "item", "item div 1000", "other", following), expected)
 
 
+def test_equal_items_form_a_chain_of_neighbours(spark):
+    rows = frame(spark, "key int, item int", [(1, item) for item in (1, 1, 1, 15, 15, 30)])
+    found = rows_of(with_neighbour(rows, ["key"], "item", "item div 10", "other"), "item", "other")
+    assert found == [(1, 1), (1, 1), (1, None), (15, 1), (15, 15), (30, 15)]
+
+
+def test_running_totals_carry_over_from_bucket_to_bucket(spark):
+    rows = spark.range(600).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id - 300 AS item", "id % 7 AS weight")
+    expected = rows.selectExpr(
+        "*", "sum(weight) OVER (PARTITION BY key ORDER BY item)", "sum(weight) OVER (PARTITION BY key)"
+    )
+    assert_same_rows(with_running_total(rows, ["key"], ["item"], "floor(item / 40)", "weight"), expected)
+
+
+def test_a_batch_keeps_the_rows_that_the_store_lacks(spark):
+    stored = spark.range(1000).selectExpr("id div 2 AS id")
+    assert rows_of(absent_from(spark.range(498, 502), stored, ["id"])) == [(500,), (501,)]
+
+
 def test_ranks_run_on_across_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
