@@ -91,8 +91,9 @@ def path_edges(moves: DataFrame, trace: Sequence[str]) -> DataFrame:
     )
 
 
-def described_edges(paths: DataFrame, roads: DataFrame) -> DataFrame:
-    """Complete the `path_edges` of shapes with names, road class, headings and vertex numbers in the matched line."""
+def shape_edges(moves: DataFrame, roads: DataFrame) -> DataFrame:
+    """The `path_edges` of shapes, with names, road class, headings and vertex numbers in the matched line."""
+    paths = path_edges(moves, ["shape_id"])
     along = "OVER (PARTITION BY shape_id ORDER BY edge_seq_num)"
 
     def vertex(number: int) -> tuple[str, str]:

@@ -7,6 +7,7 @@ from roadlag.operators import map_matching, shapes
 from roadlag.operators.activity import shape_activity
 from roadlag.operators.edges import edge_ranges, shape_readiness
 from roadlag.operators.roads import road_points, road_segments
+from roadlag.operators.skew import without_keys
 from roadlag.plans.loading import load_match_responses
 from roadlag.session import concurrently
 from roadlag.storage.paths import materialize
@@ -68,16 +69,20 @@ def match_shapes_to_roads(warehouse: Warehouse) -> DataFrame:
     done = finished.read_or_empty()
     for table in (edges, warehouse.table("match_responses")):
         done = done.unionByName(table.read_or_empty().select(*key))
-    lines = lines_for_matching(warehouse).join(done.distinct(), key, "left_anti").where("size(the_geom) > 1")
-    vertices = lines.selectExpr(*key, "posexplode(the_geom) AS (seq, vertex)")
+    waiting = without_keys(warehouse.read("shapes"), done, key)
+    lines = shapes.shape_lines(shapes.drop_points_near_stops(waiting, warehouse.read("stops")))
+    vertices = lines.where("size(the_geom) > 1").selectExpr(*key, "posexplode(the_geom) AS (seq, vertex)")
     points = materialize(vertices.selectExpr(*key, "seq", "vertex.*"), "shape-points")
 
     roads = warehouse.read("roads")
-    moves = materialize(map_matching.match_traces(points, roads, key, map_matching.SHAPE_SETTINGS), "moves")
+    moves = map_matching.match_traces(points, roads, key, map_matching.SHAPE_SETTINGS)
+    if points.isEmpty():
+        return map_matching.shape_edges(moves, roads).limit(0)
+    moves = materialize(moves, "moves")
     placed = map_matching.placed_points(points, moves, key).withColumnRenamed("seq", "shape_pt_sequence")
     paths, _ = concurrently(
         warehouse.spark,
-        lambda: materialize(map_matching.described_edges(map_matching.path_edges(moves, key), roads), "paths"),
+        lambda: materialize(map_matching.shape_edges(moves, roads), "paths"),
         lambda: warehouse.table("matched_point").merge(placed, key, outdated=points),
     )
     warehouse.table("matched_shape").merge(map_matching.matched_vertices(paths), key, outdated=points)

@@ -80,7 +80,10 @@ def test_the_job_writes_edges_line_and_points_and_skips_finished_shapes(warehous
     )
     with stopped_before("matched_ways"):
         match_shapes_to_roads(warehouse)
-    assert [match_shapes_to_roads(warehouse).count() for _ in range(2)] == [2, 0]
+    assert match_shapes_to_roads(warehouse).count() == 2
+    written = warehouse.table("matched_point").paths()
+    assert match_shapes_to_roads(warehouse).count() == 0
+    assert warehouse.table("matched_point").paths() == written
 
     edges = warehouse.read("matched_ways").where("shape_id != 'stored'")
     columns = ["shape_id", "edge_seq_num", "names", "road_class", "begin_shape_index", "end_shape_index", "end_heading"]
