@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from roadlag.functions import exprs
 from roadlag.operators.roads import road_points
-from roadlag.operators.skew import lookup, task_count
+from roadlag.operators.skew import lookup
 from roadlag.storage.paths import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -47,12 +47,13 @@ def road_components(roads: DataFrame) -> DataFrame:
 def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label the nodes of an undirected graph (node, neighbour; both bigint) with one member of their component.
 
-    Nodes that are linked to no other node get no row.
+    Nodes that are linked to no other node get no row. No task holds much more than `links_per_task` links.
     """
-    links = links.select("node", "neighbour")
-    tasks = task_count(links.sparkSession)
+    links = materialize(links.select("node", "neighbour").where("node != neighbour"), "links")
+    remaining = links.count()
     levels = []
     for level in itertools.count():
+        tasks = max(math.ceil(2 * remaining / links_per_task), 1)
         merged = (
             _deal_out(links.where("node != neighbour"), tasks, level)
             .mapInArrow(_merge_links, "node bigint, cluster bigint, priority bigint")
@@ -66,7 +67,6 @@ def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
         if not remaining:
             break
         links = clusters.selectExpr("label AS node", "explode(clusters) AS neighbour")
-        tasks = math.ceil(2 * remaining / links_per_task)
 
     labels = levels.pop()
     for finer in reversed(levels):
