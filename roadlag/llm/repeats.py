@@ -39,11 +39,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_windows: int = BUC
     found = (
         _repeated_windows(texts, length, bucket_windows)
         .groupBy(*KEY)
-        .agg(F.expr("sort_array(collect_set(struct(start, stop))) AS found"))
+        .agg(F.expr("collect_set(struct(start, stop)) AS found"))
+        # Sorted apart, the starts and stops of nested stretches still show where their union has gaps.
+        .selectExpr(*KEY, "sort_array(found.start) AS starts", "sort_array(found.stop) AS stops")
         .selectExpr(
             *KEY,
-            "filter(found, (span, i) -> i = 0 OR found[i - 1].stop < span.start).start AS start",
-            "filter(found, (span, i) -> i = size(found) - 1 OR span.stop < found[i + 1].start).stop AS stop",
+            "filter(starts, (low, i) -> i = 0 OR stops[i - 1] < low) AS start",
+            "filter(stops, (high, i) -> i = size(stops) - 1 OR high < starts[i + 1]) AS stop",
         )
     )
     gaps = "zip_with(array(0) || stop, start || array(n_bytes), (low, high) -> substr(whole, low + 1, high - low))"
