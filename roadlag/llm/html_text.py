@@ -185,7 +185,9 @@ class _BlockParser(HTMLParser):
     def blocks_of(self, html: str) -> list[_Block]:
         """The blocks that lie outside furniture."""
         self.feed(html)
-        self.close()
+        # What is left unread of a page that was cut off inside a tag is markup, not text.
+        if not re.match("<[A-Za-z/!?]", self.rawdata):
+            self.close()
         self._end_block()
         while len(self._places) > 1:
             self._close_innermost()
