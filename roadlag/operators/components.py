@@ -77,12 +77,9 @@ def component_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
 
 def _deal_out(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Cut the sorted links of both directions into even ranges: a node's links stay together, a hub's are split."""
-    return (
-        links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-        .distinct()
-        .repartitionByRange(tasks, "node", "neighbour")
-        .selectExpr("*", *(f"xxhash64({end}, {seed}) AS {end}_priority" for end in ("node", "neighbour")))
-    )
+    both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    dealt = both_ways.distinct().repartitionByRange(tasks, "node", "neighbour") if tasks > 1 else links.repartition(1)
+    return dealt.selectExpr("*", *(f"xxhash64({end}, {seed}) AS {end}_priority" for end in ("node", "neighbour")))
 
 
 def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from roadlag.storage.paths import materialize
 def task_count(spark: SparkSession) -> int:
     """One task per core; on a cluster, which may still grow, at least the number of shuffle partitions."""
     context = spark.sparkContext
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return context.defaultParallelism
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 

@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import pytest
 
-from roadlag.operators import routing
+from roadlag.operators import components, routing
 from roadlag.operators.components import component_labels, road_components
 from roadlag.queries import network
 from tests.brute_force import metres_between, places_of
@@ -103,3 +103,10 @@ def test_the_stored_shapes_are_bridged_by_their_shortest_paths(spark, data, duck
     expected = _bridges(*(duck.sql(f"FROM {name}").to_arrow_table().to_pylist() for name in ("roads", "matched_ways")))
     assert any(metres for _, metres in expected.values())
     _assert_bridges(network.bridge_edge_gaps(spark, data), expected)
+
+
+def test_the_first_pass_is_sized_by_the_links(spark, monkeypatch):
+    tasks, deal_out = [], components._deal_out
+    monkeypatch.setattr(components, "_deal_out", lambda *arguments: tasks.append(arguments[1]) or deal_out(*arguments))
+    labels = component_labels(spark.range(1, 3001).selectExpr("id AS node", "0L AS neighbour"), links_per_task=500)
+    assert tasks[0] == 12 and rows_of(labels, "count(*)", "count(DISTINCT label)") == [(3001, 1)]
