@@ -14,9 +14,9 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
-def real(number: float) -> str:
-    """A double literal. A bare `0.5` would be a decimal in Spark SQL."""
-    return f"({float(number)!r}D)"
+def real(number: float | str) -> str:
+    """A number or an expression as a double. A bare `0.5` would be a decimal in Spark SQL."""
+    return f"double({number})" if isinstance(number, str) else f"({float(number)!r}D)"
 
 
 def not_null(*columns: str) -> str:

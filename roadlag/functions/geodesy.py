@@ -35,9 +35,9 @@ def metres_per_degree(lat: str) -> Pair:
     )
 
 
-def degrees_within(metres: float, lat: str) -> Pair:
-    """Degrees of longitude and latitude that are sure to cover `metres` around a latitude."""
-    north = real(metres / LEAST_METRES_PER_DEGREE_NORTH)
+def degrees_within(metres: float | str, lat: str) -> Pair:
+    """Degrees east and north that are sure to cover `metres`, a number or an expression, around a latitude."""
+    north = f"({real(metres)} / {real(LEAST_METRES_PER_DEGREE_NORTH)})"
     return f"({north} / cos(radians(least(abs({lat}) + {north}, 89D))))", north
 
 

@@ -1,7 +1,11 @@
 """Geometry as text, and strict readers for values that arrive as text."""
 
+import uuid
+
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _LOCAL_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_SEAL = uuid.uuid4().hex
 
 
 def point_text(point: str) -> str:
@@ -22,19 +26,22 @@ def lines_text(lines: str) -> str:
 def parse_as(text: str, kind: str) -> str:
     """Read text as a Spark SQL type; null if it does not fit.
 
-    Spark's own casts also accept `NaN`, `1f`, bare dates and zone offsets, which no source may send.
+    Spark's own casts also accept `NaN`, `1f`, `1e999`, bare dates and zone offsets, which no source may send.
     """
     if kind == "string":
         return text
     value = f"try_cast({text} AS {kind})"
+    if kind == "double":
+        value = f"if(abs({value}) < double('inf'), {value}, NULL)"
     pattern = {"double": _NUMBER, "timestamp_ntz": _LOCAL_TIME}.get(kind)
     return f"if({text} RLIKE r'{pattern}', {value}, NULL)" if pattern else value
 
 
-def sealed_json(body: str) -> str:
-    """Wrap a JSON text as `{"document": ..., "sealed": true}`.
+def is_json(text: str) -> str:
+    """Whether a text of any size is exactly one well-formed JSON value.
 
-    Spark's JSON readers stop after the first value and keep what they read before an error. They
-    reach `sealed` only if the whole body is one well-formed value.
+    Spark's reader stops after the first value and keeps what it read before an error. So the text is put
+    into a list before a seal that it cannot guess, which comes second only if the text is one whole value.
     """
-    return f"""concat('{{"document":', {body}, ',"sealed":true}}')"""
+    listed = f"""from_json(concat('[', {text}, ',"{_SEAL}"]'), 'array<string>', {_STRICT_JSON})"""
+    return f"(get({listed}, 1) <=> '{_SEAL}')"

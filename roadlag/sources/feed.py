@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions import evaluated_once, not_null
 from roadlag.functions.clock import floor_time
-from roadlag.functions.text import parse_as, sealed_json
+from roadlag.functions.text import is_json, parse_as
 from roadlag.operators.skew import spread
 from roadlag.schemas import FEED_SNAPSHOTS, POLL_KEY, REPORT, REPORT_KEY, ddl
-from roadlag.sources.files import FILE_SCHEMA, with_file_names
+from roadlag.sources.files import FILE_SCHEMA, empty_files, with_file_names
 
 # The feed's key for each report column, in lower case.
 FEED_KEYS = {name: name.replace("_", "") for name in REPORT} | {
@@ -16,7 +16,6 @@ FEED_KEYS = {name: name.replace("_", "") for name in REPORT} | {
 }
 
 _POLL_FILE = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\.json$"
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def read_snapshot_stream(spark: SparkSession, folder: str, file_format: str = "raw", **options: object) -> DataFrame:
@@ -29,15 +28,16 @@ def read_snapshot_stream(spark: SparkSession, folder: str, file_format: str = "r
     reader = spark.readStream.options(recursiveFileLookup=True, **options)
     if file_format != "raw":
         return reader.load(folder, format=file_format, schema=ddl(FEED_SNAPSHOTS))
-    files = with_file_names(reader.load(folder, format="binaryFile", schema=FILE_SCHEMA, pathGlobFilter="*.json"))
-    named = parse_as(f"regexp_replace(file_name, r'{_POLL_FILE}', '$1-$2-$3T$4:$5:$6')", "timestamp_ntz")
-    return files.selectExpr(
-        "folder_name AS feed_id",
-        f"coalesce({named}, CAST(written_at AS timestamp_ntz)) AS poll_ts",
-        "string(content) AS body",
+    return _as_snapshots(
+        with_file_names(reader.load(folder, format="binaryFile", schema=FILE_SCHEMA, pathGlobFilter="*.json"))
     )
 
 
+def empty_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The 'raw' snapshot files of no bytes, such as failed downloads, which the stream passes over."""
+    return _as_snapshots(empty_files(spark, f"{folder}/{{*.json,*/*.json}}"))
+
+
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per poll. Rows with one feed_id and poll_ts are copies."""
     return snapshots.dropDuplicates(POLL_KEY)
@@ -75,18 +75,16 @@ def snapshot_entries(snapshots: DataFrame) -> DataFrame:
     return parsed.where("entry_num IS NOT NULL").drop("is_usable", "body", "fields")
 
 
-def _entries() -> str:
-    """A body's entries as maps of text; null if it is unusable.
-
-    The variant parser is the faster one, but refuses repeated keys and very large bodies, which then
-    go to the general one.
-    """
-    body, fields = sealed_json("body"), "map<string,string>"
-    sealed = "struct<document: struct<BusPositions: array<{}>>, sealed: boolean>"
-    fast = f"try_cast(try_parse_json({body}) AS {sealed.format(fields)})"
-    general = f"from_json({body}, '{sealed.format('string')}', {_STRICT_JSON})"
+def _as_snapshots(files: DataFrame) -> DataFrame:
+    named = parse_as(f"regexp_replace(file_name, r'{_POLL_FILE}', '$1-$2-$3T$4:$5:$6')", "timestamp_ntz")
+    return files.selectExpr(
+        "folder_name AS feed_id",
+        f"coalesce({named}, CAST(written_at AS timestamp_ntz)) AS poll_ts",
+        "string(content) AS body",
+    )
 
-    def listed(parsed: str) -> str:
-        return f"transform(array({parsed}), it -> if(it.sealed, it.document.BusPositions, NULL))[0]"
 
-    return f"coalesce({listed(fast)}, transform({listed(general)}, entry -> from_json(entry, '{fields}')))"
+def _entries() -> str:
+    """A body's entries as maps of text; null if it is unusable. Each is read on its own, so none affects another."""
+    listed = "from_json(body, 'BusPositions array<string>').BusPositions"
+    return f"if({is_json('body')}, transform({listed}, entry -> from_json(entry, 'map<string,string>')), NULL)"

@@ -1,29 +1,45 @@
 """Folders of raw files as DataFrames."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadlag.storage.paths import SharedPath
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """One row per non-empty file that matches a glob pattern. Spark refuses the content of files over 2 GB."""
-    return with_file_names(spark.read.format("binaryFile").load(pattern))
+    """One row per file that matches a glob pattern. Spark refuses the content of files over 2 GB."""
+    return with_file_names(spark.read.format("binaryFile").load(pattern)).unionByName(empty_files(spark, pattern))
+
+
+def empty_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The rows of `read_files` for the files of no bytes, which all of Spark's readers pass over in silence."""
+    found = F.from_json(F.lit(json.dumps(SharedPath(spark, pattern).empty_files())), "map<string,bigint>")
+    files = spark.range(1, numPartitions=1).select(F.explode(found).alias("path", "millis"))
+    return with_file_names(
+        files.selectExpr("path", "timestamp_millis(millis) AS modificationTime", "0L AS length", "X'' AS content")
+    )
 
 
 def with_file_names(files: DataFrame) -> DataFrame:
-    """Turn rows of Spark's binaryFile source into folder_name, file_name, written_at, length and content."""
-    return files.selectExpr(*_names("path"), "modificationTime AS written_at", "length", "content")
+    """Turn rows of Spark's binaryFile source into path, folder_name, file_name, written_at, length and content."""
+    return files.selectExpr("path", *_names("path"), "modificationTime AS written_at", "length", "content")
 
 
-def read_lines(spark: SparkSession, pattern: str, larger_than: int) -> DataFrame:
-    """One row per line of the matching files of more than a number of bytes: folder_name, file_name, line.
+def read_passages(spark: SparkSession, pattern: str, lines: int) -> DataFrame:
+    """The matching files cut into passages of up to so many whole `lines`: folder_name, file_name, place, text.
 
-    Many tasks share a file, each reading one `block`. Lines are in order by block, then `place`.
+    Many tasks share a large file. A file's passages are in order by `place`.
     """
     path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    lines = spark.read.text(pattern, lineSep="\n").where(f"_metadata.file_size > {larger_than}")
-    return lines.selectExpr(
-        *_names(path), "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place", "value AS line"
+    return (
+        spark.read.text(pattern, lineSep="\n")
+        .selectExpr(*_names(path), "_metadata.file_block_start AS block", "monotonically_increasing_id() AS n", "value")
+        .groupBy("folder_name", "file_name", F.expr(f"struct(block, n div {lines} AS part) AS place"))
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(n, value))).value, '\n') || '\n' AS text"))
     )
 
 

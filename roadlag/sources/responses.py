@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlag.functions import evaluated_once, geojson, not_null
-from roadlag.functions.text import line_text, sealed_json
+from roadlag.functions import evaluated_once, exprs, geojson, not_null
+from roadlag.functions.geometry import collect_line
+from roadlag.functions.text import is_json, line_text, parse_as
 from roadlag.operators.skew import spread
-from roadlag.schemas import MATCHED_POINT, MATCHED_WAYS, Columns
+from roadlag.schemas import MATCHED_POINT, MATCHED_WAYS, Columns, ddl
 from roadlag.sources.files import read_files
 
 POLYLINE_PRECISION = 6
@@ -22,6 +23,7 @@ _STEP_FIELDS = {
     "maneuver": "struct<type:string>",
     "geometry": "struct<coordinates:array<array<double>>>",
 }
+_NUMBER_TYPES = ("int", "bigint", "double")
 
 # An encoded polyline writes each number as groups of five bits, lowest first, one per character from
 # '?' up. The characters from '_' on say that another group follows. Seven groups hold any coordinate.
@@ -55,12 +57,12 @@ def edge_answers(responses: DataFrame) -> DataFrame:
     that only lacks its matched points has a problem too, but is used. n_edges counts the edges that
     cover a vertex of the polyline.
     """
-    is_text = f"schema_of_variant({_member('shape', 'variant')}) = 'STRING'"
-    answer = f"""struct(
-        document IS NOT NULL AS is_json,
-        {_member("edges", _list_of({"names": "array<string>", **_EDGE_FIELDS}))} AS edges,
-        if({is_text}, {_member("shape", "string")}, NULL) AS polyline,
-        {_member("matched_points", _list_of(_POINT_FIELDS))} AS points)"""
+    # The parser hands over a value of any type as text, so the body has to tell whether the shape was a string.
+    answer = rf"""struct(
+        is_json,
+        {_typed_entries("document.edges", {"names": "array<string>", **_EDGE_FIELDS})} AS edges,
+        if(body RLIKE r'"shape"\s*:\s*"', document.shape, NULL) AS polyline,
+        {_typed_entries("document.matched_points", _POINT_FIELDS)} AS points)"""
     problem = """CASE
         WHEN NOT is_json THEN 'not JSON'
         WHEN edges IS NULL THEN 'no edges'
@@ -70,7 +72,7 @@ def edge_answers(responses: DataFrame) -> DataFrame:
     is_usable = not_null("edges", "polyline")
     content = (f"if({is_usable}, {name}, NULL) AS {name}" for name in ("edges", "polyline", "points"))
     return (
-        _documents(responses, "edges")
+        _documents(responses, "edges", "edges array<string>, shape string, matched_points array<string>")
         .selectExpr("shape_id", f"inline(array({answer}))")
         .selectExpr("shape_id", f"{problem} AS problem", *content)
         .selectExpr("*", "length(regexp_replace(polyline, '[^?-^]', '')) div 2 AS n_vertices")
@@ -79,20 +81,19 @@ def edge_answers(responses: DataFrame) -> DataFrame:
 
 
 def answer_edges(answers: DataFrame) -> DataFrame:
-    """One row per edge that covers a vertex, numbered by its place in the answer from 0.
-
-    Edges have no geometry yet, but first_vertex and last_vertex: their indexes, clipped to the polyline.
-    """
+    """One row per edge that covers a vertex, numbered by its place in the answer from 0, with its part of the line."""
+    first, last = "greatest(edge.begin_shape_index, 0)", "least(edge.end_shape_index, n_vertices - 1)"
+    lines = answer_vertices(answers).groupBy("shape_id").agg(*exprs(f"{collect_line('shape_seq_num')} AS line"))
     return (
-        answers.selectExpr("shape_id", "n_vertices", "posexplode(edges) AS (place, edge)")
+        answers.join(lines, "shape_id")
+        .selectExpr("shape_id", "n_vertices", "line", "posexplode(edges) AS (place, edge)")
         .where(_COVERS_VERTEX)
         .selectExpr(
             "shape_id",
             "bigint(place) AS edge_seq_num",
             "nullif(array_join(edge.names, ' / '), '') AS names",
             *(f"edge.{name}" for name in _EDGE_FIELDS),
-            "greatest(edge.begin_shape_index, 0) AS first_vertex",
-            "least(edge.end_shape_index, n_vertices - 1) AS last_vertex",
+            f"slice(line, int({first}) + 1, int({last} - {first}) + 1) AS the_geom",
         )
     )
 
@@ -126,14 +127,15 @@ def answer_vertices(answers: DataFrame, precision: int = POLYLINE_PRECISION) ->
 
 def match_steps(responses: DataFrame) -> DataFrame:
     """One row per step of every leg of each 'steps' response's first matching, with a GeoJSON feature."""
-    legs = _member("matchings[0].legs", _list_of({"steps": _list_of(_STEP_FIELDS)}))
+    legs = "from_json(get(document.matchings, 0), 'legs array<string>').legs"
+    steps = f"flatten(array_compact(transform({legs}, leg -> from_json(leg, 'steps array<string>').steps)))"
     key = ["shape_id", "chunk_num", "step_num"]
     coordinates = "step.geometry.coordinates"
     line = f"transform({coordinates}, pair -> struct(get(pair, 0) AS lon, get(pair, 1) AS lat))"
     geometry = geojson.geometry("LineString", f"coalesce({coordinates}, array())")
     return (
-        _documents(responses, "steps")
-        .selectExpr("shape_id", "chunk_num", f"posexplode(flatten(array_compact({legs}.steps))) AS (step_num, step)")
+        _documents(responses, "steps", "matchings array<string>")
+        .selectExpr("shape_id", "chunk_num", f"posexplode({_typed_entries(steps, _STEP_FIELDS)}) AS (step_num, step)")
         .selectExpr(
             *key,
             "step.name",
@@ -147,22 +149,27 @@ def match_steps(responses: DataFrame) -> DataFrame:
     )
 
 
-def _documents(responses: DataFrame, kind: str) -> DataFrame:
-    """The responses of one kind with their body parsed into a variant, which is null for invalid JSON."""
-    parsed = f"try_parse_json({sealed_json('body')})"
+def _documents(responses: DataFrame, kind: str, members: str) -> DataFrame:
+    """The responses of one kind with is_json and, if so, the `document` that holds the body's `members`."""
+    document = f"if(is_json, from_json(body, '{members}'), NULL)"
     return (
         spread(responses.where(f"kind = '{kind}'"), "shape_id")
-        .selectExpr("shape_id", "chunk_num", f"{evaluated_once(parsed)} AS parsed")
-        .selectExpr("* EXCEPT (parsed)", "if(try_variant_get(parsed, '$.sealed', 'boolean'), parsed, NULL) AS document")
+        .selectExpr("shape_id", "chunk_num", "body", f"{evaluated_once(is_json('body'))} AS is_json")
+        .selectExpr("*", f"{evaluated_once(document)} AS document")
     )
 
 
-def _member(path: str, kind: str) -> str:
-    return f"try_variant_get(document, '$.document.{path}', '{kind}')"
+def _typed_entries(texts: str, fields: Columns) -> str:
+    """Read a list of JSON objects into structs. A value that does not fit its field spoils only itself."""
 
+    def value(name: str, kind: str) -> str:
+        if kind == "double":
+            return parse_as(f"raw.{name}", kind)
+        return f"try_cast(try_cast(raw.{name} AS decimal(38,9)) AS {kind})" if kind in _NUMBER_TYPES else f"raw.{name}"
 
-def _list_of(fields: Columns) -> str:
-    return f"array<struct<{','.join(f'{name}:{kind}' for name, kind in fields.items())}>>"
+    schema = ddl({name: "string" if kind in _NUMBER_TYPES else kind for name, kind in fields.items()})
+    typed = ", ".join(f"{value(name, kind)} AS {name}" for name, kind in fields.items())
+    return f"transform(transform({texts}, text -> from_json(text, '{schema}')), raw -> struct({typed}))"
 
 
 def _unpacked(number: str) -> str:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions import evaluated_once, exprs
 from roadlag.functions.geometry import point
-from roadlag.operators.skew import lookup, spread, with_running_total
+from roadlag.operators.skew import lookup, spread
 from roadlag.schemas import SHAPES, STOPS, TRIPS, Columns
-from roadlag.sources.files import read_files, read_lines
+from roadlag.sources.files import empty_files, read_passages
+from roadlag.storage.paths import materialize
 
 
 def _columns(spec: str) -> Columns:
@@ -60,7 +61,6 @@ SKIPPED_FILES = ("too_fast.txt", "route_xref.txt")
 
 FILE_KEY = ["bundle_id", "file_name"]
 RECORDS_PER_CHUNK = 1000
-WHOLE_FILE_BYTES = 64 * 2**20
 
 _GEOMETRY = {"stops": point("stop_lon", "stop_lat"), "shapes": point("shape_pt_lon", "shape_pt_lat")}
 _NUMBER_TYPES = sorted({kind for columns in SCHEDULE_TABLES.values() for kind in columns.values()} - {"string"})
@@ -69,18 +69,23 @@ _NUMBER_TYPES = sorted({kind for columns in SCHEDULE_TABLES.values() for kind in
 _QUOTED = '"(?:[^"]++|"")*+"?+'
 _FIELD = f"(?:{_QUOTED})?+[^,]*+"
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}|")++'
+_ALL_QUOTES_CLOSED = r'^(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+\z'
 
 
-def read_bundle_files(spark: SparkSession, folder: str, whole_up_to: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The files `<folder>/<bundle_id>/<table>.txt` as rows of bundle_id, file_name and body.
+def read_bundle_files(spark: SparkSession, folder: str, lines: int = RECORDS_PER_CHUNK) -> DataFrame:
+    """The files `<folder>/<bundle_id>/<table>.txt`, of any size, as rows of bundle_id, file_name and body.
 
-    A file of more than `whole_up_to` bytes is read by many tasks and gives many rows, each with the header.
+    A file gives a row for about every so many `lines`, which holds its header and whole records.
     """
     pattern = f"{folder}/*/*.txt"
-    small = read_files(spark, pattern).where(f"length <= {whole_up_to}")
-    large = read_lines(spark, pattern, larger_than=whole_up_to).withColumnRenamed("folder_name", "bundle_id")
-    bodies = small.selectExpr("folder_name AS bundle_id", "file_name", "string(content) AS body")
-    return bodies.unionByName(_bodies_from_lines(large))
+    passages = read_passages(spark, pattern, lines).withColumnRenamed("folder_name", "bundle_id")
+    pieces = _whole_records(passages).selectExpr("*", f"regexp_substr(text, r'{_RECORD}') AS first_record")
+    header = "min(struct(piece, first_record)) FILTER (WHERE first_record IS NOT NULL) AS header"
+    bodies = lookup(pieces, pieces.groupBy(*FILE_KEY).agg(*exprs(header)), FILE_KEY).selectExpr(
+        *FILE_KEY, r"if(piece > header.piece, header.first_record || '\n' || text, text) AS body", "piece", "header"
+    )
+    empty = empty_files(spark, pattern).selectExpr("folder_name AS bundle_id", "file_name", "'' AS body")
+    return bodies.where("header IS NULL OR piece >= header.piece").select(*empty.columns).union(empty)
 
 
 def file_chunks(files: DataFrame, size: int = RECORDS_PER_CHUNK) -> DataFrame:
@@ -158,26 +163,40 @@ def typed_rows(chunks: DataFrame, report: DataFrame, table: str) -> DataFrame:
 
 def schedule_table(files: DataFrame, table: str) -> DataFrame:
     """Check and read the files of one table in all bundles."""
-    chunks = file_chunks(files.where(f"file_name = '{table}.txt'"))
+    chunks = materialize(file_chunks(files.where(f"file_name = '{table}.txt'")), "chunks")
     return typed_rows(chunks, file_report(chunks), table)
 
 
-def _bodies_from_lines(lines: DataFrame) -> DataFrame:
-    """Regroup lines into short CSV texts. A line starts a record if an even number of quotes precedes it."""
-    counted = lines.selectExpr("*", """length(line) - length(replace(line, '"', '')) AS quotes""")
-    opens_record = r"int((running_total - quotes) % 2 = 0 AND line RLIKE '[^\r\uFEFF]')"
-    marked = with_running_total(counted, FILE_KEY, ["place"], "block", "quotes").selectExpr(
-        *lines.columns, f"{opens_record} AS opens_record"
+def _whole_records(passages: DataFrame) -> DataFrame:
+    """Move the borders between a file's passages to the ends of records, giving numbered pieces of text.
+
+    Whether a passage starts inside a quoted field depends on all before it. So each works out how it would
+    end from either start, and only these few flags are chained along the file.
+    """
+    continued = """'"' || text"""
+    passages = passages.selectExpr(
+        "*",
+        f"int(text NOT RLIKE r'{_ALL_QUOTES_CLOSED}') AS flips",
+        f"flips = int({continued} NOT RLIKE r'{_ALL_QUOTES_CLOSED}') AS forgets",
+        f"length(regexp_substr({continued}, r'{_RECORD}')) - 1 AS tail",
+        "tail < length(text) AS ends_record",
     )
-    piece = f"if(running_total <= 1, -1, running_total div {RECORDS_PER_CHUNK}) AS piece"
-    pieces = (
-        with_running_total(marked, FILE_KEY, ["place"], "block", "opens_record")
-        .groupBy(*FILE_KEY, *exprs(piece))
-        .agg(*exprs(r"array_join(sort_array(collect_list(struct(block, place, line))).line, '\n') AS text"))
+    passages = materialize(passages, "passages")
+    along = f"PARTITION BY {', '.join(FILE_KEY)} ORDER BY place"
+    forgotten = f"max(if(forgets, flipped, 0)) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    states = (
+        passages.selectExpr("* EXCEPT (text)", f"sum(flips) OVER ({along}) - flips AS flipped")
+        .selectExpr("*", f"(flipped - coalesce({forgotten}, 0)) % 2 = 1 AS in_quotes")
+        .selectExpr(*FILE_KEY, "place", "in_quotes", f"count_if(ends_record OR NOT in_quotes) OVER ({along}) AS piece")
     )
-    headers = pieces.where("piece < 0").selectExpr(*FILE_KEY, "text AS header")
-    return lookup(pieces, headers, FILE_KEY).selectExpr(
-        *FILE_KEY, r"if(piece < 0, text, header || '\n' || text) AS body"
+    parts = """if(in_quotes AND ends_record,
+        map(piece - 1, left(text, tail), piece, substr(text, tail + 1)),
+        map(piece, text))"""
+    return (
+        passages.join(states, [*FILE_KEY, "place"])
+        .selectExpr(*FILE_KEY, "place", f"explode({parts}) AS (piece, text)")
+        .groupBy(*FILE_KEY, "piece")
+        .agg(*exprs("array_join(sort_array(collect_list(struct(place, text))).text, '') AS text"))
     )
 
 

@@ -1,22 +1,27 @@
 """Road extracts as ESRI PolyLine shapefiles: geometry in .shp, its index in .shx, attributes in .dbf.
 
-One light pass checks each extract's headers and cuts it into blocks of records along its index. The
-blocks are shuffled over the cluster and decoded there, so a large extract is not one task's work.
+One light pass checks each extract's headers and cuts it into blocks of records along its index, reading
+only one block's bytes at a time. The blocks are shuffled over the cluster and decoded there. Extracts in
+a folder are never read whole: many tasks each open the files for their own range of records.
 """
 
 import struct
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions import exprs
-from roadlag.operators.skew import spread
+from roadlag.operators.skew import lookup, spread
 from roadlag.schemas import MULTI_LINE
 from roadlag.sources.files import read_files
+from roadlag.storage.paths import as_uri
 
 RECORDS_PER_BLOCK = 5000
+RECORDS_PER_TASK = 200_000
 
 _PARTS = ("shp", "shx", "dbf")
 _ATTRIBUTES = ("osm_id", "name", "type", "z_order")
@@ -25,6 +30,7 @@ _ATTRIBUTES = ("osm_id", "name", "type", "z_order")
 _NULL_SHAPE = 0
 _POLYLINES = (3, 13, 23)
 _FILE_HEADER = 100
+_INDEX_ENTRY = 8
 _RECORD_HEADER = 8
 _POLYLINE_HEADER = 44
 _DBF_BLOCK = 32
@@ -40,15 +46,25 @@ _RECORD_SCHEMA = (
 )
 
 
-def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files `<folder>/<extract_id>.shp`, `.shx` and `.dbf` as one row per extract; a missing file is empty."""
+def read_extract_files(spark: SparkSession, folder: str, records: int = RECORDS_PER_TASK) -> DataFrame:
+    """The extracts `<folder>/<extract_id>.shp`, `.shx` and `.dbf`, with a row for every so many `records`.
+
+    The rows hold the files' paths instead of their content, and their range of records from first to stop.
+    """
     files = read_files(spark, f"{folder}/*.{{{','.join(_PARTS)}}}")
-    parts = (f"coalesce(first(content) FILTER (WHERE file_name LIKE '%.{part}'), X'') AS {part}" for part in _PARTS)
-    return files.groupBy(*exprs("left(file_name, length(file_name) - 4) AS extract_id")).agg(*exprs(*parts))
+    paths = (f"first(path) FILTER (WHERE file_name LIKE '%.{part}') AS {part}" for part in _PARTS)
+    indexed = f"max(if(file_name LIKE '%.shx', (length - {_FILE_HEADER}) div {_INDEX_ENTRY}, 0)) AS indexed"
+    return (
+        files.groupBy(*exprs("left(file_name, length(file_name) - 4) AS extract_id"))
+        .agg(*exprs(*paths, indexed))
+        .selectExpr("* EXCEPT (indexed)", f"explode(sequence(0L, greatest(indexed - 1, 0), {records})) AS first")
+        .selectExpr("*", f"first + {records} AS stop")
+        .transform(spread)
+    )
 
 
 def extract_blocks(extracts: DataFrame, size: int = RECORDS_PER_BLOCK) -> DataFrame:
-    """Cut sound extracts into blocks of `size` records. A damaged extract gives one row with its `damage`."""
+    """Cut extracts into blocks of `size` records. A damaged extract ends in a row with its `damage`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
@@ -63,25 +79,24 @@ def extract_blocks(extracts: DataFrame, size: int = RECORDS_PER_BLOCK) -> DataFr
             }
         )
         for batch in batches:
-            for extract_id, *files in zip(*batch.columns):
-                try:
-                    blocks = _blocks(*(part.as_py() for part in files), size)
-                except ValueError as damage:
-                    blocks = [{"damage": str(damage)}]
-                yield pa.RecordBatch.from_pylist([{"extract_id": extract_id.as_py(), **b} for b in blocks], schema)
+            for extract_id, shp, shx, dbf, *limits in zip(*batch.columns):
+                wanted = slice(*(limit.as_py() for limit in limits), None)
+                for block in _blocks_or_damage([shp, shx, dbf], wanted, size):
+                    yield pa.RecordBatch.from_pylist([{"extract_id": extract_id.as_py(), **block}], schema)
 
-    return spread(extracts.select("extract_id", *_PARTS).mapInArrow(cut, _BLOCK_SCHEMA))
+    limits = [name for name in ("first", "stop") if name in extracts.columns]
+    return spread(extracts.select("extract_id", *_PARTS, *limits).mapInArrow(cut, _BLOCK_SCHEMA))
 
 
 def damaged_extracts(blocks: DataFrame) -> DataFrame:
     """The extracts that cannot be loaded: extract_id and reason."""
-    return blocks.where("damage IS NOT NULL").selectExpr("extract_id", "damage AS reason")
+    return blocks.where("damage IS NOT NULL").groupBy("extract_id").agg(*exprs("min(damage) AS reason"))
 
 
 def road_records(blocks: DataFrame) -> DataFrame:
-    """One row per record that is not marked deleted: extract_id, record_num (from 1), and a road's columns."""
+    """Each record of a sound extract that is not marked deleted: extract_id, record_num (from 1), a road's columns."""
     return (
-        blocks.where("damage IS NULL")
+        lookup(blocks, damaged_extracts(blocks), ["extract_id"], "left_anti")
         .mapInArrow(_decode, _RECORD_SCHEMA)
         .selectExpr(
             "extract_id",
@@ -95,51 +110,73 @@ def road_records(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(shp: bytes, shx: bytes, dbf: bytes, size: int) -> list[dict]:
-    starts, ends = _record_spans(_whole(shp, ".shp"), _whole(shx, ".shx"))
-    _require(len(dbf) >= _DBF_BLOCK, ".dbf is cut off")
-    count, header, width = struct.unpack_from("<IHH", dbf, 4)
-    _require(len(dbf) >= header + count * width, ".dbf is cut off")
-    _require(count == len(starts) and width > 0, "record counts differ")
-    fields = _field_spans(dbf[:header])
-    blocks = []
-    for first in range(0, count, size):
-        last = min(first + size, count)
-        low, high = starts[first:last].min(), ends[first:last].max()
-        blocks.append(
-            {
-                "first_record": first + 1,
-                "fields": fields,
-                "attributes": dbf[header + first * width : header + last * width],
-                "starts": starts[first:last] - low,
-                "shapes": shp[low:high],
-            }
-        )
-    return blocks
-
-
-def _whole(content: bytes, name: str) -> bytes:
-    declared = 2 * int.from_bytes(content[24:28], "big")
-    _require(len(content) >= declared >= _FILE_HEADER, f"{name} is cut off")
-    return content[:declared]
-
-
-def _record_spans(shp: bytes, shx: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where each record's content starts and ends in the .shp file, checked against what is there."""
-    entries = np.frombuffer(shx, ">u4", (len(shx) - _FILE_HEADER) // 8 * 2, _FILE_HEADER)
-    offsets, lengths = 2 * entries.astype(np.int64).reshape(-1, 2).T
-    starts = offsets + _RECORD_HEADER
-    ends = starts + lengths
-    _require(ends.max(initial=_FILE_HEADER) == len(shp), "record counts differ")
-
+def _blocks_or_damage(parts: list[pa.Scalar], wanted: slice, size: int) -> Iterator[dict]:
+    with ExitStack() as opened:
+        files = [opened.enter_context(_open(part)) for part in parts]
+        try:
+            yield from _blocks(*files, wanted, size)
+        except _Damage as damage:
+            yield {"damage": str(damage)}
+
+
+def _open(part: pa.Scalar) -> pa.NativeFile:
+    """Random access to a file that is given by its content or its path. A missing one is empty."""
+    if not part.is_valid:
+        return pa.BufferReader(b"")
+    if part.type in (pa.string(), pa.large_string()):
+        files, path = FileSystem.from_uri(as_uri(part.as_py()))
+        return files.open_input_file(path)
+    return pa.BufferReader(part.as_buffer())
+
+
+def _blocks(shp: pa.NativeFile, shx: pa.NativeFile, dbf: pa.NativeFile, wanted: slice, size: int) -> Iterator[dict]:
+    shp_bytes = _declared_bytes(shp, ".shp")
+    indexed = (_declared_bytes(shx, ".shx") - _FILE_HEADER) // _INDEX_ENTRY
+    _require(dbf.size() >= _DBF_BLOCK, ".dbf is cut off")
+    count, header, width = struct.unpack("<IHH", dbf.read_at(8, 4))
+    _require(dbf.size() >= header + count * width, ".dbf is cut off")
+    _require(count == indexed and width > 0, "record counts differ")
+    if not wanted.start:
+        ends = (_record_spans(shx, range(count)[first : first + size])[1].max() for first in range(0, count, size))
+        _require(max(ends, default=_FILE_HEADER) == shp_bytes, "record counts differ")
+    fields, records = _field_spans(dbf.read_at(header, 0)), range(count)[wanted]
+    for block in (records[at : at + size] for at in range(0, len(records), size)):
+        starts, ends = _record_spans(shx, block)
+        low, high = starts.min(), ends.max()
+        _require(high <= shp_bytes, "record counts differ")
+        shapes = shp.read_at(high - low, low)
+        _check_records(shapes, starts - low, ends - starts)
+        yield {
+            "first_record": block.start + 1,
+            "fields": fields,
+            "attributes": dbf.read_at(len(block) * width, header + block.start * width),
+            "starts": starts - low,
+            "shapes": shapes,
+        }
+
+
+def _declared_bytes(file: pa.NativeFile, name: str) -> int:
+    declared = 2 * int.from_bytes(file.read_at(_FILE_HEADER, 0)[24:28], "big")
+    _require(file.size() >= declared >= _FILE_HEADER, f"{name} is cut off")
+    return declared
+
+
+def _record_spans(shx: pa.NativeFile, records: range) -> tuple[np.ndarray, np.ndarray]:
+    """Where the content of each of these records starts and ends in the .shp file."""
+    entries = shx.read_at(_INDEX_ENTRY * len(records), _FILE_HEADER + _INDEX_ENTRY * records.start)
+    offsets, lengths = 2 * np.frombuffer(entries, ">u4").astype(np.int64).reshape(-1, 2).T
+    return offsets + _RECORD_HEADER, offsets + _RECORD_HEADER + lengths
+
+
+def _check_records(shapes: bytes, starts: np.ndarray, lengths: np.ndarray) -> None:
     def numbers_at(places: np.ndarray) -> np.ndarray:
-        return np.frombuffer(shp, np.uint8).take(places[:, None] + np.arange(4), mode="clip") @ 256 ** np.arange(4)
+        return np.frombuffer(shapes, np.uint8).take(places[:, None] + np.arange(4), mode="clip") @ 256 ** np.arange(4)
 
+    _require((lengths >= 4).all(), "a record is cut off")
     kinds = numbers_at(starts)
     _require(np.isin(kinds, (_NULL_SHAPE, *_POLYLINES)).all(), "not a PolyLine shapefile")
     needed = _POLYLINE_HEADER + 4 * numbers_at(starts + 36) + 16 * numbers_at(starts + 40)
-    _require((np.where(kinds == _NULL_SHAPE, 4, needed) <= lengths).all(), "a record is cut off")
-    return starts, ends
+    _require(((kinds == _NULL_SHAPE) | (needed <= lengths)).all(), "a record is cut off")
 
 
 def _field_spans(header: bytes) -> list[tuple[int, int]]:
@@ -188,6 +225,10 @@ def _geometries(shapes: bytes, starts: list[int]) -> pa.Array:
     return pa.ListArray.from_arrays(record_ends, pa.ListArray.from_arrays(line_ends, vertices))
 
 
+class _Damage(ValueError):
+    """What is wrong with an extract."""
+
+
 def _require(condition: bool, damage: str) -> None:
     if not condition:
-        raise ValueError(damage)
+        raise _Damage(damage)

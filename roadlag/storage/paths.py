@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from functools import cache
+from urllib.parse import quote
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,19 @@ class SharedPath:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names in this folder that match a glob pattern, sorted."""
-        return [entry.getPath().getName() for entry in self._glob(pattern)]
+        files, path = (self / pattern)._resolve()
+        return [entry.getPath().getName() for entry in files.globStatus(path) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others."""
-        entries = self._glob(pattern)
-        return entries[-1].getPath().getName() if entries else None
+    def set_modified_at(self, millis: int) -> None:
+        files, path = self._resolve()
+        files.setTimes(path, millis, -1)
+
+    def empty_files(self) -> dict[str, int]:
+        """When each visible file of no bytes that this glob pattern matches was written, by its full path."""
+        files, path = self._resolve()
+        empty = [entry for entry in files.globStatus(path) or [] if not entry.getLen() and entry.isFile()]
+        visible = [entry for entry in empty if entry.getPath().getName()[0] not in "._"]
+        return {entry.getPath().toString(): entry.getModificationTime() for entry in visible}
 
     def read_text(self) -> str:
         files, path = self._resolve()
@@ -72,24 +80,26 @@ class SharedPath:
         files, path = self._resolve()
         files.mkdirs(path)
 
-    def _glob(self, pattern: str):
-        files, path = (self / pattern)._resolve()
-        return files.globStatus(path) or []
-
     def _resolve(self):
         return _resolve(self.spark.sparkContext, self._text)
 
 
+def as_uri(absolute_path: str) -> str:
+    """A path that names its file system, in the form in which PyArrow opens it inside tasks."""
+    return quote(absolute_path, safe="/:@")
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
-    """An unused folder under the cluster's `spark.checkpoint.dir`, which lasts as long as the application."""
+    """An unused folder under the cluster's `spark.checkpoint.dir`, which lasts as long as the application.
+
+    Only a local session may leave that unset, since all its tasks share this machine's temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="roadlag-"))
-        root = context.getCheckpointDir()
-    return SharedPath(spark, _application_folder(context, root)) / f"{purpose}-{uuid.uuid4().hex}"
+    if not root and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = _application_folder(context, root or f"file:{tempfile.gettempdir()}")
+    return SharedPath(spark, folder) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

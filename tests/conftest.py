@@ -16,10 +16,17 @@ from tests.compare import database
 from tests.odd_tables import write_odd_copy
 
 
+def _tables(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving exposes any arithmetic on local times that depends on the session.
         "spark.sql.session.timeZone": "America/New_York",
@@ -35,19 +42,19 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(_tables("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(_tables("sf0.1"))
 
 
 @pytest.fixture(scope="session")
 def data(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The medium tables, with extra nulls and repeated rows."""
     folder = tmp_path_factory.mktemp("tables")
-    write_odd_copy(Path(os.environ["TEST_DATA_DIR"], "sf0.01"), folder)
+    write_odd_copy(_tables("sf0.01"), folder)
     return str(folder)
 
 

@@ -39,4 +39,4 @@ def test_distance_searches_are_equi_joins_without_python(spark, data, capsys, na
 
 def test_snapshots_are_parsed_once_however_their_entries_are_filtered(spark, data, capsys):
     QUERIES["parse_position_snapshots"](spark, data).where("is_valid AND lat > 0").explain("formatted")
-    assert capsys.readouterr().out.count("parseJson") == 1
+    assert capsys.readouterr().out.count("from_json(StructField(BusPositions") == 1

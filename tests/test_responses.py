@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadlag.functions.clock import TimeWindow
 from roadlag.functions.text import line_text
@@ -42,6 +43,7 @@ def test_unusable_answers_are_named_and_yield_nothing(spark):
         spark,
         cut=json.dumps(good)[:-1],
         trailing=json.dumps(good) + "x",
+        continued=json.dumps(good) + ',"x":1',
         listed=[good],
         edgeless={**good, "edges": {}},
         shapeless={**good, "shape": 5},
@@ -49,6 +51,7 @@ def test_unusable_answers_are_named_and_yield_nothing(spark):
         good=good,
     )
     assert rows_of(answers, "shape_id", "problem", "n_edges") == [
+        ("continued", "not JSON", 0),
         ("cut", "not JSON", 0),
         ("edgeless", "no edges", 0),
         ("good", None, 1),
@@ -63,6 +66,22 @@ def test_unusable_answers_are_named_and_yield_nothing(spark):
     ]
 
 
+def test_neither_repeated_keys_nor_the_size_of_the_body_change_an_answer(spark):
+    members = json.dumps(answer(VERTICES, (1, 0, 1), ("2", 1.0, 4), ("x", 0, 0)))[1:]
+    padding = f"""repeat('"{'x' * 1021}",', int(id) * 138000)"""
+    body = F.concat(F.expr(f"""'{{"note": 1, "note": [' || {padding} || '0], '"""), F.lit(members))
+    saved = spark.range(2).selectExpr("string(id) AS shape_id", "'edges' AS kind", "0 AS chunk_num", "id")
+    edges = responses.edge_answers(saved.withColumn("body", body))
+    assert rows_of(edges, "n_edges", "edges.way_id", "edges.begin_shape_index") == [(3, [1, 2, None], [0, 1, 0])] * 2
+
+
+def test_an_empty_response_file_is_reported(spark, tmp_path):
+    (tmp_path / "edges").mkdir()
+    (tmp_path / "edges" / "lost.json").touch()
+    answers = responses.edge_answers(responses.read_response_files(spark, str(tmp_path)))
+    assert rows_of(answers, "shape_id", "problem") == [("lost", "not JSON")]
+
+
 def test_edge_lines_are_clipped_and_empty_edges_keep_their_number_free(warehouse_of):
     body = answer(VERTICES, (1, -5, 1), (2, None, 2), (3, 3, 2), (4, 5, 9), (5, 2, 2), (6, 3, 10**18), (7, -3, -1))
     for item, names in zip(body["edges"], [["A", "B"], [], [], [], [], ["C"]]):

@@ -104,6 +104,23 @@ def test_damaged_extracts_in_a_folder_are_listed_and_not_loaded(spark, warehouse
     }
 
 
+def test_files_are_read_by_ranges_of_records_and_damage_in_any_range_voids_the_extract(spark, tmp_path):
+    sound = extract("", [{"osm_id": n, "lines": [STREET]} for n in range(25)])
+    # The last record's shape type is overwritten for the test.
+    last_record = 2 * int.from_bytes(sound["shx"][-8:-4]) + 8
+    damaged = {**sound, "shp": sound["shp"][:last_record] + b"\5" + sound["shp"][last_record + 1 :]}
+    for name, parts in (("a b%", sound), ("damaged", damaged)):
+        for suffix in ("shp", "shx", "dbf"):
+            (tmp_path / f"{name}.{suffix}").write_bytes(parts[suffix])
+    ranges = shapefile.read_extract_files(spark, str(tmp_path), records=10)
+    assert ranges.count() == 6 and "binary" not in dict(ranges.dtypes).values()
+    blocks = shapefile.extract_blocks(ranges, size=4)
+    assert rows_of(shapefile.damaged_extracts(blocks)) == [("damaged", "not a PolyLine shapefile")]
+    assert rows_of(shapefile.road_records(blocks), "extract_id", "record_num", "way_id", lines_text("the_geom")) == [
+        ("a b%", n + 1, n, text_of([STREET])) for n in range(25)
+    ]
+
+
 def test_the_newest_drawn_record_wins_and_a_stopped_merge_changes_nothing(spark, warehouse_of, stopped_before):
     warehouse = warehouse_of(
         roads=[road(1, STREET, name="Old", type="track"), road(2, name="Kept"), road(2, name="Kept")],
