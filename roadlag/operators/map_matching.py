@@ -2,11 +2,13 @@
 
 Spark cuts the traces into overlapping pieces, finds every point's candidate segments and every
 piece's corridor of roads by grid joins, and afterwards merges the chosen segments into edges. Only
-the choice of the path within one piece runs in Python (see `path_choice`).
+the choice of the path within one piece runs in Python (see `path_choice`). Pieces are spliced only
+where both chose the same road; a trace whose pieces disagree is matched again in longer ones.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,28 +23,35 @@ from roadlag.operators.path_choice import Candidate, Link, Move, choose_path
 from roadlag.operators.roads import SEARCH_RADIUS, distinct_roads
 from roadlag.operators.routing import exits_of, junctions, road_links
 from roadlag.operators.skew import cogroup, lookup, spread
-from roadlag.operators.snapping import index_edges
 from roadlag.schemas import ddl
+from roadlag.storage.paths import materialize
 
 TRACK_KEY = ["run_id", "started_at", "reason"]
+MIN_DETOUR_REPORTS = 3
 
 _CELL_DEGREES = 0.0015
 _SEGMENT_KEY = ["way_id", "line_num", "point_num"]
 
+# A segment is at most so many times as long on the ellipsoid as on the flat map.
+_FLAT_MARGIN = 1.002
+
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """Distances in metres, and the size of a piece of trace in points."""
+    """Distances in metres, and the size of a piece of trace in points.
+
+    With `longest_path`, a factor and metres, a path is at most so many times as long as its trace plus so much.
+    """
 
     noise: float = 4.0
     search_radius: float = 50.0
     corridor_margin: float = 50.0
-    longest_leg: float = 3000.0
     piece_points: int = 1000
     overlap_points: int = 30
+    longest_path: tuple[float, float] | None = None
 
 
-SHAPE_SETTINGS = MatchSettings()
+SHAPE_SETTINGS = MatchSettings(longest_path=(1.1, 400.0))
 TRACK_SETTINGS = MatchSettings(noise=8.0, corridor_margin=100.0)
 
 
@@ -50,19 +59,23 @@ def match_traces(points: DataFrame, roads: DataFrame, trace: Sequence[str], sett
     """Match points (the `trace` columns, seq from 0, lon, lat) to the roads.
 
     Returns the moves of every trace with their edge_seq_num, for `path_edges` and `placed_points`.
-    An edge ends where the path leaves its line, turns back, or meets another way.
+    An edge ends where the path leaves its line, turns back, or meets another way. Points with no road
+    near them are set aside, and the path joins the others however far apart they are.
     """
-    piece = [*trace, "piece"]
-    pieces = _pieces(points, trace, settings)
     links = road_links(roads).selectExpr("*", f"{_flat_metres(spatial.SEGMENT_START, spatial.SEGMENT_END)} AS metres")
-    corridors = _corridors(pieces, links, piece, settings)
-    move_columns = {**dict(corridors.dtypes), "move": "int", "is_forward": "boolean", "seq": "int", "along": "double"}
-    moves = (
-        cogroup(_candidates(pieces, links, piece, settings), corridors, piece)
-        .applyInArrow(_match_piece, ddl(move_columns))
-        .where(f"seq div {settings.piece_points} = piece")
-    )
-    return _with_edge_numbers(moves, roads, trace)
+    waiting, rounds = materialize(_near_roads(points, links, trace, settings), "candidates"), []
+    while True:
+        moves = materialize(_match_pieces(waiting, links, trace, settings), "moves")
+        owned = moves.where(f"step div {settings.piece_points} = piece")
+        torn = _torn_traces(moves, trace, settings)
+        if moves.where("piece > 0").isEmpty() or torn.isEmpty():
+            rounds.append(owned)
+            break
+        rounds.append(owned.join(torn, list(trace), "left_anti"))
+        waiting = waiting.join(torn, list(trace), "left_semi")
+        settings = replace(settings, piece_points=4 * settings.piece_points, overlap_points=settings.piece_points)
+    moves = _with_edge_numbers(reduce(DataFrame.unionByName, rounds).drop("step"), roads, trace)
+    return _within_length(moves, points, trace, *settings.longest_path) if settings.longest_path else moves
 
 
 def path_edges(moves: DataFrame, trace: Sequence[str]) -> DataFrame:
@@ -155,7 +168,9 @@ def placed_points(points: DataFrame, moves: DataFrame, trace: Sequence[str]) ->
     )
 
 
-def stray_tracks(reports: DataFrame, trips: DataFrame, edges: DataFrame, min_reports: int = 3) -> DataFrame:
+def stray_tracks(
+    reports: DataFrame, trips: DataFrame, edges: DataFrame, min_reports: int = MIN_DETOUR_REPORTS
+) -> DataFrame:
     """The points of the tracks that stored edges cannot explain, keyed by `TRACK_KEY`, with their datetime.
 
     The reason is 'no_shape' for the whole track of a run whose trip has no matched shape, and 'detour'
@@ -165,7 +180,8 @@ def stray_tracks(reports: DataFrame, trips: DataFrame, edges: DataFrame, min_rep
     shapes = lookup(trip_assignments(trips), edges.select("shape_id").distinct(), ["shape_id"]).drop("route_id")
     fixes = reports.where(has_fix()).select("run_id", "datetime", "scheduled_trip_id", "lon", "lat")
     planned = lookup(fixes, shapes, ["scheduled_trip_id"], "left")
-    strays = spatial.far_from_lines(planned, index_edges(edges), SEARCH_RADIUS, ["shape_id"]).selectExpr(
+    index = spatial.index_lines(edges.select("shape_id", "the_geom"), "the_geom", SEARCH_RADIUS)
+    strays = spatial.far_from_lines(planned, index, SEARCH_RADIUS, ["shape_id"]).selectExpr(
         "run_id", "datetime", "if(shape_id IS NULL, 'no_shape', 'detour') AS cause"
     )
     along, spell = "OVER (PARTITION BY run_id ORDER BY datetime)", "PARTITION BY run_id, spell"
@@ -194,36 +210,55 @@ def _flat_metres(start: tuple[str, str], end: tuple[str, str]) -> str:
     return f"sqrt(pow(({end[0]} - {start[0]}) * {east}, 2) + pow(({end[1]} - {start[1]}) * {north}, 2))"
 
 
-def _pieces(points: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
-    """Give each point its leg from the one before, and repeat it for every piece that owns or overlaps it.
+def _near_roads(points: DataFrame, links: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
+    """The points that have roads within the search radius, numbered by `step`, with the leg from the one before.
 
-    A leap of more than the longest leg is not driven: it has no length, so the path may simply break there.
+    Their `options` are the places on those roads, with the penalty for the offset.
     """
+    share = segment_fraction(spatial.HERE, spatial.SEGMENT_START, spatial.SEGMENT_END, spatial.LOCAL_SCALE)
+    option = f"struct({', '.join(_SEGMENT_KEY)}, along, away * away / {real(settings.noise)} AS penalty)"
     along = f"OVER (PARTITION BY {', '.join(trace)} ORDER BY seq)"
-    first = f"greatest(seq - {settings.overlap_points}, 0) div {settings.piece_points}"
-    last = f"(seq + {settings.overlap_points}) div {settings.piece_points}"
-    is_leg = f"metres <= {real(settings.longest_leg)}"
     return (
-        points.selectExpr(*trace, "seq", "lon", "lat", f"lag(struct(lon, lat)) {along} AS previous")
-        .selectExpr("*", f"{_flat_metres(spatial.HERE, ('previous.lon', 'previous.lat'))} AS metres")
+        spatial.with_cell(spatial.with_local_scale(points.select(*trace, "seq", *spatial.HERE)), _CELL_DEGREES)
+        .join(spatial.cover_segments(links, _CELL_DEGREES, settings.search_radius).hint("merge"), spatial.CELL)
+        .selectExpr("*", f"{share} * metres AS along", f"{spatial.METRIC_DISTANCE} AS away")
+        .where(f"away <= {real(settings.search_radius)}")
+        .selectExpr(*trace, "seq", *spatial.HERE, f"{option} AS option")
+        .transform(spread, *trace)
+        .groupBy(*trace, "seq", *spatial.HERE)
+        .agg(*exprs("collect_list(option) AS options"))
         .selectExpr(
-            "* EXCEPT (previous, metres)",
-            f"if({is_leg}, previous, struct(lon, lat)) AS previous",
-            f"if({is_leg}, metres, 0) AS gap",
-            f"explode(sequence({first}, {last})) AS piece",
+            "*",
+            f"row_number() {along} - 1 AS step",
+            f"coalesce(lag(struct(lon, lat)) {along}, struct(lon, lat)) AS previous",
         )
+        .selectExpr("*", f"{_flat_metres(spatial.HERE, ('previous.lon', 'previous.lat'))} AS gap")
     )
 
 
-def _candidates(pieces: DataFrame, links: DataFrame, piece: Sequence[str], settings: MatchSettings) -> DataFrame:
-    """Every place on a road within the search radius of a point, with the penalty for its offset."""
-    share = segment_fraction(spatial.HERE, spatial.SEGMENT_START, spatial.SEGMENT_END, spatial.LOCAL_SCALE)
+def _match_pieces(points: DataFrame, links: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
+    """The moves of each piece, those in its overlaps included."""
+    first = f"greatest(step - {settings.overlap_points}, 0) div {settings.piece_points}"
+    last = f"(step + {settings.overlap_points}) div {settings.piece_points}"
+    piece, pieces = [*trace, "piece"], points.selectExpr("*", f"explode(sequence({first}, {last})) AS piece")
+    corridors = _corridors(pieces, links, piece, settings)
+    moves = f"{ddl(dict(corridors.dtypes))}, move int, is_forward boolean, step int, seq int, along double"
+    candidates = pieces.selectExpr(*piece, "step", "seq", "gap", "inline(options)")
+    return cogroup(candidates, corridors, piece).applyInArrow(_match_piece, moves)
+
+
+def _torn_traces(moves: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
+    """The traces in which two pieces place the points next to their seam differently."""
+    size, place = settings.piece_points, f"struct(step, {', '.join(_SEGMENT_KEY)}, is_forward)"
     return (
-        spatial.with_cell(spatial.with_local_scale(pieces), _CELL_DEGREES)
-        .join(spatial.cover_segments(links, _CELL_DEGREES, settings.search_radius).hint("merge"), spatial.CELL)
-        .selectExpr("*", f"{share} * metres AS along", f"{spatial.METRIC_DISTANCE} AS away")
-        .where(f"away <= {real(settings.search_radius)}")
-        .selectExpr(*piece, "seq", "gap", *_SEGMENT_KEY, "along", f"away * away / {real(settings.noise)} AS penalty")
+        moves.where("along IS NOT NULL")
+        .selectExpr("*", f"explode(array(piece * {size}, (piece + 1) * {size})) AS seam")
+        .groupBy(*trace, "seam", "piece")
+        .agg(*exprs(f"array(max(if(step < seam, {place}, NULL)), min(if(step < seam, NULL, {place}))) AS crossing"))
+        .groupBy(*trace, "seam")
+        .agg(*exprs("min(crossing) != max(crossing) AND count(crossing[1]) > 0 AS is_torn"))
+        .where("is_torn")
+        .select(*trace)
     )
 
 
@@ -252,17 +287,19 @@ def _match_piece(candidates: pa.Table, corridor: pa.Table) -> pa.Table:
 
     numbers = {key: number for number, key in enumerate(rows(corridor, *_SEGMENT_KEY))}
     options = sorted(
-        Candidate(seq, gap, numbers[tuple(key)], along, penalty)
-        for seq, gap, along, penalty, *key in rows(candidates, "seq", "gap", "along", "penalty", *_SEGMENT_KEY)
+        Candidate(step, gap, numbers[tuple(key)], along, penalty)
+        for step, gap, along, penalty, *key in rows(candidates, "step", "gap", "along", "penalty", *_SEGMENT_KEY)
     )
     links = [Link(*link) for link in rows(corridor, *Link._fields)]
     path = list(choose_path(options, links, exits_of(corridor)))
+    seq_of = dict(rows(candidates, "step", "seq"))
     columns = Move(*zip(*path)) if path else Move((), (), (), ())
     return (
         corridor.take(pa.array(columns.segment, pa.int32()))
         .append_column("move", pa.array(range(len(path)), pa.int32()))
         .append_column("is_forward", pa.array(columns.is_forward, pa.bool_()))
-        .append_column("seq", pa.array(columns.seq, pa.int32()))
+        .append_column("step", pa.array(columns.seq, pa.int32()))
+        .append_column("seq", pa.array([seq_of[step] for step in columns.seq], pa.int32()))
         .append_column("along", pa.array(columns.along, pa.float64()))
     )
 
@@ -286,3 +323,28 @@ def _with_edge_numbers(moves: DataFrame, roads: DataFrame, trace: Sequence[str])
         .where("edge_seq_num >= 0")
         .drop("node", "from_node", "to_node", "is_junction", "opens_edge")
     )
+
+
+def _within_length(moves: DataFrame, points: DataFrame, trace: Sequence[str], factor: float, slack: float) -> DataFrame:
+    """Drop the edges with the most metres per point from each path that is too long, and renumber the rest.
+
+    Edges run from vertex to vertex, so a short trace on a long segment would otherwise claim all of it.
+    """
+    of_trace = f"PARTITION BY {', '.join(trace)}"
+    legs = points.selectExpr("*", f"lag(struct(lon, lat)) OVER ({of_trace} ORDER BY seq) AS previous")
+    allowances = (
+        with_geodesic_metres(legs, ("previous.lon", "previous.lat"), spatial.HERE, "leg")
+        .groupBy(*trace)
+        .agg(*exprs(f"{real(factor)} * coalesce(sum(leg), 0) + {real(slack)} AS allowance"))
+    )
+    of_edge, driven = f"OVER ({of_trace}, edge_seq_num)", "if(along IS NULL, metres, 0)"
+    return (
+        moves.join(allowances, list(trace))
+        .selectExpr("*", f"sum({driven}) {of_edge} / (count(along) {of_edge} + 1) AS stretch")
+        .selectExpr("*", f"sum({driven}) OVER ({of_trace} ORDER BY stretch, edge_seq_num) AS so_far")
+        .where(f"so_far * {real(_FLAT_MARGIN)} <= allowance")
+        .selectExpr(
+            "* EXCEPT (edge_seq_num, allowance, stretch, so_far)",
+            f"bigint(dense_rank() OVER ({of_trace} ORDER BY edge_seq_num)) - 1 AS edge_seq_num",
+        )
+    )
