@@ -88,7 +88,7 @@ def change_revisions(snapped: DataFrame, is_new: str) -> DataFrame:
 
 def net_tally(tallies: DataFrame) -> DataFrame:
     """Add up tallies and their revisions. Unlike a maximum, a tally can forget a withdrawn change."""
-    return tallies.groupBy(*EDGE_KEY, "deviation_change").agg(F.expr("sum(n_runs) AS n_runs")).where("n_runs > 0")
+    return tallies.groupBy(*EDGE_KEY, "deviation_change").agg(F.expr("sum(n_runs) AS n_runs")).where("n_runs != 0")
 
 
 def edge_figures(tally: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def ingest_position_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_poll_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries pulled, new and stale in each poll."""
-    return _replayed(ingest.stream_poll_stats, spark, data_dir)
+    return _replayed(ingest.stream_poll_stats, spark, data_dir).drop("is_late")
 
 
 def stream_new_reports(spark: SparkSession, data_dir: str) -> DataFrame:

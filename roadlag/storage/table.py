@@ -1,216 +1,155 @@
 """Folders of files that change all at once or not at all.
 
 Spark's own `overwrite` removes the old files before the new ones exist, and its `append` can stop
-half done. So every write here goes to a new sub-folder, and becomes visible when a small version
-file that lists the table's current folders appears. Nothing is ever changed in place or removed.
-A table takes one writer at a time and any number of readers.
+half done. So every write here goes to a new sub-folder, and becomes visible when a small, numbered
+commit marker that lists the table's current folders appears. Nothing is ever changed in place or
+removed. A table takes one writer at a time and any number of readers.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
-from datetime import date
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from roadlag.functions.clock import floor_time
 from roadlag.operators.skew import without_keys
-from roadlag.schemas import Columns, ddl
+from roadlag.schemas import Columns
+from roadlag.storage.layout import Layout, Parts
 from roadlag.storage.paths import SharedPath
 
 # A writer's name and its current piece of work. A write that repeats the last receipt is skipped.
 Receipt = tuple[str, str]
-Days = Collection[date] | None
-
-# Folders of rows, each with the one day that it holds, if the table is split by day.
-_Parts = Mapping[str, str | None]
-
-_CLUSTER_SECONDS = 600
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Layout:
-    """How a table lies on disk.
-
-    `day_of` names a time column whose calendar day splits the files, so that readers can skip days.
-    `folder_per` names a column whose every value gets its own sub-folder. `file_name` is for exports
-    whose rows come in one partition, and names their only file.
-    """
-
-    format: str = "parquet"
-    write_options: Mapping[str, object] = field(default_factory=dict)
-    read_options: Mapping[str, object] = field(default_factory=dict)
-    day_of: str | None = None
-    folder_per: str | None = None
-    file_name: str | None = None
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    columns: Columns | None
+class _Commit:
+    columns: Columns | None = None
     seed: str | None = None
-    parts: _Parts = field(default_factory=dict)
+    parts: Parts = field(default_factory=dict)
     receipts: Mapping[str, dict] = field(default_factory=dict)
+    number: int = 0
 
-    @property
-    def exists(self) -> bool:
-        return bool(self.number or self.seed)
-
-    def split(self, days: Days) -> tuple[_Parts, _Parts]:
-        """The parts that may hold `days`, and the others."""
-        wanted = set(self.parts.values()) if days is None else {None, *map(str, days)}
-        inside = {part: day for part, day in self.parts.items() if day in wanted}
-        return inside, {part: day for part, day in self.parts.items() if part not in inside}
+    def parts_of(self, only: Collection | None) -> Parts:
+        wanted = set(self.parts.values()) if only is None else {None, *map(str, only)}
+        return {part: value for part, value in self.parts.items() if value in wanted}
 
 
 class Table:
     """A table in `folder`. Until it is first written, it has the rows of `<folder>.parquet`, or else of `origin`.
 
-    Neither is ever copied or changed. The Parquet seed may be partitioned by `day`. With declared
-    `columns`, written rows are cast to them, and columns that rows or files lack are null.
+    Neither is ever copied or changed. With declared `columns`, written rows are cast to them, and
+    columns that rows or files lack are null.
     """
 
     def __init__(
-        self,
-        folder: SharedPath,
-        layout: Layout | None = None,
-        columns: Columns | None = None,
-        origin: "Table | None" = None,
+        self, folder: SharedPath, layout: Layout, columns: Columns | None = None, origin: "Table | None" = None
     ):
-        self.folder = folder
-        self._spark = folder.spark
-        self._layout = layout or Layout()
-        self._columns = columns
-        self._origin = origin
+        self.folder, self.layout = folder, layout
+        self._columns, self._origin = columns, origin
+        self._last_seen = _Commit()
 
     def exists(self) -> bool:
         """Whether the table was ever written or has something to start from."""
-        return self._current().exists
+        return self._current().columns is not None
 
-    def read(self, days: Days = None) -> DataFrame:
-        """The current rows. With `days`, skips the files that hold only other days."""
-        version = self._current()
-        if not version.exists:
+    def read(self, only: Collection | None = None, slots: Collection[int] | None = None) -> DataFrame:
+        """The current rows, skipping files that hold none of the days or keys in `only`, or of the time `slots`."""
+        commit = self._current()
+        if commit.columns is None:
             raise FileNotFoundError(f"no table at {(self._origin or self).folder}")
-        return self._load(version.columns, version.split(days)[0], version.seed, days)
+        return self._load(commit, commit.parts_of(only), commit.seed, only, slots)
 
     def read_or_empty(self) -> DataFrame:
         """As `read`, but a missing table has its declared columns and no rows."""
-        version = self._current()
-        return self._load(version.columns, version.parts, version.seed)
-
-    def read_apart(self, days: Days = None) -> tuple[DataFrame | None, DataFrame]:
-        """As `read_or_empty`, in two: the rows that still come from a Parquet seed, if any, and the rest."""
-        version = self._current()
-        seeded = self._load(version.columns, (), version.seed, days) if version.seed else None
-        return seeded, self._load(version.columns, version.split(days)[0])
-
-    def stored_days(self) -> set[date]:
-        """The days that have files of their own."""
-        return {date.fromisoformat(day) for day in self._current().parts.values() if day}
-
-    def days_of(self, rows: DataFrame) -> Days:
-        """The days of this table that `rows` fall on; None, for all, while there are no days to tell apart."""
-        version = self._current()
-        if not self._layout.day_of or (not version.seed and len(set(version.parts.values())) <= 1):
-            return None
-        return rows.selectExpr(f"collect_set(date({self._layout.day_of}))").first()[0]
+        commit = self._current()
+        return self._load(commit, commit.parts, commit.seed)
+
+    def read_apart(self, only: Collection, slots: Collection[int]) -> tuple[DataFrame | None, DataFrame]:
+        """As `read`, in two: the rows that still come from a Parquet seed, if any, and the rest."""
+        commit = self._current()
+        seeded = self._load(commit, (), commit.seed, only) if commit.seed else None
+        return seeded, self._load(commit, commit.parts_of(only), None, only, slots)
+
+    def holds(self, receipt: Receipt) -> bool:
+        """Whether this is the writer's last published piece of work."""
+        return self._current().receipts.get(receipt[0], {}).get("work") == receipt[1]
 
     def append(self, rows: DataFrame, once: Receipt | None = None) -> DataFrame:
         """Add `rows`, and return them as stored."""
-        version = self._current()
-        return self._publish(version, rows, "added", version.parts, version.seed, once)
+        return self._publish(self._current(), rows, "added", once)
 
     def replace(self, rows: DataFrame, once: Receipt | None = None) -> DataFrame:
         """Make `rows`, which may derive from this table, its whole content, and return them as stored."""
-        return self._publish(self._current(), self._clustered(rows), "rows", {}, once=once)
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days = None, once: Receipt | None = None) -> None:
-        """Replace the rows of `read(days)` by what `change` makes of them. Other days' files stay as they are."""
-        version = self._current()
-        touched, kept = version.split(days)
-        rows = change(self._load(version.columns, touched, version.seed))
-        self._publish(version, self._clustered(rows), "rows", kept, once=once)
+        return self._publish(replace(self._current(), seed=None, parts={}), self.layout.clustered(rows), "rows", once)
 
     def merge(
-        self,
-        rows: DataFrame,
-        keys: list[str],
-        outdated: DataFrame | None = None,
-        days: Days = None,
-        once: Receipt | None = None,
+        self, rows: DataFrame, keys: list[str], outdated: DataFrame | None = None, only: Collection | None = None
     ) -> None:
-        """Drop the stored rows on `days` that have the keys of `outdated` (by default, of `rows`), and add `rows`."""
-        if not self.exists():
-            self.replace(rows, once)
-            return
-        outdated = rows if outdated is None else outdated
-        self.rewrite(lambda stored: without_keys(stored, outdated, keys).unionByName(self._conform(rows)), days, once)
-
-    def compact(self, appends: int = 24) -> None:
-        """Fold the folders that appends left into one, once there are `appends` of them."""
-        version = self._current()
-        loose = [part for part in version.parts if part.startswith("added")]
-        if len({part.partition("/")[0] for part in loose}) >= appends:
-            kept = {part: day for part, day in version.parts.items() if part not in loose}
-            self._publish(version, self._load(version.columns, loose).hint("rebalance"), "rows", kept, version.seed)
+        """Drop the stored rows that have the keys of `outdated` (by default, of `rows`), and add `rows`.
+
+        With `only`, the files of other days or keys are left as they are.
+        """
+        commit, outdated = self._current(), rows if outdated is None else outdated
+        touched = commit.parts_of(only)
+        if touched or commit.seed:
+            stored = self._load(commit, touched, commit.seed)
+            rows = without_keys(stored, outdated, keys).unionByName(self._conform(rows))
+        self._publish(replace(_without(commit, touched), seed=None), self.layout.clustered(rows), "rows")
+
+    def compact(self, appends: int = 24, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once there are `appends` appended folders, `fold` them into one; and likewise so many folded ones."""
+        tier = "added"
+        while True:
+            commit = self._current()
+            loose = [part for part in commit.parts if part.startswith(f"{tier}-")]
+            if len({part.partition("/")[0] for part in loose}) < appends:
+                return
+            tier += "_"
+            self._publish(_without(commit, loose), self.layout.packed(fold(self._load(commit, loose))), tier)
 
     def paths(self) -> list[str]:
         """The files and folders that hold the current rows, for readers outside this library."""
-        version = self._current()
-        return [*filter(None, [version.seed]), *(_locate(part, self.folder) for part in version.parts)]
+        commit = self._current()
+        return [*filter(None, [commit.seed]), *(_locate(part, self.folder) for part in commit.parts)]
 
     def unused_paths(self) -> list[str]:
-        """The folders of earlier versions and of stopped writes, for the site's retention policy."""
-        used = {part.partition("/")[0] for part in self._current().parts}
+        """The folders that neither a reader nor a restarted writer needs, for the site's retention policy."""
+        commit = self._current()
+        parts = [*commit.parts, *(part for receipt in commit.receipts.values() for part in receipt["parts"])]
+        used = {part.partition("/")[0] for part in parts}
         return [str(self.folder / name) for name in self.folder.names("[!_]*") if name not in used]
 
     def fingerprint(self) -> str:
-        """A text that changes whenever the table does."""
-        version = self._current()
-        seed_time = SharedPath(self._spark, version.seed).modified_at() if version.seed else None
-        return f"{version.number}@{seed_time}"
-
-    def _current(self) -> _Version:
-        log, seed = self.folder / "_versions", SharedPath(self._spark, f"{self.folder}.parquet")
-        if newest := log.last_name("*.json"):
-            return _Version(**json.loads((log / newest).read_text()))
-        if self._columns and seed.exists():
-            return _Version(0, self._columns, seed.absolute())
-        if self._origin is None:
-            return _Version(0, self._columns)
-        shared = self._origin._current()
-        parts = {_locate(part, self._origin.folder.absolute()): day for part, day in shared.parts.items()}
-        return _Version(shared.number, shared.columns, shared.seed, parts)
-
-    def _load(self, columns: Columns, parts: Collection[str], seed: str | None = None, days: Days = None) -> DataFrame:
-        seeded = self._spark.read.schema(ddl(columns)).parquet(seed) if seed else None
-        if seed and self._layout.day_of and "day" in seeded.columns:
-            seeded = (seeded if days is None else seeded.where(seeded.day.isin(list(days)))).drop("day")
-        if not parts:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-            return seeded if seed else self._spark.range(0).selectExpr(*nulls).where("false")
-        written = self._spark.read.load(
-            [_locate(part, self.folder) for part in parts],
-            format=self._layout.format,
-            schema=ddl(columns),
-            recursiveFileLookup=True,
-            **self._layout.read_options,
-        )
-        return written.unionByName(seeded) if seed else written
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring close times together, or every task would write a small file for each of many days."""
-        moment = self._layout.day_of
-        if not moment:
-            return rows
-        slotted = rows.selectExpr("*", f"{floor_time(moment, _CLUSTER_SECONDS)} AS _slot")
-        return slotted.hint("rebalance", "_slot").drop("_slot")
+        """A text that changes whenever the table's files do."""
+        commit = self._current()
+        seed_time = commit.seed and SharedPath(self.folder.spark, commit.seed).modified_at()
+        return uuid.uuid5(uuid.NAMESPACE_URL, repr([commit.seed, seed_time, *commit.parts])).hex
+
+    def _current(self) -> _Commit:
+        # Markers are numbered without gaps, so probing in doubling steps finds the last without a listing.
+        number, step = self._last_seen.number, 1
+        while step:
+            number, step = (number + step, 2 * step) if self._marker(number + step).exists() else (number, step // 2)
+        if number > self._last_seen.number:
+            self._last_seen = _Commit(**json.loads(self._marker(number).read_text()))
+        if number:
+            return self._last_seen
+        if self._columns and (seed := SharedPath(self.folder.spark, f"{self.folder}.parquet")).exists():
+            return _Commit(self._columns, seed.absolute())
+        shared = self._origin._current() if self._origin else _Commit()
+        parts = {_locate(part, self._origin.folder.absolute()): value for part, value in shared.parts.items()}
+        return _Commit(shared.columns, shared.seed, parts)
+
+    def _marker(self, number: int) -> SharedPath:
+        return self.folder / "_versions" / f"{number:09d}.json"
+
+    def _load(self, commit: _Commit, parts: Collection[str], *selection: object) -> DataFrame:
+        paths = [_locate(part, self.folder) for part in parts]
+        return self.layout.load(self.folder.spark, commit.columns or self._columns, paths, *selection)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self._columns is None:
@@ -220,44 +159,22 @@ class Table:
             *(f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self._columns.items())
         )
 
-    def _publish(
-        self,
-        version: _Version,
-        rows: DataFrame,
-        prefix: str,
-        kept: _Parts,
-        seed: str | None = None,
-        once: Receipt | None = None,
-    ) -> DataFrame:
-        receipts = dict(version.receipts)
-        if once and receipts.get(once[0], {}).get("work") == once[1]:
+    def _publish(self, base: _Commit, rows: DataFrame, prefix: str, once: Receipt | None = None) -> DataFrame:
+        if once and self.holds(once):
             _log.info("%s already has the rows of %s %s", self.folder, *once)
-            return self._load(version.columns, receipts[once[0]]["parts"])
-        rows = self._conform(rows)
-        number = version.number + 1
-        parts = self._write(rows, f"{prefix}-{number:09d}-{uuid.uuid4().hex[:8]}")
-        if once:
-            receipts[once[0]] = {"work": once[1], "parts": list(parts)}
-        published = _Version(number, dict(rows.dtypes), seed, {**kept, **parts}, receipts)
-        (self.folder / "_versions" / f"{number:09d}.json").create_text(json.dumps(asdict(published)))
+            return self._load(base, base.receipts[once[0]]["parts"])
+        rows, number = self._conform(rows), base.number + 1
+        parts = self.layout.save(rows, self.folder, f"{prefix}-{number:09d}-{uuid.uuid4().hex[:8]}")
+        receipts = {**base.receipts, once[0]: {"work": once[1], "parts": list(parts)}} if once else base.receipts
+        commit = _Commit(dict(rows.dtypes), base.seed, {**base.parts, **parts}, receipts, number)
+        self._marker(number).create_text(json.dumps(asdict(commit)))
+        self._last_seen = commit
         _log.info("published version %d of %s", number, self.folder)
-        return self._load(published.columns, parts)
-
-    def _write(self, rows: DataFrame, name: str) -> _Parts:
-        layout, target, split = self._layout, self.folder / name, None
-        if layout.day_of:
-            split = "day"
-            rows = rows.selectExpr("*", f"date({layout.day_of}) AS day")
-        elif layout.folder_per:
-            split = f"of_{layout.folder_per}"
-            rows = rows.selectExpr("*", f"{layout.folder_per} AS {split}")
-        rows.write.save(str(target), format=layout.format, partitionBy=split, **layout.write_options)
-        if layout.file_name:
-            (written,) = target.names("part-*")
-            (target / written).move_to(target / layout.file_name)
-        if layout.day_of:
-            return {f"{name}/{folder}": folder.removeprefix("day=") for folder in target.names("day=*")}
-        return {name: None}
+        return self._load(commit, parts)
+
+
+def _without(commit: _Commit, dropped: Collection[str]) -> _Commit:
+    return replace(commit, parts={part: value for part, value in commit.parts.items() if part not in dropped})
 
 
 def _locate(part: str, folder: SharedPath | str) -> str:

@@ -1,5 +1,6 @@
 """The named tables that jobs read and write."""
 
+import threading
 import uuid
 from dataclasses import replace
 
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions.clock import TimeWindow
 from roadlag.schemas import TABLES, Columns
+from roadlag.storage.layout import Layout
 from roadlag.storage.paths import SharedPath, scratch_folder
-from roadlag.storage.table import Layout, Table
+from roadlag.storage.table import Receipt, Table
 
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -25,6 +27,9 @@ TEXT_LINES = Layout("text")
 _LAYOUTS = {
     "bus_position": Layout(day_of="datetime"),
     "bus_position_match": Layout(day_of="datetime"),
+    "trip_run_vehicle": Layout(day_of="trip_start_time"),
+    # These hold nearly all of a schedule. The other nine tables have a few rows per route or service.
+    **{f"schedule_{name}": Layout(folder_per="bundle_id") for name in ("shapes", "stop_times", "stops", "trips")},
 }
 
 
@@ -40,18 +45,22 @@ class Warehouse:
     copied: appended rows lie on top of it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, source: str | None = None):
-        self.spark = spark
-        self.folder = SharedPath(spark, folder)
-        self._source_note = self.folder / "_source"
+    def __init__(self, spark: SparkSession, folder: str | None, source: str | None = None):
+        self.spark, self._folder, self._folder_lock = spark, folder, threading.Lock()
         if source is None and self._source_note.exists():
             source = self._source_note.read_text()
         self.source = Warehouse(spark, source) if source else None
 
     @classmethod
     def scratch(cls, spark: SparkSession, source: str) -> "Warehouse":
-        """A private warehouse over `source` that lasts as long as the application."""
-        return cls(spark, str(scratch_folder(spark, "warehouse")), source)
+        """A private warehouse over `source`. Only writing to it takes scratch space, until the application ends."""
+        return cls(spark, None, source)
+
+    @property
+    def folder(self) -> SharedPath:
+        with self._folder_lock:
+            self._folder = self._folder or str(scratch_folder(self.spark, "warehouse"))
+        return SharedPath(self.spark, self._folder)
 
     def remember_source(self) -> None:
         """Note the source in the folder, so that whoever opens the warehouse later need not name it."""
@@ -69,13 +78,20 @@ class Warehouse:
         """The table `name`. The stored tables of `roadlag.schemas` bring their own layout and columns."""
         return Table(
             self.folder / name,
-            layout or _LAYOUTS.get(name),
+            layout or _LAYOUTS.get(name, Layout()),
             columns or TABLES.get(name),
             self.source.table(name) if self.source and name in TABLES else None,
         )
 
     def read(self, name: str, window: TimeWindow | None = None) -> DataFrame:
         """The rows of a table, or those whose `datetime` lies in `window`."""
-        if window is None:
-            return self.table(name).read()
-        return self.table(name).read(window.days()).where(window.contains())
+        table = (self if self._folder else self.source).table(name)
+        return table.read() if window is None else table.read(window.days()).where(window.contains())
+
+    def state_of(self, *inputs: str) -> Receipt:
+        """The receipt under which a table that derives from these is written again only once they change."""
+        return "inputs", " ".join(self.table(name).fingerprint() for name in inputs)
+
+    @property
+    def _source_note(self) -> SharedPath:
+        return self.folder / "_source"

@@ -2,6 +2,7 @@
 
 Feeds repeat a report in poll after poll, sometimes changed and sometimes hours late. A watermark
 would either drop the late ones or forget the early ones, so a job remembers the reports it has seen
-in a table split by day, and each micro-batch consults only the days that it touches. Every write
-carries its batch number, so a batch that Spark runs again after a stop changes no table twice.
+in a table ordered by time, and each micro-batch consults only the ten-minute slots that it touches. It
+writes only what it changes, under its batch number, so a batch that Spark runs again after a stop changes
+no table twice.
 """

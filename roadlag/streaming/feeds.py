@@ -1,20 +1,29 @@
 """Where a streaming job gets its snapshots: a folder that a poller fills, or a replayed archive."""
 
+import math
 import threading
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlag.functions.clock import floor_time
-from roadlag.sources.feed import distinct_snapshots, read_snapshot_stream
+from roadlag.schemas import FEED_SNAPSHOTS, POLL_KEY, ddl
+from roadlag.sources.feed import distinct_snapshots, empty_snapshots, read_snapshot_stream
 from roadlag.storage.paths import SharedPath
 from roadlag.storage.table import Receipt, Table
 from roadlag.storage.warehouse import Warehouse
 
+Fold = Callable[[DataFrame], DataFrame]
+
+# How often a landing folder is searched for empty files.
+SWEEP_SECONDS = 300
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -24,13 +33,34 @@ class Batch:
     number: int
     receipt: Receipt
 
-    def append_to(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append_to(self, table: Table, rows: DataFrame, fold: Fold = lambda rows: rows) -> DataFrame:
         """Append `rows` with this batch's number in few files, once, and return them as stored."""
         stored = table.append(rows.selectExpr("*", f"{self.number}L AS batch").hint("rebalance"), self.receipt)
-        table.compact()
+        table.compact(fold=fold)
         return stored
 
 
+@dataclass(frozen=True)
+class LiveTable:
+    """A table to which each batch appends only its changes. `fold` turns any run of changes into their net effect."""
+
+    table: Table
+    fold: Fold
+
+    def change(self, batch: Batch, rows: DataFrame) -> DataFrame:
+        """Record the batch's changes, once, and return them as stored."""
+        return batch.append_to(self.table, rows, self.fold)
+
+    def settle(self) -> DataFrame:
+        """Fold the table at the end of a session, so that it reads as one row per key, and return it."""
+        return self.table.replace(self.fold(self.table.read())).drop("batch")
+
+
+def newest_per(*keys: str) -> Fold:
+    """The fold of a table of upserts."""
+    return lambda rows: rows.groupBy(*keys).agg(F.max_by(F.struct("*"), "batch").alias("row")).select("row.*")
+
+
 @dataclass(frozen=True)
 class Consumer:
     """A named streaming job: optional streaming operators (`prepare`), then a handler for each micro-batch."""
@@ -49,7 +79,7 @@ class Consumer:
     def consume(self, feed: "Feed") -> None:
         """Run until the feed ends. A job that never got a snapshot still creates its tables."""
         feed.deliver(self)
-        if not (self.folder / "checkpoint/commits").last_name("[0-9]*"):
+        if not (self.folder / "checkpoint/commits").names("*0"):
             nothing = self.warehouse.table("feed_snapshots").read_or_empty().limit(0)
             self._run_batch(self.prepare(nothing), -1)
 
@@ -101,18 +131,33 @@ class LiveFeed:
     def deliver(self, consumer: Consumer) -> None:
         spark = consumer.warehouse.spark
         snapshots = read_snapshot_stream(spark, self.folder, self.file_format, maxFilesPerTrigger=self.files_per_batch)
+        empties = consumer.folder / "empty"
+        empties.make_folder()
+        snapshots = snapshots.unionByName(read_snapshot_stream(spark, str(empties), "parquet"))
         if self.duration_minutes > 0:
+            deadline = time.monotonic() + 60 * self.duration_minutes
             query = consumer.start(snapshots, processingTime=f"{self.interval_seconds} seconds")
             try:
-                query.awaitTermination(self.duration_minutes * 60)
+                while query.isActive and (left := deadline - time.monotonic()) > 0:
+                    query.awaitTermination(min(left, SWEEP_SECONDS))
+                    self._note_empty_files(empties)
             finally:
                 consumer.stop(query)
+        self._note_empty_files(empties)
         consumer.start(snapshots, availableNow=True).awaitTermination()
 
+    def _note_empty_files(self, empties: SharedPath) -> None:
+        """Give each file of no bytes a row in a second stream, once, so that its poll is logged like any other."""
+        if self.file_format == "raw":
+            noted = empties.spark.read.schema(ddl(FEED_SNAPSHOTS)).parquet(str(empties))
+            new = empty_snapshots(empties.spark, self.folder).join(noted, POLL_KEY, "left_anti")
+            if not new.isEmpty():
+                new.write.parquet(str(empties), mode="append")
+
 
 @dataclass(frozen=True)
 class Replay:
-    """The distinct snapshots of an archive in poll order, with `step_minutes` of polls to a micro-batch.
+    """The distinct snapshots of an archive in poll order, with about `step_minutes` of polls to a micro-batch.
 
     Each step is a point to restart from. Replaying an archive again only repeats snapshots, which
     every job ignores.
@@ -122,12 +167,18 @@ class Replay:
     step_minutes: int = 15
 
     def deliver(self, consumer: Consumer) -> None:
-        replay = uuid.uuid4().hex
-        waiting, landed = consumer.folder / f"waiting-{replay}", consumer.folder / "landed"
+        waiting, landed = consumer.folder / f"waiting-{uuid.uuid4().hex}", consumer.folder / "landed"
         step = f"translate(string({floor_time('poll_ts', 60 * self.step_minutes)}), ' :-', '') AS step"
-        distinct_snapshots(self.archive).selectExpr("*", step).write.partitionBy("step").parquet(str(waiting))
+        ordered = distinct_snapshots(self.archive.repartitionByRange(*POLL_KEY[::-1]))
+        ordered.selectExpr("*", step).write.partitionBy("step").parquet(str(waiting))
+        steps = waiting.names("step=*")
+        files = [waiting / step / name for step in steps for name in (waiting / step).names("part-*")]
+
+        # Spark's file source takes files in the order of their times.
         landed.make_folder()
-        snapshots = read_snapshot_stream(consumer.warehouse.spark, str(landed), "parquet")
-        for name in waiting.names("step=*"):
-            (waiting / name).move_to(landed / f"{name.removeprefix('step=')}-{replay}")
-            consumer.start(snapshots, availableNow=True).awaitTermination()
+        for moment, file in enumerate(files, time.time_ns() // 10**6):
+            file.set_modified_at(moment)
+            file.move_to(landed / f"{moment}.parquet")
+        per_batch = math.ceil(len(files) / len(steps)) if steps else 1
+        snapshots = read_snapshot_stream(consumer.warehouse.spark, str(landed), "parquet", maxFilesPerTrigger=per_batch)
+        consumer.start(snapshots, availableNow=True).awaitTermination()

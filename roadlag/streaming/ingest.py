@@ -13,8 +13,8 @@ from roadlag.operators.skew import absent_from
 from roadlag.schemas import POLL_KEY, REPORT_KEY, RUN_KEY
 from roadlag.session import cached, concurrently
 from roadlag.sources.feed import distinct_snapshots, parse_snapshots
+from roadlag.storage.layout import Layout
 from roadlag.storage.paths import materialize
-from roadlag.storage.table import Layout
 from roadlag.storage.warehouse import Warehouse
 from roadlag.streaming.feeds import Batch, Consumer, Feed
 
@@ -55,14 +55,14 @@ def ingest_position_feed(warehouse: Warehouse, feed: Feed) -> DataFrame:
             )
 
     Consumer(warehouse, "ingest", handle).consume(feed)
-    _, written = warehouse.table("bus_position").read_apart()
-    return written.where("poll_ts IS NOT NULL")
+    return warehouse.read("bus_position").where("poll_ts IS NOT NULL")
 
 
 class _PollMonitor:
     """Logs one row per poll. Its memory is the last usable snapshot of each feed.
 
-    A snapshot that lands only after a newer one was logged is compared as if it were its feed's first.
+    A snapshot that lands only after a newer one was logged is_late. Its predecessor is no longer known,
+    so it is compared as if it were its feed's first.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -75,15 +75,18 @@ class _PollMonitor:
         """Parse the batch's distinct snapshots, except those that an earlier batch brought."""
         snapshots = distinct_snapshots(batch.rows)
         if self._log.exists():
-            earlier = self._log.read(self._log.days_of(batch.rows)).where(f"batch < {batch.number}")
+            earlier = self._log.read(*self._log.layout.times_of(batch.rows)).where(f"batch < {batch.number}")
             snapshots = snapshots.join(earlier, POLL_KEY, "left_anti")
         return parse_snapshots(snapshots)
 
     def log(self, sightings: DataFrame, batch: Batch) -> None:
         """Log the batch's polls. The memory moves on last, so a repeated batch compares as it did before."""
-        known = sightings.unionByName(self._memory.read()) if self._memory.exists() else sightings
+        remembered = self._memory.read() if self._memory.exists() else sightings.limit(0)
+        known = sightings.unionByName(remembered)
         stats = polls.poll_stats(known, self._seed).join(sightings.where(polls.IS_FIRST_ROW), POLL_KEY, "left_semi")
-        batch.append_to(self._log, stats)
+        newest = remembered.where(polls.IS_FIRST_ROW).selectExpr("feed_id", "poll_ts AS newest")
+        is_late = "is_usable AND (poll_ts < newest) IS TRUE AS is_late"
+        batch.append_to(self._log, stats.join(newest, "feed_id", "left").selectExpr("* EXCEPT (newest)", is_late))
         self._memory.replace(polls.last_usable_snapshots(known).hint("rebalance"), batch.receipt)
 
 
@@ -108,12 +111,12 @@ class _HistoryWriter:
             batch.append_to(self._history, new.selectExpr("*", f"{point('lon', 'lat')} AS the_geom"))
 
     def _stored_keys(self, reports: DataFrame) -> DataFrame:
-        """The history's keys on the reports' days.
+        """The history's keys around the times of the reports.
 
         The source of the history need not be split by day, so it is searched only when a day first comes up.
         """
-        days = self._history.days_of(reports)
-        source, written = self._history.read_apart(days)
+        days, slots = self._history.layout.times_of(reports)
+        source, written = self._history.read_apart(days, slots)
         keys = written.selectExpr(*REPORT_KEY)
         if source is None:
             return keys
@@ -123,12 +126,13 @@ class _HistoryWriter:
         return reduce(DataFrame.unionByName, {self._source_keys[day] for day in days}, keys)
 
     def _register(self, reports: DataFrame) -> DataFrame:
-        """Add the reports' unknown runs, under their id in the history if they have one, and return the registry."""
+        """Add the reports' unknown runs, under their id in the history if they have one; return all their runs."""
         registry = self._registry.read_or_empty()
-        runs = absent_from(reports.selectExpr(*RUN_KEY), registry, RUN_KEY).distinct()
+        recent = self._registry.read(*self._registry.layout.times_of(reports)) if self._registry.exists() else registry
+        runs = absent_from(reports.selectExpr(*RUN_KEY), recent, RUN_KEY).distinct()
+        if runs.isEmpty():
+            return recent
         new = assign_run_ids(runs.join(self._unregistered, RUN_KEY, "left"), registry.unionByName(self._unregistered))
-        if new.isEmpty():
-            return registry
         self._registry.append(new)
         self._registry.compact()
-        return registry.unionByName(new)
+        return recent.unionByName(new)

@@ -9,15 +9,15 @@ from roadlag.operators.activity import trip_assignments
 from roadlag.operators.edges import distinct_edges
 from roadlag.operators.polls import first_reports
 from roadlag.operators.runs import latest_positions
-from roadlag.operators.skew import absent_from, lookup, spread
+from roadlag.operators.skew import absent_from, lookup
 from roadlag.operators.snapping import index_edges, snap_to_edges
-from roadlag.operators.spatial import CELL
-from roadlag.schemas import REPORT, REPORT_KEY, RUN_KEY
+from roadlag.schemas import REPORT, REPORT_KEY
 from roadlag.session import cached
 from roadlag.sources.feed import parse_snapshots
-from roadlag.storage.table import Layout, Table
+from roadlag.storage.layout import Layout
+from roadlag.storage.table import Table
 from roadlag.storage.warehouse import Warehouse
-from roadlag.streaming.feeds import Batch, Consumer, Feed
+from roadlag.streaming.feeds import Batch, Consumer, Feed, LiveTable
 
 Enrichment = Callable[[DataFrame], DataFrame]
 
@@ -43,9 +43,10 @@ def stream_latest_positions(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Keep the newest report of each scheduled trip in `live_positions`, which starts from the history.
 
     The first copy of the newest report is a plain streaming aggregate, so this job needs no log:
-    Spark's state holds one report per trip.
+    Spark's state holds one report per trip, and a batch writes only the trips that it heard from.
     """
-    table = warehouse.table("live_positions")
+    table = warehouse.table("live_positions", columns={**REPORT, "source": "string", "batch": "bigint"})
+    positions = LiveTable(table, lambda rows: latest_positions(rows, ["source = 'feed'", "-batch"]))
     stored = warehouse.table("bus_position").read_or_empty().selectExpr(*REPORT, "'history' AS source")
     table.replace(latest_positions(stored), once=("history", "first start"))
 
@@ -56,16 +57,16 @@ def stream_latest_positions(warehouse: Warehouse, feed: Feed) -> DataFrame:
     def upsert(batch: Batch) -> None:
         # Spark commits its state only if the batch is read to the end, also when the write is skipped.
         with cached(batch.rows.selectExpr(*REPORT, "'feed' AS source")) as updates:
-            table.replace(latest_positions(table.read().unionByName(updates), ["source = 'feed'"]), batch.receipt)
+            positions.change(batch, updates)
 
     Consumer(warehouse, "latest_positions", upsert, prepare=newest_entries).consume(feed)
-    return table.read()
+    return positions.settle()
 
 
 def log_new_reports(log: Table, batch: Batch, enrich: Enrichment | None = None) -> DataFrame:
     """Append the batch's reports that `log` lacks, tagged with the batch number, and return them as stored."""
     with cached(first_reports(parse_snapshots(batch.rows))) as reports:
-        new = absent_from(reports, log.read(log.days_of(reports)), REPORT_KEY) if log.exists() else reports
+        new = absent_from(reports, log.read(*log.layout.times_of(reports)), REPORT_KEY) if log.exists() else reports
         return batch.append_to(log, enrich(new) if enrich else new)
 
 
@@ -73,17 +74,16 @@ def log_new_reports(log: Table, batch: Batch, enrich: Enrichment | None = None)
 def snapper(warehouse: Warehouse) -> Iterator[Enrichment]:
     """Index the timetable and the edges once, and yield the function that snaps reports with them.
 
-    The edges are kept in the order of the join, so a batch shuffles only itself.
+    A batch joins only with the shapes that its trips run on, so it shuffles no more of the index than those.
     """
-    place = ["shape_id", *CELL]
-    segments = index_edges(distinct_edges(warehouse.read("matched_ways")))
     with (
         cached(trip_assignments(warehouse.read("trips"))) as assignments,
-        cached(spread(segments, *place).sortWithinPartitions(*place)) as index,
+        cached(index_edges(distinct_edges(warehouse.read("matched_ways")))) as index,
     ):
 
         def snap(reports: DataFrame) -> DataFrame:
             located = reports.selectExpr(*REPORT_KEY, "deviation", "lon", "lat")
-            return snap_to_edges(lookup(located, assignments, ["scheduled_trip_id"], "left"), index, run=RUN_KEY)
+            planned = lookup(located, assignments, ["scheduled_trip_id"], "left")
+            return snap_to_edges(planned, index.join(planned.select("shape_id").distinct(), "shape_id", "left_semi"))
 
         yield snap

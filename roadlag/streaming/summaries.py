@@ -1,15 +1,18 @@
-"""Streams that keep summaries up to date. A late report revises the figures it belongs to."""
+"""Streams that keep summaries up to date. A late report revises the figures it belongs to.
 
-from datetime import timedelta
+While a job runs, its table gains a row for each figure that a batch changes. When it ends, only the
+current ones are left.
+"""
 
 from pyspark.sql import DataFrame
 
 from roadlag.operators import live
 from roadlag.operators.polls import IS_TIMELY
 from roadlag.operators.skew import with_keys
-from roadlag.storage.table import Layout
+from roadlag.schemas import EDGE_KEY
+from roadlag.storage.layout import Layout
 from roadlag.storage.warehouse import Warehouse
-from roadlag.streaming.feeds import Batch, Consumer, Feed
+from roadlag.streaming.feeds import Batch, Consumer, Feed, LiveTable, newest_per
 from roadlag.streaming.reports import BY_REPORT_DAY, log_new_reports, snapper
 
 _TALLY = {"shape_id": "string", "edge_seq_num": "int", "deviation_change": "double", "n_runs": "bigint"}
@@ -25,19 +28,20 @@ _SESSION = {
 def stream_edge_delays(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Keep the number, mean and maximum of the runs' changes on each edge in `live_edge_delays`."""
     log = warehouse.table("live_edge_delays_reports", Layout(day_of="trip_start_time"))
-    tallies = warehouse.table("live_edge_delays_tally", columns=_TALLY)
-    figures = warehouse.table("live_edge_delays")
+    tallies = LiveTable(warehouse.table("live_edge_delays_tally", columns=_TALLY), live.net_tally)
+    figures = LiveTable(warehouse.table("live_edge_delays"), newest_per(*EDGE_KEY))
 
     def handle(batch: Batch) -> None:
         new = log_new_reports(log, batch, snap)
-        visits = log.read(log.days_of(new)).join(new, live.VISIT_KEY, "left_semi")
-        revisions = live.change_revisions(visits, is_new=f"batch = {batch.number}")
-        tally = tallies.replace(live.net_tally(tallies.read_or_empty().unionByName(revisions)), batch.receipt)
-        figures.replace(live.edge_figures(tally), batch.receipt)
+        visits = log.read(*log.layout.times_of(new)).join(new, live.VISIT_KEY, "left_semi")
+        revised = tallies.change(batch, live.change_revisions(visits, is_new=f"batch = {batch.number}"))
+        tally = live.net_tally(tallies.table.read().join(revised, EDGE_KEY, "left_semi"))
+        # An edge whose only change was withdrawn gets a row without figures.
+        figures.change(batch, revised.select(*EDGE_KEY).distinct().join(live.edge_figures(tally), EDGE_KEY, "left"))
 
     with snapper(warehouse) as snap:
         Consumer(warehouse, "edge_delays", handle).consume(feed)
-    return figures.read()
+    return figures.settle().where("n_runs IS NOT NULL")
 
 
 def stream_route_delay_windows(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -46,16 +50,16 @@ def stream_route_delay_windows(warehouse: Warehouse, feed: Feed) -> DataFrame:
     Reports count if they were first seen within an hour of their own time.
     """
     log = warehouse.table("live_route_windows_reports", BY_REPORT_DAY)
-    windows = warehouse.table("live_route_windows", Layout(day_of="window_start"))
+    table = warehouse.table("live_route_windows", Layout(day_of="window_start"))
+    windows = LiveTable(table, newest_per(*live.WINDOW_KEY))
 
     def handle(batch: Batch) -> None:
         new = log_new_reports(log, batch, live.with_window_start).where(IS_TIMELY)
-        days = log.days_of(new)
-        affected = with_keys(log.read(days).where(IS_TIMELY), new, live.WINDOW_KEY)
-        windows.merge(live.route_delay_windows(affected), live.WINDOW_KEY, outdated=new, days=days, once=batch.receipt)
+        affected = with_keys(log.read(*log.layout.times_of(new)).where(IS_TIMELY), new, live.WINDOW_KEY)
+        windows.change(batch, live.route_delay_windows(affected))
 
     Consumer(warehouse, "route_delay_windows", handle).consume(feed)
-    return windows.read()
+    return windows.settle()
 
 
 def stream_vehicle_sessions(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -65,19 +69,11 @@ def stream_vehicle_sessions(warehouse: Warehouse, feed: Feed) -> DataFrame:
     table too, and a late report may start, extend or join sessions.
     """
     log = warehouse.table("live_vehicle_sessions_reports", BY_REPORT_DAY)
-    sessions = warehouse.table("live_vehicle_sessions", Layout(day_of="ended_at"), _SESSION)
+    table = warehouse.table("live_vehicle_sessions", Layout(day_of="ended_at"), _SESSION)
+    sessions = LiveTable(table, live.merge_sessions)
 
     def handle(batch: Batch) -> None:
-        new = log_new_reports(log, batch).where(IS_TIMELY)
-        earliest = new.selectExpr("min(datetime)").first()[0]
-        if earliest is None:
-            return
-        within_reach = (earliest - timedelta(seconds=live.SESSION_GAP_SECONDS)).date()
-        sessions.rewrite(
-            lambda stored: live.merge_sessions(stored.unionByName(live.report_spans(new))),
-            days=[day for day in sessions.stored_days() if day >= within_reach],
-            once=batch.receipt,
-        )
+        sessions.change(batch, live.report_spans(log_new_reports(log, batch).where(IS_TIMELY)))
 
     Consumer(warehouse, "vehicle_sessions", handle).consume(feed)
-    return sessions.read_or_empty().selectExpr("* EXCEPT (trips)", "bigint(size(trips)) AS n_trips")
+    return sessions.settle().selectExpr("* EXCEPT (trips)", "bigint(size(trips)) AS n_trips")

@@ -1,11 +1,14 @@
 """Tables change whole or not at all, and nothing that they were given is changed or removed."""
 
+import json
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from roadlag.functions.clock import TimeWindow
+from roadlag.queries.network import shape_routes
 from roadlag.storage.paths import SharedPath, materialize, scratch_folder
 from roadlag.storage.warehouse import CSV, Warehouse
 from tests.builders import frame, report
@@ -79,7 +82,7 @@ def test_reads_and_merges_touch_only_their_days(spark, warehouse_of):
 
     other_days = {path for path in table.paths() if "2017-12-14" not in path}
     change = _reports(spark, (5, 1))
-    table.merge(change, ["run_id"], outdated=_reports(spark, (2, 1)), days=table.days_of(change))
+    table.merge(change, ["run_id"], outdated=_reports(spark, (2, 1)), only=table.layout.times_of(change)[0])
     assert _runs(table) == [1, 3, 4, 5]
     assert other_days < set(table.paths())
 
@@ -105,6 +108,42 @@ def test_compaction_folds_appends_without_changing_rows(spark, warehouse_of):
     assert len(table.paths()) == 3
 
 
+def test_folded_folders_are_folded_again_and_a_restart_keeps_what_it_needs(spark, warehouse_of):
+    table = warehouse_of().table("numbers")
+    for number in range(8):
+        last = table.append(spark.range(number, number + 1), once=("stream", str(number)))
+        table.compact(appends=2)
+    assert len(table.paths()) == 1 and table.read().count() == 8
+    assert not any(unused in needed for unused in table.unused_paths() for needed in last.inputFiles())
+
+
+def test_a_call_after_a_day_of_polls_costs_what_the_first_did(spark, warehouse_of, monkeypatch):
+    warehouse = warehouse_of()
+    warehouse.table("numbers").append(spark.range(3))
+    markers = Path(str(warehouse.folder), "numbers", "_versions")
+    first = json.loads((markers / "000000001.json").read_text())
+    for number in range(2, 17_281):
+        (markers / f"{number:09d}.json").write_text(json.dumps({**first, "number": number}))
+    probes, exists, table = [], SharedPath.exists, warehouse.table("numbers")
+    with monkeypatch.context() as patch:
+        patch.setattr(SharedPath, "exists", lambda path: probes.append(path) or exists(path))
+        patch.delattr(SharedPath, "names")
+        assert table.read().count() == 3 and len(probes) < 60
+        probes.clear()
+        assert table.read().count() == 3 and len(probes) == 1
+    table.append(spark.range(1))
+    assert (markers / "000017281.json").exists()
+
+
+def test_a_batch_reads_only_its_own_ten_minutes_of_the_history(spark, warehouse_of, capsys):
+    table = warehouse_of().table("bus_position")
+    table.replace(frame(spark, "bus_position", [report(*run, 1, 2) for run in enumerate((-1, 0, 599, 600))]))
+    around = table.read(*table.layout.times_of(frame(spark, "bus_position", [report(9, 300, 1, 2)])))
+    assert rows_of(around, "run_id") == [(1,), (2,)]
+    around.explain("formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(time_slot", capsys.readouterr().out)
+
+
 def test_a_missing_table_is_an_error_unless_empty_will_do(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path)).table("roads")
     with pytest.raises(FileNotFoundError):
@@ -129,13 +168,14 @@ def test_csv_reads_back_exactly(spark, warehouse_of):
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     kept = materialize(spark.range(3), "test")
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(root.removeprefix("file:") in path for path in kept.inputFiles())
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in kept.inputFiles())
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_checkpoint_folder_can_read_but_not_write(spark, tiny_data, monkeypatch, master):
     monkeypatch.setattr(spark.conf, "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    assert shape_routes(spark, tiny_data).count() > 0
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(spark, "test")

@@ -5,6 +5,7 @@ import os
 import random
 import time
 from datetime import datetime
+from functools import partialmethod
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
@@ -12,8 +13,9 @@ import pytest
 
 from roadlag.queries import feed, sql
 from roadlag.schemas import REPORT_KEY, RUN_KEY
+from roadlag.storage.table import Table
 from roadlag.streaming import ingest, reports, summaries
-from roadlag.streaming.feeds import LiveFeed, Replay
+from roadlag.streaming.feeds import Consumer, LiveFeed, Replay
 from tests import main_street
 from tests.builders import EVENING, entry, report, snapshot, trip, write_tables
 from tests.compare import assert_same_rows, database, rows_of
@@ -86,8 +88,9 @@ def _assert_sound_run_ids(history) -> None:
     ],
 )
 def test_a_stream_stopped_in_mid_batch_resumes_to_the_same_result(
-    night_feed, warehouse_of, stopped_before, job, last_table
+    night_feed, warehouse_of, stopped_before, monkeypatch, job, last_table
 ):
+    monkeypatch.setattr(Table, "compact", partialmethod(Table.compact, appends=2))
     warehouse = warehouse_of(night_feed)
     archive = Replay(warehouse.read("feed_snapshots"), HOURLY)
     with stopped_before(last_table, write=2):
@@ -110,7 +113,8 @@ def test_ingestion_stores_each_report_once_across_a_stop(night_feed, warehouse_o
     with database(night_feed) as duck:
         assert_same_rows(added.drop("run_id", "the_geom"), duck.sql(NEW_TO_HISTORY).fetchall())
         assert_same_rows(
-            warehouse.read("ingest_log").drop("batch"), duck.sql(sql.statement("stream_poll_stats")).fetchall()
+            warehouse.read("ingest_log").drop("batch", "is_late"),
+            duck.sql(sql.statement("stream_poll_stats")).fetchall(),
         )
         unstorable = duck.sql(sql.statement("quarantine_feed_entries")).filter("reason IN ('bad_body', 'missing_key')")
         assert_same_rows(warehouse.read("ingest_quarantine").select(*unstorable.columns), unstorable.fetchall())
@@ -157,3 +161,34 @@ def test_a_snapshot_that_lands_again_is_logged_once(warehouse_of, tmp_path):
         (landing / name).write_text("\n".join(polls))
         stats = ingest.stream_poll_stats(warehouse, LiveFeed(str(landing), "json", duration_minutes=0))
     assert rows_of(stats, "second(poll_ts)", "n_pulled", "n_new", "n_stale") == [(0, 2, 2, 0), (5, 2, 1, 1)]
+
+
+def test_an_empty_file_is_logged_and_set_aside_once_and_a_late_one_is_flagged(warehouse_of, tmp_path):
+    warehouse, folder = warehouse_of(), tmp_path / "landing" / "east"
+    folder.mkdir(parents=True)
+    (folder / "20171213T170010.json").touch()
+    for seconds in (15, 5):
+        (folder / f"20171213T1700{seconds:02d}.json").write_text(snapshot(seconds, entry(1, seconds))["body"])
+        ingest.ingest_position_feed(warehouse, LiveFeed(str(folder.parent), duration_minutes=0))
+    assert rows_of(warehouse.read("ingest_log"), "second(poll_ts)", "is_usable", "n_pulled", "is_late") == [
+        (5, True, 1, True),
+        (10, False, 0, False),
+        (15, True, 1, False),
+    ]
+    assert rows_of(warehouse.read("ingest_quarantine"), "second(poll_ts)", "reason") == [(10, "bad_body")]
+
+
+def test_a_replay_is_one_query_with_a_batch_per_step_in_poll_order(night_feed, warehouse_of, monkeypatch):
+    warehouse, hours, starts, start = warehouse_of(night_feed), [], [], Consumer.start
+    monkeypatch.setattr(Consumer, "start", lambda *args, **trigger: starts.append(trigger) or start(*args, **trigger))
+    consumer = Consumer(warehouse, "hours", lambda batch: hours.append(set(rows_of(batch.rows, "hour(poll_ts)"))))
+    consumer.consume(Replay(warehouse.read("feed_snapshots"), HOURLY))
+    assert (len(starts), hours) == (1, [{(23,)}, {(0,)}, {(1,)}])
+
+
+def test_a_batch_writes_only_the_keys_that_it_changes(warehouse_of, stopped_before):
+    polls = [snapshot(0, entry(1, 0), entry(2, 0), entry(3, 0)), snapshot(3600, entry(2, 3590))]
+    warehouse = warehouse_of(feed_snapshots=polls)
+    with stopped_before("live_positions", write=4):
+        reports.stream_latest_positions(warehouse, Replay(warehouse.read("feed_snapshots"), HOURLY))
+    assert rows_of(warehouse.read("live_positions"), "batch", "scheduled_trip_id") == [(0, 1), (0, 2), (0, 3), (1, 2)]
