@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlag.functions import exprs, not_null
-from roadlag.functions.geometry import collect_line, microdegrees
+from roadlag.functions.geometry import microdegrees
 from roadlag.operators import spatial
 from roadlag.operators.activity import shape_routes
 from roadlag.operators.roads import bus_streets, road_points
@@ -29,17 +29,6 @@ def laid_end_to_end(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("*", f"row_number() OVER ({along}) AS place", f"coalesce({before}, 0) AS start_km")
 
 
-def with_edge_lines(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Add the_geom in place of first_vertex and last_vertex: the shape's vertices in that range, in order."""
-    attributes = [name for name in edges.columns if name not in ("first_vertex", "last_vertex")]
-    return (
-        edges.selectExpr(*attributes, "explode(sequence(first_vertex, last_vertex)) AS shape_seq_num")
-        .join(vertices, ["shape_id", "shape_seq_num"])
-        .groupBy(*attributes)
-        .agg(F.expr(f"{collect_line('shape_seq_num')} AS the_geom"))
-    )
-
-
 def edge_endpoints(edges: DataFrame) -> DataFrame:
     """The first and last vertex of each edge."""
     return edges.selectExpr(
@@ -90,6 +79,25 @@ def with_way_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     return lookup(rows.drop(*numbers), ranges.selectExpr(*keys, *numbers), keys, "left")
 
 
+def range_changes(before: DataFrame, after: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each range of `after` beside its old numbers: 'same', 'renumbered' or 'unranged', and its match rows."""
+    keys, numbers = [*EDGE_KEY, "way_id"], ["start_point_num", "end_point_num"]
+    old = before.selectExpr(*EDGE_KEY, *(f"{name} AS old_{name}" for name in numbers))
+    usage = lookup(matches.select(*keys, "run_id", "datetime"), after, keys, "left_semi").distinct().groupBy(*keys)
+    is_same = " AND ".join(f"{name} = old_{name}" for name in numbers)
+    return (
+        after.join(old, EDGE_KEY)
+        .join(usage.count(), keys, "left")
+        .selectExpr(
+            *keys,
+            *(f"old_{name}" for name in numbers),
+            *numbers,
+            f"if({IS_RANGED}, if({is_same}, 'same', 'renumbered'), 'unranged') AS status",
+            "coalesce(count, 0) AS n_matches",
+        )
+    )
+
+
 def shape_readiness(
     shapes: DataFrame, lines: DataFrame, edges: DataFrame, ranges: DataFrame, loaded: DataFrame
 ) -> DataFrame:

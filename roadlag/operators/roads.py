@@ -8,7 +8,8 @@ from roadlag.functions.geometry import NOMINAL_METRE, sub_line
 from roadlag.operators import spatial
 from roadlag.operators.skew import lookup
 
-SEARCH_RADIUS = 50 * NOMINAL_METRE
+SEARCH_METRES = 50
+SEARCH_RADIUS = SEARCH_METRES * NOMINAL_METRE
 
 
 def distinct_roads(roads: DataFrame) -> DataFrame:
@@ -80,6 +81,11 @@ def newest_ways(records: DataFrame) -> DataFrame:
     return drawn.groupBy("way_id").agg(F.expr(newest)).selectExpr("way_id", "road.*")
 
 
+def with_newer_ways(roads: DataFrame, newer: DataFrame) -> DataFrame:
+    """The distinct roads, with the `newer` ways in place of their namesakes."""
+    return distinct_roads(roads).join(newer, "way_id", "left_anti").unionByName(newer)
+
+
 def road_changes(newer: DataFrame, roads: DataFrame, edges: DataFrame) -> DataFrame:
     """For each way of `newer`, whether it is 'updated' or 'inserted', and how many matched shapes use it."""
     known = roads.selectExpr("way_id", "'updated' AS action").distinct()

@@ -13,8 +13,10 @@ from roadlag.operators import spatial
 from roadlag.operators.simplify import TOLERANCE, kept_vertices
 from roadlag.operators.skew import with_neighbour, with_rank
 
-STOP_RADIUS = 10 * NOMINAL_METRE
+STOP_METRES = 10
+STOP_RADIUS = STOP_METRES * NOMINAL_METRE
 CHUNK_POINTS = 90
+REGION = ["region_lon", "region_lat"]
 
 # What a map-matching service is asked for: the travel mode, the method, and the fields to answer with.
 REQUEST_OPTIONS = {
@@ -55,19 +57,36 @@ def usable_points(shapes: DataFrame) -> DataFrame:
     )
 
 
-def drop_points_near_stops(shapes: DataFrame, stops: DataFrame, radius: float = STOP_RADIUS) -> DataFrame:
+def redrawn_shapes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ids of the `old` shapes that have other points, or none, among the `new` ones."""
+    return (
+        usable_points(old)
+        .selectExpr("*", "true AS is_old")
+        .unionByName(usable_points(new).selectExpr("*", "false AS is_old"))
+        .groupBy("shape_id", "shape_pt_sequence", "lon", "lat")
+        .agg(F.expr("max(is_old) AS is_old"), F.expr("min(is_old) = max(is_old) AS differs"))
+        .groupBy("shape_id")
+        .agg(F.expr("any(is_old) AND any(differs) AS is_redrawn"))
+        .where("is_redrawn")
+        .select("shape_id")
+    )
+
+
+def drop_points_near_stops(shapes: DataFrame, stops: DataFrame, radius: float | str = STOP_RADIUS) -> DataFrame:
     """Remove the shape points within `radius` planar degrees of any stop.
 
-    Shapes swerve to the kerb at stops, which would lead map matching into side streets.
+    Shapes swerve to the kerb at stops, which would lead map matching into side streets. The radius may be
+    an expression of the points' columns.
     """
-    reach = radius * 1e6
+    widest = shapes.selectExpr(f"max({radius})").first()[0] if isinstance(radius, str) else radius
+    reach = max((widest or 0) * 1e6, 1)
     cell = 8 * reach
     x, y = microdegrees("shape_pt_lon"), microdegrees("shape_pt_lat")
     places = stops.selectExpr(f"{microdegrees('stop_lon')} AS x", f"{microdegrees('stop_lat')} AS y").distinct()
     around = spatial.cover_points(places, cell, reach, at=("x", "y")).selectExpr(
         "cell_x AS stop_cell_x", "cell_y AS stop_cell_y", "x", "y"
     )
-    near = f"cell_x = stop_cell_x AND cell_y = stop_cell_y AND hypot({x} - x, {y} - y) <= {real(reach)}"
+    near = f"cell_x = stop_cell_x AND cell_y = stop_cell_y AND hypot({x} - x, {y} - y) <= {real(radius)} * 1e6"
     points = spatial.with_cell(shapes, cell, at=(x, y))
     return points.join(around, F.expr(near), "left_anti").drop(*spatial.CELL)
 
@@ -95,7 +114,7 @@ def shape_lengths(shapes: DataFrame) -> DataFrame:
     return _total_km(legs, ("previous.lon", "previous.lat"), spatial.HERE)
 
 
-def simplify_lines(lines: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def simplify_lines(lines: DataFrame, tolerance: float | str = TOLERANCE) -> DataFrame:
     """Add the_geom_simple, the line thinned to within `tolerance` planar degrees."""
     return lines.withColumn("kept", kept_vertices("the_geom", tolerance)).selectExpr(
         "* EXCEPT (kept)", "transform(kept, n -> the_geom[n]) AS the_geom_simple"
@@ -150,6 +169,18 @@ def degree_scale(origins: DataFrame) -> DataFrame:
     )
 
 
+def shape_regions(shapes: DataFrame) -> DataFrame:
+    """The whole-degree cell that each shape starts in: shape_id, region_lon, region_lat."""
+    corner = (f"int(floor({axis})) AS {name}" for axis, name in zip(spatial.HERE, REGION))
+    return shape_origins(shapes).selectExpr("shape_id", *corner)
+
+
+def region_scales(regions: DataFrame) -> DataFrame:
+    """The `degree_scale` at the centre of each distinct region, with mrad to nine decimals."""
+    centres = regions.select(*REGION).distinct().selectExpr("*", "region_lon + 0.5D AS lon", "region_lat + 0.5D AS lat")
+    return degree_scale(centres).withColumn("mrad", F.round("mrad", 9))
+
+
 def _total_km(legs: DataFrame, start: Pair, end: Pair) -> DataFrame:
     measured = with_geodesic_metres(legs, start, end, "metres")
     return measured.groupBy("shape_id").agg(F.expr("coalesce(sum(metres), 0) / 1000 AS length_km"))

@@ -11,32 +11,38 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadlag.functions import real
 from roadlag.functions.geometry import NOMINAL_METRE
 
-TOLERANCE = 15 * NOMINAL_METRE
+TOLERANCE_METRES = 15
+TOLERANCE = TOLERANCE_METRES * NOMINAL_METRE
 
 # Products of coordinate differences fit 64 bits while coordinates stay below this many microdegrees.
 _SAFE_MICRODEGREES = 2**29
 
 
-def kept_vertices(line: str, tolerance: float = TOLERANCE) -> Column:
+def kept_vertices(line: str, tolerance: float | str = TOLERANCE) -> Column:
     """The numbers, from 0, of the vertices that stay when `line` is simplified to `tolerance` degrees.
 
     Both ends stay. Between two kept vertices, the one farthest from the segment that joins them (on
-    ties the earliest) stays if it is more than the tolerance away.
+    ties the earliest) stays if it is more than the tolerance away. The tolerance may be an expression.
     """
-    limit = Fraction(f"{tolerance:.15g}") * 10**6
 
     @F.arrow_udf("array<int>")
-    def simplify(lons: pa.Array, lats: pa.Array) -> pa.Array:
-        bounds = np.concatenate([[0], np.cumsum(lons.value_lengths().fill_null(0).to_numpy())])
+    def simplify(lons: pa.Array, lats: pa.Array, tolerances: pa.Array) -> pa.Array:
+        sizes, tolerances = lons.value_lengths().fill_null(0).to_numpy(), tolerances.to_numpy()
         x, y = (np.rint(axis.flatten().to_numpy() * 1e6).astype(np.int64) for axis in (lons, lats))
-        kept = np.flatnonzero(keep_mask(x, y, bounds, limit))
+        stays = np.zeros(len(x), bool)
+        for degrees in np.unique(tolerances):
+            alike, limit = tolerances == degrees, Fraction(f"{degrees:.15g}") * 10**6
+            chosen = np.repeat(alike, sizes)
+            stays[chosen] = keep_mask(x[chosen], y[chosen], np.append(0, np.cumsum(sizes[alike])), limit)
+        bounds, kept = np.append(0, np.cumsum(sizes)), np.flatnonzero(stays)
         offsets = np.searchsorted(kept, bounds)
         numbers = kept - np.repeat(bounds[:-1], np.diff(offsets))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), numbers.astype(np.int32))
 
-    return simplify(f"{line}.lon", f"{line}.lat")
+    return simplify(f"{line}.lon", f"{line}.lat", F.expr(real(tolerance)))
 
 
 def keep_mask(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, limit: Fraction) -> np.ndarray:

@@ -9,22 +9,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlag.functions import exprs
+from roadlag.functions import evaluated_once, real
+from roadlag.functions.geodesy import MOST_METRES_PER_DEGREE
+from roadlag.functions.geometry import segment_distance
 from roadlag.operators import spatial
 from roadlag.operators.edges import distinct_edges, laid_end_to_end
 from roadlag.operators.roads import SEARCH_RADIUS
 from roadlag.operators.skew import lookup
 from roadlag.schemas import EDGE_KEY
+from roadlag.session import concurrently
+from roadlag.storage.paths import materialize
 
 EDGE_ATTRIBUTES = ["way_id", "begin_heading", "end_heading", "weighted_grade", "speed", "road_class", "length"]
 
+_CELL_DEGREES = 2 * SEARCH_RADIUS
 _SO_FAR = "OVER (PARTITION BY run_id ORDER BY datetime RANGE UNBOUNDED PRECEDING)"
 
 
-def index_edges(edges: DataFrame, radius: float = SEARCH_RADIUS) -> DataFrame:
-    """The segments of distinct edges by shape and grid cell, as `snap_to_edges` searches them."""
-    lines = edges.selectExpr("shape_id", "int(edge_seq_num)", "way_id", "the_geom")
-    return spatial.index_lines(lines, "the_geom", radius)
+def index_edges(edges: DataFrame, radius: float | str = SEARCH_RADIUS, carry: Sequence[str] = ("way_id",)) -> DataFrame:
+    """One row per shape and grid cell, with the `edges` that come within `radius` of it and their segments there.
+
+    The edges must be distinct. The radius is in planar degrees, and may be an expression of their columns.
+    An edge qualifies by degrees but is measured in metres, so the cells reach as many metres as the radius
+    can amount to.
+    """
+    lines = edges.selectExpr("shape_id", "int(edge_seq_num)", *carry, f"{real(radius)} AS radius", "the_geom")
+    segment, edge = ", ".join([*spatial.SEGMENT_START, *spatial.SEGMENT_END]), ["edge_seq_num", *carry]
+    return (
+        spatial.explode_segments(lines, "the_geom")
+        .transform(spatial.cover_segments, _CELL_DEGREES, f"radius * {real(MOST_METRES_PER_DEGREE)}")
+        .groupBy("shape_id", *spatial.CELL, *edge, "radius")
+        .agg(F.expr(f"collect_list(struct({segment})) AS segments"))
+        .groupBy("shape_id", *spatial.CELL)
+        .agg(F.expr(f"collect_list(struct(struct({', '.join(edge)}) AS edge, radius, segments)) AS edges"))
+    )
 
 
 def reports_of_runs(reports: DataFrame, runs: DataFrame) -> DataFrame:
@@ -34,32 +52,28 @@ def reports_of_runs(reports: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def snap_to_edges(
-    reports: DataFrame, edge_index: DataFrame, radius: float = SEARCH_RADIUS, run: Sequence[str] = ("run_id",)
-) -> DataFrame:
-    """Give each distinct report (with shape_id, lon and lat) the nearest edge of its shape.
+def snap_to_edges(reports: DataFrame, edge_index: DataFrame) -> DataFrame:
+    """Give each report (with shape_id, lon and lat) the nearest edge of its shape in an `index_edges`.
 
-    Adds edge_seq_num, way_id and dist_meters in place of lon and lat; ties go to the lowest edge.
-    A report with no edge within `radius` degrees stays, with those and shape_id null.
-    The result is partitioned by the `run` columns, ready for windows along the run.
+    Adds edge_seq_num, the index's carried columns and dist_meters in place of lon and lat; ties go to the
+    lowest edge. A report with no edge within the radius stays, with those and shape_id null. Each report
+    meets one row of the index and chooses within it, so candidates are never shuffled.
     """
-    report = [name for name in reports.columns if name not in ("lon", "lat")]
-    # One number that orders by distance, then edge, keeps the choice in a hash aggregate.
-    rank = "shiftleft(dist_meters, 32) + edge_seq_num"
-    chosen = ["edge_seq_num", "way_id", "dist_meters"]
-    return (
-        spatial.near_segments(reports, edge_index, radius, ["shape_id"], "left")
-        .repartition(*run)
-        .groupBy(*report, "edge_seq_num", "way_id")
-        .agg(F.expr(f"{spatial.LINE_DISTANCE} AS dist_meters"))
-        .groupBy(*report)
-        .agg(*exprs(*(f"min_by({name}, {rank}) AS {name}" for name in chosen)))
-        .withColumn("shape_id", F.expr("if(edge_seq_num IS NULL, NULL, shape_id)"))
-    )
+    # Reports without a place are spread over cells beyond the pole, instead of all meeting under one null key.
+    lat = "if(lon + lat IS NULL, 1000 + pmod(hash(datetime), 4096), lat)"
+    cells = spatial.with_cell(reports, _CELL_DEGREES, at=("lon", lat))
+    snapped = _with_nearest_edge(lookup(cells, edge_index, ["shape_id", *spatial.CELL], "left"))
+    return snapped.withColumn("shape_id", F.expr("if(edge_seq_num IS NULL, NULL, shape_id)"))
+
+
+def snap_to_all_shapes(reports: DataFrame, edge_index: DataFrame) -> DataFrame:
+    """As `snap_to_edges` for reports without a shape: a row for each shape that has an edge within the radius."""
+    cells = spatial.with_cell(reports, _CELL_DEGREES)
+    return _with_nearest_edge(lookup(cells, edge_index, spatial.CELL)).where("edge_seq_num IS NOT NULL")
 
 
 def match_reports(
-    reports: DataFrame, edges: DataFrame, ranges: DataFrame, lengths: DataFrame, radius: float = SEARCH_RADIUS
+    reports: DataFrame, edges: DataFrame, ranges: DataFrame, lengths: DataFrame, radius: float | str = SEARCH_RADIUS
 ) -> DataFrame:
     """Turn the reports of whole runs into match rows, with their edge's attributes and way range.
 
@@ -68,33 +82,35 @@ def match_reports(
     run's rows so far over the length of its shape.
 
     Edges go by their place in the shape until the end: their own numbers may have holes, while the
-    places between two reports are exactly the edges to fill.
+    places between two reports are exactly the edges to fill. The kilometres of those places follow from
+    where they start, so one pass along the run both fills and sums.
     """
-    numbered = laid_end_to_end(distinct_edges(edges))
-    by_place = numbered.selectExpr("shape_id", "place AS edge_seq_num", "way_id", "the_geom")
-    details = (
-        numbered.selectExpr(*EDGE_KEY, "place", *EDGE_ATTRIBUTES)
-        .join(ranges.selectExpr(*EDGE_KEY, "start_point_num", "end_point_num"), EDGE_KEY, "left")
-        .transform(lookup, lengths, ["shape_id"], "left")
+    measured = "count(length) OVER (PARTITION BY shape_id ORDER BY place) - int(length IS NOT NULL) AS n_measured"
+    numbered = laid_end_to_end(distinct_edges(edges.repartition("shape_id"))).selectExpr("*", measured)
+    details = numbered.selectExpr(*EDGE_KEY, "place", *EDGE_ATTRIBUTES).join(
+        ranges.selectExpr(*EDGE_KEY, "start_point_num", "end_point_num"), EDGE_KEY, "left"
     )
+    carried = ["place", "start_km", "n_measured", "length", "length_km"]
+    index = index_edges(numbered.join(lengths, "shape_id", "left"), radius, carried)
+    # Once both are written, Spark knows their real sizes and can spare the reports a shuffle for each.
+    index, details = concurrently(
+        reports.sparkSession, lambda: materialize(index, "edge-index"), lambda: materialize(details, "edges")
+    )
+    following = "lead(struct(place, start_km, n_measured)) OVER (PARTITION BY run_id ORDER BY datetime) AS next"
+    driven = "if(next.n_measured > n_measured, next.start_km - start_km, length)"
     return (
-        snap_to_edges(reports, index_edges(by_place, radius), radius)
-        .selectExpr(
-            "* EXCEPT (edge_seq_num, way_id)",
-            "edge_seq_num AS seen",
-            "lead(edge_seq_num) OVER (PARTITION BY run_id ORDER BY datetime) AS next_seen",
-        )
-        .selectExpr("*", "explode_outer(sequence(seen, greatest(seen, next_seen - 1))) AS place")
+        snap_to_edges(reports, index)
+        .selectExpr("*", following)
+        .selectExpr("*", f"try_divide(sum({driven}) {_SO_FAR}, max(length_km) {_SO_FAR}) AS trip_dist_pct")
+        .selectExpr("*", "explode_outer(sequence(place, greatest(place, next.place - 1))) AS passed")
         .selectExpr(
-            "* EXCEPT (seen, next_seen, dist_meters)",
-            "if(place > seen, NULL, dist_meters) AS dist_meters",
-            "if(place > seen, 1, 0) AS interp",
+            f"* EXCEPT (edge_seq_num, {', '.join(carried)}, next, passed, dist_meters)",
+            "passed AS place",
+            "if(passed > place, NULL, dist_meters) AS dist_meters",
+            "if(passed > place, 1, 0) AS interp",
         )
         .transform(lookup, details, ["shape_id", "place"], "left")
-        .selectExpr(
-            "* EXCEPT (place, length_km)",
-            f"try_divide(sum(length) {_SO_FAR}, max(length_km) {_SO_FAR}) AS trip_dist_pct",
-        )
+        .drop("place")
     )
 
 
@@ -121,3 +137,18 @@ def trip_progress(matches: DataFrame, lengths: DataFrame) -> DataFrame:
             f"try_divide(sum(new_length) {_SO_FAR}, length_km) AS distinct_dist_pct",
         )
     )
+
+
+def _with_nearest_edge(reports: DataFrame) -> DataFrame:
+    """Replace each report's place, cell and `edges` by the nearest edge that is within its radius."""
+    start, end = (tuple(f"part.{name}" for name in pair) for pair in (spatial.SEGMENT_START, spatial.SEGMENT_END))
+    in_radius = f"exists(near.segments, part -> {segment_distance(spatial.HERE, start, end)} <= near.radius)"
+    distances = f"transform(near.segments, part -> {segment_distance(spatial.HERE, start, end, spatial.LOCAL_SCALE)})"
+    choice = f"struct({spatial.whole_metres(f'array_min({distances})')} AS dist_meters, near.edge AS edge)"
+    nearest = f"array_min(transform(filter(edges, near -> {in_radius}), near -> {choice}))"
+    others = [name for name in reports.columns if name not in (*spatial.HERE, *spatial.CELL, "edges")]
+    return (
+        spatial.with_local_scale(reports)
+        .selectExpr(*others, f"{evaluated_once(nearest)} AS nearest")
+        .selectExpr(*others, "nearest.edge.*", "nearest.dist_meters")
+    )

@@ -25,13 +25,18 @@ LOCAL_SCALE = ("metres_east", "metres_north")
 PLANAR_DISTANCE = segment_distance(HERE, SEGMENT_START, SEGMENT_END)
 METRIC_DISTANCE = segment_distance(HERE, SEGMENT_START, SEGMENT_END, LOCAL_SCALE)
 
-# Over the `near_segments` of one line: whole metres to it, or null outside the radius. Rounding to six
-# decimals first keeps float noise from turning 0 into 1.
-LINE_DISTANCE = "if(bool_or(in_radius), ceil(rint(min(metres) * 1e6) / 1e6), NULL)"
-
 _RADII_PER_CELL = 3
 
 
+def whole_metres(metres: str) -> str:
+    """Round up. Rounding to six decimals first keeps float noise from turning 0 into 1."""
+    return f"ceil(rint({metres} * 1e6) / 1e6)"
+
+
+# Over the `near_segments` of one line: whole metres to it, or null outside the radius.
+LINE_DISTANCE = f"if(bool_or(in_radius), {whole_metres('min(metres)')}, NULL)"
+
+
 def explode_vertices(rows: DataFrame, line: str) -> DataFrame:
     """One row per vertex of the column `line`: point_num, lon, lat, and next_lon and next_lat if any."""
     return (
@@ -80,7 +85,7 @@ def cover_points(points: DataFrame, size: float, reach: float, at: Pair = HERE)
     return points
 
 
-def cover_segments(segments: DataFrame, size: float, metres: float) -> DataFrame:
+def cover_segments(segments: DataFrame, size: float, metres: float | str) -> DataFrame:
     """Repeat each segment for every cell, of `size` degrees, that comes within `metres` of it.
 
     The cells follow the segment column by column, so their number grows with its length, not with

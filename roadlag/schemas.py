@@ -53,6 +53,7 @@ BUS_POSITION_MATCH = {
     "dist_meters": "double",
     "interp": "int",
     "trip_dist_pct": "double",
+    "headway": "bigint",
 }
 
 MATCHED_WAYS = {
@@ -124,6 +125,8 @@ TRIPS = {
     "bikes_allowed": "int",
 }
 
+SHAPE_SCALES = {"shape_id": "string", "region_lon": "int", "region_lat": "int", "mrad": "double"}
+
 FEED_SNAPSHOTS = {"feed_id": "string", "poll_ts": "timestamp_ntz", "body": "string"}
 GTFS_FILES = {"bundle_id": "string", "file_name": "string", "body": "string"}
 ROAD_FILES = {"extract_id": "string", "shp": "binary", "shx": "binary", "dbf": "binary"}
@@ -136,6 +139,7 @@ TABLES: Mapping[str, Columns] = {
     "match_responses": MATCH_RESPONSES,
     "roads": ROADS,
     "shapes": SHAPES,
+    "shape_scales": SHAPE_SCALES,
     "stops": STOPS,
     "trips": TRIPS,
     "matched_ways": MATCHED_WAYS,
