@@ -5,35 +5,32 @@ from pyspark.sql import functions as F
 
 from roadlag.functions import exprs, not_null
 from roadlag.functions.clock import floor_time, whole_seconds_between
+from roadlag.operators.delay import edge_entries
 from roadlag.operators.edges import laid_end_to_end
 from roadlag.operators.skew import lookup, with_neighbour
 from roadlag.schemas import EDGE_KEY
 
 BUNCHING_SECONDS = 120
 
+_PLACE = ["route_id", *EDGE_KEY]
+
 
 def headways(matches: DataFrame) -> DataFrame:
     """For each run's arrival on an edge, the run of its route that came just before on that day, and when."""
-    place = ["route_id", *EDGE_KEY]
-    arrivals = (
-        matches.where(not_null(*EDGE_KEY))
-        .groupBy(*place, "run_id")
-        .agg(F.expr("min(datetime) AS arrived_at"))
-        .selectExpr("*", "date(arrived_at) AS service_date")
-    )
-    return with_neighbour(
-        arrivals,
-        [*place, "service_date"],
-        item="struct(arrived_at, run_id)",
-        bucket="hour(arrived_at)",
-        name="previous",
-    ).selectExpr(
-        *place,
-        "run_id",
-        "arrived_at",
-        "previous.run_id AS previous_run_id",
-        f"{whole_seconds_between('previous.arrived_at', 'arrived_at')} AS headway_seconds",
-    )
+    return _with_previous_run(_arrivals(matches))
+
+
+def with_headways(matches: DataFrame, edges: DataFrame) -> DataFrame:
+    """The distinct match rows with when their run entered_at the edge, the run before it there, and the headway.
+
+    Entry times are interpolated between reports where that is possible, and cut to whole seconds.
+    """
+    visit, moment = ["run_id", *EDGE_KEY], "(datetime + CAST(seconds_after AS decimal(18,6)) * INTERVAL 1 SECOND)"
+    entries = edge_entries(matches, edges).groupBy(*visit).agg(F.expr(f"min({moment}) AS entry"))
+    arrivals = _arrivals(matches).join(entries, visit, "left")
+    gaps = _with_previous_run(arrivals.withColumn("arrived_at", F.expr(f"nvl({floor_time('entry', 1)}, arrived_at)")))
+    named = gaps.withColumnsRenamed({"arrived_at": "entered_at", "headway_seconds": "headway"})
+    return matches.drop("headway").distinct().join(named, ["route_id", *visit], "left")
 
 
 def headway_regularity(gaps: DataFrame, bunching_seconds: int = BUNCHING_SECONDS) -> DataFrame:
@@ -77,6 +74,26 @@ def vehicle_spacing(matches: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _arrivals(matches: DataFrame) -> DataFrame:
+    return matches.where(not_null(*EDGE_KEY)).groupBy(*_PLACE, "run_id").agg(F.expr("min(datetime) AS arrived_at"))
+
+
+def _with_previous_run(arrivals: DataFrame) -> DataFrame:
+    return with_neighbour(
+        arrivals.selectExpr("*", "date(arrived_at) AS service_date"),
+        [*_PLACE, "service_date"],
+        item="struct(arrived_at, run_id)",
+        bucket="hour(arrived_at)",
+        name="previous",
+    ).selectExpr(
+        *_PLACE,
+        "run_id",
+        "arrived_at",
+        "previous.run_id AS previous_run_id",
+        f"{whole_seconds_between('previous.arrived_at', 'arrived_at')} AS headway_seconds",
+    )
+
+
 def _kilometre_posts(visited: DataFrame, edges: DataFrame) -> DataFrame:
     """The length of the stored edges before each edge, also for visited edges that are no longer stored."""
     numbers = edges.selectExpr(*EDGE_KEY, "length").unionByName(visited.selectExpr(*EDGE_KEY), allowMissingColumns=True)

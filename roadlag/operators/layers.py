@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlag.functions import geojson, not_null
-from roadlag.functions.clock import whole_seconds_between
+from roadlag.functions import exprs, geojson, not_null
+from roadlag.functions.clock import TimeWindow, seconds_between, whole_seconds_between
 from roadlag.functions.geometry import collect_line, distance_to_lines
 from roadlag.operators.activity import shape_routes
 from roadlag.operators.edges import distinct_edges
+from roadlag.operators.roads import distinct_roads
 from roadlag.operators.skew import lookup, top_rows
 
+FRAME_SECONDS = 5
 ROAD_FEATURE = geojson.feature(geojson.multi_line_string("the_geom"), ["way_id", "name", "type", "z_order"])
 
 
@@ -25,6 +27,11 @@ def line_features(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"{geojson.feature(geojson.line_string('the_geom'), properties)} AS value")
 
 
+def point_features(rows: DataFrame) -> DataFrame:
+    """One Feature per row for its point at lon and lat, with all its columns as properties."""
+    return rows.selectExpr(f"{geojson.feature(geojson.geometry('Point', 'array(lon, lat)'), rows.columns)} AS value")
+
+
 def feature_collection(ranked: DataFrame, feature: str) -> DataFrame:
     """The lines of one FeatureCollection file, for a top list whose `place` counts from 1.
 
@@ -82,3 +89,51 @@ def road_trajectories(matches: DataFrame, reports: DataFrame) -> DataFrame:
             f"transform(track, fix -> {whole_seconds_between('track[0].datetime', 'fix.datetime')}) AS offsets",
         )
     )
+
+
+def animation_frames(
+    matches: DataFrame, reports: DataFrame, roads: DataFrame, window: TimeWindow, seconds: int = FRAME_SECONDS
+) -> DataFrame:
+    """Where each run is, and how late, every so many `seconds` of the window, and how many buses share its way.
+
+    A run is drawn at each report that has a way and a place, and moves evenly between two such in a row.
+    """
+    start = f"TIMESTAMP_NTZ '{window.start}'"
+    last_frame = int((window.end - window.start).total_seconds() // seconds)
+    observed = matches.where("interp = 0").select(*"run_id datetime edge_seq_num way_id route_id deviation".split())
+    overlaps = f"max(datetime) >= {start} AND min(datetime) <= TIMESTAMP_NTZ '{window.end}' AS overlaps"
+    runs = observed.groupBy("run_id").agg(*exprs(overlaps)).where("overlaps")
+    places = reports.where(not_null("lon", "lat")).select("run_id", "datetime", "lon", "lat")
+    clock = seconds_between(start, "datetime")
+    fix = f"if({not_null('way_id', 'lon')}, struct({clock} AS clock, way_id, route_id, lon, lat, deviation), NULL)"
+    moving = (
+        f"if(share = 0, fix.{name}, fix.{name} + (next.{name} - fix.{name}) * share) AS {name}"
+        for name in ("lon", "lat", "deviation")
+    )
+    return (
+        observed.join(runs, "run_id", "left_semi")
+        .distinct()
+        .join(places.join(runs, "run_id", "left_semi"), ["run_id", "datetime"], "left")
+        .selectExpr("*", f"{fix} AS fix")
+        .selectExpr("*", "lead(fix) OVER (PARTITION BY run_id ORDER BY datetime, edge_seq_num NULLS LAST) AS next")
+        .where("fix IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"greatest(ceil(fix.clock / {seconds}), 0) AS first",
+            f"least(coalesce(ceil(next.clock / {seconds}) - 1, floor(fix.clock / {seconds})), {last_frame}) AS last",
+        )
+        .where("first <= last")
+        .selectExpr("*", "explode(sequence(first, last)) AS frame")
+        .selectExpr("*", f"coalesce((frame * {seconds} - fix.clock) / (next.clock - fix.clock), 0) AS share")
+        .selectExpr(
+            "run_id",
+            f"{start} + frame * INTERVAL {seconds} SECONDS AS frame_ts",
+            *(f"if(share <= 0.5, fix, next).{name} AS {name}" for name in ("way_id", "route_id")),
+            *moving,
+        )
+        .transform(lookup, distinct_roads(roads.select("way_id", "name")), ["way_id"], "left")
+        .selectExpr(
+            *"run_id frame_ts way_id name route_id lon lat deviation".split(),
+            "count(*) OVER (PARTITION BY way_id, frame_ts) AS n_buses",
+        )
+    )

@@ -69,11 +69,14 @@ def edge_delay_examples(matches: DataFrame) -> DataFrame:
     )
 
 
-def forecast_examples(reports: DataFrame) -> DataFrame:
+def forecast_examples(
+    reports: DataFrame, max_change: float = MAX_RUN_CHANGE, max_minutes: float = MAX_TRIP_MINUTES
+) -> DataFrame:
     """Each report with a deviation, except its run's last, with final_deviation and what was known by then.
 
     `level` is the deviation, or the median of the last three if it jumps wildly. minutes_left runs to
     the expected arrival, and minutes_unreported is the planned duration less the time reported so far.
+    Both stop at `max_minutes`. Jumps and gains beyond `max_change` minutes count as faults of the feed.
     """
     along = "OVER (PARTITION BY run_id ORDER BY datetime)"
     median = "greatest(least(before, earlier), least(greatest(before, earlier), deviation))"
@@ -96,12 +99,12 @@ def forecast_examples(reports: DataFrame) -> DataFrame:
             "max_by(deviation, datetime) OVER (PARTITION BY run_id) AS final_deviation",
         )
         .where("NOT is_last")
-        .selectExpr("*", f"if(abs(deviation - {median}) > {MAX_RUN_CHANGE}, {median}, deviation) AS level")
+        .selectExpr("*", f"if(abs(deviation - {median}) > {real(max_change)}, {median}, deviation) AS level")
         .selectExpr(
             "* EXCEPT (trip_end_time, first_seen, before, earlier, is_last)",
-            f"least(greatest({left}, 0), {MAX_TRIP_MINUTES}) AS minutes_left",
-            f"least(greatest({unreported}, 0), {MAX_TRIP_MINUTES}) AS minutes_unreported",
-            f"{_clamp('final_deviation - level', MAX_RUN_CHANGE)} AS gain",
+            f"least(greatest({left}, 0), {real(max_minutes)}) AS minutes_left",
+            f"least(greatest({unreported}, 0), {real(max_minutes)}) AS minutes_unreported",
+            f"{_clamp('final_deviation - level', max_change)} AS gain",
         )
     )
 
