@@ -9,7 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions.clock import TimeWindow
-from roadlag.plans import exports, feed, learning, loading, matching, network, reports
+from roadlag.operators import map_matching, models, roads, shapes, simplify
+from roadlag.plans import exports, feed, learning, loading, matching, network, reports, upkeep
 from roadlag.queries.catalogue import QUERIES
 from roadlag.session import build_session
 from roadlag.sources.responses import read_response_files
@@ -34,6 +35,10 @@ def _option(flag: str, **settings: object) -> Parameter:
     return add
 
 
+def _number(flag: str, default: float, meaning: str) -> Parameter:
+    return _option(flag, type=float, default=default, help=f"{meaning} (default {default})")
+
+
 def _raw_files(table: str, read_folder: Callable[[SparkSession, str], DataFrame], needed: bool = True) -> Parameter:
     read_table = Table.read if needed else Table.read_or_empty
 
@@ -90,15 +95,23 @@ _RESPONSES = _raw_files("match_responses", read_response_files)
 _ANY_RESPONSES = _raw_files("match_responses", read_response_files, needed=False)
 _DAY = _option("--day", type=date.fromisoformat, required=True)
 _ROUTE = _option("--route", help="only this route_id")
+_WAY = _option("--way", type=int, help="only this way_id")
+_RADIUS = _number("--radius", roads.SEARCH_METRES, "metres within which a report finds its edge")
+_LINE_DISTANCES = (
+    _number("--stop-distance", shapes.STOP_METRES, "metres around a stop within which shape points are dropped"),
+    _number("--tolerance", simplify.TOLERANCE_METRES, "metres that a simplified line may stray"),
+)
 
 JOBS: dict[str, tuple[Callable, *tuple[Parameter, ...]]] = {
     "load-schedule": (loading.load_schedule_bundles, _BUNDLES),
     "activate-schedule": (loading.activate_schedule_bundle, _option("bundle_id")),
+    "expand-timetable": (reports.expand_timetable,),
     "load-roads": (loading.load_road_extracts, _EXTRACTS),
     "merge-roads": (loading.merge_road_extracts, _EXTRACTS),
+    "update-roads": (upkeep.apply_road_update, _EXTRACTS),
     "load-responses": (loading.load_match_responses, _RESPONSES),
     "refresh-edges": (loading.refresh_matched_edges, _RESPONSES),
-    "prepare-lines": (network.prepare_shape_lines,),
+    "prepare-lines": (network.prepare_shape_lines, *_LINE_DISTANCES),
     "request-matches": (network.request_shape_matches, _window, _option("--quota", type=int)),
     "match-shapes": (network.match_shapes_to_roads,),
     "label-edges": (network.label_edge_ranges,),
@@ -106,10 +119,18 @@ JOBS: dict[str, tuple[Callable, *tuple[Parameter, ...]]] = {
     "ingest": (ingest.ingest_position_feed, _feed),
     "register-runs": (feed.register_runs, _archived_snapshots),
     "quarantine": (feed.quarantine_feed_entries, _archived_snapshots),
-    "match-positions": (matching.match_positions, _window, _ROUTE),
-    "rematch-late": (matching.rematch_late_reports,),
+    "match-positions": (matching.match_positions, _window, _ROUTE, _RADIUS),
+    "rematch-late": (matching.rematch_late_reports, _RADIUS),
+    "calibrate": (upkeep.calibrate_regions, _window, *_LINE_DISTANCES, _RADIUS),
     "backfill-ranges": (matching.backfill_way_ranges,),
-    "match-runs": (matching.match_runs_to_roads, _window),
+    "match-runs": (
+        matching.match_runs_to_roads,
+        _window,
+        _number("--min-detour", map_matching.MIN_DETOUR_REPORTS, "stray reports in a row that make a detour"),
+    ),
+    "detour-hotspots": (reports.publish_detour_hotspots, _window),
+    "headways": (reports.publish_daily_headways, _DAY),
+    "stop-arrivals": (reports.publish_stop_arrivals,),
     "way-hotspots": (reports.publish_way_hotspots, _window),
     "edge-hotspots": (reports.publish_edge_hotspots,),
     "trip-way-delay": (reports.publish_trip_way_delay,),
@@ -129,8 +150,15 @@ JOBS: dict[str, tuple[Callable, *tuple[Parameter, ...]]] = {
     ),
     "export-routes": (exports.export_route_layers, _ROUTE),
     "export-punctuality": (exports.export_punctuality_layer,),
+    "export-trajectories": (exports.export_road_trajectories, _window, _WAY),
+    "export-animation": (exports.export_road_animation, _window, _WAY, _option("--street", help="only this name")),
     "fit-edge-model": (learning.fit_edge_delay_model,),
-    "train-forecast": (learning.train_run_forecast, _DAY),
+    "train-forecast": (
+        learning.train_run_forecast,
+        _DAY,
+        _number("--max-change", models.MAX_RUN_CHANGE, "minutes that a run can plausibly gain or lose"),
+        _number("--max-minutes", models.MAX_TRIP_MINUTES, "minutes that a trip can plausibly take"),
+    ),
     "forecast": (learning.publish_run_forecasts, _DAY),
     "cluster-ways": (learning.cluster_way_delay_profiles,),
     "stream-polls": (ingest.stream_poll_stats, _feed),

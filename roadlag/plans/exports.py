@@ -12,7 +12,8 @@ from roadlag.operators.shapes import shape_lines
 from roadlag.plans.network import current_ranges
 from roadlag.schemas import REPORT
 from roadlag.sources.responses import match_steps
-from roadlag.storage.table import Layout, Table
+from roadlag.storage.layout import Layout
+from roadlag.storage.table import Table
 from roadlag.storage.warehouse import CSV, TEXT_LINES, Warehouse, csv_per
 
 # The centre of the map (lon, lat), and the number of streets around it that one map layer holds.
@@ -75,6 +76,29 @@ def export_punctuality_layer(warehouse: Warehouse) -> DataFrame:
     return stored
 
 
+def export_road_animation(
+    warehouse: Warehouse, window: TimeWindow, way_id: int | None = None, street: str | None = None
+) -> DataFrame:
+    """Write each bus's place every five seconds, on all roads or one, to `road_animation` and as point Features."""
+    frames = layers.animation_frames(*map(warehouse.read, ("bus_position_match", "bus_position", "roads")), window)
+    for column, wanted in (("way_id", way_id), ("name", street)):
+        frames = frames if wanted is None else frames.where(frames[column] == wanted)
+    stored = warehouse.table("road_animation").replace(frames)
+    warehouse.table("road_animation_geojson", TEXT_LINES).replace(layers.point_features(stored))
+    return stored
+
+
+def export_road_trajectories(warehouse: Warehouse, window: TimeWindow, way_id: int | None = None) -> DataFrame:
+    """Write each run's timed track in `window`, on all roads or one, to `road_trajectories` and as Features."""
+    matches = warehouse.read("bus_position_match", window)
+    tracks = layers.road_trajectories(
+        matches if way_id is None else matches.where(matches.way_id == way_id), warehouse.read("bus_position", window)
+    )
+    stored = warehouse.table("road_trajectories").replace(tracks)
+    warehouse.table("road_trajectories_geojson", TEXT_LINES).replace(layers.line_features(stored))
+    return stored
+
+
 def _publish_bus_streets(warehouse: Warehouse) -> DataFrame:
     streets = bus_streets(warehouse.read("roads"), warehouse.read("matched_ways"))
     return warehouse.table("bus_layer").replace(streets)

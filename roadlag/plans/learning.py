@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from roadlag.functions import real
 from roadlag.operators import models
 from roadlag.operators.delay import edge_delay_changes
 from roadlag.session import cached
@@ -17,21 +18,32 @@ def fit_edge_delay_model(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("edge_delay_model").replace(models.fit_linear_model(examples, models.EDGE_FEATURES, "label"))
 
 
-def train_run_forecast(warehouse: Warehouse, before: date) -> DataFrame:
-    """Fit the forecast on the runs that started before a day; save `forecast_terms` and `forecast_route_factors`."""
+def train_run_forecast(
+    warehouse: Warehouse,
+    before: date,
+    max_change: float = models.MAX_RUN_CHANGE,
+    max_minutes: float = models.MAX_TRIP_MINUTES,
+) -> DataFrame:
+    """Fit the forecast on the runs that started before a day; save `forecast_terms` and `forecast_route_factors`.
+
+    Gains are clamped at `max_change` minutes and trip times at `max_minutes`. Predictions use the same limits.
+    """
     reports = warehouse.read("bus_position").where(f"trip_start_time < TIMESTAMP_NTZ '{before}'")
-    with cached(models.forecast_examples(reports)) as training:
+    with cached(models.forecast_examples(reports, max_change, max_minutes)) as training:
         terms, factors = models.fit_forecast(training)
         warehouse.table("forecast_route_factors").replace(factors)
-    return warehouse.table("forecast_terms").replace(terms)
+    limits = f"array({real(max_change)}, {real(max_minutes)}) AS limits"
+    return warehouse.table("forecast_terms").replace(terms.selectExpr("*", limits))
 
 
 def forecast_runs(warehouse: Warehouse, since: date) -> DataFrame:
     """Predict with the saved model, at each report of the runs that started since a day, how late the run ends."""
     reports = warehouse.read("bus_position").where(f"trip_start_time >= TIMESTAMP_NTZ '{since}'")
-    return models.with_forecast(
-        models.forecast_examples(reports), warehouse.read("forecast_terms"), warehouse.read("forecast_route_factors")
-    ).selectExpr("run_id", "datetime", "deviation", "final_deviation", "predicted_deviation")
+    terms = warehouse.read("forecast_terms")
+    examples = models.forecast_examples(reports, *terms.selectExpr("coalesce(first(limits), array())").first()[0])
+    return models.with_forecast(examples, terms.drop("limits"), warehouse.read("forecast_route_factors")).selectExpr(
+        "run_id", "datetime", "deviation", "final_deviation", "predicted_deviation"
+    )
 
 
 def publish_run_forecasts(warehouse: Warehouse, since: date) -> DataFrame:

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlag.operators.edges import distinct_edges, with_edge_lines
-from roadlag.operators.roads import distinct_roads, newest_ways, road_changes
+from roadlag.operators.edges import distinct_edges
+from roadlag.operators.roads import newest_ways, road_changes, with_newer_ways
+from roadlag.operators.shapes import redrawn_shapes
 from roadlag.operators.skew import lookup, without_keys
 from roadlag.schemas import ROADS
 from roadlag.session import cached, concurrently
@@ -15,18 +16,22 @@ from roadlag.sources.responses import answer_edges, answer_points, answer_vertic
 from roadlag.storage.paths import materialize
 from roadlag.storage.warehouse import Warehouse
 
+_MATCHING_STATE = "matched_ways matched_shape matched_point map_matched_shapes match_responses loaded_responses".split()
+
 
 def load_schedule_bundles(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Replace the given bundles in the thirteen `schedule_<table>` tables, and report on every file.
 
-    The report, with the reason for each rejection, is kept in `schedule_files`.
+    The report, with the reason for each rejection, is kept in `schedule_files`. The large tables have a
+    folder per bundle, so a load leaves the other bundles' files there untouched.
     """
     with cached(schedule.file_chunks(files)) as chunks:
         report = materialize(schedule.file_report(chunks), "schedule-report")
+        bundles = report.selectExpr("collect_set(bundle_id)").first()[0]
 
         def refresh(table: str) -> None:
             rows = schedule.typed_rows(chunks, report, table).hint("rebalance")
-            warehouse.table(f"schedule_{table}").merge(rows, ["bundle_id"], outdated=report)
+            warehouse.table(f"schedule_{table}").merge(rows, ["bundle_id"], outdated=report, only=bundles)
 
         concurrently(warehouse.spark, *(partial(refresh, table) for table in schedule.SCHEDULE_TABLES))
     warehouse.table("schedule_files").merge(report, ["bundle_id"])
@@ -36,6 +41,7 @@ def load_schedule_bundles(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 def activate_schedule_bundle(warehouse: Warehouse, bundle_id: str) -> DataFrame:
     """Make a loaded bundle's shapes, stops and trips the ones that matching uses, and return the trips.
 
+    Shape ids are local to a bundle, so a shape whose points change loses its edges and is matched again.
     Raises ValueError, and changes nothing, unless all three of its files were loaded.
     """
     tables = ("shapes", "stops", "trips")
@@ -43,14 +49,24 @@ def activate_schedule_bundle(warehouse: Warehouse, bundle_id: str) -> DataFrame:
     needed = f"status = 'loaded' AND file_name IN {tuple(f'{name}.txt' for name in tables)}"
     if warehouse.read("schedule_files").where(of_bundle).where(needed).count() < len(tables):
         raise ValueError(f"bundle {bundle_id} lacks a loaded file of shapes, stops or trips")
-    for name in tables:
-        warehouse.table(name).replace(warehouse.read(f"schedule_{name}").where(of_bundle))
+    chosen = {name: warehouse.table(f"schedule_{name}").read([bundle_id]).where(of_bundle) for name in tables}
+    _forget_matching(warehouse, redrawn_shapes(warehouse.table("shapes").read_or_empty(), chosen["shapes"]))
+    for name, rows in chosen.items():
+        warehouse.table(name).replace(rows)
     return warehouse.read("trips")
 
 
+def extract_records(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
+    """The records of the sound extracts. The others are listed in `damaged_extracts`."""
+    with cached(shapefile.extract_blocks(extracts)) as blocks:
+        records = materialize(shapefile.road_records(blocks), "road-records")
+        warehouse.table("damaged_extracts").replace(shapefile.damaged_extracts(blocks))
+    return records
+
+
 def load_road_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     """Write the extracts' roads to `extracted_roads`, list `damaged_extracts`, and return the records."""
-    records = _extract_records(warehouse, extracts)
+    records = extract_records(warehouse, extracts)
     warehouse.table("extracted_roads", columns=ROADS).replace(records)
     return records
 
@@ -63,10 +79,10 @@ def merge_road_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     """
     roads = warehouse.table("roads")
     stored = roads.read_or_empty()
-    newer = newest_ways(_extract_records(warehouse, extracts))
+    newer = newest_ways(extract_records(warehouse, extracts))
     edges = warehouse.table("matched_ways").read_or_empty()
     changes = warehouse.table("road_changes").replace(road_changes(newer, stored, edges))
-    merged = roads.replace(distinct_roads(stored).join(changes, "way_id", "left_anti").unionByName(newer))
+    merged = roads.replace(with_newer_ways(stored, newer))
     return merged.join(changes, "way_id", "left").fillna({"action": "kept", "n_affected_shapes": 0})
 
 
@@ -101,11 +117,14 @@ def refresh_matched_edges(warehouse: Warehouse, responses: DataFrame) -> DataFra
     return lookup(merged, actions, ["shape_id"], "left").fillna({"action": "kept"})
 
 
-def _extract_records(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
-    with cached(shapefile.extract_blocks(extracts)) as blocks:
-        records = materialize(shapefile.road_records(blocks), "road-records")
-        warehouse.table("damaged_extracts").replace(shapefile.damaged_extracts(blocks))
-    return records
+def _forget_matching(warehouse: Warehouse, shapes: DataFrame) -> None:
+    """Drop all that says these shapes are matched. This comes before they change, so a stop cannot skip it."""
+    shapes = materialize(shapes, "redrawn-shapes")
+    if shapes.isEmpty():
+        return
+    for table in map(warehouse.table, _MATCHING_STATE):
+        if table.exists():
+            table.replace(table.read().join(shapes, "shape_id", "left_anti"))
 
 
 def _log_answers(warehouse: Warehouse, answers: DataFrame) -> None:
@@ -115,10 +134,9 @@ def _log_answers(warehouse: Warehouse, answers: DataFrame) -> None:
 def _store_answers(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
     """Write the vertices and points of the answers that have edges, and return those edges to be published last."""
     useful = answers.where("n_edges > 0")
-    vertices = answer_vertices(useful)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.table("matched_shape").merge(vertices, ["shape_id"], outdated=useful),
+        lambda: warehouse.table("matched_shape").merge(answer_vertices(useful), ["shape_id"], outdated=useful),
         lambda: warehouse.table("matched_point").merge(answer_points(useful), ["shape_id"], outdated=useful),
     )
-    return with_edge_lines(answer_edges(useful), vertices)
+    return answer_edges(useful)

@@ -2,39 +2,54 @@
 
 from pyspark.sql import DataFrame
 
+from roadlag.functions import real
 from roadlag.functions.clock import TimeWindow
 from roadlag.operators import map_matching
 from roadlag.operators.activity import late_reports, pending_runs
-from roadlag.operators.edges import edge_ranges, with_way_ranges
+from roadlag.operators.edges import with_way_ranges
+from roadlag.operators.roads import SEARCH_METRES
 from roadlag.operators.shapes import shape_lengths
-from roadlag.operators.skew import with_keys
 from roadlag.operators.snapping import match_reports, reports_of_runs
-from roadlag.plans.network import current_ranges
+from roadlag.plans.network import current_ranges, with_scale
 from roadlag.storage.paths import materialize
 from roadlag.storage.warehouse import Warehouse
 
 
+def match_runs(warehouse: Warehouse, reports: DataFrame, runs: DataFrame, radius_metres: float) -> DataFrame:
+    """The match rows of these runs, from no more of the network than their shapes."""
+    shapes = runs.select("shape_id").distinct()
+    return match_reports(
+        reports_of_runs(reports, runs),
+        with_scale(warehouse, warehouse.read("matched_ways").join(shapes, "shape_id", "left_semi")),
+        current_ranges(warehouse, shapes),
+        shape_lengths(warehouse.table("shapes").read_or_empty().join(shapes, "shape_id", "left_semi")),
+        f"{real(radius_metres)} * mrad",
+    )
+
+
 def match_positions(
-    warehouse: Warehouse, window: TimeWindow, route_id: str | None = None, ranges: DataFrame | None = None
+    warehouse: Warehouse, window: TimeWindow, route_id: str | None = None, radius_metres: float = SEARCH_METRES
 ) -> DataFrame:
     """Match the reports in `window` of the runs that have no match yet, append the rows and return them.
 
-    All runs are published in one step, so a stop leaves none half matched and a rerun adds nothing.
+    All runs are published in one step, so a stop leaves none half matched and a rerun adds nothing. Only
+    their shapes are indexed, and `matched_runs` spares the job a scan of all earlier matches.
     """
-    matches = warehouse.table("bus_position_match")
+    matches, matched_runs = warehouse.table("bus_position_match"), warehouse.table("matched_runs")
+    is_current = matched_runs.holds(warehouse.state_of("bus_position_match"))
+    done = matched_runs.read() if is_current else matches.read_or_empty()
     reports = warehouse.read("bus_position", window)
-    runs = pending_runs(reports, matches.read_or_empty(), warehouse.read("trips"), route_id)
-    return matches.append(
-        match_reports(
-            reports_of_runs(reports, runs),
-            warehouse.read("matched_ways"),
-            current_ranges(warehouse) if ranges is None else ranges,
-            shape_lengths(warehouse.read("shapes")),
-        )
-    )
+    runs = materialize(pending_runs(reports, done, warehouse.read("trips"), route_id), "pending-runs")
+    added = matches.append(match_runs(warehouse, reports, runs, radius_metres))
+    if is_current:
+        matched_runs.append(runs.select("run_id"), warehouse.state_of("bus_position_match"))
+        matched_runs.compact()
+    else:
+        matched_runs.replace(matches.read().select("run_id").distinct(), warehouse.state_of("bus_position_match"))
+    return added
 
 
-def rematch_late_reports(warehouse: Warehouse) -> DataFrame:
+def rematch_late_reports(warehouse: Warehouse, radius_metres: float = SEARCH_METRES) -> DataFrame:
     """Recompute and replace the runs that got reports after they were matched; return the late reports' rows.
 
     Only the days that those runs touch are rewritten. Way ranges and progress are filled in as far as
@@ -44,15 +59,10 @@ def rematch_late_reports(warehouse: Warehouse) -> DataFrame:
     stored, reports = matches.read(), warehouse.read("bus_position")
     late = materialize(late_reports(reports, stored, warehouse.read("trips")), "late-reports")
     runs = late.drop("datetime").distinct()
-
-    edges = with_keys(warehouse.read("matched_ways"), late, ["shape_id"])
-    ranges = edge_ranges(edges, warehouse.table("roads").read_or_empty())
-    lengths = shape_lengths(with_keys(warehouse.table("shapes").read_or_empty(), late, ["shape_id"]))
-    fresh = materialize(match_reports(reports_of_runs(reports, runs), edges, ranges, lengths), "matches")
-
+    fresh = materialize(match_runs(warehouse, reports, runs, radius_metres), "matches")
     if not late.isEmpty():
         moments = stored.join(runs, "run_id", "left_semi").select("datetime").unionByName(fresh.select("datetime"))
-        matches.merge(fresh, ["run_id"], outdated=late, days=matches.days_of(moments))
+        matches.merge(fresh, ["run_id"], outdated=late, only=matches.layout.times_of(moments)[0])
     return fresh.join(late, ["run_id", "datetime"], "left_semi")
 
 
@@ -62,15 +72,17 @@ def backfill_way_ranges(warehouse: Warehouse) -> DataFrame:
     return matches.replace(with_way_ranges(matches.read(), current_ranges(warehouse)))
 
 
-def match_runs_to_roads(warehouse: Warehouse, window: TimeWindow | None = None) -> DataFrame:
+def match_runs_to_roads(
+    warehouse: Warehouse, window: TimeWindow | None = None, min_detour_reports: int = map_matching.MIN_DETOUR_REPORTS
+) -> DataFrame:
     """Map-match detours, and runs without a matched shape, straight to the roads; replace `run_paths`.
 
     One row per edge of each track. entered_at is the time of the first report on or after the edge.
+    Fewer than `min_detour_reports` stray fixes in a row count as noise.
     """
     key = map_matching.TRACK_KEY
-    tracks = map_matching.stray_tracks(
-        warehouse.read("bus_position", window), warehouse.read("trips"), warehouse.table("matched_ways").read_or_empty()
-    )
+    reports, edges = warehouse.read("bus_position", window), warehouse.table("matched_ways").read_or_empty()
+    tracks = map_matching.stray_tracks(reports, warehouse.read("trips"), edges, min_detour_reports)
     points = materialize(tracks, "tracks")
     moves = map_matching.match_traces(points, warehouse.read("roads"), key, map_matching.TRACK_SETTINGS)
     times = points.selectExpr(*key, "seq", "datetime AS entered_at")

@@ -2,34 +2,71 @@
 
 from pyspark.sql import DataFrame
 
+from roadlag.functions import real
 from roadlag.functions.clock import TimeWindow
+from roadlag.functions.geometry import NOMINAL_METRE
 from roadlag.operators import map_matching, shapes
 from roadlag.operators.activity import shape_activity
 from roadlag.operators.edges import edge_ranges, shape_readiness
 from roadlag.operators.roads import road_points, road_segments
-from roadlag.operators.skew import without_keys
+from roadlag.operators.simplify import TOLERANCE_METRES
+from roadlag.operators.skew import lookup, without_keys
 from roadlag.plans.loading import load_match_responses
 from roadlag.session import concurrently
 from roadlag.storage.paths import materialize
-from roadlag.storage.table import Receipt
 from roadlag.storage.warehouse import JSON_LINES, Warehouse
 
+_RANGE_INPUTS = ("matched_ways", "roads")
+
+
+def with_scale(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Add mrad, the planar degrees per metre of each row's shape: its region's once calibrated, else nominal."""
+    scales = warehouse.table("shape_scales")
+    if not scales.exists():
+        return rows.selectExpr("*", f"{real(NOMINAL_METRE)} AS mrad")
+    return lookup(rows, scales.read().select("shape_id", "mrad"), ["shape_id"], "left").fillna({"mrad": NOMINAL_METRE})
+
+
+def points_off_stops(warehouse: Warehouse, points: DataFrame, stop_metres: float = shapes.STOP_METRES) -> DataFrame:
+    """The shape points that are more than `stop_metres` from every stop."""
+    stops = warehouse.read("stops")
+    if not warehouse.table("shape_scales").exists():
+        return shapes.drop_points_near_stops(points, stops, stop_metres * NOMINAL_METRE)
+    scaled = with_scale(warehouse, points)
+    return shapes.drop_points_near_stops(scaled, stops, f"{real(stop_metres)} * mrad").drop("mrad")
+
 
 def lines_for_matching(warehouse: Warehouse) -> DataFrame:
     """Each shape's line without its points at stops, from the current tables."""
-    return shapes.shape_lines(shapes.drop_points_near_stops(warehouse.read("shapes"), warehouse.read("stops")))
+    return shapes.shape_lines(points_off_stops(warehouse, warehouse.read("shapes")))
+
 
+def current_ranges(warehouse: Warehouse, of_shapes: DataFrame | None = None) -> DataFrame:
+    """The way range of every edge, or of some shapes' edges. `edge_ranges` is used while it is up to date."""
+    stored = warehouse.table("edge_ranges")
+    is_current = stored.holds(warehouse.state_of(*_RANGE_INPUTS))
+    rows = stored.read() if is_current else warehouse.read("matched_ways")
+    if of_shapes is not None:
+        rows = rows.join(of_shapes, "shape_id", "left_semi")
+    return rows if is_current else edge_ranges(rows, warehouse.table("roads").read_or_empty())
 
-def current_ranges(warehouse: Warehouse) -> DataFrame:
-    """The way range of every edge, from the current tables."""
-    return edge_ranges(warehouse.read("matched_ways"), warehouse.read("roads"))
 
+def store_ranges(warehouse: Warehouse, ranges: DataFrame | None = None) -> DataFrame:
+    """Bring `edge_ranges` up to date, with `ranges` if they are known, and return it."""
+    ranges = current_ranges(warehouse) if ranges is None else ranges
+    return warehouse.table("edge_ranges").replace(ranges, warehouse.state_of(*_RANGE_INPUTS))
 
-def prepare_shape_lines(warehouse: Warehouse, once: Receipt | None = None) -> DataFrame:
+
+def prepare_shape_lines(
+    warehouse: Warehouse, stop_metres: float = shapes.STOP_METRES, tolerance_metres: float = TOLERANCE_METRES
+) -> DataFrame:
     """Replace `shape_points_off_stops`, and `matching_lines` with each shape's full and simplified line."""
-    away = shapes.drop_points_near_stops(warehouse.read("shapes"), warehouse.read("stops"))
-    points = warehouse.table("shape_points_off_stops").replace(away, once)
-    return warehouse.table("matching_lines").replace(shapes.simplify_lines(shapes.shape_lines(points)), once)
+    writer, inputs = warehouse.state_of("shapes", "stops", "shape_scales")
+    once = writer, f"{inputs} {stop_metres:g} {tolerance_metres:g}"
+    away = points_off_stops(warehouse, warehouse.read("shapes"), stop_metres)
+    lines = with_scale(warehouse, shapes.shape_lines(warehouse.table("shape_points_off_stops").replace(away, once)))
+    simplified = shapes.simplify_lines(lines, f"{real(tolerance_metres)} * mrad")
+    return warehouse.table("matching_lines").replace(simplified.drop("mrad"), once)
 
 
 def request_shape_matches(warehouse: Warehouse, window: TimeWindow, quota: int | None = None) -> DataFrame:
@@ -45,16 +82,16 @@ def request_shape_matches(warehouse: Warehouse, window: TimeWindow, quota: int |
     return warehouse.table("match_requests", JSON_LINES).replace(requests)
 
 
-def label_edge_ranges(warehouse: Warehouse, once: Receipt | None = None) -> DataFrame:
-    """Replace `road_points`, `road_segments` and `edge_ranges`, and return the ranges."""
-    roads = warehouse.read("roads")
-    *_, ranges = concurrently(
+def label_edge_ranges(warehouse: Warehouse, ranges: DataFrame | None = None) -> DataFrame:
+    """Bring `road_points`, `road_segments` and `edge_ranges` up to date, and return the ranges."""
+    roads, once = warehouse.read("roads"), warehouse.state_of("roads")
+    *_, stored = concurrently(
         warehouse.spark,
         lambda: warehouse.table("road_points").replace(road_points(roads), once),
         lambda: warehouse.table("road_segments").replace(road_segments(roads), once),
-        lambda: warehouse.table("edge_ranges").replace(current_ranges(warehouse), once),
+        lambda: store_ranges(warehouse, ranges),
     )
-    return ranges
+    return stored
 
 
 def match_shapes_to_roads(warehouse: Warehouse) -> DataFrame:
@@ -70,7 +107,7 @@ def match_shapes_to_roads(warehouse: Warehouse) -> DataFrame:
     for table in (edges, warehouse.table("match_responses")):
         done = done.unionByName(table.read_or_empty().select(*key))
     waiting = without_keys(warehouse.read("shapes"), done, key)
-    lines = shapes.shape_lines(shapes.drop_points_near_stops(waiting, warehouse.read("stops")))
+    lines = shapes.shape_lines(points_off_stops(warehouse, waiting))
     vertices = lines.where("size(the_geom) > 1").selectExpr(*key, "posexplode(the_geom) AS (seq, vertex)")
     points = materialize(vertices.selectExpr(*key, "seq", "vertex.*"), "shape-points")
 
@@ -99,16 +136,8 @@ def prepare_route_network(warehouse: Warehouse, responses: DataFrame) -> DataFra
 
     def edges_and_ranges() -> DataFrame:
         load_match_responses(warehouse, responses)
-        return label_edge_ranges(warehouse, _unless_changed(warehouse, "matched_ways", "roads"))
+        return label_edge_ranges(warehouse)
 
-    lines, ranges = concurrently(
-        warehouse.spark,
-        lambda: prepare_shape_lines(warehouse, _unless_changed(warehouse, "shapes", "stops")),
-        edges_and_ranges,
-    )
+    lines, ranges = concurrently(warehouse.spark, lambda: prepare_shape_lines(warehouse), edges_and_ranges)
     loaded = warehouse.read("loaded_responses").where("n_edges > 0")
     return shape_readiness(warehouse.read("shapes"), lines, warehouse.read("matched_ways"), ranges, loaded)
-
-
-def _unless_changed(warehouse: Warehouse, *inputs: str) -> Receipt:
-    return "prepare_route_network", " ".join(warehouse.table(name).fingerprint() for name in inputs)

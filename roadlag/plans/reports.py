@@ -1,4 +1,4 @@
-"""Jobs that publish where time is lost."""
+"""Jobs that publish where time is lost, and what service was planned and run."""
 
 from datetime import date, time
 
@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from roadlag.functions.clock import TimeWindow
 from roadlag.functions.geometry import point
-from roadlag.operators import delay, hotspots
+from roadlag.operators import arrivals, delay, hotspots, strays, timetable
+from roadlag.operators.headways import with_headways
 from roadlag.operators.layers import line_features
 from roadlag.operators.roads import road_segments
 from roadlag.plans.loading import load_match_responses
-from roadlag.plans.matching import match_positions
-from roadlag.plans.network import current_ranges
+from roadlag.plans.matching import match_positions, match_runs_to_roads
+from roadlag.plans.network import current_ranges, store_ranges
 from roadlag.schemas import RANGE_KEY
+from roadlag.storage.paths import materialize
 from roadlag.storage.warehouse import TEXT_LINES, Warehouse
 
 EVENING_RUSH = (time(17, 0), time(19, 0))
 
 
-def publish_way_hotspots(warehouse: Warehouse, window: TimeWindow, ranges: DataFrame | None = None) -> DataFrame:
+def publish_way_hotspots(warehouse: Warehouse, window: TimeWindow) -> DataFrame:
     """Replace `way_delay_changes` and `way_hotspots` (worst first) for the matches in `window`."""
-    ranges = current_ranges(warehouse) if ranges is None else ranges
-    changes = delay.way_delay_changes(warehouse.read("bus_position_match", window), ranges)
+    changes = delay.way_delay_changes(warehouse.read("bus_position_match", window), current_ranges(warehouse))
     found = hotspots.way_hotspots(warehouse.table("way_delay_changes").replace(changes), warehouse.read("roads"))
     return warehouse.table("way_hotspots").replace(found.orderBy(F.desc("avg_deviation_change"), *RANGE_KEY))
 
@@ -50,11 +51,46 @@ def publish_match_segments(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("match_segments").replace(rows)
 
 
+def publish_daily_headways(warehouse: Warehouse, day: date) -> DataFrame:
+    """Store on each of a day's match rows the headway to the bus before, and return these rows."""
+    matches = warehouse.read("bus_position_match", TimeWindow.of_day(day))
+    rows = materialize(with_headways(matches, warehouse.read("matched_ways")), "headways")
+    warehouse.table("bus_position_match").merge(rows, ["run_id", "datetime"], only=[day])
+    return rows
+
+
+def publish_stop_arrivals(warehouse: Warehouse) -> DataFrame:
+    """Replace `stop_arrivals`: when each run reached each stop along its shape, and how late it was."""
+    segments = materialize(arrivals.measured_segments(warehouse.read("matched_ways")), "segments")
+    served = arrivals.served_stops(warehouse.read("stops"), segments)
+    rows = arrivals.stop_arrivals(*map(warehouse.read, ("bus_position_match", "bus_position")), segments, served)
+    return warehouse.table("stop_arrivals").replace(rows)
+
+
+def publish_detour_hotspots(warehouse: Warehouse, window: TimeWindow | None = None) -> DataFrame:
+    """Match the stray tracks to the roads, and replace `detour_hotspots` with the roads that detours use most."""
+    tables = map(warehouse.read, ("trips", "matched_ways", "roads"))
+    paths, reports = match_runs_to_roads(warehouse, window), warehouse.read("bus_position", window)
+    return warehouse.table("detour_hotspots").replace(strays.detour_hotspots(paths, reports, *tables))
+
+
+def expand_timetable(warehouse: Warehouse) -> DataFrame:
+    """Replace `departures` with the dated departures of all loaded schedules, and total them per route and day."""
+    trips, stop_times, frequencies, *calendars = (
+        warehouse.read(f"schedule_{name}")
+        for name in ("trips", "stop_times", "frequencies", "calendar", "calendar_dates")
+    )
+    departures = timetable.dated_departures(
+        trips, timetable.trip_departures(stop_times, frequencies), timetable.service_dates(*calendars)
+    )
+    return timetable.planned_service(warehouse.table("departures").replace(departures))
+
+
 def daily_delay_report(warehouse: Warehouse, responses: DataFrame, day: date, window: TimeWindow) -> DataFrame:
     """Load new edges, match the day's pending runs, and publish the hotspots of `window` as a table and as GeoJSON."""
     load_match_responses(warehouse, responses)
-    ranges = warehouse.table("edge_ranges").replace(current_ranges(warehouse))
-    match_positions(warehouse, TimeWindow.of_day(day), ranges=ranges)
-    found = publish_way_hotspots(warehouse, window, ranges)
+    store_ranges(warehouse)
+    match_positions(warehouse, TimeWindow.of_day(day))
+    found = publish_way_hotspots(warehouse, window)
     warehouse.table("way_hotspots_geojson", TEXT_LINES).replace(line_features(found))
     return found

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions.text import line_text, lines_text, point_text
-from roadlag.plans import exports, loading
+from roadlag.plans import exports, loading, upkeep
 from roadlag.schemas import EDGE_KEY
 from roadlag.sources import responses, schedule
 from roadlag.storage.warehouse import Warehouse
@@ -57,6 +57,12 @@ def merge_road_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.selectExpr("way_id", "action", "name", "type", "z_order", _GEOMETRY, "n_affected_shapes")
 
 
+def apply_road_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the road extracts through to edge ranges and matches, and list the edges on the changed ways."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    return upkeep.apply_road_update(warehouse, warehouse.read("road_files"))
+
+
 def load_match_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the responses for shapes without edges, and list the appended edges with their lines."""
     warehouse = Warehouse.scratch(spark, data_dir)

@@ -1,10 +1,14 @@
 """Questions whose answers are drawn on a map."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlag.functions.clock import PEAKS, TimeWindow
 from roadlag.functions.text import line_text, lines_text
 from roadlag.operators import layers, runs
 from roadlag.plans import exports, reports
+from roadlag.queries import STUDY_DATE
 from roadlag.storage.warehouse import Warehouse
 
 _LINE = line_text("the_geom")
@@ -50,6 +54,11 @@ def road_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_road_animation(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """Export where each bus is, and how late, every five seconds of the day's evening rush."""
+    return exports.export_road_animation(Warehouse.scratch(spark, data_dir), TimeWindow.of_day(day, *PEAKS["pm"]))
+
+
 def simplify_run_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that are needed to draw each run's track."""
     return runs.simplify_run_traces(Warehouse.scratch(spark, data_dir).read("bus_position"))

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions.clock import TimeWindow
-from roadlag.operators import activity, audits, snapping
+from roadlag.operators import activity, audits, snapping, strays
 from roadlag.operators.edges import distinct_edges
 from roadlag.operators.shapes import shape_lengths
-from roadlag.plans import matching
+from roadlag.plans import matching, upkeep
+from roadlag.plans.reports import publish_detour_hotspots
 from roadlag.queries import STUDY_DATE
 from roadlag.schemas import EDGE_KEY, RANGE_KEY
 from roadlag.storage.warehouse import Warehouse
@@ -93,3 +94,19 @@ def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def off_route_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detours and position outages: spells in which a run could not be placed on its route."""
     return audits.off_route_episodes(Warehouse.scratch(spark, data_dir).read("bus_position_match"))
+
+
+def calibrate_regions(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """Each shape's regional scale, and what search radii of 25, 50 and 100 metres make of its pending runs."""
+    return upkeep.calibrate_regions(Warehouse.scratch(spark, data_dir), TimeWindow.of_day(day))
+
+
+def infer_run_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matched shape that each run of an unknown, shapeless or ambiguous trip really follows."""
+    read = Warehouse.scratch(spark, data_dir).read
+    return strays.infer_run_shapes(read("bus_position"), read("trips"), read("matched_ways"))
+
+
+def detour_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roads that detouring buses use most, per route and day."""
+    return publish_detour_hotspots(Warehouse.scratch(spark, data_dir))

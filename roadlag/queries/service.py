@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlag.functions.clock import TimeWindow
 from roadlag.operators import headways as spacing
 from roadlag.operators import punctuality, runs
-from roadlag.plans import exports
+from roadlag.plans import exports, loading, reports
 from roadlag.queries import STUDY_DATE
 from roadlag.schemas import REPORT
 from roadlag.storage.warehouse import Warehouse
@@ -23,6 +23,25 @@ def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return spacing.headway_regularity(headways(spark, data_dir))
 
 
+def publish_daily_headways(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """The day's match rows after storing on each the headway to the bus before."""
+    return reports.publish_daily_headways(Warehouse.scratch(spark, data_dir), day).select(
+        *"run_id datetime edge_seq_num route_id shape_id interp entered_at previous_run_id headway".split()
+    )
+
+
+def stop_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each run reached each stop along its shape, and how late it was."""
+    return reports.publish_stop_arrivals(Warehouse.scratch(spark, data_dir))
+
+
+def expand_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departures, hours of service and vehicles that each schedule plans per route and day."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    loading.load_schedule_bundles(warehouse, warehouse.read("gtfs_files"))
+    return reports.expand_timetable(warehouse)
+
+
 def vehicle_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance from each bus to the one ahead, minute by minute."""
     read = Warehouse.scratch(spark, data_dir).read
