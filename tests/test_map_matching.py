@@ -10,6 +10,7 @@ import pytest
 from roadlag.operators import map_matching
 from roadlag.plans.matching import match_runs_to_roads
 from roadlag.plans.network import match_shapes_to_roads
+from roadlag.plans.reports import publish_detour_hotspots
 from roadlag.queries import matching, network, sql
 from tests.brute_force import line_metres, metres_to_line, places_of
 from tests.builders import Place, at, edge, frame, report, response, road, shape, trip
@@ -68,6 +69,25 @@ def test_a_missing_road_breaks_the_path_instead_of_forcing_a_detour(spark):
     assert _path(spark, _trace([(0, 0), (1, 0), (2, 0)], noise=0), roads) == [(0, 0, 0, 1), (1, 7, 0, 1)]
 
 
+def test_a_leg_of_ten_kilometres_is_driven_and_a_fix_at_sea_is_set_aside(spark):
+    highway = [road(n, [_place(n, 0), _place(n + 1, 0)]) for n in range(62)]
+    places = [_place(0.1, 0), _place(0.9, 0), (0.0, 0.0), _place(61.1, 0), _place(61.9, 0)]
+    assert _path(spark, places, highway) == [(n, n, 0, 1) for n in range(62)]
+
+
+def test_pieces_that_would_each_choose_another_of_two_parallel_roads_agree_on_the_whole(spark):
+    roads = [road(way, [_place(x, y) for x in range(111)]) for way, y in ((1, 0), (2, 0.06))]
+    places = [_place(n / 10, 0.028 if n < 970 else 0.031) for n in range(1100)]
+    assert _path(spark, places[970:], roads) == [(0, 2, 97, 110)]
+    assert _path(spark, places, roads) == _path(spark, places, roads, piece_points=2000) == [(0, 1, 0, 110)]
+
+
+def test_a_short_shape_does_not_claim_a_long_segment(spark):
+    roads = [road(1, [_place(-6, 0), _place(0, 0)]), road(2, [_place(0, 0), _place(1, 0)])]
+    assert _path(spark, [_place(-3, 0), _place(-2.77, 0)], roads) == []
+    assert _path(spark, [_place(x, 0) for x in (-0.3, 0.3, 0.6, 1)], roads) == [(0, 2, 0, 1)]
+
+
 def test_the_job_writes_edges_line_and_points_and_skips_finished_shapes(warehouse_of, stopped_before):
     corners = [(0, 1), (1, 1), (1, 0)]
     places = [*_trace(corners, noise=0, per_block=2), (0.0, 0.0)]
@@ -116,6 +136,13 @@ def test_detours_and_runs_without_a_shape_are_matched_to_the_roads_they_took(war
         *((2, at(40), "detour", *block) for block in _blocks(detour[1:-1])),
         *((3, at(0), "no_shape", *block) for block in _blocks(LOOP)),
     ]
+    ranked = publish_detour_hotspots(warehouse)
+    assert rows_of(ranked, "route_id", "place", "way_id", "name", "n_runs", "n_detours", "round(detour_km, 3)") == [
+        ("R", 1, 2, "Street 2", 1, 1, 0.347),
+        ("R", 2, 11, None, 1, 1, 0.178),
+        ("R", 3, 13, None, 1, 1, 0.178),
+    ]
+    assert set(rows_of(match_runs_to_roads(warehouse, min_detour_reports=8), "reason")) == {("no_shape",)}
 
 
 @pytest.fixture(scope="module")

@@ -1,12 +1,16 @@
 """Snapping, filling and the jobs around the match table, on a street small enough to check by hand."""
 
+import re
+
 import pytest
 
 from roadlag.functions.clock import TimeWindow
 from roadlag.operators.activity import pending_runs
 from roadlag.operators.edges import edge_ranges
-from roadlag.plans.matching import backfill_way_ranges, match_positions, rematch_late_reports
-from roadlag.plans.network import prepare_route_network
+from roadlag.plans import matching
+from roadlag.plans.matching import backfill_way_ranges, match_positions, match_runs, rematch_late_reports
+from roadlag.plans.network import current_ranges, prepare_route_network, store_ranges
+from roadlag.storage.warehouse import Warehouse
 from tests import main_street
 from tests.builders import EVENING, answer, at, edge, frame, match, report, response, road, shape, trip
 from tests.compare import rows_of
@@ -57,6 +61,34 @@ def test_ties_holes_backward_jumps_and_lost_reports(warehouse_of):
     ]
 
 
+def test_without_broadcasts_reports_are_shuffled_four_times_and_never_as_candidates(spark, warehouse_of, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse = Warehouse.scratch(session, str(warehouse_of(**main_street.TABLES).source.folder))
+    runs = frame(session, "run_id bigint, shape_id string, route_id string", [(1, "S", "R")])
+    match_runs(warehouse, warehouse.read("bus_position"), runs, 50).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput.*deviation.*", plan)
+    assert len(shuffled) == 4 and not any(re.search("edges|from_lon", columns) for columns in shuffled)
+    assert "matched_ways" not in plan
+
+
+def test_later_jobs_read_the_stored_ranges_and_matched_runs_while_they_are_current(warehouse_of, monkeypatch):
+    warehouse = warehouse_of(**main_street.TABLES)
+    store_ranges(warehouse)
+    assert all("/edge_ranges/" in path for path in current_ranges(warehouse).inputFiles())
+    match_positions(warehouse, TimeWindow(at(0), at(300)))
+
+    done = []
+    monkeypatch.setattr(matching, "pending_runs", lambda *tables: done.append(tables[1]) or pending_runs(*tables))
+    assert set(rows_of(match_positions(warehouse, DAY), "run_id")) == {(2,)}
+    assert all("/matched_runs/" in path for path in done[0].inputFiles())
+
+    warehouse.table("bus_position_match").replace(warehouse.read("bus_position_match").where("run_id = 2"))
+    warehouse.table("roads").replace(warehouse.read("roads").limit(0))
+    assert set(rows_of(match_positions(warehouse, DAY), "run_id", "start_point_num")) == {(1, None)}
+
+
 def test_a_run_is_pending_until_it_has_any_match_and_takes_the_least_shape(spark):
     reports = frame(
         spark, "bus_position", [report(run, seconds, None, None) for run in (1, 2, 3, 4, 5) for seconds in (0, 9)]

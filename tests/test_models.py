@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from roadlag.functions.clock import TimeWindow
 from roadlag.operators import models, punctuality
 from roadlag.plans.learning import cluster_way_delay_profiles, forecast_runs, train_run_forecast
 from roadlag.queries import STUDY_DATE, delay, service, sql
@@ -106,7 +107,7 @@ def test_the_forecast_covers_every_report_but_the_last_and_copes_with_little_tra
         assert rows_of(result, ERRORS)[0][0] <= 1.25
 
 
-def test_a_prediction_does_not_depend_on_later_reports(warehouse_of):
+def test_a_prediction_depends_on_the_limits_but_not_on_later_reports(warehouse_of):
     def run(number: int, start: float, route: str | None) -> list[dict]:
         times = {"trip_start_time": at(start), "trip_end_time": at(start + 600), "route_short_name": route}
         return [report(number, start + 60 * n, None, None, n * number / 10, **times) for n in range(10)]
@@ -114,15 +115,20 @@ def test_a_prediction_does_not_depend_on_later_reports(warehouse_of):
     history = [row for number in range(1, 6) for row in run(number, -86_400, "R")]
     warehouse = warehouse_of(bus_position=history + run(6, 0, "R") + run(7, 0, "unseen") + run(8, 0, None))
 
-    def predictions() -> list[tuple]:
-        train_run_forecast(warehouse, STUDY_DATE)
+    def predictions(**limits: float) -> list[tuple]:
+        train_run_forecast(warehouse, STUDY_DATE, **limits)
         return rows_of(forecast_runs(warehouse, STUDY_DATE).where("minute(datetime) < 4").drop("final_deviation"))
 
     knowing_the_end = predictions()
-    warehouse.table("bus_position").rewrite(lambda rows: rows.where(f"datetime <= TIMESTAMP_NTZ '{at(240)}'"))
+    warehouse.table("bus_position").replace(warehouse.read("bus_position", TimeWindow(at(-86_400), at(240))))
     assert len(knowing_the_end) == 12
     assert_same_rows(predictions(), knowing_the_end)
 
+    def total(rows: list[tuple]) -> float:
+        return round(sum(row[-1] for row in rows), 3)
+
+    assert len({total(knowing_the_end), total(predictions(max_change=1)), total(predictions(max_minutes=5))}) == 3
+
 
 def test_ways_fall_into_four_tight_clusters(data, duck, warehouse_of):
     warehouse = warehouse_of(data)

@@ -2,15 +2,18 @@
 
 import csv
 import io
+import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from roadlag.plans.loading import activate_schedule_bundle, load_schedule_bundles
+from roadlag.plans.network import match_shapes_to_roads
 from roadlag.queries.catalogue import QUERIES
 from roadlag.sources import schedule
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
+from tests.main_street import ROADS, VERTICES
 
 
 def _value(text: str, kind: str) -> object:
@@ -107,26 +110,61 @@ def test_a_large_file_is_cut_into_chunks_and_read_whole(spark):
     assert rows_of(schedule.schedule_table(files, "stops"), "count(*)", "max(length(stop_desc))") == [(2501, 300_000)]
 
 
-def test_a_file_read_in_blocks_gives_the_rows_of_one_read_whole(spark, tmp_path):
-    records = "".join(f'{n},"line\r\n\r\n""{n}""\nend"\r\n\r\n' for n in range(2500))
-    for bundle, body in (("big city+", f"\ufeff\r\nstop_id,stop_desc\r\n{records}"), ("village", "stop_id\n1")):
-        (tmp_path / bundle).mkdir()
-        (tmp_path / bundle / "stops.txt").write_bytes(body.encode())
+def _write_stops(folder, bodies: dict[str, str]) -> None:
+    for bundle, body in bodies.items():
+        (folder / bundle).mkdir()
+        (folder / bundle / "stops.txt").write_bytes(body.encode())
+
+
+@pytest.mark.parametrize(("block_bytes", "lines"), [(10**8, 10**6), (9001, 7), (30_000, 1)])
+def test_a_file_in_a_folder_loads_the_same_however_it_is_cut(spark, tmp_path, block_bytes, lines):
+    chance = random.Random(4)
+    fields = ['5" curb', '"line\r\n\r\n""x""\nend"', '"\n"', '",\n,"', '"a"b"', '""', "plain"]
+    records = "".join(f"{n},{chance.choice(fields)},{chance.choice(fields)}\r\n" + "\n" * (n % 2) for n in range(2500))
+    bodies = {
+        "big city+": f"\ufeff\r\n\n\nstop_id,stop_name,stop_desc\r\n{records}",
+        "village": '\ufeff"stop_id"\n1',
+        "blank": "\n\n",
+        "empty": "",
+    }
+    _write_stops(tmp_path, bodies)
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "9001")
-    whole, in_blocks = (schedule.read_bundle_files(session, str(tmp_path), size) for size in (10**6, 100))
-    assert (whole.count(), in_blocks.count()) == (2, 5)
-    expected = rows_of(schedule.schedule_table(whole, "stops"))
-    assert len(expected) == 2501
-    assert_same_rows(schedule.schedule_table(in_blocks, "stops"), expected)
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(block_bytes))
+    pieces = schedule.read_bundle_files(session, str(tmp_path), lines)
+    whole = frame(spark, "gtfs_files", [(bundle, "stops.txt", body) for bundle, body in bodies.items()])
+    assert rows_of(schedule.file_report(schedule.file_chunks(pieces)), "bundle_id", "n_rows", "reason") == [
+        ("big city+", 2500, None),
+        ("blank", 0, "no header"),
+        ("empty", 0, "no header"),
+        ("village", 1, None),
+    ]
+    assert_same_rows(schedule.schedule_table(pieces, "stops"), schedule.schedule_table(whole, "stops"))
+    assert max(len(body) for (body,) in rows_of(pieces, "body")) < 100 + 30 * lines
 
 
 def test_a_reload_replaces_only_its_own_bundle(spark, warehouse_of):
     warehouse = warehouse_of()
     first = [("a", "trips.txt", "trip_id\n1\n"), ("a", "stops.txt", "stop_id\n1\n"), ("b", "trips.txt", "trip_id\n2\n")]
     load_schedule_bundles(warehouse, frame(spark, "gtfs_files", first))
+    (untouched,) = (path for path in warehouse.read("schedule_trips").inputFiles() if "bundle_id=b" in path)
     load_schedule_bundles(warehouse, frame(spark, "gtfs_files", [("a", "trips.txt", "trip_id\n3\n3\n")]))
+    assert untouched in warehouse.read("schedule_trips").inputFiles()
     assert rows_of(warehouse.read("schedule_trips"), "bundle_id", "trip_id") == [("a", "3"), ("a", "3"), ("b", "2")]
     assert warehouse.read("schedule_stops").count() == 0
     with pytest.raises(ValueError, match="lacks a loaded file"):
         activate_schedule_bundle(warehouse, "a")
+
+
+def test_a_shape_id_that_comes_back_with_other_points_is_matched_again(spark, warehouse_of):
+    def activate(bundle: str, **shapes: list) -> list[tuple]:
+        points = (f"{name},{n},{lon},{lat}" for name, places in shapes.items() for n, (lon, lat) in enumerate(places))
+        body = "\n".join(["shape_id,shape_pt_sequence,shape_pt_lon,shape_pt_lat", *points])
+        files = [(bundle, "shapes.txt", body), (bundle, "stops.txt", "stop_id"), (bundle, "trips.txt", "trip_id")]
+        load_schedule_bundles(warehouse, frame(spark, "gtfs_files", files))
+        activate_schedule_bundle(warehouse, bundle)
+        return rows_of(match_shapes_to_roads(warehouse), "shape_id", "way_id")
+
+    warehouse, west, east = warehouse_of(roads=ROADS), VERTICES[:3], VERTICES[2:]
+    assert activate("spring", kept=west, moved=west) == [("kept", 100), ("moved", 100)]
+    assert activate("autumn: 50%/é", kept=west, moved=east) == [("moved", 200)]
+    assert rows_of(warehouse.read("matched_ways"), "shape_id", "way_id") == [("kept", 100), ("moved", 200)]
