@@ -6,10 +6,14 @@ nearest decided neighbours, so a one-line paragraph stays with its article and a
 """
 
 import re
+import sys
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
-from enum import Enum, auto
+from enum import Enum, IntEnum, auto
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,14 +34,14 @@ _UNSEEN = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_NEXT = frozenset("dd dt li td th".split())
 _PROSE = _HEADINGS | _CLOSED_BY_NEXT | set("blockquote caption dl figcaption figure ol p pre tbody thead tr ul".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 
-# Words in a class, id or role that mark an element as page furniture.
+# Tags, and words in a class, id or role, that mark an element as the article or as page furniture.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer form gdpr header masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share "
+    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _DESCRIBES_LAYOUT = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -73,16 +77,14 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = _BlockParser().blocks_of(html)
-    # Markup that names the article is trusted unless it holds only a teaser's worth of the page.
-    article = [block for block in blocks if block.place.in_article]
-    is_marked = any(block.place.block_tag == "h1" for block in article) or 4 * _length(article) > _length(blocks)
-    if is_marked:
-        blocks = article
-    labels = [_classify(block, is_marked, rules) for block in blocks]
+    marked = _marked_article(blocks)
+    blocks = marked or blocks
+    labels = [_classify(block, bool(marked), rules) for block in blocks]
     undecided = [at for at, label in enumerate(labels) if label is not _Label.BAD]
     if undecided and _Label.GOOD not in labels:
         labels[max(undecided, key=lambda at: len(blocks[at].text))] = _Label.GOOD
-    return " ".join(block.text for block, keep in zip(blocks, _inherit(blocks, labels, is_marked)) if keep)
+    labels = _within_headline_region(blocks, labels)
+    return " ".join(block.text for block, keep in zip(blocks, _inherit(blocks, labels, bool(marked))) if keep)
 
 
 class _Label(Enum):
@@ -92,37 +94,74 @@ class _Label(Enum):
     BAD = auto()
 
 
-@dataclass
-class _Furniture:
-    """An element that looks like furniture, and how many characters and headlines came before and within it."""
+class _Marking(IntEnum):
+    """How plainly the markup says that an element is the article."""
 
-    is_header: bool
-    chars_before: int
-    headlines_before: int
-    chars: int = 0
-    headlines: int = 0
+    NONE = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
+@dataclass(eq=False)
+class _Region:
+    """A container element, and the characters of the page's text from `start` up to `stop` that lie in it."""
+
+    parent: "_Region | None"
+    start: int
+    stop: int = sys.maxsize
+    is_header: bool = False
+    has_headline: bool = False
 
 
 class _Place(NamedTuple):
     """An open element and what it inherits from those around it."""
 
-    tag: str = ""
-    block_tag: str = ""
-    container: int = 0
-    furniture: _Furniture | None = None
-    in_article: bool = False
+    tag: str
+    block_tag: str
+    container: _Region
+    furniture: _Region | None = None
+    marking: _Marking = _Marking.NONE
     in_link: bool = False
     unseen: bool = False
 
 
 class _Block(NamedTuple):
     text: str
+    start: int
     link_chars: int
     place: _Place
 
 
-def _length(blocks: list[_Block]) -> int:
-    return sum(len(block.text) - block.link_chars for block in blocks)
+def _marked_article(blocks: list[_Block]) -> list[_Block]:
+    """The blocks that the markup calls the article, and a headline just before them; none if that is a mere teaser."""
+
+    def length(blocks: Iterable[_Block]) -> int:
+        return sum(len(block.text) - block.link_chars for block in blocks)
+
+    for marking in (_Marking.ARTICLE, _Marking.MAIN):
+        chosen = [at for at, block in enumerate(blocks) if block.place.marking >= marking]
+        article = [blocks[at] for at in chosen]
+        has_headline = any(block.place.block_tag == "h1" for block in article)
+        if (has_headline and len(article) > 1) or 4 * length(article) > length(blocks):
+            before = [] if has_headline else blocks[: chosen[0]][-1:]
+            return [block for block in before if block.place.block_tag == "h1"] + article
+    return []
+
+
+def _within_headline_region(blocks: list[_Block], labels: list[_Label]) -> list[_Label]:
+    """Call bad what lies outside the least container that has a headline and a third of the good text.
+
+    Notices and reader comments are good prose too, and without telling names only their place gives them away.
+    """
+    starts = [block.start for block in blocks]
+    good = [0, *accumulate(len(block.text) * (label is _Label.GOOD) for block, label in zip(blocks, labels))]
+    unmarked = (block.place for block in blocks if block.place.marking < _Marking.ARTICLE)
+    headlines = [place.container for place in unmarked if place.block_tag == "h1"]
+    region = headlines[0] if len(headlines) == 1 else None
+    while region and 3 * (good[bisect_left(starts, region.stop)] - good[bisect_left(starts, region.start)]) < good[-1]:
+        region = region.parent
+    inside = range(region.start, region.stop) if region else range(sys.maxsize)
+    return [label if block.start in inside else _Label.BAD for block, label in zip(blocks, labels)]
 
 
 def _classify(block: _Block, in_article: bool, rules: BlockRules) -> _Label:
@@ -165,7 +204,7 @@ def _inherit(blocks: list[_Block], labels: list[_Label], in_article: bool) -> li
             return label is _Label.GOOD
         if label is _Label.NEARLY_GOOD or (after and (before or block.place.block_tag in _HEADINGS)):
             return True
-        return (before or after).place.container == block.place.container
+        return (before or after).place.container is block.place.container
 
     order = range(len(blocks))
     preceding, following = good_neighbours(order), good_neighbours(order[::-1])
@@ -177,10 +216,10 @@ class _BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self._places, self._open_tags = [_Place()], Counter()
+        self._places, self._open_tags = [_Place("", "", _Region(None, 0))], Counter()
         self._blocks: list[_Block] = []
         self._pieces: list[str] = []
-        self._link_chars = self._chars = self._headlines = self._containers = 0
+        self._link_chars = self._chars = 0
 
     def blocks_of(self, html: str) -> list[_Block]:
         """The blocks that lie outside furniture."""
@@ -228,18 +267,21 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def _place_of(self, tag: str, is_block: bool, attributes: dict[str, str]) -> _Place:
-        _, block_tag, container, furniture, in_article, in_link, unseen = self._places[-1]
+        _, block_tag, container, furniture, marking, in_link, unseen = self._places[-1]
         unseen |= tag in _UNSEEN or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
         in_link |= tag == "a" and "href" in attributes
         if is_block:
-            block_tag = tag
-            in_article |= tag in ("article", "main") or attributes.get("role") == "main"
-            if tag not in _PROSE:
-                container = self._containers = self._containers + 1
-            if kinds := _furniture_kinds(tag, attributes):
-                furniture = _Furniture(kinds == {"header"} and not furniture, self._chars, self._headlines)
-            self._headlines += tag in ("h1", "main")
-        return _Place(tag, block_tag, container, furniture, in_article, in_link, unseen)
+            block_tag, names = tag, _names(tag, attributes)
+            if names & _ARTICLE_NAMES:
+                marking = _Marking.ARTICLE
+            elif tag == "main" or attributes.get("role") == "main":
+                marking = max(marking, _Marking.MAIN)
+            if kinds := names & _FURNITURE_NAMES:
+                furniture = container = _Region(container, self._chars, is_header=kinds == {"header"} and not furniture)
+            elif tag not in _PROSE:
+                container = _Region(container, self._chars)
+            container.has_headline |= tag in ("h1", "main")
+        return _Place(tag, block_tag, container, furniture, marking, in_link, unseen)
 
     def _close_innermost(self) -> str:
         place = self._places[-1]
@@ -247,29 +289,29 @@ class _BlockParser(HTMLParser):
             self._end_block()
         self._places.pop()
         self._open_tags[place.tag] -= 1
-        if (furniture := place.furniture) is not self._places[-1].furniture:
-            furniture.chars = self._chars - furniture.chars_before
-            furniture.headlines = self._headlines - furniture.headlines_before
+        if (region := place.container) is not self._places[-1].container:
+            region.stop = self._chars
+            region.parent.has_headline |= region.has_headline
         return place.tag
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._blocks.append(_Block(text, self._link_chars, self._places[-1]))
+                self._blocks.append(_Block(text, self._chars, self._link_chars, self._places[-1]))
                 self._chars += len(text)
             self._pieces, self._link_chars = [], 0
 
     def _is_furniture(self, place: _Place) -> bool:
         """Spare an article's own headline, and wrappers that hold the headline and most of the page."""
-        furniture = place.furniture
-        if not furniture or (furniture.is_header and place.in_article and place.block_tag in _HEADINGS):
+        region = place.furniture
+        if not region or (region.is_header and place.marking and place.block_tag in _HEADINGS):
             return False
-        return furniture.is_header or not (furniture.headlines and 2 * furniture.chars > self._chars)
+        return region.is_header or not (region.has_headline and 2 * (region.stop - region.start) > self._chars)
 
 
-def _furniture_kinds(tag: str, attributes: dict[str, str]) -> set[str]:
-    kinds = {tag} & _FURNITURE
-    if attributes and tag not in ("html", "body"):
-        names = _DESCRIBES_LAYOUT.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-        kinds |= _FURNITURE_NAMES.intersection(map(str.lower, _NAME_WORD.findall(names)))
-    return kinds
+def _names(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The tag and the words of its class, id and role. Those of the page as a whole describe only its layout."""
+    if not attributes or tag in ("html", "body"):
+        return {tag}
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    return {tag, *map(str.lower, _NAME_WORD.findall(_DESCRIBES_LAYOUT.sub("", names)))}

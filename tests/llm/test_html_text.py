@@ -28,9 +28,12 @@ LAYOUTS = {
     "nameless": f"<div>Daily News</div><div>{LINKS}</div><div>{BODY}</div><div>More to read{LINKS}</div>"
     "<div>bus tram train ferry metro cable car timetable ticket fare zone route stop line depot</div><p>© 2020 Us",
     "table": f"<table><tr><td>{LINKS}<td><div>{BODY}</div><td>Weather: fine</table>",
-    "wrapped": f"<form><div class='page sidebar-left'><div class=menu>{LINKS}</div><div class=has-ads>{BODY}</div></form>",
+    "wrapped": f"<form><div class='sidebar-left'><div class=menu>{LINKS}</div><div class=has-ads>{BODY}</div></form>",
     "interrupted": "<article><header><h1>Late again</h1><p>By Us</header>"
     + BODY.removeprefix("<h1>Late again</h1>").replace("<h2>", f"<p class=ad>Buy now<div>{LINKS}</div><h2>"),
+    "remarks": f"<div><p>{REMARK}</div><div><div>{BODY}</div><div><div><b>Ann</b><p>{REMARK}</div></div></div>",
+    "within main": f"<main><p>You are here<article>{BODY}</article><div>{REMARK}</div></main>",
+    "named body": BODY.replace("</h1>", "</h1><div itemprop=articleBody>") + f"</div><div>{REMARK}</div>",
     "teaser": f"<div>{BODY}</div>{LINKS}<article>Also: trams</article>",
 }
 
