@@ -13,6 +13,7 @@ from roadlag.llm.near_duplicates import near_duplicate_components
 from roadlag.llm.personal_data import KINDS, find_personal_data
 from roadlag.llm.quality import SIGNALS, judge_documents
 from roadlag.llm.repeats import remove_repeats
+from roadlag.llm.tables import read_table
 from roadlag.llm.token_files import read_tokens, write_tokens
 from roadlag.llm.url_filter import ALLOW, BLOCK, judge_urls
 from roadlag.llm.warc import read_warc, write_warc
@@ -26,41 +27,41 @@ SOURCE_WEIGHT = "source_rank % 3 + 1"
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a Jaccard similarity of 0.85 on 4-word shingles."""
-    components = near_duplicate_components(_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+    components = near_duplicate_components(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
     return components.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC files, and list the records that the files then hold."""
     folder = str(scratch_folder(spark, "warc"))
-    write_warc(_table(spark, data_dir, "pages"), folder)
+    write_warc(read_table(spark, data_dir, "pages"), folder)
     return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page as plain text."""
-    articles = extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    articles = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as range-coded token ids, and list where the files then hold each."""
     folder = str(scratch_folder(spark, "tokens"))
-    write_tokens(_table(spark, data_dir, "documents"), folder)
+    write_tokens(read_table(spark, data_dir, "documents"), folder)
     return read_tokens(spark, folder, with_ids=False)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other numbers, names and units."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return find_contamination(_table(spark, data_dir, "documents"), benchmark)
+    return find_contamination(read_table(spark, data_dir, "documents"), benchmark)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of each document's undisguised identifiers, and the spans of all, disguised or not."""
     listed = "concat_ws(',', transform({}, span -> concat_ws(':', span.kind, span.start, span.end)))".format
     return (
-        find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+        find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
         .selectExpr("doc_id", "spans", "filter(spans, span -> NOT span.disguised) AS base")
         .selectExpr(
             "doc_id",
@@ -74,7 +75,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What goes and what is left of each document when all repeated strings of 200 bytes are removed."""
-    return remove_repeats(_table(spark, data_dir, "documents"), length=200).selectExpr(
+    return remove_repeats(read_table(spark, data_dir, "documents"), length=200).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -90,18 +91,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether it and its source pass."""
-    return judge_documents(_table(spark, data_dir, "documents")).selectExpr(
+    return judge_documents(read_table(spark, data_dir, "documents")).selectExpr(
         "row.doc_id", *SIGNALS, "base_failed", "kept", "concat_ws(',', broken_rules) AS broken_rules", "host_rejected"
     )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix by `SOURCE_WEIGHT` takes from each document, repeating none more than three times."""
-    usage = plan_mix(_table(spark, data_dir, "documents"), SOURCE_WEIGHT).usage()
+    usage = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHT).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "first_slot")
-
-
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table. One that is a single file, often with one row group, is first dealt out to all cores."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return table.repartition(spark.sparkContext.defaultParallelism) if len(table.inputFiles()) == 1 else table

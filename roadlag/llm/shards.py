@@ -11,7 +11,6 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from roadlag.functions import real
 from roadlag.llm.arrays import opens_run
 from roadlag.llm.tables import KEY
-from roadlag.storage.paths import SharedPath
+from roadlag.storage.paths import SharedPath, as_uri
 
 SHARD_BYTES = 16 << 20
 FILE_BYTES = 256 << 20
@@ -74,7 +73,7 @@ def write_shards(
     if (target / "manifest").exists():
         raise FileExistsError(f"{folder} already holds committed files")
     target.make_folder()
-    location = _uri(target)
+    location = as_uri(target.absolute())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, frames = TaskContext.get().partitionId(), iter(encode(batches))
@@ -99,7 +98,7 @@ def read_shards(
     spark: SparkSession, folder: str, decode: Callable[[BinaryIO, dict], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """The rows that `decode` streams from each listed file and its manifest entry, with one task per file."""
-    location = _uri(SharedPath(spark, folder))
+    location = as_uri(SharedPath(spark, folder).absolute())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(location)
@@ -144,7 +143,3 @@ def _write_file(location: str, stem: str, suffix: str, frames: Iterator[Frame],
     name = f"{stem}-{digest.hexdigest()[:16]}{suffix}"
     files.move(draft, f"{root}/{name}")
     return {"name": name, "n_bytes": n_bytes, "n_items": n_items, "sha256": digest.hexdigest()}
-
-
-def _uri(folder: SharedPath) -> str:
-    return quote(folder.absolute(), safe="/:@")

@@ -1,6 +1,6 @@
 """How the operators tell documents apart and keep their intermediate tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.storage.paths import materialize
 
@@ -12,6 +12,12 @@ KEY = ["doc_key", "text_key"]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read `<name>.parquet`. A single file, which often is one row group, is first dealt out to all cores."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return table.repartition(spark.sparkContext.defaultParallelism) if len(table.inputFiles()) == 1 else table
+
+
 def key_of(identifier: str = "doc_id", content: str = "text") -> list[str]:
     """Expressions for the `KEY` columns, which are never null and order rows by id with null ids last.
 
