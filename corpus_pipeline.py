@@ -12,7 +12,7 @@ from roadlag.llm.mixing import plan_mix
 from roadlag.llm.near_duplicates import drop_near_duplicates
 from roadlag.llm.quality import drop_low_quality
 from roadlag.llm.queries import SOURCE_WEIGHT
-from roadlag.llm.tables import settle
+from roadlag.llm.tables import read_table, settle
 from roadlag.llm.token_files import read_tokens, write_tokens
 from roadlag.storage.paths import scratch_folder
 
@@ -56,7 +56,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Take `documents.parquet` through all stages, with a Parquet table between any two, into token files."""
     *filters, (_, encode) = STAGES
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in filters:
         docs = settle(stage(spark, docs, sf_dir), name)
     return encode(spark, docs, sf_dir, folder)
