@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlag.functions import exprs, real
-from roadlag.llm.tables import WORD, settle
+from roadlag.llm.tables import KEY, WORD, key_of, keyed_rows, settle
 
 SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -74,7 +74,9 @@ def judge_documents(
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """The rows that `judge_documents` keeps, with all their columns, whatever these are called."""
-    return judge_documents(docs, rules, host, carry=["*"]).where("kept").select("row.*")
+    content = f"text, {host}"
+    verdicts = judge_documents(docs.selectExpr(*key_of(content=content), "text", f"{host} AS host"), rules, "host", KEY)
+    return keyed_rows(docs, content).join(verdicts.where("NOT kept").select("row.*"), KEY, "left_anti").select("row.*")
 
 
 def judge_hosts(outcomes: DataFrame, min_yield: float) -> DataFrame:
