@@ -49,7 +49,7 @@ def test_only_the_article_is_left(layout):
     [
         ("<p>fish &amp;amp; ch<b>ip</b>s&nbsp;&#8364;&#x35; &lt;b&gt;", "fish &amp; chips €5 <b>"),
         ("<article><p> a \n\t b<br>c<p><b>d<p>e</article>f", "a b c d e"),
-        ("<p>seen<span hidden>not</span><i style='display: none'>not</i><button><div>not</div></button> too", "seen too"),
+        ("<p>seen<b hidden>no</b><i style='display: none'>no</i><button><div>no</div></button> too", "seen too"),
         ("plain text, 1 < 2", "plain text, 1 < 2"),
         ("<![odd[ section ]]><p>text</nowhere><a href=", "text"),
         (f"<nav>Menu</nav>{LINKS}", ""),
@@ -68,7 +68,7 @@ def test_a_short_block_follows_its_nearest_decided_neighbours():
     assert not stays(FIRST, LINKS)
 
 
-@given(st.lists(st.sampled_from([*"<>&/ x", "<p>", "</p>", "<li>", "<a href>", "<nav>", "</nav>", "<svg>", "<![", "<!--"])))
+@given(st.lists(st.sampled_from([*"<>&/ x", "<a href>", *"<p> </p> <li> <h1> <nav> </nav> <svg> <![ <!--".split()])))
 def test_no_markup_breaks_the_parser(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

@@ -74,7 +74,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(200, 1)
-    docs = table(spark, [(9, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (5, None), (6, None)])
+    docs = table(spark, [(9, text), *[(3, edited(text, 1, 1))] * 2, (None, text), (5, None), (6, None)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [(3, edited(text, 1, 1)), (5, None), (6, None)]

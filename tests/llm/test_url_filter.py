@@ -89,7 +89,7 @@ def test_unruled_urls_are_judged_well_and_the_probabilities_are_honest(spark):
 
 def test_without_examples_of_both_verdicts_unruled_urls_are_allowed(spark):
     judged = judge_urls(pages(spark, ["x://a.biz/", "x://b.biz/", "x://a.net/"]), {"biz/": "block"})
-    assert rows_of(judged, "page_id", "verdict", "p_allow") == [(0, "block", None), (1, "block", None), (2, "allow", None)]
+    assert rows_of(judged.where("p_allow IS NULL"), "page_id", "verdict") == [(0, "block"), (1, "block"), (2, "allow")]
 
 
 def test_an_empty_table_and_an_unknown_verdict(spark):
