@@ -61,7 +61,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float
     rows = shingle_sets(texts, width, SCREEN_MARGIN * (1 - threshold))
     rows = settle(rows.selectExpr("*", "monotonically_increasing_id() AS row_id"), "shingles")
     nodes = settle(_linkable_sets(rows, limit), "sets")
-    sets = settle(shingle_sets(texts.dropDuplicates(KEY).join(nodes, KEY).select("node", "text"), width), "sets")
+    sets = settle(shingle_sets(texts.join(nodes, KEY).dropDuplicates(KEY).select("node", "text"), width), "sets")
     labels = _connect(settle(_grouped(sets, limit), "groups"), limit)
 
     classes = nodes.join(labels, "node", "left").selectExpr("digest", "coalesce(label, node) AS label")
