@@ -85,7 +85,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     the least item_id, and items with the same text count as one. Case and punctuation are ignored.
 
     Null and empty texts match nothing, on either side. Texts of any length are searched whole. Repeated
-    rows and null ids each get their result. With an empty benchmark all documents are clean.
+    rows and null ids each get their result. With an empty benchmark all documents are clean, and no documents
+    give no rows. Other columns are ignored.
     """
     best = "min(struct(-coverage AS shortfall, item_id, coverage, reparameterised)) AS best"
     found = item_matches(docs, benchmark, rules).groupBy(*KEY).agg(*exprs("count(*) AS n_items", best))
@@ -121,16 +122,20 @@ def item_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Matc
         wanted.withColumnRenamed("doc_key", "item").drop("text_key"), "window"
     )
 
-    one_to_one = "least(size(array_distinct(swaps.slots)), size(array_distinct(swaps.fillers)))"
+    def distinct(items: str) -> str:
+        return f"array_distinct(flatten(collect_set({items})))"
+
+    swaps = "zip_with(slots, fillers, (slot, filler) -> xxhash64(slot, filler))"
     alignments = (
         hits.groupBy(*KEY, "item", "n_words", "is_template", F.expr("seen_at - at"))
         .agg(
             *exprs(
-                "array_distinct(flatten(collect_set(sequence(first_word, last_word)))) AS covered",
-                "array_distinct(flatten(collect_set(arrays_zip(slots, fillers)))) AS swaps",
+                f"{distinct('sequence(first_word, last_word)')} AS covered",
+                f"least(size({distinct('slots')}), size({distinct('fillers')})) AS n_one_to_one",
+                f"size({distinct(swaps)}) AS n_swaps",
             )
         )
-        .where(f"{one_to_one} >= {real(rules.min_consistency)} * size(swaps)")
+        .where(f"n_one_to_one >= {real(rules.min_consistency)} * n_swaps")
     )
     enough = f"least({rules.enough_words}, {real(rules.enough_share)} * n_words)"
     return (
