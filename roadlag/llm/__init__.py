@@ -1,6 +1,4 @@
 """Operators that prepare text corpora for training language models.
 
-Nothing else in the library depends on this package. Unless an operator says otherwise, it reads only
-the columns that it names, so other columns cannot clash with its own, and an empty table gives an
-empty result.
+Nothing else in the library depends on this package.
 """

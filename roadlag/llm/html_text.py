@@ -65,7 +65,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     The text is empty if the html is null or empty or has no article. Pages of any length or depth are
     read whole, and broken markup is tolerated. Every row is treated on its own, repeated or not. Other
-    columns pass through, but for one called `text`, which is replaced.
+    columns pass through, but for one called `text`, which is replaced. An empty table stays empty.
     """
 
     @F.arrow_udf("string")
@@ -238,7 +238,7 @@ class _BlockParser(HTMLParser):
                 self.handle_data(" ")
             return
         is_block = tag not in _INLINE and tag not in _UNSEEN
-        if is_block and not any(self._open_tags[name] for name in _UNSEEN.intersection(self._open_tags)):
+        if is_block and not any(map(self._open_tags.get, _UNSEEN)):
             self._end_block()
             enclosing = self._places[-1].block_tag
             if enclosing == "p" or (enclosing in _CLOSED_BY_NEXT and tag in _CLOSED_BY_NEXT):

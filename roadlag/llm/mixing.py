@@ -64,6 +64,7 @@ def plan_mix(
     Null is a source of its own and ranks last. Null and empty texts have size 0 and are never taken, and
     long ones span as many blocks as they need. Repeated rows and null ids are documents like any other.
     The plan depends only on the rows and `seed`, not on their order or partitions.
+    Other columns are ignored, and an empty table gives an empty plan.
     """
     sized = docs.selectExpr(
         "monotonically_increasing_id() AS row_id",

@@ -53,6 +53,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float
 
     Null and blank texts have no shingles and link with nothing. Long texts are compared whole. Repeated
     rows are copies of each other, rows that share an id stay apart, and a null id ranks after all others.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

@@ -62,6 +62,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have no spans. Texts of any length are searched whole, in linear time. Every row
     is treated on its own, repeated or not. Other columns pass through, but one called `spans` is replaced.
+    An empty table stays empty.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))

@@ -55,6 +55,7 @@ def judge_documents(
 
     Null and empty texts have no words and are too short. Texts of any length are measured whole.
     Repeated rows each count and each get a result. A row without a host is judged by the rules alone.
+    Other columns are ignored, and an empty table gives no rows.
     """
     broken = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in rules.violations().items())
     texts = docs.select(F.struct(*carry).alias("row"), *exprs(f"{host} AS host", "coalesce(text, '') AS text"))

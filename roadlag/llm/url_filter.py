@@ -26,9 +26,7 @@ ALPHABET_SIZE = 128
 CALIBRATION_FOLDS = 5
 
 
-def judge_urls(
-    pages: DataFrame, rules: Mapping[str, str], order: int = 4, min_probability: float = 0.5
-) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Mapping[str, str], order: int = 4, min_probability: float = 0.5) -> DataFrame:
     """For each row's `url`: page_id, host, path, rule, verdict, and the models' score and p_allow.
 
     `rules` maps `host/path` to 'allow' or 'block'. A rule fits its host and all subdomains if the path
@@ -38,6 +36,7 @@ def judge_urls(
     A null URL, or one without `://`, has an empty host and path and is judged as such. URLs of any length
     are scored whole. Repeated rows each get a result, but an address trains the models only once. Unless
     both verdicts have examples, p_allow is null and unruled URLs are allowed.
+    Other columns are ignored, and an empty table gives no rows.
     """
     part = "coalesce(regexp_extract(url, '://([^/?#]*)([^?#]*)', {}), '')".format
     ruled = (

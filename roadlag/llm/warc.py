@@ -69,6 +69,7 @@ def write_warc(
     A null html is an empty payload. A null url or page_id leaves its header out, and null ids sort
     last. White space and control characters in a url are percent-encoded. A repeated row gets a record
     of its own, which revisits the first. A page of any length stays whole in one file.
+    Other columns are ignored, and an empty table gives a manifest without files.
     """
     records = pages.selectExpr(
         *key_of("page_id", "url, url IS NULL, html"),
