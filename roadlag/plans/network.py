@@ -21,7 +21,7 @@ _RANGE_INPUTS = ("matched_ways", "roads")
 
 def with_scale(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Add mrad, the planar degrees per metre of each row's shape: its region's once calibrated, else nominal."""
-    scales = warehouse.table("shape_scales")
+    scales = warehouse.view("shape_scales")
     if not scales.exists():
         return rows.selectExpr("*", f"{real(NOMINAL_METRE)} AS mrad")
     return lookup(rows, scales.read().select("shape_id", "mrad"), ["shape_id"], "left").fillna({"mrad": NOMINAL_METRE})
@@ -30,7 +30,7 @@ def with_scale(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 def points_off_stops(warehouse: Warehouse, points: DataFrame, stop_metres: float = shapes.STOP_METRES) -> DataFrame:
     """The shape points that are more than `stop_metres` from every stop."""
     stops = warehouse.read("stops")
-    if not warehouse.table("shape_scales").exists():
+    if not warehouse.view("shape_scales").exists():
         return shapes.drop_points_near_stops(points, stops, stop_metres * NOMINAL_METRE)
     scaled = with_scale(warehouse, points)
     return shapes.drop_points_near_stops(scaled, stops, f"{real(stop_metres)} * mrad").drop("mrad")
@@ -43,12 +43,12 @@ def lines_for_matching(warehouse: Warehouse) -> DataFrame:
 
 def current_ranges(warehouse: Warehouse, of_shapes: DataFrame | None = None) -> DataFrame:
     """The way range of every edge, or of some shapes' edges. `edge_ranges` is used while it is up to date."""
-    stored = warehouse.table("edge_ranges")
+    stored = warehouse.view("edge_ranges")
     is_current = stored.holds(warehouse.state_of(*_RANGE_INPUTS))
     rows = stored.read() if is_current else warehouse.read("matched_ways")
     if of_shapes is not None:
         rows = rows.join(of_shapes, "shape_id", "left_semi")
-    return rows if is_current else edge_ranges(rows, warehouse.table("roads").read_or_empty())
+    return rows if is_current else edge_ranges(rows, warehouse.view("roads").read_or_empty())
 
 
 def store_ranges(warehouse: Warehouse, ranges: DataFrame | None = None) -> DataFrame:

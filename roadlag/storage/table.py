@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from roadlag.operators.skew import without_keys
+from roadlag.operators.skew import with_keys, without_keys
 from roadlag.schemas import Columns
 from roadlag.storage.layout import Layout, Parts
 from roadlag.storage.paths import SharedPath
@@ -91,12 +91,15 @@ class Table:
     ) -> None:
         """Drop the stored rows that have the keys of `outdated` (by default, of `rows`), and add `rows`.
 
-        With `only`, the files of other days or keys are left as they are.
+        With `only`, the files of other days or keys are left as they are, and so are all if no row is outdated.
         """
         commit, outdated = self._current(), rows if outdated is None else outdated
         touched = commit.parts_of(only)
         if touched or commit.seed:
             stored = self._load(commit, touched, commit.seed)
+            if with_keys(stored, outdated, keys).isEmpty():
+                self.append(self.layout.packed(rows))
+                return self.compact()
             rows = without_keys(stored, outdated, keys).unionByName(self._conform(rows))
         self._publish(replace(_without(commit, touched), seed=None), self.layout.clustered(rows), "rows")
 

@@ -83,14 +83,18 @@ class Warehouse:
             self.source.table(name) if self.source and name in TABLES else None,
         )
 
+    def view(self, name: str) -> Table:
+        """The table `name` for reading only. A scratch warehouse that was never written to needs no folder for it."""
+        return (self if self._folder else self.source).table(name)
+
     def read(self, name: str, window: TimeWindow | None = None) -> DataFrame:
         """The rows of a table, or those whose `datetime` lies in `window`."""
-        table = (self if self._folder else self.source).table(name)
+        table = self.view(name)
         return table.read() if window is None else table.read(window.days()).where(window.contains())
 
     def state_of(self, *inputs: str) -> Receipt:
         """The receipt under which a table that derives from these is written again only once they change."""
-        return "inputs", " ".join(self.table(name).fingerprint() for name in inputs)
+        return "inputs", " ".join(self.view(name).fingerprint() for name in inputs)
 
     @property
     def _source_note(self) -> SharedPath:

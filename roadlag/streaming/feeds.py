@@ -79,7 +79,7 @@ class Consumer:
     def consume(self, feed: "Feed") -> None:
         """Run until the feed ends. A job that never got a snapshot still creates its tables."""
         feed.deliver(self)
-        if not (self.folder / "checkpoint/commits").names("*0"):
+        if not (self.folder / "checkpoint/commits").names("[0-9]*"):
             nothing = self.warehouse.table("feed_snapshots").read_or_empty().limit(0)
             self._run_batch(self.prepare(nothing), -1)
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from roadlag.functions.clock import TimeWindow
-from roadlag.queries.network import shape_routes
+from roadlag.queries.network import shape_routes, shared_way_ranges
 from roadlag.storage.paths import SharedPath, materialize, scratch_folder
 from roadlag.storage.warehouse import CSV, Warehouse
 from tests.builders import frame, report
@@ -87,6 +87,14 @@ def test_reads_and_merges_touch_only_their_days(spark, warehouse_of):
     assert other_days < set(table.paths())
 
 
+def test_merging_only_new_keys_rewrites_nothing(spark, warehouse_of):
+    table = warehouse_of().table("numbers")
+    table.merge(spark.range(2), ["id"])
+    before = table.paths()
+    table.merge(spark.range(2, 3), ["id"])
+    assert table.paths()[:-1] == before and rows_of(table.read()) == [(0,), (1,), (2,)]
+
+
 def test_a_source_partitioned_by_day_is_pruned(spark, warehouse_of, tmp_path):
     folder = tmp_path / "by day" / "bus_position.parquet"
     _reports(spark, (1, 0), (2, 1)).selectExpr("*", "date(datetime) AS day").write.parquet(
@@ -176,6 +184,6 @@ def test_a_cluster_without_a_checkpoint_folder_can_read_but_not_write(spark, tin
     monkeypatch.setattr(spark.conf, "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", master)
-    assert shape_routes(spark, tiny_data).count() > 0
+    assert shape_routes(spark, tiny_data).count() > 0 and shared_way_ranges(spark, tiny_data).count() > 0
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(spark, "test")
