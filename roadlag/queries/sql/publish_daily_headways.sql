@@ -16,5 +16,5 @@ WITH day_rows AS (
     FROM visits
     WINDOW along AS (PARTITION BY route_id, shape_id, edge_seq_num ORDER BY entered_at, run_id)
 )
-SELECT run_id, datetime, edge_seq_num, route_id, shape_id, interp, entered_at, previous_run_id, headway
+SELECT run_id, datetime, edge_seq_num, route_id, shape_id, interp, entered_at, previous_run_id, gaps.headway
 FROM day_rows LEFT JOIN gaps USING (route_id, run_id, shape_id, edge_seq_num)
