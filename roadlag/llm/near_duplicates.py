@@ -136,7 +136,7 @@ def _connect(members: DataFrame, limit: _Threshold) -> DataFrame:
     postings = (
         settle(groups, "prefixes")
         .selectExpr("*", "posexplode(prefix) AS (place, shingle)")
-        .selectExpr("shingle", "place", "group", "centre", "size", "n_unique", "size - n_unique - place AS rest")
+        .selectExpr("* EXCEPT (prefix)", "size - n_unique - place AS rest", "get(prefix, place - 1) AS previous")
     )
     early = component_labels(_verified(_hub_pairs(members, postings, limit), members, limit))
     labelled = members.join(early, "node", "left").selectExpr(
@@ -166,7 +166,8 @@ def _group_pairs(labelled: DataFrame, postings: DataFrame, limit: _Threshold) ->
     """The pairs (a, b) of groups, a group and itself included, that may hold a link between components.
 
     A group's `label` is that of most of its members. Under each shingle, the groups that lie wholly in the
-    commonest component need not meet each other, so only the others look for partners.
+    commonest component need not meet each other, so only the others look for partners. Two groups that also
+    share the previous shingle have already met there.
     """
     groups = (
         labelled.groupBy("group", "label")
@@ -174,8 +175,7 @@ def _group_pairs(labelled: DataFrame, postings: DataFrame, limit: _Threshold) ->
         .groupBy("group")
         .agg(*exprs("max(struct(count, label)).label AS label", "count(*) > 1 AS is_mixed"))
     )
-    postings = lookup(postings, groups, ["group"]).select("shingle", "group", "label", "is_mixed", "size", "rest")
-    postings = settle(postings, "postings")
+    postings = settle(lookup(postings, groups, ["group"]).drop("place", "centre", "n_unique"), "postings")
     open_shingles = (
         postings.groupBy("shingle", "label")
         .agg(*exprs("count(*) AS count", "any(is_mixed) AS is_mixed"))
@@ -183,16 +183,14 @@ def _group_pairs(labelled: DataFrame, postings: DataFrame, limit: _Threshold) ->
         .agg(*exprs("max(struct(count, label)).label AS commonest", "count(*) > 1 OR any(is_mixed) AS is_open"))
         .where("is_open")
     )
-    sides = lookup(postings, open_shingles, ["shingle"]).selectExpr(
-        "shingle", "struct(group, label, is_mixed, size, rest, is_mixed OR label != commonest AS seeks) AS side"
-    )
-    sides = settle(sides, "open-postings")
+    side = "struct(group, label, is_mixed, size, rest, previous, is_mixed OR label != commonest AS seeks) AS side"
+    sides = settle(lookup(postings, open_shingles, ["shingle"]).selectExpr("shingle", side), "open-postings")
     return (
         sides.where("side.seeks")
         .withColumnRenamed("side", "a")
         .join(sides.withColumnRenamed("side", "b"), "shingle")
         .where("(a.is_mixed OR b.is_mixed OR a.label != b.label) AND (a.group <= b.group OR NOT b.seeks)")
-        .where(limit.reached("least(a.rest, b.rest)"))
+        .where(f"(a.previous = b.previous) IS NOT TRUE AND {limit.reached('least(a.rest, b.rest)')}")
         .selectExpr("struct(a.group, a.label) AS a", "struct(b.group, b.label) AS b")
         .distinct()
     )
@@ -202,16 +200,17 @@ def _member_pairs(labelled: DataFrame, group_pairs: DataFrame, limit: _Threshold
     """Expand pairs of groups into the pairs of members that are not yet connected and pass the parity test."""
     member = "struct(node, label, size, n_unique, parity)"
     differing = " + ".join(f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(PARITY_WORDS))
-    both_ways = "array_distinct(array(struct(a AS own, b AS other), struct(b AS own, a AS other)))"
+    forth, back = "struct(a AS own, b AS other)", "struct(b AS own, a AS other)"
+    directions = f"inline(IF(a.label = b.label AND a.group != b.group, array({forth}, {back}), array({forth})))"
     return (
-        group_pairs.selectExpr(f"inline({both_ways})")
-        .selectExpr("own.group", "own.label AS own_label", "other")
+        # The members of a component that leads both groups are passive: the others find them, from either side.
+        group_pairs.selectExpr(directions, "IF(a.label = b.label, a.label, NULL) AS passive")
+        .selectExpr("own.group", "other", "passive")
         .join(labelled.selectExpr("group", f"{member} AS a"), "group")
-        # A member of the component that leads both groups is found by the members that are not.
-        .where("a.label != own_label OR a.label != other.label")
-        .selectExpr("other.group", "a", "IF(own_label = other.label, own_label, NULL) AS passive")
+        .where("NOT a.label <=> passive")
+        .selectExpr("other.group", "a", "passive")
         .join(labelled.selectExpr("group", f"{member} AS b"), "group")
-        .where("a.label < b.label OR b.label <=> passive")
+        .where("a.label != b.label AND (a.label < b.label OR b.label = passive) IS NOT FALSE")
         .where(limit.reached(f"(a.size + b.size - a.n_unique - b.n_unique - ({differing})) div 2"))
         .selectExpr("a.node AS node", "b.node AS neighbour")
     )

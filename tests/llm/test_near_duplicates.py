@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from roadlag.llm import near_duplicates
 from roadlag.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 from roadlag.llm.queries import near_duplicate_groups
 from tests.compare import assert_same_rows, rows_of
@@ -30,8 +31,9 @@ def all_pairs(docs: list[tuple], width: int, threshold: str) -> list[tuple]:
     return [(doc_id, len(sets[row]), least[row], len(groups[row])) for row, (doc_id, _) in enumerate(docs)]
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(4, "0.85"), (2, "0.5")])
-def test_components_are_those_of_all_links(spark, width, threshold):
+@pytest.mark.parametrize(("width", "threshold", "hub_shingles"), [(4, "0.85", 3), (2, "0.5", 3), (4, "0.85", 0)])
+def test_components_are_those_of_all_links_with_or_without_hubs(spark, monkeypatch, width, threshold, hub_shingles):
+    monkeypatch.setattr(near_duplicates, "HUB_SHINGLES", hub_shingles)
     draw, passage = random.Random(width), prose(70, "common")
     texts = [edited(prose(120, "crowd"), draw.randint(0, 5), seed) for seed in range(150)]
     texts += [f"{passage} {prose(draw.randint(0, 40), seed)}" for seed in range(80)]
