@@ -3,6 +3,10 @@
 import csv
 import io
 import random
+import re
+from collections import defaultdict
+from contextlib import suppress
+from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -168,3 +172,53 @@ def test_a_shape_id_that_comes_back_with_other_points_is_matched_again(spark, wa
     assert activate("spring", kept=west, moved=west) == [("kept", 100), ("moved", 100)]
     assert activate("autumn: 50%/é", kept=west, moved=east) == [("moved", 200)]
     assert rows_of(warehouse.read("matched_ways"), "shape_id", "way_id") == [("kept", 100), ("moved", 200)]
+
+
+def _departures(tables: dict[str, list[dict]]) -> set[tuple]:
+    """The route, day, trip, departure and duration of all that one bundle plans, record by record."""
+
+    def day(text: str | None) -> date | None:
+        with suppress(ValueError):
+            return date.fromisoformat(text) if re.fullmatch(r"\d{8}", text or "") else None
+
+    def seconds(*texts: str | None) -> list[int]:
+        clocks = filter(None, (re.fullmatch(r"(\d+):([0-5]\d):([0-5]\d)", text or "") for text in texts))
+        return [3600 * int(clock[1]) + 60 * int(clock[2]) + int(clock[3]) for clock in clocks]
+
+    days, stops, repeats = defaultdict(set), defaultdict(list), defaultdict(list)
+    for row in tables["calendar"]:
+        first, last = day(row.get("start_date")), day(row.get("end_date"))
+        span = (first + timedelta(n) for n in range((last - first).days + 1 if first and last else 0))
+        days[row.get("service_id"), 1] |= {one for one in span if row.get(f"{one:%A}".lower()) == 1}
+    for row in tables["calendar_dates"]:
+        days[row.get("service_id"), row.get("exception_type")].add(day(row.get("date")))
+    for row in tables["stop_times"]:
+        stops[row.get("trip_id")].append(row)
+    for row in tables["frequencies"]:
+        ends, headway = seconds(row.get("start_time"), row.get("end_time")), row.get("headway_secs") or ""
+        if len(ends) == 2 and headway.isdigit() and int(headway):
+            repeats[row.get("trip_id")] += range(*ends, int(headway))
+
+    planned = set()
+    for route, service, trip in (map(row.get, ("route_id", "service_id", "trip_id")) for row in tables["trips"]):
+        leave, reach = (seconds(*(row.get(f"{end}_time") for row in stops[trip])) for end in ("departure", "arrival"))
+        if route and service and trip and leave and reach and (duration := max(reach) - min(leave)) > 0:
+            dates = days[service, 1] - days[service, 2] - {None}
+            planned |= {(route, one, trip, time, duration) for one in dates for time in repeats.get(trip, [min(leave)])}
+    return planned
+
+
+def test_the_planned_service_is_that_of_the_departures_counted_one_by_one(spark, data, files):
+    bundles, spans = defaultdict(lambda: defaultdict(list)), defaultdict(list)
+    for bundle, name, rows in files:
+        bundles[bundle][name.removesuffix(".txt")] = rows or []
+    for bundle, tables in bundles.items():
+        for route, day, _, time, duration in _departures(tables):
+            spans[bundle, route, day].append(range(time, time + duration))
+    expected = []
+    for key, trips in spans.items():
+        starts = [trip.start for trip in trips]
+        peak = max(sum(start in trip for trip in trips) for start in starts)
+        expected.append((*key, len(trips), sum(map(len, trips)), min(starts), max(starts), peak))
+    assert expected
+    assert_same_rows(QUERIES["expand_timetable"](spark, data), expected)
