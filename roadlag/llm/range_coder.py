@@ -84,28 +84,32 @@ class _Mixer:
     SITUATIONS = 32
 
     def __init__(self, n_blocks: int, frequency_total: int):
-        tables = np.arange(2 * n_blocks).reshape(2, n_blocks)
+        self.tables = np.arange(2 * n_blocks).reshape(2, n_blocks)
         self.frequency_bits = int(frequency_total).bit_length() - 1
-        self.successors = np.zeros(tables.size << CONTEXT_BITS, np.int32)
-        self.first_context, self.contexts = tables << CONTEXT_BITS, np.zeros_like(tables)
-        self.all_weights = np.full(tables.size * self.SITUATIONS, MAX_WEIGHT // 8, np.int32)
-        self.first_situation, self.record = tables * self.SITUATIONS, np.zeros(n_blocks, np.uint8)
+        self.successors = np.zeros(self.tables.size << CONTEXT_BITS, np.int32)
+        self.first_context, self.contexts = self.tables << CONTEXT_BITS, np.zeros_like(self.tables)
+        # Most blocks are in the same situation, so their weights for it lie side by side.
+        self.all_weights = np.full(self.SITUATIONS * self.tables.size, MAX_WEIGHT // 8, np.int32)
+        self.record = np.zeros(n_blocks, np.uint8)
 
     def predict(self, width: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Share out the range: the two guesses, the extra width of each, and the width per unit of frequency."""
         self.context_cells = self.first_context + self.contexts
-        guesses = self.successors.take(self.context_cells)
-        self.weight_cells = self.first_situation + (2 * self.record + (guesses[0] == guesses[1]))
-        self.weights = self.all_weights.take(self.weight_cells)
+        guesses = self.successors.take(self.context_cells, mode="clip")
+        situations = 2 * self.record + (guesses[0] == guesses[1]).view(np.uint8)
+        self.weight_cells = self.tables + situations * np.int64(self.tables.size)
+        self.weights = self.all_weights.take(self.weight_cells, mode="clip")
         extras = self.weights * (width >> WEIGHT_BITS)
         return guesses, extras, (width - extras[0] - extras[1]) >> self.frequency_bits
 
     def learn(self, symbols: np.ndarray, hits: np.ndarray) -> None:
         """Move weight to the highest order that was right, and remember what followed each context."""
-        self.record = (4 * self.record + 2 * hits[1].view(np.uint8) + hits[0]) & (self.SITUATIONS // 2 - 1)
-        hits[0] &= ~hits[1]
+        first, second = hits.view(np.uint8)
+        self.record = (4 * self.record + 2 * second + first) & (self.SITUATIONS // 2 - 1)
+        first &= ~second
         earned = hits * np.int32(MAX_WEIGHT)
-        self.all_weights[self.weight_cells] = self.weights + ((earned - self.weights) >> LEARNING_SHIFT)
+        learned = self.weights + ((earned - self.weights) >> LEARNING_SHIFT)
+        self.all_weights[self.weight_cells.ravel()] = learned.ravel()
         self.successors[self.context_cells[0]] = self.successors[self.context_cells[1]] = symbols
         latest = (symbols.view(np.uint32) * np.uint32(0x9E3779B1)) >> (32 - CONTEXT_BITS)
         self.contexts[1] = (5 * self.contexts[0] + latest) & ((1 << CONTEXT_BITS) - 1)

@@ -10,25 +10,22 @@ A file is a series of segments, each with whole documents:
 
 import io
 import itertools
-import json
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
-from roadlag.llm.arrays import borders, lists, pack, slices, unpack
+from roadlag.llm.arrays import borders, lists, unpack
 from roadlag.llm.range_coder import BLOCK_IDS, CodedIds, decode_ids, encode_ids
 from roadlag.llm.shards import FILE_BYTES, SHARD_BYTES, Frame, range_shards, read_shards, write_shards
 from roadlag.llm.tables import KEY, key_of, settle
+from roadlag.llm.tokenizing import TokenizerDefinition
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -54,14 +51,13 @@ def write_tokens(
     `tokenizer_file` is a JSON file of the tokenizers library, by default in the folder `$TOKENIZER_DIR`.
     It travels with the job. Null and empty texts are just the end id, and long texts are encoded whole.
     Null ids come last. Rows that share an id are all written, in an order fixed by their texts.
+    Other columns are ignored, and an empty table gives a manifest without files.
     """
-    definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     texts = docs.selectExpr(*key_of(), "bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
     sizes = settle(texts.selectExpr(*KEY, "octet_length(text) + 16L AS n_bytes"), "sizes")
     shards = range_shards(texts, sizes, shard_bytes).sortWithinPartitions(*KEY).select("doc_id", "text")
-    encode = partial(
-        _segments, definition=definition, by_word=_splits_at_words(definition), end_id=end_id, block_ids=block_ids
-    )
+    encode = partial(_segments, definition=TokenizerDefinition.read(path), end_id=end_id, block_ids=block_ids)
     write_shards(shards, folder, ".tokens", encode, file_bytes)
 
 
@@ -75,80 +71,13 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
     return read_shards(spark, folder, partial(_read_documents, with_ids=with_ids), schema)
 
 
-def tokenize_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The same as `tokenize` for a plain byte-level tokenizer, but encoding each distinct word only once.
-
-    No token of such a tokenizer crosses the start of a space that leads a word, or the end of a letter
-    before a full stop or comma. So texts can be cut there, and words that a space leads can be joined.
-    """
-    data, text_borders = unpack(texts)
-    cuts = _cuts(data, text_borders)
-    words = pack(data, cuts).dictionary_encode()
-    data, word_borders = unpack(words.dictionary)
-    opens_phrase = ~np.isin(word_borders, _leading_spaces(data)) | (np.arange(len(word_borders)) % 64 == 0)
-    opens_phrase[:-1] |= np.diff(word_borders) == 1
-    ids, _ = tokenize(tokenizer, pack(data, word_borders[opens_phrase]))
-
-    used = np.flatnonzero(np.bincount(ids))
-    token_bytes = np.zeros(ids.max(initial=0) + 1, np.int32)
-    token_bytes[used] = [len(tokenizer.id_to_token(token_id)) for token_id in used.tolist()]
-    spelled = lists(ids, np.searchsorted(borders(token_bytes[ids]), word_borders)).take(words.indices)
-    return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, text_borders)]
-
-
-def tokenize(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and the offsets that tell those of each."""
-    ids, counts = [np.empty(0, np.uint32)], []
-    for part in slices([pa.record_batch({"text": texts})], "text", 1 << 16):
-        encodings = tokenizer.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False)
-        ids.append(np.fromiter(itertools.chain.from_iterable(encoding.ids for encoding in encodings), np.uint32))
-        counts += map(len, encodings)
-    return np.concatenate(ids), borders(np.array(counts))
-
-
-def _splits_at_words(definition: str) -> bool:
-    """Whether `tokenize_by_word` holds for this tokenizer."""
-    parts = json.loads(definition)
-    plain_bytes = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    return (
-        parts["normalizer"] is None
-        and all((parts["pre_tokenizer"] or {}).get(name) == value for name, value in plain_bytes.items())
-        and not any(parts["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(
-            re.fullmatch(r"<[\w|/]+>", added["content"], re.ASCII)
-            and not (added["lstrip"] or added["rstrip"] or added["single_word"])
-            for added in parts["added_tokens"]
-        )
-    )
-
-
-def _is_letter(data: np.ndarray) -> np.ndarray:
-    return (data | 0x20) - ord("a") < 26
-
-
-def _leading_spaces(data: np.ndarray) -> np.ndarray:
-    """Where a space precedes an ASCII letter or a character from U+00C0 to U+0FFF, none of which is white space."""
-    following = data[1:]
-    return np.flatnonzero((data[:-1] == ord(" ")) & (_is_letter(following) | (following - 0xC3 <= 0xE0 - 0xC3)))
-
-
-def _cuts(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = _is_letter(data[:-1]) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    is_cut[_leading_spaces(data)] = is_cut[text_borders] = True
-    return np.flatnonzero(is_cut)
-
-
 def _segments(
-    batches: Iterator[pa.RecordBatch], definition: str, by_word: bool, end_id: int, block_ids: int
+    batches: Iterator[pa.RecordBatch], definition: TokenizerDefinition, end_id: int, block_ids: int
 ) -> Iterator[Frame]:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenize = definition.load()
     for docs in _regrouped(batches):
-        ids, offsets = (tokenize_by_word if by_word else tokenize)(tokenizer, docs["text"])
+        ids, offsets = tokenize(docs["text"])
+        pa.default_memory_pool().release_unused()
         ids = np.insert(ids, offsets[1:], end_id)
         *fields, words = encode_ids(ids, block_ids)
         arrays = io.BytesIO()

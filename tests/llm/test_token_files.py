@@ -14,11 +14,12 @@ from tokenizers import Tokenizer
 from roadlag.llm import token_files
 from roadlag.llm.queries import tokenized_documents
 from roadlag.llm.range_coder import decode_ids, encode_ids
-from roadlag.llm.token_files import DEFAULT_TOKENIZER, read_tokens, tokenize_by_word, write_tokens
+from roadlag.llm.token_files import DEFAULT_TOKENIZER, read_tokens, write_tokens
+from roadlag.llm.tokenizing import TokenizerDefinition
 from tests.compare import rows_of
 from tests.llm.corpus import DOCUMENTS, prose, stored, table
 
-FRAGMENTS = [*" \n\t.,'!7aZé\x1c\x85\xa0\u2003\u3000中😀", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'!7aZé\x1c\x85\xa0\u2003\u3000中😀", "  ", "'s", " the", " à", "×", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
@@ -30,6 +31,13 @@ def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(tokenizer_file())
 
 
+@pytest.fixture(scope="module")
+def encode_by_word():
+    definition = TokenizerDefinition.read(tokenizer_file())
+    assert definition.is_plain
+    return definition.load()
+
+
 def laid_out(tokenizer: Tokenizer, docs: list[tuple]) -> list[tuple]:
     rows, start = [], 0
     for doc_id, text in docs:
@@ -72,8 +80,8 @@ def test_damage_is_found_and_confined_to_its_block():
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=8))
-def test_encoding_distinct_words_changes_no_id(tokenizer, texts):
-    ids, offsets = tokenize_by_word(tokenizer, pa.array(texts))
+def test_encoding_distinct_words_changes_no_id(tokenizer, encode_by_word, texts):
+    ids, offsets = encode_by_word(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [tokenizer.encode(text).ids for text in texts]
 
 
