@@ -16,14 +16,14 @@ import numpy as np
 
 from roadlag.llm.arrays import borders
 
-BLOCK_IDS = 4096
-BLOCKS_IN_STEP = 2048
+BLOCK_IDS = 2048
+BLOCKS_IN_STEP = 5000
 
 # The range has 62 bits at most. Once it has fewer than LOW_BITS, a 32-bit word is shifted out.
 WORD_BITS, LOW_BITS = 32, 30
 FULL_RANGE = (1 << (WORD_BITS + LOW_BITS)) - 1
 
-CONTEXT_BITS = 11
+CONTEXT_BITS = 10
 WEIGHT_BITS = 16
 LEARNING_SHIFT = 4
 

@@ -24,11 +24,11 @@ from roadlag.llm.arrays import opens_run
 from roadlag.llm.tables import KEY
 from roadlag.storage.paths import SharedPath, as_uri
 
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 48 << 20
 FILE_BYTES = 256 << 20
 
-# Shards grow beyond their nominal size rather than beyond this number, which bounds the sample of keys.
-MAX_SHARDS = 1 << 15
+# Shards shrink to a megabyte so that there are a few, and grow so that their sample of keys stays bounded.
+MIN_SHARDS, MAX_SHARDS = 4, 1 << 15
 SAMPLES_PER_SHARD = 32
 
 MANIFEST = "shard bigint, part bigint, name string, n_bytes bigint, n_items bigint, sha256 string"
@@ -115,7 +115,7 @@ def read_shards(
 def _first_keys(sizes: DataFrame, shard_bytes: int) -> list[dict]:
     """The key at which each shard starts, from a sample in which a row's chance grows with its size."""
     total = sizes.selectExpr("sum(n_bytes)").first()[0] or 0
-    shard_bytes = max(shard_bytes, total / MAX_SHARDS)
+    shard_bytes = max(min(shard_bytes, max(total / MIN_SHARDS, 1 << 20)), total / MAX_SHARDS)
     spacing = real(shard_bytes / SAMPLES_PER_SHARD)
     sample = (
         sizes.where(f"(xxhash64({', '.join(KEY)}) / {real(2**64)} + 0.5D) * {spacing} < n_bytes")

@@ -13,7 +13,7 @@ import itertools
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import BinaryIO
 
@@ -25,12 +25,12 @@ from roadlag.llm.arrays import borders, lists, unpack
 from roadlag.llm.range_coder import BLOCK_IDS, CodedIds, decode_ids, encode_ids
 from roadlag.llm.shards import FILE_BYTES, SHARD_BYTES, Frame, range_shards, read_shards, write_shards
 from roadlag.llm.tables import KEY, key_of, settle
-from roadlag.llm.tokenizing import TokenizerDefinition
+from roadlag.llm.tokenizing import Encoded, TokenizerDefinition
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A task tokenizes and codes about so much text at a time.
-SEGMENT_BYTES = 20 << 20
+SEGMENT_BYTES = 14 << 20
 
 _MAGIC = b"TID1"
 _HEADER = "<4sII"
@@ -74,17 +74,19 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
 def _segments(
     batches: Iterator[pa.RecordBatch], definition: TokenizerDefinition, end_id: int, block_ids: int
 ) -> Iterator[Frame]:
-    tokenize = definition.load()
-    for docs in _regrouped(batches):
-        ids, offsets = tokenize(docs["text"])
-        pa.default_memory_pool().release_unused()
-        ids = np.insert(ids, offsets[1:], end_id)
-        *fields, words = encode_ids(ids, block_ids)
-        arrays = io.BytesIO()
-        for field in (docs["doc_id"].fill_null(0), docs["doc_id"].is_null(), np.diff(offsets) + np.int64(1), *fields):
-            np.save(arrays, np.asarray(field))
-        index = zlib.compress(arrays.getvalue())
-        yield Frame(struct.pack(_HEADER, _MAGIC, len(index), len(words)) + index + words.tobytes(), len(ids))
+    return map(partial(_segment, tokenize=definition.load(), end_id=end_id, block_ids=block_ids), _regrouped(batches))
+
+
+def _segment(docs: pa.RecordBatch, tokenize: Callable[[pa.Array], Encoded], end_id: int, block_ids: int) -> Frame:
+    ids, offsets = tokenize(docs["text"])
+    ids = np.insert(ids, offsets[1:], end_id)
+    pa.default_memory_pool().release_unused()
+    *fields, words = encode_ids(ids, block_ids)
+    arrays = io.BytesIO()
+    for field in (docs["doc_id"].fill_null(0), docs["doc_id"].is_null(), np.diff(offsets) + np.int64(1), *fields):
+        np.save(arrays, np.asarray(field))
+    index = zlib.compress(arrays.getvalue())
+    return Frame(struct.pack(_HEADER, _MAGIC, len(index), len(words)) + index + words.tobytes(), len(ids))
 
 
 def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

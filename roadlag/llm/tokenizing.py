@@ -4,10 +4,10 @@ No token of a plain byte-level tokenizer crosses the start of a space that leads
 letter before a full stop or comma. So its texts can be cut there, and the pieces encoded on their own.
 """
 
-import itertools
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -24,6 +24,8 @@ from roadlag.llm.arrays import borders, lists, pack, slices, unpack
 # The ids of some texts end to end, and the offsets that tell those of each.
 Encoded = tuple[np.ndarray, np.ndarray]
 
+REMEMBERED_WORDS = 1 << 20
+
 _LATIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ž]+$"
 _WORDS_PER_CALL = 64
 
@@ -46,7 +48,7 @@ class TokenizerDefinition(NamedTuple):
         tokenizer = Tokenizer.from_str(self.text)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return partial(_encode_by_word if self.is_plain else _encode, tokenizer)
+        return _WordEncoder(tokenizer) if self.is_plain else partial(_encode, tokenizer)
 
 
 def _is_plain(parts: dict) -> bool:
@@ -67,30 +69,48 @@ def _is_plain(parts: dict) -> bool:
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
-    ids, counts = [np.empty(0, np.uint32)], []
+    ids, offsets = array("I"), [0]
     for part in slices([pa.record_batch({"text": texts})], "text", 1 << 14):
-        encodings = tokenizer.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False)
-        ids.append(np.fromiter(itertools.chain.from_iterable(encoding.ids for encoding in encodings), np.uint32))
-        counts += map(len, encodings)
-    return np.concatenate(ids), borders(np.array(counts))
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
-    data, text_borders = unpack(texts)
+        for encoding in tokenizer.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            offsets.append(len(ids))
+    return np.array(ids, np.uint32), np.array(offsets)
+
+
+class _WordEncoder:
+    """Encodes texts word by word, and remembers the ids of the first words that it meets: mostly the common ones."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+
+    def __call__(self, texts: pa.Array) -> Encoded:
+        data, text_borders = unpack(texts)
+        cuts = _word_borders(data, text_borders)
+        words = pack(data, cuts).dictionary_encode()
+        spelled = self._ids_of(words.dictionary).take(words.indices)
+        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, text_borders)]
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        places = np.array(pc.index_in(distinct, self._words).fill_null(-1))
+        is_new, is_latin = places < 0, np.asarray(pc.match_substring_regex(distinct, _LATIN_WORD))
+        words, ids = self._words, self._ids
+        for chosen, encode in ((is_new & ~is_latin, _encode), (is_new & is_latin, _encode_latin_words)):
+            new = distinct.filter(chosen)
+            places[chosen] = len(words) + np.arange(len(new))
+            words, ids = pa.concat_arrays([words, new]), pa.concat_arrays([ids, lists(*encode(self._tokenizer, new))])
+        if len(words) <= REMEMBERED_WORDS:
+            self._words, self._ids = words, ids
+        return ids.take(places)
+
+
+def _word_borders(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     for start in range(0, len(data), 1 << 16):
         part = data[start : start + (1 << 16) + 2]
         is_cut[start + 1 : start + len(part) - 1] = _starts_word(part[:-2], part[1:-1], part[2:])
     is_cut[text_borders] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pack(data, cuts).dictionary_encode()
-
-    is_latin = np.asarray(pc.match_substring_regex(words.dictionary, _LATIN_WORD))
-    others = lists(*_encode(tokenizer, words.dictionary.filter(~is_latin)))
-    latin = lists(*_encode_latin_words(tokenizer, words.dictionary.filter(is_latin)))
-    places = np.where(is_latin, len(others) + np.cumsum(is_latin), np.cumsum(~is_latin)) - 1
-    spelled = pa.concat_arrays([others, latin]).take(places).take(words.indices)
-    return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, text_borders)]
+    return np.flatnonzero(is_cut)
 
 
 def _starts_word(before: np.ndarray, byte: np.ndarray, after: np.ndarray) -> np.ndarray:
