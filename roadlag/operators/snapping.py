@@ -15,7 +15,7 @@ from roadlag.functions.geometry import segment_distance
 from roadlag.operators import spatial
 from roadlag.operators.edges import distinct_edges, laid_end_to_end
 from roadlag.operators.roads import SEARCH_RADIUS
-from roadlag.operators.skew import lookup
+from roadlag.operators.skew import lookup, spread
 from roadlag.schemas import EDGE_KEY
 from roadlag.session import concurrently
 from roadlag.storage.paths import materialize
@@ -26,6 +26,11 @@ _CELL_DEGREES = 2 * SEARCH_RADIUS
 _SO_FAR = "OVER (PARTITION BY run_id ORDER BY datetime RANGE UNBOUNDED PRECEDING)"
 
 
+def edges_by_shape(edges: DataFrame) -> DataFrame:
+    """The distinct edges, dealt out to all cores by shape, so that indexing them needs no further shuffle."""
+    return distinct_edges(spread(edges, "shape_id"))
+
+
 def index_edges(edges: DataFrame, radius: float | str = SEARCH_RADIUS, carry: Sequence[str] = ("way_id",)) -> DataFrame:
     """One row per shape and grid cell, with the `edges` that come within `radius` of it and their segments there.
 
@@ -47,7 +52,7 @@ def index_edges(edges: DataFrame, radius: float | str = SEARCH_RADIUS, carry: Se
 
 def reports_of_runs(reports: DataFrame, runs: DataFrame) -> DataFrame:
     """The reports of `runs` (run_id, shape_id, route_id), with the columns that matching needs."""
-    return reports.selectExpr("run_id", "datetime", "deviation", "lon", "lat").join(
+    return spread(reports.selectExpr("run_id", "datetime", "deviation", "lon", "lat"), "run_id").join(
         runs.selectExpr("run_id", "shape_id", "route_id"), "run_id"
     )
 
@@ -86,7 +91,7 @@ def match_reports(
     where they start, so one pass along the run both fills and sums.
     """
     measured = "count(length) OVER (PARTITION BY shape_id ORDER BY place) - int(length IS NOT NULL) AS n_measured"
-    numbered = laid_end_to_end(distinct_edges(edges.repartition("shape_id"))).selectExpr("*", measured)
+    numbered = laid_end_to_end(edges_by_shape(edges)).selectExpr("*", measured)
     details = numbered.selectExpr(*EDGE_KEY, "place", *EDGE_ATTRIBUTES).join(
         ranges.selectExpr(*EDGE_KEY, "start_point_num", "end_point_num"), EDGE_KEY, "left"
     )
@@ -142,10 +147,14 @@ def trip_progress(matches: DataFrame, lengths: DataFrame) -> DataFrame:
 def _with_nearest_edge(reports: DataFrame) -> DataFrame:
     """Replace each report's place, cell and `edges` by the nearest edge that is within its radius."""
     start, end = (tuple(f"part.{name}" for name in pair) for pair in (spatial.SEGMENT_START, spatial.SEGMENT_END))
-    in_radius = f"exists(near.segments, part -> {segment_distance(spatial.HERE, start, end)} <= near.radius)"
     distances = f"transform(near.segments, part -> {segment_distance(spatial.HERE, start, end, spatial.LOCAL_SCALE)})"
-    choice = f"struct({spatial.whole_metres(f'array_min({distances})')} AS dist_meters, near.edge AS edge)"
-    nearest = f"array_min(transform(filter(edges, near -> {in_radius}), near -> {choice}))"
+    measured = f"transform(edges, near -> struct(array_min({distances}) AS metres, near AS near))"
+    # The metres decide for most edges whether they are within the radius.
+    in_radius = f"""it.metres < it.near.radius * least({", ".join(spatial.LOCAL_SCALE)})
+        OR it.metres <= it.near.radius * {real(MOST_METRES_PER_DEGREE)}
+        AND exists(it.near.segments, part -> {segment_distance(spatial.HERE, start, end)} <= it.near.radius)"""
+    choice = f"struct({spatial.whole_metres('it.metres')} AS dist_meters, it.near.edge AS edge)"
+    nearest = f"array_min(transform(filter({measured}, it -> {in_radius}), it -> {choice}))"
     others = [name for name in reports.columns if name not in (*spatial.HERE, *spatial.CELL, "edges")]
     return (
         spatial.with_local_scale(reports)

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame
 from roadlag.functions import exprs
 from roadlag.functions.geometry import has_fix
 from roadlag.operators.activity import trip_assignments
-from roadlag.operators.edges import distinct_edges
 from roadlag.operators.roads import distinct_roads
 from roadlag.operators.skew import lookup
-from roadlag.operators.snapping import index_edges, snap_to_all_shapes
+from roadlag.operators.snapping import edges_by_shape, index_edges, snap_to_all_shapes
 
 
 def infer_run_shapes(reports: DataFrame, trips: DataFrame, edges: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def infer_run_shapes(reports: DataFrame, trips: DataFrame, edges: DataFrame) ->
     fixes = reports.where(has_fix()).join(runs, "run_id").select("run_id", "n_reports", "datetime", "lon", "lat")
     step = "sign(edge_seq_num - lag(edge_seq_num) OVER (PARTITION BY run_id, shape_id ORDER BY datetime))"
     fits = (
-        snap_to_all_shapes(fixes, index_edges(distinct_edges(edges), carry=()))
+        snap_to_all_shapes(fixes, index_edges(edges_by_shape(edges), carry=()))
         .selectExpr("*", f"{step} AS step")
         .groupBy("run_id", "shape_id", "n_reports")
         .agg(*exprs("count(*) AS n_snapped", "sum(dist_meters) AS metres", "sum(step) AS progress"))

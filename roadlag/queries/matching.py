@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions.clock import TimeWindow
 from roadlag.operators import activity, audits, snapping, strays
-from roadlag.operators.edges import distinct_edges
 from roadlag.operators.shapes import shape_lengths
 from roadlag.plans import matching, upkeep
 from roadlag.plans.reports import publish_detour_hotspots
@@ -50,7 +49,7 @@ def snap_positions(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -
     """Each report of the pending runs on the nearest edge of its shape."""
     read = Warehouse.scratch(spark, data_dir).read
     reports = snapping.reports_of_runs(read("bus_position", TimeWindow.of_day(day)), pending_runs(spark, data_dir, day))
-    snapped = snapping.snap_to_edges(reports, snapping.index_edges(distinct_edges(read("matched_ways"))))
+    snapped = snapping.snap_to_edges(reports, snapping.index_edges(snapping.edges_by_shape(read("matched_ways"))))
     return snapped.selectExpr("run_id", "datetime", "route_id", "deviation", *EDGE_KEY, "way_id", "dist_meters")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlag.functions.clock import whole_seconds_between
+from roadlag.operators.skew import task_count
 from roadlag.schemas import Columns, ddl
 from roadlag.storage.paths import SharedPath
 
@@ -48,10 +49,12 @@ class Layout:
         return self.packed(rows) if self.day_of or self.folder_per else rows
 
     def packed(self, rows: DataFrame) -> DataFrame:
-        """Gather the rows into as few files as their size allows."""
+        """Gather the rows into as few files as their size allows. Several tasks share a large key."""
         if self.day_of:
             return rows.withColumn("_slot", F.expr(self._slot)).hint("rebalance", "_slot").drop("_slot")
-        return rows.hint("rebalance", *filter(None, [self.folder_per]))
+        if self.folder_per:
+            return rows.repartitionByRange(task_count(rows.sparkSession), self.folder_per, F.xxhash64(*rows.columns))
+        return rows.hint("rebalance")
 
     def save(self, rows: DataFrame, folder: SharedPath, name: str) -> Parts:
         """Write to a new sub-folder, and return the folders that hold the rows, relative to `folder`."""

@@ -80,11 +80,12 @@ class Table:
 
     def append(self, rows: DataFrame, once: Receipt | None = None) -> DataFrame:
         """Add `rows`, and return them as stored."""
-        return self._publish(self._current(), rows, "added", once)
+        return self._load(*self._publish(self._current(), rows, "added", once))
 
     def replace(self, rows: DataFrame, once: Receipt | None = None) -> DataFrame:
         """Make `rows`, which may derive from this table, its whole content, and return them as stored."""
-        return self._publish(replace(self._current(), seed=None, parts={}), self.layout.clustered(rows), "rows", once)
+        emptied = replace(self._current(), seed=None, parts={})
+        return self._load(*self._publish(emptied, self.layout.clustered(rows), "rows", once))
 
     def merge(
         self, rows: DataFrame, keys: list[str], outdated: DataFrame | None = None, only: Collection | None = None
@@ -162,10 +163,13 @@ class Table:
             *(f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self._columns.items())
         )
 
-    def _publish(self, base: _Commit, rows: DataFrame, prefix: str, once: Receipt | None = None) -> DataFrame:
+    def _publish(
+        self, base: _Commit, rows: DataFrame, prefix: str, once: Receipt | None = None
+    ) -> tuple[_Commit, Collection[str]]:
+        """Commit `rows` on top of `base`, and return that commit and the parts that hold them."""
         if once and self.holds(once):
             _log.info("%s already has the rows of %s %s", self.folder, *once)
-            return self._load(base, base.receipts[once[0]]["parts"])
+            return base, base.receipts[once[0]]["parts"]
         rows, number = self._conform(rows), base.number + 1
         parts = self.layout.save(rows, self.folder, f"{prefix}-{number:09d}-{uuid.uuid4().hex[:8]}")
         receipts = {**base.receipts, once[0]: {"work": once[1], "parts": list(parts)}} if once else base.receipts
@@ -173,7 +177,7 @@ class Table:
         self._marker(number).create_text(json.dumps(asdict(commit)))
         self._last_seen = commit
         _log.info("published version %d of %s", number, self.folder)
-        return self._load(commit, parts)
+        return commit, parts
 
 
 def _without(commit: _Commit, dropped: Collection[str]) -> _Commit:

@@ -6,11 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from roadlag.operators.activity import trip_assignments
-from roadlag.operators.edges import distinct_edges
 from roadlag.operators.polls import first_reports
 from roadlag.operators.runs import latest_positions
 from roadlag.operators.skew import absent_from, lookup
-from roadlag.operators.snapping import index_edges, snap_to_edges
+from roadlag.operators.snapping import edges_by_shape, index_edges, snap_to_edges
 from roadlag.schemas import REPORT, REPORT_KEY
 from roadlag.session import cached
 from roadlag.sources.feed import parse_snapshots
@@ -78,7 +77,7 @@ def snapper(warehouse: Warehouse) -> Iterator[Enrichment]:
     """
     with (
         cached(trip_assignments(warehouse.read("trips"))) as assignments,
-        cached(index_edges(distinct_edges(warehouse.read("matched_ways")))) as index,
+        cached(index_edges(edges_by_shape(warehouse.read("matched_ways")))) as index,
     ):
 
         def snap(reports: DataFrame) -> DataFrame:
