@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from roadlag.functions import exprs
 from roadlag.llm.suffix_sort import PIECE, RUNS, SORTED_RUNS, anchor_runs, sort_buckets
 from roadlag.llm.tables import KEY, key_of, settle
-from roadlag.operators.skew import spread
 
 PIECE_WINDOWS = 1 << 16
-BUCKET_WINDOWS = 1 << 15
+BUCKET_BYTES = 1 << 17
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """For each row of (doc_id, text): doc_id, n_bytes, the removed `spans` (start, stop) and the `kept` bytes.
 
     A byte of UTF-8 goes if a string of `length` bytes covers it that also starts anywhere else, in any
@@ -32,12 +31,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_windows: int = BUC
 
     Null and empty texts have no bytes. Long texts are searched whole, in overlapping pieces. Repeated rows
     are copies of each other, and rows with null or shared ids each get the result of their own text.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < length <= PIECE_WINDOWS:
         raise ValueError(f"length must be between 1 and {PIECE_WINDOWS}")
     texts = docs.selectExpr("doc_id", *key_of(), "binary(coalesce(text, '')) AS bytes")
     found = (
-        _repeated_windows(texts, length, bucket_windows)
+        _repeated_windows(texts, length, bucket_bytes)
         .groupBy(*KEY)
         .agg(F.expr("collect_set(struct(start, stop)) AS found"))
         # Sorted apart, the starts and stops of nested stretches still show where their union has gaps.
@@ -62,7 +62,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_windows: int = BUC
     )
 
 
-def _repeated_windows(texts: DataFrame, length: int, bucket_windows: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """The key, start and stop of stretches of bytes that repeated windows cover. They may overlap."""
     even_cuts = (
         f"transform(sequence(0, length(bytes) - {length}, {PIECE_WINDOWS}),"
@@ -72,7 +72,7 @@ def _repeated_windows(texts: DataFrame, length: int, bucket_windows: int) -> Dat
     rounds = []
     for anchor_bytes in (max(length // 5, 1), max(length * 4 // 5, 1), length):
         # In the last round a bucket is one window, of which the rounds before have left few copies.
-        runs = _sort_round(pieces, length, anchor_bytes, bucket_windows if len(rounds) < 2 else None)
+        runs = _sort_round(pieces, length, anchor_bytes, bucket_bytes if len(rounds) < 2 else None)
         rounds.append(runs.selectExpr(*PIECE, "inline(repeated)"))
         if runs.where("bytes IS NOT NULL").isEmpty():
             break
@@ -82,11 +82,11 @@ def _repeated_windows(texts: DataFrame, length: int, bucket_windows: int) -> Dat
     )
 
 
-def _sort_round(pieces: DataFrame, length: int, anchor_bytes: int, bucket_windows: int | None) -> DataFrame:
-    """Deal the pieces' windows into buckets by anchor, in shares of about `bucket_windows`, and sort each."""
+def _sort_round(pieces: DataFrame, length: int, anchor_bytes: int, bucket_bytes: int | None) -> DataFrame:
+    """Deal the pieces' windows into buckets by anchor, in shares of about `bucket_bytes`, and sort each."""
     pieces = pieces.select(*PIECE, "bytes")
     runs = settle(pieces.mapInArrow(partial(anchor_runs, length=length, anchor_bytes=anchor_bytes), RUNS), "runs")
-    n_shares = f"ceil(sum(count) / {bucket_windows})" if bucket_windows else "1"
+    n_shares = f"ceil(sum(count + {length - 1}) / {bucket_bytes})" if bucket_bytes else "1"
     contested = (
         runs.groupBy("anchor")
         .agg(*exprs("sum(IF(is_periodic, 2, 1)) > 1 AS is_contested", f"int({n_shares}) AS n_shares"))
@@ -103,7 +103,7 @@ def _sort_round(pieces: DataFrame, length: int, anchor_bytes: int, bucket_window
         f"xxhash64(stretch.anchor, pmod(xxhash64({', '.join(PIECE)}), stretch.n_shares)) AS bucket",
         "stretch.n_shares > 1 AS is_share",
     )
-    ordered = spread(buckets, "bucket").sortWithinPartitions("bucket")
+    ordered = buckets.repartition("bucket").sortWithinPartitions("bucket")
     return settle(ordered.mapInArrow(partial(sort_buckets, length=length), SORTED_RUNS), "sorted")
 
 

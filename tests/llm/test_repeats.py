@@ -48,14 +48,14 @@ def test_the_radix_sort_orders_and_groups_the_tying_suffixes(text, length):
     assert [data[at : at + length] for at in ordered[opens]] == sorted(set(expected))
 
 
-@pytest.mark.parametrize(("length", "bucket_windows"), [(200, 300), (11, 4)])
-def test_crowded_buckets_lose_and_add_nothing(spark, length, bucket_windows):
+@pytest.mark.parametrize(("length", "bucket_bytes"), [(200, 300), (11, 4)])
+def test_crowded_buckets_lose_and_add_nothing(spark, length, bucket_bytes):
     draw, line, passage = random.Random(length), prose(22, "line"), prose(60, "passage")
     texts = [f"{prose(30, seed)} {draw.choice([line, passage])} {prose(30, -seed)}" for seed in range(1, 120)]
     texts += [edited(prose(150, "copied"), 2, seed) for seed in range(20)]
     texts += ["".join(draw.choices("ab", k=draw.randint(0, 60))) for _ in range(40)]
     texts += ["ab" * 700, "a" * (length + 1), "c" * length]
-    assert_as_every_window(spark, list(enumerate(texts)), length, bucket_windows=bucket_windows)
+    assert_as_every_window(spark, list(enumerate(texts)), length, bucket_bytes=bucket_bytes)
 
 
 def test_odd_rows_borders_and_long_texts(spark):
