@@ -1,16 +1,17 @@
-"""Group documents whose shingle sets are similar, by an exact grouped prefix join (Bouros et al., 2012).
+"""Link and group documents whose shingle sets are similar, by an exact grouped prefix join (Bouros et al., 2012).
 
 With every set ordered from its rarest shingle to its commonest, two similar sets must share a shingle
 within their short prefixes. Sets with the same size and prefix collapse into one group, pairs of groups
 are filtered by where their prefixes meet, and only then are members paired and verified.
 
-Thousands of near copies would still make millions of links, nearly all of them redundant. So members
-are first verified against a few central ones, and the full join then leaves out the pairs that are
-already connected. The components are exactly those of all links.
+Thousands of near copies still make millions of links, nearly all of which say nothing new about their
+components. Where only these are wanted, members are first verified against a few central ones, and the
+full join then leaves out the pairs that are already connected. The components are exactly those of all links.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ class _Threshold:
 
     ratio: Fraction
 
+    @classmethod
+    def of(cls, threshold: float) -> "_Threshold":
+        if not 0 < threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        return cls(Fraction(threshold).limit_denominator(10**6))
+
     def spare(self, size: str) -> str:
         """How many shingles of a set a similar set can lack."""
         return f"({size} * {self.ratio.denominator - self.ratio.numerator} div {self.ratio.denominator})"
@@ -45,6 +52,55 @@ class _Threshold:
         return f"({overlap}) * {self.ratio.denominator + self.ratio.numerator} >= ({sizes}) * {self.ratio.numerator}"
 
 
+class JaccardJoin(NamedTuple):
+    """Classes of documents with equal shingle sets, each named after its least doc_id, and the links between them.
+
+    `documents` has doc_id, n_shingles, class_id and n_links: how many other rows are similar, copies included.
+    `links` has class_id, the greater other_class_id, n_common and similarity, once for each similar pair.
+    """
+
+    documents: DataFrame
+    links: DataFrame
+
+
+def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> JaccardJoin:
+    """All links between the rows of (doc_id, text) whose sets of `width`-word shingles reach the `threshold`.
+
+    Copies cost no pairs, but n different near copies of one text have about n * n / 2 links, and all are
+    returned. To remove duplicates, `near_duplicate_components` needs far fewer.
+
+    A null or blank text is a class of its own without links. Long texts are compared whole. Repeated rows are
+    copies of each other. Rows that share an id stay apart, and a class without any id is named null.
+    Other columns are ignored, and an empty table gives no rows.
+    """
+    limit = _Threshold.of(threshold)
+    rows, nodes, members = _indexed(docs, width, limit)
+    apart = members.selectExpr("node", "group", "size", "n_unique", "parity", "node AS label")
+    pairs = _member_pairs(apart, _group_pairs(apart, _postings(members), limit), limit)
+    pairs = pairs.selectExpr("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour").distinct()
+    classes = rows.groupBy("digest").agg(F.expr("struct(min(doc_id) AS id, count(*) AS n_rows) AS class"))
+    classes = settle(nodes.select("digest", "node").join(classes, "digest"), "classes")
+    links = (
+        _verified(pairs, members, limit)
+        .transform(lookup, classes.selectExpr("node", "class AS a"), ["node"])
+        .transform(lookup, classes.selectExpr("node AS neighbour", "class AS b"), ["neighbour"])
+        .transform(settle, "links")
+    )
+    ends = links.selectExpr("stack(2, node, b.n_rows, neighbour, a.n_rows) AS (node, n_rows)")
+    classes = classes.join(ends.groupBy("node").agg(F.expr("sum(n_rows) AS n_similar")), "node", "left")
+    return JaccardJoin(
+        lookup(rows.drop("shingles"), classes, ["digest"], "left").selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "coalesce(class.id, doc_id) AS class_id",
+            "coalesce(class.n_rows - 1, 0) + coalesce(n_similar, 0) AS n_links",
+        ),
+        links.selectExpr("*", "array_sort(array(a.id, b.id)) AS ids").selectExpr(
+            "ids[0] AS class_id", "ids[1] AS other_class_id", "n_common", "similarity"
+        ),
+    )
+
+
 def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """For each row of (doc_id, text): doc_id, n_shingles, component_id, component_size, is_first and its key.
 
@@ -55,16 +111,9 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float
     rows are copies of each other, rows that share an id stay apart, and a null id ranks after all others.
     Other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    limit = _Threshold(Fraction(threshold).limit_denominator(10**6))
-    texts = docs.selectExpr("doc_id", *key_of(), "text")
-    rows = shingle_sets(texts, width, SCREEN_MARGIN * (1 - threshold))
-    rows = settle(rows.selectExpr("*", "monotonically_increasing_id() AS row_id"), "shingles")
-    nodes = settle(_linkable_sets(rows, limit), "sets")
-    sets = settle(shingle_sets(texts.join(nodes, KEY).dropDuplicates(KEY).select("node", "text"), width), "sets")
-    labels = _connect(settle(_grouped(sets, limit), "groups"), limit)
-
+    limit = _Threshold.of(threshold)
+    rows, nodes, members = _indexed(docs, width, limit)
+    labels = _connect(members, limit)
     classes = nodes.join(labels, "node", "left").selectExpr("digest", "coalesce(label, node) AS label")
     placed = lookup(rows.drop("shingles"), classes, ["digest"], "left")
     placed = settle(placed.withColumn("label", F.coalesce("label", "row_id")).drop("digest"), "placed")
@@ -83,6 +132,16 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return keyed_rows(docs).dropDuplicates(KEY).join(firsts, KEY, "left_semi").select("row.*")
 
 
+def _indexed(docs: DataFrame, width: int, limit: _Threshold) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row with the size and digest of its set, the `_linkable_sets` among these, and the same `_grouped`."""
+    texts = docs.selectExpr("doc_id", *key_of(), "text")
+    rows = shingle_sets(texts, width, SCREEN_MARGIN * (1 - limit.ratio))
+    rows = settle(rows.selectExpr("*", "monotonically_increasing_id() AS row_id"), "shingles")
+    nodes = settle(_linkable_sets(rows, limit), "sets")
+    sets = settle(shingle_sets(texts.join(nodes, KEY).dropDuplicates(KEY).select("node", "text"), width), "sets")
+    return rows, nodes, settle(_grouped(sets, limit), "groups")
+
+
 def _linkable_sets(rows: DataFrame, limit: _Threshold) -> DataFrame:
     """The digest, node number and one document key of each distinct set that may have a copy or a link.
 
@@ -130,21 +189,26 @@ def _grouped(sets: DataFrame, limit: _Threshold) -> DataFrame:
     )
 
 
-def _connect(members: DataFrame, limit: _Threshold) -> DataFrame:
-    """A label for each linked node that is equal within a component."""
+def _postings(members: DataFrame) -> DataFrame:
+    """A row for each shingle of each group's prefix, with its place and how many shingles `rest` from there on."""
     groups = members.groupBy("group", "size", "n_unique", "prefix").agg(F.min("node").alias("centre"))
-    postings = (
+    return (
         settle(groups, "prefixes")
         .selectExpr("*", "posexplode(prefix) AS (place, shingle)")
         .selectExpr("* EXCEPT (prefix)", "size - n_unique - place AS rest", "get(prefix, place - 1) AS previous")
     )
-    early = component_labels(_verified(_hub_pairs(members, postings, limit), members, limit))
+
+
+def _connect(members: DataFrame, limit: _Threshold) -> DataFrame:
+    """A label for each linked node that is equal within a component."""
+    postings, link = _postings(members), ["node", "neighbour"]
+    early = component_labels(_verified(_hub_pairs(members, postings, limit), members, limit).select(link))
     labelled = members.join(early, "node", "left").selectExpr(
         "node", "group", "size", "n_unique", "parity", "coalesce(label, node) AS label"
     )
     labelled = settle(labelled, "labelled")
     late = _verified(_member_pairs(labelled, _group_pairs(labelled, postings, limit), limit), members, limit)
-    return component_labels(labelled.selectExpr("node", "label AS neighbour").unionByName(late))
+    return component_labels(labelled.selectExpr("node", "label AS neighbour").unionByName(late.select(link)))
 
 
 def _hub_pairs(members: DataFrame, postings: DataFrame, limit: _Threshold) -> DataFrame:
@@ -217,10 +281,11 @@ def _member_pairs(labelled: DataFrame, group_pairs: DataFrame, limit: _Threshold
 
 
 def _verified(pairs: DataFrame, members: DataFrame, limit: _Threshold) -> DataFrame:
-    """The pairs of (node, neighbour) whose sets really are similar."""
+    """The pairs of (node, neighbour) whose sets really are similar, with n_common and similarity."""
     return (
         pairs.join(members.selectExpr("node", "struct(size, shared) AS a"), "node")
         .join(members.selectExpr("node AS neighbour", "struct(size, shared) AS b"), "neighbour")
-        .where(limit.reached("bigint(size(array_intersect(a.shared, b.shared)))"))
-        .select("node", "neighbour")
+        .selectExpr("*", "bigint(size(array_intersect(a.shared, b.shared))) AS n_common")
+        .where(limit.reached("n_common"))
+        .selectExpr("node", "neighbour", "n_common", "n_common / (a.size + b.size - n_common) AS similarity")
     )

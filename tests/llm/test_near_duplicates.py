@@ -1,4 +1,4 @@
-"""Groups of near copies, against a comparison of all pairs."""
+"""Links and groups of near copies, against a comparison of all pairs."""
 
 import itertools
 import random
@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from roadlag.llm import near_duplicates
-from roadlag.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
+from roadlag.llm.near_duplicates import drop_near_duplicates, jaccard_join, near_duplicate_components
 from roadlag.llm.queries import near_duplicate_groups
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import DOCUMENTS, edited, prose, stored, table
@@ -15,25 +15,29 @@ from tests.llm.corpus import DOCUMENTS, edited, prose, stored, table
 RESULT = ("doc_id", "n_shingles", "component_id", "component_size")
 
 
-def all_pairs(docs: list[tuple], width: int, threshold: str) -> list[tuple]:
-    def shingles(text: str | None) -> set:
-        words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+def shingles(text: str | None, width: int) -> frozenset:
+    words = (text or "").encode().lower().split()
+    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+
+
+def are_similar(a: frozenset, b: frozenset, threshold: str) -> bool:
+    common = len(a & b)
+    return common > 0 and common >= Fraction(threshold) * (len(a) + len(b) - common)
 
-    sets = [shingles(text) for _, text in docs]
+
+def all_pairs(docs: list[tuple], width: int, threshold: str) -> list[tuple]:
+    sets = [shingles(text, width) for _, text in docs]
     groups = [{row} for row in range(len(docs))]
     for a, b in itertools.combinations(range(len(docs)), 2):
-        common = len(sets[a] & sets[b])
-        if common and common >= Fraction(threshold) * (len(sets[a]) + len(sets[b]) - common):
+        if are_similar(sets[a], sets[b], threshold):
             for row in (merged := groups[a] | groups[b]):
                 groups[row] = merged
     least = [min({docs[row][0] for row in group} - {None}, default=None) for group in groups]
     return [(doc_id, len(sets[row]), least[row], len(groups[row])) for row, (doc_id, _) in enumerate(docs)]
 
 
-@pytest.mark.parametrize(("width", "threshold", "hub_shingles"), [(4, "0.85", 3), (2, "0.5", 3), (4, "0.85", 0)])
-def test_components_are_those_of_all_links_with_or_without_hubs(spark, monkeypatch, width, threshold, hub_shingles):
-    monkeypatch.setattr(near_duplicates, "HUB_SHINGLES", hub_shingles)
+def tangled_documents(width: int) -> list[tuple]:
+    """A crowd of near copies, texts around one passage, a chain of edits, tiny texts and loners."""
     draw, passage = random.Random(width), prose(70, "common")
     texts = [edited(prose(120, "crowd"), draw.randint(0, 5), seed) for seed in range(150)]
     texts += [f"{passage} {prose(draw.randint(0, 40), seed)}" for seed in range(80)]
@@ -41,7 +45,42 @@ def test_components_are_those_of_all_links_with_or_without_hubs(spark, monkeypat
     texts += [" ".join(draw.choices("abcd", k=draw.randint(1, 9))) for _ in range(150)]
     texts += [prose(100, seed) for seed in range(1000, 1020)]
     draw.shuffle(texts)
-    docs = list(enumerate(texts))
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(4, "0.85"), (2, "0.5")])
+def test_the_join_has_every_link_between_different_sets_once(spark, width, threshold):
+    docs = tangled_documents(width)
+    sets = [shingles(text, width) for _, text in docs]
+    documents = [
+        (doc_id, len(own), sets.index(own), sum(are_similar(own, other, threshold) for other in sets) - 1)
+        for doc_id, own in enumerate(sets)
+    ]
+    links = [
+        (sets.index(a), sets.index(b), len(a & b), len(a & b) / len(a | b))
+        for a, b in itertools.combinations(dict.fromkeys(sets), 2)
+        if are_similar(a, b, threshold)
+    ]
+    joined = jaccard_join(table(spark, docs), width, float(threshold))
+    assert_same_rows(joined.documents, documents)
+    assert_same_rows(joined.links, links)
+
+
+def test_the_join_on_odd_rows(spark):
+    words, long = prose(23, 1).split(), prose(50_003, 2).split()
+    whole, most = " ".join(words), " ".join(words[:20])
+    docs = [(1, None), (2, ""), (3, whole), (3, whole), (3, "another text"), (None, most)]
+    docs += [(4, " ".join(long)), (5, " ".join(long[5000:]))]
+    documents, links = jaccard_join(table(spark, docs), 4, 0.85)
+    short = [(1, 0, 1, 0), (2, 0, 2, 0), (3, 1, 3, 0), (3, 20, 3, 2), (3, 20, 3, 2), (None, 17, None, 2)]
+    assert_same_rows(documents, [*short, (4, 50_000, 4, 1), (5, 45_000, 5, 1)])
+    assert_same_rows(links, [(3, None, 17, 0.85), (4, 5, 45_000, 0.9)])
+
+
+@pytest.mark.parametrize(("width", "threshold", "hub_shingles"), [(4, "0.85", 3), (2, "0.5", 3), (4, "0.85", 0)])
+def test_components_are_those_of_all_links_with_or_without_hubs(spark, monkeypatch, width, threshold, hub_shingles):
+    monkeypatch.setattr(near_duplicates, "HUB_SHINGLES", hub_shingles)
+    docs = tangled_documents(width)
     found = near_duplicate_components(table(spark, docs), width, float(threshold))
     assert_same_rows(found.select(*RESULT), all_pairs(docs, width, threshold))
 
@@ -84,6 +123,7 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_an_empty_table_and_a_senseless_threshold(spark):
     assert near_duplicate_components(table(spark, [])).count() == 0
+    assert [part.count() for part in jaccard_join(table(spark, []))] == [0, 0]
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_components(table(spark, []), threshold=0)
 
