@@ -2,7 +2,7 @@
 
 A file is a series of segments, each with whole documents:
 
-    "TID1", index bytes, word count     4 bytes and two little-endian uint32
+    "TID2", index bytes, word count     4 bytes and two little-endian uint32
     index                               zlib of NumPy arrays: the documents' ids, which of them are null,
                                         their token counts, and the fields of `CodedIds` but the last
     words                               the range-coded blocks, as little-endian uint32
@@ -32,7 +32,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A task tokenizes and codes about so much text at a time.
 SEGMENT_BYTES = 14 << 20
 
-_MAGIC = b"TID1"
+_MAGIC = b"TID2"
 _HEADER = "<4sII"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 

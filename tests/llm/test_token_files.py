@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from roadlag.llm import token_files
 from roadlag.llm.queries import tokenized_documents
-from roadlag.llm.range_coder import decode_ids, encode_ids
+from roadlag.llm.range_coder import BLOCK_IDS, decode_ids, encode_ids
 from roadlag.llm.token_files import DEFAULT_TOKENIZER, read_tokens, write_tokens
 from roadlag.llm.tokenizing import TokenizerDefinition
 from tests.compare import rows_of
@@ -38,6 +38,10 @@ def encode_by_word():
     return definition.load()
 
 
+def bits_per_id(ids: np.ndarray) -> float:
+    return 32 * len(encode_ids(ids.ravel()).words) / ids.size
+
+
 def laid_out(tokenizer: Tokenizer, docs: list[tuple]) -> list[tuple]:
     rows, start = [], 0
     for doc_id, text in docs:
@@ -58,10 +62,28 @@ def test_many_blocks_of_common_and_rare_ids_survive_the_coder():
     assert np.array_equal(decode_ids(encode_ids(ids, 64)), ids)
 
 
-def test_each_order_of_context_saves_bits():
-    def bits_per_id(ids: np.ndarray) -> float:
-        return 32 * len(encode_ids(ids.ravel()).words) / ids.size
+def test_the_largest_vocabulary_survives_a_model_that_is_sure_of_another_id():
+    rare = np.arange(1, 2_000_001).reshape(-1, 1000)
+    ids = np.hstack([np.zeros((len(rare), 200), int), rare]).ravel()
+    assert np.array_equal(decode_ids(encode_ids(ids)), ids)
+
+
+def test_order_zero_adapts_to_the_ids_of_each_block():
+    draw = np.random.default_rng(4)
+    topics = draw.permutation(64 * 64).reshape(64, 64)
+    # Each block draws at random from 64 ids of its own: 6 bits each, where the stored frequencies need 12.
+    assert bits_per_id(np.stack([draw.choice(topic, BLOCK_IDS) for topic in topics])) < 9.5
 
+
+def test_a_block_is_decoded_without_the_others():
+    ids = np.random.default_rng(5).zipf(1.5, 500) % 999
+    coded = encode_ids(ids, 100)
+    third = {name: getattr(coded, name)[2:3] for name in ("block_ids", "block_words", "checksums")}
+    words = np.split(coded.words, np.cumsum(coded.block_words))[2]
+    assert np.array_equal(decode_ids(coded._replace(words=words, **third)), ids[200:300])
+
+
+def test_each_order_of_context_saves_bits():
     draw = np.random.default_rng(2)
     first, second = draw.integers(0, 8, (2, 4096))
     assert bits_per_id(first) == pytest.approx(3, abs=0.15)
