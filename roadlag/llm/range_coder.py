@@ -1,9 +1,9 @@
 """A range coder for token ids that mixes predictions of order 0, 1 and 2.
 
-All three orders adapt as a block goes by. Order 0 starts from the table of id frequencies that is stored
-with the ids, and shifts probability to the ids that the block has lately used. Orders 1 and 2 each predict
-the id that last followed the previous one or two. They are blended linearly, with weights that are learned
-on the way, apart for each recent record of hits. Every block starts from a reset model and has its own checksum.
+Order 0 is the table of id frequencies that is stored with the ids. Orders 1 and 2 adapt as a block goes
+by: each predicts the id that last followed the previous one or two. The three are blended linearly, with
+weights that are learned on the way, apart for each recent record of hits. Every block starts from a
+reset model and has its own checksum.
 
 A block has to be coded id by id, so many blocks advance in step and each step is a few NumPy operations
 across them. Within the coder an id is represented by its start in the cumulative frequencies.
@@ -27,14 +27,12 @@ CONTEXT_BITS = 10
 WEIGHT_BITS = 16
 LEARNING_SHIFT = 4
 
-# Order 0 remembers 2 ** RECENT_BITS ids, and gives them between these shares of its probability.
-RECENT_BITS = 8
-RECENT_SHARE = (1 / 64, 3 / 4)
-RECENT_LEARNING_RATE = 1 / 32
+# Probabilities are 32-bit integers, with so many bits more than the frequencies, and LOW_BITS at most.
+SPARE_BITS = 10
 
-# Orders 1 and 2 leave at least 1/64 of the range to order 0, whose frequencies so can always resolve 22 bits.
+# Orders 1 and 2 leave at least 1/64 of the probability to order 0, which so can always resolve 24 bits.
 MAX_WEIGHT = (1 << WEIGHT_BITS) * 63 // 64
-MAX_FREQUENCY_BITS = 22
+MAX_FREQUENCY_BITS = 24
 
 
 class CodedIds(NamedTuple):
@@ -82,100 +80,60 @@ def decode_ids(coded: CodedIds) -> np.ndarray:
     return np.concatenate(blocks)
 
 
-class _OrderZero:
-    """The stored frequencies, and a bonus for recent ids, for blocks that advance in step.
-
-    The cumulative frequencies are cut into equal cells, each with a mark on the id that last started in it.
-    Every mark is worth the same bonus. The marks are thus always in order, and one lookup counts those
-    below any place.
-    """
-
-    def __init__(self, n_blocks: int, frequency_total: int):
-        self.frequency_bits = int(frequency_total).bit_length() - 1
-        self.cell_bits = self.frequency_bits - RECENT_BITS
-        cell_starts = np.arange((1 << RECENT_BITS) + 1, dtype=np.int32) << self.cell_bits
-        self.marks, self.first_cell = np.tile(cell_starts, n_blocks), np.arange(n_blocks) * len(cell_starts)
-        self.share = np.full(n_blocks, 4 * RECENT_SHARE[0])
-
-    def predict(self, width: np.ndarray) -> None:
-        """Share out `width` as a bonus per mark and a unit per frequency."""
-        self.bonus = (self.share * (width >> RECENT_BITS)).astype(np.int64)
-        self.unit = (width - (self.bonus << RECENT_BITS)) >> self.frequency_bits
-
-    def width_below(self, places: np.ndarray) -> np.ndarray:
-        wide = places.astype(np.int64)
-        n_marks = wide >> self.cell_bits
-        n_marks += self.marks.take(self.first_cell + n_marks, mode="clip") < places
-        return self.unit * wide + self.bonus * n_marks
-
-    def place_of(self, code: np.ndarray) -> np.ndarray:
-        """The last place in the cumulative frequencies that has no more than `code` below it."""
-        cells = code // ((self.unit << self.cell_bits) + self.bonus)
-        code = code - self.bonus * cells
-        beyond = code - self.unit * self.marks.take(self.first_cell + cells, mode="clip")
-        return (code - _clamped(beyond, 0, self.bonus)) // self.unit
-
-    def advance(self, symbols: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The offset and width of each symbol. The marks' share moves towards the part of it that they made up."""
-        offset = self.width_below(symbols)
-        width = self.width_below(symbols + frequencies) - offset
-        earned = 1 - self.unit * frequencies / width
-        self.share = _clamped(self.share + RECENT_LEARNING_RATE * (earned - self.share), *RECENT_SHARE)
-        self.marks[self.first_cell + (symbols >> self.cell_bits)] = symbols
-        return offset, width
-
-
 class _Mixer:
-    """The blend of all orders for blocks that advance in step. Arrays of two rows are for order 1 and order 2."""
+    """The adaptive state of blocks that advance in step. Arrays of two rows are for order 1 and order 2."""
 
     # The hits of both orders on the last two ids, and whether they agree now.
     SITUATIONS = 32
 
     def __init__(self, n_blocks: int, frequency_total: int):
-        self.order_zero = _OrderZero(n_blocks, frequency_total)
-        self.tables = np.arange(2 * n_blocks).reshape(2, n_blocks)
+        self.frequency_bits = int(frequency_total).bit_length() - 1
+        self.probability_bits = min(self.frequency_bits + SPARE_BITS, LOW_BITS)
+        self.tables = np.arange(2 * n_blocks, dtype=np.int32).reshape(2, n_blocks)
+        self.contexts, self.record = np.zeros_like(self.tables), np.zeros(n_blocks, np.int32)
+        # Most blocks are in the same few contexts and situations, so their cells for each lie side by side.
         self.successors = np.zeros(self.tables.size << CONTEXT_BITS, np.int32)
-        self.first_context, self.contexts = self.tables << CONTEXT_BITS, np.zeros_like(self.tables)
-        # Most blocks are in the same situation, so their weights for it lie side by side.
         self.all_weights = np.full(self.SITUATIONS * self.tables.size, MAX_WEIGHT // 8, np.int32)
-        self.record = np.zeros(n_blocks, np.uint8)
 
     def predict(self, width: np.ndarray) -> None:
-        """Share out the range: an extra width for each of the two guesses, and the rest by order 0."""
-        self.context_cells = self.first_context + self.contexts
-        self.guesses = self.successors.take(self.context_cells, mode="clip")
-        situations = 2 * self.record + (self.guesses[0] == self.guesses[1]).view(np.uint8)
-        self.weight_cells = self.tables + situations * np.int64(self.tables.size)
-        self.weights = self.all_weights.take(self.weight_cells, mode="clip")
-        self.extras = self.weights * (width >> WEIGHT_BITS)
-        self.order_zero.predict(width - self.extras[0] - self.extras[1])
+        """Share out the range: an extra probability for each of the two guesses, and the rest by frequency."""
+        self.context_cells = self._cells(self.contexts)
+        self.guesses = self.successors[self.context_cells]
+        self.weight_cells = self._cells(2 * self.record + (self.guesses[0] == self.guesses[1]))
+        self.weights = self.all_weights[self.weight_cells]
+        self.scale, self.extras = width >> self.probability_bits, self.weights << (self.probability_bits - WEIGHT_BITS)
+        self.unit = ((1 << self.probability_bits) - self.extras[0] - self.extras[1]) >> self.frequency_bits
 
     def place_of(self, code: np.ndarray) -> np.ndarray:
-        """A place in the frequencies of the symbol that holds `code`, once the extra widths below are taken out."""
-        beyond, second_is_lower = code - self.order_zero.width_below(self.guesses), self.guesses[1] < self.guesses[0]
+        """With the extra probabilities below the code taken out, what is left is a place among the frequencies."""
+        code = (code // self.scale).astype(np.int32)
+        beyond, second_is_lower = code - self.unit * self.guesses, self.guesses[1] < self.guesses[0]
         beyond[0] -= self.extras[1] * second_is_lower
         beyond[1] -= self.extras[0] * ~second_is_lower
-        passed = _clamped(beyond, 0, self.extras)
-        return self.order_zero.place_of(code - passed[0] - passed[1])
+        passed = np.minimum(np.maximum(beyond, 0), self.extras)
+        # Doubles divide 32-bit integers exactly enough to round down, and several at a time.
+        return ((code - passed[0] - passed[1]) / self.unit).astype(np.intp)
 
     def advance(self, symbols: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The offset and width of each symbol within the predicted range. The model then learns from it."""
-        offset, width = self.order_zero.advance(symbols, frequencies)
-        hits = self.guesses == symbols
+        hits = (self.guesses == symbols).astype(np.int32)
         below, own = self.extras * (self.guesses < symbols), self.extras * hits
+        offset, width = self.unit * symbols + below[0] + below[1], self.unit * frequencies + own[0] + own[1]
         self._learn(symbols, hits)
-        return offset + below[0] + below[1], width + own[0] + own[1]
+        return self.scale * offset, self.scale * width
+
+    def _cells(self, states: np.ndarray) -> np.ndarray:
+        return (self.tables + states * self.tables.size).astype(np.intp)
 
     def _learn(self, symbols: np.ndarray, hits: np.ndarray) -> None:
         """Move weight to the highest order that was right, and remember what followed each context."""
-        first, second = hits.view(np.uint8)
+        first, second = hits
         self.record = (4 * self.record + 2 * second + first) & (self.SITUATIONS // 2 - 1)
         first &= ~second
-        earned = hits * np.int32(MAX_WEIGHT)
-        learned = self.weights + ((earned - self.weights) >> LEARNING_SHIFT)
+        learned = self.weights + ((hits * MAX_WEIGHT - self.weights) >> LEARNING_SHIFT)
         self.all_weights[self.weight_cells.ravel()] = learned.ravel()
         self.successors[self.context_cells[0]] = self.successors[self.context_cells[1]] = symbols
-        latest = (symbols.view(np.uint32) * np.uint32(0x9E3779B1)) >> (32 - CONTEXT_BITS)
+        latest = ((symbols.view(np.uint32) * np.uint32(0x9E3779B1)) >> (32 - CONTEXT_BITS)).view(np.int32)
         self.contexts[1] = (5 * self.contexts[0] + latest) & ((1 << CONTEXT_BITS) - 1)
         self.contexts[0] = latest
 
@@ -185,8 +143,8 @@ def _scaled_frequencies(ids: np.ndarray) -> np.ndarray:
     counts = np.zeros(int(ids.max()) + 1, np.int64)
     np.add.at(counts, ids, 1)
     n_distinct = int(np.count_nonzero(counts))
-    bits = min(max(n_distinct.bit_length() + 3, 18), MAX_FREQUENCY_BITS)
-    if n_distinct.bit_length() >= bits:
+    bits = max(n_distinct.bit_length() + 3, 18)
+    if bits > MAX_FREQUENCY_BITS:
         raise ValueError(f"{n_distinct} distinct ids are more than the coder can tell apart")
     frequencies = counts * ((1 << bits) - n_distinct) // len(ids) + (counts > 0)
     frequencies[counts.argmax()] += (1 << bits) - frequencies.sum()
@@ -202,8 +160,8 @@ def _groups(n_blocks: int) -> list[slice]:
 def _encode_blocks(blocks: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words of all blocks end to end, and how many each block has."""
     n_blocks, n_steps = blocks.shape
-    mixer, starts = _Mixer(n_blocks, frequencies.sum()), borders(frequencies).astype(np.int32)
-    frequencies = frequencies.astype(np.int32)
+    mixer = _Mixer(n_blocks, frequencies.sum())
+    starts, frequencies = borders(frequencies).astype(np.int32), frequencies.astype(np.int32)
     low, width = np.zeros(n_blocks, np.int64), np.full(n_blocks, FULL_RANGE)
     words, counts = np.zeros((n_steps + 2, n_blocks), np.int64), np.zeros(n_blocks, np.int64)
 
@@ -214,8 +172,9 @@ def _encode_blocks(blocks: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndar
         width[due] <<= WORD_BITS
 
     for ids in _transposed(blocks):
+        ids = ids.astype(np.intp)
         mixer.predict(width)
-        offset, width = mixer.advance(starts.take(ids), frequencies.take(ids))
+        offset, width = mixer.advance(starts[ids], frequencies[ids])
         low += offset
         shift_out((width < 1 << LOW_BITS).nonzero()[0])
     for _ in range(2):
@@ -233,7 +192,7 @@ def _decode_blocks(coded: CodedIds, offsets: np.ndarray, n_steps: int) -> np.nda
     """The ids of the blocks between these offsets of the words, one block per row."""
     frequencies = coded.frequencies.astype(np.int32)
     starts = borders(frequencies).astype(np.int32)
-    rank_at = np.repeat(np.arange(len(frequencies), dtype=np.int32), frequencies)
+    rank_at = np.repeat(np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies))), frequencies)
     words, cursors = coded.words[offsets[0] : offsets[-1]], offsets[:-1] - offsets[0]
     # The range is two bits short of two words, so what it takes in next straddles two of them.
     intake = (words[:-1] << LOW_BITS) | (words[1:] >> (WORD_BITS - LOW_BITS))
@@ -244,8 +203,8 @@ def _decode_blocks(coded: CodedIds, offsets: np.ndarray, n_steps: int) -> np.nda
     for step in range(n_steps):
         mixer.predict(width)
         ranks = rank_at.take(mixer.place_of(code), mode="clip").astype(np.intp)
-        ids[step] = coded.alphabet.take(ranks)
-        offset, width = mixer.advance(starts.take(ranks), frequencies.take(ranks))
+        ids[step] = coded.alphabet[ranks]
+        offset, width = mixer.advance(starts[ranks], frequencies[ranks])
         code -= offset
         due = (width < 1 << LOW_BITS).nonzero()[0]
         cursors[due] += 1
@@ -254,11 +213,6 @@ def _decode_blocks(coded: CodedIds, offsets: np.ndarray, n_steps: int) -> np.nda
     return _transposed(ids)
 
 
-def _clamped(values: np.ndarray, least: float, most: np.ndarray | float) -> np.ndarray:
-    """As `np.clip`, whose checks cost more than the work on arrays of this size."""
-    return np.minimum(np.maximum(values, least), most)
-
-
 def _transposed(table: np.ndarray) -> np.ndarray:
     """A contiguous transpose, copied in bands that stay in the processor's cache."""
     result = np.empty(table.shape[::-1], table.dtype)

@@ -1,7 +1,7 @@
 """Encode many texts with the tokenizers library, each distinct word only once where that changes no id.
 
-No token of a plain byte-level tokenizer crosses the start of a space that leads a word, or the end of a
-letter before a full stop or comma. So its texts can be cut there, and the pieces encoded on their own.
+No token of a plain byte-level tokenizer crosses the start of a space or line break that leads a word, or the end
+of a letter before punctuation or white space. So its texts can be cut there, and the pieces encoded on their own.
 """
 
 import json
@@ -10,6 +10,7 @@ import re
 from array import array
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from roadlag.llm.arrays import borders, lists, pack, slices, unpack
 
@@ -26,9 +26,13 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 REMEMBERED_WORDS = 1 << 20
 
-_LATIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ž]+$"
+_LATIN_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-ž]+$"
 _WORDS_PER_CALL = 64
 
+# A byte-level vocabulary spells a visible byte as its Latin-1 character, and the others from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
+_BYTE_SPELLING = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+
 
 class TokenizerDefinition(NamedTuple):
     """The JSON text of a tokenizer, which can travel with a job, and whether it is plain byte-level BPE."""
@@ -60,6 +64,8 @@ def _is_plain(parts: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         # Ġ stands for a space, which only a token of white space may hold after its start.
         and not any("Ġ" in token.lstrip("ĠĊĉčÂł") for token in model["vocab"])
+        # Ċ stands for a line break, which only such a token may hold at all.
+        and not any("Ċ" in token and token.strip("ĠĊĉčÂł") for token in model["vocab"])
         and all(
             re.fullmatch(r"<[\w|/]+>", added["content"], re.ASCII)
             and not (added["lstrip"] or added["rstrip"] or added["single_word"])
@@ -109,6 +115,8 @@ def _word_borders(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
     for start in range(0, len(data), 1 << 16):
         part = data[start : start + (1 << 16) + 2]
         is_cut[start + 1 : start + len(part) - 1] = _starts_word(part[:-2], part[1:-1], part[2:])
+    # The last byte of a text does not lead the first word of the next.
+    is_cut[text_borders - 1] = False
     is_cut[text_borders] = True
     return np.flatnonzero(is_cut)
 
@@ -118,16 +126,17 @@ def _starts_word(before: np.ndarray, byte: np.ndarray, after: np.ndarray) -> np.
         return (data | 0x20) - ord("a") < 26
 
     # These bytes open the characters from U+00C0 to U+0FFF, none of which is white space.
-    leads_word = (byte == ord(" ")) & (is_letter(after) | ((after >= 0xC3) & (after <= 0xE0)))
-    return leads_word | (is_letter(before) & ((byte == ord(".")) | (byte == ord(","))))
+    opens_word = is_letter(after) | ((after >= 0xC3) & (after <= 0xE0))
+    # The bytes up to the full stop are punctuation, white space and controls that no added token holds.
+    return (((byte == ord(" ")) | (byte == ord("\n"))) & opens_word) | (is_letter(before) & (byte <= ord(".")))
 
 
 def _encode_latin_words(tokenizer: Tokenizer, words: pa.Array) -> Encoded:
     """These need no splitting, which is the library's slowest step, and many can share a call."""
-    unsplit = Tokenizer(tokenizer.model)
-    unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
     data, offsets = unpack(words)
-    ids, _ = _encode(unsplit, pack(data, np.append(offsets[::_WORDS_PER_CALL], offsets[-1])))
+    spelled = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
+    calls = (spelled[start:stop] for start, stop in pairwise([*offsets[::_WORDS_PER_CALL], offsets[-1]]))
+    ids, _ = _encode(Tokenizer(tokenizer.model), pa.array(calls, pa.large_string()))
     used = np.flatnonzero(np.bincount(ids))
     token_bytes = np.zeros(ids.max(initial=0) + 1, np.int32)
     token_bytes[used] = [len(tokenizer.id_to_token(token_id)) for token_id in used.tolist()]

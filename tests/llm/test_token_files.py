@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -20,6 +20,7 @@ from tests.compare import rows_of
 from tests.llm.corpus import DOCUMENTS, prose, stored, table
 
 FRAGMENTS = [*" \n\t.,'!7aZé\x1c\x85\xa0\u2003\u3000中😀", "  ", "'s", " the", " à", "×", "<|endoftext|>"]
+FRAGMENTS += [*"\r\0#|-í", "\n\n", "\nThe", "\nÉ", "'ll"]
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
@@ -68,13 +69,6 @@ def test_the_largest_vocabulary_survives_a_model_that_is_sure_of_another_id():
     assert np.array_equal(decode_ids(encode_ids(ids)), ids)
 
 
-def test_order_zero_adapts_to_the_ids_of_each_block():
-    draw = np.random.default_rng(4)
-    topics = draw.permutation(64 * 64).reshape(64, 64)
-    # Each block draws at random from 64 ids of its own: 6 bits each, where the stored frequencies need 12.
-    assert bits_per_id(np.stack([draw.choice(topic, BLOCK_IDS) for topic in topics])) < 9.5
-
-
 def test_a_block_is_decoded_without_the_others():
     ids = np.random.default_rng(5).zipf(1.5, 500) % 999
     coded = encode_ids(ids, 100)
@@ -102,6 +96,7 @@ def test_damage_is_found_and_confined_to_its_block():
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=8))
+@example(texts=["", "end\n\n", "next"])
 def test_encoding_distinct_words_changes_no_id(tokenizer, encode_by_word, texts):
     ids, offsets = encode_by_word(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [tokenizer.encode(text).ids for text in texts]
