@@ -95,21 +95,23 @@ def match_reports(
     details = numbered.selectExpr(*EDGE_KEY, "place", *EDGE_ATTRIBUTES).join(
         ranges.selectExpr(*EDGE_KEY, "start_point_num", "end_point_num"), EDGE_KEY, "left"
     )
-    carried = ["place", "start_km", "n_measured", "length", "length_km"]
-    index = index_edges(numbered.join(lengths, "shape_id", "left"), radius, carried)
-    # Once both are written, Spark knows their real sizes and can spare the reports a shuffle for each.
-    index, details = concurrently(
-        reports.sparkSession, lambda: materialize(index, "edge-index"), lambda: materialize(details, "edges")
+    carried = ["place", "start_km", "n_measured", "length"]
+    # Once these are written, Spark knows their real sizes and can spare the reports a shuffle for each.
+    index, details, lengths = concurrently(
+        reports.sparkSession,
+        lambda: materialize(index_edges(numbered, radius, carried), "edge-index"),
+        lambda: materialize(details, "edges"),
+        lambda: materialize(lengths, "shape-lengths"),
     )
     following = "lead(struct(place, start_km, n_measured)) OVER (PARTITION BY run_id ORDER BY datetime) AS next"
     driven = "if(next.n_measured > n_measured, next.start_km - start_km, length)"
     return (
-        snap_to_edges(reports, index)
+        snap_to_edges(reports, index.join(lengths, "shape_id", "left"))
         .selectExpr("*", following)
         .selectExpr("*", f"try_divide(sum({driven}) {_SO_FAR}, max(length_km) {_SO_FAR}) AS trip_dist_pct")
         .selectExpr("*", "explode_outer(sequence(place, greatest(place, next.place - 1))) AS passed")
         .selectExpr(
-            f"* EXCEPT (edge_seq_num, {', '.join(carried)}, next, passed, dist_meters)",
+            f"* EXCEPT (edge_seq_num, {', '.join(carried)}, length_km, next, passed, dist_meters)",
             "passed AS place",
             "if(passed > place, NULL, dist_meters) AS dist_meters",
             "if(passed > place, 1, 0) AS interp",
