@@ -7,13 +7,11 @@ nearest decided neighbours, so a one-line paragraph stays with its article and a
 
 import re
 import sys
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, IntEnum, auto
 from html.parser import HTMLParser
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -83,7 +81,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     undecided = [at for at, label in enumerate(labels) if label is not _Label.BAD]
     if undecided and _Label.GOOD not in labels:
         labels[max(undecided, key=lambda at: len(blocks[at].text))] = _Label.GOOD
-    labels = _within_headline_region(blocks, labels)
+    labels = _without_bystanders(blocks, labels)
     return " ".join(block.text for block, keep in zip(blocks, _inherit(blocks, labels, bool(marked))) if keep)
 
 
@@ -112,6 +110,16 @@ class _Region:
     is_header: bool = False
     has_headline: bool = False
 
+    def __post_init__(self) -> None:
+        self.depth = self.parent.depth + 1 if self.parent else 0
+
+    def widened_to(self, block: "_Block") -> "_Region":
+        """The least container that holds both this one and `block`."""
+        region = self
+        while not region.start <= block.start < region.stop:
+            region = region.parent
+        return region
+
 
 class _Place(NamedTuple):
     """An open element and what it inherits from those around it."""
@@ -148,20 +156,35 @@ def _marked_article(blocks: list[_Block]) -> list[_Block]:
     return []
 
 
-def _within_headline_region(blocks: list[_Block], labels: list[_Label]) -> list[_Label]:
-    """Call bad what lies outside the least container that has a headline and a third of the good text.
+def _without_bystanders(blocks: list[_Block], labels: list[_Label]) -> list[_Label]:
+    """Call bad a notice above an unmarked article and signed remarks below it, unless they outweigh it.
 
-    Notices and reader comments are good prose too, and without telling names only their place gives them away.
+    Both are good prose, and without telling names only their place and form give them away. A notice is a lone
+    paragraph ahead of the container of the article's sections. A remark is a bare name and one paragraph in
+    a container of their own, nested deeper than the headline's section. All other blocks keep their labels.
     """
-    starts = [block.start for block in blocks]
-    good = [0, *accumulate(len(block.text) * (label is _Label.GOOD) for block, label in zip(blocks, labels))]
-    unmarked = (block.place for block in blocks if block.place.marking < _Marking.ARTICLE)
-    headlines = [place.container for place in unmarked if place.block_tag == "h1"]
-    region = headlines[0] if len(headlines) == 1 else None
-    while region and 3 * (good[bisect_left(starts, region.stop)] - good[bisect_left(starts, region.start)]) < good[-1]:
-        region = region.parent
-    inside = range(region.start, region.stop) if region else range(sys.maxsize)
-    return [label if block.start in inside else _Label.BAD for block, label in zip(blocks, labels)]
+    headlines = [block for block in blocks if block.place.block_tag == "h1" and block.place.marking < _Marking.ARTICLE]
+    good = [at for at, label in enumerate(labels) if label is _Label.GOOD]
+    body = [at for at in good if blocks[at].start > headlines[0].start] if len(headlines) == 1 else []
+    if not body:
+        return labels
+    section = headlines[0].place.container.widened_to(blocks[body[0]])
+
+    def is_remark(at: int) -> bool:
+        name, box = blocks[at - 1], blocks[at].place.container
+        is_signed = labels[at - 1] is _Label.SHORT and name.place.block_tag not in _PROSE
+        is_alone = (box.start, box.stop) == (name.start, blocks[at].start + len(blocks[at].text))
+        return is_signed and is_alone and box.start >= section.stop and box.depth > section.depth
+
+    bystanders = set()
+    while is_remark(body[-1]):
+        bystanders.add(body.pop())
+    article = (section.parent or section).widened_to(blocks[body[-1]])
+    if len(ahead := [at for at in good if blocks[at].start < article.start]) == 1:
+        bystanders.update(ahead)
+    if 2 * sum(len(blocks[at].text) for at in bystanders) >= sum(len(blocks[at].text) for at in good):
+        return labels
+    return [_Label.BAD if at in bystanders else label for at, label in enumerate(labels)]
 
 
 def _classify(block: _Block, in_article: bool, rules: BlockRules) -> _Label:

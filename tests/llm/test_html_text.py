@@ -44,6 +44,29 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"{head}<body class='sidebar'><!-- note -->{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("page", ["<main>{}</main>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize("section", ["<section>{}</section>", "<div>{}</div>", "<div><div>{}</div></div>"])
+@pytest.mark.parametrize("n_opening", [1, 20])
+def test_an_unmarked_article_keeps_all_its_sections(page, section, n_opening):
+    parts = ["<h1>Late again</h1>" + f"<p>{FIRST}</p>" * n_opening, f"<p>{SECOND}</p>", f"<p>{FIRST}</p>"]
+    markup = LINKS + page.format("".join(map(section.format, parts))) + LINKS
+    assert main_text(markup) == " ".join(["Late again", *[FIRST] * n_opening, SECOND, FIRST])
+
+
+@pytest.mark.parametrize(
+    ("before", "after", "text"),
+    [
+        (f"<div><p>{SECOND}</div>", "", f"{SECOND} {ARTICLE}"),
+        ("", f"<div><b>Later</b><p>{FIRST}</div>", f"{ARTICLE} Later {FIRST}"),
+        ("", f"<div><div><h2>Later</h2><p>{FIRST}</div></div>", f"{ARTICLE} Later {FIRST}"),
+        ("", f"<div><div><b>Later</b><p>{FIRST}<p>{SECOND}</div></div>", f"{ARTICLE} Later {FIRST} {SECOND}"),
+    ],
+    ids=["lead", "bold title", "nested heading", "nested paragraphs"],
+)
+def test_sections_are_not_mistaken_for_notices_or_remarks(before, after, text):
+    assert main_text(f"<div>{before}<div>{BODY}</div>{after}</div>") == text
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
