@@ -3,6 +3,9 @@
 The first pass judges each block on its own, by link density, length, stop-word density and where the
 markup puts it. That leaves short blocks undecided. In the second pass they take the label of their
 nearest decided neighbours, so a one-line paragraph stays with its article and a caption goes with its menu.
+
+What the markup calls the article stands for the whole page only if it holds most of the page's good text.
+Otherwise it is kept along with whatever the two passes keep of the other blocks.
 """
 
 import re
@@ -75,14 +78,19 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = _BlockParser().blocks_of(html)
-    marked = _marked_article(blocks)
-    blocks = marked or blocks
-    labels = [_classify(block, bool(marked), rules) for block in blocks]
-    undecided = [at for at, label in enumerate(labels) if label is not _Label.BAD]
-    if undecided and _Label.GOOD not in labels:
-        labels[max(undecided, key=lambda at: len(blocks[at].text))] = _Label.GOOD
-    labels = _without_bystanders(blocks, labels)
-    return " ".join(block.text for block, keep in zip(blocks, _inherit(blocks, labels, bool(marked))) if keep)
+    labels = {block.start: _classify(block, False, rules) for block in blocks}
+    kept = set()
+    for marking in (_Marking.ARTICLE, _Marking.MAIN):
+        marked = _marked_article(blocks, marking)
+        kept |= _kept_starts(marked, [_classify(block, True, rules) for block in marked], True)
+        if marked and _holds_most_text(marked, blocks, labels):
+            break
+    else:
+        # The rest is also judged alone, or one good marked block would deny it the seed that plain text needs.
+        rest = [block for block in blocks if block.start not in kept]
+        for part in (blocks, rest) if kept else (blocks,):
+            kept |= _kept_starts(part, [labels[block.start] for block in part], False)
+    return " ".join(block.text for block in blocks if block.start in kept)
 
 
 class _Label(Enum):
@@ -140,20 +148,39 @@ class _Block(NamedTuple):
     place: _Place
 
 
-def _marked_article(blocks: list[_Block]) -> list[_Block]:
+def _marked_article(blocks: list[_Block], marking: _Marking) -> list[_Block]:
     """The blocks that the markup calls the article, and a headline just before them; none if that is a mere teaser."""
+    chosen = [at for at, block in enumerate(blocks) if block.place.marking >= marking]
+    article = [blocks[at] for at in chosen]
+    has_headline = any(block.place.block_tag == "h1" for block in article)
+    if (has_headline and len(article) > 1) or (article and 4 * _length(article) > _length(blocks)):
+        before = [] if has_headline else blocks[: chosen[0]][-1:]
+        return [block for block in before if block.place.block_tag == "h1"] + article
+    return []
 
-    def length(blocks: Iterable[_Block]) -> int:
-        return sum(len(block.text) - block.link_chars for block in blocks)
 
-    for marking in (_Marking.ARTICLE, _Marking.MAIN):
-        chosen = [at for at, block in enumerate(blocks) if block.place.marking >= marking]
-        article = [blocks[at] for at in chosen]
-        has_headline = any(block.place.block_tag == "h1" for block in article)
-        if (has_headline and len(article) > 1) or 4 * length(article) > length(blocks):
-            before = [] if has_headline else blocks[: chosen[0]][-1:]
-            return [block for block in before if block.place.block_tag == "h1"] + article
-    return []
+def _holds_most_text(marked: list[_Block], blocks: list[_Block], labels: dict[int, _Label]) -> bool:
+    """Whether `marked` has most of the page's good text, also when nearly good and then short blocks count too."""
+    counted = []
+    for label in (_Label.GOOD, _Label.NEARLY_GOOD, _Label.SHORT):
+        counted.append(label)
+        held, total = (_length(block for block in part if labels[block.start] in counted) for part in (marked, blocks))
+        if total and 2 * held <= total:
+            return False
+    return True
+
+
+def _length(blocks: Iterable[_Block]) -> int:
+    return sum(len(block.text) - block.link_chars for block in blocks)
+
+
+def _kept_starts(blocks: list[_Block], labels: list[_Label], in_article: bool) -> set[int]:
+    """The `start` of each block that the second pass keeps. If none is good, the longest undecided one is the seed."""
+    undecided = [at for at, label in enumerate(labels) if label is not _Label.BAD]
+    if undecided and _Label.GOOD not in labels:
+        labels[max(undecided, key=lambda at: len(blocks[at].text))] = _Label.GOOD
+    labels = _without_bystanders(blocks, labels)
+    return {block.start for block, keep in zip(blocks, _inherit(blocks, labels, in_article)) if keep}
 
 
 def _without_bystanders(blocks: list[_Block], labels: list[_Label]) -> list[_Label]:

@@ -67,6 +67,19 @@ def test_sections_are_not_mistaken_for_notices_or_remarks(before, after, text):
     assert main_text(f"<div>{before}<div>{BODY}</div>{after}</div>") == text
 
 
+@pytest.mark.parametrize("page", ["{}", f"<main>{{}}</main><div>{REMARK}</div>"], ids=["bare", "main"])
+@pytest.mark.parametrize("name", ["post-title", "entry", "story-top", "article"])
+def test_a_marked_title_does_not_hide_the_body(page, name):
+    markup = f"<div class={name}><h1>Late again</h1><p>By Ann</div><div class=content><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page.format(markup)) == f"Late again By Ann {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize("paragraph", [FIRST, FIRST[:88], "bus tram " * 30], ids=["long", "medium", "no stop words"])
+def test_a_marking_with_the_lesser_part_of_the_text_loses_neither_part(paragraph):
+    markup = f"<article><h1>Late again</h1><p>{SECOND}</article>{LINKS}<div>{f'<p>{paragraph}' * 5}</div>"
+    assert main_text(markup) == " ".join(["Late again", SECOND, *[paragraph.strip()] * 5])
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
