@@ -4,6 +4,9 @@ A text has two views: its case-folded words, and its template, in which numbers,
 typed placeholders. Windows of both views are hashed and joined with those of the benchmark. Template
 windows that line up count only if their slots correspond one to one: whoever replaces Ann by Bob does
 so throughout the question, whereas a chance likeness fills the slots at random.
+
+A window that is mostly placeholders fits any list of figures, so it is not looked for everywhere. The
+other windows are seeds that tell where an item may lie, and there all of its windows are compared.
 """
 
 import string
@@ -59,7 +62,7 @@ SIEVE_BITS = (17, 22)
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _WINDOWS = (
     "doc_key bigint, text_key bigint, window bigint, is_template boolean, width int, at bigint, "
-    "first_word bigint, last_word bigint, n_words bigint, slots array<bigint>"
+    "first_word bigint, last_word bigint, n_words bigint, slots array<bigint>, is_seed boolean"
 )
 
 
@@ -69,6 +72,9 @@ class MatchRules:
 
     An item shorter than `window` must match whole, and one under `min_item_words` is too plain to look for.
     `min_consistency` is the least share of slot substitutions that are one to one.
+
+    A copy with other values must hold a seed: a window of which a third or more is plain words, or the whole
+    template of an item that has no such window.
     """
 
     window: int = 8
@@ -115,19 +121,21 @@ def item_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Matc
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = settle(items.selectExpr("*", *key_of("monotonically_increasing_id()")), "items")
     wanted = settle(items.select(*KEY, "text").mapInArrow(partial(_item_windows, rules=rules), _WINDOWS), "windows")
-    widths, n_windows = wanted.selectExpr("collect_set(width)", "count(*)").first()
+    by_view = ("collect_set(IF(is_template, NULL, width))", "collect_set(IF(is_template, width, NULL))")
+    *widths, n_windows = wanted.selectExpr(*by_view, "count(*)").first()
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve_of(wanted, n_windows))
     seen = docs.selectExpr(*key_of(), "text").mapInArrow(partial(_sifted_windows, widths=widths, sieve=sieve), _WINDOWS)
-    hits = seen.selectExpr(*KEY, "window", "at AS seen_at", "slots AS fillers").join(
-        wanted.withColumnRenamed("doc_key", "item").drop("text_key"), "window"
-    )
+    seen = settle(seen.selectExpr(*KEY, "window", "at AS seen_at", "slots AS fillers"), "sifted")
+    hits = _hits(seen, wanted.withColumnRenamed("doc_key", "item").drop("text_key"))
 
     def distinct(items: str) -> str:
         return f"array_distinct(flatten(collect_set({items})))"
 
     swaps = "zip_with(slots, fillers, (slot, filler) -> xxhash64(slot, filler))"
     alignments = (
-        hits.groupBy(*KEY, "item", "n_words", "is_template", F.expr("seen_at - at"))
+        # The seeds are also judged alone, so a list filled at random does not excuse the copy beside it.
+        hits.selectExpr("*", "explode(IF(is_template AND is_seed, array(true, false), array(false))) AS seeds_only")
+        .groupBy(*KEY, "item", "n_words", "is_template", "seeds_only", F.expr("seen_at - at"))
         .agg(
             *exprs(
                 f"{distinct('sequence(first_word, last_word)')} AS covered",
@@ -148,6 +156,20 @@ def item_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Matc
     )
 
 
+def _hits(seen: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The seeds that documents hold anywhere, and their items' other windows where they line up with these."""
+    seeds = seen.join(wanted.where("is_seed"), "window")
+    others = (
+        seeds.where("is_template")
+        .selectExpr(*KEY, "item", "seen_at - at AS shift")
+        .distinct()
+        .join(wanted.where("NOT is_seed"), "item")
+        .selectExpr("* EXCEPT (shift)", "at + shift AS seen_at")
+        .join(seen, [*KEY, "seen_at", "window"])
+    )
+    return seeds.unionByName(others)
+
+
 class _View(NamedTuple):
     """Some texts as symbols, end to end.
 
@@ -162,17 +184,26 @@ class _View(NamedTuple):
     word_offsets: np.ndarray
 
     def hashes(self, width: int) -> np.ndarray:
-        """The hash of the window at every symbol. The lowest bit keeps the two views apart."""
-        return (hash_windows(self.symbols, width) << 1) | np.uint64(self.is_template)
+        """The hash of the window at every symbol. The lowest bit keeps the two views apart.
+
+        The width is mixed in, since windows of different widths would otherwise hash alike where symbols repeat.
+        """
+        return ((hash_windows(self.symbols, width) ^ np.uint64(width << 32)) << 1) | np.uint64(self.is_template)
 
     def text_at(self, starts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, starts, "right") - 1
 
+    def are_selective(self, starts: np.ndarray, width: int | np.ndarray) -> np.ndarray:
+        """Whether at most two thirds of each window are placeholders."""
+        n_slots = borders(self.slots != 0)
+        return 3 * (n_slots[starts + width] - n_slots[starts]) <= 2 * width
+
     def windows(self, texts: pa.RecordBatch, width: int, hashes: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-        """Rows for the windows at `starts` that stay within a text and are not mostly placeholders."""
-        owners, slots = self.text_at(starts), self.slots[starts[:, None] + np.arange(width)]
-        keep = (starts + width <= self.offsets[owners + 1]) & (3 * np.count_nonzero(slots, axis=1) <= 2 * width)
-        starts, owners, slots = starts[keep], owners[keep], slots[keep]
+        """Rows for the windows at `starts` that stay within a text. Seeds are selective or span their whole text."""
+        owners = self.text_at(starts)
+        keep = starts + width <= self.offsets[owners + 1]
+        starts, owners = starts[keep], owners[keep]
+        slots = self.slots[starts[:, None] + np.arange(width)]
         words_before = self.word_offsets[self.offsets[owners]]
         columns = {
             **{name: texts[name].take(owners) for name in KEY},
@@ -184,6 +215,7 @@ class _View(NamedTuple):
             "last_word": self.word_offsets[starts + width] - words_before - 1,
             "n_words": self.word_offsets[self.offsets[owners + 1]] - words_before,
             "slots": lists(slots[slots != 0].view(np.int64), borders(np.count_nonzero(slots, axis=1))),
+            "is_seed": self.are_selective(starts, width) | (np.diff(self.offsets)[owners] == width),
         }
         return pa.record_batch(columns)
 
@@ -230,21 +262,27 @@ def _item_windows(batches: Iterator[pa.RecordBatch], rules: MatchRules) -> Itera
     for items in slices(batches, "text"):
         for view in _views(items["text"]):
             lengths = np.diff(view.offsets)
+            sought = lengths >= max(rules.min_item_words, 1)
+            firsts, lengths = view.offsets[:-1][sought], lengths[sought]
             widths = np.minimum(lengths, rules.window)
-            for width in np.unique(widths[lengths >= max(rules.min_item_words, 1)]).tolist():
-                chosen = widths == width
-                starts = ranges(view.offsets[:-1][chosen], lengths[chosen] - width + 1)
-                yield view.windows(items, width, view.hashes(width), starts)
+            counts = lengths - widths + 1
+            starts, widths = ranges(firsts, counts), np.repeat(widths, counts)
+            seedless = np.diff(borders(view.are_selective(starts, widths))[borders(counts)]) == 0
+            # The one window of a seedless item is its whole template.
+            kept = np.repeat(~seedless, counts)
+            starts, widths = np.append(starts[kept], firsts[seedless]), np.append(widths[kept], lengths[seedless])
+            for width in np.unique(widths).tolist():
+                yield view.windows(items, width, view.hashes(width), starts[widths == width])
 
 
 def _sifted_windows(
-    batches: Iterator[pa.RecordBatch], widths: Sequence[int], sieve: Broadcast
+    batches: Iterator[pa.RecordBatch], widths: Sequence[Sequence[int]], sieve: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """The documents' windows that may be in the benchmark. Only these are shuffled."""
+    """The documents' windows that may be in the benchmark, at each view's `widths`. Only these are shuffled."""
     cells = sieve.value
     for docs in slices(batches, "text"):
-        for view in _views(docs["text"]):
-            for width in widths:
+        for view, view_widths in zip(_views(docs["text"]), widths):
+            for width in view_widths:
                 hashes = view.hashes(width)
                 found = cells[((hashes >> 32) & (len(cells) - 1)).view(np.int64)]
                 starts = np.flatnonzero(found)
