@@ -31,22 +31,24 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], order: int = 4, min_p
 
     `rules` maps `host/path` to 'allow' or 'block'. A rule fits its host and all subdomains if the path
     starts with its own. The longest wins, and 'block' wins a tie. A URL that no rule fits is blocked if
-    p_allow is below `min_probability`. Contexts hold up to `order` characters.
+    p_allow is below `min_probability`. Contexts hold up to `order` characters. The models read a URL's
+    address: all that follows its `://`, query and fragment included.
 
     A null URL, or one without `://`, has an empty host and path and is judged as such. URLs of any length
     are scored whole. Repeated rows each get a result, but an address trains the models only once. Unless
     both verdicts have examples, p_allow is null and unruled URLs are allowed.
     Other columns are ignored, and an empty table gives no rows.
     """
-    part = "coalesce(regexp_extract(url, '://([^/?#]*)([^?#]*)', {}), '')".format
+    part = "coalesce(regexp_extract(url, '://([^/?#]*)([^?#]*)((?s).*)', {}), '')".format
     ruled = (
         pages.selectExpr(
             "page_id",
             f"translate({part(1)}, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host",
             f"{part(2)} AS path",
+            f"{part(3)} AS rest",
         )
         .withColumn("fit", _longest_fit(rules))
-        .selectExpr("page_id", "host", "path", "host || path AS address", "fit.rule", "fit.verdict")
+        .selectExpr("page_id", "host", "path", "host || path || rest AS address", "fit.rule", "fit.verdict")
     )
     ruled = settle(ruled, "urls")
     return lookup(ruled, rate_addresses(ruled, order), ["address"]).selectExpr(
@@ -96,9 +98,12 @@ def _longest_fit(rules: Mapping[str, str]) -> Column:
 
 def _grams(addresses: DataFrame, order: int) -> DataFrame:
     """Every character and the end of each address, after its context. Only the first gram carries the address."""
+    border = "chr(0)"
     return (
         addresses.selectExpr(
-            "*", "unhex(md5(address)) AS address_id", f"split(repeat('#', {order}) || address || '#', '') AS padded"
+            "*",
+            "unhex(md5(address)) AS address_id",
+            f"split(repeat({border}, {order}) || address || {border}, '') AS padded",
         )
         .selectExpr("*", f"explode(sequence(1, size(padded) - {order})) AS at")
         .selectExpr(

@@ -87,6 +87,14 @@ def test_unruled_urls_are_judged_well_and_the_probabilities_are_honest(spark):
     assert sum((row.p_allow - (kinds[row.page_id] == "allow")) ** 2 for row in unruled) < 0.03 * len(kinds)
 
 
+def test_the_models_read_the_query_and_the_fragment(spark):
+    tails = {"org": ["?topic=library", "#museum", "?\nschool"], "biz": ["?topic=casino", "#jackpot", "?\npills"]}
+    unruled = [f"x://a.net/page{tail}" for domain in tails for tail in tails[domain]]
+    known = [f"x://{n}.{domain}/page{tail}" for domain in tails for tail in tails[domain] for n in range(30)]
+    judged = judge_urls(pages(spark, unruled + known), {"org/": "allow", "biz/": "block"})
+    assert rows_of(judged.where("rule IS NULL"), "page_id", "verdict") == [*enumerate(["allow"] * 3 + ["block"] * 3)]
+
+
 def test_without_examples_of_both_verdicts_unruled_urls_are_allowed(spark):
     judged = judge_urls(pages(spark, ["x://a.biz/", "x://b.biz/", "x://a.net/"]), {"biz/": "block"})
     assert rows_of(judged.where("p_allow IS NULL"), "page_id", "verdict") == [(0, "block"), (1, "block"), (2, "allow")]
