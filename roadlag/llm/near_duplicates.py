@@ -75,25 +75,13 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Jac
     """
     limit = _Threshold.of(threshold)
     rows, nodes, members = _indexed(docs, width, limit)
-    apart = members.selectExpr("node", "group", "size", "n_unique", "parity", "node AS label")
-    pairs = _member_pairs(apart, _group_pairs(apart, _postings(members), limit), limit)
-    pairs = pairs.selectExpr("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour").distinct()
-    classes = rows.groupBy("digest").agg(F.expr("struct(min(doc_id) AS id, count(*) AS n_rows) AS class"))
-    classes = settle(nodes.select("digest", "node").join(classes, "digest"), "classes")
-    links = (
-        _verified(pairs, members, limit)
-        .transform(lookup, classes.selectExpr("node", "class AS a"), ["node"])
-        .transform(lookup, classes.selectExpr("node AS neighbour", "class AS b"), ["neighbour"])
-        .transform(settle, "links")
-    )
-    ends = links.selectExpr("stack(2, node, b.n_rows, neighbour, a.n_rows) AS (node, n_rows)")
-    classes = classes.join(ends.groupBy("node").agg(F.expr("sum(n_rows) AS n_similar")), "node", "left")
+    classes, links = _linked_classes(rows, nodes, members, limit)
     return JaccardJoin(
         lookup(rows.drop("shingles"), classes, ["digest"], "left").selectExpr(
             "doc_id",
             "size AS n_shingles",
             "coalesce(class.id, doc_id) AS class_id",
-            "coalesce(class.n_rows - 1, 0) + coalesce(n_similar, 0) AS n_links",
+            "coalesce(n_links, 0) AS n_links",
         ),
         links.selectExpr("*", "array_sort(array(a.id, b.id)) AS ids").selectExpr(
             "ids[0] AS class_id", "ids[1] AS other_class_id", "n_common", "similarity"
@@ -101,11 +89,14 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Jac
     )
 
 
-def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_components(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """For each row of (doc_id, text): doc_id, n_shingles, component_id, component_size, is_first and its key.
 
     Documents link if their sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
     component_id is the least doc_id that links lead to, and is_first marks one row that has it.
+    `count_links` adds the n_links of `jaccard_join`, at the cost of verifying every link.
 
     Null and blank texts have no shingles and link with nothing. Long texts are compared whole. Repeated
     rows are copies of each other, rows that share an id stay apart, and a null id ranks after all others.
@@ -113,8 +104,12 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float
     """
     limit = _Threshold.of(threshold)
     rows, nodes, members = _indexed(docs, width, limit)
-    labels = _connect(members, limit)
-    classes = nodes.join(labels, "node", "left").selectExpr("digest", "coalesce(label, node) AS label")
+    if count_links:
+        nodes, links = _linked_classes(rows, nodes, members, limit)
+        labels, counts = component_labels(links.select("node", "neighbour")), ["n_links"]
+    else:
+        labels, counts = _connect(members, limit), []
+    classes = nodes.join(labels, "node", "left").selectExpr("digest", "coalesce(label, node) AS label", *counts)
     placed = lookup(rows.drop("shingles"), classes, ["digest"], "left")
     placed = settle(placed.withColumn("label", F.coalesce("label", "row_id")).drop("digest"), "placed")
     components = placed.groupBy("label").agg(
@@ -122,7 +117,13 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float
         F.min_by("row_id", F.struct(*KEY, "row_id")).alias("first_row"),
     )
     return lookup(placed, components, ["label"]).selectExpr(
-        "doc_id", "size AS n_shingles", "component_id", "component_size", "row_id = first_row AS is_first", *KEY
+        "doc_id",
+        "size AS n_shingles",
+        "component_id",
+        "component_size",
+        "row_id = first_row AS is_first",
+        *KEY,
+        *(f"coalesce({name}, 0) AS {name}" for name in counts),
     )
 
 
@@ -199,6 +200,27 @@ def _postings(members: DataFrame) -> DataFrame:
     )
 
 
+def _linked_classes(
+    rows: DataFrame, nodes: DataFrame, members: DataFrame, limit: _Threshold
+) -> tuple[DataFrame, DataFrame]:
+    """The digest, node, class and n_links of each linkable set, and all links between these."""
+    apart = members.selectExpr("node", "group", "size", "n_unique", "parity", "node AS label")
+    pairs = _member_pairs(apart, _group_pairs(apart, _postings(members), limit), limit)
+    pairs = pairs.selectExpr("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour").distinct()
+    classes = rows.groupBy("digest").agg(F.expr("struct(min(doc_id) AS id, count(*) AS n_rows) AS class"))
+    classes = settle(nodes.select("digest", "node").join(classes, "digest"), "classes")
+    links = (
+        _verified(pairs, members, limit)
+        .transform(lookup, classes.selectExpr("node", "class AS a"), ["node"])
+        .transform(lookup, classes.selectExpr("node AS neighbour", "class AS b"), ["neighbour"])
+        .transform(settle, "links")
+    )
+    ends = links.selectExpr("stack(2, node, b.n_rows, neighbour, a.n_rows) AS (node, n_rows)")
+    classes = classes.join(ends.groupBy("node").agg(F.expr("sum(n_rows) AS n_similar")), "node", "left")
+    n_links = "class.n_rows - 1 + coalesce(n_similar, 0) AS n_links"
+    return classes.selectExpr("digest", "node", "class", n_links), links
+
+
 def _connect(members: DataFrame, limit: _Threshold) -> DataFrame:
     """A label for each linked node that is equal within a component."""
     postings, link = _postings(members), ["node", "neighbour"]

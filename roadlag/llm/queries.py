@@ -26,9 +26,10 @@ SOURCE_WEIGHT = "source_rank % 3 + 1"
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, at a Jaccard similarity of 0.85 on 4-word shingles."""
-    components = near_duplicate_components(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
-    return components.select("doc_id", "n_shingles", "component_id", "component_size")
+    """Each document's group of near copies and number of links, at a Jaccard similarity of 0.85 on 4-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    components = near_duplicate_components(docs, width=4, threshold=0.85, count_links=True)
+    return components.select("doc_id", "n_shingles", "component_id", "component_size", "n_links")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

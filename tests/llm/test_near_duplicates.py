@@ -36,6 +36,12 @@ def all_pairs(docs: list[tuple], width: int, threshold: str) -> list[tuple]:
     return [(doc_id, len(sets[row]), least[row], len(groups[row])) for row, (doc_id, _) in enumerate(docs)]
 
 
+def with_link_counts(docs: list[tuple], width: int, threshold: str) -> list[tuple]:
+    sets = [shingles(text, width) for _, text in docs]
+    counts = [sum(are_similar(own, other, threshold) for other in sets) - bool(own) for own in sets]
+    return [(*row, count) for row, count in zip(all_pairs(docs, width, threshold), counts)]
+
+
 def tangled_documents(width: int) -> list[tuple]:
     """A crowd of near copies, texts around one passage, a chain of edits, tiny texts and loners."""
     draw, passage = random.Random(width), prose(70, "common")
@@ -85,6 +91,12 @@ def test_components_are_those_of_all_links_with_or_without_hubs(spark, monkeypat
     assert_same_rows(found.select(*RESULT), all_pairs(docs, width, threshold))
 
 
+def test_components_can_come_with_the_number_of_all_links(spark):
+    docs = [*tangled_documents(4), (1000, None), (1001, ""), (None, "a b c d"), *[(1002, "a repeated row")] * 2]
+    found = near_duplicate_components(table(spark, docs), 4, 0.85, count_links=True)
+    assert_same_rows(found.select(*RESULT, "n_links"), with_link_counts(docs, 4, "0.85"))
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     words, long = prose(23, 1).split(), prose(150_000, 2)
     docs = [
@@ -129,5 +141,5 @@ def test_an_empty_table_and_a_senseless_threshold(spark):
 
 
 def test_the_stored_documents(spark, tiny_data):
-    expected = all_pairs(stored(tiny_data, "documents", DOCUMENTS), 4, "0.85")
+    expected = with_link_counts(stored(tiny_data, "documents", DOCUMENTS), 4, "0.85")
     assert_same_rows(near_duplicate_groups(spark, tiny_data), expected)
