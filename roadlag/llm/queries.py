@@ -14,6 +14,7 @@ from roadlag.llm.personal_data import KINDS, find_personal_data
 from roadlag.llm.quality import SIGNALS, judge_documents
 from roadlag.llm.repeats import remove_repeats
 from roadlag.llm.tables import read_table
+from roadlag.llm.token_counts import count_tokens
 from roadlag.llm.token_files import read_tokens, write_tokens
 from roadlag.llm.url_filter import ALLOW, BLOCK, judge_urls
 from roadlag.llm.warc import read_warc, write_warc
@@ -24,6 +25,8 @@ URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK,
 # In the order of their names, sources weigh 1, 2, 3, 1, 2, 3 and so on.
 SOURCE_WEIGHT = "source_rank % 3 + 1"
 
+CONTEXT_TOKENS = 1024
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies and number of links, at a Jaccard similarity of 0.85 on 4-word shingles."""
@@ -101,3 +104,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix by `SOURCE_WEIGHT` takes from each document, repeating none more than three times."""
     usage = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHT).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "first_slot")
+
+
+def token_counts(spark: SparkSession, data_dir: str, cache_folder: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overfills a context. Without a folder, the cache starts empty."""
+    cache_folder = cache_folder or str(scratch_folder(spark, "token-counts"))
+    return count_tokens(read_table(spark, data_dir, "documents"), cache_folder).selectExpr(
+        "doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit"
+    )

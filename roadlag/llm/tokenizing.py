@@ -42,7 +42,10 @@ class TokenizerDefinition(NamedTuple):
 
     @classmethod
     def read(cls, path: str) -> "TokenizerDefinition":
-        text = Path(path).read_text("utf-8")
+        return cls.of(Path(path).read_text("utf-8"))
+
+    @classmethod
+    def of(cls, text: str) -> "TokenizerDefinition":
         return cls(text, _is_plain(json.loads(text)))
 
     def load(self) -> Callable[[pa.Array], Encoded]:
