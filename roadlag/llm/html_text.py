@@ -1,20 +1,17 @@
 """Extract the main text of web pages by two passes over their blocks (after Pomikálek, 2011).
 
-The first pass judges each block on its own, by link density, length, stop-word density and where the
-markup puts it. That leaves short blocks undecided. In the second pass they take the label of their
-nearest decided neighbours, so a one-line paragraph stays with its article and a caption goes with its menu.
-
-What the markup calls the article stands for the whole page only if it holds most of the page's good text.
-Otherwise it is kept along with whatever the two passes keep of the other blocks.
+The first pass judges each block on its own, by link density, length and stop-word density, and shifts that label
+by what the markup around the block suggests. That leaves short blocks undecided. In the second pass they take the
+label of their nearest decided neighbours, so a one-line paragraph stays with its article and a caption goes with
+its menu. No block is judged by its share of the page.
 """
 
 import re
-import sys
 from collections import Counter
-from collections.abc import Iterable
 from dataclasses import dataclass
-from enum import Enum, IntEnum, auto
+from enum import Enum, auto
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,22 +33,38 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CLOSED_BY_NEXT = frozenset("dd dt li td th".split())
 _PROSE = _HEADINGS | _CLOSED_BY_NEXT | set("blockquote caption dl figcaption figure ol p pre tbody thead tr ul".split())
 
-# Tags, and words in a class, id or role, that mark an element as the article or as page furniture.
-_ARTICLE_NAMES = frozenset("article entry post story".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer footer form gdpr header masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+# Elements that never hold the article.
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+
+# Words of a tag, class, id or role that suggest page furniture or readers' comments, and words that suggest nothing.
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies copyright dialog disclaimer footer form gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related search share sidebar signup social sponsor sponsored "
+    "subscribe toolbar widget".split()
 )
+_COMMENT_WORD = re.compile("comment(?!ar|at).*|reply|replies|respond|disqus")
+_VAGUE_WORDS = frozenset(
+    "area article articles bar block bottom box buttons container entry inner item left links list main page post "
+    "posts right section site slot stories text top wrap wrapper".split()
+)
+
+# The names, as sets of words, that mark the article itself. A bare "post" or "entry" may as well be a comment.
+_ARTICLE_NAMES = [{"article"}] + [
+    {piece, part} for piece in ("article", "entry", "post", "story") for part in ("body", "content", "text")
+]
 _DESCRIBES_LAYOUT = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LATIN_LETTER = re.compile("[A-Za-z]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
 class BlockRules:
-    """Lengths are in characters, and densities are shares of a block's characters or words."""
+    """Lengths are in characters, and densities are shares of a block's characters or words.
+
+    So many `running_paragraphs` in a row, none of them short, count as marked for the article.
+    """
 
     short_length: int = 70
     long_length: int = 200
@@ -59,6 +72,7 @@ class BlockRules:
     high_stop_density: float = 0.15
     max_link_density: float = 0.35
     max_link_density_in_article: float = 0.7
+    running_paragraphs: int = 3
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -78,55 +92,58 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = _BlockParser().blocks_of(html)
-    labels = {block.start: _classify(block, False, rules) for block in blocks}
-    kept = set()
-    for marking in (_Marking.ARTICLE, _Marking.MAIN):
-        marked = _marked_article(blocks, marking)
-        kept |= _kept_starts(marked, [_classify(block, True, rules) for block in marked], True)
-        if marked and _holds_most_text(marked, blocks, labels):
-            break
-    else:
-        # The rest is also judged alone, or one good marked block would deny it the seed that plain text needs.
-        rest = [block for block in blocks if block.start not in kept]
-        for part in (blocks, rest) if kept else (blocks,):
-            kept |= _kept_starts(part, [labels[block.start] for block in part], False)
-    return " ".join(block.text for block in blocks if block.start in kept)
+    return " ".join(block.text for block, keep in zip(blocks, _inherit(blocks, _classify(blocks, rules))) if keep)
 
 
 class _Label(Enum):
+    """What a block is taken for. An intrusion, such as an advert, is bad but says nothing of its neighbours."""
+
     GOOD = auto()
     NEARLY_GOOD = auto()
     SHORT = auto()
     BAD = auto()
+    INTRUSION = auto()
 
 
-class _Marking(IntEnum):
-    """How plainly the markup says that an element is the article."""
+_GOOD, _NEARLY_GOOD, _SHORT, _BAD, _INTRUSION = _Label
 
-    NONE = 0
-    MAIN = 1
-    ARTICLE = 2
+
+class _Evidence(Enum):
+    """What the markup says of a block, as the labels to which it shifts a good, nearly good, short and bad one."""
+
+    ARTICLE = (_GOOD, _GOOD, _SHORT, _BAD)
+    NONE = (_GOOD, _NEARLY_GOOD, _SHORT, _BAD)
+    DOUBT = (_GOOD, _SHORT, _SHORT, _BAD)
+    ARTICLE_HEADER = (_GOOD, _NEARLY_GOOD, _INTRUSION, _INTRUSION)
+    OUTSIDE_ARTICLE = (_SHORT, _SHORT, _SHORT, _BAD)
+    FURNITURE = (_INTRUSION,) * 4
+    COMMENT = (_BAD,) * 4
+
+    def shifted(self, label: _Label) -> _Label:
+        return self.value[_Evidence.NONE.value.index(label)]
 
 
 @dataclass(eq=False)
 class _Region:
-    """A container element, and the characters of the page's text from `start` up to `stop` that lie in it."""
+    """A container element, what its own name and those around it suggest, and whether the page's core is in it."""
 
     parent: "_Region | None"
-    start: int
-    stop: int = sys.maxsize
+    evidence: _Evidence = _Evidence.NONE
     is_header: bool = False
-    has_headline: bool = False
-
-    def __post_init__(self) -> None:
-        self.depth = self.parent.depth + 1 if self.parent else 0
-
-    def widened_to(self, block: "_Block") -> "_Region":
-        """The least container that holds both this one and `block`."""
-        region = self
-        while not region.start <= block.start < region.stop:
-            region = region.parent
-        return region
+    holds_core: bool = False
+
+    def weigh_surroundings(self) -> None:
+        """Settle the evidence, after the parent's. An element around the headline or the article is only a wrapper."""
+        outer, doubts = self.parent.evidence, self.evidence is _Evidence.DOUBT
+        if self.is_header and outer in (_Evidence.ARTICLE, _Evidence.ARTICLE_HEADER):
+            self.evidence = _Evidence.ARTICLE_HEADER
+        elif (
+            outer in (_Evidence.COMMENT, _Evidence.FURNITURE)
+            or self.evidence is _Evidence.NONE
+            or (doubts and outer is _Evidence.ARTICLE)
+            or (self.holds_core and not self.is_header and (doubts or self.evidence is _Evidence.FURNITURE))
+        ):
+            self.evidence = outer
 
 
 class _Place(NamedTuple):
@@ -135,130 +152,113 @@ class _Place(NamedTuple):
     tag: str
     block_tag: str
     container: _Region
-    furniture: _Region | None = None
-    marking: _Marking = _Marking.NONE
+    in_article: bool = False
+    in_main: bool = False
     in_link: bool = False
     unseen: bool = False
 
 
 class _Block(NamedTuple):
     text: str
-    start: int
     link_chars: int
+    n_words: int
+    n_stop_words: int
     place: _Place
 
 
-def _marked_article(blocks: list[_Block], marking: _Marking) -> list[_Block]:
-    """The blocks that the markup calls the article, and a headline just before them; none if that is a mere teaser."""
-    chosen = [at for at, block in enumerate(blocks) if block.place.marking >= marking]
-    article = [blocks[at] for at in chosen]
-    has_headline = any(block.place.block_tag == "h1" for block in article)
-    if (has_headline and len(article) > 1) or (article and 4 * _length(article) > _length(blocks)):
-        before = [] if has_headline else blocks[: chosen[0]][-1:]
-        return [block for block in before if block.place.block_tag == "h1"] + article
-    return []
-
-
-def _holds_most_text(marked: list[_Block], blocks: list[_Block], labels: dict[int, _Label]) -> bool:
-    """Whether `marked` has most of the page's good text, also when nearly good and then short blocks count too."""
-    counted = []
-    for label in (_Label.GOOD, _Label.NEARLY_GOOD, _Label.SHORT):
-        counted.append(label)
-        held, total = (_length(block for block in part if labels[block.start] in counted) for part in (marked, blocks))
-        if total and 2 * held <= total:
-            return False
-    return True
-
-
-def _length(blocks: Iterable[_Block]) -> int:
-    return sum(len(block.text) - block.link_chars for block in blocks)
-
-
-def _kept_starts(blocks: list[_Block], labels: list[_Label], in_article: bool) -> set[int]:
-    """The `start` of each block that the second pass keeps. If none is good, the longest undecided one is the seed."""
-    undecided = [at for at, label in enumerate(labels) if label is not _Label.BAD]
-    if undecided and _Label.GOOD not in labels:
-        labels[max(undecided, key=lambda at: len(blocks[at].text))] = _Label.GOOD
-    labels = _without_bystanders(blocks, labels)
-    return {block.start for block, keep in zip(blocks, _inherit(blocks, labels, in_article)) if keep}
-
-
-def _without_bystanders(blocks: list[_Block], labels: list[_Label]) -> list[_Label]:
-    """Call bad a notice above an unmarked article and signed remarks below it, unless they outweigh it.
-
-    Both are good prose, and without telling names only their place and form give them away. A notice is a lone
-    paragraph ahead of the container of the article's sections. A remark is a bare name and one paragraph in
-    a container of their own, nested deeper than the headline's section. All other blocks keep their labels.
-    """
-    headlines = [block for block in blocks if block.place.block_tag == "h1" and block.place.marking < _Marking.ARTICLE]
-    good = [at for at, label in enumerate(labels) if label is _Label.GOOD]
-    body = [at for at in good if blocks[at].start > headlines[0].start] if len(headlines) == 1 else []
-    if not body:
-        return labels
-    section = headlines[0].place.container.widened_to(blocks[body[0]])
-
-    def is_remark(at: int) -> bool:
-        name, box = blocks[at - 1], blocks[at].place.container
-        is_signed = labels[at - 1] is _Label.SHORT and name.place.block_tag not in _PROSE
-        is_alone = (box.start, box.stop) == (name.start, blocks[at].start + len(blocks[at].text))
-        return is_signed and is_alone and box.start >= section.stop and box.depth > section.depth
-
-    bystanders = set()
-    while is_remark(body[-1]):
-        bystanders.add(body.pop())
-    article = (section.parent or section).widened_to(blocks[body[-1]])
-    if len(ahead := [at for at in good if blocks[at].start < article.start]) == 1:
-        bystanders.update(ahead)
-    if 2 * sum(len(blocks[at].text) for at in bystanders) >= sum(len(blocks[at].text) for at in good):
-        return labels
-    return [_Label.BAD if at in bystanders else label for at, label in enumerate(labels)]
-
-
-def _classify(block: _Block, in_article: bool, rules: BlockRules) -> _Label:
-    length = len(block.text)
-    max_link_density = rules.max_link_density_in_article if in_article else rules.max_link_density
-    if block.link_chars > max_link_density * length and not (in_article and block.place.block_tag == "h1"):
-        return _Label.BAD
-    if not in_article and length < rules.long_length and "©" in block.text:
-        return _Label.BAD
+def _classify(blocks: list[_Block], rules: BlockRules) -> list[_Label]:
+    """The first pass. If it finds nothing good, the best block that names did not rule out is the seed."""
+    # Stop words say nothing about a page in a language whose own are not known.
+    full = [block for block in blocks if len(block.text) >= rules.short_length]
+    n_words, n_stop_words = sum(block.n_words for block in full), sum(block.n_stop_words for block in full)
+    knows_language = 2 * n_stop_words >= rules.low_stop_density * n_words
+    plain = [_label_of(block, knows_language, rules.max_link_density, rules) for block in blocks]
+    labels = []
+    for block, label, evidence in zip(blocks, plain, _evidence(blocks, plain, rules)):
+        tag = block.place.block_tag
+        if evidence is _Evidence.ARTICLE or (evidence is _Evidence.ARTICLE_HEADER and tag in _HEADINGS):
+            label = _label_of(block, False, rules.max_link_density_in_article, rules)
+            labels.append(_GOOD if tag == "h1" else _Evidence.ARTICLE.shifted(label))
+        else:
+            labels.append(evidence.shifted(_GOOD if tag == "h1" and label is not _BAD else label))
+    if _GOOD not in labels:
+        undecided = [at for at, label in enumerate(labels) if label in (_NEARLY_GOOD, _SHORT)]
+        if undecided:
+            labels[max(undecided, key=lambda at: (blocks[at].place.in_article, len(blocks[at].text)))] = _GOOD
+    return labels
+
+
+def _label_of(block: _Block, knows_language: bool, max_link_density: float, rules: BlockRules) -> _Label:
+    """What a block's links, length and stop words alone make of it."""
+    length, stop_density = len(block.text), block.n_stop_words / max(block.n_words, 1)
+    if block.link_chars > max_link_density * length:
+        return _BAD
+    if length < rules.long_length and "©" in block.text and not block.place.in_article:
+        return _BAD
     if length < rules.short_length:
-        return _Label.SHORT
-    words = block.text.lower().replace(",", " ").replace(".", " ").split()
-    stop_density = sum(map(STOP_WORDS.__contains__, words)) / max(len(words), 1)
-    if stop_density >= rules.high_stop_density and (in_article or length >= rules.long_length):
-        return _Label.GOOD
-    if stop_density >= rules.low_stop_density or in_article:
-        return _Label.NEARLY_GOOD
-    return _Label.SHORT if block.place.block_tag in _PROSE else _Label.BAD
-
-
-def _inherit(blocks: list[_Block], labels: list[_Label], in_article: bool) -> list[bool]:
-    """Whether to keep each block. The edges of a marked article count as good neighbours, those of a page as bad.
-
-    Between a good and a bad neighbour, a short block stays if it shares the good one's container or heads it.
+        return _SHORT
+    if stop_density >= rules.high_stop_density or not knows_language or not _is_latin(block.text):
+        return _GOOD if length >= rules.long_length else _NEARLY_GOOD
+    if stop_density >= rules.low_stop_density:
+        return _NEARLY_GOOD
+    return _SHORT if block.place.block_tag in _PROSE else _BAD
+
+
+def _is_latin(text: str) -> bool:
+    return 2 * len(_LATIN_LETTER.findall(text)) >= sum(map(str.isalpha, text))
+
+
+def _evidence(blocks: list[_Block], labels: list[_Label], rules: BlockRules) -> list[_Evidence]:
+    """What the markup says of each block. Only a marking that holds good prose tells against the blocks outside it."""
+    found = [block.place.container.evidence for block in blocks]
+    good = [at for at, label in enumerate(labels) if label is _GOOD and found[at] is not _Evidence.COMMENT]
+    trusted = [blocks[at].place for at in good if found[at] is not _Evidence.FURNITURE]
+    has_article, has_main = any(place.in_article for place in trusted), any(place.in_main for place in trusted)
+    for at, block in enumerate(blocks):
+        is_inside = block.place.in_article if has_article else block.place.in_main or not has_main
+        if not is_inside and found[at] in (_Evidence.NONE, _Evidence.DOUBT):
+            found[at] = _Evidence.OUTSIDE_ARTICLE
+
+    def body_of(at: int) -> _Region | None:
+        is_full = len(blocks[at].text) >= rules.short_length and labels[at] is not _BAD
+        return blocks[at].place.container if is_full and blocks[at].place.block_tag == "p" else None
+
+    # Running paragraphs outweigh a furniture name only on a page that has no other prose.
+    firm = (_Evidence.COMMENT, _Evidence.FURNITURE) if trusted else (_Evidence.COMMENT,)
+    for body, run in groupby(range(len(blocks)), body_of):
+        if body and len(run := list(run)) >= rules.running_paragraphs and body.evidence not in firm:
+            found[run[0] : run[-1] + 1] = [_Evidence.ARTICLE] * len(run)
+    return found
+
+
+def _inherit(blocks: list[_Block], labels: list[_Label]) -> list[bool]:
+    """The second pass: whether to keep each block. The edges of the page count as bad neighbours.
+
+    Between a good and a bad neighbour, an undecided block stays if it is a nearly good paragraph, heads the good one,
+    or shares its container or its marked article.
     """
 
-    def good_neighbours(order: range) -> dict[int, _Block | None]:
+    def good_neighbours(order: range) -> dict[int, _Place | None]:
         found, nearest = {}, None
         for at in order:
-            if nearest is None:
-                found[at] = blocks[at] if in_article else None
-            else:
-                found[at] = blocks[nearest] if labels[nearest] is _Label.GOOD else None
-            if labels[at] in (_Label.GOOD, _Label.BAD):
-                nearest = at
+            found[at] = nearest
+            if labels[at] in (_GOOD, _BAD):
+                nearest = blocks[at].place if labels[at] is _GOOD else None
         return found
 
-    def stays(block: _Block, label: _Label, before: _Block | None, after: _Block | None) -> bool:
-        if label in (_Label.GOOD, _Label.BAD) or not (before or after):
-            return label is _Label.GOOD
-        if label is _Label.NEARLY_GOOD or (after and (before or block.place.block_tag in _HEADINGS)):
-            return True
-        return (before or after).place.container is block.place.container
+    def stays(place: _Place, label: _Label, before: _Place | None, after: _Place | None) -> bool:
+        if label not in (_NEARLY_GOOD, _SHORT) or not (good := before or after):
+            return label is _GOOD
+        return (
+            bool(after and (before or place.block_tag in _HEADINGS))
+            or (label is _NEARLY_GOOD and place.block_tag in _PROSE)
+            or good.container is place.container
+            or (good.in_article and place.in_article)
+        )
 
     order = range(len(blocks))
     preceding, following = good_neighbours(order), good_neighbours(order[::-1])
-    return [stays(blocks[at], labels[at], preceding[at], following[at]) for at in order]
+    return [stays(blocks[at].place, labels[at], preceding[at], following[at]) for at in order]
 
 
 class _BlockParser(HTMLParser):
@@ -266,13 +266,14 @@ class _BlockParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self._places, self._open_tags = [_Place("", "", _Region(None, 0))], Counter()
+        self._places, self._open_tags = [_Place("", "", _Region(None))], Counter()
+        self._regions: list[_Region] = []
         self._blocks: list[_Block] = []
         self._pieces: list[str] = []
-        self._link_chars = self._chars = 0
+        self._link_chars = 0
 
     def blocks_of(self, html: str) -> list[_Block]:
-        """The blocks that lie outside furniture."""
+        """The visible blocks outside the elements that never hold the article."""
         self.feed(html)
         # What is left unread of a page that was cut off inside a tag is markup, not text.
         if not re.match("<[A-Za-z/!?]", self.rawdata):
@@ -280,7 +281,11 @@ class _BlockParser(HTMLParser):
         self._end_block()
         while len(self._places) > 1:
             self._close_innermost()
-        return [block for block in self._blocks if not self._is_furniture(block.place)]
+        for region in reversed(self._regions):
+            region.parent.holds_core |= region.holds_core
+        for region in self._regions:
+            region.weigh_surroundings()
+        return self._blocks
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -317,21 +322,21 @@ class _BlockParser(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def _place_of(self, tag: str, is_block: bool, attributes: dict[str, str]) -> _Place:
-        _, block_tag, container, furniture, marking, in_link, unseen = self._places[-1]
-        unseen |= tag in _UNSEEN or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+        _, block_tag, container, in_article, in_main, in_link, unseen = self._places[-1]
+        unseen |= tag in _UNSEEN or tag in _FURNITURE_TAGS or "hidden" in attributes
+        unseen |= bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
         in_link |= tag == "a" and "href" in attributes
         if is_block:
             block_tag, names = tag, _names(tag, attributes)
-            if names & _ARTICLE_NAMES:
-                marking = _Marking.ARTICLE
-            elif tag == "main" or attributes.get("role") == "main":
-                marking = max(marking, _Marking.MAIN)
-            if kinds := names & _FURNITURE_NAMES:
-                furniture = container = _Region(container, self._chars, is_header=kinds == {"header"} and not furniture)
-            elif tag not in _PROSE:
-                container = _Region(container, self._chars)
-            container.has_headline |= tag in ("h1", "main")
-        return _Place(tag, block_tag, container, furniture, marking, in_link, unseen)
+            evidence, is_main = _suggested_by(names), tag == "main" or attributes.get("role") == "main"
+            if evidence is not _Evidence.NONE or tag not in _PROSE:
+                container = _Region(container, evidence, is_header=any("header" in words for words in names))
+                self._regions.append(container)
+            if container.is_header and in_main:
+                container.evidence = _Evidence.ARTICLE_HEADER
+            in_article, in_main = in_article or evidence is _Evidence.ARTICLE, in_main or is_main
+            container.holds_core |= (is_main or tag == "h1" or evidence is _Evidence.ARTICLE) and not unseen
+        return _Place(tag, block_tag, container, in_article, in_main, in_link, unseen)
 
     def _close_innermost(self) -> str:
         place = self._places[-1]
@@ -339,29 +344,32 @@ class _BlockParser(HTMLParser):
             self._end_block()
         self._places.pop()
         self._open_tags[place.tag] -= 1
-        if (region := place.container) is not self._places[-1].container:
-            region.stop = self._chars
-            region.parent.has_headline |= region.has_headline
         return place.tag
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._blocks.append(_Block(text, self._chars, self._link_chars, self._places[-1]))
-                self._chars += len(text)
+                words = text.lower().replace(",", " ").replace(".", " ").split()
+                n_stop_words = sum(map(STOP_WORDS.__contains__, words))
+                self._blocks.append(_Block(text, self._link_chars, len(words), n_stop_words, self._places[-1]))
             self._pieces, self._link_chars = [], 0
 
-    def _is_furniture(self, place: _Place) -> bool:
-        """Spare an article's own headline, and wrappers that hold the headline and most of the page."""
-        region = place.furniture
-        if not region or (region.is_header and place.marking and place.block_tag in _HEADINGS):
-            return False
-        return region.is_header or not (region.has_headline and 2 * (region.stop - region.start) > self._chars)
-
 
-def _names(tag: str, attributes: dict[str, str]) -> set[str]:
-    """The tag and the words of its class, id and role. Those of the page as a whole describe only its layout."""
+def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
+    """The words of the tag and of each class, id and role. Those of the page as a whole describe only its layout."""
     if not attributes or tag in ("html", "body"):
-        return {tag}
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return {tag, *map(str.lower, _NAME_WORD.findall(_DESCRIBES_LAYOUT.sub("", names)))}
+        return [{tag}]
+    names = _DESCRIBES_LAYOUT.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    return [{tag}, *(set(map(str.lower, _NAME_WORD.findall(name))) for name in names.split())]
+
+
+def _suggested_by(names: list[set[str]]) -> _Evidence:
+    """A name means furniture if it says nothing else. One such as "social-impact" only raises a doubt."""
+    if any(_COMMENT_WORD.fullmatch(word) for words in names for word in words):
+        return _Evidence.COMMENT
+    if any(words in _ARTICLE_NAMES for words in names):
+        return _Evidence.ARTICLE
+    suspect = [words - _VAGUE_WORDS for words in names if words & _FURNITURE_WORDS]
+    if any(words <= _FURNITURE_WORDS for words in suspect):
+        return _Evidence.FURNITURE
+    return _Evidence.DOUBT if suspect else _Evidence.NONE

@@ -31,7 +31,13 @@ LAYOUTS = {
     "wrapped": f"<form><div class='sidebar-left'><div class=menu>{LINKS}</div><div class=has-ads>{BODY}</div></form>",
     "interrupted": "<article><header><h1>Late again</h1><p>By Us</header>"
     + BODY.removeprefix("<h1>Late again</h1>").replace("<h2>", f"<p class=ad>Buy now<div>{LINKS}</div><h2>"),
-    "remarks": f"<div><p>{REMARK}</div><div><div>{BODY}</div><div><div><b>Ann</b><p>{REMARK}</div></div></div>",
+    "comment list": f"<div>{BODY}<ol class=commentlist><li><p>{REMARK}<p>{REMARK}<p>{REMARK}</ol></div>",
+    "posts": f"<article>{BODY}</article>" + f"<div class=post><b>Ann</b><p>{REMARK}</div>" * 9,
+    "form": f"<form><article>{BODY.replace('h1>', 'h2>')}</article><p>Send<input></form>",
+    "wrapper below the headline": BODY.replace("</h1>", f"</h1>{LINKS}<div class=content-sidebar-wrap>"),
+    "section ids": f"<article><h1>Late again</h1><section id=social-impact><p>{FIRST}<p>Why?</section>"
+    f"<section id=related-work><h2>Nobody knows</h2><p>{SECOND}<p>The end.</section></article>",
+    "opening in the header": "<article><header>" + BODY.replace("<p>Why?", "</header><p>Why?"),
     "within main": f"<main><p>You are here<article>{BODY}</article><div>{REMARK}</div></main>",
     "named body": BODY.replace("</h1>", "</h1><div itemprop=articleBody>") + f"</div><div>{REMARK}</div>",
     "teaser": f"<div>{BODY}</div>{LINKS}<article>Also: trams</article>",
@@ -67,6 +73,19 @@ def test_sections_are_not_mistaken_for_notices_or_remarks(before, after, text):
     assert main_text(f"<div>{before}<div>{BODY}</div>{after}</div>") == text
 
 
+def test_a_lead_paragraph_ahead_of_the_sections_stays():
+    assert main_text(f"<div><p>{SECOND}</div><div><div>{BODY}</div><div><p>{FIRST}</div></div>") == (
+        f"{SECOND} {ARTICLE} {FIRST}"
+    )
+
+
+@pytest.mark.parametrize("part", ["<div>{}</div>", "<section><p>{}</section>"])
+@pytest.mark.parametrize("sentence", ["Автобус снова опоздал, простояв всё утро в пробке.", "Bussi oli taas myöhässä."])
+def test_prose_in_an_unknown_language_is_judged_by_length_and_links(part, sentence):
+    prose = " ".join([sentence] * 9)
+    assert main_text(f"{LINKS}<h1>9</h1>{part.format(prose) * 3}{LINKS}") == " ".join(["9", *[prose] * 3])
+
+
 @pytest.mark.parametrize("page", ["{}", f"<main>{{}}</main><div>{REMARK}</div>"], ids=["bare", "main"])
 @pytest.mark.parametrize("name", ["post-title", "entry", "story-top", "article"])
 def test_a_marked_title_does_not_hide_the_body(page, name):
@@ -104,6 +123,25 @@ def test_a_short_block_follows_its_nearest_decided_neighbours():
     assert not stays(FIRST, LINKS)
 
 
+@given(st.lists(st.tuples(st.sampled_from([2, 17, 18, 50, 51]), *[st.sampled_from([0, 0.1, 0.3, 0.4])] * 2), max_size=9))
+def test_the_two_passes_equal_their_plain_statement(shapes):
+    texts, markup, labels = [FIRST * 9], f"<div>{FIRST * 9}</div>", ["good"]
+    for n_words, stop_share, link_share in shapes:
+        n_stop, n_linked = round(n_words * stop_share), round(n_words * link_share)
+        words = ["the"] * n_stop + [f"bu{len(texts)}"] * (n_words - n_stop)
+        linked, text = " ".join(words[:n_linked]), " ".join(words)
+        markup += f"<div><a href=/>{linked}</a> {' '.join(words[n_linked:])}</div>"
+        texts.append(text)
+        is_bad = len(linked) > 0.35 * len(text) or (len(text) >= 70 and n_stop < 0.08 * n_words)
+        labels.append("bad" if is_bad else "good" if len(text) >= 200 and n_stop >= 0.15 * n_words else None)
+
+    def nearest(others: list) -> str:
+        return next(filter(None, others), "bad")
+
+    kept = [text for at, text in enumerate(texts) if nearest(labels[at::-1]) == nearest(labels[at:]) == "good"]
+    assert main_text(markup) == " ".join(kept)
+
+
 @given(st.lists(st.sampled_from([*"<>&/ x", "<a href>", *"<p> </p> <li> <h1> <nav> </nav> <svg> <![ <!--".split()])))
 def test_no_markup_breaks_the_parser(pieces):
     text = main_text("".join(pieces))
@@ -120,10 +158,18 @@ def test_odd_rows_and_an_empty_table(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
+def article_element(page: str) -> str:
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
 def test_the_stored_pages_give_their_article_elements(spark, tiny_data):
-    expected = []
-    for page_id, url, page in sorted(stored(tiny_data, "pages", PAGES)):
-        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected.append((page_id, url, text, len(text)))
-    assert rows_of(page_main_texts(spark, tiny_data)) == expected
+    articles = [(page_id, url, article_element(page)) for page_id, url, page in stored(tiny_data, "pages", PAGES)]
+    assert rows_of(page_main_texts(spark, tiny_data)) == sorted((*row, len(row[2])) for row in articles)
+
+
+def test_the_two_passes_find_nearly_all_articles_without_telling_tags_or_names(large_data):
+    pages = [page for _, _, page in stored(large_data, "pages", PAGES)]
+    nameless = (re.sub(r"<(/?)(article|aside|div|footer|form|header|main|nav)\b[^>]*>", r"<\1div>", page) for page in pages)
+    assert all(main_text(page) == article_element(page) for page in pages)
+    assert sum(main_text(bare) == article_element(page) for page, bare in zip(pages, nameless)) >= 0.95 * len(pages)
