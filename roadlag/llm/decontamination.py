@@ -5,14 +5,16 @@ typed placeholders. Windows of both views are hashed and joined with those of th
 windows that line up count only if their slots correspond one to one: whoever replaces Ann by Bob does
 so throughout the question, whereas a chance likeness fills the slots at random.
 
-A window that is mostly placeholders fits any list of figures, so it is not looked for everywhere. The
-other windows are seeds that tell where an item may lie, and there all of its windows are compared.
+A window that is mostly placeholders fits any list of figures, and one that many items share, such as an instruction,
+gives none of them away. So these are not looked for everywhere. The other windows are seeds that tell where an item
+may lie, and there all of its windows are compared.
 """
 
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,21 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlag.functions import exprs, real
-from roadlag.llm.arrays import (
-    borders,
-    hash_windows,
-    hash_words,
-    lists,
-    opens_run,
-    pack,
-    ranges,
-    scramble,
-    slices,
-    split_words,
-    unpack,
-)
+from roadlag.llm.arrays import borders, hash_windows, hash_words, lists, opens_run, pack, ranges, scramble, slices, unpack
 from roadlag.llm.lexicon import DIGIT_WORDS, STOP_WORDS
 from roadlag.llm.tables import KEY, key_of, keyed_rows, settle
+from roadlag.operators.skew import lookup
 
 # English number words beyond the digits.
 NUMBER_WORDS = """
@@ -59,6 +50,11 @@ UNITS = """
 # The sieve of benchmark windows has 64-bit cells, between 1 MB and 32 MB of them.
 SIEVE_BITS = (17, 22)
 
+# The scripts that put no spaces between words, and the signs of arithmetic with the ASCII spellings of the others.
+UNSPACED_SCRIPTS = "Han Hiragana Katakana Khmer Lao Myanmar Thai".split()
+SIGNS = "+-*/=<>^"
+SIGN_SPELLINGS = {"×": "*", "÷": "/", "−": "-"}
+
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
 _WINDOWS = (
     "doc_key bigint, text_key bigint, window bigint, is_template boolean, width int, at bigint, "
@@ -68,10 +64,14 @@ _WINDOWS = (
 
 @dataclass(frozen=True)
 class MatchRules:
-    """A document holds an item if windows cover `enough_words` of the item's words, or `enough_share` of them.
+    """A document holds an item if the windows of one view cover `enough_words` of its own words, or `enough_share`.
+
+    An item's own words are those outside every window that more than `max_sharing` different items have. If it has
+    none, all its words must be covered. A character of a script without spaces is a word, and so is a sign between
+    two numbers. `min_consistency` is the least share of slot substitutions that are one to one.
 
-    An item shorter than `window` must match whole, and one under `min_item_words` is too plain to look for.
-    `min_consistency` is the least share of slot substitutions that are one to one.
+    An item shorter than `window` must match whole. With fewer than `min_plain_words` that are no placeholders, it
+    would fit by chance, and must also be a whole sentence or line of the document.
 
     A copy with other values must hold a seed: a window of which a third or more is plain words, or the whole
     template of an item that has no such window.
@@ -80,15 +80,16 @@ class MatchRules:
     window: int = 8
     enough_words: int = 13
     enough_share: float = 0.6
-    min_item_words: int = 4
+    min_plain_words: int = 3
     min_consistency: float = 0.75
+    max_sharing: int = 10
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """For each row of (doc_id, text): doc_id, contaminated, n_items, and the best-covered item of (item_id, text).
 
-    That item comes as item_id, coverage and reparameterised: only its template gives it away. Ties go to
-    the least item_id, and items with the same text count as one. Case and punctuation are ignored.
+    That item comes as item_id, coverage and reparameterised: only its template gives it away. Ties go to the least
+    item_id, and items that differ only in their values count as one. Case and punctuation are ignored.
 
     Null and empty texts match nothing, on either side. Texts of any length are searched whole. Repeated
     rows and null ids each get their result. With an empty benchmark all documents are clean, and no documents
@@ -117,16 +118,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 
 
 def item_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """A row for each document key and item that it holds: item_id, coverage and reparameterised."""
-    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = settle(items.selectExpr("*", *key_of("monotonically_increasing_id()")), "items")
-    wanted = settle(items.select(*KEY, "text").mapInArrow(partial(_item_windows, rules=rules), _WINDOWS), "windows")
+    """A row for each document key and template that it holds: item_id, coverage and reparameterised.
+
+    Of the items with that template, one that is there word for word comes first, then the best covered.
+    """
+    wanted, items = _sought(benchmark, rules)
     by_view = ("collect_set(IF(is_template, NULL, width))", "collect_set(IF(is_template, width, NULL))")
     *widths, n_windows = wanted.selectExpr(*by_view, "count(*)").first()
     sieve = docs.sparkSession.sparkContext.broadcast(_sieve_of(wanted, n_windows))
-    seen = docs.selectExpr(*key_of(), "text").mapInArrow(partial(_sifted_windows, widths=widths, sieve=sieve), _WINDOWS)
-    seen = settle(seen.selectExpr(*KEY, "window", "at AS seen_at", "slots AS fillers"), "sifted")
-    hits = _hits(seen, wanted.withColumnRenamed("doc_key", "item").drop("text_key"))
+    sift = partial(_sifted_windows, widths=widths, sieve=sieve, rules=rules)
+    seen = docs.selectExpr(*key_of(), "text").mapInArrow(sift, _WINDOWS)
+    hits = _hits(settle(seen.selectExpr(*KEY, "window", "at AS seen_at", "slots AS fillers"), "sifted"), wanted)
 
     def distinct(items: str) -> str:
         return f"array_distinct(flatten(collect_set({items})))"
@@ -135,7 +137,7 @@ def item_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Matc
     alignments = (
         # The seeds are also judged alone, so a list filled at random does not excuse the copy beside it.
         hits.selectExpr("*", "explode(IF(is_template AND is_seed, array(true, false), array(false))) AS seeds_only")
-        .groupBy(*KEY, "item", "n_words", "is_template", "seeds_only", F.expr("seen_at - at"))
+        .groupBy(*KEY, "item", "is_template", "seeds_only", F.expr("seen_at - at"))
         .agg(
             *exprs(
                 f"{distinct('sequence(first_word, last_word)')} AS covered",
@@ -145,25 +147,57 @@ def item_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Matc
         )
         .where(f"n_one_to_one >= {real(rules.min_consistency)} * n_swaps")
     )
-    enough = f"least({rules.enough_words}, {real(rules.enough_share)} * n_words)"
+    enough = f"least({rules.enough_words}, {real(rules.enough_share)} * (n_words - size(stock)))"
     return (
         alignments.selectExpr("*", "explode(covered) AS word")
-        .groupBy(*KEY, "item", "n_words")
-        .agg(*exprs("size(collect_set(word)) AS n_covered", "size(collect_set(IF(is_template, NULL, word))) AS n_same"))
-        .where(f"n_covered >= {enough}")
+        .groupBy(*KEY, "item", "is_template")
+        .agg(F.collect_set("word").alias("covered"))
+        .transform(lookup, items, ["item", "is_template"])
+        .where(f"size(covered) = n_words OR size(array_except(covered, stock)) >= greatest({enough}, 1)")
+        .groupBy(*KEY, "template")
+        .agg(F.expr("min(struct(is_template, -size(covered) / n_words AS shortfall, item_id)) AS best"))
+        .selectExpr(*KEY, "best.item_id", "-best.shortfall AS coverage", "best.is_template AS reparameterised")
+    )
+
+
+def _sought(benchmark: DataFrame, rules: MatchRules) -> tuple[DataFrame, DataFrame]:
+    """The windows to look for, and for each item and view its item_id, template, n_words and `stock` of shared words.
+
+    Of the items that look alike in a view, down to which of their slots are equal, only the first is sought there.
+    """
+    items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = settle(items.selectExpr("*", *key_of("monotonically_increasing_id()")), "items")
+    windows = items.select(*KEY, "text").mapInArrow(
+        partial(_item_windows, rules=rules), f"{_WINDOWS}, template bigint, form bigint, slot_pattern bigint"
+    )
+    windows = settle(windows.withColumnRenamed("doc_key", "item").drop("text_key"), "windows")
+    firsts = (
+        windows.where("at = 0")
         .join(items.selectExpr("doc_key AS item", "item_id"), "item")
-        .selectExpr(*KEY, "item_id", "n_covered / n_words AS coverage", f"n_same < {enough} AS reparameterised")
+        .groupBy("is_template", "form", "slot_pattern")
+        .agg(F.expr("min(struct(item_id IS NULL AS is_nameless, item_id, item)) AS first"))
+        .select("first.item", "is_template", "first.item_id")
+    )
+    sharing = windows.groupBy("window").agg(F.count_distinct("form").alias("n_sharing"))
+    rarest_seed = "min(IF(is_seed, struct(n_sharing, at), NULL)) OVER (PARTITION BY item, is_template)"
+    wanted = (
+        lookup(windows, sharing, ["window"])
+        .join(firsts, ["item", "is_template"])
+        .withColumn("is_stock", F.expr(f"n_sharing > {rules.max_sharing:d}"))
+        .withColumn("is_seed", F.expr(f"is_seed AND (NOT is_stock OR at = ({rarest_seed}).at)"))
+        .transform(settle, "windows")
     )
+    stock = "array_distinct(flatten(collect_list(IF(is_stock, sequence(first_word, last_word), NULL)))) AS stock"
+    return wanted, wanted.groupBy("item", "is_template", "item_id", "template", "n_words").agg(F.expr(stock))
 
 
 def _hits(seen: DataFrame, wanted: DataFrame) -> DataFrame:
     """The seeds that documents hold anywhere, and their items' other windows where they line up with these."""
     seeds = seen.join(wanted.where("is_seed"), "window")
     others = (
-        seeds.where("is_template")
-        .selectExpr(*KEY, "item", "seen_at - at AS shift")
+        seeds.selectExpr(*KEY, "item", "is_template", "seen_at - at AS shift")
         .distinct()
-        .join(wanted.where("NOT is_seed"), "item")
+        .join(wanted.where("NOT is_seed"), ["item", "is_template"])
         .selectExpr("* EXCEPT (shift)", "at + shift AS seen_at")
         .join(seen, [*KEY, "seen_at", "window"])
     )
@@ -174,7 +208,7 @@ class _View(NamedTuple):
     """Some texts as symbols, end to end.
 
     `offsets` tells the symbols of each text and `word_offsets` the words of each symbol. `slots` has the
-    hash of what a placeholder stands for, and 0 for a word.
+    hash of what a placeholder stands for, and 0 for a word. `opens_sentence` is by word, with one more at the end.
     """
 
     is_template: bool
@@ -182,6 +216,7 @@ class _View(NamedTuple):
     slots: np.ndarray
     offsets: np.ndarray
     word_offsets: np.ndarray
+    opens_sentence: np.ndarray
 
     def hashes(self, width: int) -> np.ndarray:
         """The hash of the window at every symbol. The lowest bit keeps the two views apart.
@@ -193,10 +228,31 @@ class _View(NamedTuple):
     def text_at(self, starts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, starts, "right") - 1
 
+    def digests(self, values: np.ndarray) -> np.ndarray:
+        """A hash for each text of its stretch of `values`, one of which belongs to each symbol."""
+        places = ranges(0, np.diff(self.offsets)).view(np.uint64)
+        return np.diff(borders(scramble(scramble(values) + places).view(np.int64))[self.offsets])
+
+    def slot_pattern(self) -> np.ndarray:
+        """For each symbol, the first place in its text with the same slot."""
+        pattern = np.zeros(len(self.slots), np.uint64)
+        for start, stop in pairwise(self.offsets.tolist()):
+            _, first, which = np.unique(self.slots[start:stop], return_index=True, return_inverse=True)
+            pattern[start:stop] = first[which]
+        return pattern
+
+    def n_plain(self, starts: np.ndarray, width: int | np.ndarray) -> np.ndarray:
+        """How many symbols of each window are no placeholders."""
+        so_far = borders(self.slots == 0)
+        return so_far[starts + width] - so_far[starts]
+
     def are_selective(self, starts: np.ndarray, width: int | np.ndarray) -> np.ndarray:
         """Whether at most two thirds of each window are placeholders."""
-        n_slots = borders(self.slots != 0)
-        return 3 * (n_slots[starts + width] - n_slots[starts]) <= 2 * width
+        return 3 * self.n_plain(starts, width) >= width
+
+    def stand_alone(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """Whether each window runs from the start of a sentence or line to the end of one."""
+        return self.opens_sentence[self.word_offsets[starts]] & self.opens_sentence[self.word_offsets[starts + width]]
 
     def windows(self, texts: pa.RecordBatch, width: int, hashes: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
         """Rows for the windows at `starts` that stay within a text. Seeds are selective or span their whole text."""
@@ -221,12 +277,12 @@ class _View(NamedTuple):
 
 
 def _views(texts: pa.Array) -> tuple[_View, _View]:
-    words, offsets = split_words(_without_punctuation(texts))
+    words, offsets, opens_sentence = _words(texts)
     distinct = words.dictionary_encode()
     folded, word_of = pc.utf8_lower(pc.utf8_upper(distinct.dictionary)), distinct.indices.to_numpy()
     hashes = hash_words(pc.replace_substring(folded, "ß", "ss"))[word_of]
     kinds = _kinds(distinct.dictionary, folded)[word_of]
-    literal = _View(False, hashes, np.zeros_like(hashes), offsets, np.arange(len(hashes) + 1))
+    literal = _View(False, hashes, np.zeros_like(hashes), offsets, np.arange(len(hashes) + 1), opens_sentence)
 
     # "Mary Ann" and "1,250.50" are one placeholder each.
     opens = np.append(opens_run(kinds) | (kinds == _WORD), True)
@@ -235,15 +291,48 @@ def _views(texts: pa.Array) -> tuple[_View, _View]:
     values, kinds = np.add.reduceat(hashes, word_offsets[:-1]), kinds[word_offsets[:-1]]
     placeholders = scramble(np.arange(4, dtype=np.uint64))[kinds]
     symbols, slots = np.where(kinds == _WORD, values, placeholders), values * (kinds != _WORD)
-    return literal, _View(True, symbols, slots, np.searchsorted(word_offsets, offsets), word_offsets)
+    return literal, _View(True, symbols, slots, np.searchsorted(word_offsets, offsets), word_offsets, opens_sentence)
 
 
-def _without_punctuation(texts: pa.Array) -> pa.Array:
-    """Put spaces for all but letters and digits, and between a number and a unit that clings to it."""
-    texts = pc.replace_substring_regex(texts.fill_null(""), r"[^\x00-\x7f\pL\pM\pN]+", " ")
-    data, offsets = unpack(pc.replace_substring_regex(texts, r"([0-9])([A-Za-z])", r"\1 \2"))
-    spaced = data.tobytes().translate(bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)))
-    return pack(np.frombuffer(spaced, np.uint8), offsets)
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words, the offsets that tell those of each text, and whether each, and one beyond, opens a sentence.
+
+    Words are runs of letters and digits, which end where a unit clings to a number, and signs between numbers.
+    """
+    data, text_borders = unpack(_in_ascii_punctuation(texts))
+
+    def is_among(characters: str, or_beyond_ascii: bool = False) -> np.ndarray:
+        table = bytes(chr(byte) in characters if byte < 128 else or_beyond_ascii for byte in range(256))
+        return np.frombuffer(bytearray(data).translate(table), bool)
+
+    def beside(places: np.ndarray, step: int) -> np.ndarray:
+        return data[places + step * (1 + (data[places + step] == ord(" ")))]
+
+    signs = np.flatnonzero(is_among(SIGNS))
+    signs = signs[np.isin(beside(signs, -1), list(b"0123456789)")) & np.isin(beside(signs, 1), list(b"0123456789("))]
+    in_word = is_among(string.ascii_letters + string.digits, or_beyond_ascii=True)
+    opens = in_word & (~np.roll(in_word, 1) | (np.roll(is_among(string.digits), 1) & is_among(string.ascii_letters)))
+    in_word[signs] = opens[signs] = True
+
+    starts, letters = np.flatnonzero(opens), data[in_word]
+    opens_sentence = np.zeros(len(starts) + 1, bool)
+    opens_sentence[np.searchsorted(starts, np.append(0, np.flatnonzero(is_among(".?!:\n"))))] = True
+    words = pack(letters, np.append(np.flatnonzero(opens[in_word]), len(letters)))
+    return words, np.searchsorted(starts, text_borders), opens_sentence
+
+
+def _in_ascii_punctuation(texts: pa.Array) -> pa.Array:
+    """The texts with only letters and digits beyond ASCII, spaces in unspaced scripts, and a closing line break."""
+    texts = pc.binary_join_element_wise(texts.fill_null(""), pa.scalar("", texts.type), pa.scalar("\n", texts.type))
+    for sign, spelling in SIGN_SPELLINGS.items():
+        if sign.encode() in unpack(texts)[0].tobytes():
+            texts = pc.replace_substring(texts, sign, spelling)
+    # All these scripts and their full stops take three bytes or more.
+    if unpack(texts)[0].max() >= 0xE0:
+        unspaced = "".join(rf"\p{{{script}}}" for script in UNSPACED_SCRIPTS)
+        texts = pc.replace_substring_regex(texts, f"[{unspaced}]", r" \0 ")
+        texts = pc.replace_substring_regex(texts, "[。？！：]", ".")
+    return pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]+", " ")
 
 
 def _kinds(words: pa.Array, folded: pa.Array) -> np.ndarray:
@@ -259,11 +348,12 @@ def _kinds(words: pa.Array, folded: pa.Array) -> np.ndarray:
 
 
 def _item_windows(batches: Iterator[pa.RecordBatch], rules: MatchRules) -> Iterator[pa.RecordBatch]:
+    """The items' windows, each with digests of its item's template, of its `form` in this view, and of its slots."""
     for items in slices(batches, "text"):
-        for view in _views(items["text"]):
+        _, template = views = _views(items["text"])
+        for view in views:
             lengths = np.diff(view.offsets)
-            sought = lengths >= max(rules.min_item_words, 1)
-            firsts, lengths = view.offsets[:-1][sought], lengths[sought]
+            firsts, lengths = view.offsets[:-1][lengths > 0], lengths[lengths > 0]
             widths = np.minimum(lengths, rules.window)
             counts = lengths - widths + 1
             starts, widths = ranges(firsts, counts), np.repeat(widths, counts)
@@ -271,12 +361,20 @@ def _item_windows(batches: Iterator[pa.RecordBatch], rules: MatchRules) -> Itera
             # The one window of a seedless item is its whole template.
             kept = np.repeat(~seedless, counts)
             starts, widths = np.append(starts[kept], firsts[seedless]), np.append(widths[kept], lengths[seedless])
+            digests = {
+                "template": template.digests(template.symbols),
+                "form": view.digests(view.symbols),
+                "slot_pattern": view.digests(view.slot_pattern()),
+            }
             for width in np.unique(widths).tolist():
-                yield view.windows(items, width, view.hashes(width), starts[widths == width])
+                windows = view.windows(items, width, view.hashes(width), starts[widths == width])
+                for name, of_items in digests.items():
+                    windows = windows.append_column(name, pa.array(of_items[view.text_at(starts[widths == width])]))
+                yield windows
 
 
 def _sifted_windows(
-    batches: Iterator[pa.RecordBatch], widths: Sequence[Sequence[int]], sieve: Broadcast
+    batches: Iterator[pa.RecordBatch], widths: Sequence[Sequence[int]], sieve: Broadcast, rules: MatchRules
 ) -> Iterator[pa.RecordBatch]:
     """The documents' windows that may be in the benchmark, at each view's `widths`. Only these are shuffled."""
     cells = sieve.value
@@ -288,6 +386,9 @@ def _sifted_windows(
                 starts = np.flatnonzero(found)
                 for shift in (8, 14, 20):
                     starts = starts[(found[starts] >> ((hashes[starts] >> shift) & 63)) & 1 == 1]
+                if width < rules.window:
+                    is_telling = view.n_plain(starts, width) >= rules.min_plain_words
+                    starts = starts[is_telling | view.stand_alone(starts, width)]
                 if len(starts):
                     yield view.windows(docs, width, hashes, starts)
 
