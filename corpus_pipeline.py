@@ -8,7 +8,7 @@ nulls, blank and long texts, and repeated rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.llm.decontamination import drop_contaminated
-from roadlag.llm.mixing import plan_mix
+from roadlag.llm.mixing import interleave_sources, plan_mix
 from roadlag.llm.near_duplicates import drop_near_duplicates
 from roadlag.llm.quality import drop_low_quality
 from roadlag.llm.queries import SOURCE_WEIGHT
@@ -38,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the documents as token files, to `folder` or else to scratch space, and list what the files hold."""
+    """Write the mix as token files in training order, to `folder` or else to scratch space, and list what they hold."""
     folder = folder or str(scratch_folder(spark, "tokens"))
-    write_tokens(docs, folder)
+    write_tokens(interleave_sources(docs), folder, order="place")
     return read_tokens(spark, folder, with_ids=False)
 
 

@@ -52,6 +52,20 @@ class Mix:
         )
 
 
+def interleave_sources(docs: DataFrame, block_words: int = 2048, seed: int = 0) -> DataFrame:
+    """Give each row of a finished mix (doc_id, text, source) its `place` in the order of training.
+
+    The rows go once through the schedule, each source weighing what it has, so every prefix keeps the sources' shares
+    to within a few blocks and documents, and the repeats of a document lie far apart. Rows without words come last,
+    with a null place. Other columns are dropped, and an empty table stays empty.
+    """
+    mix = plan_mix(docs, "source_size", max_epochs=1, block_words=block_words, seed=seed)
+    openings = mix.schedule.where("first_word = 0").selectExpr("row_id", f"slot * {block_words} + offset AS place")
+    places = settle(mix.documents.join(openings, "row_id", "left").select(*KEY, "place"), "places")
+    texts = docs.selectExpr(*key_of(content=_CONTENT), "doc_id", "text", "source")
+    return texts.dropDuplicates(KEY).join(places, KEY).drop(*KEY)
+
+
 def plan_mix(
     docs: DataFrame, weight: str, share: float = 1.0, max_epochs: int = 3, block_words: int = 2048, seed: int = 0
 ) -> Mix:
@@ -153,9 +167,11 @@ def _slots(sources: DataFrame) -> DataFrame:
 
 def _pieces(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Cut each source's shuffled and repeated stream of words, up to its quota, at document and block borders."""
-    shuffled = documents.where("size > 0").selectExpr(
-        "row_id", "doc_id", "source_rank", "size", "n_docs", "quota", f"xxhash64({', '.join(KEY)}, {seed}) AS lot"
-    )
+    worded = documents.where("size > 0").select("row_id", *KEY, "doc_id", "source_rank", "size", "n_docs", "quota")
+    # Repeated rows are numbered, within the partitions that they came in first, so that each draws its own lot.
+    numbered = with_running_total(worded, KEY, ["row_id"], bucket="row_id >> 33", value="1")
+    lot = f"xxhash64({', '.join(KEY)}, {seed}, nullif(running_total, 1)) AS lot"
+    shuffled = settle(numbered.selectExpr(f"* EXCEPT ({', '.join(KEY)}, running_total, total)", lot), "lots")
     placed = with_running_total(
         shuffled, ["source_rank"], ["lot", "row_id"], bucket="pmod(lot, ceil(sqrt(n_docs)))", value="size"
     )

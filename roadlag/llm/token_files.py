@@ -1,4 +1,4 @@
-"""Tokenize documents into compressed binary files in the order of their ids, and read them back.
+"""Tokenize documents into compressed binary files in the order of their ids or another, and read them back.
 
 A file is a series of segments, each with whole documents:
 
@@ -45,16 +45,17 @@ def write_tokens(
     block_ids: int = BLOCK_IDS,
     file_bytes: int = FILE_BYTES,
     shard_bytes: int = SHARD_BYTES,
+    order: str = "doc_id",
 ) -> None:
-    """Write the token ids of each row of (doc_id, text), followed by `end_id`, in ascending doc_id order.
+    """Write the token ids of each row of (doc_id, text), followed by `end_id`, by an ascending integer `order`.
 
     `tokenizer_file` is a JSON file of the tokenizers library, by default in the folder `$TOKENIZER_DIR`.
     It travels with the job. Null and empty texts are just the end id, and long texts are encoded whole.
-    Null ids come last. Rows that share an id are all written, in an order fixed by their texts.
+    Nulls come last in the order. Rows that tie in it are all written, in an order fixed by their texts.
     Other columns are ignored, and an empty table gives a manifest without files.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    texts = docs.selectExpr(*key_of(), "bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+    texts = docs.selectExpr(*key_of(order), "bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
     sizes = settle(texts.selectExpr(*KEY, "octet_length(text) + 16L AS n_bytes"), "sizes")
     shards = range_shards(texts, sizes, shard_bytes).sortWithinPartitions(*KEY).select("doc_id", "text")
     encode = partial(_segments, definition=TokenizerDefinition.read(path), end_id=end_id, block_ids=block_ids)

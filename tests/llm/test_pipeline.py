@@ -1,5 +1,8 @@
 """The stages in sequence: each one's decisions reach the token files."""
 
+from collections import Counter
+from itertools import pairwise
+
 import pytest
 
 import corpus_pipeline
@@ -45,3 +48,15 @@ def test_no_documents_pass_through_every_stage_with_their_columns(spark, folder_
     *kept, tokens = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
     assert [(stage.dtypes, stage.count()) for stage in kept] == [(docs.dtypes, 0)] * 4
     assert tokens.count() == 0
+
+
+def test_every_prefix_of_the_token_files_keeps_the_source_weights(spark):
+    docs = table(spark, [(doc_id, prose(512, doc_id), "abc"[doc_id % 3]) for doc_id in range(900)], SOURCED)
+    listed = corpus_pipeline.encode_tokens(spark, corpus_pipeline.mix_sources(spark, docs, ""), "")
+    doc_ids, so_far = [doc_id for _, doc_id in rows_of(listed, "start", "doc_id")], Counter()
+    for n_read, doc_id in enumerate(doc_ids, 1):
+        so_far[doc_id % 3] += 1
+        # Four documents fill a block.
+        assert all(abs(so_far[source] - n_read * (source + 1) / 6) <= 3 * 4 for source in range(3))
+    assert len(doc_ids) == 900 and len(set(doc_ids)) == 750
+    assert sum(first == second for first, second in pairwise(doc_ids)) < 5
