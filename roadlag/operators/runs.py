@@ -1,7 +1,7 @@
 """Runs: their ids, their newest reports, their summaries and their tracks."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,14 @@ from roadlag.functions import exprs
 from roadlag.functions.clock import latest_first, whole_seconds_between
 from roadlag.functions.geodesy import with_geodesic_metres
 from roadlag.functions.geometry import has_fix
-from roadlag.operators.simplify import TOLERANCE, kept_vertices
-from roadlag.operators.skew import spread
+from roadlag.operators.simplify import POINTS_PER_TASK, TOLERANCE, kept_vertices, split_long_tracks
+from roadlag.operators.skew import spread, with_running_total
 from roadlag.schemas import RUN_KEY
 from roadlag.storage.paths import materialize
 
+# The order in which a trip's reports claim to be its current one.
+NEWEST_FIRST = [latest_first("datetime"), "vehicle_id", latest_first("trip_start_time")]
+
 _RUN = ", ".join(RUN_KEY)
 
 
@@ -23,16 +26,18 @@ def reported_runs(reports: DataFrame) -> DataFrame:
     return reports.groupBy("run_id", *RUN_KEY).agg(F.expr("max(datetime) AS datetime"))
 
 
-def assign_run_ids(runs: DataFrame, taken: DataFrame) -> DataFrame:
+def assign_run_ids(runs: DataFrame, taken: DataFrame | Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Give distinct new runs an `id` that no other of them, and no other run of `taken`, has.
 
     A run keeps the id it comes with, or gets a hash of its key, so ids do not depend on how reports
-    were batched. Among billions of runs hashes do collide; those runs draw again.
+    were batched. Among billions of runs hashes do collide; those runs draw again. `taken` may be a function
+    that finds, for the drawn runs, all others that could have their ids.
     """
     for attempt in itertools.count():
         hashed = f"shiftrightunsigned(xxhash64({_RUN}, {attempt}), 1)"
         drawn = materialize(runs.selectExpr(*RUN_KEY, f"coalesce(id, {hashed}) AS id"), "run-ids")
-        rivals = taken.selectExpr(*RUN_KEY, "id").join(drawn, "id", "left_semi")
+        others = taken if isinstance(taken, DataFrame) else taken(drawn)
+        rivals = others.selectExpr(*RUN_KEY, "id").join(drawn, "id", "left_semi")
         clashes = shared_run_ids(drawn.unionByName(rivals))
         if clashes.isEmpty():
             return drawn
@@ -56,11 +61,17 @@ def latest_positions(reports: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
 
     Ties go to the least vehicle_id, then the latest trip_start_time, then the least `ties`.
     """
-    order = [latest_first("datetime"), "vehicle_id", latest_first("trip_start_time"), *ties]
+    order = [*NEWEST_FIRST, *ties]
     newest = f"min_by(struct({', '.join(reports.columns)}), struct({', '.join(order)})) AS newest"
     return reports.groupBy("scheduled_trip_id").agg(F.expr(newest)).select("newest.*")
 
 
+def run_spans(matches: DataFrame) -> DataFrame:
+    """The days on which each run has rows, and the first_day and last_day of these."""
+    days = matches.select("run_id", F.to_date("datetime").alias("day")).distinct()
+    return days.groupBy("run_id").agg(*exprs("min(day) AS first_day", "max(day) AS last_day", "collect_list(day) days"))
+
+
 def run_summaries(reports: DataFrame) -> DataFrame:
     """Each run's time span, longest silence, first and last deviation, and km between its fixes."""
     along = "OVER (PARTITION BY run_id ORDER BY datetime)"
@@ -86,14 +97,32 @@ def run_summaries(reports: DataFrame) -> DataFrame:
     )
 
 
-def simplify_run_traces(reports: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """The reports with a fix that are needed to draw each run's track to within `tolerance` degrees."""
-    fixes = reports.where(has_fix()).selectExpr("run_id", "datetime", "lon", "lat", "deviation")
-    return (
-        spread(fixes, "run_id")
-        .groupBy("run_id")
-        .agg(F.expr("sort_array(collect_list(struct(datetime, lon, lat, deviation))) AS track"))
-        .withColumn("kept", kept_vertices("track", tolerance))
-        .selectExpr("run_id", "posexplode(transform(kept, n -> track[n])) AS (point_num, report)")
-        .selectExpr("run_id", "report.datetime", "point_num", "report.lon", "report.lat", "report.deviation")
-    )
+def simplify_run_traces(
+    reports: DataFrame, tolerance: float = TOLERANCE, points_per_task: int = POINTS_PER_TASK
+) -> DataFrame:
+    """The reports with a fix that are needed to draw each run's track to within `tolerance` degrees.
+
+    A track of more than `points_per_task` fixes is shared among tasks, and keeps the same reports.
+    """
+
+    def simplified(points: DataFrame, *line: str) -> DataFrame:
+        return (
+            spread(points, *line)
+            .groupBy(*line)
+            .agg(F.expr("sort_array(collect_list(fix)) AS track"))
+            .withColumn("kept", kept_vertices("track", tolerance))
+            .selectExpr(*line, "posexplode(transform(kept, n -> track[n])) AS (point_num, fix)")
+        )
+
+    fixes = reports.where(has_fix()).selectExpr("run_id", "struct(datetime, lon, lat, deviation) AS fix")
+    long = fixes.groupBy("run_id").count().where(f"count > {points_per_task:d}")
+    if long.isEmpty():
+        kept = simplified(fixes, "run_id")
+    else:
+        pieces = split_long_tracks(fixes.join(long, "run_id", "left_semi"), "run_id", tolerance, points_per_task)
+        # A later piece starts with the vertex that the one before ends with.
+        own = materialize(simplified(pieces, "run_id", "piece").where("piece IS NULL OR point_num > 0"), "kept")
+        numbered = with_running_total(own, ["run_id"], ["point_num"], bucket="struct(piece)", value="1")
+        kept = simplified(fixes.join(long, "run_id", "left_anti"), "run_id")
+        kept = kept.union(numbered.selectExpr("run_id", "int(running_total - 1)", "fix"))
+    return kept.selectExpr("run_id", "fix.datetime", "point_num", "fix.lon", "fix.lat", "fix.deviation")

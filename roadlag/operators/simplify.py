@@ -1,22 +1,31 @@
 """Douglas-Peucker line simplification (1973), exact on whole microdegrees.
 
 The method is recursive, which Spark's array functions cannot express. It runs on Arrow batches of
-lines, and splits the open spans of all lines of a batch at once, one level per pass.
+lines, and splits the open spans of all lines of a batch at once, one level per pass. A line that is too long for
+one task goes through its first levels as Spark jobs, in which many tasks search each span.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlag.functions import real
+from roadlag.functions import exprs, real
 from roadlag.functions.geometry import NOMINAL_METRE
+from roadlag.operators.skew import lookup
+from roadlag.storage.paths import materialize
 
 TOLERANCE_METRES = 15
 TOLERANCE = TOLERANCE_METRES * NOMINAL_METRE
 
+POINTS_PER_TASK = 200_000
+
+# A span that is still too long after so many levels sheds only a few vertices at each, and one task finishes it.
+MAX_SPLIT_LEVELS = 40
+
 # Products of coordinate differences fit 64 bits while coordinates stay below this many microdegrees.
 _SAFE_MICRODEGREES = 2**29
 
@@ -45,10 +54,59 @@ def kept_vertices(line: str, tolerance: float | str = TOLERANCE) -> Column:
     return simplify(f"{line}.lon", f"{line}.lat", F.expr(real(tolerance)))
 
 
+def split_long_tracks(points: DataFrame, track: str, tolerance: float, points_per_task: int) -> DataFrame:
+    """Cut tracks at the vertices that the method keeps first, until the pieces have `points_per_task` or fewer.
+
+    The rows have a `track` column and distinct values of `fix`, a struct with lon and lat that sorts along the track.
+    Adds `piece`: the fix at which the piece starts, or null for the first. A cut belongs to both of its pieces.
+    """
+    fix_type, key = dict(points.dtypes)["fix"], [track, "span"]
+    points, finished = points.selectExpr(track, "fix", f"struct(CAST(NULL AS {fix_type}) AS piece) AS span"), []
+
+    def farthest(candidates: DataFrame, *share: str) -> DataFrame:
+        lines = candidates.groupBy(*key, "head", "tail", *share).agg(
+            F.expr("concat(array(head), sort_array(collect_list(fix)), array(tail)) AS line")
+        )
+        found = F.array_compact(F.array(F.get("line", _farthest_vertex("line", tolerance))))
+        return lines.select(*key, "head", "tail", F.explode(found).alias("fix"))
+
+    for _ in range(MAX_SPLIT_LEVELS):
+        spans = points.groupBy(*key).agg(*exprs("count(*) AS size", "min(fix) AS head", "max(fix) AS tail"))
+        spans = materialize(spans.where(f"size > {max(points_per_task, 2)}"), "spans")
+        if spans.isEmpty():
+            break
+        finished.append(points.join(spans, key, "left_anti"))
+        share = f"pmod(xxhash64(fix), size div {points_per_task} + 1) AS share"
+        long = lookup(points, spans, key).selectExpr("*", share)
+        cuts = farthest(farthest(long, "share")).selectExpr(*key, "fix AS cut")
+        later = "struct(cut AS piece)"
+        points = (
+            lookup(long, cuts, key, "left")
+            .where("cut IS NOT NULL OR fix = head OR fix = tail")
+            .selectExpr("*", f"if(fix = cut, array(span, {later}), array(if(fix > cut, {later}, span))) AS spans")
+            .selectExpr(track, "fix", "explode(spans) AS span")
+            .transform(materialize, "pieces")
+        )
+    return reduce(DataFrame.unionByName, finished, points).select(track, "fix", "span.piece")
+
+
+def _farthest_vertex(line: str, tolerance: float) -> Column:
+    """The number of the inner vertex of `line` that stays first, or null if none stays."""
+    limit = Fraction(f"{tolerance:.15g}") * 10**6
+
+    @F.arrow_udf("int")
+    def find(lons: pa.Array, lats: pa.Array) -> pa.Array:
+        bounds = np.append(0, np.cumsum(lons.value_lengths().to_numpy()))
+        x, y = (np.rint(axis.flatten().to_numpy() * 1e6).astype(np.int64) for axis in (lons, lats))
+        vertex, beyond = _farthest(*_widened(x, y), bounds[:-1], bounds[1:] - 1, limit)
+        return pa.array(vertex - bounds[:-1], pa.int32(), mask=~beyond)
+
+    return find(f"{line}.lon", f"{line}.lat")
+
+
 def keep_mask(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, limit: Fraction) -> np.ndarray:
     """Which vertices stay, for lines laid end to end; line n is `bounds[n]:bounds[n + 1]`."""
-    if max(np.abs(x).max(initial=0), np.abs(y).max(initial=0)) >= _SAFE_MICRODEGREES:
-        x, y = x.astype(object), y.astype(object)
+    x, y = _widened(x, y)
     filled = np.diff(bounds) > 0
     first, last = bounds[:-1][filled], bounds[1:][filled] - 1
     keep = np.zeros(len(x), dtype=bool)
@@ -62,6 +120,11 @@ def keep_mask(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, limit: Fraction)
     return keep
 
 
+def _widened(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    is_safe = max(np.abs(x).max(initial=0), np.abs(y).max(initial=0)) < _SAFE_MICRODEGREES
+    return (x, y) if is_safe else (x.astype(object), y.astype(object))
+
+
 def _farthest(x, y, first, last, limit: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """For each span, its farthest inner vertex and whether that lies beyond the limit.
 

@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from roadlag.operators import runs
+from roadlag.operators.runs import simplify_run_traces
 from roadlag.operators.shapes import chunk_traces, simplify_lines
 from roadlag.operators.simplify import keep_mask
 from roadlag.schemas import LINE
 from tests.brute_force import places_of
-from tests.builders import frame, line
+from tests.builders import frame, line, report
 from tests.compare import rows_of
 
 
@@ -42,6 +44,17 @@ def test_batches_of_lines_keep_what_the_recursion_keeps(lines, stretch, limit):
     assert mask.tolist() == [n in numbers for points, numbers in zip(lines, kept) for n in range(len(points))]
 
 
+def test_a_long_run_is_shared_among_tasks_and_keeps_the_same_vertices(spark, monkeypatch):
+    walk = np.cumsum(np.random.default_rng(3).integers(-2, 3, (400, 2)), axis=0) / 1e4 + 1
+    tracks = {1: walk.tolist(), 2: [(1 + n / 1e4, 1) for n in range(300)], 3: walk[:40].tolist()}
+    rows = [report(run, n, *place) for run, places in tracks.items() for n, place in enumerate(places)]
+    reports, pieces, split = frame(spark, "bus_position", rows), [], runs.split_long_tracks
+    monkeypatch.setattr(runs, "split_long_tracks", lambda *args: pieces.append(split(*args)) or pieces[0])
+    assert rows_of(simplify_run_traces(reports, points_per_task=150)) == rows_of(simplify_run_traces(reports))
+    sizes = [size for (size,) in rows_of(pieces[0].groupBy("run_id", "piece").count(), "count")]
+    assert len(sizes) > 3 and (min(sizes), max(sizes) <= 150) == (2, True)
+
+
 def test_a_vertex_must_lie_beyond_fifteen_nominal_metres(spark):
     lines = [(n, line((0, 0), (0.005, n / 1e6), (0.01, 0))) for n in (219, 220)] + [(1, line((3, 4)))]
     simplified = simplify_lines(frame(spark, f"n int, the_geom {LINE}", lines))
