@@ -8,12 +8,12 @@ micrometres, so that ties and "at or beyond" are decided exactly.
 from pyspark.sql import DataFrame
 
 from roadlag.functions import evaluated_once, exprs, not_null, real
-from roadlag.functions.clock import floor_time, whole_seconds_between
+from roadlag.functions.clock import floor_time, peak_of, whole_seconds_between
 from roadlag.functions.geodesy import MOST_METRES_PER_DEGREE
 from roadlag.functions.geometry import NOMINAL_METRE, microdegrees
 from roadlag.operators import spatial
 from roadlag.operators.edges import distinct_edges, laid_end_to_end
-from roadlag.operators.skew import lookup
+from roadlag.operators.skew import lookup, spread
 from roadlag.schemas import EDGE_KEY
 
 KERB_RADIUS = 15 * NOMINAL_METRE
@@ -103,5 +103,48 @@ def stop_arrivals(matches: DataFrame, reports: DataFrame, segments: DataFrame, s
     )
 
 
+def journey_times(arrivals: DataFrame) -> DataFrame:
+    """Per from_stop_id, to_stop_id and peak of boarding: journeys, routes, days, and mean, median and 95% seconds.
+
+    A journey is two `stop_arrivals` of one run, the second farther along and later. A run arrives once at each stop,
+    so the stops of a shape bound its journeys. The exact percentiles are read off counts per whole second, which are
+    summed before they meet, so a busy pair of stops is not sorted journey by journey.
+    """
+    pair = ["from_stop_id", "to_stop_id", "peak"]
+    call = f"struct(stop_km, arrived_at, stop_id, route_id, coalesce({peak_of('arrived_at')}, 'off') AS peak)"
+    of_pair = f"PARTITION BY {', '.join(pair)}"
+    return (
+        spread(arrivals, "run_id")
+        .groupBy("run_id")
+        .agg(*exprs(f"collect_list({call}) AS calls"))
+        .selectExpr("calls", "explode(calls) AS boarding")
+        .selectExpr("boarding", "inline(calls)")
+        .where("stop_km > boarding.stop_km AND arrived_at > boarding.arrived_at")
+        .groupBy(
+            *exprs(
+                "boarding.stop_id AS from_stop_id",
+                "stop_id AS to_stop_id",
+                "boarding.peak AS peak",
+                "boarding.route_id AS route_id",
+                "date(boarding.arrived_at) AS day",
+                f"{whole_seconds_between('boarding.arrived_at', 'arrived_at')} AS seconds",
+            )
+        )
+        .count()
+        .selectExpr("*", f"sum(count) OVER ({of_pair} ORDER BY seconds) AS so_far", f"sum(count) OVER ({of_pair}) AS n")
+        .groupBy(*pair)
+        .agg(
+            *exprs(
+                "sum(count) AS n_journeys",
+                "bigint(size(collect_set(route_id))) AS n_routes",
+                "bigint(size(collect_set(day))) AS n_days",
+                "sum(seconds * count) / sum(count) AS avg_seconds",
+                "min(seconds) FILTER (WHERE 100 * so_far >= 50 * n) AS median_seconds",
+                "min(seconds) FILTER (WHERE 100 * so_far >= 95 * n) AS p95_seconds",
+            )
+        )
+    )
+
+
 def _with_microdegrees(points: DataFrame) -> DataFrame:
     return points.selectExpr("*", f"{microdegrees('lon')} AS x", f"{microdegrees('lat')} AS y")
