@@ -75,17 +75,20 @@ _ALL_QUOTES_CLOSED = r'^(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")
 def read_bundle_files(spark: SparkSession, folder: str, lines: int = RECORDS_PER_CHUNK) -> DataFrame:
     """The files `<folder>/<bundle_id>/<table>.txt`, of any size, as rows of bundle_id, file_name and body.
 
-    A file gives a row for about every so many `lines`, which holds its header and whole records.
+    A file gives a row for about every so many `lines`, which holds its header and whole records. A file with
+    a quoted field that never closes gives only a null body, which rejects it.
     """
     pattern = f"{folder}/*/*.txt"
     passages = read_passages(spark, pattern, lines).withColumnRenamed("folder_name", "bundle_id")
-    pieces = _whole_records(passages).selectExpr("*", f"regexp_substr(text, r'{_RECORD}') AS first_record")
+    pieces, unclosed = _whole_records(passages)
+    pieces = pieces.selectExpr("*", f"regexp_substr(text, r'{_RECORD}') AS first_record")
     header = "min(struct(piece, first_record)) FILTER (WHERE first_record IS NOT NULL) AS header"
     bodies = lookup(pieces, pieces.groupBy(*FILE_KEY).agg(*exprs(header)), FILE_KEY).selectExpr(
         *FILE_KEY, r"if(piece > header.piece, header.first_record || '\n' || text, text) AS body", "piece", "header"
     )
     empty = empty_files(spark, pattern).selectExpr("folder_name AS bundle_id", "file_name", "'' AS body")
-    return bodies.where("header IS NULL OR piece >= header.piece").select(*empty.columns).union(empty)
+    bodies = bodies.where("header IS NULL OR piece >= header.piece").select(*empty.columns)
+    return bodies.union(empty).unionByName(unclosed, allowMissingColumns=True)
 
 
 def file_chunks(files: DataFrame, size: int = RECORDS_PER_CHUNK) -> DataFrame:
@@ -99,6 +102,7 @@ def file_chunks(files: DataFrame, size: int = RECORDS_PER_CHUNK) -> DataFrame:
     slices = f"transform(sequence(2, greatest(size(all_records), 2), {size}), n -> slice(all_records, n, {size}))"
     header_fault = """CASE
         WHEN declared IS NULL THEN 'unknown file'
+        WHEN all_records IS NULL THEN 'unclosed quote'
         WHEN header IS NULL THEN 'no header'
         WHEN exists(kinds, kind -> kind IS NULL) THEN 'unknown column ' || array_except(header, map_keys(declared))[0]
         WHEN size(array_distinct(header)) < size(header) THEN 'repeated column'
@@ -167,11 +171,12 @@ def schedule_table(files: DataFrame, table: str) -> DataFrame:
     return typed_rows(chunks, file_report(chunks), table)
 
 
-def _whole_records(passages: DataFrame) -> DataFrame:
+def _whole_records(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Move the borders between a file's passages to the ends of records, giving numbered pieces of text.
 
     Whether a passage starts inside a quoted field depends on all before it. So each works out how it would
-    end from either start, and only these few flags are chained along the file.
+    end from either start, and only these few flags are chained along the file. They also tell which files
+    end inside a field. These are returned apart, and their text is never put together.
     """
     continued = """'"' || text"""
     passages = passages.selectExpr(
@@ -187,17 +192,24 @@ def _whole_records(passages: DataFrame) -> DataFrame:
     states = (
         passages.selectExpr("* EXCEPT (text)", f"sum(flips) OVER ({along}) - flips AS flipped")
         .selectExpr("*", f"(flipped - coalesce({forgotten}, 0)) % 2 = 1 AS in_quotes")
-        .selectExpr(*FILE_KEY, "place", "in_quotes", f"count_if(ends_record OR NOT in_quotes) OVER ({along}) AS piece")
+        .selectExpr(
+            *FILE_KEY,
+            "place",
+            "in_quotes",
+            f"count_if(ends_record OR NOT in_quotes) OVER ({along}) AS piece",
+            f"first(flips != int(in_quotes AND NOT forgets)) OVER ({along} DESC) AS is_unclosed",
+        )
     )
     parts = """if(in_quotes AND ends_record,
         map(piece - 1, left(text, tail), piece, substr(text, tail + 1)),
         map(piece, text))"""
-    return (
-        passages.join(states, [*FILE_KEY, "place"])
+    pieces = (
+        passages.join(states.where("NOT is_unclosed"), [*FILE_KEY, "place"])
         .selectExpr(*FILE_KEY, "place", f"explode({parts}) AS (piece, text)")
         .groupBy(*FILE_KEY, "piece")
         .agg(*exprs("array_join(sort_array(collect_list(struct(place, text))).text, '') AS text"))
     )
+    return pieces, states.where("is_unclosed").select(*FILE_KEY).distinct()
 
 
 def _fields(record: str) -> str:
