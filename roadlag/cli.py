@@ -9,8 +9,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions.clock import TimeWindow
-from roadlag.operators import map_matching, models, roads, shapes, simplify
-from roadlag.plans import exports, feed, learning, loading, matching, network, reports, upkeep
+from roadlag.operators import map_matching, models, roads, shapes, simplify, tiles
+from roadlag.plans import exports, feed, indexing, learning, loading, matching, network, publishing, reports, upkeep
 from roadlag.queries.catalogue import QUERIES
 from roadlag.session import build_session
 from roadlag.sources.responses import read_response_files
@@ -96,6 +96,7 @@ _ANY_RESPONSES = _raw_files("match_responses", read_response_files, needed=False
 _DAY = _option("--day", type=date.fromisoformat, required=True)
 _ROUTE = _option("--route", help="only this route_id")
 _WAY = _option("--way", type=int, help="only this way_id")
+_LAYER = _option("layer", choices=list(tiles.LAYERS))
 _RADIUS = _number("--radius", roads.SEARCH_METRES, "metres within which a report finds its edge")
 _LINE_DISTANCES = (
     _number("--stop-distance", shapes.STOP_METRES, "metres around a stop within which shape points are dropped"),
@@ -105,12 +106,21 @@ _LINE_DISTANCES = (
 JOBS: dict[str, tuple[Callable, *tuple[Parameter, ...]]] = {
     "load-schedule": (loading.load_schedule_bundles, _BUNDLES),
     "activate-schedule": (loading.activate_schedule_bundle, _option("bundle_id")),
+    "enforce-keys": (loading.enforce_schedule_keys, _option("--bundle", help="only this bundle_id")),
     "expand-timetable": (reports.expand_timetable,),
     "load-roads": (loading.load_road_extracts, _EXTRACTS),
     "merge-roads": (loading.merge_road_extracts, _EXTRACTS),
     "update-roads": (upkeep.apply_road_update, _EXTRACTS),
     "load-responses": (loading.load_match_responses, _RESPONSES),
     "refresh-edges": (loading.refresh_matched_edges, _RESPONSES),
+    "build-index": (indexing.build_spatial_index,),
+    "in-box": (indexing.look_up_box, _LAYER, _option("box", type=float, nargs=4, help="west, south, east, north")),
+    "near": (
+        indexing.look_up_radius,
+        _LAYER,
+        _option("centre", type=float, nargs=2, help="lon, lat"),
+        _number("--radius", roads.SEARCH_METRES, "metres"),
+    ),
     "prepare-lines": (network.prepare_shape_lines, *_LINE_DISTANCES),
     "request-matches": (network.request_shape_matches, _window, _option("--quota", type=int)),
     "match-shapes": (network.match_shapes_to_roads,),
@@ -131,11 +141,19 @@ JOBS: dict[str, tuple[Callable, *tuple[Parameter, ...]]] = {
     "detour-hotspots": (reports.publish_detour_hotspots, _window),
     "headways": (reports.publish_daily_headways, _DAY),
     "stop-arrivals": (reports.publish_stop_arrivals,),
+    "journey-times": (reports.publish_journey_times,),
     "way-hotspots": (reports.publish_way_hotspots, _window),
     "edge-hotspots": (reports.publish_edge_hotspots,),
     "trip-way-delay": (reports.publish_trip_way_delay,),
     "match-segments": (reports.publish_match_segments,),
     "daily-report": (reports.daily_delay_report, _ANY_RESPONSES, _DAY, _window),
+    "publish-tables": (
+        publishing.publish_result_tables,
+        _option("database"),
+        _option("folder", help="where the tables' files and the catalog script go"),
+        _window,
+        _option("--days", type=date.fromisoformat, nargs="+", help="replace only these days"),
+    ),
     "export-positions": (
         exports.export_position_slice,
         _window,
@@ -164,6 +182,8 @@ JOBS: dict[str, tuple[Callable, *tuple[Parameter, ...]]] = {
     "stream-polls": (ingest.stream_poll_stats, _feed),
     "stream-reports": (live_reports.stream_new_reports, _feed),
     "stream-latest": (live_reports.stream_latest_positions, _feed),
+    "stream-timeline": (live_reports.stream_fleet_timeline, _feed),
+    "fleet": (live_reports.fleet_as_of, _option("--at", type=datetime.fromisoformat, help="local time (default now)")),
     "stream-snap": (live_reports.stream_snap_positions, _feed),
     "stream-edge-delays": (summaries.stream_edge_delays, _feed),
     "stream-route-windows": (summaries.stream_route_delay_windows, _feed),
@@ -173,6 +193,7 @@ JOBS: dict[str, tuple[Callable, *tuple[Parameter, ...]]] = {
         _option("name", choices=sorted(QUERIES), metavar="NAME", help="one of the questions below"),
         _option("--day", type=date.fromisoformat, help="for the questions about one service day"),
     ),
+    "repack-history": (upkeep.repack_history, _window),
     "paths": (_print_paths, _option("table"), _option("--unused", action="store_true", help="list old files instead")),
 }
 
@@ -200,7 +221,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("roadlag").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(options.master), options.warehouse, options.source)
-    warehouse.remember_source()
     result = options.job(warehouse, *(read(warehouse, options) for read in options.readers))
     if result is not None and options.show:
         result.show(options.show)

@@ -28,6 +28,11 @@ class TimeWindow:
         first = self.start.date()
         return [first + timedelta(days=n) for n in range((self.end.date() - first).days + 1)]
 
+    def hours(self) -> list[str]:
+        """The clock hours that the window touches, such as `2017-12-13T17`."""
+        hours = (f"{day}T{hour:02d}" for day in self.days() for hour in range(24))
+        return [hour for hour in hours if self.start.isoformat()[:13] <= hour <= self.end.isoformat()[:13]]
+
     def contains(self, moment: str = "datetime") -> str:
         """The predicate that `moment` lies in the window."""
         return f"({moment} >= TIMESTAMP_NTZ '{self.start}' AND {moment} <= TIMESTAMP_NTZ '{self.end}')"

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from roadlag.functions import exprs
 from roadlag.functions.clock import floor_time
-from roadlag.schemas import EDGE_KEY, RUN_KEY
+from roadlag.operators.runs import NEWEST_FIRST
+from roadlag.schemas import EDGE_KEY, REPORT, RUN_KEY
 
 WINDOW_SECONDS = 300
 SESSION_GAP_SECONDS = 120
@@ -92,11 +93,40 @@ def net_tally(tallies: DataFrame) -> DataFrame:
 
 
 def edge_figures(tally: DataFrame) -> DataFrame:
-    """The number, mean and maximum of the tallied changes on each edge."""
+    """The number, mean and maximum of the tallied changes on each edge, and that edge's tally."""
     return tally.groupBy(*EDGE_KEY).agg(
         *exprs(
             "sum(n_runs) AS n_runs",
             "sum(deviation_change * n_runs) / sum(n_runs) AS avg_deviation_change",
             "max(deviation_change) AS max_deviation_change",
+            "collect_list(struct(deviation_change, n_runs)) AS tally",
+        )
+    )
+
+
+def advance_timeline(current: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each trip's `current` period, followed by those that the `reports` open: version, valid_from and valid_to.
+
+    A report opens a period at its poll_ts if it is newer than all that were polled before or with it. One from a
+    snapshot that lands late takes effect no earlier than the current period, so closed periods never change.
+    """
+    trip, report = "scheduled_trip_id", f"struct({', '.join(REPORT)}) AS report"
+    claim = f"struct({', '.join(f'{field} AS by_{n}' for n, field in enumerate(NEWEST_FIRST))}) AS claim"
+    polled = reports.join(current.select(trip, "valid_from"), trip, "left").selectExpr(
+        trip, "greatest(poll_ts, valid_from) AS valid_from", "int(NULL) AS version", "poll_ts", claim, report
+    )
+    along, winner = f"PARTITION BY {trip} ORDER BY valid_from", "min_by(report, struct(claim, poll_ts)) AS report"
+    return (
+        current.selectExpr(trip, "valid_from", "version", claim, report)
+        .unionByName(polled, allowMissingColumns=True)
+        .groupBy(trip, "valid_from")
+        .agg(*exprs("min(claim) AS claim", winner, "max(version) AS version"))
+        .selectExpr("*", f"min(claim) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS to_beat")
+        .where("to_beat IS NULL OR claim < to_beat")
+        .selectExpr(
+            "report.*",
+            f"coalesce(max(version) OVER ({along}), 1) + row_number() OVER ({along}) - 1 AS version",
+            "valid_from",
+            f"lead(valid_from) OVER ({along}) AS valid_to",
         )
     )

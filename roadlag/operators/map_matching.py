@@ -1,7 +1,7 @@
 """Matching traces, whether planned shapes or reported tracks, to the road map.
 
-Spark cuts the traces into overlapping pieces, finds every point's candidate segments and every
-piece's corridor of roads by grid joins, and afterwards merges the chosen segments into edges. Only
+Spark reads only the traces' tiles of the road index. It cuts the traces into overlapping pieces, finds every point's
+candidate segments and every piece's corridor of roads by grid joins, and merges the chosen segments into edges. Only
 the choice of the path within one piece runs in Python (see `path_choice`). Pieces are spliced only
 where both chose the same road; a trace whose pieces disagree is matched again in longer ones.
 """
@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadlag.functions import exprs, real
-from roadlag.functions.geodesy import heading, metres_per_degree, with_geodesic_metres
+from roadlag.functions.geodesy import MOST_METRES_PER_DEGREE, heading, metres_per_degree, with_geodesic_metres
 from roadlag.functions.geometry import has_fix, segment_fraction
-from roadlag.operators import spatial
+from roadlag.operators import spatial, tiles
 from roadlag.operators.activity import trip_assignments
 from roadlag.operators.edges import distinct_edges
 from roadlag.operators.path_choice import Candidate, Link, Move, choose_path
-from roadlag.operators.roads import SEARCH_RADIUS, distinct_roads
-from roadlag.operators.routing import exits_of, junctions, road_links
+from roadlag.operators.roads import SEARCH_RADIUS
+from roadlag.operators.routing import exits_of, junctions, segment_links
 from roadlag.operators.skew import cogroup, lookup, spread
 from roadlag.schemas import ddl
 from roadlag.storage.paths import materialize
@@ -55,15 +55,20 @@ SHAPE_SETTINGS = MatchSettings(longest_path=(1.1, 400.0))
 TRACK_SETTINGS = MatchSettings(noise=8.0, corridor_margin=100.0)
 
 
-def match_traces(points: DataFrame, roads: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
-    """Match points (the `trace` columns, seq from 0, lon, lat) to the roads.
+def match_traces(points: DataFrame, index: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
+    """Match points (the `trace` columns, seq from 0, lon, lat) to the roads of an index of `tiles.road_items`.
 
     Returns the moves of every trace with their edge_seq_num, for `path_edges` and `placed_points`.
     An edge ends where the path leaves its line, turns back, or meets another way. Points with no road
-    near them are set aside, and the path joins the others however far apart they are.
+    near them are set aside, and the path joins the others however far apart they are. The moves that
+    would make a path too long have no edge_seq_num; see `surplus_moves`.
     """
-    links = road_links(roads).selectExpr("*", f"{_flat_metres(spatial.SEGMENT_START, spatial.SEGMENT_END)} AS metres")
-    waiting, rounds = materialize(_near_roads(points, links, trace, settings), "candidates"), []
+    on_globe = tiles.as_legs(points.where("abs(lat) <= 90"))
+    near_points = _links_around(index, on_globe, 1.01 * settings.search_radius)
+    waiting, rounds = materialize(_near_roads(points, near_points, trace, settings), "candidates"), []
+    # A corridor is made of whole cells.
+    reach = settings.search_radius + settings.corridor_margin + 1.1 * _CELL_DEGREES * MOST_METRES_PER_DEGREE
+    links = _links_around(index, _legs(waiting), reach)
     while True:
         moves = materialize(_match_pieces(waiting, links, trace, settings), "moves")
         owned = moves.where(f"step div {settings.piece_points} = piece")
@@ -74,15 +79,16 @@ def match_traces(points: DataFrame, roads: DataFrame, trace: Sequence[str], sett
         rounds.append(owned.join(torn, list(trace), "left_anti"))
         waiting = waiting.join(torn, list(trace), "left_semi")
         settings = replace(settings, piece_points=4 * settings.piece_points, overlap_points=settings.piece_points)
-    moves = _with_edge_numbers(reduce(DataFrame.unionByName, rounds).drop("step"), roads, trace)
+    moves = _with_edge_numbers(reduce(DataFrame.unionByName, rounds).drop("step"), index, trace)
     return _within_length(moves, points, trace, *settings.longest_path) if settings.longest_path else moves
 
 
 def path_edges(moves: DataFrame, trace: Sequence[str]) -> DataFrame:
     """One row per edge of each path: its way range, length in km, first point (seq) and line."""
-    driven = with_geodesic_metres(moves.where("along IS NULL"), spatial.SEGMENT_START, spatial.SEGMENT_END, "exact")
+    driven = moves.where("along IS NULL AND edge_seq_num IS NOT NULL")
     return (
-        driven.groupBy(*trace, "edge_seq_num", "way_id", "line_num")
+        with_geodesic_metres(driven, spatial.SEGMENT_START, spatial.SEGMENT_END, "exact")
+        .groupBy(*trace, "edge_seq_num", "way_id", "line_num")
         .agg(
             *exprs(
                 "sort_array(collect_list(struct(piece, move, start, end))) AS steps",
@@ -104,16 +110,21 @@ def path_edges(moves: DataFrame, trace: Sequence[str]) -> DataFrame:
     )
 
 
-def shape_edges(moves: DataFrame, roads: DataFrame) -> DataFrame:
+def surplus_moves(moves: DataFrame, trace: Sequence[str]) -> DataFrame:
+    """The road segments, with their metres, that were left out of each path to keep its length within bounds."""
+    return moves.where("along IS NULL AND edge_seq_num IS NULL").select(*trace, *_SEGMENT_KEY, "metres")
+
+
+def shape_edges(moves: DataFrame) -> DataFrame:
     """The `path_edges` of shapes, with names, road class, headings and vertex numbers in the matched line."""
-    paths = path_edges(moves, ["shape_id"])
+    paths = path_edges(moves, ["shape_id", "name", "type"])
     along = "OVER (PARTITION BY shape_id ORDER BY edge_seq_num)"
 
     def vertex(number: int) -> tuple[str, str]:
         return f"element_at(the_geom, {number}).lon", f"element_at(the_geom, {number}).lat"
 
     return (
-        lookup(paths, distinct_roads(roads).selectExpr("way_id", "name AS names", "type AS road_class"), ["way_id"])
+        paths.withColumnsRenamed({"name": "names", "type": "road_class"})
         .selectExpr("*", f"lag(element_at(the_geom, -1)) {along} <=> the_geom[0] AS is_joined")
         .selectExpr("*", f"sum(size(the_geom) - int(is_joined)) {along} - 1 AS end_shape_index")
         .selectExpr(
@@ -144,7 +155,7 @@ def placed_points(points: DataFrame, moves: DataFrame, trace: Sequence[str]) ->
             f"sum({driven}) OVER ({on_edge} ORDER BY piece, move) AS passed",
             f"sum({driven}) OVER ({on_edge}) AS whole",
         )
-        .where("along IS NOT NULL")
+        .where("along IS NOT NULL AND edge_seq_num IS NOT NULL")
         .selectExpr(
             *trace,
             "seq",
@@ -174,7 +185,8 @@ def stray_tracks(
     """The points of the tracks that stored edges cannot explain, keyed by `TRACK_KEY`, with their datetime.
 
     The reason is 'no_shape' for the whole track of a run whose trip has no matched shape, and 'detour'
-    for `min_reports` or more fixes in a row that find no edge, with the fixes just before and after.
+    for fixes in a row that find no edge, with the fixes just before and after. A track is_noise if it is a
+    detour of fewer than `min_reports` fixes or a run of only one.
     """
     edges = distinct_edges(edges)
     shapes = lookup(trip_assignments(trips), edges.select("shape_id").distinct(), ["shape_id"]).drop("route_id")
@@ -200,8 +212,20 @@ def stray_tracks(
             f"min(datetime) OVER ({spell} ORDER BY datetime) AS started_at",
             f"row_number() OVER ({spell} ORDER BY datetime) - 1 AS seq",
         )
-        .where(f"n_stray >= if(reason = 'detour', {min_reports}, 2)")
-        .selectExpr(*TRACK_KEY, "seq", "datetime", "lon", "lat")
+        .where("n_stray > 0")
+        .selectExpr("*", f"n_stray < if(reason = 'detour', {min_reports}, 2) AS is_noise")
+        .select(*TRACK_KEY, "seq", "datetime", "lon", "lat", "is_stray", "is_noise")
+    )
+
+
+def _links_around(index: DataFrame, legs: DataFrame, metres: float) -> DataFrame:
+    links = segment_links(tiles.items_around(index, legs, metres))
+    return links.selectExpr("*", f"{_flat_metres(spatial.SEGMENT_START, spatial.SEGMENT_END)} AS metres")
+
+
+def _legs(points: DataFrame, *carry: str) -> DataFrame:
+    return points.selectExpr(
+        *carry, "previous.lon AS from_lon", "previous.lat AS from_lat", "lon AS to_lon", "lat AS to_lat"
     )
 
 
@@ -264,11 +288,8 @@ def _torn_traces(moves: DataFrame, trace: Sequence[str], settings: MatchSettings
 
 def _corridors(pieces: DataFrame, links: DataFrame, piece: Sequence[str], settings: MatchSettings) -> DataFrame:
     """The road links that a piece's path may use: those around its legs."""
-    legs = pieces.selectExpr(
-        *piece, "previous.lon AS from_lon", "previous.lat AS from_lat", "lon AS to_lon", "lat AS to_lat"
-    )
     return (
-        spatial.cover_segments(legs, _CELL_DEGREES, settings.search_radius + settings.corridor_margin)
+        spatial.cover_segments(_legs(pieces, *piece), _CELL_DEGREES, settings.search_radius + settings.corridor_margin)
         .selectExpr(*piece, *spatial.CELL)
         .distinct()
         .join(spatial.cover_segments(links, _CELL_DEGREES, 1).hint("merge"), spatial.CELL)
@@ -304,7 +325,7 @@ def _match_piece(candidates: pa.Table, corridor: pa.Table) -> pa.Table:
     )
 
 
-def _with_edge_numbers(moves: DataFrame, roads: DataFrame, trace: Sequence[str]) -> DataFrame:
+def _with_edge_numbers(moves: DataFrame, index: DataFrame, trace: Sequence[str]) -> DataFrame:
     low = "struct(point_num AS number, struct(from_lon AS lon, from_lat AS lat) AS vertex)"
     high = "struct(point_num + 1 AS number, struct(to_lon AS lon, to_lat AS lat) AS vertex)"
     along = f"OVER (PARTITION BY {', '.join(trace)} ORDER BY piece, move)"
@@ -317,7 +338,7 @@ def _with_edge_numbers(moves: DataFrame, roads: DataFrame, trace: Sequence[str])
             f"if(is_forward, {high}, {low}) AS end",
             "if(is_forward, from_node, to_node) AS node",
         )
-        .transform(lookup, junctions(roads), ["node"], "left")
+        .transform(lookup, junctions(tiles.items_around(index, moves, 1)), ["node"], "left")
         .transform(spread, *trace)
         .selectExpr("*", f"along IS NULL AND (is_junction IS NOT NULL OR NOT {goes_on}) AS opens_edge")
         .selectExpr("*", f"count_if(opens_edge) {along} - 1 AS edge_seq_num")
@@ -327,7 +348,7 @@ def _with_edge_numbers(moves: DataFrame, roads: DataFrame, trace: Sequence[str])
 
 
 def _within_length(moves: DataFrame, points: DataFrame, trace: Sequence[str], factor: float, slack: float) -> DataFrame:
-    """Drop the edges with the most metres per point from each path that is too long, and renumber the rest.
+    """Unnumber the edges with the most metres per point in each path that is too long, and renumber the rest.
 
     Edges run from vertex to vertex, so a short trace on a long segment would otherwise claim all of it.
     """
@@ -343,9 +364,10 @@ def _within_length(moves: DataFrame, points: DataFrame, trace: Sequence[str], fa
         moves.join(allowances, list(trace))
         .selectExpr("*", f"sum({driven}) {of_edge} / (count(along) {of_edge} + 1) AS stretch")
         .selectExpr("*", f"sum({driven}) OVER ({of_trace} ORDER BY stretch, edge_seq_num) AS so_far")
-        .where(f"so_far * {real(_FLAT_MARGIN)} <= allowance")
+        .selectExpr("*", f"so_far * {real(_FLAT_MARGIN)} <= allowance AS fits")
+        .selectExpr("*", f"bigint(dense_rank() OVER ({of_trace} ORDER BY NOT fits, edge_seq_num)) - 1 AS number")
         .selectExpr(
-            "* EXCEPT (edge_seq_num, allowance, stretch, so_far)",
-            f"bigint(dense_rank() OVER ({of_trace} ORDER BY edge_seq_num)) - 1 AS edge_seq_num",
+            "* EXCEPT (edge_seq_num, allowance, stretch, so_far, fits, number)",
+            "if(fits, number, NULL) AS edge_seq_num",
         )
     )

@@ -26,11 +26,6 @@ def first_reports(parsed: DataFrame) -> DataFrame:
     return parsed.where("is_valid").groupBy(*REPORT_KEY).agg(F.expr(first)).selectExpr(*REPORT_KEY, "entry.*")
 
 
-def sightings(parsed: DataFrame) -> DataFrame:
-    """Only the columns that comparing snapshots needs."""
-    return parsed.selectExpr(*POLL_KEY, "entry_num", "is_usable", *SIGHTING_KEY)
-
-
 def new_entries(parsed: DataFrame, seed: DataFrame) -> DataFrame:
     """The entries that their feed's previous usable snapshot lacked; for its first, that `seed` lacks.
 
@@ -63,12 +58,6 @@ def poll_stats(parsed: DataFrame, seed: DataFrame) -> DataFrame:
     )
 
 
-def last_usable_snapshots(parsed: DataFrame) -> DataFrame:
-    """The rows of each feed's newest usable snapshot."""
-    newest = parsed.where("is_usable").groupBy("feed_id").agg(F.expr("max(poll_ts) AS poll_ts"))
-    return lookup(parsed, newest, POLL_KEY, "left_semi")
-
-
 def with_fault(parsed: DataFrame) -> DataFrame:
     """The entries and the unusable snapshots, with the first `reason` to distrust them and then their content."""
     reason = f"""CASE

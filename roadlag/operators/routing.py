@@ -14,7 +14,7 @@ from roadlag.functions.geodesy import with_geodesic_metres
 from roadlag.functions.geometry import microdegrees
 from roadlag.operators import spatial
 from roadlag.operators.edges import edge_endpoints
-from roadlag.operators.roads import road_lines, road_points
+from roadlag.operators.roads import road_lines
 from roadlag.operators.skew import cogroup, lookup
 
 MAX_BRIDGE_METRES = 2000.0
@@ -33,13 +33,19 @@ def node_at(lon: str, lat: str) -> str:
 
 def road_links(roads: DataFrame) -> DataFrame:
     """The road segments that lead somewhere, with their from_node and to_node. They run both ways."""
+    return segment_links(spatial.explode_segments(road_lines(roads), "line"))
+
+
+def segment_links(segments: DataFrame) -> DataFrame:
+    """As `road_links`, for roads that are already cut into segments."""
     nodes = f"{node_at(*spatial.SEGMENT_START)} AS from_node", f"{node_at(*spatial.SEGMENT_END)} AS to_node"
-    return spatial.explode_segments(road_lines(roads), "line").selectExpr("*", *nodes).where("from_node != to_node")
+    return segments.selectExpr("*", *nodes).where("from_node != to_node")
 
 
-def junctions(roads: DataFrame) -> DataFrame:
-    """The nodes that more than one way passes through."""
-    ways = road_points(roads).groupBy(F.expr(f"{node_at('lon', 'lat')} AS node"))
+def junctions(segments: DataFrame) -> DataFrame:
+    """The nodes at which segments of more than one way end."""
+    ends = f"stack(2, {node_at(*spatial.SEGMENT_START)}, {node_at(*spatial.SEGMENT_END)}) AS node"
+    ways = segments.selectExpr("way_id", ends).groupBy("node")
     return ways.agg(F.expr("min(way_id) < max(way_id) AS is_junction")).where("is_junction")
 
 

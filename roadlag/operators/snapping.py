@@ -17,11 +17,12 @@ from roadlag.operators.edges import distinct_edges, laid_end_to_end
 from roadlag.operators.roads import SEARCH_RADIUS
 from roadlag.operators.skew import lookup, spread
 from roadlag.schemas import EDGE_KEY
-from roadlag.session import concurrently
-from roadlag.storage.paths import materialize
 
 EDGE_ATTRIBUTES = ["way_id", "begin_heading", "end_heading", "weighted_grade", "speed", "road_class", "length"]
 
+# A shape with more runs than this is matched in several shares.
+RUNS_PER_SHARE = 2000
+
 _CELL_DEGREES = 2 * SEARCH_RADIUS
 _SO_FAR = "OVER (PARTITION BY run_id ORDER BY datetime RANGE UNBOUNDED PRECEDING)"
 
@@ -78,9 +79,14 @@ def snap_to_all_shapes(reports: DataFrame, edge_index: DataFrame) -> DataFrame:
 
 
 def match_reports(
-    reports: DataFrame, edges: DataFrame, ranges: DataFrame, lengths: DataFrame, radius: float | str = SEARCH_RADIUS
+    reports: DataFrame,
+    runs: DataFrame,
+    edges: DataFrame,
+    ranges: DataFrame,
+    lengths: DataFrame,
+    radius: float | str = SEARCH_RADIUS,
 ) -> DataFrame:
-    """Turn the reports of whole runs into match rows, with their edge's attributes and way range.
+    """Turn the reports of whole `runs` (run_id, shape_id, route_id) into match rows with their edge's details.
 
     Each report is snapped (interp 0). Where consecutive reports skip edges, each skipped edge gets a
     row with the earlier report's time and deviation (interp 1). trip_dist_pct is the length of the
@@ -89,35 +95,47 @@ def match_reports(
     Edges go by their place in the shape until the end: their own numbers may have holes, while the
     places between two reports are exactly the edges to fill. The kilometres of those places follow from
     where they start, so one pass along the run both fills and sums.
+
+    Once a report has its run, it is shuffled only once more, by shape and share, along with that shape's cells and
+    edges. Joins by cell and by place would each shuffle it again, whereas windows within that partitioning only sort.
     """
     measured = "count(length) OVER (PARTITION BY shape_id ORDER BY place) - int(length IS NOT NULL) AS n_measured"
     numbered = laid_end_to_end(edges_by_shape(edges)).selectExpr("*", measured)
-    details = numbered.selectExpr(*EDGE_KEY, "place", *EDGE_ATTRIBUTES).join(
-        ranges.selectExpr(*EDGE_KEY, "start_point_num", "end_point_num"), EDGE_KEY, "left"
+    carried, ends = ["place", "start_km", "n_measured", "length"], ["start_point_num", "end_point_num"]
+    details = numbered.join(ranges.select(*EDGE_KEY, *ends), EDGE_KEY, "left").selectExpr(
+        "shape_id", "place AS own_place", f"struct(edge_seq_num, {', '.join(EDGE_ATTRIBUTES + ends)}) AS detail"
     )
-    carried = ["place", "start_km", "n_measured", "length"]
-    # Once these are written, Spark knows their real sizes and can spare the reports a shuffle for each.
-    index, details, lengths = concurrently(
-        reports.sparkSession,
-        lambda: materialize(index_edges(numbered, radius, carried), "edge-index"),
-        lambda: materialize(details, "edges"),
-        lambda: materialize(lengths, "shape-lengths"),
+    shares = runs.groupBy("shape_id").agg(F.expr(f"count(*) div {RUNS_PER_SHARE} + 1 AS n_shares"))
+    network = (
+        index_edges(numbered, radius, carried)
+        .unionByName(details, allowMissingColumns=True)
+        .join(shares, "shape_id")
+        .selectExpr("* EXCEPT (n_shares)", "explode(sequence(0L, n_shares - 1)) AS share")
     )
-    following = "lead(struct(place, start_km, n_measured)) OVER (PARTITION BY run_id ORDER BY datetime) AS next"
+    dealt = lookup(runs, shares.join(lengths, "shape_id", "left"), ["shape_id"]).selectExpr(
+        "run_id", "shape_id", "route_id", "length_km", "pmod(xxhash64(run_id), n_shares) AS share"
+    )
+    fixes = spatial.with_cell(reports.select("run_id", "datetime", "deviation", *spatial.HERE), _CELL_DEGREES)
+
+    within = "PARTITION BY shape_id, share"
+    along = f"{within}, run_id ORDER BY datetime"
     driven = "if(next.n_measured > n_measured, next.start_km - start_km, length)"
     return (
-        snap_to_edges(reports, index.join(lengths, "shape_id", "left"))
-        .selectExpr("*", following)
-        .selectExpr("*", f"try_divide(sum({driven}) {_SO_FAR}, max(length_km) {_SO_FAR}) AS trip_dist_pct")
+        spread(fixes.join(dealt, "run_id").unionByName(network, allowMissingColumns=True), "shape_id", "share")
+        .withColumn("edges", F.expr(f"first(edges, true) OVER ({within}, {', '.join(spatial.CELL)})"))
+        .where("run_id IS NOT NULL OR own_place IS NOT NULL")
+        .transform(_with_nearest_edge)
+        .selectExpr("*", f"lead(struct(place, start_km, n_measured)) OVER ({along}) AS next")
+        .selectExpr("*", f"try_divide(sum({driven}) OVER ({along}), length_km) AS trip_dist_pct")
         .selectExpr("*", "explode_outer(sequence(place, greatest(place, next.place - 1))) AS passed")
+        .withColumn("detail", F.expr(f"first(detail, true) OVER ({within}, coalesce(own_place, passed))"))
+        .where("run_id IS NOT NULL")
         .selectExpr(
-            f"* EXCEPT (edge_seq_num, {', '.join(carried)}, length_km, next, passed, dist_meters)",
-            "passed AS place",
+            *"run_id datetime deviation route_id trip_dist_pct detail.*".split(),
+            "if(place IS NULL, NULL, shape_id) AS shape_id",
             "if(passed > place, NULL, dist_meters) AS dist_meters",
             "if(passed > place, 1, 0) AS interp",
         )
-        .transform(lookup, details, ["shape_id", "place"], "left")
-        .drop("place")
     )
 
 

@@ -9,6 +9,7 @@ from roadlag.operators import layers
 from roadlag.operators.punctuality import segment_punctuality
 from roadlag.operators.roads import bus_streets
 from roadlag.operators.shapes import shape_lines
+from roadlag.plans.matching import days_of_runs
 from roadlag.plans.network import current_ranges
 from roadlag.schemas import REPORT
 from roadlag.sources.responses import match_steps
@@ -79,8 +80,14 @@ def export_punctuality_layer(warehouse: Warehouse) -> DataFrame:
 def export_road_animation(
     warehouse: Warehouse, window: TimeWindow, way_id: int | None = None, street: str | None = None
 ) -> DataFrame:
-    """Write each bus's place every five seconds, on all roads or one, to `road_animation` and as point Features."""
-    frames = layers.animation_frames(*map(warehouse.read, ("bus_position_match", "bus_position", "roads")), window)
+    """Write each bus's place every five seconds, on all roads or one, to `road_animation` and as point Features.
+
+    Of the history, only the days of the runs that overlap the window are read.
+    """
+    days = days_of_runs(warehouse, window.start.date(), window.end.date())
+    hours = [hour for day in days for hour in TimeWindow.of_day(day).hours()]
+    matches, reports = warehouse.table("bus_position_match").read(days), warehouse.table("bus_position").read(hours)
+    frames = layers.animation_frames(matches, reports, warehouse.read("roads"), window)
     for column, wanted in (("way_id", way_id), ("name", street)):
         frames = frames if wanted is None else frames.where(frames[column] == wanted)
     stored = warehouse.table("road_animation").replace(frames)

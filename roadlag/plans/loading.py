@@ -1,20 +1,22 @@
 """Jobs that load raw files: schedule bundles, road extracts and saved matching responses."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlag.operators import integrity
 from roadlag.operators.edges import distinct_edges
 from roadlag.operators.roads import newest_ways, road_changes, with_newer_ways
 from roadlag.operators.shapes import redrawn_shapes
 from roadlag.operators.skew import lookup, without_keys
+from roadlag.plans.indexing import change_indexed
 from roadlag.schemas import ROADS
 from roadlag.session import cached, concurrently
 from roadlag.sources import schedule, shapefile
 from roadlag.sources.responses import answer_edges, answer_points, answer_vertices, edge_answers
 from roadlag.storage.paths import materialize
-from roadlag.storage.warehouse import Warehouse
+from roadlag.storage.warehouse import BY_BUNDLE, Warehouse, upsert
 
 _MATCHING_STATE = "matched_ways matched_shape matched_point map_matched_shapes match_responses loaded_responses".split()
 
@@ -22,22 +24,52 @@ _MATCHING_STATE = "matched_ways matched_shape matched_point map_matched_shapes m
 def load_schedule_bundles(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Replace the given bundles in the thirteen `schedule_<table>` tables, and report on every file.
 
-    The report, with the reason for each rejection, is kept in `schedule_files`. The large tables have a
-    folder per bundle, so a load leaves the other bundles' files there untouched.
+    The report, with the reason for each rejection, is kept in `schedule_files`. The large tables lie in
+    buckets by bundle, and a load leaves the other buckets untouched.
     """
     with cached(schedule.file_chunks(files)) as chunks:
         report = materialize(schedule.file_report(chunks), "schedule-report")
-        bundles = report.selectExpr("collect_set(bundle_id)").first()[0]
+        buckets = BY_BUNDLE.partitions_of(report)
 
         def refresh(table: str) -> None:
-            rows = schedule.typed_rows(chunks, report, table).hint("rebalance")
-            warehouse.table(f"schedule_{table}").merge(rows, ["bundle_id"], outdated=report, only=bundles)
+            rows = schedule.typed_rows(chunks, report, table)
+            upsert(warehouse.table(f"schedule_{table}"), rows, ["bundle_id"], report, buckets)
 
         concurrently(warehouse.spark, *(partial(refresh, table) for table in schedule.SCHEDULE_TABLES))
-    warehouse.table("schedule_files").merge(report, ["bundle_id"])
+    upsert(warehouse.table("schedule_files"), report, ["bundle_id"])
     return report
 
 
+def enforce_schedule_keys(warehouse: Warehouse, bundle_id: str | None = None) -> DataFrame:
+    """Split the keyed tables of all loaded bundles, or of one, into `consistent_<table>` and `schedule_quarantine`.
+
+    A broken record takes all that depends on it along. Returns how many records of each bundle and table got each
+    status of `integrity.judge_records`, or were a 'repeat'. A rerun replaces the bundles' rows.
+    """
+    chosen = F.lit(True) if bundle_id is None else F.col("bundle_id") == bundle_id
+    bundles = warehouse.read("schedule_files").where(chosen)
+    buckets = BY_BUNDLE.partitions_of(bundles)
+
+    def loaded(name: str) -> DataFrame:
+        return warehouse.table(f"schedule_{name}").read(buckets).where(chosen)
+
+    def judge(name: str) -> DataFrame:
+        return materialize(integrity.judge_records(name, loaded(name), parents), "judged")
+
+    judged, parents = {}, {}
+    for generation in (["agency", "calendar", "stops"], ["routes"], ["trips"], ["stop_times"]):
+        judged |= zip(generation, concurrently(warehouse.spark, *(partial(judge, name) for name in generation)))
+        parents = judged | {"calendar": integrity.with_dated_services(judged["calendar"], loaded("calendar_dates"))}
+
+    tables = {
+        f"consistent_{name}": rows.where("status = 'kept'").drop("n_copies", "status") for name, rows in judged.items()
+    }
+    tables["schedule_quarantine"] = reduce(DataFrame.union, (integrity.set_aside(*table) for table in judged.items()))
+    writes = (partial(upsert, warehouse.table(name), tables[name], ["bundle_id"], bundles, buckets) for name in tables)
+    concurrently(warehouse.spark, *writes)
+    return reduce(DataFrame.union, (integrity.status_counts(*table) for table in judged.items()))
+
+
 def activate_schedule_bundle(warehouse: Warehouse, bundle_id: str) -> DataFrame:
     """Make a loaded bundle's shapes, stops and trips the ones that matching uses, and return the trips.
 
@@ -49,7 +81,8 @@ def activate_schedule_bundle(warehouse: Warehouse, bundle_id: str) -> DataFrame:
     needed = f"status = 'loaded' AND file_name IN {tuple(f'{name}.txt' for name in tables)}"
     if warehouse.read("schedule_files").where(of_bundle).where(needed).count() < len(tables):
         raise ValueError(f"bundle {bundle_id} lacks a loaded file of shapes, stops or trips")
-    chosen = {name: warehouse.table(f"schedule_{name}").read([bundle_id]).where(of_bundle) for name in tables}
+    bucket = BY_BUNDLE.partitions_of(warehouse.read("schedule_files").where(of_bundle))
+    chosen = {name: warehouse.table(f"schedule_{name}").read(bucket).where(of_bundle) for name in tables}
     _forget_matching(warehouse, redrawn_shapes(warehouse.table("shapes").read_or_empty(), chosen["shapes"]))
     for name, rows in chosen.items():
         warehouse.table(name).replace(rows)
@@ -77,15 +110,21 @@ def merge_road_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     Returns the merged roads with their action and n_affected_shapes, the matched shapes that use a
     changed way and may need matching again. The changed ways are also kept in `road_changes`.
     """
-    roads = warehouse.table("roads")
-    stored = roads.read_or_empty()
+    stored = warehouse.table("roads").read_or_empty()
     newer = newest_ways(extract_records(warehouse, extracts))
     edges = warehouse.table("matched_ways").read_or_empty()
     changes = warehouse.table("road_changes").replace(road_changes(newer, stored, edges))
-    merged = roads.replace(with_newer_ways(stored, newer))
+    merged = store_newer_ways(warehouse, newer)
     return merged.join(changes, "way_id", "left").fillna({"action": "kept", "n_affected_shapes": 0})
 
 
+def store_newer_ways(warehouse: Warehouse, newer: DataFrame) -> DataFrame:
+    """Put these ways in place of their namesakes in `roads` and in its index, and return the roads."""
+    roads = warehouse.table("roads")
+    merged = with_newer_ways(roads.read_or_empty(), newer)
+    return change_indexed(warehouse, "road", newer, lambda: roads.replace(merged))
+
+
 def load_match_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Append the edges of the shapes that have a response but no edges yet to `matched_ways`, and return them.
 
@@ -98,7 +137,8 @@ def load_match_responses(warehouse: Warehouse, responses: DataFrame) -> DataFram
         _log_answers(warehouse, answers)
         if not answers.where("n_edges > 0").count():
             return stored.limit(0)
-        return table.append(_store_answers(warehouse, answers))
+        edges = _store_answers(warehouse, answers)
+        return change_indexed(warehouse, "edge", edges, lambda: table.append(edges))
 
 
 def refresh_matched_edges(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
@@ -111,7 +151,8 @@ def refresh_matched_edges(warehouse: Warehouse, responses: DataFrame) -> DataFra
     with cached(edge_answers(responses)) as answers:
         _log_answers(warehouse, answers)
         fresh = materialize(_store_answers(warehouse, answers), "edges")
-    merged = table.replace(without_keys(distinct_edges(stored), fresh, ["shape_id"]).unionByName(fresh))
+    edges = without_keys(distinct_edges(stored), fresh, ["shape_id"]).unionByName(fresh)
+    merged = change_indexed(warehouse, "edge", fresh, lambda: table.replace(edges))
     known = stored.selectExpr("shape_id", "'replaced' AS action").distinct()
     actions = fresh.select("shape_id").distinct().join(known, "shape_id", "left").fillna({"action": "added"})
     return lookup(merged, actions, ["shape_id"], "left").fillna({"action": "kept"})
@@ -128,7 +169,7 @@ def _forget_matching(warehouse: Warehouse, shapes: DataFrame) -> None:
 
 
 def _log_answers(warehouse: Warehouse, answers: DataFrame) -> None:
-    warehouse.table("loaded_responses").merge(answers.select("shape_id", "n_edges", "problem"), ["shape_id"])
+    upsert(warehouse.table("loaded_responses"), answers.select("shape_id", "n_edges", "problem"), ["shape_id"])
 
 
 def _store_answers(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
@@ -136,7 +177,7 @@ def _store_answers(warehouse: Warehouse, answers: DataFrame) -> DataFrame:
     useful = answers.where("n_edges > 0")
     concurrently(
         warehouse.spark,
-        lambda: warehouse.table("matched_shape").merge(answer_vertices(useful), ["shape_id"], outdated=useful),
-        lambda: warehouse.table("matched_point").merge(answer_points(useful), ["shape_id"], outdated=useful),
+        lambda: upsert(warehouse.table("matched_shape"), answer_vertices(useful), ["shape_id"], outdated=useful),
+        lambda: upsert(warehouse.table("matched_point"), answer_points(useful), ["shape_id"], outdated=useful),
     )
     return answer_edges(useful)

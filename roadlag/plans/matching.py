@@ -1,5 +1,9 @@
 """Jobs that place reports on roads and keep the table of matches right."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from roadlag.functions import real
@@ -8,18 +12,22 @@ from roadlag.operators import map_matching
 from roadlag.operators.activity import late_reports, pending_runs
 from roadlag.operators.edges import with_way_ranges
 from roadlag.operators.roads import SEARCH_METRES
+from roadlag.operators.runs import run_spans
 from roadlag.operators.shapes import shape_lengths
-from roadlag.operators.snapping import match_reports, reports_of_runs
+from roadlag.operators.snapping import match_reports
+from roadlag.plans.indexing import current_index
 from roadlag.plans.network import current_ranges, with_scale
+from roadlag.session import concurrently
 from roadlag.storage.paths import materialize
-from roadlag.storage.warehouse import Warehouse
+from roadlag.storage.warehouse import Warehouse, upsert
 
 
 def match_runs(warehouse: Warehouse, reports: DataFrame, runs: DataFrame, radius_metres: float) -> DataFrame:
     """The match rows of these runs, from no more of the network than their shapes."""
     shapes = runs.select("shape_id").distinct()
     return match_reports(
-        reports_of_runs(reports, runs),
+        reports,
+        runs,
         with_scale(warehouse, warehouse.read("matched_ways").join(shapes, "shape_id", "left_semi")),
         current_ranges(warehouse, shapes),
         shape_lengths(warehouse.table("shapes").read_or_empty().join(shapes, "shape_id", "left_semi")),
@@ -42,13 +50,37 @@ def match_positions(
     runs = materialize(pending_runs(reports, done, warehouse.read("trips"), route_id), "pending-runs")
     added = matches.append(match_runs(warehouse, reports, runs, radius_metres))
     if is_current:
-        matched_runs.append(runs.select("run_id"), warehouse.state_of("bus_position_match"))
-        matched_runs.compact()
+        matched_runs.append(run_spans(added), warehouse.state_of("bus_position_match"))
     else:
-        matched_runs.replace(matches.read().select("run_id").distinct(), warehouse.state_of("bus_position_match"))
+        matched_runs.replace(run_spans(matches.read()), warehouse.state_of("bus_position_match"))
     return added
 
 
+def days_of_runs(warehouse: Warehouse, first: date, last: date) -> list[date]:
+    """All days with matches of the runs whose span overlaps the days from `first` to `last`.
+
+    `matched_runs` is the index of those spans. It grows by a day's runs at a time, so the statistics of its files
+    let Spark skip the others. It is built from the matches only if a job has left it out of date.
+    """
+    spans, state = warehouse.table("matched_runs"), warehouse.state_of("bus_position_match")
+    if not spans.holds(state):
+        spans.replace(run_spans(warehouse.read("bus_position_match")).sortWithinPartitions("first_day"), state)
+    overlapping = spans.read().where(f"first_day <= DATE '{last}' AND last_day >= DATE '{first}'")
+    return sorted(overlapping.selectExpr("explode(days) AS day").selectExpr("collect_set(day)").first()[0])
+
+
+@contextmanager
+def keeping_spans(warehouse: Warehouse, rematched: DataFrame | None = None) -> Iterator[None]:
+    """Keep `matched_runs` current across a block that moves no match in time, but for the runs of `rematched`."""
+    spans = warehouse.table("matched_runs")
+    was_current = spans.holds(warehouse.state_of("bus_position_match"))
+    yield
+    if was_current and rematched:
+        upsert(spans, run_spans(rematched), ["run_id"], once=warehouse.state_of("bus_position_match"))
+    elif was_current:
+        spans.confirm(warehouse.state_of("bus_position_match"))
+
+
 def rematch_late_reports(warehouse: Warehouse, radius_metres: float = SEARCH_METRES) -> DataFrame:
     """Recompute and replace the runs that got reports after they were matched; return the late reports' rows.
 
@@ -62,14 +94,16 @@ def rematch_late_reports(warehouse: Warehouse, radius_metres: float = SEARCH_MET
     fresh = materialize(match_runs(warehouse, reports, runs, radius_metres), "matches")
     if not late.isEmpty():
         moments = stored.join(runs, "run_id", "left_semi").select("datetime").unionByName(fresh.select("datetime"))
-        matches.merge(fresh, ["run_id"], outdated=late, only=matches.layout.times_of(moments)[0])
+        with keeping_spans(warehouse, fresh):
+            upsert(matches, fresh, ["run_id"], outdated=late, only=matches.layout.partitions_of(moments))
     return fresh.join(late, ["run_id", "datetime"], "left_semi")
 
 
 def backfill_way_ranges(warehouse: Warehouse) -> DataFrame:
     """Rewrite `bus_position_match` with the current way range of every row's edge, and return it."""
     matches = warehouse.table("bus_position_match")
-    return matches.replace(with_way_ranges(matches.read(), current_ranges(warehouse)))
+    with keeping_spans(warehouse):
+        return matches.replace(with_way_ranges(matches.read(), current_ranges(warehouse)))
 
 
 def match_runs_to_roads(
@@ -78,13 +112,18 @@ def match_runs_to_roads(
     """Map-match detours, and runs without a matched shape, straight to the roads; replace `run_paths`.
 
     One row per edge of each track. entered_at is the time of the first report on or after the edge.
-    Fewer than `min_detour_reports` stray fixes in a row count as noise.
+    Fewer than `min_detour_reports` stray fixes in a row count as noise, as does a run of one fix. These fixes are
+    listed in `unmatched_strays`. Only the tracks' own tiles of `road_index` are read.
     """
     key = map_matching.TRACK_KEY
     reports, edges = warehouse.read("bus_position", window), warehouse.table("matched_ways").read_or_empty()
     tracks = map_matching.stray_tracks(reports, warehouse.read("trips"), edges, min_detour_reports)
-    points = materialize(tracks, "tracks")
-    moves = map_matching.match_traces(points, warehouse.read("roads"), key, map_matching.TRACK_SETTINGS)
+    tracks, index = concurrently(
+        warehouse.spark, lambda: materialize(tracks, "tracks"), lambda: current_index(warehouse, "road")
+    )
+    points, noise = tracks.where("NOT is_noise"), tracks.where("is_noise AND is_stray")
+    warehouse.table("unmatched_strays").replace(noise.select("run_id", "datetime", "lon", "lat", "reason"))
+    moves = map_matching.match_traces(points, index, key, map_matching.TRACK_SETTINGS)
     times = points.selectExpr(*key, "seq", "datetime AS entered_at")
     paths = map_matching.path_edges(moves, key).join(times, [*key, "seq"]).drop("seq")
     return warehouse.table("run_paths").replace(paths)

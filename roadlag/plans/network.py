@@ -11,10 +11,11 @@ from roadlag.operators.edges import edge_ranges, shape_readiness
 from roadlag.operators.roads import road_points, road_segments
 from roadlag.operators.simplify import TOLERANCE_METRES
 from roadlag.operators.skew import lookup, without_keys
+from roadlag.plans.indexing import current_index
 from roadlag.plans.loading import load_match_responses
 from roadlag.session import concurrently
 from roadlag.storage.paths import materialize
-from roadlag.storage.warehouse import JSON_LINES, Warehouse
+from roadlag.storage.warehouse import JSON_LINES, Warehouse, upsert
 
 _RANGE_INPUTS = ("matched_ways", "roads")
 
@@ -98,7 +99,8 @@ def match_shapes_to_roads(warehouse: Warehouse) -> DataFrame:
     """Map-match the shapes that have neither edges nor a saved response, and return their paths.
 
     Adds to `matched_ways`, `matched_shape` and `matched_point`. Finished shapes, also those that found
-    no road, go to `map_matched_shapes` and are skipped from then on.
+    no road, go to `map_matched_shapes` and are skipped from then on. Road segments that would have made a
+    path too long are listed in `surplus_segments`. Only the shapes' own tiles of `road_index` are read.
     """
     key = ["shape_id"]
     edges = warehouse.table("matched_ways")
@@ -109,20 +111,24 @@ def match_shapes_to_roads(warehouse: Warehouse) -> DataFrame:
     waiting = without_keys(warehouse.read("shapes"), done, key)
     lines = shapes.shape_lines(points_off_stops(warehouse, waiting))
     vertices = lines.where("size(the_geom) > 1").selectExpr(*key, "posexplode(the_geom) AS (seq, vertex)")
-    points = materialize(vertices.selectExpr(*key, "seq", "vertex.*"), "shape-points")
+    points, index = concurrently(
+        warehouse.spark,
+        lambda: materialize(vertices.selectExpr(*key, "seq", "vertex.*"), "shape-points"),
+        lambda: current_index(warehouse, "road"),
+    )
 
-    roads = warehouse.read("roads")
-    moves = map_matching.match_traces(points, roads, key, map_matching.SHAPE_SETTINGS)
+    moves = map_matching.match_traces(points, index, key, map_matching.SHAPE_SETTINGS)
     if points.isEmpty():
-        return map_matching.shape_edges(moves, roads).limit(0)
+        return map_matching.shape_edges(moves).limit(0)
     moves = materialize(moves, "moves")
     placed = map_matching.placed_points(points, moves, key).withColumnRenamed("seq", "shape_pt_sequence")
-    paths, _ = concurrently(
+    paths, *_ = concurrently(
         warehouse.spark,
-        lambda: materialize(map_matching.shape_edges(moves, roads), "paths"),
-        lambda: warehouse.table("matched_point").merge(placed, key, outdated=points),
+        lambda: materialize(map_matching.shape_edges(moves), "paths"),
+        lambda: upsert(warehouse.table("matched_point"), placed, key, points),
+        lambda: upsert(warehouse.table("surplus_segments"), map_matching.surplus_moves(moves, key), key, points),
     )
-    warehouse.table("matched_shape").merge(map_matching.matched_vertices(paths), key, outdated=points)
+    upsert(warehouse.table("matched_shape"), map_matching.matched_vertices(paths), key, points)
     edges.append(paths)
     finished.append(points.select(*key).distinct())
     return paths

@@ -12,11 +12,11 @@ from roadlag.operators.headways import with_headways
 from roadlag.operators.layers import line_features
 from roadlag.operators.roads import road_segments
 from roadlag.plans.loading import load_match_responses
-from roadlag.plans.matching import match_positions, match_runs_to_roads
+from roadlag.plans.matching import keeping_spans, match_positions, match_runs_to_roads
 from roadlag.plans.network import current_ranges, store_ranges
 from roadlag.schemas import RANGE_KEY
 from roadlag.storage.paths import materialize
-from roadlag.storage.warehouse import TEXT_LINES, Warehouse
+from roadlag.storage.warehouse import TEXT_LINES, Warehouse, upsert
 
 EVENING_RUSH = (time(17, 0), time(19, 0))
 
@@ -55,7 +55,8 @@ def publish_daily_headways(warehouse: Warehouse, day: date) -> DataFrame:
     """Store on each of a day's match rows the headway to the bus before, and return these rows."""
     matches = warehouse.read("bus_position_match", TimeWindow.of_day(day))
     rows = materialize(with_headways(matches, warehouse.read("matched_ways")), "headways")
-    warehouse.table("bus_position_match").merge(rows, ["run_id", "datetime"], only=[day])
+    with keeping_spans(warehouse):
+        upsert(warehouse.table("bus_position_match"), rows, ["run_id", "datetime"], only=[day])
     return rows
 
 
@@ -67,6 +68,11 @@ def publish_stop_arrivals(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("stop_arrivals").replace(rows)
 
 
+def publish_journey_times(warehouse: Warehouse) -> DataFrame:
+    """Replace `stop_arrivals`, and `journey_times` with the typical and bad-case riding time between any two stops."""
+    return warehouse.table("journey_times").replace(arrivals.journey_times(publish_stop_arrivals(warehouse)))
+
+
 def publish_detour_hotspots(warehouse: Warehouse, window: TimeWindow | None = None) -> DataFrame:
     """Match the stray tracks to the roads, and replace `detour_hotspots` with the roads that detours use most."""
     tables = map(warehouse.read, ("trips", "matched_ways", "roads"))

@@ -1,7 +1,7 @@
 """Jobs that carry a change through several stages: a scale for each region, and a newer road map."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -10,15 +10,15 @@ from roadlag.functions.clock import TimeWindow
 from roadlag.operators import shapes
 from roadlag.operators.activity import pending_runs
 from roadlag.operators.edges import edge_ranges, range_changes, with_way_ranges
-from roadlag.operators.roads import SEARCH_METRES, newest_ways, with_newer_ways
+from roadlag.operators.roads import SEARCH_METRES, newest_ways
 from roadlag.operators.simplify import TOLERANCE_METRES
 from roadlag.operators.skew import lookup
-from roadlag.plans.loading import extract_records
-from roadlag.plans.matching import match_positions, match_runs
+from roadlag.plans.loading import extract_records, store_newer_ways
+from roadlag.plans.matching import keeping_spans, match_positions, match_runs
 from roadlag.plans.network import current_ranges, label_edge_ranges, prepare_shape_lines, store_ranges
 from roadlag.session import concurrently
 from roadlag.storage.paths import materialize
-from roadlag.storage.warehouse import Warehouse
+from roadlag.storage.warehouse import Warehouse, upsert
 
 TRIAL_RADII = (25, 50, 100)
 
@@ -47,7 +47,8 @@ def calibrate_regions(
     )
 
     def trial(radius: int) -> DataFrame:
-        rows = match_runs(warehouse, reports, runs, radius).drop("shape_id").join(runs.drop("route_id"), "run_id")
+        rows = added if radius == radius_metres else match_runs(warehouse, reports, runs, radius)
+        rows = rows.drop("shape_id").join(runs.drop("route_id"), "run_id")
         outcome = rows.groupBy("shape_id").agg(
             *exprs(
                 "count_if(interp = 0) AS n_reports",
@@ -58,16 +59,15 @@ def calibrate_regions(
         )
         return scales.selectExpr("*", f"{radius:d} AS radius_meters").join(outcome, "shape_id", "left")
 
-    lines, _, *trials = concurrently(
+    lines, added = concurrently(
         warehouse.spark,
         lambda: prepare_shape_lines(warehouse, stop_metres, tolerance_metres),
         lambda: match_positions(warehouse, window, radius_metres=radius_metres),
-        *(partial(trial, radius) for radius in trial_radii),
     )
     sizes = lines.selectExpr("shape_id", "size(the_geom) AS n_points", "size(the_geom_simple) AS n_simple")
     counts = ["n_points", "n_simple", "n_reports", "n_snapped", "n_filled"]
     return (
-        reduce(DataFrame.unionByName, trials)
+        reduce(DataFrame.unionByName, map(trial, trial_radii))
         .join(sizes, "shape_id", "left")
         .fillna(0, counts)
         .select("shape_id", "radius_meters", *shapes.REGION, "mrad", *counts, "max_dist_meters")
@@ -81,17 +81,24 @@ def apply_road_update(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     rewritten. Every stage derives from the one before, so a rerun finishes a stopped update.
     """
     newer = materialize(newest_ways(extract_records(warehouse, extracts)), "newer-ways")
-    roads, before = warehouse.table("roads"), current_ranges(warehouse)
+    before = current_ranges(warehouse)
     affected = warehouse.read("matched_ways").join(newer, "way_id", "left_semi")
     relabelled = materialize(edge_ranges(affected, newer), "ranges")
-    roads.replace(with_newer_ways(roads.read_or_empty(), newer))
+    store_newer_ways(warehouse, newer)
     ranges = label_edge_ranges(warehouse, relabelled.unionByName(before.join(newer, "way_id", "left_anti")))
 
     matches, report = warehouse.table("bus_position_match"), ["run_id", "datetime"]
     stored, numbers = matches.read_or_empty(), "struct(start_point_num, end_point_num)"
     wrong = with_way_ranges(stored.selectExpr("*", f"{numbers} AS stored"), ranges).where(f"stored != {numbers}")
     wrong = materialize(wrong.select(*report).distinct(), "wrong-matches")
-    if days := matches.layout.times_of(wrong)[0]:
+    if days := matches.layout.partitions_of(wrong):
         corrected = with_way_ranges(matches.read(days).join(wrong, report, "left_semi"), ranges)
-        matches.merge(corrected, report, outdated=wrong, only=days)
+        with keeping_spans(warehouse):
+            upsert(matches, corrected, report, outdated=wrong, only=days)
     return range_changes(before, relabelled, stored)
+
+
+def repack_history(warehouse: Warehouse, window: TimeWindow) -> DataFrame:
+    """Rewrite the hours of `bus_position` that a window touches in few files, between sessions of ingestion."""
+    history, hours = warehouse.table("bus_position"), window.hours()
+    return history.replace(history.read(hours).where(history.layout.value().isin(hours)), only=hours)

@@ -1,5 +1,6 @@
 """Questions about where buses lose time, and models of it."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlag.functions.clock import TimeWindow
 from roadlag.functions.text import line_text
 from roadlag.operators import delay, hotspots
-from roadlag.plans import learning, reports
+from roadlag.plans import learning, publishing, reports
 from roadlag.plans.network import current_ranges
 from roadlag.queries import STUDY_DATE
+from roadlag.storage.paths import materialize
 from roadlag.storage.warehouse import Warehouse
 
 _WITH_LINE = ["* EXCEPT (the_geom)", f"{line_text('the_geom')} AS line"]
@@ -27,6 +29,16 @@ def daily_delay_report(spark: SparkSession, data_dir: str, day: date = STUDY_DAT
     return found.selectExpr(*_WITH_LINE)
 
 
+def publish_result_tables(spark: SparkSession, data_dir: str, day: date = STUDY_DATE) -> DataFrame:
+    """Publish edges, matches and delay results in a trial database, and sum up each table by day as read by name."""
+    warehouse, database = Warehouse.scratch(spark, data_dir), f"roadlag_trial_{uuid.uuid4().hex}"
+    folder = str(warehouse.folder / "results")
+    try:
+        return materialize(publishing.publish_result_tables(warehouse, database, folder, _evening(day)), "summary")
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+
 def edge_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of each shape where many runs lose time."""
     return reports.publish_edge_hotspots(Warehouse.scratch(spark, data_dir)).selectExpr(*_WITH_LINE)

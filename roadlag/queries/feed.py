@@ -64,6 +64,13 @@ def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_fleet_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each report was the current one of its scheduled trip."""
+    trip, *report = [*REPORT_KEY, "deviation", "lat", "lon", "route_short_name"]
+    timeline = _replayed(reports.stream_fleet_timeline, spark, data_dir)
+    return timeline.select(trip, "version", "valid_from", "valid_to", *report)
+
+
 def stream_snap_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report of the feed on the nearest stored edge of its route."""
     return _replayed(reports.stream_snap_positions, spark, data_dir).selectExpr(

@@ -19,6 +19,13 @@ def load_schedule_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_schedule_bundles(warehouse, warehouse.read("gtfs_files")).drop("reason")
 
 
+def enforce_schedule_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all schedules, enforce their keys and references, and count the records kept and set aside."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    loading.load_schedule_bundles(warehouse, warehouse.read("gtfs_files"))
+    return loading.enforce_schedule_keys(warehouse)
+
+
 def read_schedule_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops of all sound stop files, with their point."""
     columns = ["stop_id", "stop_code", "stop_name", "stop_desc", "stop_lat", "stop_lon", "zone_id"]

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions.clock import TimeWindow
 from roadlag.functions.text import line_text
-from roadlag.operators import activity, audits, components, edges, hotspots, roads, routing, shapes
-from roadlag.plans import network
+from roadlag.operators import activity, audits, components, edges, hotspots, roads, routing, shapes, unmapped
+from roadlag.plans import indexing, network
 from roadlag.queries import STUDY_DATE
 from roadlag.schemas import EDGE_KEY
 from roadlag.storage.warehouse import Warehouse
@@ -28,6 +28,17 @@ def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.road_components(Warehouse.scratch(spark, data_dir).read("roads"))
 
 
+def find_unmapped_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports far from every road, and the sites where those of several runs gather: perhaps a missing street."""
+    read = Warehouse.scratch(spark, data_dir).read
+    return unmapped.unmapped_sites(unmapped.stray_reports(read("bus_position"), read("roads")))
+
+
+def build_spatial_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index roads, edges, stops, shape points and reports, and list what lies in every map tile."""
+    return indexing.build_spatial_index(Warehouse.scratch(spark, data_dir))
+
+
 def shape_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned shape as one measured line."""
     lines = shapes.line_lengths(shapes.shape_lines(Warehouse.scratch(spark, data_dir).read("shapes")))

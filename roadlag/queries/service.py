@@ -35,6 +35,11 @@ def stop_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish_stop_arrivals(Warehouse.scratch(spark, data_dir))
 
 
+def journey_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical and the bad-case riding time from every stop to every later one, by rush period."""
+    return reports.publish_journey_times(Warehouse.scratch(spark, data_dir))
+
+
 def expand_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The departures, hours of service and vehicles that each schedule plans per route and day."""
     warehouse = Warehouse.scratch(spark, data_dir)

@@ -27,6 +27,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty frame with these columns and types, which the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.range(0).selectExpr(*nulls).where("false")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -7,7 +7,8 @@ from roadlag.functions.clock import floor_time
 from roadlag.functions.text import is_json, parse_as
 from roadlag.operators.skew import spread
 from roadlag.schemas import FEED_SNAPSHOTS, POLL_KEY, REPORT, REPORT_KEY, ddl
-from roadlag.sources.files import FILE_SCHEMA, empty_files, with_file_names
+from roadlag.sources.landing import LandingSource
+from roadlag.storage.paths import SharedPath, as_uri
 
 # The feed's key for each report column, in lower case.
 FEED_KEYS = {name: name.replace("_", "") for name in REPORT} | {
@@ -18,24 +19,34 @@ FEED_KEYS = {name: name.replace("_", "") for name in REPORT} | {
 _POLL_FILE = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\.json$"
 
 
-def read_snapshot_stream(spark: SparkSession, folder: str, file_format: str = "raw", **options: object) -> DataFrame:
-    """The snapshots that land in `folder`, as a stream of feed_id, poll_ts and body.
+def read_landing_stream(
+    spark: SparkSession, folder: str, files_per_batch: int, resume: str | None = None, list_once: bool = False
+) -> DataFrame:
+    """The raw files `<feed_id>/<yyyyMMddTHHmmss>.json` that land in `folder`, as a stream of feed_id, poll_ts and body.
 
-    The format 'raw' takes each file `<feed_id>/<yyyyMMddTHHmmss>.json` as one body; a file that is not
-    named after its poll counts as polled when it was written. Spark's own formats, such as 'parquet'
-    and 'json', hold the three columns.
+    Empty and late files come like any other. One that is not named after its poll counts as polled when it was
+    written. `LandingSource` explains the options.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, **options)
-    if file_format != "raw":
-        return reader.load(folder, format=file_format, schema=ddl(FEED_SNAPSHOTS))
-    return _as_snapshots(
-        with_file_names(reader.load(folder, format="binaryFile", schema=FILE_SCHEMA, pathGlobFilter="*.json"))
+    spark.dataSource.register(LandingSource)
+    files = spark.readStream.load(
+        format=LandingSource.name(),
+        folder=as_uri(SharedPath(spark, folder).absolute()),
+        files_per_batch=files_per_batch,
+        resume=resume or "",
+        list_once=list_once,
+    )
+    named = parse_as(f"regexp_replace(file_name, r'{_POLL_FILE}', '$1-$2-$3T$4:$5:$6')", "timestamp_ntz")
+    return files.selectExpr(
+        "folder_name AS feed_id",
+        f"coalesce({named}, CAST(timestamp_micros(written_micros) AS timestamp_ntz)) AS poll_ts",
+        "string(content) AS body",
     )
 
 
-def empty_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """The 'raw' snapshot files of no bytes, such as failed downloads, which the stream passes over."""
-    return _as_snapshots(empty_files(spark, f"{folder}/{{*.json,*/*.json}}"))
+def read_snapshot_stream(spark: SparkSession, folder: str, file_format: str, files_per_batch: int) -> DataFrame:
+    """The files of feed_id, poll_ts and body that land in `folder` in one of Spark's formats, as a stream."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.load(folder, file_format, ddl(FEED_SNAPSHOTS), **options)
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -75,15 +86,6 @@ def snapshot_entries(snapshots: DataFrame) -> DataFrame:
     return parsed.where("entry_num IS NOT NULL").drop("is_usable", "body", "fields")
 
 
-def _as_snapshots(files: DataFrame) -> DataFrame:
-    named = parse_as(f"regexp_replace(file_name, r'{_POLL_FILE}', '$1-$2-$3T$4:$5:$6')", "timestamp_ntz")
-    return files.selectExpr(
-        "folder_name AS feed_id",
-        f"coalesce({named}, CAST(written_at AS timestamp_ntz)) AS poll_ts",
-        "string(content) AS body",
-    )
-
-
 def _entries() -> str:
     """A body's entries as maps of text; null if it is unusable. Each is read on its own, so none affects another."""
     listed = "from_json(body, 'BusPositions array<string>').BusPositions"

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from roadlag.storage.paths import SharedPath
 
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def read_files(spark: SparkSession, pattern: str) -> DataFrame:
     """One row per file that matches a glob pattern. Spark refuses the content of files over 2 GB."""

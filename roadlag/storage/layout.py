@@ -1,102 +1,54 @@
 """How rows lie in files: the arguments of Spark's readers and writers for one table."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, timedelta
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlag.functions.clock import whole_seconds_between
-from roadlag.operators.skew import task_count
-from roadlag.schemas import Columns, ddl
-from roadlag.storage.paths import SharedPath
-
-# Folders of rows, each with the one day or key that it holds, if that is known.
-Parts = Mapping[str, str | None]
-
-SLOT_SECONDS = 600
-
-_EPOCH = date(1970, 1, 1)
-_FOLDER_OF_NULL = "__HIVE_DEFAULT_PARTITION__"
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A file format with its options, and how the files are split.
+    """A file format with its options, and perhaps a `partition` column that is the text of an SQL `expression`.
 
-    `day_of` names a time column whose calendar day splits them. The rows then also store their ten-minute
-    slot as a number, because Parquet can skip rows by that but not by a time without zone. `folder_per`
-    names a column whose every value gets its own sub-folder. `file_name` is for exports whose rows come in
-    one partition, and names their only file.
+    A partition's files are sorted by `order`. `file_name` is for exports that one task writes, and names their file.
     """
 
     format: str = "parquet"
     write_options: Mapping[str, object] = field(default_factory=dict)
     read_options: Mapping[str, object] = field(default_factory=dict)
-    day_of: str | None = None
-    folder_per: str | None = None
+    partition: str | None = None
+    expression: str | None = None
+    order: Sequence[str] = ()
     file_name: str | None = None
 
-    def times_of(self, rows: DataFrame) -> tuple[set[date], list[int]]:
-        """The days and slots that `rows` fall in, for `Table.read`. The calendar bounds their number."""
-        slots = rows.selectExpr(f"collect_set({self._slot})").first()[0]
-        return {_EPOCH + timedelta(seconds=SLOT_SECONDS * slot) for slot in slots}, slots
+    def value(self) -> Column:
+        """The partition that a row belongs to."""
+        return F.expr(f"coalesce(string({self.expression}), 'none')")
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring close times or equal keys together, or every task would write a small file to each sub-folder."""
-        return self.packed(rows) if self.day_of or self.folder_per else rows
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that `rows` fall in. The calendar, the globe or the buckets bound their number."""
+        return rows.agg(F.collect_set(self.value())).first()[0]
 
     def packed(self, rows: DataFrame) -> DataFrame:
-        """Gather the rows into as few files as their size allows. Several tasks share a large key."""
-        if self.day_of:
-            return rows.withColumn("_slot", F.expr(self._slot)).hint("rebalance", "_slot").drop("_slot")
-        if self.folder_per:
-            return rows.repartitionByRange(task_count(rows.sparkSession), self.folder_per, F.xxhash64(*rows.columns))
-        return rows.hint("rebalance")
-
-    def save(self, rows: DataFrame, folder: SharedPath, name: str) -> Parts:
-        """Write to a new sub-folder, and return the folders that hold the rows, relative to `folder`."""
-        target, split = folder / name, None
-        if self.day_of:
-            split = "day"
-            rows = rows.selectExpr("*", f"date({self.day_of}) AS day", f"{self._slot} AS time_slot")
-            rows = rows.sortWithinPartitions("day", "time_slot")
-        elif self.folder_per:
-            split = f"of_{self.folder_per}"
-            rows = rows.selectExpr("*", f"{self.folder_per} AS {split}")
-        rows.write.save(str(target), format=self.format, partitionBy=split, **self.write_options)
-        if self.file_name:
-            (written,) = target.names("part-*")
-            (target / written).move_to(target / self.file_name)
-        if not split:
-            return {name: None}
-        values = {f"{name}/{part}": unquote(part.partition("=")[2]) for part in target.names(f"{split}=*")}
-        return {part: None if value == _FOLDER_OF_NULL else value for part, value in values.items()}
-
-    def load(
-        self,
-        spark: SparkSession,
-        columns: Columns,
-        paths: list[str],
-        seed: str | None = None,
-        days: Collection[date] | None = None,
-        slots: Collection[int] | None = None,
-    ) -> DataFrame:
-        """Read saved folders, and a Parquet `seed` from elsewhere, which may be partitioned by `day`."""
-        seeded = spark.read.schema(ddl(columns)).parquet(seed) if seed else None
-        if seed and self.day_of and "day" in seeded.columns:
-            seeded = (seeded if days is None else seeded.where(seeded.day.isin(list(days)))).drop("day")
-        if not paths:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-            return seeded if seed else spark.range(0).selectExpr(*nulls).where("false")
-        schema = ddl(columns if slots is None else {**columns, "time_slot": "bigint"})
-        saved = spark.read.load(paths, self.format, schema, recursiveFileLookup=True, **self.read_options)
-        if slots is not None:
-            saved = saved.where(saved.time_slot.isin(list(slots))).drop("time_slot")
-        return saved.unionByName(seeded) if seed else saved
-
-    @property
-    def _slot(self) -> str:
-        return f"floor({whole_seconds_between(f"TIMESTAMP_NTZ '{_EPOCH}'", self.day_of)} / {SLOT_SECONDS})"
+        """Gather the rows into as few files as their size allows. Several tasks share a large partition."""
+        if not self.partition:
+            return rows.hint("rebalance")
+        return rows.withColumn(self.partition, self.value()).hint("rebalance", self.partition).drop(self.partition)
+
+
+def by_day(moment: str) -> Layout:
+    """Parquet in partitions such as `day=2017-12-13`."""
+    return Layout(partition="day", expression=f"date({moment})")
+
+
+def by_hour(moment: str) -> Layout:
+    """Parquet in partitions such as `hour=2017-12-13T17`, for tables that every micro-batch looks into."""
+    return Layout(partition="hour", expression=f"replace(left(string({moment}), 13), ' ', 'T')")
+
+
+def by_hash(key: str) -> Layout:
+    """Parquet in `BUCKETS` partitions by the hash of a column, each sorted by it."""
+    return Layout(partition="bucket", expression=f"pmod(xxhash64({key}), {BUCKETS})", order=[key])

@@ -39,6 +39,11 @@ class SharedPath:
         files, path = (self / pattern)._resolve()
         return [entry.getPath().getName() for entry in files.globStatus(path) or []]
 
+    def matches_any(self) -> bool:
+        """Whether this glob pattern matches anything."""
+        files, path = self._resolve()
+        return bool(files.globStatus(path))
+
     def set_modified_at(self, millis: int) -> None:
         files, path = self._resolve()
         files.setTimes(path, millis, -1)

@@ -1,22 +1,22 @@
-"""Folders of files that change all at once or not at all.
+"""Partitioned folders that Spark writes and reads, with a commit marker and a once-only receipt.
 
-Spark's own `overwrite` removes the old files before the new ones exist, and its `append` can stop
-half done. So every write here goes to a new sub-folder, and becomes visible when a small, numbered
-commit marker that lists the table's current folders appears. Nothing is ever changed in place or
-removed. A table takes one writer at a time and any number of readers.
+Spark's `overwrite` removes the old files before the new ones exist, and its `append` can stop half done. So every
+write has a number, which is one more partition column, and counts only once a marker says so. To a reader the
+marker is just a partition filter. Nothing is changed in place or removed. A table takes one writer at a time.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadlag.operators.skew import with_keys, without_keys
-from roadlag.schemas import Columns
-from roadlag.storage.layout import Layout, Parts
+from roadlag.schemas import Columns, ddl
+from roadlag.session import no_rows
+from roadlag.storage.layout import Layout
 from roadlag.storage.paths import SharedPath
 
 # A writer's name and its current piece of work. A write that repeats the last receipt is skipped.
@@ -26,164 +26,210 @@ _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class _Commit:
-    columns: Columns | None = None
-    seed: str | None = None
-    parts: Parts = field(default_factory=dict)
-    receipts: Mapping[str, dict] = field(default_factory=dict)
+class Seed:
+    """Parquet from elsewhere that a table starts with. It may be partitioned by `day`, and is never changed."""
+
+    path: SharedPath
+    columns: Columns
+
+    def read(self, only: Collection | None = None) -> DataFrame:
+        rows = self.path.spark.read.schema(ddl(self.columns)).parquet(str(self.path))
+        if only is not None and "day" in rows.columns:
+            rows = rows.where(rows.day.cast("string").isin([str(value)[:10] for value in only]))
+        return rows.drop("day")
+
+    def paths(self) -> list[str]:
+        return [self.path.absolute()]
+
+    def fingerprint(self) -> str:
+        return f"{self.path.absolute()}@{self.path.modified_at()}"
+
+
+@dataclass(frozen=True)
+class _Marker:
+    """The writes up to `write` in `folder` count, but for stopped ones and those before a partition's `restart`."""
+
     number: int = 0
+    columns: Columns | None = None
+    partition: str | None = None
+    folder: str | None = None
+    write: int = -1
+    stopped: Sequence[int] = ()
+    restart: Mapping[str, int] = field(default_factory=dict)
+    keeps_seed: bool = True
+    receipts: Mapping[str, list] = field(default_factory=dict)
 
-    def parts_of(self, only: Collection | None) -> Parts:
-        wanted = set(self.parts.values()) if only is None else {None, *map(str, only)}
-        return {part: value for part, value in self.parts.items() if value in wanted}
+    def condition(self) -> str:
+        first = ", ".join(f"'{value}', {write}" for value, write in self.restart.items())
+        first = f"coalesce(try_element_at(map({first}), {self.partition}), 0)" if first else 0
+        return f"write_num >= {first} AND write_num <= {self.write} AND write_num NOT IN {(-2, -1, *self.stopped)}"
 
 
 class Table:
-    """A table in `folder`. Until it is first written, it has the rows of `<folder>.parquet`, or else of `origin`.
+    """A table in `folder` that starts with the rows of its `seed`, which is not copied.
 
-    Neither is ever copied or changed. With declared `columns`, written rows are cast to them, and
-    columns that rows or files lack are null.
+    With declared `columns`, written rows are cast to them, and columns that rows or files lack are null.
     """
 
     def __init__(
-        self, folder: SharedPath, layout: Layout, columns: Columns | None = None, origin: "Table | None" = None
+        self, folder: SharedPath, layout: Layout, columns: Columns | None = None, seed: "Seed | Table | None" = None
     ):
         self.folder, self.layout = folder, layout
-        self._columns, self._origin = columns, origin
-        self._last_seen = _Commit()
+        self._columns, self._seed, self._last_seen = columns, seed, _Marker()
 
     def exists(self) -> bool:
         """Whether the table was ever written or has something to start from."""
-        return self._current().columns is not None
+        return bool(self._seed or self._marker().number)
 
-    def read(self, only: Collection | None = None, slots: Collection[int] | None = None) -> DataFrame:
-        """The current rows, skipping files that hold none of the days or keys in `only`, or of the time `slots`."""
-        commit = self._current()
-        if commit.columns is None:
-            raise FileNotFoundError(f"no table at {(self._origin or self).folder}")
-        return self._load(commit, commit.parts_of(only), commit.seed, only, slots)
+    def seed(self) -> "Seed | Table | None":
+        """The seed, until the table is replaced as a whole."""
+        return self._seed if self._marker().keeps_seed else None
 
-    def read_or_empty(self) -> DataFrame:
-        """As `read`, but a missing table has its declared columns and no rows."""
-        commit = self._current()
-        return self._load(commit, commit.parts, commit.seed)
+    def read(self, only: Collection | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. A seed that is not split likewise is read whole."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self.folder}")
+        return self.read_or_empty(only)
 
-    def read_apart(self, only: Collection, slots: Collection[int]) -> tuple[DataFrame | None, DataFrame]:
-        """As `read`, in two: the rows that still come from a Parquet seed, if any, and the rest."""
-        commit = self._current()
-        seeded = self._load(commit, (), commit.seed, only) if commit.seed else None
-        return seeded, self._load(commit, commit.parts_of(only), None, only, slots)
+    def read_or_empty(self, only: Collection | None = None) -> DataFrame:
+        """As `read`, but a missing table has its declared columns and no rows."""
+        marker = self._marker()
+        seeded = self._seed.read(only) if self._seed and marker.keeps_seed else None
+        if seeded and not marker.number:
+            return seeded
+        written = self._scan(marker, only).drop(marker.partition or "")
+        if seeded and marker.restart:
+            seeded = seeded.where(~self.layout.value().isin(list(marker.restart)))
+        return written.unionByName(seeded) if seeded else written
+
+    def scan(self, only: Collection | None = None) -> DataFrame:
+        """The written rows with their partition column, so that filters and joins on it prune the files."""
+        return self._scan(self._marker(), only)
+
+    def append(self, rows: DataFrame, once: Receipt | None = None, within: Collection | None = None) -> DataFrame:
+        """Add `rows`, and return them as stored. Naming the partitions that they are `within` saves a listing."""
+        return self._write(self._marker(), rows, once, within=within)
+
+    def replace(self, rows: DataFrame, once: Receipt | None = None, only: Collection | None = None) -> DataFrame:
+        """Drop all rows, or those of some partitions, and add `rows`, which may derive from them, in one step.
+
+        Returns what has taken the place of the dropped rows.
+        """
+        marker, rows = self._marker(), self.layout.packed(rows) if self.layout.partition else rows
+        if only is None:
+            marker = replace(marker, folder=None, write=-1, stopped=(), restart={}, keeps_seed=False)
+        return self._write(marker, rows, once, only or (), only)
 
     def holds(self, receipt: Receipt) -> bool:
         """Whether this is the writer's last published piece of work."""
-        return self._current().receipts.get(receipt[0], {}).get("work") == receipt[1]
-
-    def append(self, rows: DataFrame, once: Receipt | None = None) -> DataFrame:
-        """Add `rows`, and return them as stored."""
-        return self._load(*self._publish(self._current(), rows, "added", once))
+        return self._marker().receipts.get(receipt[0], [None])[0] == receipt[1]
 
-    def replace(self, rows: DataFrame, once: Receipt | None = None) -> DataFrame:
-        """Make `rows`, which may derive from this table, its whole content, and return them as stored."""
-        emptied = replace(self._current(), seed=None, parts={})
-        return self._load(*self._publish(emptied, self.layout.clustered(rows), "rows", once))
+    def confirm(self, receipt: Receipt) -> None:
+        """Note that the writer's last rows also stand for this piece of work."""
+        marker, (writer, work) = self._marker(), receipt
+        self._publish(replace(marker, receipts={**marker.receipts, writer: [work, *marker.receipts[writer][1:]]}))
 
-    def merge(
-        self, rows: DataFrame, keys: list[str], outdated: DataFrame | None = None, only: Collection | None = None
-    ) -> None:
-        """Drop the stored rows that have the keys of `outdated` (by default, of `rows`), and add `rows`.
-
-        With `only`, the files of other days or keys are left as they are, and so are all if no row is outdated.
-        """
-        commit, outdated = self._current(), rows if outdated is None else outdated
-        touched = commit.parts_of(only)
-        if touched or commit.seed:
-            stored = self._load(commit, touched, commit.seed)
-            if with_keys(stored, outdated, keys).isEmpty():
-                self.append(self.layout.packed(rows))
-                return self.compact()
-            rows = without_keys(stored, outdated, keys).unionByName(self._conform(rows))
-        self._publish(replace(_without(commit, touched), seed=None), self.layout.clustered(rows), "rows")
-
-    def compact(self, appends: int = 24, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Once there are `appends` appended folders, `fold` them into one; and likewise so many folded ones."""
-        tier = "added"
-        while True:
-            commit = self._current()
-            loose = [part for part in commit.parts if part.startswith(f"{tier}-")]
-            if len({part.partition("/")[0] for part in loose}) < appends:
-                return
-            tier += "_"
-            self._publish(_without(commit, loose), self.layout.packed(fold(self._load(commit, loose))), tier)
+    def partitions(self) -> list[str]:
+        """The partitions that were ever written to."""
+        marker = self._marker()
+        names = (self.folder / marker.folder).names(f"{marker.partition}=*") if marker.partition else []
+        return [name.partition("=")[2] for name in names]
 
     def paths(self) -> list[str]:
-        """The files and folders that hold the current rows, for readers outside this library."""
-        commit = self._current()
-        return [*filter(None, [commit.seed]), *(_locate(part, self.folder) for part in commit.parts)]
+        """The plain folders and files that hold the current rows, for readers outside this library."""
+        return [*(seed.paths() if (seed := self.seed()) else ()), *self._write_folders(current=True)]
 
     def unused_paths(self) -> list[str]:
-        """The folders that neither a reader nor a restarted writer needs, for the site's retention policy."""
-        commit = self._current()
-        parts = [*commit.parts, *(part for receipt in commit.receipts.values() for part in receipt["parts"])]
-        used = {part.partition("/")[0] for part in parts}
-        return [str(self.folder / name) for name in self.folder.names("[!_]*") if name not in used]
+        """The folders that no reader needs, for the site's retention policy."""
+        others = [str(self.folder / name) for name in self.folder.names("rows-*") if name != self._marker().folder]
+        return others + self._write_folders(current=False)
 
     def fingerprint(self) -> str:
         """A text that changes whenever the table's files do."""
-        commit = self._current()
-        seed_time = commit.seed and SharedPath(self.folder.spark, commit.seed).modified_at()
-        return uuid.uuid5(uuid.NAMESPACE_URL, repr([commit.seed, seed_time, *commit.parts])).hex
+        marker, seed = self._marker(), self.seed()
+        return (seed.fingerprint() if seed else "") + (f"+{marker.folder}/{marker.write}" if marker.number else "")
 
-    def _current(self) -> _Commit:
+    def _marker(self) -> _Marker:
         # Markers are numbered without gaps, so probing in doubling steps finds the last without a listing.
         number, step = self._last_seen.number, 1
         while step:
-            number, step = (number + step, 2 * step) if self._marker(number + step).exists() else (number, step // 2)
+            number, step = (number + step, 2 * step) if self._path(number + step).exists() else (number, step // 2)
         if number > self._last_seen.number:
-            self._last_seen = _Commit(**json.loads(self._marker(number).read_text()))
-        if number:
-            return self._last_seen
-        if self._columns and (seed := SharedPath(self.folder.spark, f"{self.folder}.parquet")).exists():
-            return _Commit(self._columns, seed.absolute())
-        shared = self._origin._current() if self._origin else _Commit()
-        parts = {_locate(part, self._origin.folder.absolute()): value for part, value in shared.parts.items()}
-        return _Commit(shared.columns, shared.seed, parts)
-
-    def _marker(self, number: int) -> SharedPath:
-        return self.folder / "_versions" / f"{number:09d}.json"
-
-    def _load(self, commit: _Commit, parts: Collection[str], *selection: object) -> DataFrame:
-        paths = [_locate(part, self.folder) for part in parts]
-        return self.layout.load(self.folder.spark, commit.columns or self._columns, paths, *selection)
+            self._last_seen = _Marker(**json.loads(self._path(number).read_text()))
+        return self._last_seen
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        if self._columns is None:
-            return rows
-        given = {name: f"`{name}`" for name in rows.columns}
-        return rows.selectExpr(
-            *(f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self._columns.items())
-        )
+    def _path(self, number: int) -> SharedPath:
+        return self.folder / "_versions" / f"{number:09d}.json"
 
-    def _publish(
-        self, base: _Commit, rows: DataFrame, prefix: str, once: Receipt | None = None
-    ) -> tuple[_Commit, Collection[str]]:
-        """Commit `rows` on top of `base`, and return that commit and the parts that hold them."""
+    def _publish(self, marker: _Marker) -> None:
+        marker = replace(marker, number=marker.number + 1)
+        self._path(marker.number).create_text(json.dumps(asdict(marker)))
+        self._last_seen = marker
+        _log.info("published version %d of %s", marker.number, self.folder)
+
+    def _write_folders(self, current: bool) -> list[str]:
+        marker, found = self._marker(), []
+        for value in self.partitions() if marker.partition else [None]:
+            home = self.folder / (f"{marker.folder}/{marker.partition}={value}" if value else str(marker.folder))
+            for name in home.names("write_num=*"):
+                write = int(name.partition("=")[2])
+                if (marker.restart.get(value, 0) <= write <= marker.write and write not in marker.stopped) == current:
+                    found.append(str(home / name))
+        return found
+
+    def _scan(self, marker: _Marker, only: Collection | None, write: int | None = None) -> DataFrame:
+        spark, columns, base = self.folder.spark, marker.columns or self._columns, self.folder / str(marker.folder)
+        columns = {**columns, marker.partition: "string"} if marker.partition else columns
+        # A narrower pattern spares Spark the listing of folders that its filter would drop anyway.
+        values = "*" if only is None else f"{{{','.join(map(str, only))}}}"
+        levels = [f"{marker.partition}={values}"] if marker.partition else []
+        levels += [] if write is None else [f"write_num={write}"]
+        pattern = base / ("/".join(levels) or "write_num=*")
+        if not marker.folder or not pattern.matches_any():
+            return no_rows(spark, columns)
+        path = base if write is None and only is None else pattern
+        options = {"basePath": str(base), **self.layout.read_options}
+        rows = spark.read.load(str(path), self.layout.format, ddl({**columns, "write_num": "int"}), **options)
+        return (rows.where(marker.condition()) if write is None else rows).drop("write_num")
+
+    def _write(
+        self, marker: _Marker, rows: DataFrame, once: Receipt | None, dropped: Collection = (), within=None
+    ) -> DataFrame:
         if once and self.holds(once):
             _log.info("%s already has the rows of %s %s", self.folder, *once)
-            return base, base.receipts[once[0]]["parts"]
-        rows, number = self._conform(rows), base.number + 1
-        parts = self.layout.save(rows, self.folder, f"{prefix}-{number:09d}-{uuid.uuid4().hex[:8]}")
-        receipts = {**base.receipts, once[0]: {"work": once[1], "parts": list(parts)}} if once else base.receipts
-        commit = _Commit(dict(rows.dtypes), base.seed, {**base.parts, **parts}, receipts, number)
-        self._marker(number).create_text(json.dumps(asdict(commit)))
-        self._last_seen = commit
-        _log.info("published version %d of %s", number, self.folder)
-        return commit, parts
-
-
-def _without(commit: _Commit, dropped: Collection[str]) -> _Commit:
-    return replace(commit, parts={part: value for part, value in commit.parts.items() if part not in dropped})
-
-
-def _locate(part: str, folder: SharedPath | str) -> str:
-    """A table's own parts are named relative to its folder, and those of its origin in full."""
-    return part if ":/" in part else f"{folder}/{part}"
+            _, folder, write = marker.receipts[once[0]]
+            return self._scan(replace(marker, folder=folder), within, write).drop(marker.partition or "")
+        if self._columns:
+            given = {name: f"`{name}`" for name in rows.columns}
+            casts = (f"CAST({given.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self._columns.items())
+            rows = rows.selectExpr(*casts)
+        folder, write = marker.folder or f"rows-{marker.number + 1:09d}-{uuid.uuid4().hex[:8]}", marker.write + 1
+        if marker.folder:
+            while (claim := self.folder / "_versions" / f"{folder}-{write}.begun").exists():
+                write += 1
+            claim.make_folder()
+        self._save(rows, self.folder / folder, write)
+        marker = replace(
+            marker,
+            columns=dict(rows.dtypes),
+            partition=self.layout.partition,
+            folder=folder,
+            write=write,
+            stopped=[*marker.stopped, *range(marker.write + 1, write)],
+            restart={**marker.restart, **dict.fromkeys(map(str, dropped), write)},
+            receipts={**marker.receipts, once[0]: [once[1], folder, write]} if once else marker.receipts,
+        )
+        self._publish(marker)
+        return self._scan(marker, within, write).drop(marker.partition or "")
+
+    def _save(self, rows: DataFrame, folder: SharedPath, write: int) -> None:
+        layout, split = self.layout, [self.layout.partition, "write_num"]
+        if layout.partition:
+            rows = rows.withColumns({layout.partition: layout.value(), "write_num": F.lit(write)})
+            rows = rows.sortWithinPartitions(*split, *layout.order)
+            rows.write.save(str(folder), layout.format, "append", split, **layout.write_options)
+        else:
+            rows.write.save(str(target := folder / f"write_num={write}"), layout.format, **layout.write_options)
+            if layout.file_name:
+                (written,) = target.names("part-*")
+                (target / written).move_to(target / layout.file_name)

@@ -2,15 +2,17 @@
 
 import threading
 import uuid
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions.clock import TimeWindow
+from roadlag.operators.skew import with_keys, without_keys
 from roadlag.schemas import TABLES, Columns
-from roadlag.storage.layout import Layout
+from roadlag.storage.layout import Layout, by_day, by_hash, by_hour
 from roadlag.storage.paths import SharedPath, scratch_folder
-from roadlag.storage.table import Receipt, Table
+from roadlag.storage.table import Receipt, Seed, Table
 
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -23,19 +25,45 @@ CSV = Layout(
 )
 JSON_LINES = Layout("json")
 TEXT_LINES = Layout("text")
+BY_BUNDLE = by_hash("bundle_id")
+
+# These hold nearly all of a schedule. The other nine tables have a few rows per route or service.
+_LARGE_SCHEDULE_TABLES = ("shapes", "stop_times", "stops", "trips")
 
 _LAYOUTS = {
-    "bus_position": Layout(day_of="datetime"),
-    "bus_position_match": Layout(day_of="datetime"),
-    "trip_run_vehicle": Layout(day_of="trip_start_time"),
-    # These hold nearly all of a schedule. The other nine tables have a few rows per route or service.
-    **{f"schedule_{name}": Layout(folder_per="bundle_id") for name in ("shapes", "stop_times", "stops", "trips")},
+    "bus_position": by_hour("datetime"),
+    "bus_position_match": by_day("datetime"),
+    "trip_run_vehicle": by_day("trip_start_time"),
+    **{f"{kind}_{name}": BY_BUNDLE for kind in ("schedule", "consistent") for name in _LARGE_SCHEDULE_TABLES},
 }
 
 
 def csv_per(column: str) -> Layout:
     """CSV with one sub-folder for each value of `column`."""
-    return replace(CSV, folder_per=column)
+    return replace(CSV, partition=f"of_{column}", expression=column)
+
+
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    keys: list[str],
+    outdated: DataFrame | None = None,
+    only: Collection | None = None,
+    once: Receipt | None = None,
+) -> None:
+    """Drop the stored rows that have the keys of `outdated` (by default, of `rows`), and add `rows`.
+
+    With `only`, other partitions are neither searched nor rewritten. If no row is outdated, this is an append.
+    """
+    outdated, only = rows if outdated is None else outdated, only if table.layout.partition else None
+    if table.exists():
+        stored = table.read(only)
+        stored = stored if only is None else stored.where(table.layout.value().isin([str(value) for value in only]))
+        if not with_keys(stored, outdated, keys).isEmpty():
+            kept = without_keys(stored, outdated, keys)
+            table.replace(kept.unionByName(rows, allowMissingColumns=True), once, only)
+            return
+    table.append(table.layout.packed(rows), once, within=())
 
 
 class Warehouse:
@@ -50,6 +78,8 @@ class Warehouse:
         if source is None and self._source_note.exists():
             source = self._source_note.read_text()
         self.source = Warehouse(spark, source) if source else None
+        if folder:
+            self.remember_source()
 
     @classmethod
     def scratch(cls, spark: SparkSession, source: str) -> "Warehouse":
@@ -76,12 +106,8 @@ class Warehouse:
 
     def table(self, name: str, layout: Layout | None = None, columns: Columns | None = None) -> Table:
         """The table `name`. The stored tables of `roadlag.schemas` bring their own layout and columns."""
-        return Table(
-            self.folder / name,
-            layout or _LAYOUTS.get(name, Layout()),
-            columns or TABLES.get(name),
-            self.source.table(name) if self.source and name in TABLES else None,
-        )
+        seed = self._seed(name) if name in TABLES else None
+        return Table(self.folder / name, layout or _LAYOUTS.get(name, Layout()), columns or TABLES.get(name), seed)
 
     def view(self, name: str) -> Table:
         """The table `name` for reading only. A scratch warehouse that was never written to needs no folder for it."""
@@ -90,12 +116,20 @@ class Warehouse:
     def read(self, name: str, window: TimeWindow | None = None) -> DataFrame:
         """The rows of a table, or those whose `datetime` lies in `window`."""
         table = self.view(name)
-        return table.read() if window is None else table.read(window.days()).where(window.contains())
+        if window is None:
+            return table.read()
+        partitions = window.hours() if table.layout.partition == "hour" else window.days()
+        return table.read(partitions).where(window.contains())
 
     def state_of(self, *inputs: str) -> Receipt:
         """The receipt under which a table that derives from these is written again only once they change."""
         return "inputs", " ".join(self.view(name).fingerprint() for name in inputs)
 
+    def _seed(self, name: str) -> Seed | Table | None:
+        if (beside := self.folder / f"{name}.parquet").exists():
+            return Seed(beside, TABLES[name])
+        return table if self.source and (table := self.source.table(name)).exists() else None
+
     @property
     def _source_note(self) -> SharedPath:
         return self.folder / "_source"

@@ -1,8 +1,7 @@
 """Structured Streaming jobs on the position feed.
 
-Feeds repeat a report in poll after poll, sometimes changed and sometimes hours late. A watermark
-would either drop the late ones or forget the early ones, so a job remembers the reports it has seen
-in a table ordered by time, and each micro-batch consults only the ten-minute slots that it touches. It
-writes only what it changes, under its batch number, so a batch that Spark runs again after a stop changes
-no table twice.
+Feeds repeat a report in poll after poll, sometimes changed and sometimes hours late. Spark's state store drops the
+repeats under a watermark on arrival time, which bounds the state and loses no report for its age. Only what is new to
+the state is checked against the stored rows of its own hours. A batch writes under a receipt, so one that Spark runs
+again after a stop changes no table twice, and between any two batches every live table has one current row per key.
 """

@@ -4,71 +4,60 @@ import math
 import threading
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlag.functions.clock import floor_time
-from roadlag.schemas import FEED_SNAPSHOTS, POLL_KEY, ddl
-from roadlag.sources.feed import distinct_snapshots, empty_snapshots, read_snapshot_stream
+from roadlag.operators.skew import absent_from
+from roadlag.schemas import FEED_SNAPSHOTS, POLL_KEY
+from roadlag.session import cached, no_rows
+from roadlag.sources.feed import distinct_snapshots, read_landing_stream, read_snapshot_stream
 from roadlag.storage.paths import SharedPath
 from roadlag.storage.table import Receipt, Table
 from roadlag.storage.warehouse import Warehouse
 
-Fold = Callable[[DataFrame], DataFrame]
-
-# How often a landing folder is searched for empty files.
-SWEEP_SECONDS = 300
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch, and the receipt that makes writes for it happen once."""
+    """The cached rows of one micro-batch, and the receipt that makes writes for it happen once."""
 
     rows: DataFrame
     number: int
     receipt: Receipt
 
-    def append_to(self, table: Table, rows: DataFrame, fold: Fold = lambda rows: rows) -> DataFrame:
-        """Append `rows` with this batch's number in few files, once, and return them as stored."""
-        stored = table.append(rows.selectExpr("*", f"{self.number}L AS batch").hint("rebalance"), self.receipt)
-        table.compact(fold=fold)
-        return stored
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A table to which each batch appends only its changes. `fold` turns any run of changes into their net effect."""
-
-    table: Table
-    fold: Fold
-
-    def change(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        """Record the batch's changes, once, and return them as stored."""
-        return batch.append_to(self.table, rows, self.fold)
+    def append_to(self, table: Table, rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
+        """Append `rows`, which lie in these partitions, with this batch's number, once; return them as stored."""
+        if not partitions and table.exists():
+            return table.scan(partitions).drop(table.layout.partition)
+        numbered = rows.selectExpr("*", f"{self.number}L AS batch")
+        return table.append(table.layout.packed(numbered), self.receipt, partitions)
 
-    def settle(self) -> DataFrame:
-        """Fold the table at the end of a session, so that it reads as one row per key, and return it."""
-        return self.table.replace(self.fold(self.table.read())).drop("batch")
+    def append_new(self, table: Table, rows: DataFrame, keys: Sequence[str], enrich: Step | None = None) -> DataFrame:
+        """Append the `rows` whose keys their own partitions of `table` lack, and return them as stored."""
+        partitions = table.layout.partitions_of(rows)
+        new = absent_from(rows, table.read(partitions), keys) if table.exists() else rows
+        return self.append_to(table, enrich(new) if enrich else new, partitions)
 
-
-def newest_per(*keys: str) -> Fold:
-    """The fold of a table of upserts."""
-    return lambda rows: rows.groupBy(*keys).agg(F.max_by(F.struct("*"), "batch").alias("row")).select("row.*")
+    def revise(self, table: Table, partitions: Sequence[str], revised: Step) -> None:
+        """Replace some partitions of a live table by what `revised` makes of their rows, once."""
+        table.replace(revised(table.read_or_empty(partitions)), self.receipt, partitions)
 
 
 @dataclass(frozen=True)
 class Consumer:
-    """A named streaming job: optional streaming operators (`prepare`), then a handler for each micro-batch."""
+    """A named streaming query: streaming operators (`prepare`), then a handler for each micro-batch."""
 
     warehouse: Warehouse
     name: str
     handle: Callable[[Batch], object]
-    prepare: Callable[[DataFrame], DataFrame] = lambda snapshots: snapshots
+    prepare: Step = lambda snapshots: snapshots
     _batch_ended: threading.Event = field(default_factory=threading.Event, init=False, repr=False)
 
     @property
@@ -76,12 +65,20 @@ class Consumer:
         """The job's own files. They live in the warehouse, since its tables refer to its batch numbers."""
         return self.warehouse.folder / "streams" / self.name
 
-    def consume(self, feed: "Feed") -> None:
-        """Run until the feed ends. A job that never got a snapshot still creates its tables."""
-        feed.deliver(self)
-        if not (self.folder / "checkpoint/commits").names("[0-9]*"):
-            nothing = self.warehouse.table("feed_snapshots").read_or_empty().limit(0)
-            self._run_batch(self.prepare(nothing), -1)
+    def consume(self, feed: "Feed", *beside: "Consumer") -> None:
+        """Run, with any others beside it, until the feed ends. Tables are created even if no snapshot comes."""
+        feed.deliver([self, *beside])
+        spark = self.warehouse.spark
+        for consumer in (self, *beside):
+            if consumer.last_offset() is None:
+                columns = dict(consumer.prepare(no_rows(spark, FEED_SNAPSHOTS)).dtypes)
+                consumer._run_batch(no_rows(spark, columns), -1)
+
+    def last_offset(self) -> str | None:
+        """The source's offset for the last batch that was begun, which is the last line of Spark's log of it."""
+        log = self.folder / "checkpoint/offsets"
+        numbers = [int(name) for name in log.names("[0-9]*")]
+        return (log / str(max(numbers))).read_text().splitlines()[-1] if numbers else None
 
     def start(self, snapshots: DataFrame, **trigger: object) -> StreamingQuery:
         """Start the streaming query, or resume it from its checkpoint."""
@@ -97,62 +94,63 @@ class Consumer:
     def stop(self, query: StreamingQuery) -> None:
         """Stop the query once the batch at hand is written, rather than cancel its jobs."""
         self._batch_ended.clear()
-        while query.isActive and query.status["isTriggerActive"]:
+        while query.isActive and query.status["isTriggerActive"] and query.status["isDataAvailable"]:
             if self._batch_ended.wait(timeout=0.5):
                 break
         query.stop()
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
-        self.handle(Batch(rows, number, (self.name, str(number))))
+        # The union brings the rows to the warehouse's session, since the stream's own has no adaptive execution.
+        rows = no_rows(self.warehouse.spark, dict(rows.dtypes)).union(rows)
+        # Spark commits its state only if the batch is read to the end, also when a write is skipped.
+        with cached(rows):
+            if number <= 0 or not rows.isEmpty():
+                self.handle(Batch(rows, number, (self.name, str(number))))
         self._batch_ended.set()
 
 
 class Feed(Protocol):
     """A supply of snapshots."""
 
-    def deliver(self, consumer: Consumer) -> None:
-        """Run the consumer on this feed's snapshots, and return when the feed ends."""
+    def deliver(self, consumers: Sequence[Consumer]) -> None:
+        """Run the consumers side by side on this feed's snapshots, and return when the feed ends."""
 
 
 @dataclass(frozen=True)
 class LiveFeed:
-    """Snapshots that land in `folder` (see `read_snapshot_stream`), picked up at an interval for a duration.
+    """Snapshots that land in `folder`, picked up at an interval for a duration.
 
-    Whatever has landed when the time is up is still processed, so a duration of 0 just catches up.
-    A backlog is worked off oldest file first, `files_per_batch` at a time.
+    The format is 'raw' (see `read_landing_stream`) or one of Spark's. Whatever has landed when the time is up is
+    still processed, so a duration of 0 just catches up. A backlog is worked off oldest first, `files_per_batch`
+    at a time.
     """
 
     folder: str
     file_format: str = "raw"
     interval_seconds: float = 5
     duration_minutes: float = 60
-    files_per_batch: int = 100_000
-
-    def deliver(self, consumer: Consumer) -> None:
-        spark = consumer.warehouse.spark
-        snapshots = read_snapshot_stream(spark, self.folder, self.file_format, maxFilesPerTrigger=self.files_per_batch)
-        empties = consumer.folder / "empty"
-        empties.make_folder()
-        snapshots = snapshots.unionByName(read_snapshot_stream(spark, str(empties), "parquet"))
+    files_per_batch: int = 20_000
+
+    def deliver(self, consumers: Sequence[Consumer]) -> None:
         if self.duration_minutes > 0:
-            deadline = time.monotonic() + 60 * self.duration_minutes
-            query = consumer.start(snapshots, processingTime=f"{self.interval_seconds} seconds")
-            try:
-                while query.isActive and (left := deadline - time.monotonic()) > 0:
-                    query.awaitTermination(min(left, SWEEP_SECONDS))
-                    self._note_empty_files(empties)
-            finally:
-                consumer.stop(query)
-        self._note_empty_files(empties)
-        consumer.start(snapshots, availableNow=True).awaitTermination()
-
-    def _note_empty_files(self, empties: SharedPath) -> None:
-        """Give each file of no bytes a row in a second stream, once, so that its poll is logged like any other."""
-        if self.file_format == "raw":
-            noted = empties.spark.read.schema(ddl(FEED_SNAPSHOTS)).parquet(str(empties))
-            new = empty_snapshots(empties.spark, self.folder).join(noted, POLL_KEY, "left_anti")
-            if not new.isEmpty():
-                new.write.parquet(str(empties), mode="append")
+            deadline, streams = time.monotonic() + 60 * self.duration_minutes, self._streams(consumers, False)
+            with _running(consumers, streams, processingTime=f"{self.interval_seconds} seconds") as queries:
+                while (left := deadline - time.monotonic()) > 0:
+                    if any(query.awaitTermination(min(left + 0.01, 1)) for query in queries):
+                        break
+        # A Python source has no trigger that ends by itself, so it lists its folder once and is drained.
+        trigger = {"processingTime": "0 seconds"} if self.file_format == "raw" else {"availableNow": True}
+        with _running(consumers, self._streams(consumers, True), **trigger) as queries:
+            for query in queries:
+                query.processAllAvailable() if self.file_format == "raw" else query.awaitTermination()
+
+    def _streams(self, consumers: Sequence[Consumer], list_once: bool) -> Iterator[DataFrame]:
+        for consumer in consumers:
+            spark, limit = consumer.warehouse.spark, self.files_per_batch
+            if self.file_format == "raw":
+                yield read_landing_stream(spark, self.folder, limit, consumer.last_offset(), list_once)
+            else:
+                yield read_snapshot_stream(spark, self.folder, self.file_format, limit)
 
 
 @dataclass(frozen=True)
@@ -166,8 +164,8 @@ class Replay:
     archive: DataFrame
     step_minutes: int = 15
 
-    def deliver(self, consumer: Consumer) -> None:
-        waiting, landed = consumer.folder / f"waiting-{uuid.uuid4().hex}", consumer.folder / "landed"
+    def deliver(self, consumers: Sequence[Consumer]) -> None:
+        waiting, landed = consumers[0].folder / f"waiting-{uuid.uuid4().hex}", consumers[0].folder / "landed"
         step = f"translate(string({floor_time('poll_ts', 60 * self.step_minutes)}), ' :-', '') AS step"
         ordered = distinct_snapshots(self.archive.repartitionByRange(*POLL_KEY[::-1]))
         ordered.selectExpr("*", step).write.partitionBy("step").parquet(str(waiting))
@@ -180,5 +178,20 @@ class Replay:
             file.set_modified_at(moment)
             file.move_to(landed / f"{moment}.parquet")
         per_batch = math.ceil(len(files) / len(steps)) if steps else 1
-        snapshots = read_snapshot_stream(consumer.warehouse.spark, str(landed), "parquet", maxFilesPerTrigger=per_batch)
-        consumer.start(snapshots, availableNow=True).awaitTermination()
+        streams = (read_snapshot_stream(landed.spark, str(landed), "parquet", per_batch) for _ in consumers)
+        with _running(consumers, streams, availableNow=True) as queries:
+            for query in queries:
+                query.awaitTermination()
+
+
+@contextmanager
+def _running(
+    consumers: Sequence[Consumer], streams: Iterator[DataFrame], **trigger: object
+) -> Iterator[list[StreamingQuery]]:
+    """Start each consumer on its stream, and leave none running however the block ends."""
+    with ExitStack() as stack:
+        queries = []
+        for consumer, snapshots in zip(consumers, streams):
+            queries.append(consumer.start(snapshots, **trigger))
+            stack.callback(consumer.stop, queries[-1])
+        yield queries

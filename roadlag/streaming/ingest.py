@@ -1,35 +1,29 @@
 """Ingestion of the feed into the position history, and the log of its polls."""
 
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlag.functions.geometry import point
-from roadlag.operators import polls
+from roadlag.operators.polls import with_fault
 from roadlag.operators.runs import assign_run_ids, latest_positions, reported_runs, with_run_ids
 from roadlag.operators.skew import absent_from
-from roadlag.schemas import POLL_KEY, REPORT_KEY, RUN_KEY
-from roadlag.session import cached, concurrently
-from roadlag.sources.feed import distinct_snapshots, parse_snapshots
-from roadlag.storage.layout import Layout
+from roadlag.schemas import POLL_KEY, REPORT, REPORT_KEY, RUN_KEY
+from roadlag.session import concurrently
+from roadlag.sources.feed import parse_snapshots
+from roadlag.storage.layout import by_day, by_hash, by_hour
 from roadlag.storage.paths import materialize
 from roadlag.storage.warehouse import Warehouse
 from roadlag.streaming.feeds import Batch, Consumer, Feed
+from roadlag.streaming.state import SIGHTING, compared_polls, first_arrivals
 
-_BY_POLL_DAY = Layout(day_of="poll_ts")
+_ENTRY_KEY = [*POLL_KEY, "entry_num"]
 
 
 def stream_poll_stats(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Append each poll's pulled, new and stale counts to `poll_stats`, and return that table."""
-    monitor = _PollMonitor(warehouse, "poll_stats")
-
-    def handle(batch: Batch) -> None:
-        with cached(polls.sightings(monitor.parse_unlogged(batch))) as parsed:
-            monitor.log(parsed, batch)
-
-    Consumer(warehouse, "poll_stats", handle).consume(feed)
+    _poll_monitor(warehouse, "poll_stats").consume(feed)
     return warehouse.read("poll_stats").drop("batch")
 
 
@@ -39,100 +33,109 @@ def ingest_position_feed(warehouse: Warehouse, feed: Feed) -> DataFrame:
     New runs go to `trip_run_vehicle`, unreadable bodies and entries without a whole key to
     `ingest_quarantine`, and counts per poll to `ingest_log`.
     """
-    quarantine = warehouse.table("ingest_quarantine", _BY_POLL_DAY)
+    quarantine = warehouse.table("ingest_quarantine", by_hour("poll_ts"))
     monitor, history = concurrently(
-        warehouse.spark, lambda: _PollMonitor(warehouse, "ingest_log"), lambda: _HistoryWriter(warehouse)
+        warehouse.spark, lambda: _poll_monitor(warehouse, "ingest_log"), lambda: _HistoryWriter(warehouse)
     )
 
+    def arriving_entries(snapshots: DataFrame) -> DataFrame:
+        place = f"if(reason IN ('bad_body', 'missing_key'), struct({', '.join(_ENTRY_KEY)}), NULL) AS faulty_at"
+        return first_arrivals(with_fault(parse_snapshots(snapshots)).selectExpr("*", place), [*REPORT_KEY, "faulty_at"])
+
     def handle(batch: Batch) -> None:
-        lean = monitor.parse_unlogged(batch).selectExpr("* EXCEPT (fields)", "if(is_valid, NULL, fields) AS fields")
-        with cached(lean) as parsed:
-            concurrently(
-                warehouse.spark,
-                lambda: history.store(parsed, batch),
-                lambda: batch.append_to(quarantine, polls.with_fault(parsed.where("NOT is_valid"))),
-                lambda: monitor.log(polls.sightings(parsed), batch),
-            )
-
-    Consumer(warehouse, "ingest", handle).consume(feed)
+        faulty = batch.rows.where("faulty_at IS NOT NULL").select(*_ENTRY_KEY, *REPORT, "reason", "content")
+        concurrently(
+            warehouse.spark,
+            lambda: history.store(batch.rows.where("faulty_at IS NULL").select(*REPORT, "poll_ts"), batch),
+            lambda: batch.append_new(quarantine, faulty, _ENTRY_KEY),
+        )
+
+    Consumer(warehouse, "ingest", handle, arriving_entries).consume(feed, monitor)
     return warehouse.read("bus_position").where("poll_ts IS NOT NULL")
 
 
-class _PollMonitor:
-    """Logs one row per poll. Its memory is the last usable snapshot of each feed.
+class RunRegistry:
+    """`trip_run_vehicle` by day of start, to find runs by key, and `run_ids` in buckets by id, to see which are taken.
 
-    A snapshot that lands only after a newer one was logged is_late. Its predecessor is no longer known,
-    so it is compared as if it were its feed's first.
+    A batch reads only the days of its runs and the buckets of the ids that it draws.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self._log = warehouse.table(name, _BY_POLL_DAY)
-        self._memory = warehouse.table(f"{name}_last_snapshots")
-        seed = latest_positions(reported_runs(warehouse.table("bus_position").read_or_empty()))
-        self._seed = warehouse.table(f"{name}_seed").replace(seed, once=(name, "first start"))
-
-    def parse_unlogged(self, batch: Batch) -> DataFrame:
-        """Parse the batch's distinct snapshots, except those that an earlier batch brought."""
-        snapshots = distinct_snapshots(batch.rows)
-        if self._log.exists():
-            earlier = self._log.read(*self._log.layout.times_of(batch.rows)).where(f"batch < {batch.number}")
-            snapshots = snapshots.join(earlier, POLL_KEY, "left_anti")
-        return parse_snapshots(snapshots)
-
-    def log(self, sightings: DataFrame, batch: Batch) -> None:
-        """Log the batch's polls. The memory moves on last, so a repeated batch compares as it did before."""
-        remembered = self._memory.read() if self._memory.exists() else sightings.limit(0)
-        known = sightings.unionByName(remembered)
-        stats = polls.poll_stats(known, self._seed).join(sightings.where(polls.IS_FIRST_ROW), POLL_KEY, "left_semi")
-        newest = remembered.where(polls.IS_FIRST_ROW).selectExpr("feed_id", "poll_ts AS newest")
-        is_late = "is_usable AND (poll_ts < newest) IS TRUE AS is_late"
-        batch.append_to(self._log, stats.join(newest, "feed_id", "left").selectExpr("* EXCEPT (newest)", is_late))
-        self._memory.replace(polls.last_usable_snapshots(known).hint("rebalance"), batch.receipt)
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse, self._runs = warehouse, warehouse.table("trip_run_vehicle")
+        self._ids = warehouse.table("run_ids", by_hash("id"))
+        self._unregistered = warehouse.table("unregistered_runs", by_day("trip_start_time"))
+        in_history = reported_runs(warehouse.table("bus_position").read_or_empty()).selectExpr("run_id AS id", *RUN_KEY)
+        registered = self._runs.read_or_empty()
+        unregistered = in_history.join(registered, ["id", *RUN_KEY], "left_anti")
+        registered, unregistered = concurrently(
+            warehouse.spark,
+            lambda: self._runs.replace(registered) if self._runs.seed() else registered,
+            lambda: self._unregistered.replace(unregistered, once=("ingest", "first start")),
+        )
+        self._ids.replace(registered.unionByName(unregistered), warehouse.state_of("trip_run_vehicle"))
+
+    def register(self, reports: DataFrame) -> DataFrame:
+        """Add the reports' unknown runs, under their id in the history if they have one; return all their runs."""
+        days = self._runs.layout.partitions_of(reports)
+        known = self._runs.read_or_empty(days)
+        runs = absent_from(reports.selectExpr(*RUN_KEY), known, RUN_KEY).distinct()
+        if runs.isEmpty():
+            return known
+        new = assign_run_ids(runs.join(self._unregistered.read(days), RUN_KEY, "left"), self.possible_holders)
+        self._runs.append(self._runs.layout.packed(new), within=days)
+        # After a stop at this point the receipt is out of date, and the next start lays out the buckets again.
+        self._ids.append(self._ids.layout.packed(new), self._warehouse.state_of("trip_run_vehicle"), within=())
+        return known.unionByName(new)
+
+    def possible_holders(self, drawn: DataFrame) -> DataFrame:
+        """The runs in the buckets of these ids."""
+        return self._ids.read(self._ids.layout.partitions_of(drawn))
 
 
 class _HistoryWriter:
     """Appends new reports to the history under the ids of their runs."""
 
     def __init__(self, warehouse: Warehouse):
-        self._history = warehouse.table("bus_position")
-        self._registry = warehouse.table("trip_run_vehicle")
-        self._source_keys: dict[date, DataFrame] = {}
-        in_history = reported_runs(self._history.read_or_empty()).selectExpr("run_id AS id", *RUN_KEY)
-        unregistered = in_history.join(self._registry.read_or_empty(), ["id", *RUN_KEY], "left_anti")
-        self._unregistered = warehouse.table("unregistered_runs").replace(unregistered, once=("ingest", "first start"))
-
-    def store(self, parsed: DataFrame, batch: Batch) -> None:
+        self._history, self._registry = warehouse.table("bus_position"), RunRegistry(warehouse)
+        self._seed_keys: dict[str, DataFrame] = {}
+
+    def store(self, reports: DataFrame, batch: Batch) -> None:
         """Register the batch's runs first, so that no stored report ever lacks its run."""
-        with cached(polls.first_reports(parsed)) as reports:
-            stored, registry = concurrently(
-                reports.sparkSession, lambda: self._stored_keys(reports), lambda: self._register(reports)
-            )
-            new = with_run_ids(absent_from(reports, stored, REPORT_KEY), registry)
-            batch.append_to(self._history, new.selectExpr("*", f"{point('lon', 'lat')} AS the_geom"))
+        (hours, stored), runs = concurrently(
+            reports.sparkSession, lambda: self._stored_keys(reports), lambda: self._registry.register(reports)
+        )
+        new = with_run_ids(absent_from(reports, stored, REPORT_KEY), runs)
+        batch.append_to(self._history, new.selectExpr("*", f"{point('lon', 'lat')} AS the_geom"), hours)
 
-    def _stored_keys(self, reports: DataFrame) -> DataFrame:
-        """The history's keys around the times of the reports.
+    def _stored_keys(self, reports: DataFrame) -> tuple[list[str], DataFrame]:
+        """The hours of the reports, and the history's keys around them.
 
-        The source of the history need not be split by day, so it is searched only when a day first comes up.
+        The seed of the history need not be split by time, so it is searched only when a day first comes up.
         """
-        days, slots = self._history.layout.times_of(reports)
-        source, written = self._history.read_apart(days, slots)
-        keys = written.selectExpr(*REPORT_KEY)
-        if source is None:
-            return keys
-        if new_days := [day for day in days if day not in self._source_keys]:
-            found = source.where(F.to_date("datetime").isin(new_days)).selectExpr(*REPORT_KEY)
-            self._source_keys |= dict.fromkeys(new_days, materialize(found, "stored-keys"))
-        return reduce(DataFrame.unionByName, {self._source_keys[day] for day in days}, keys)
-
-    def _register(self, reports: DataFrame) -> DataFrame:
-        """Add the reports' unknown runs, under their id in the history if they have one; return all their runs."""
-        registry = self._registry.read_or_empty()
-        recent = self._registry.read(*self._registry.layout.times_of(reports)) if self._registry.exists() else registry
-        runs = absent_from(reports.selectExpr(*RUN_KEY), recent, RUN_KEY).distinct()
-        if runs.isEmpty():
-            return recent
-        new = assign_run_ids(runs.join(self._unregistered, RUN_KEY, "left"), registry.unionByName(self._unregistered))
-        self._registry.append(new)
-        self._registry.compact()
-        return recent.unionByName(new)
+        hours = self._history.layout.partitions_of(reports)
+        keys, days = self._history.scan(hours).select(*REPORT_KEY), {hour.partition("T")[0] for hour in hours}
+        if not (seed := self._history.seed()):
+            return hours, keys
+        if new_days := sorted(days - set(self._seed_keys)):
+            found = seed.read([f"{day}T{hour:02d}" for day in new_days for hour in range(24)])
+            found = found.where(F.to_date("datetime").isin([F.lit(day).cast("date") for day in new_days]))
+            self._seed_keys |= dict.fromkeys(new_days, materialize(found.select(*REPORT_KEY), "stored-keys"))
+        return hours, reduce(DataFrame.unionByName, {self._seed_keys[day] for day in days}, keys)
+
+
+def _poll_monitor(warehouse: Warehouse, name: str) -> Consumer:
+    """Logs one row per poll. A snapshot without a known predecessor is compared with the history's latest positions."""
+    log = warehouse.table(name, by_hour("poll_ts"))
+    latest = latest_positions(reported_runs(warehouse.table("bus_position").read_or_empty()))
+    seed = warehouse.table(f"{name}_seed").replace(latest.selectExpr(f"{SIGHTING} AS sighting"), (name, "first start"))
+
+    def counted(polls: DataFrame) -> DataFrame:
+        uncompared = polls.selectExpr(*POLL_KEY, "explode(uncompared) AS sighting")
+        known = uncompared.limit(0) if uncompared.isEmpty() else uncompared.join(seed, "sighting", "left_semi")
+        return (
+            polls.join(known.groupBy(*POLL_KEY).count(), POLL_KEY, "left")
+            .withColumn("n_new", F.expr("n_new - coalesce(count, 0)"))
+            .selectExpr(*POLL_KEY, "is_usable", "n_pulled", "n_new", "n_pulled - n_new AS n_stale", "is_late")
+        )
+
+    return Consumer(warehouse, name, lambda batch: batch.append_new(log, batch.rows, POLL_KEY, counted), compared_polls)

@@ -1,76 +1,89 @@
-"""Streams that keep tables of reports: each report once, on its edge, or the newest of its trip."""
+"""Streams that keep tables of reports: each report once, on its edge, or as the current one of its trip."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from roadlag.operators.activity import trip_assignments
-from roadlag.operators.polls import first_reports
+from roadlag.operators.live import advance_timeline
 from roadlag.operators.runs import latest_positions
-from roadlag.operators.skew import absent_from, lookup
+from roadlag.operators.skew import lookup
 from roadlag.operators.snapping import edges_by_shape, index_edges, snap_to_edges
 from roadlag.schemas import REPORT, REPORT_KEY
 from roadlag.session import cached
-from roadlag.sources.feed import parse_snapshots
-from roadlag.storage.layout import Layout
+from roadlag.storage.layout import Layout, by_hash, by_hour
 from roadlag.storage.table import Table
 from roadlag.storage.warehouse import Warehouse
-from roadlag.streaming.feeds import Batch, Consumer, Feed, LiveTable
+from roadlag.streaming.feeds import Batch, Consumer, Feed, Step
+from roadlag.streaming.state import arriving_reports
 
-Enrichment = Callable[[DataFrame], DataFrame]
-
-BY_REPORT_DAY = Layout(day_of="datetime")
+# Closed periods lie under the day on which they ended, and the open ones in a partition that sorts after all days.
+_OPEN = "open"
+_BY_END = Layout(partition="ended", expression=f"coalesce(string(date(valid_to)), '{_OPEN}')")
+_PERIOD = {"version": "int", "valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz"}
 
 
 def stream_new_reports(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Append every report to `live_reports` when it is first seen, and return that table."""
-    log = warehouse.table("live_reports", BY_REPORT_DAY)
-    Consumer(warehouse, "new_reports", lambda batch: log_new_reports(log, batch)).consume(feed)
-    return log.read().drop("batch")
+    return _log_reports(warehouse, feed, "new_reports", "live_reports")
 
 
 def stream_snap_positions(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Append every new report to `live_matches` with the nearest edge of its trip's shape, and return that table."""
-    log = warehouse.table("live_matches", BY_REPORT_DAY)
     with snapper(warehouse) as snap:
-        Consumer(warehouse, "snap_positions", lambda batch: log_new_reports(log, batch, snap)).consume(feed)
-    return log.read().drop("batch")
+        return _log_reports(warehouse, feed, "snap_positions", "live_matches", snap)
 
 
 def stream_latest_positions(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Keep the newest report of each scheduled trip in `live_positions`, which starts from the history.
 
-    The first copy of the newest report is a plain streaming aggregate, so this job needs no log:
-    Spark's state holds one report per trip, and a batch writes only the trips that it heard from.
+    A copy that the state has forgotten cannot beat the stored row, so this job needs no log of reports.
     """
-    table = warehouse.table("live_positions", columns={**REPORT, "source": "string", "batch": "bigint"})
-    positions = LiveTable(table, lambda rows: latest_positions(rows, ["source = 'feed'", "-batch"]))
-    stored = warehouse.table("bus_position").read_or_empty().selectExpr(*REPORT, "'history' AS source")
-    table.replace(latest_positions(stored), once=("history", "first start"))
+    positions = warehouse.table("live_positions", by_hash("scheduled_trip_id"), {**REPORT, "source": "string"})
+    positions.replace(_latest_stored(warehouse).selectExpr("*", "'history' AS source"), ("history", "first start"))
 
-    def newest_entries(snapshots: DataFrame) -> DataFrame:
-        arrival = ["poll_ts", "feed_id", "entry_num"]
-        return latest_positions(parse_snapshots(snapshots).where("is_valid").selectExpr(*REPORT, *arrival), arrival)
+    def handle(batch: Batch) -> None:
+        new = batch.rows.selectExpr(*REPORT, "'feed' AS source", "true AS is_new")
+        batch.revise(
+            positions,
+            positions.layout.partitions_of(new),
+            lambda stored: latest_positions(stored.selectExpr("*", "false AS is_new").unionByName(new), ["is_new"]),
+        )
 
-    def upsert(batch: Batch) -> None:
-        # Spark commits its state only if the batch is read to the end, also when the write is skipped.
-        with cached(batch.rows.selectExpr(*REPORT, "'feed' AS source")) as updates:
-            positions.change(batch, updates)
+    Consumer(warehouse, "latest_positions", handle, arriving_reports).consume(feed)
+    return positions.read()
 
-    Consumer(warehouse, "latest_positions", upsert, prepare=newest_entries).consume(feed)
-    return positions.settle()
 
+def stream_fleet_timeline(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Record in `fleet_timeline` from when to when each report was the current one of its trip; see `fleet_as_of`.
+
+    The history's latest positions are current from the start. One write adds the periods that a batch closes and
+    replaces the open ones, so a reader always finds exactly one open period per trip.
+    """
+    timeline = _timeline(warehouse)
+    starting = _latest_stored(warehouse).selectExpr("*", "1 AS version", "CAST(NULL AS timestamp_ntz) AS valid_to")
+    timeline.replace(starting, ("history", "first start"))
 
-def log_new_reports(log: Table, batch: Batch, enrich: Enrichment | None = None) -> DataFrame:
-    """Append the batch's reports that `log` lacks, tagged with the batch number, and return them as stored."""
-    with cached(first_reports(parse_snapshots(batch.rows))) as reports:
-        new = absent_from(reports, log.read(*log.layout.times_of(reports)), REPORT_KEY) if log.exists() else reports
-        return batch.append_to(log, enrich(new) if enrich else new)
+    def handle(batch: Batch) -> None:
+        batch.revise(timeline, [_OPEN], lambda current: advance_timeline(current, batch.rows))
+
+    Consumer(warehouse, "fleet_timeline", handle, arriving_reports).consume(feed)
+    return timeline.read()
+
+
+def fleet_as_of(warehouse: Warehouse, moment: datetime | None = None) -> DataFrame:
+    """Each trip's current report at a moment, or now, from `fleet_timeline`, also while its job runs."""
+    timeline, at = _timeline(warehouse), f"TIMESTAMP_NTZ '{moment}'"
+    if moment is None or not timeline.exists():
+        return timeline.read([_OPEN])
+    periods = timeline.scan().where(f"ended >= '{moment.date()}'").drop("ended")
+    return periods.where(f"(valid_from IS NULL OR valid_from <= {at}) AND (valid_to IS NULL OR {at} < valid_to)")
 
 
 @contextmanager
-def snapper(warehouse: Warehouse) -> Iterator[Enrichment]:
+def snapper(warehouse: Warehouse) -> Iterator[Step]:
     """Index the timetable and the edges once, and yield the function that snaps reports with them.
 
     A batch joins only with the shapes that its trips run on, so it shuffles no more of the index than those.
@@ -86,3 +99,21 @@ def snapper(warehouse: Warehouse) -> Iterator[Enrichment]:
             return snap_to_edges(planned, index.join(planned.select("shape_id").distinct(), "shape_id", "left_semi"))
 
         yield snap
+
+
+def _log_reports(warehouse: Warehouse, feed: Feed, job: str, name: str, enrich: Step | None = None) -> DataFrame:
+    log = warehouse.table(name, by_hour("datetime"))
+
+    def handle(batch: Batch) -> None:
+        batch.append_new(log, batch.rows, REPORT_KEY, enrich)
+
+    Consumer(warehouse, job, handle, arriving_reports).consume(feed)
+    return log.read().drop("batch")
+
+
+def _latest_stored(warehouse: Warehouse) -> DataFrame:
+    return latest_positions(warehouse.table("bus_position").read_or_empty().select(*REPORT))
+
+
+def _timeline(warehouse: Warehouse) -> Table:
+    return warehouse.table("fleet_timeline", _BY_END, {**REPORT, **_PERIOD})

@@ -1,21 +1,36 @@
 """Streams that keep summaries up to date. A late report revises the figures it belongs to.
 
-While a job runs, its table gains a row for each figure that a batch changes. When it ends, only the
-current ones are left.
+Each batch rewrites the partitions that hold its figures, so the tables can be read as they are at any time.
 """
 
 from pyspark.sql import DataFrame
 
 from roadlag.operators import live
 from roadlag.operators.polls import IS_TIMELY
-from roadlag.operators.skew import with_keys
-from roadlag.schemas import EDGE_KEY
-from roadlag.storage.layout import Layout
+from roadlag.operators.skew import with_keys, without_keys
+from roadlag.schemas import EDGE_KEY, REPORT_KEY
+from roadlag.storage.layout import by_day, by_hash, by_hour
 from roadlag.storage.warehouse import Warehouse
-from roadlag.streaming.feeds import Batch, Consumer, Feed, LiveTable, newest_per
-from roadlag.streaming.reports import BY_REPORT_DAY, log_new_reports, snapper
-
-_TALLY = {"shape_id": "string", "edge_seq_num": "int", "deviation_change": "double", "n_runs": "bigint"}
+from roadlag.streaming.feeds import Batch, Consumer, Feed
+from roadlag.streaming.reports import snapper
+from roadlag.streaming.state import arriving_reports
+
+_EDGE_FIGURES = {
+    "shape_id": "string",
+    "edge_seq_num": "int",
+    "n_runs": "bigint",
+    "avg_deviation_change": "double",
+    "max_deviation_change": "double",
+    "tally": "array<struct<deviation_change:double,n_runs:bigint>>",
+}
+_WINDOW = {
+    "route_short_name": "string",
+    "window_start": "timestamp_ntz",
+    "n_reports": "bigint",
+    "n_vehicles": "bigint",
+    "avg_deviation": "double",
+    "max_deviation": "double",
+}
 _SESSION = {
     "vehicle_id": "string",
     "started_at": "timestamp_ntz",
@@ -26,22 +41,27 @@ _SESSION = {
 
 
 def stream_edge_delays(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """Keep the number, mean and maximum of the runs' changes on each edge in `live_edge_delays`."""
-    log = warehouse.table("live_edge_delays_reports", Layout(day_of="trip_start_time"))
-    tallies = LiveTable(warehouse.table("live_edge_delays_tally", columns=_TALLY), live.net_tally)
-    figures = LiveTable(warehouse.table("live_edge_delays"), newest_per(*EDGE_KEY))
+    """Keep the number, mean and maximum of the runs' changes on each edge in `live_edge_delays`.
+
+    An edge's row carries the tally of its changes, from which a revised one can be taken back.
+    """
+    log = warehouse.table("live_edge_delays_reports", by_hour("trip_start_time"))
+    figures = warehouse.table("live_edge_delays", by_hash("shape_id"), _EDGE_FIGURES)
 
     def handle(batch: Batch) -> None:
-        new = log_new_reports(log, batch, snap)
-        visits = log.read(*log.layout.times_of(new)).join(new, live.VISIT_KEY, "left_semi")
-        revised = tallies.change(batch, live.change_revisions(visits, is_new=f"batch = {batch.number}"))
-        tally = live.net_tally(tallies.table.read().join(revised, EDGE_KEY, "left_semi"))
-        # An edge whose only change was withdrawn gets a row without figures.
-        figures.change(batch, revised.select(*EDGE_KEY).distinct().join(live.edge_figures(tally), EDGE_KEY, "left"))
+        new = batch.append_new(log, batch.rows, REPORT_KEY, snap).where("shape_id IS NOT NULL")
+        visits = log.read(log.layout.partitions_of(new)).join(new, live.VISIT_KEY, "left_semi")
+        revisions = live.change_revisions(visits, is_new=f"batch = {batch.number}")
+
+        def revised(stored: DataFrame) -> DataFrame:
+            tally = stored.selectExpr(*EDGE_KEY, "inline(tally)")
+            return live.edge_figures(live.net_tally(tally.unionByName(revisions)))
+
+        batch.revise(figures, figures.layout.partitions_of(new), revised)
 
     with snapper(warehouse) as snap:
-        Consumer(warehouse, "edge_delays", handle).consume(feed)
-    return figures.settle().where("n_runs IS NOT NULL")
+        Consumer(warehouse, "edge_delays", handle, arriving_reports).consume(feed)
+    return figures.read().drop("tally")
 
 
 def stream_route_delay_windows(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -49,17 +69,17 @@ def stream_route_delay_windows(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
     Reports count if they were first seen within an hour of their own time.
     """
-    log = warehouse.table("live_route_windows_reports", BY_REPORT_DAY)
-    table = warehouse.table("live_route_windows", Layout(day_of="window_start"))
-    windows = LiveTable(table, newest_per(*live.WINDOW_KEY))
+    log = warehouse.table("live_route_windows_reports", by_hour("datetime"))
+    windows = warehouse.table("live_route_windows", by_hour("window_start"), _WINDOW)
 
     def handle(batch: Batch) -> None:
-        new = log_new_reports(log, batch, live.with_window_start).where(IS_TIMELY)
-        affected = with_keys(log.read(*log.layout.times_of(new)).where(IS_TIMELY), new, live.WINDOW_KEY)
-        windows.change(batch, live.route_delay_windows(affected))
+        new = batch.append_new(log, batch.rows, REPORT_KEY, live.with_window_start).where(IS_TIMELY)
+        hours = log.layout.partitions_of(new)
+        fresh = live.route_delay_windows(with_keys(log.read(hours).where(IS_TIMELY), new, live.WINDOW_KEY))
+        batch.revise(windows, hours, lambda stored: without_keys(stored, new, live.WINDOW_KEY).unionByName(fresh))
 
-    Consumer(warehouse, "route_delay_windows", handle).consume(feed)
-    return windows.settle()
+    Consumer(warehouse, "route_delay_windows", handle, arriving_reports).consume(feed)
+    return windows.read()
 
 
 def stream_vehicle_sessions(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -68,12 +88,14 @@ def stream_vehicle_sessions(warehouse: Warehouse, feed: Feed) -> DataFrame:
     Reports count if they were first seen within an hour of their own time. Open sessions are in the
     table too, and a late report may start, extend or join sessions.
     """
-    log = warehouse.table("live_vehicle_sessions_reports", BY_REPORT_DAY)
-    table = warehouse.table("live_vehicle_sessions", Layout(day_of="ended_at"), _SESSION)
-    sessions = LiveTable(table, live.merge_sessions)
+    log = warehouse.table("live_vehicle_sessions_reports", by_hour("datetime"))
+    sessions = warehouse.table("live_vehicle_sessions", by_day("ended_at"), _SESSION)
 
     def handle(batch: Batch) -> None:
-        sessions.change(batch, live.report_spans(log_new_reports(log, batch).where(IS_TIMELY)))
+        new = batch.append_new(log, batch.rows, REPORT_KEY).where(IS_TIMELY)
+        reach = new.selectExpr(f"string(date(min(datetime) - INTERVAL {live.SESSION_GAP_SECONDS} SECONDS))").first()[0]
+        days = [day for day in sessions.partitions() if reach and day >= reach]
+        batch.revise(sessions, days, lambda stored: live.merge_sessions(stored.unionByName(live.report_spans(new))))
 
-    Consumer(warehouse, "vehicle_sessions", handle).consume(feed)
-    return sessions.settle().selectExpr("* EXCEPT (trips)", "bigint(size(trips)) AS n_trips")
+    Consumer(warehouse, "vehicle_sessions", handle, arriving_reports).consume(feed)
+    return sessions.read().selectExpr("* EXCEPT (trips)", "bigint(size(trips)) AS n_trips")

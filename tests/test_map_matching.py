@@ -7,11 +7,12 @@ from itertools import pairwise
 
 import pytest
 
-from roadlag.operators import map_matching
+from roadlag.operators import map_matching, tiles
 from roadlag.plans.matching import match_runs_to_roads
 from roadlag.plans.network import match_shapes_to_roads
 from roadlag.plans.reports import publish_detour_hotspots
 from roadlag.queries import matching, network, sql
+from roadlag.storage.paths import materialize
 from tests.brute_force import line_metres, metres_to_line, places_of
 from tests.builders import Place, at, edge, frame, report, response, road, shape, trip
 from tests.compare import rows_of
@@ -45,11 +46,14 @@ def _blocks(corners: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     return [(n, y, 2 * x, 2 * u) if y == v else (n, 10 + x, 2 * y, 2 * v) for n, ((x, y), (u, v)) in steps]
 
 
-def _path(spark, places: list[Place], roads: list[dict], **settings: float) -> list[tuple]:
+def _moves(spark, places: list[Place], roads: list[dict], **settings: float):
     points = frame(spark, "id int, seq int, lon double, lat double", [(1, n, *place) for n, place in enumerate(places)])
-    moves = map_matching.match_traces(
-        points, frame(spark, "roads", roads * 2), ["id"], replace(map_matching.SHAPE_SETTINGS, **settings)
-    )
+    index = materialize(tiles.road_items(frame(spark, "roads", roads * 2)), "index")
+    return map_matching.match_traces(points, index, ["id"], replace(map_matching.SHAPE_SETTINGS, **settings))
+
+
+def _path(spark, places: list[Place], roads: list[dict], **settings: float) -> list[tuple]:
+    moves = _moves(spark, places, roads, **settings)
     return rows_of(map_matching.path_edges(moves, ["id"]), "edge_seq_num", "way_id", "start_point_num", "end_point_num")
 
 
@@ -86,6 +90,8 @@ def test_a_short_shape_does_not_claim_a_long_segment(spark):
     roads = [road(1, [_place(-6, 0), _place(0, 0)]), road(2, [_place(0, 0), _place(1, 0)])]
     assert _path(spark, [_place(-3, 0), _place(-2.77, 0)], roads) == []
     assert _path(spark, [_place(x, 0) for x in (-0.3, 0.3, 0.6, 1)], roads) == [(0, 2, 0, 1)]
+    surplus = map_matching.surplus_moves(_moves(spark, [_place(-3, 0), _place(-2.77, 0)], roads), ["id"])
+    assert rows_of(surplus, "way_id", "point_num") == [(1, 0)]
 
 
 def test_the_job_writes_edges_line_and_points_and_skips_finished_shapes(warehouse_of, stopped_before):
@@ -143,6 +149,7 @@ def test_detours_and_runs_without_a_shape_are_matched_to_the_roads_they_took(war
         ("R", 3, 13, None, 1, 1, 0.178),
     ]
     assert set(rows_of(match_runs_to_roads(warehouse, min_detour_reports=8), "reason")) == {("no_shape",)}
+    assert rows_of(warehouse.read("unmatched_strays"), "run_id", "reason") == [(2, "detour")] * 7
 
 
 @pytest.fixture(scope="module")

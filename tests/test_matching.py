@@ -5,6 +5,7 @@ import re
 import pytest
 
 from roadlag.functions.clock import TimeWindow
+from roadlag.operators import snapping
 from roadlag.operators.activity import pending_runs
 from roadlag.operators.edges import edge_ranges
 from roadlag.plans import matching
@@ -61,7 +62,7 @@ def test_ties_holes_backward_jumps_and_lost_reports(warehouse_of):
     ]
 
 
-def test_without_broadcasts_reports_are_shuffled_four_times_and_never_as_candidates(spark, warehouse_of, capsys):
+def test_without_broadcasts_reports_are_shuffled_twice_and_never_as_candidates(spark, warehouse_of, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     warehouse = Warehouse.scratch(session, str(warehouse_of(**main_street.TABLES).source.folder))
@@ -69,8 +70,17 @@ def test_without_broadcasts_reports_are_shuffled_four_times_and_never_as_candida
     match_runs(warehouse, warehouse.read("bus_position"), runs, 50).explain("formatted")
     plan = capsys.readouterr().out
     shuffled = re.findall(r"\) Exchange\nInput.*deviation.*", plan)
-    assert len(shuffled) == 4 and not any(re.search("edges|from_lon", columns) for columns in shuffled)
-    assert "matched_ways" not in plan
+    assert len(shuffled) == 2 and not any(re.search("dist_meters|from_lon", columns) for columns in shuffled)
+    assert not re.search(r"Left keys.*shape_id.*(cell_x|place)", plan)
+
+
+def test_a_busy_shape_is_matched_in_shares_with_the_same_rows(warehouse_of, tiny_data, monkeypatch):
+    warehouse = warehouse_of(tiny_data)
+    reports = warehouse.read("bus_position")
+    runs = pending_runs(reports, reports.limit(0), warehouse.read("trips"))
+    whole = rows_of(match_runs(warehouse, reports, runs, 50))
+    monkeypatch.setattr(snapping, "RUNS_PER_SHARE", 2)
+    assert rows_of(match_runs(warehouse, reports, runs, 50)) == whole != []
 
 
 def test_later_jobs_read_the_stored_ranges_and_matched_runs_while_they_are_current(warehouse_of, monkeypatch):

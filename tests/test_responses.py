@@ -158,7 +158,7 @@ def test_steps_come_from_the_first_matching_and_go_to_a_folder_per_shape(spark,
     assert rows_of(steps, "shape_id", "chunk_num", "step_num", "name", "line") == [
         (*key, n, name, None) for key in (("007", 2), ("a_b", 0)) for n, name in enumerate(["", 'a,"b"\n', None])
     ]
-    assert {path.parent.name for path in tmp_path.rglob("*.csv")} == {"of_shape_id=007", "of_shape_id=a_b"}
+    assert {path.parents[1].name for path in tmp_path.rglob("*.csv")} == {"of_shape_id=007", "of_shape_id=a_b"}
 
 
 def test_requests_hold_the_whole_line_of_each_unmatched_shape_busiest_first(spark, data, duck):

@@ -4,14 +4,14 @@ import csv
 import io
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from contextlib import suppress
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from roadlag.plans.loading import activate_schedule_bundle, load_schedule_bundles
+from roadlag.plans.loading import activate_schedule_bundle, enforce_schedule_keys, load_schedule_bundles
 from roadlag.plans.network import match_shapes_to_roads
 from roadlag.queries.catalogue import QUERIES
 from roadlag.sources import schedule
@@ -146,13 +146,82 @@ def test_a_file_in_a_folder_loads_the_same_however_it_is_cut(spark, tmp_path, bl
     assert max(len(body) for (body,) in rows_of(pieces, "body")) < 100 + 30 * lines
 
 
+def test_a_quote_that_never_closes_rejects_its_file_without_putting_it_together(spark, tmp_path):
+    records = "".join(f"{n},plain\n" for n in range(500))
+    _write_stops(tmp_path, {name: f'stop_id,stop_name\n0,"x\n{records}{end}' for name, end in (("a", ""), ("b", '"'))})
+    pieces = schedule.read_bundle_files(spark, str(tmp_path), lines=7)
+    assert rows_of(pieces.where("bundle_id = 'a'"), "body") == [(None,)]
+    report = schedule.file_report(schedule.file_chunks(pieces))
+    assert rows_of(report, "bundle_id", "n_rows", "reason") == [("a", 0, "unclosed quote"), ("b", 1, None)]
+
+
+def _statuses(tables: dict[str, list[dict]]) -> Counter:
+    """How many records of one bundle's tables get each status, record by record."""
+    keys = {"agency": ["agency_id"], "calendar": ["service_id"], "stops": ["stop_id"], "routes": ["route_id"]}
+    keys |= {"trips": ["trip_id"], "stop_times": ["trip_id", "stop_sequence"]}
+    parents = {"routes": ["agency"], "trips": ["routes", "calendar"], "stop_times": ["trips", "stops"]}
+    known = {("calendar", row.get("service_id")) for row in tables.get("calendar_dates", [])}
+    kept, counts = set(known), Counter()
+    for table, key in keys.items():
+        records = Counter(frozenset(row.items()) for row in tables.get(table, []))
+        holders = Counter(tuple(map(dict(record).get, key)) for record in records)
+        for record, copies in records.items():
+            own = tuple(map(dict(record).get, key))
+            wanted = {(name, dict(record).get(keys[name][0])) for name in parents.get(table, [])} - {("agency", None)}
+            faults = {
+                "missing_key": None in (*own, *dict(wanted).values()),
+                "key_clash": holders[own] > 1,
+                "orphan": not wanted <= known,
+                "parent_dropped": not wanted <= kept,
+            }
+            status = next(filter(faults.get, faults), "kept")
+            counts.update({(table, status): 1, (table, "repeat"): copies - 1})
+            known.add((table, *own))
+            kept |= {(table, *own)} if status == "kept" else set()
+    return +counts
+
+
+def test_keys_and_references_are_enforced_as_record_by_record(spark, data, files):
+    bundles = defaultdict(dict)
+    for bundle, name, rows in files:
+        bundles[bundle][name.removesuffix(".txt")] = rows or []
+    expected = [(bundle, *key, n) for bundle, tables in bundles.items() for key, n in _statuses(tables).items()]
+    assert_same_rows(QUERIES["enforce_schedule_keys"](spark, data), expected)
+
+
+def test_a_broken_record_takes_its_dependants_along_and_a_rerun_doubles_nothing(spark, warehouse_of):
+    bodies = {
+        "agency": "agency_id,agency_name\nA,one\nA,other\nB,sound",
+        "calendar_dates": "service_id\nS",
+        "routes": "route_id,agency_id\nclashed,A\nsound,B\nsound,B\nown,\nlost,C",
+        "trips": "trip_id,route_id,service_id\n1,clashed,S\n2,sound,S\n3,own,S\n3,own,\n4,clashed,T",
+        "stops": "stop_id\nx",
+        "stop_times": "trip_id,stop_sequence,stop_id\n1,1,x\n2,1,x\n2,01,x\n2,2,X\n2,,x",
+    }
+    warehouse = warehouse_of()
+    files = [(bundle, f"{name}.txt", body) for bundle in "ab" for name, body in bodies.items()]
+    load_schedule_bundles(warehouse, frame(spark, "gtfs_files", files))
+    enforce_schedule_keys(warehouse)
+    expected = _statuses({name: _records(f"{name}.txt", body) for name, body in bodies.items()})
+    assert_same_rows(enforce_schedule_keys(warehouse, "a"), [("a", *key, n) for key, n in expected.items()])
+    assert len({status for _, status in expected}) == 6
+    assert rows_of(warehouse.read("consistent_trips"), "bundle_id", "trip_id") == [("a", "2"), ("b", "2")]
+    set_aside = warehouse.read("schedule_quarantine").where("bundle_id = 'a' AND table_name = 'routes'")
+    assert rows_of(set_aside, "status", "get_json_object(content, '$.route_id')") == [
+        ("orphan", "lost"),
+        ("parent_dropped", "clashed"),
+        ("repeat", "sound"),
+    ]
+
+
 def test_a_reload_replaces_only_its_own_bundle(spark, warehouse_of):
     warehouse = warehouse_of()
     first = [("a", "trips.txt", "trip_id\n1\n"), ("a", "stops.txt", "stop_id\n1\n"), ("b", "trips.txt", "trip_id\n2\n")]
     load_schedule_bundles(warehouse, frame(spark, "gtfs_files", first))
-    (untouched,) = (path for path in warehouse.read("schedule_trips").inputFiles() if "bundle_id=b" in path)
+    before = set(warehouse.table("schedule_trips").paths())
     load_schedule_bundles(warehouse, frame(spark, "gtfs_files", [("a", "trips.txt", "trip_id\n3\n3\n")]))
-    assert untouched in warehouse.read("schedule_trips").inputFiles()
+    (untouched,) = before & set(warehouse.table("schedule_trips").paths())
+    assert rows_of(spark.read.parquet(untouched), "bundle_id") == [("b",)]
     assert rows_of(warehouse.read("schedule_trips"), "bundle_id", "trip_id") == [("a", "3"), ("a", "3"), ("b", "2")]
     assert warehouse.read("schedule_stops").count() == 0
     with pytest.raises(ValueError, match="lacks a loaded file"):

@@ -5,12 +5,14 @@ import re
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadlag.functions.clock import TimeWindow
+from roadlag.plans.upkeep import repack_history
 from roadlag.queries.network import shape_routes, shared_way_ranges
 from roadlag.storage.paths import SharedPath, materialize, scratch_folder
-from roadlag.storage.warehouse import CSV, Warehouse
+from roadlag.storage.warehouse import CSV, Warehouse, upsert
 from tests.builders import frame, report
 from tests.compare import assert_same_rows, rows_of
 
@@ -78,20 +80,20 @@ def test_reads_and_merges_touch_only_their_days(spark, warehouse_of):
     table = warehouse.table("bus_position")
     table.replace(_reports(spark, (1, 0), (2, 1), (3, 1), (4, 2)))
     second_day = warehouse.read("bus_position", TimeWindow.of_day(date(2017, 12, 14)))
-    assert all("day=2017-12-14" in path for path in second_day.inputFiles())
+    assert all("hour=2017-12-14T17" in path for path in second_day.inputFiles())
 
     other_days = {path for path in table.paths() if "2017-12-14" not in path}
     change = _reports(spark, (5, 1))
-    table.merge(change, ["run_id"], outdated=_reports(spark, (2, 1)), only=table.layout.times_of(change)[0])
+    upsert(table, change, ["run_id"], outdated=_reports(spark, (2, 1)), only=table.layout.partitions_of(change))
     assert _runs(table) == [1, 3, 4, 5]
     assert other_days < set(table.paths())
 
 
 def test_merging_only_new_keys_rewrites_nothing(spark, warehouse_of):
     table = warehouse_of().table("numbers")
-    table.merge(spark.range(2), ["id"])
+    upsert(table, spark.range(2), ["id"])
     before = table.paths()
-    table.merge(spark.range(2, 3), ["id"])
+    upsert(table, spark.range(2, 3), ["id"])
     assert table.paths()[:-1] == before and rows_of(table.read()) == [(0,), (1,), (2,)]
 
 
@@ -107,22 +109,25 @@ def test_a_source_partitioned_by_day_is_pruned(spark, warehouse_of, tmp_path):
     assert rows_of(warehouse.read("bus_position", TimeWindow.of_day(date(2017, 12, 14))), "run_id") == [(2,), (3,)]
 
 
-def test_compaction_folds_appends_without_changing_rows(spark, warehouse_of):
-    table = warehouse_of(bus_position=[report(9, 0, 1, 2)]).table("bus_position")
-    for run in range(4):
+def test_repacking_folds_appends_and_the_seed_without_changing_rows(spark, warehouse_of):
+    warehouse = warehouse_of(bus_position=[report(8, DAY, 1, 2), report(9, 0, 1, 2)])
+    table = warehouse.table("bus_position")
+    for run in range(3):
         table.append(_reports(spark, (run, 0)))
-        table.compact(appends=3)
-    assert _runs(table) == [0, 1, 2, 3, 9]
-    assert len(table.paths()) == 3
+    repack_history(warehouse, TimeWindow.of_day(date(2017, 12, 13)))
+    assert _runs(table) == [0, 1, 2, 8, 9]
+    assert (len(table.paths()), len(table.unused_paths())) == (2, 3)
 
 
-def test_folded_folders_are_folded_again_and_a_restart_keeps_what_it_needs(spark, warehouse_of):
-    table = warehouse_of().table("numbers")
-    for number in range(8):
-        last = table.append(spark.range(number, number + 1), once=("stream", str(number)))
-        table.compact(appends=2)
-    assert len(table.paths()) == 1 and table.read().count() == 8
-    assert not any(unused in needed for unused in table.unused_paths() for needed in last.inputFiles())
+def test_the_rows_of_a_stopped_write_stay_hidden_from_spark_and_from_other_readers(spark, warehouse_of, stopped_before):
+    table = warehouse_of().table("bus_position")
+    table.replace(_reports(spark, (1, 0), (2, 1)))
+    with stopped_before("bus_position"):
+        table.replace(_reports(spark, (3, 0), (4, 2)), only=["2017-12-13T17"])
+    assert _runs(table) == [1, 2]
+    table.replace(_reports(spark, (5, 1), (6, 2)), only=["2017-12-14T17"])
+    assert _runs(table) == [1, 5, 6]
+    assert [run for path in table.paths() for run in pq.read_table(path)["run_id"].to_pylist()] == [1, 5, 6]
 
 
 def test_a_call_after_a_day_of_polls_costs_what_the_first_did(spark, warehouse_of, monkeypatch):
@@ -138,18 +143,18 @@ def test_a_call_after_a_day_of_polls_costs_what_the_first_did(spark, warehouse_o
         patch.delattr(SharedPath, "names")
         assert table.read().count() == 3 and len(probes) < 60
         probes.clear()
-        assert table.read().count() == 3 and len(probes) == 1
+        assert table.read().count() == 3 and len(set(map(str, probes))) == 1
     table.append(spark.range(1))
     assert (markers / "000017281.json").exists()
 
 
-def test_a_batch_reads_only_its_own_ten_minutes_of_the_history(spark, warehouse_of, capsys):
+def test_a_batch_lists_only_its_own_hour_and_spark_prunes_by_partition_filters(spark, warehouse_of, capsys):
     table = warehouse_of().table("bus_position")
-    table.replace(frame(spark, "bus_position", [report(*run, 1, 2) for run in enumerate((-1, 0, 599, 600))]))
-    around = table.read(*table.layout.times_of(frame(spark, "bus_position", [report(9, 300, 1, 2)])))
-    assert rows_of(around, "run_id") == [(1,), (2,)]
-    around.explain("formatted")
-    assert re.search(r"PushedFilters: .*EqualTo\(time_slot", capsys.readouterr().out)
+    table.replace(frame(spark, "bus_position", [report(*run, 1, 2) for run in enumerate((-1, 0, 3599, 3600))]))
+    around = table.read(table.layout.partitions_of(frame(spark, "bus_position", [report(9, 300, 1, 2)])))
+    assert rows_of(around, "run_id") == [(1,), (2,)] and len(around.inputFiles()) == 1
+    table.scan().where("hour > '2017-12-13T17'").explain("formatted")
+    assert re.search(r"PartitionFilters: (?=.*write_num)(?=.*hour\S* > 2017-12-13T17)", capsys.readouterr().out)
 
 
 def test_a_missing_table_is_an_error_unless_empty_will_do(spark, tmp_path):

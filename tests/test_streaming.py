@@ -4,8 +4,8 @@ import json
 import os
 import random
 import time
+from collections import Counter
 from datetime import datetime
-from functools import partialmethod
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
@@ -13,16 +13,24 @@ import pytest
 
 from roadlag.queries import feed, sql
 from roadlag.schemas import REPORT_KEY, RUN_KEY
-from roadlag.storage.table import Table
-from roadlag.streaming import ingest, reports, summaries
-from roadlag.streaming.feeds import Consumer, LiveFeed, Replay
+from roadlag.streaming import ingest, reports, state, summaries
+from roadlag.streaming.feeds import Batch, Consumer, LiveFeed, Replay
 from tests import main_street
-from tests.builders import EVENING, entry, report, snapshot, trip, write_tables
+from tests.builders import EVENING, at, entry, frame, report, snapshot, trip, write_tables
 from tests.compare import assert_same_rows, database, rows_of
 
 MIDNIGHT = 7 * 3600
 HOURLY = 60
 
+LIVE_KEYS = {
+    "live_positions": ["scheduled_trip_id"],
+    "poll_stats": ["feed_id", "poll_ts"],
+    "fleet_timeline": ["scheduled_trip_id", "valid_to"],
+    "live_edge_delays": ["shape_id", "edge_seq_num"],
+    "live_route_windows": ["route_short_name", "window_start"],
+    "live_vehicle_sessions": ["vehicle_id", "started_at"],
+}
+
 NEW_TO_HISTORY = f"""
     SELECT * EXCLUDE (feed_id) FROM ({sql.statement("stream_new_reports")})
     ANTI JOIN bus_position USING ({", ".join(REPORT_KEY)})
@@ -81,17 +89,24 @@ def _assert_sound_run_ids(history) -> None:
         (reports.stream_new_reports, "live_reports"),
         (reports.stream_snap_positions, "live_matches"),
         (reports.stream_latest_positions, "live_positions"),
-        (ingest.stream_poll_stats, "poll_stats_last_snapshots"),
+        (ingest.stream_poll_stats, "poll_stats"),
+        (reports.stream_fleet_timeline, "fleet_timeline"),
         (summaries.stream_edge_delays, "live_edge_delays"),
         (summaries.stream_route_delay_windows, "live_route_windows"),
         (summaries.stream_vehicle_sessions, "live_vehicle_sessions"),
     ],
 )
-def test_a_stream_stopped_in_mid_batch_resumes_to_the_same_result(
+def test_a_stream_has_one_row_per_key_between_batches_and_resumes_to_the_same_result(
     night_feed, warehouse_of, stopped_before, monkeypatch, job, last_table
 ):
-    monkeypatch.setattr(Table, "compact", partialmethod(Table.compact, appends=2))
-    warehouse = warehouse_of(night_feed)
+    warehouse, run_batch, most_per_key = warehouse_of(night_feed), Consumer._run_batch, set()
+
+    def run_and_read(consumer: Consumer, rows, number: int) -> None:
+        run_batch(consumer, rows, number)
+        keys = Counter(rows_of(warehouse.read(last_table), *LIVE_KEYS.get(last_table, REPORT_KEY)))
+        most_per_key.add(max(keys.values(), default=1))
+
+    monkeypatch.setattr(Consumer, "_run_batch", run_and_read)
     archive = Replay(warehouse.read("feed_snapshots"), HOURLY)
     with stopped_before(last_table, write=2):
         job(warehouse, archive)
@@ -99,7 +114,7 @@ def test_a_stream_stopped_in_mid_batch_resumes_to_the_same_result(
     with database(night_feed) as duck:
         expected = duck.sql(sql.statement(job.__name__))
         assert_same_rows(result.select(*expected.columns), expected.fetchall())
-    assert result.count() > 2
+    assert result.count() > 2 and most_per_key == {1}
 
 
 @pytest.mark.parametrize("table", ["bus_position", "ingest_log"])
@@ -186,9 +201,57 @@ def test_a_replay_is_one_query_with_a_batch_per_step_in_poll_order(night_feed, w
     assert (len(starts), hours) == (1, [{(23,)}, {(0,)}, {(1,)}])
 
 
-def test_a_batch_writes_only_the_keys_that_it_changes(warehouse_of, stopped_before):
-    polls = [snapshot(0, entry(1, 0), entry(2, 0), entry(3, 0)), snapshot(3600, entry(2, 3590))]
+def test_a_batch_rewrites_only_the_buckets_that_it_changes(warehouse_of):
+    polls = [snapshot(0, *(entry(run, 0) for run in range(1, 9))), snapshot(3600, entry(2, 3590))]
     warehouse = warehouse_of(feed_snapshots=polls)
-    with stopped_before("live_positions", write=4):
-        reports.stream_latest_positions(warehouse, Replay(warehouse.read("feed_snapshots"), HOURLY))
-    assert rows_of(warehouse.read("live_positions"), "batch", "scheduled_trip_id") == [(0, 1), (0, 2), (0, 3), (1, 2)]
+    positions = reports.stream_latest_positions(warehouse, Replay(warehouse.read("feed_snapshots"), HOURLY))
+    assert rows_of(positions, "scheduled_trip_id", "minute(datetime)") == [(n, 59 * (n == 2)) for n in range(1, 9)]
+    writes = Counter(path.rpartition("=")[2] for path in warehouse.table("live_positions").paths())
+    assert writes["2"] == 1 < writes["1"]
+
+
+@pytest.mark.parametrize(
+    ("memory", "n_checked", "n_kept"), [("1000 days", [1, 1, 1, 1], 4), ("1 millisecond", [1, 2, 2, 2], 2)]
+)
+def test_the_state_spares_lookups_and_forgets_but_the_first_copy_always_wins(
+    warehouse_of, monkeypatch, memory, n_checked, n_kept
+):
+    polls = [snapshot(3600 * n, entry(1, -90_000, deviation=n), entry(1, n - 90_000, deviation=9)) for n in range(4)]
+    warehouse, checked, queries = warehouse_of(feed_snapshots=polls), [], []
+    start, append_new = Consumer.start, Batch.append_new
+    monkeypatch.setattr(state, "MEMORY", memory)
+    monkeypatch.setattr(Consumer, "start", lambda *args, **more: queries.append(start(*args, **more)) or queries[-1])
+    monkeypatch.setattr(Batch, "append_new", lambda *args: checked.append(args[2].count()) or append_new(*args))
+    found = reports.stream_new_reports(warehouse, Replay(warehouse.read("feed_snapshots"), HOURLY))
+    assert rows_of(found, "second(datetime)", "deviation") == [(0, 0), (1, 9), (2, 9), (3, 9)]
+    assert (checked, queries[0].lastProgress.stateOperators[0].numRowsTotal) == (n_checked, n_kept)
+
+
+def test_one_new_run_reads_one_bucket_of_the_registry_and_avoids_a_taken_id(spark, warehouse_of, monkeypatch):
+    new = frame(spark, "bus_position", [report(999, 0, 1, 2)])
+    (drawn,) = new.selectExpr(f"shiftrightunsigned(xxhash64({', '.join(RUN_KEY)}, 0), 1)").first()
+    warehouse = warehouse_of(trip_run_vehicle=[(n or drawn, n, at(-86_400 * (n % 3)), "v") for n in range(200)])
+    registry, read, holders = ingest.RunRegistry(warehouse), [], ingest.RunRegistry.possible_holders
+    monkeypatch.setattr(ingest.RunRegistry, "possible_holders", lambda *args: read.append(holders(*args)) or read[-1])
+    runs = registry.register(new)
+    assert [len(frame.inputFiles()) for frame in read] == [1, 1] and all(frame.count() < 30 for frame in read)
+    assert runs.count() == 68 and rows_of(warehouse.read("run_ids"), "count(DISTINCT id)") == [(201,)]
+    assert registry.register(new).count() == 68 and len(read) == 2
+
+
+def test_the_fleet_at_any_time_also_where_one_poll_time_spans_two_batches(warehouse_of, tmp_path):
+    warehouse, landing = warehouse_of(bus_position=[report(1, 0, 1, 2, 7)]), tmp_path / "landing"
+    landing.mkdir()
+    first = [snapshot(10, entry(1, 0, deviation=1), entry(2, 5, deviation=2)), snapshot(20, entry(1, 15, deviation=3))]
+    second = [snapshot(20, entry(1, 18, deviation=4), feed_id="west"), snapshot(90_000, entry(2, 6, deviation=5))]
+    for name, polls in (("a.json", first), ("b.json", second)):
+        (landing / name).write_text("\n".join(json.dumps(poll, default=datetime.isoformat) for poll in polls))
+        timeline = reports.stream_fleet_timeline(warehouse, LiveFeed(str(landing), "json", duration_minutes=0))
+    assert rows_of(timeline, "scheduled_trip_id", "version", "valid_from", "valid_to", "deviation") == [
+        (1, 1, None, at(20), 7),
+        (1, 2, at(20), None, 4),
+        (2, 1, at(10), at(90_000), 2),
+        (2, 2, at(90_000), None, 5),
+    ]
+    fleets = [rows_of(reports.fleet_as_of(warehouse, moment), "deviation") for moment in (at(9), at(10), at(20), None)]
+    assert fleets == [[(7,)], [(2,), (7,)], [(2,), (4,)], [(4,), (5,)]]

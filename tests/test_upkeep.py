@@ -1,6 +1,8 @@
 """Regional scales, road updates, stored headways and the options of the jobs, on the made-up main street."""
 
 import json
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -102,6 +104,27 @@ def test_headways_are_stored_for_one_day_and_replaced_by_a_rerun(warehouse_of):
     assert stored == [(0, 40, None), (1, 40, None), (2, 40, None), (3, 40, 300)]
 
 
+def test_the_daily_jobs_and_the_animation_leave_older_days_unread(warehouse_of):
+    def drive(run: int, *seconds: int) -> list[dict]:
+        return [report(run, moment, -77.0395, 38.9001, scheduled_trip_id=1) for moment in seconds]
+
+    days = [TimeWindow.of_day(EVENING.date() + timedelta(days=n)) for n in range(4)]
+    reports = drive(1, 0, 10) + drive(2, 86_400, 86_410) + drive(3, 197_990, 198_010)
+    warehouse = warehouse_of(**main_street.TABLES | {"bus_position": reports})
+    warehouse.table("bus_position").replace(warehouse.read("bus_position"))
+    match_positions(warehouse, days[0])
+    publish_daily_headways(warehouse, EVENING.date())
+    # Made-up rubbish in place of the first day's files, which only a reader of that day would trip over.
+    for file in Path(str(warehouse.folder)).glob("bus_position*/*/*=2017-12-13*/*/part-*"):
+        file.write_text("not Parquet")
+
+    assert set(rows_of(match_positions(warehouse, days[1]), "run_id")) == {(2,)}
+    publish_daily_headways(warehouse, days[1].start.date())
+    assert set(rows_of(match_positions(warehouse, TimeWindow(days[2].start, days[3].end)), "run_id")) == {(3,)}
+    frames = export_road_animation(warehouse, TimeWindow(days[3].start, at(198_005)))
+    assert rows_of(frames, "run_id", "frame_ts") == [(3, at(198_000)), (3, at(198_005))]
+
+
 def test_tracks_and_frames_can_be_limited_to_one_road_and_a_window(warehouse_of):
     warehouse, window = warehouse_of(**main_street.TABLES), TimeWindow(at(20), at(60))
     match_positions(warehouse, DAY)
