@@ -47,6 +47,10 @@ class _Threshold:
         """How many shingles of a set a similar set can lack."""
         return f"({size} * {self.ratio.denominator - self.ratio.numerator} div {self.ratio.denominator})"
 
+    def largest_partner(self, overlap: str, size: str) -> str:
+        """How large a set can be and still be similar to one of this size with this overlap."""
+        return f"({overlap} * {self.ratio.denominator + self.ratio.numerator} div {self.ratio.numerator} - {size})"
+
     def reached(self, overlap: str, sizes: str = "a.size + b.size") -> str:
         """That two sets with this overlap and sum of sizes are similar."""
         return f"({overlap}) * {self.ratio.denominator + self.ratio.numerator} >= ({sizes}) * {self.ratio.numerator}"
@@ -89,14 +93,12 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Jac
     )
 
 
-def near_duplicate_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = False
-) -> DataFrame:
-    """For each row of (doc_id, text): doc_id, n_shingles, component_id, component_size, is_first and its key.
+def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """For each row of (doc_id, text): doc_id, n_shingles, component_id, component_size, linked_to, is_first, its key.
 
     Documents link if their sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
-    component_id is the least doc_id that links lead to, and is_first marks one row that has it.
-    `count_links` adds the n_links of `jaccard_join`, at the cost of verifying every link.
+    component_id is the least doc_id that links lead to, and is_first marks one row that has it. linked_to is the
+    doc_id at the other end of one verified link of the row, as evidence, and null if it has no link.
 
     Null and blank texts have no shingles and link with nothing. Long texts are compared whole. Repeated
     rows are copies of each other, rows that share an id stay apart, and a null id ranks after all others.
@@ -104,14 +106,23 @@ def near_duplicate_components(
     """
     limit = _Threshold.of(threshold)
     rows, nodes, members = _indexed(docs, width, limit)
-    if count_links:
-        nodes, links = _linked_classes(rows, nodes, members, limit)
-        labels, counts = component_labels(links.select("node", "neighbour")), ["n_links"]
-    else:
-        labels, counts = _connect(members, limit), []
-    classes = nodes.join(labels, "node", "left").selectExpr("digest", "coalesce(label, node) AS label", *counts)
-    placed = lookup(rows.drop("shingles"), classes, ["digest"], "left")
-    placed = settle(placed.withColumn("label", F.coalesce("label", "row_id")).drop("digest"), "placed")
+    labels, links = _connect(members, limit)
+    neighbours = (
+        links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.min("neighbour").alias("neighbour"))
+        .transform(lookup, nodes.selectExpr("node AS neighbour", "first_id AS similar_id"), ["neighbour"])
+    )
+    classes = nodes.join(labels, "node", "left").join(neighbours, "node", "left").drop(*KEY)
+    placed = lookup(rows.drop("shingles"), classes, ["digest"], "left").selectExpr(
+        "doc_id",
+        *KEY,
+        "row_id",
+        "size",
+        "coalesce(label, node, row_id) AS label",
+        "IF(row_id != node, first_id, IF(last.row_id != node, last.doc_id, similar_id)) AS linked_to",
+    )
+    placed = settle(placed, "placed")
     components = placed.groupBy("label").agg(
         *exprs("min(doc_id) AS component_id", "count(*) AS component_size"),
         F.min_by("row_id", F.struct(*KEY, "row_id")).alias("first_row"),
@@ -121,16 +132,22 @@ def near_duplicate_components(
         "size AS n_shingles",
         "component_id",
         "component_size",
+        "linked_to",
         "row_id = first_row AS is_first",
         *KEY,
-        *(f"coalesce({name}, 0) AS {name}" for name in counts),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The first row of each component, with all its columns, whatever these are called. No row stays twice."""
-    firsts = near_duplicate_components(docs, width, threshold).where("is_first").select(*KEY)
-    return keyed_rows(docs).dropDuplicates(KEY).join(firsts, KEY, "left_semi").select("row.*")
+    grouped = near_duplicate_components(docs, width, threshold).where("component_size > 1")
+    keys = grouped.groupBy(*KEY).agg(*exprs("any(is_first) AS stays", "count(*) AS n_rows"))
+    # Only the keys that go or are repeated are listed, so that only repeated rows have to be compared.
+    listed, rows = settle(keys.where("NOT stays OR n_rows > 1").drop("n_rows"), "copies"), keyed_rows(docs)
+    kept = rows.join(listed, KEY, "left_anti")
+    if not (repeated := listed.where("stays")).isEmpty():
+        kept = kept.unionByName(rows.join(repeated, KEY, "left_semi").dropDuplicates(KEY))
+    return kept.select("row.*")
 
 
 def _indexed(docs: DataFrame, width: int, limit: _Threshold) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -139,12 +156,13 @@ def _indexed(docs: DataFrame, width: int, limit: _Threshold) -> tuple[DataFrame,
     rows = shingle_sets(texts, width, SCREEN_MARGIN * (1 - limit.ratio))
     rows = settle(rows.selectExpr("*", "monotonically_increasing_id() AS row_id"), "shingles")
     nodes = settle(_linkable_sets(rows, limit), "sets")
-    sets = settle(shingle_sets(texts.join(nodes, KEY).dropDuplicates(KEY).select("node", "text"), width), "sets")
+    linkable = texts.join(nodes.select(*KEY, "node"), KEY).dropDuplicates(KEY)
+    sets = settle(shingle_sets(linkable.select("node", "text"), width), "sets")
     return rows, nodes, settle(_grouped(sets, limit), "groups")
 
 
 def _linkable_sets(rows: DataFrame, limit: _Threshold) -> DataFrame:
-    """The digest, node number and one document key of each distinct set that may have a copy or a link.
+    """The digest, the first row (node, key, id) and the last of each distinct set that may have a copy or a link.
 
     A set has neither if shingles that no other row has fill its whole prefix. Counting just the low
     hashes proves that for most documents, and the others go on with all their shingles.
@@ -161,8 +179,11 @@ def _linkable_sets(rows: DataFrame, limit: _Threshold) -> DataFrame:
         rows.join(loners, "row_id", "left")
         .where(f"size > 0 AND coalesce(n_unique, 0) <= {limit.spare('size')}")
         .groupBy("digest")
-        .agg(F.min(F.struct(F.col("row_id").alias("node"), *KEY)).alias("first"))
-        .select("digest", "first.*")
+        .agg(
+            F.min(F.struct(*exprs("row_id AS node", *KEY, "doc_id AS first_id"))).alias("first"),
+            F.max(F.struct("row_id", "doc_id")).alias("last"),
+        )
+        .select("digest", "first.*", "last")
     )
 
 
@@ -221,16 +242,20 @@ def _linked_classes(
     return classes.selectExpr("digest", "node", "class", n_links), links
 
 
-def _connect(members: DataFrame, limit: _Threshold) -> DataFrame:
-    """A label for each linked node that is equal within a component."""
-    postings, link = _postings(members), ["node", "neighbour"]
-    early = component_labels(_verified(_hub_pairs(members, postings, limit), members, limit).select(link))
-    labelled = members.join(early, "node", "left").selectExpr(
+def _connect(members: DataFrame, limit: _Threshold) -> tuple[DataFrame, DataFrame]:
+    """A label for each linked node that is equal within a component, and the verified links that prove it."""
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return settle(_verified(pairs, members, limit).select("node", "neighbour"), "links")
+
+    postings = _postings(members)
+    early = links_among(_hub_pairs(members, postings, limit))
+    labelled = members.join(component_labels(early), "node", "left").selectExpr(
         "node", "group", "size", "n_unique", "parity", "coalesce(label, node) AS label"
     )
     labelled = settle(labelled, "labelled")
-    late = _verified(_member_pairs(labelled, _group_pairs(labelled, postings, limit), limit), members, limit)
-    return component_labels(labelled.selectExpr("node", "label AS neighbour").unionByName(late.select(link)))
+    late = links_among(_member_pairs(labelled, _group_pairs(labelled, postings, limit), limit))
+    return component_labels(labelled.selectExpr("node", "label AS neighbour").union(late)), early.union(late)
 
 
 def _hub_pairs(members: DataFrame, postings: DataFrame, limit: _Threshold) -> DataFrame:
@@ -251,9 +276,23 @@ def _hub_pairs(members: DataFrame, postings: DataFrame, limit: _Threshold) -> Da
 def _group_pairs(labelled: DataFrame, postings: DataFrame, limit: _Threshold) -> DataFrame:
     """The pairs (a, b) of groups, a group and itself included, that may hold a link between components.
 
-    A group's `label` is that of most of its members. Under each shingle, the groups that lie wholly in the
-    commonest component need not meet each other, so only the others look for partners. Two groups that also
-    share the previous shingle have already met there.
+    Two groups that also share the previous shingle have already met there.
+    """
+    return (
+        _meetings(labelled, postings, limit)
+        .where("(a.is_mixed OR b.is_mixed OR a.label != b.label) AND (a.group <= b.group OR NOT b.seeks)")
+        .where(f"(a.previous = b.previous) IS NOT TRUE AND {limit.reached('least(a.rest, b.rest)')}")
+        .selectExpr("struct(a.group, a.label) AS a", "struct(b.group, b.label) AS b")
+        .distinct()
+    )
+
+
+def _meetings(labelled: DataFrame, postings: DataFrame, limit: _Threshold) -> DataFrame:
+    """The postings (a, b) of one shingle that have to be compared.
+
+    A group's `label` is that of most of its members, and the postings of a shingle with one label form a crowd.
+    The groups that lie wholly in the largest crowd only wait to be found. The others first meet each crowd as
+    a whole, and its postings only if the best of these could be in reach. So unlike crowds never pair up.
     """
     groups = (
         labelled.groupBy("group", "label")
@@ -262,23 +301,30 @@ def _group_pairs(labelled: DataFrame, postings: DataFrame, limit: _Threshold) ->
         .agg(*exprs("max(struct(count, label)).label AS label", "count(*) > 1 AS is_mixed"))
     )
     postings = settle(lookup(postings, groups, ["group"]).drop("place", "centre", "n_unique"), "postings")
+    crowds = postings.groupBy("shingle", "label", "is_mixed").agg(
+        *exprs(
+            "count(*) AS count",
+            "min(size) AS least_size",
+            f"max({limit.largest_partner('rest', 'size')}) AS reach",
+            "IF(count(previous) = count(*) AND min(previous) = max(previous), min(previous), NULL) AS previous",
+        )
+    )
     open_shingles = (
-        postings.groupBy("shingle", "label")
-        .agg(*exprs("count(*) AS count", "any(is_mixed) AS is_mixed"))
-        .groupBy("shingle")
+        crowds.groupBy("shingle")
         .agg(*exprs("max(struct(count, label)).label AS commonest", "count(*) > 1 OR any(is_mixed) AS is_open"))
         .where("is_open")
     )
     side = "struct(group, label, is_mixed, size, rest, previous, is_mixed OR label != commonest AS seeks) AS side"
     sides = settle(lookup(postings, open_shingles, ["shingle"]).selectExpr("shingle", side), "open-postings")
+    crowd = ["shingle", "label", "is_mixed"]
     return (
         sides.where("side.seeks")
         .withColumnRenamed("side", "a")
-        .join(sides.withColumnRenamed("side", "b"), "shingle")
-        .where("(a.is_mixed OR b.is_mixed OR a.label != b.label) AND (a.group <= b.group OR NOT b.seeks)")
-        .where(f"(a.previous = b.previous) IS NOT TRUE AND {limit.reached('least(a.rest, b.rest)')}")
-        .selectExpr("struct(a.group, a.label) AS a", "struct(b.group, b.label) AS b")
-        .distinct()
+        .transform(lookup, crowds, ["shingle"])
+        .where("(a.is_mixed OR is_mixed OR a.label != label) AND (a.previous = previous) IS NOT TRUE")
+        .where(f"a.size <= reach AND least_size <= {limit.largest_partner('a.rest', 'a.size')}")
+        .select(*crowd, "a")
+        .transform(lookup, sides.selectExpr("shingle", "side.label", "side.is_mixed", "side AS b"), crowd)
     )
 
 

@@ -29,10 +29,9 @@ CONTEXT_TOKENS = 1024
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies and number of links, at a Jaccard similarity of 0.85 on 4-word shingles."""
-    docs = read_table(spark, data_dir, "documents")
-    components = near_duplicate_components(docs, width=4, threshold=0.85, count_links=True)
-    return components.select("doc_id", "n_shingles", "component_id", "component_size", "n_links")
+    """Each document's group of near copies and one of its links, at a Jaccard similarity of 0.85 on 4-word shingles."""
+    components = near_duplicate_components(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+    return components.select("doc_id", "n_shingles", "component_id", "component_size", "linked_to")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, cache_folder: str | None = None) -> DataFrame:
-    """Each document's bytes and tokens, and whether it overfills a context. Without a folder, the cache starts empty."""
+    """Each document's bytes and tokens, and whether it overfills a context. The default cache starts empty."""
     cache_folder = cache_folder or str(scratch_folder(spark, "token-counts"))
     return count_tokens(read_table(spark, data_dir, "documents"), cache_folder).selectExpr(
         "doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit"

@@ -36,10 +36,11 @@ def all_pairs(docs: list[tuple], width: int, threshold: str) -> list[tuple]:
     return [(doc_id, len(sets[row]), least[row], len(groups[row])) for row, (doc_id, _) in enumerate(docs)]
 
 
-def with_link_counts(docs: list[tuple], width: int, threshold: str) -> list[tuple]:
-    sets = [shingles(text, width) for _, text in docs]
-    counts = [sum(are_similar(own, other, threshold) for other in sets) - bool(own) for own in sets]
-    return [(*row, count) for row, count in zip(all_pairs(docs, width, threshold), counts)]
+def assert_true_links(found, docs: list[tuple], width: int, threshold: str) -> None:
+    sets = {doc_id: shingles(text, width) for doc_id, text in docs}
+    for doc_id, other, component_size in rows_of(found, "doc_id", "linked_to", "component_size"):
+        assert (other is None) == (component_size == 1)
+        assert other is None or (other != doc_id and are_similar(sets[doc_id], sets[other], threshold))
 
 
 def tangled_documents(width: int) -> list[tuple]:
@@ -89,12 +90,27 @@ def test_components_are_those_of_all_links_with_or_without_hubs(spark, monkeypat
     docs = tangled_documents(width)
     found = near_duplicate_components(table(spark, docs), width, float(threshold))
     assert_same_rows(found.select(*RESULT), all_pairs(docs, width, threshold))
+    assert_true_links(found, docs, width, threshold)
+
+
+def test_two_unlike_crowds_with_common_prefix_shingles_cost_pairs_in_proportion(spark, monkeypatch):
+    counts = []
+    for step in ("_hub_pairs", "_meetings", "_member_pairs"):
+
+        def counting(*arguments, make=getattr(near_duplicates, step)):
+            counts.append((pairs := make(*arguments)).count())
+            return pairs
+
+        monkeypatch.setattr(near_duplicates, step, counting)
 
+    def n_pairs(crowd: int) -> int:
+        counts.clear()
+        texts = [f"{prose(20, name)} {prose(180, 'common')} {name}{n}" for name in "ab" for n in range(crowd)]
+        found = near_duplicate_components(table(spark, enumerate(texts)), 4, 0.85)
+        assert set(rows_of(found, "component_id", "component_size")) == {(0, crowd), (crowd, crowd)}
+        return sum(counts)
 
-def test_components_can_come_with_the_number_of_all_links(spark):
-    docs = [*tangled_documents(4), (1000, None), (1001, ""), (None, "a b c d"), *[(1002, "a repeated row")] * 2]
-    found = near_duplicate_components(table(spark, docs), 4, 0.85, count_links=True)
-    assert_same_rows(found.select(*RESULT, "n_links"), with_link_counts(docs, 4, "0.85"))
+    assert n_pairs(400) < 5 * n_pairs(100)
 
 
 def test_odd_rows_and_the_exact_threshold(spark):
@@ -141,5 +157,6 @@ def test_an_empty_table_and_a_senseless_threshold(spark):
 
 
 def test_the_stored_documents(spark, tiny_data):
-    expected = with_link_counts(stored(tiny_data, "documents", DOCUMENTS), 4, "0.85")
-    assert_same_rows(near_duplicate_groups(spark, tiny_data), expected)
+    docs, found = stored(tiny_data, "documents", DOCUMENTS), near_duplicate_groups(spark, tiny_data)
+    assert_same_rows(found.select(*RESULT), all_pairs(docs, 4, "0.85"))
+    assert_true_links(found, docs, 4, "0.85")
