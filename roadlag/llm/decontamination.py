@@ -25,7 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlag.functions import exprs, real
-from roadlag.llm.arrays import borders, hash_windows, hash_words, lists, opens_run, pack, ranges, scramble, slices, unpack
+from roadlag.llm.arrays import (
+    borders,
+    hash_windows,
+    hash_words,
+    lists,
+    opens_run,
+    pack,
+    ranges,
+    scramble,
+    slices,
+    unpack,
+)
 from roadlag.llm.lexicon import DIGIT_WORDS, STOP_WORDS
 from roadlag.llm.tables import KEY, key_of, keyed_rows, settle
 from roadlag.operators.skew import lookup

@@ -191,8 +191,10 @@ def _visit(shard: pa.Table, anchors: pa.Table, count: int, same_label: bool, int
     shard = shard.sort_by([("vec_id", "ascending"), ("row", "ascending")])
     both = pa.concat_tables(part.select(["label", "vector"]) for part in (shard, anchors))
     vectors, anchor_vectors = np.split(_matrix(both["vector"].combine_chunks(), integer), [len(shard)])
-    labels, anchor_labels = np.split(np.asarray(both["label"].combine_chunks().dictionary_encode().indices), [len(shard)])
-    numbers, anchor_numbers, windows = shard["row"].to_numpy(), anchors["row"].to_numpy(), anchors["windows"].to_pylist()
+    label_codes = np.asarray(both["label"].combine_chunks().dictionary_encode().indices)
+    labels, anchor_labels = np.split(label_codes, [len(shard)])
+    numbers, anchor_numbers = shard["row"].to_numpy(), anchors["row"].to_numpy()
+    windows = anchors["windows"].to_pylist()
 
     # Positives are sought in lists of their own label alone, and negatives in the lists of the whole shard.
     pools, anchor_pools = labels * same_label, anchor_labels * same_label

@@ -359,7 +359,8 @@ def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
     """The words of the tag and of each class, id and role. Those of the page as a whole describe only its layout."""
     if not attributes or tag in ("html", "body"):
         return [{tag}]
-    names = _DESCRIBES_LAYOUT.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")))
+    given = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    names = _DESCRIBES_LAYOUT.sub("", given)
     return [{tag}, *(set(map(str.lower, _NAME_WORD.findall(name))) for name in names.split())]
 
 

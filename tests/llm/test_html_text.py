@@ -123,7 +123,10 @@ def test_a_short_block_follows_its_nearest_decided_neighbours():
     assert not stays(FIRST, LINKS)
 
 
-@given(st.lists(st.tuples(st.sampled_from([2, 17, 18, 50, 51]), *[st.sampled_from([0, 0.1, 0.3, 0.4])] * 2), max_size=9))
+SHARES = st.sampled_from([0, 0.1, 0.3, 0.4])
+
+
+@given(st.lists(st.tuples(st.sampled_from([2, 17, 18, 50, 51]), SHARES, SHARES), max_size=9))
 def test_the_two_passes_equal_their_plain_statement(shapes):
     texts, markup, labels = [FIRST * 9], f"<div>{FIRST * 9}</div>", ["good"]
     for n_words, stop_share, link_share in shapes:
@@ -170,6 +173,7 @@ def test_the_stored_pages_give_their_article_elements(spark, tiny_data):
 
 def test_the_two_passes_find_nearly_all_articles_without_telling_tags_or_names(large_data):
     pages = [page for _, _, page in stored(large_data, "pages", PAGES)]
-    nameless = (re.sub(r"<(/?)(article|aside|div|footer|form|header|main|nav)\b[^>]*>", r"<\1div>", page) for page in pages)
+    telling = re.compile(r"<(/?)(article|aside|div|footer|form|header|main|nav)\b[^>]*>")
+    nameless = (telling.sub(r"<\1div>", page) for page in pages)
     assert all(main_text(page) == article_element(page) for page in pages)
     assert sum(main_text(bare) == article_element(page) for page, bare in zip(pages, nameless)) >= 0.95 * len(pages)
