@@ -35,12 +35,14 @@ WITH chain AS (
 ), pairs AS (
     SELECT run_id, route_id, shape_id, datetime, deviation, place, lead(place) OVER along - place AS driven,
         date_sub('second', datetime, lead(datetime) OVER along) AS gap_seconds,
+        date_sub('microsecond', datetime, lead(datetime) OVER along)::HUGEINT AS gap_micros,
         lead(deviation) OVER along - deviation AS gain
     FROM spots WHERE run_id IS NOT NULL
     WINDOW along AS (PARTITION BY run_id ORDER BY datetime)
 )
 SELECT run_id, stop_id, route_id, shape_id, stop_place / 1e9 AS stop_km,
-    datetime + to_seconds((2 * (stop_place - place) * gap_seconds + driven) // (2 * driven)) AS arrived_at,
+    date_trunc('second', datetime + to_microseconds(((stop_place - place) * gap_micros // driven + 500000)::BIGINT))
+        AS arrived_at,
     gap_seconds, deviation + gain * ((stop_place - place) / driven) AS deviation
 FROM pairs JOIN served USING (shape_id)
 WHERE stop_place - place BETWEEN 1 AND driven

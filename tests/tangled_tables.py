@@ -54,7 +54,7 @@ class _Town:
             matched_ways=self.repeated(self.edges),
             match_responses=[self.response(shape_id) for shape_id in _SHAPES[2:]],
             shapes=self.repeated([self.shape_point() for _ in range(150)]),
-            stops=self.repeated([self.stop() for _ in range(12)]),
+            stops=self.repeated([self.stop() for _ in range(12)]) + self.kerb_stops(),
             trips=self.repeated(trips),
             trip_run_vehicle=self.runs[5:],
             bus_position=[row for track in tracks for row in track],
@@ -105,6 +105,16 @@ class _Town:
         values = (self.chance.choice(_SHAPES), *self.place())
         return dict(zip(("stop_id", "stop_lon", "stop_lat"), map(self.maybe, values)))
 
+    def kerb_stops(self) -> list[dict]:
+        """A stop on either side of the middle of some edges, so that runs pass several."""
+        lines = [row["the_geom"] for row in self.edges if len(row["the_geom"]) > 1]
+        return [
+            {"stop_id": f"kerb {n}{side:+}"}
+            | {f"stop_{axis}": round((line[0][axis] + line[1][axis]) / 2 + side / 1e6, 6) for axis in ("lon", "lat")}
+            for n, line in enumerate(lines)
+            for side in (-10, 10)
+        ]
+
     def track(self, run: int, trip_id: int, start: object, vehicle: str) -> list[dict]:
         boundary = 3600 * self.chance.choice(_BOUNDARY_HOURS)
         offsets = self.chance.sample(
