@@ -1,6 +1,6 @@
 """Matching traces, whether planned shapes or reported tracks, to the road map.
 
-Spark reads only the traces' tiles of the road index. It cuts the traces into overlapping pieces, finds every point's
+Spark reads only the traces' sheets of the road index. It cuts the traces into overlapping pieces, finds every point's
 candidate segments and every piece's corridor of roads by grid joins, and merges the chosen segments into edges. Only
 the choice of the path within one piece runs in Python (see `path_choice`). Pieces are spliced only
 where both chose the same road; a trace whose pieces disagree is matched again in longer ones.
@@ -250,7 +250,7 @@ def _near_roads(points: DataFrame, links: DataFrame, trace: Sequence[str], setti
         .selectExpr(*trace, "seq", *spatial.HERE, f"{option} AS option")
         .transform(spread, *trace)
         .groupBy(*trace, "seq", *spatial.HERE)
-        .agg(*exprs("collect_list(option) AS options"))
+        .agg(*exprs("collect_set(option) AS options"))
         .selectExpr(
             "*",
             f"row_number() {along} - 1 AS step",

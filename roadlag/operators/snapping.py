@@ -17,6 +17,8 @@ from roadlag.operators.edges import distinct_edges, laid_end_to_end
 from roadlag.operators.roads import SEARCH_RADIUS
 from roadlag.operators.skew import lookup, spread
 from roadlag.schemas import EDGE_KEY
+from roadlag.session import concurrently
+from roadlag.storage.paths import materialize
 
 EDGE_ATTRIBUTES = ["way_id", "begin_heading", "end_heading", "weighted_grade", "speed", "road_class", "length"]
 
@@ -106,15 +108,18 @@ def match_reports(
         "shape_id", "place AS own_place", f"struct(edge_seq_num, {', '.join(EDGE_ATTRIBUTES + ends)}) AS detail"
     )
     shares = runs.groupBy("shape_id").agg(F.expr(f"count(*) div {RUNS_PER_SHARE} + 1 AS n_shares"))
-    network = (
-        index_edges(numbered, radius, carried)
-        .unionByName(details, allowMissingColumns=True)
-        .join(shares, "shape_id")
-        .selectExpr("* EXCEPT (n_shares)", "explode(sequence(0L, n_shares - 1)) AS share")
-    )
-    dealt = lookup(runs, shares.join(lengths, "shape_id", "left"), ["shape_id"]).selectExpr(
+    dealt = lookup(runs, shares, ["shape_id"]).transform(lookup, lengths, ["shape_id"], "left").selectExpr(
         "run_id", "shape_id", "route_id", "length_km", "pmod(xxhash64(run_id), n_shares) AS share"
     )
+    # These are worked out side by side. Once they are written, Spark also knows their real sizes.
+    index, details, dealt = concurrently(
+        reports.sparkSession,
+        lambda: materialize(index_edges(numbered, radius, carried), "edge-index"),
+        lambda: materialize(details, "edges"),
+        lambda: materialize(dealt, "runs"),
+    )
+    network = index.unionByName(details, allowMissingColumns=True)
+    network = network.join(dealt.select("shape_id", "share").distinct(), "shape_id")
     fixes = spatial.with_cell(reports.select("run_id", "datetime", "deviation", *spatial.HERE), _CELL_DEGREES)
 
     within = "PARTITION BY shape_id, share"

@@ -108,16 +108,15 @@ def with_tiles(segments: DataFrame) -> DataFrame:
 
 
 def items_around(index: DataFrame, legs: DataFrame, metres: float) -> DataFrame:
-    """The distinct items of the tiles that come within `metres` of any of the `legs`, which are segments.
+    """The items of the sheets that come within `metres` of any of the `legs`, which are segments, once per tile.
 
     The sheets are few enough to broadcast, and Spark reuses that broadcast to prune the index's partitions.
     """
-    cells = spatial.cover_segments(legs, TILE_MICRODEGREES / 1e6, metres)
-    tiles = cells.selectExpr("cell_x AS tile_x", "cell_y AS tile_y").distinct()
+    cells = spatial.cover_segments(legs, SHEET_TILES * TILE_MICRODEGREES / 1e6, metres)
+    sheet = sheet_of(*(f"{cell} * {SHEET_TILES}" for cell in spatial.CELL))
     # Spark prunes dynamically only by a side that is filtered.
-    sheets = tiles.groupBy(F.expr(f"{sheet_of()} AS sheet")).count().where("count > 0")
-    nearby = index.join(F.broadcast(sheets), "sheet", "left_semi").join(tiles, TILE, "left_semi")
-    return _distinct_items(spread(nearby, index.columns[0]))
+    sheets = cells.groupBy(F.expr(f"{sheet} AS sheet")).count().where("count > 0")
+    return index.join(F.broadcast(sheets), "sheet", "left_semi").drop(*TILE, "sheet")
 
 
 def as_legs(points: DataFrame) -> DataFrame:
@@ -180,8 +179,4 @@ def _tiles_of_box(index: DataFrame, west: int, south: int, east: int, north: int
 
 
 def _items_where(index: DataFrame, condition: str) -> DataFrame:
-    return _distinct_items(index.selectExpr("*", *ENDS).where(condition).select(*index.columns))
-
-
-def _distinct_items(index: DataFrame) -> DataFrame:
-    return index.drop(*TILE, "sheet").distinct()
+    return index.selectExpr("*", *ENDS).where(condition).select(*index.columns).drop(*TILE, "sheet").distinct()

@@ -17,7 +17,7 @@ from roadlag.storage.paths import materialize
 from roadlag.storage.table import Table
 from roadlag.storage.warehouse import Warehouse, upsert
 
-_BY_SHEET = Layout(partition="sheet", expression=tiles.sheet_of(), order=tiles.TILE)
+_BY_SHEET = Layout(partition="sheet", expression=tiles.sheet_of(), order=tiles.TILE, files_by=["tile_x >> 2"])
 
 
 def build_spatial_index(warehouse: Warehouse) -> DataFrame:
@@ -72,7 +72,7 @@ def snap_from_index(warehouse: Warehouse, reports: DataFrame, radius: float = SE
     """`snap_to_edges` with no more of the edges than the index holds around the reports."""
     places = tiles.as_legs(reports.where("abs(lat) <= 90"))
     nearby = tiles.items_around(current_index(warehouse, "edge"), places, radius * MOST_METRES_PER_DEGREE)
-    return snapping.snap_to_edges(reports, snapping.index_edges(tiles.as_lines(nearby), radius))
+    return snapping.snap_to_edges(reports, snapping.index_edges(tiles.as_lines(nearby.distinct()), radius))
 
 
 def _stored(warehouse: Warehouse, layer: str) -> DataFrame:

@@ -113,7 +113,7 @@ def match_runs_to_roads(
 
     One row per edge of each track. entered_at is the time of the first report on or after the edge.
     Fewer than `min_detour_reports` stray fixes in a row count as noise, as does a run of one fix. These fixes are
-    listed in `unmatched_strays`. Only the tracks' own tiles of `road_index` are read.
+    listed in `unmatched_strays`. Only the tracks' own sheets of `road_index` are read.
     """
     key = map_matching.TRACK_KEY
     reports, edges = warehouse.read("bus_position", window), warehouse.table("matched_ways").read_or_empty()

@@ -100,7 +100,7 @@ def match_shapes_to_roads(warehouse: Warehouse) -> DataFrame:
 
     Adds to `matched_ways`, `matched_shape` and `matched_point`. Finished shapes, also those that found
     no road, go to `map_matched_shapes` and are skipped from then on. Road segments that would have made a
-    path too long are listed in `surplus_segments`. Only the shapes' own tiles of `road_index` are read.
+    path too long are listed in `surplus_segments`. Only the shapes' own sheets of `road_index` are read.
     """
     key = ["shape_id"]
     edges = warehouse.table("matched_ways")

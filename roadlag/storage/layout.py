@@ -13,7 +13,8 @@ BUCKETS = 16
 class Layout:
     """A file format with its options, and perhaps a `partition` column that is the text of an SQL `expression`.
 
-    A partition's files are sorted by `order`. `file_name` is for exports that one task writes, and names their file.
+    A partition's files are sorted by `order`, and rows that differ in `files_by` need not share one. `file_name` is
+    for exports that one task writes, and names their file.
     """
 
     format: str = "parquet"
@@ -22,6 +23,7 @@ class Layout:
     partition: str | None = None
     expression: str | None = None
     order: Sequence[str] = ()
+    files_by: Sequence[str] = ()
     file_name: str | None = None
 
     def value(self) -> Column:
@@ -36,7 +38,8 @@ class Layout:
         """Gather the rows into as few files as their size allows. Several tasks share a large partition."""
         if not self.partition:
             return rows.hint("rebalance")
-        return rows.withColumn(self.partition, self.value()).hint("rebalance", self.partition).drop(self.partition)
+        together = F.xxhash64(self.value(), *map(F.expr, self.files_by))
+        return rows.withColumn("_file", together).hint("rebalance", "_file").drop("_file")
 
 
 def by_day(moment: str) -> Layout:

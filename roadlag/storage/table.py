@@ -125,9 +125,9 @@ class Table:
         return self._marker().receipts.get(receipt[0], [None])[0] == receipt[1]
 
     def confirm(self, receipt: Receipt) -> None:
-        """Note that the writer's last rows also stand for this piece of work."""
+        """Note that the table as it stands holds this piece of work."""
         marker, (writer, work) = self._marker(), receipt
-        self._publish(replace(marker, receipts={**marker.receipts, writer: [work, *marker.receipts[writer][1:]]}))
+        self._publish(replace(marker, receipts={**marker.receipts, writer: [work, marker.folder, marker.write]}))
 
     def partitions(self) -> list[str]:
         """The partitions that were ever written to."""

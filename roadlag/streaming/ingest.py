@@ -1,6 +1,7 @@
 """Ingestion of the feed into the position history, and the log of its polls."""
 
-from functools import reduce
+from contextlib import ExitStack
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from roadlag.operators.polls import with_fault
 from roadlag.operators.runs import assign_run_ids, latest_positions, reported_runs, with_run_ids
 from roadlag.operators.skew import absent_from
 from roadlag.schemas import POLL_KEY, REPORT, REPORT_KEY, RUN_KEY
-from roadlag.session import concurrently
+from roadlag.session import cached, concurrently
 from roadlag.sources.feed import parse_snapshots
 from roadlag.storage.layout import by_day, by_hash, by_hour
 from roadlag.storage.paths import materialize
@@ -67,24 +68,28 @@ class RunRegistry:
         in_history = reported_runs(warehouse.table("bus_position").read_or_empty()).selectExpr("run_id AS id", *RUN_KEY)
         registered = self._runs.read_or_empty()
         unregistered = in_history.join(registered, ["id", *RUN_KEY], "left_anti")
-        registered, unregistered = concurrently(
+        are_ids_current = self._ids.holds(warehouse.state_of("trip_run_vehicle"))
+        concurrently(
             warehouse.spark,
-            lambda: self._runs.replace(registered) if self._runs.seed() else registered,
+            lambda: self._runs.seed() and self._runs.replace(registered),
             lambda: self._unregistered.replace(unregistered, once=("ingest", "first start")),
+            lambda: are_ids_current or self._ids.replace(registered.unionByName(unregistered)),
         )
-        self._ids.replace(registered.unionByName(unregistered), warehouse.state_of("trip_run_vehicle"))
+        self._ids.confirm(warehouse.state_of("trip_run_vehicle"))
 
     def register(self, reports: DataFrame) -> DataFrame:
         """Add the reports' unknown runs, under their id in the history if they have one; return all their runs."""
         days = self._runs.layout.partitions_of(reports)
         known = self._runs.read_or_empty(days)
-        runs = absent_from(reports.selectExpr(*RUN_KEY), known, RUN_KEY).distinct()
-        if runs.isEmpty():
-            return known
+        runs = reports.select(*RUN_KEY).join(known, RUN_KEY, "left_anti").distinct()
         new = assign_run_ids(runs.join(self._unregistered.read(days), RUN_KEY, "left"), self.possible_holders)
-        self._runs.append(self._runs.layout.packed(new), within=days)
-        # After a stop at this point the receipt is out of date, and the next start lays out the buckets again.
-        self._ids.append(self._ids.layout.packed(new), self._warehouse.state_of("trip_run_vehicle"), within=())
+        if not new.isEmpty():
+            concurrently(
+                reports.sparkSession,
+                *(partial(table.append, table.layout.packed(new), within=()) for table in (self._runs, self._ids)),
+            )
+            # After a stop before this point the receipt is out of date, and the next start lays out the ids again.
+            self._ids.confirm(self._warehouse.state_of("trip_run_vehicle"))
         return known.unionByName(new)
 
     def possible_holders(self, drawn: DataFrame) -> DataFrame:
@@ -101,26 +106,29 @@ class _HistoryWriter:
 
     def store(self, reports: DataFrame, batch: Batch) -> None:
         """Register the batch's runs first, so that no stored report ever lacks its run."""
-        (hours, stored), runs = concurrently(
-            reports.sparkSession, lambda: self._stored_keys(reports), lambda: self._registry.register(reports)
-        )
-        new = with_run_ids(absent_from(reports, stored, REPORT_KEY), runs)
-        batch.append_to(self._history, new.selectExpr("*", f"{point('lon', 'lat')} AS the_geom"), hours)
-
-    def _stored_keys(self, reports: DataFrame) -> tuple[list[str], DataFrame]:
-        """The hours of the reports, and the history's keys around them.
+        hours = self._history.layout.partitions_of(reports)
+        with ExitStack() as held:
+            new, runs = concurrently(
+                reports.sparkSession,
+                lambda: held.enter_context(cached(absent_from(reports, self._stored_keys(hours), REPORT_KEY))),
+                lambda: self._registry.register(reports),
+            )
+            stamped = with_run_ids(new, runs).selectExpr("*", f"{point('lon', 'lat')} AS the_geom")
+            batch.append_to(self._history, stamped, hours)
+
+    def _stored_keys(self, hours: list[str]) -> DataFrame:
+        """The history's keys in and around these hours.
 
         The seed of the history need not be split by time, so it is searched only when a day first comes up.
         """
-        hours = self._history.layout.partitions_of(reports)
         keys, days = self._history.scan(hours).select(*REPORT_KEY), {hour.partition("T")[0] for hour in hours}
         if not (seed := self._history.seed()):
-            return hours, keys
+            return keys
         if new_days := sorted(days - set(self._seed_keys)):
             found = seed.read([f"{day}T{hour:02d}" for day in new_days for hour in range(24)])
             found = found.where(F.to_date("datetime").isin([F.lit(day).cast("date") for day in new_days]))
             self._seed_keys |= dict.fromkeys(new_days, materialize(found.select(*REPORT_KEY), "stored-keys"))
-        return hours, reduce(DataFrame.unionByName, {self._seed_keys[day] for day in days}, keys)
+        return reduce(DataFrame.unionByName, {self._seed_keys[day] for day in days}, keys)
 
 
 def _poll_monitor(warehouse: Warehouse, name: str) -> Consumer:
@@ -129,13 +137,17 @@ def _poll_monitor(warehouse: Warehouse, name: str) -> Consumer:
     latest = latest_positions(reported_runs(warehouse.table("bus_position").read_or_empty()))
     seed = warehouse.table(f"{name}_seed").replace(latest.selectExpr(f"{SIGHTING} AS sighting"), (name, "first start"))
 
-    def counted(polls: DataFrame) -> DataFrame:
-        uncompared = polls.selectExpr(*POLL_KEY, "explode(uncompared) AS sighting")
+    def handle(batch: Batch) -> None:
+        uncompared = batch.rows.selectExpr(*POLL_KEY, "explode(uncompared) AS sighting")
         known = uncompared.limit(0) if uncompared.isEmpty() else uncompared.join(seed, "sighting", "left_semi")
-        return (
-            polls.join(known.groupBy(*POLL_KEY).count(), POLL_KEY, "left")
-            .withColumn("n_new", F.expr("n_new - coalesce(count, 0)"))
-            .selectExpr(*POLL_KEY, "is_usable", "n_pulled", "n_new", "n_pulled - n_new AS n_stale", "is_late")
-        )
 
-    return Consumer(warehouse, name, lambda batch: batch.append_new(log, batch.rows, POLL_KEY, counted), compared_polls)
+        def counted(polls: DataFrame) -> DataFrame:
+            return (
+                polls.join(known.groupBy(*POLL_KEY).count(), POLL_KEY, "left")
+                .withColumn("n_new", F.expr("n_new - coalesce(count, 0)"))
+                .selectExpr(*POLL_KEY, "is_usable", "n_pulled", "n_new", "n_pulled - n_new AS n_stale", "is_late")
+            )
+
+        batch.append_new(log, batch.rows, POLL_KEY, counted)
+
+    return Consumer(warehouse, name, handle, compared_polls)

@@ -236,7 +236,7 @@ def test_one_new_run_reads_one_bucket_of_the_registry_and_avoids_a_taken_id(spar
     runs = registry.register(new)
     assert [len(frame.inputFiles()) for frame in read] == [1, 1] and all(frame.count() < 30 for frame in read)
     assert runs.count() == 68 and rows_of(warehouse.read("run_ids"), "count(DISTINCT id)") == [(201,)]
-    assert registry.register(new).count() == 68 and len(read) == 2
+    assert registry.register(new).count() == 68 and read[2].inputFiles() == []
 
 
 def test_the_fleet_at_any_time_also_where_one_poll_time_spans_two_batches(warehouse_of, tmp_path):
