@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -106,6 +107,20 @@ def test_an_empty_table_and_an_unknown_verdict(spark):
         judge_urls(pages(spark, []), {"org/": "maybe"})
 
 
-def test_every_stored_page_gets_one_verdict(spark, tiny_data):
-    judged = url_verdicts(spark, tiny_data).where("verdict IN ('allow', 'block') AND p_allow BETWEEN 0 AND 1")
-    assert rows_of(judged, "page_id") == sorted(stored(tiny_data, "pages", ["page_id"]))
+def test_block_wins_a_tie_between_rules_of_one_length(spark):
+    rules = {"a.org/": "allow", "org/xy": "block", "b.org/": "block", "org/uv": "allow"}
+    judged = judge_urls(pages(spark, ["x://a.org/xy", "x://b.org/uv"]), rules)
+    assert rows_of(judged, "page_id", "rule", "verdict") == [(0, "org/xy", "block"), (1, "b.org/", "block")]
+
+
+def test_every_stored_page_gets_the_verdict_of_its_rule_or_else_of_its_probability(spark, tiny_data):
+    judged = {row.page_id: row for row in url_verdicts(spark, tiny_data).where("p_allow BETWEEN 0 AND 1").collect()}
+    expected = []
+    for page_id, url in stored(tiny_data, "pages", ["page_id", "url"]):
+        host, path = re.match("([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+        suffixes = [host.lower().split(".", n)[-1] for n in range(host.count(".") + 1)]
+        fitting = [rule for rule in URL_RULES for suffix in suffixes if f"{suffix}{path}".startswith(rule)]
+        rule = max(fitting, key=len, default=None)
+        verdict = URL_RULES.get(rule, "block" if judged[page_id].p_allow < 0.5 else "allow")
+        expected.append((page_id, host.lower(), path, rule, verdict))
+    assert_same_rows([row[:5] for row in judged.values()], expected)
