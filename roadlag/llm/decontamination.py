@@ -38,6 +38,7 @@ from roadlag.llm.arrays import (
     unpack,
 )
 from roadlag.llm.lexicon import DIGIT_WORDS, STOP_WORDS
+from roadlag.llm.sieve import passing, sieve_of
 from roadlag.llm.tables import KEY, key_of, keyed_rows, settle
 from roadlag.operators.skew import lookup
 
@@ -58,9 +59,6 @@ UNITS = """
     percent degree celsius fahrenheit mph kph watt volt joule calorie acre hectare
 """.split()
 
-# The sieve of benchmark windows has 64-bit cells, between 1 MB and 32 MB of them.
-SIEVE_BITS = (17, 22)
-
 # The scripts that put no spaces between words, and the signs of arithmetic with the ASCII spellings of the others.
 UNSPACED_SCRIPTS = "Han Hiragana Katakana Khmer Lao Myanmar Thai".split()
 SIGNS = "+-*/=<>^"
@@ -136,8 +134,7 @@ def item_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Matc
     wanted, items = _sought(benchmark, rules)
     by_view = ("collect_set(IF(is_template, NULL, width))", "collect_set(IF(is_template, width, NULL))")
     *widths, n_windows = wanted.selectExpr(*by_view, "count(*)").first()
-    sieve = docs.sparkSession.sparkContext.broadcast(_sieve_of(wanted, n_windows))
-    sift = partial(_sifted_windows, widths=widths, sieve=sieve, rules=rules)
+    sift = partial(_sifted_windows, widths=widths, sieve=sieve_of(wanted, "window", n_windows), rules=rules)
     seen = docs.selectExpr(*key_of(), "text").mapInArrow(sift, _WINDOWS)
     hits = _hits(settle(seen.selectExpr(*KEY, "window", "at AS seen_at", "slots AS fillers"), "sifted"), wanted)
 
@@ -388,27 +385,13 @@ def _sifted_windows(
     batches: Iterator[pa.RecordBatch], widths: Sequence[Sequence[int]], sieve: Broadcast, rules: MatchRules
 ) -> Iterator[pa.RecordBatch]:
     """The documents' windows that may be in the benchmark, at each view's `widths`. Only these are shuffled."""
-    cells = sieve.value
     for docs in slices(batches, "text"):
         for view, view_widths in zip(_views(docs["text"]), widths):
             for width in view_widths:
                 hashes = view.hashes(width)
-                found = cells[((hashes >> 32) & (len(cells) - 1)).view(np.int64)]
-                starts = np.flatnonzero(found)
-                for shift in (8, 14, 20):
-                    starts = starts[(found[starts] >> ((hashes[starts] >> shift) & 63)) & 1 == 1]
+                starts = passing(sieve, hashes)
                 if width < rules.window:
                     is_telling = view.n_plain(starts, width) >= rules.min_plain_words
                     starts = starts[is_telling | view.stand_alone(starts, width)]
                 if len(starts):
                     yield view.windows(docs, width, hashes, starts)
-
-
-def _sieve_of(windows: DataFrame, n_windows: int) -> np.ndarray:
-    """A blocked Bloom filter of bounded size. A fuller one lets more through to the join, and loses nothing."""
-    fewest, most = SIEVE_BITS
-    cells = np.zeros(1 << min(max(n_windows.bit_length() + 1, fewest), most), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int((window >> {shift}) & 63))" for shift in (8, 14, 20))
-    filled = windows.groupBy(F.expr(f"(window >> 32) & {len(cells) - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
-    cells[filled[0].to_numpy()] = filled[1].to_numpy()
-    return cells.view(np.uint64)

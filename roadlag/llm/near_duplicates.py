@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadlag.functions import exprs
 from roadlag.llm.shingles import shingle_sets
+from roadlag.llm.sieve import sifted
 from roadlag.llm.tables import KEY, key_of, keyed_rows, settle
 from roadlag.operators.components import component_labels
 from roadlag.operators.skew import lookup
@@ -156,8 +157,8 @@ def _indexed(docs: DataFrame, width: int, limit: _Threshold) -> tuple[DataFrame,
     rows = shingle_sets(texts, width, SCREEN_MARGIN * (1 - limit.ratio))
     rows = settle(rows.selectExpr("*", "monotonically_increasing_id() AS row_id"), "shingles")
     nodes = settle(_linkable_sets(rows, limit), "sets")
-    linkable = texts.join(nodes.select(*KEY, "node"), KEY).dropDuplicates(KEY)
-    sets = settle(shingle_sets(linkable.select("node", "text"), width), "sets")
+    linkable = sifted(texts, nodes, "xxhash64(doc_key, text_key)").join(nodes.select(*KEY, "node"), KEY)
+    sets = settle(shingle_sets(linkable.dropDuplicates(KEY).select("node", "text"), width), "sets")
     return rows, nodes, settle(_grouped(sets, limit), "groups")
 
 
