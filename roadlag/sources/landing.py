@@ -1,8 +1,8 @@
 """A streaming source for the raw snapshot files that a poller lands, whose offsets are the names of those files.
 
 Spark's own file source passes over files of no bytes, and remembers every path that it has seen. Here an offset lists
-the files of its batch, and sums up each earlier feed-day by its last name, a count and a checksum. Only names reach
-the driver; tasks read the bodies.
+the files of its batch, and sums up each earlier feed-day by its last name, a count and a checksum. Planning handles
+only names; tasks read the bodies.
 """
 
 import json
