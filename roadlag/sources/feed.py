@@ -87,6 +87,14 @@ def snapshot_entries(snapshots: DataFrame) -> DataFrame:
 
 
 def _entries() -> str:
-    """A body's entries as maps of text; null if it is unusable. Each is read on its own, so none affects another."""
-    listed = "from_json(body, 'BusPositions array<string>').BusPositions"
-    return f"if({is_json('body')}, transform({listed}, entry -> from_json(entry, 'map<string,string>')), NULL)"
+    """A body's entries as maps of text; null if it is unusable. Each is read on its own, so none affects another.
+
+    Spark lists an object and a string that spells one alike. Once the body's escaped quotes are blanked, only the
+    object still holds a quote. Few bodies have any escape, and the others are spared that second reading.
+    """
+    listed = "from_json({}, 'BusPositions array<string>').BusPositions".format
+    blanked = listed(r"""regexp_replace(body, r'\\(\\|"|u0022)', '_')""")
+    if_object = """(entry, bare) -> if(contains(bare, '"') OR bare = '{}', entry, NULL)"""
+    objects = rf"if(contains(body, '\\'), zip_with({listed('body')}, {blanked}, {if_object}), {listed('body')})"
+    fields = "from_json(entry, 'map<string,string>', map('allowSingleQuotes', 'false'))"
+    return f"if({is_json('body')}, transform({objects}, entry -> {fields}), NULL)"
