@@ -1,8 +1,11 @@
 """The Spark session that the command line uses, and helpers for running actions on any session."""
 
+import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting, the values that the open `switched_on` blocks found, oldest first.
+_found_values: dict[tuple[SparkSession, str], list[str]] = defaultdict(list)
+_switching = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also runs on any other session."""
@@ -36,10 +43,10 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
-    The actions inherit the caller's job group, so cancelling the caller cancels them too.
+    The actions inherit the caller's job group, so cancelling the caller cancels them too, and its scratch scope.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
@@ -55,3 +62,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting of the session on for the block. Of blocks that overlap, the last to end restores it."""
+    with _switching:
+        _found_values[spark, setting].append(spark.conf.get(setting))
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            spark.conf.set(setting, _found_values[spark, setting].pop())

@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from urllib.parse import quote
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+# For each open `scratch_scope`, outermost first, the folders that `materialize` has made for it.
+_scopes: ContextVar[tuple[list["SharedPath"], ...]] = ContextVar("scratch_scopes", default=())
+
 
 class SharedPath:
     """A path on HDFS, an object store or the local disk, reached through Hadoop's file system API."""
@@ -107,21 +113,42 @@ def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath(spark, folder) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, outlives_scope: bool = False) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the optimizer the
-    real size of the rows.
+    real size of the rows. The table lasts as long as the innermost `scratch_scope`, or with `outlives_scope`
+    as long as the one around that. Where there is none, it lasts as long as the application.
     """
     spark = rows.sparkSession
-    folder = str(scratch_folder(spark, purpose))
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, purpose)
+    if owners := _scopes.get()[:-1] if outlives_scope else _scopes.get():
+        owners[-1].append(folder)
+    rows.write.parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that `materialize` makes inside the block when it ends, however it ends.
+
+    Nothing that is read after the block may derive from them. The scope covers the calling thread and the actions
+    that it runs `concurrently`, so other jobs of the session keep their tables.
+    """
+    made: list[SharedPath] = []
+    token = _scopes.set((*_scopes.get(), made))
+    try:
+        yield
+    finally:
+        _scopes.reset(token)
+        for folder in made:
+            files, path = folder._resolve()
+            files.delete(path, True)
 
 
 @cache
 def _application_folder(context: SparkContext, root: str) -> str:
-    """Make the one folder that this library ever removes: its own, when the application ends."""
+    """Make the library's own folder, which goes when the application ends. Nothing outside it is ever removed."""
     folder = f"{root.rstrip('/')}/roadlag-{uuid.uuid4().hex}"
     files, path = _resolve(context, folder)
     files.mkdirs(path)

@@ -17,7 +17,7 @@ from roadlag.operators.skew import absent_from
 from roadlag.schemas import FEED_SNAPSHOTS, POLL_KEY
 from roadlag.session import cached, no_rows
 from roadlag.sources.feed import distinct_snapshots, read_landing_stream, read_snapshot_stream
-from roadlag.storage.paths import SharedPath
+from roadlag.storage.paths import SharedPath, scratch_scope
 from roadlag.storage.table import Receipt, Table
 from roadlag.storage.warehouse import Warehouse
 
@@ -103,7 +103,7 @@ class Consumer:
         # The union brings the rows to the warehouse's session, since the stream's own has no adaptive execution.
         rows = no_rows(self.warehouse.spark, dict(rows.dtypes)).union(rows)
         # Spark commits its state only if the batch is read to the end, also when a write is skipped.
-        with cached(rows):
+        with scratch_scope(), cached(rows):
             if number <= 0 or not rows.isEmpty():
                 self.handle(Batch(rows, number, (self.name, str(number))))
         self._batch_ended.set()

@@ -127,7 +127,8 @@ class _HistoryWriter:
         if new_days := sorted(days - set(self._seed_keys)):
             found = seed.read([f"{day}T{hour:02d}" for day in new_days for hour in range(24)])
             found = found.where(F.to_date("datetime").isin([F.lit(day).cast("date") for day in new_days]))
-            self._seed_keys |= dict.fromkeys(new_days, materialize(found.select(*REPORT_KEY), "stored-keys"))
+            found = materialize(found.select(*REPORT_KEY), "stored-keys", outlives_scope=True)
+            self._seed_keys |= dict.fromkeys(new_days, found)
         return reduce(DataFrame.unionByName, {self._seed_keys[day] for day in days}, keys)
 
 
