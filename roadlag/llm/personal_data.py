@@ -44,6 +44,13 @@ _DIGIT_WORD = rf"\b(?:{'|'.join(DIGIT_WORDS)})\b"
 _MARKED = r"(?: ?[\[({{<] ?(?:{0}|{1}) ?[\])}}>] ?|_{0}_)".format
 _DOT = rf"(?:{_MARKED('dot', '[.]')}| dot )"
 
+# Words that the preposition "at" follows in ordinary English, and that name no mailbox.
+_BEFORE_PREPOSITION = (
+    "are arrive arrived available be found her him hosted is it located look looked looking looks meet met online "
+    "posted published sold starts them there us was were work worked working works"
+).split()
+_LEADS_TO_PREPOSITION = re.compile(rf"(?i)(?<![\w.+-])(?<! dot )(?<![\])}}>] )(?:{'|'.join(_BEFORE_PREPOSITION)})\Z")
+
 # No identifier can come of a text without one of these, so most texts never reach the transducers.
 _CUE = rf"(?i)[0-9@]|{_NOT_LATIN}|{_DIGIT_WORD}|[\[({{<_] ?at| at [\w-]+(?:\.\w|{_DOT})"
 
@@ -74,7 +81,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
-    """Replace each identifier in `text` by its kind, as in `[EMAIL]`. Overlapping ones merge; null stays null."""
+    """Replace each identifier in `text` by its kind, as in `[EMAIL]`. Overlapping ones merge.
+
+    Null and empty texts stay as they are, and texts of any length are redacted whole. Every row is treated on its own,
+    repeated or not. Other columns pass through, and an empty table stays empty.
+    """
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
@@ -145,9 +156,17 @@ def _ascii_twin(character: str) -> str:
 
 def _bare_at(match: re.Match) -> str:
     """In "look at example.org" the word is just a word. It is a disguise in odd capitals or after a mailbox name."""
-    before = match.string[max(match.start() - 64, 0) : match.start()]
     stands_out = match[0] == " AT " and match.string[match.end()].islower()
-    return "@" if stands_out or re.search(r"[A-Za-z](?:[0-9]+|[._+][A-Za-z0-9]{2,})\Z", before) else match[0]
+    return "@" if stands_out or re.search(r"[A-Za-z](?:[0-9]+|[._+][A-Za-z0-9]{2,})\Z", _before(match)) else match[0]
+
+
+def _spelled_at(match: re.Match) -> str:
+    """Ahead of a spelled dot the word is a disguise, unless it reads as a preposition: "we met at noon dot com"."""
+    return match[0] if match[0] == " at " and _LEADS_TO_PREPOSITION.search(_before(match)) else "@"
+
+
+def _before(match: re.Match) -> str:
+    return match.string[max(match.start() - 64, 0) : match.start()]
 
 
 def _pattern(text: str) -> re.Pattern:
@@ -161,7 +180,7 @@ _TRANSDUCERS = (
         _pattern(rf"({_DIGIT_WORD})(?:[ -](?={_DIGIT_WORD}))?"), lambda match: str(DIGIT_WORDS.index(match[1].lower()))
     ),
     _Transducer(_pattern(r"\bplus ?(?=[0-9])"), lambda match: "+"),
-    _Transducer(_pattern(rf"{_MARKED('at', '@')}| @ (?=[a-z])| at (?=[a-z][\w-]*?{_DOT}\w)"), lambda match: "@"),
+    _Transducer(_pattern(rf"{_MARKED('at', '@')}| @ (?=[a-z])| at (?=[a-z][\w-]*?{_DOT}\w)"), _spelled_at),
     _Transducer(_pattern(r" at (?=[a-z][\w-]*+\.[a-z]{2})"), _bare_at),
     _Transducer(_pattern(rf"(?<=\w){_DOT}(?=\w)"), lambda match: "."),
 )

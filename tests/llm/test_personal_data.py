@@ -17,6 +17,9 @@ DISGUISES = {
     "ann(at)example.org": "email",
     "ann dot lee at mail dot example dot org": "email",
     "ann AT example DOT org": "email",
+    "emmet at example dot org": "email",
+    "ann dot met at example dot org": "email",
+    "us [at] example dot org": "email",
     "ann.lee at example.org": "email",
     "ann_at_example_dot_org": "email",
     "ann @ example.org": "email",
@@ -31,6 +34,7 @@ DISGUISES = {
     "+1 (٥٥٥) 010–9999": "phone",
 }
 HARMLESS = ["Look at example.org at one.", "one two three", "a dot on the map", "meet @ noon", "привет мир", "4 plus 4"]
+HARMLESS += ["we met at noon dot com", "Visit us at example dot org"]
 
 
 def plain_patterns(text: str) -> list[tuple[str, int, int]]:
@@ -86,7 +90,9 @@ def test_odd_rows_and_an_empty_table(spark):
     found = find_personal_data(docs)
     assert found.columns == docs.columns
     assert rows_of(found, "doc_id", "spans.start") == [(1, []), (2, []), (3, [len(long) - 5]), (None, [0]), (None, [0])]
-    assert find_personal_data(table(spark, [])).collect() == []
+    redacted = [(1, None), (2, ""), (3, f"{long[:-5]}[EMAIL]"), (None, "[EMAIL]"), (None, "[EMAIL]")]
+    assert rows_of(redact_personal_data(docs), "doc_id", "text") == redacted
+    assert find_personal_data(table(spark, [])).collect() == redact_personal_data(table(spark, [])).collect() == []
 
 
 def test_the_stored_documents(spark, tiny_data):
