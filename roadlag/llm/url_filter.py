@@ -6,11 +6,12 @@ mean difference of the two log-likelihoods per character, and held-out addresses
 into a probability. The models are tables, and everything runs in built-in SQL functions.
 """
 
+import json
 import math
 import string
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlag.functions import exprs, real
@@ -26,13 +27,16 @@ ALPHABET_SIZE = 128
 CALIBRATION_FOLDS = 5
 
 
-def judge_urls(pages: DataFrame, rules: Mapping[str, str], order: int = 4, min_probability: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame | Mapping[str, str], order: int = 4, min_probability: float = 0.5
+) -> DataFrame:
     """For each row's `url`: page_id, host, path, rule, verdict, and the models' score and p_allow.
 
-    `rules` maps `host/path` to 'allow' or 'block'. A rule fits its host and all subdomains if the path
-    starts with its own. The longest wins, and 'block' wins a tie. A URL that no rule fits is blocked if
-    p_allow is below `min_probability`. Contexts hold up to `order` characters. The models read a URL's
-    address: all that follows its `://`, query and fragment included.
+    `rules` is a table of any size of (rule, verdict), or a mapping: a `host/path`, and 'allow' or 'block'; any other
+    verdict raises ValueError. A rule fits its host and all subdomains if the path starts with its own, and a null rule
+    fits nothing. The longest wins, and 'block' wins a tie. A URL that no rule fits is blocked if p_allow is below
+    `min_probability`. Contexts hold up to `order` characters. The models read a URL's address: all that follows
+    its `://`, query and fragment included.
 
     A null URL, or one without `://`, has an empty host and path and is judged as such. URLs of any length
     are scored whole. Repeated rows each get a result, but an address trains the models only once. Unless
@@ -40,17 +44,15 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], order: int = 4, min_p
     Other columns are ignored, and an empty table gives no rows.
     """
     part = "coalesce(regexp_extract(url, '://([^/?#]*)([^?#]*)((?s).*)', {}), '')".format
-    ruled = (
-        pages.selectExpr(
-            "page_id",
-            f"translate({part(1)}, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host",
-            f"{part(2)} AS path",
-            f"{part(3)} AS rest",
-        )
-        .withColumn("fit", _longest_fit(rules))
-        .selectExpr("page_id", "host", "path", "host || path || rest AS address", "fit.rule", "fit.verdict")
+    urls = pages.selectExpr(
+        "page_id",
+        f"translate({part(1)}, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host",
+        f"{part(2)} AS path",
+        f"{part(3)} AS rest",
     )
-    ruled = settle(ruled, "urls")
+    fits = _longest_fits(urls, rules if isinstance(rules, DataFrame) else _rule_table(pages.sparkSession, rules))
+    ruled = lookup(urls, fits, ["host", "path"], "left")
+    ruled = settle(ruled.selectExpr("* EXCEPT (rest)", "host || path || rest AS address"), "urls")
     return lookup(ruled, rate_addresses(ruled, order), ["address"]).selectExpr(
         "page_id",
         "host",
@@ -84,16 +86,41 @@ def rate_addresses(examples: DataFrame, order: int = 4) -> DataFrame:
     return scores.selectExpr("address", "score", f"round(1 / (1 + exp(-({_log_odds(scores)}))), 9) AS p_allow")
 
 
-def _longest_fit(rules: Mapping[str, str]) -> Column:
-    """The struct of the rule and verdict for the columns host and path, or null."""
-    fits = []
-    for rule, verdict in sorted(rules.items(), key=lambda entry: (-len(entry[0]), entry[1] != BLOCK, entry[0])):
-        if verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"the rule {rule!r} must be {ALLOW!r} or {BLOCK!r}, not {verdict!r}")
-        host, slash, path = rule.partition("/")
-        applies = F.expr("'.' || host").endswith(f".{host}") & F.col("path").startswith(slash + path)
-        fits.append(F.when(applies, F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))))
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
+def _rule_table(spark: SparkSession, rules: Mapping[str, str]) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(dict(rules))), "map<string, string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("rule", "verdict"))
+
+
+def _longest_fits(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The winning rule and its verdict for each host and path that any rule fits.
+
+    A URL spells out the rules that could fit it: each ruled suffix of its host, with its path cut to the lengths that
+    this domain's rules have. So both joins are many to one, however many rules and URLs share a domain.
+    """
+    rules = rules.where("rule IS NOT NULL").selectExpr("rule", "verdict", "substring_index(rule, '/', 1) AS domain")
+    n_labels = "regexp_count({}, '[.]') + 1".format
+    most_labels, unknown = rules.selectExpr(
+        f"coalesce(max({n_labels('domain')}), 1)",
+        f"min(IF(verdict IN ('{ALLOW}', '{BLOCK}'), NULL, struct(rule, verdict)))",
+    ).first()
+    if unknown:
+        raise ValueError(f"the rule {unknown.rule!r} must be {ALLOW!r} or {BLOCK!r}, not {unknown.verdict!r}")
+    domains = rules.groupBy("domain").agg(F.expr("collect_set(length(rule) - length(domain)) AS path_lengths"))
+    verdicts = rules.groupBy("rule").agg(F.max("verdict").alias("verdict"))
+    suffixes = (
+        urls.select("host", "path")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(1, least({n_labels('host')}, {most_labels}))) AS n_labels")
+        .selectExpr("host", "path", "substring_index(host, '.', -n_labels) AS domain")
+    )
+    candidates = (
+        lookup(suffixes, domains, ["domain"])
+        .selectExpr("host", "path", "domain", "explode(path_lengths) AS path_length")
+        .selectExpr("host", "path", "domain || left(path, path_length) AS rule")
+    )
+    best = f"min(struct(-length(rule), verdict != '{BLOCK}', rule, verdict)) AS fit"
+    fits = lookup(candidates, verdicts, ["rule"]).groupBy("host", "path").agg(F.expr(best))
+    return fits.select("host", "path", "fit.rule", "fit.verdict")
 
 
 def _grams(addresses: DataFrame, order: int) -> DataFrame:

@@ -113,6 +113,31 @@ def test_block_wins_a_tie_between_rules_of_one_length(spark):
     assert rows_of(judged, "page_id", "rule", "verdict") == [(0, "org/xy", "block"), (1, "b.org/", "block")]
 
 
+def test_a_large_table_of_rules_decides_as_a_search_through_all_of_them(spark):
+    draw = random.Random(2)
+
+    def place(most: int) -> tuple[str, str]:
+        host = ".".join(draw.choices(["a", "b", "ab", "é", ""], k=draw.randint(1, most)))
+        return host, "".join(["/", *draw.choices("xy/", k=most)])[: draw.randint(0, most + 1)]
+
+    rules = [(*place(3), draw.choice(["allow", "block"])) for _ in range(60)]
+    rules += [("b.a", "/x/xy", "allow"), ("b.a", "/x/xy", "block"), ("b.a", "/x/xy", "allow")]
+    places = [*(place(5) for _ in range(300)), ("a." * 2_000 + "b.a", "/x/xyz")]
+    expected = []
+    for page_id, (host, path) in enumerate(places):
+        fits = [(h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        if fits:
+            expected.append((page_id, *min(fits, key=lambda fit: (-len(fit[0]), fit[1] != "block", fit[0]))))
+    assert 50 < len(expected) < len(places)
+
+    listed = spark.createDataFrame([*((h + p, v) for h, p, v in rules), (None, "block")], "rule string, verdict string")
+    crowd = spark.range(300_000).selectExpr("IF(id % 3 = 0, 'video.net/v' || id, id || '.biz/') AS rule", "'block'")
+    urls = [*(f"x://{host}{path}" for host, path in places), "x://m.video.net/v1231", "x://www.77.biz/"]
+    judged = judge_urls(pages(spark, urls), listed.union(crowd).selectExpr("*", "1 AS domain", "2 AS host"))
+    expected += [(len(places), "video.net/v123", "block"), (len(places) + 1, "77.biz/", "block")]
+    assert rows_of(judged.where("rule IS NOT NULL"), "page_id", "rule", "verdict") == expected
+
+
 def test_every_stored_page_gets_the_verdict_of_its_rule_or_else_of_its_probability(spark, tiny_data):
     judged = {row.page_id: row for row in url_verdicts(spark, tiny_data).where("p_allow BETWEEN 0 AND 1").collect()}
     expected = []
