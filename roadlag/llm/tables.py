@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlag.session import switched_on
 from roadlag.storage.paths import materialize
 
 # The SQL literal of the pattern of a word: anything between ASCII white space.
@@ -32,12 +33,7 @@ def keyed_rows(docs: DataFrame, content: str = "text") -> DataFrame:
     return docs.selectExpr(*key_of(content=content), "struct(*) AS row")
 
 
-def settle(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to shared scratch space, free the shuffle files that led to them, and read them back."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(rows, purpose)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+def settle(rows: DataFrame, purpose: str, outlives_scope: bool = False) -> DataFrame:
+    """`materialize` the rows, and free the shuffle files that led to them."""
+    with switched_on(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows, purpose, outlives_scope)
