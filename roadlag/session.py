@@ -23,7 +23,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For each session and setting, the values that the open `switched_on` blocks found, oldest first.
+# For each session and setting, the values that the open `overridden` blocks found, oldest first.
 _found_values: dict[tuple[SparkSession, str], list[str]] = defaultdict(list)
 _switching = threading.Lock()
 
@@ -65,11 +65,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Turn a setting of the session on for the block. Of blocks that overlap, the last to end restores it."""
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting of the session this value for the block. Of blocks that overlap, the last to end restores it."""
     with _switching:
         _found_values[spark, setting].append(spark.conf.get(setting))
-        spark.conf.set(setting, "true")
+        spark.conf.set(setting, value)
     try:
         yield
     finally:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from roadlag.session import concurrently, switched_on
+from roadlag.session import concurrently, overridden
 from roadlag.storage.paths import materialize, scratch_scope
 from roadlag.streaming.feeds import Replay
 from roadlag.streaming.ingest import ingest_position_feed
@@ -47,8 +47,8 @@ def test_ingestion_keeps_no_table_of_a_finished_batch(spark, warehouse_of):
 
 def test_a_setting_stays_on_until_the_last_of_two_overlapping_blocks_ends(spark):
     setting, first, second = "spark.sql.cbo.enabled", ExitStack(), ExitStack()
-    first.enter_context(switched_on(spark, setting))
-    second.enter_context(switched_on(spark, setting))
+    first.enter_context(overridden(spark, setting, "true"))
+    second.enter_context(overridden(spark, setting, "true"))
     first.close()
     assert spark.conf.get(setting) == "true"
     second.close()
