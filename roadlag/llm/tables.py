@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlag.session import switched_on
+from roadlag.session import overridden
 from roadlag.storage.paths import materialize
 
 # The SQL literal of the pattern of a word: anything between ASCII white space.
@@ -35,5 +35,5 @@ def keyed_rows(docs: DataFrame, content: str = "text") -> DataFrame:
 
 def settle(rows: DataFrame, purpose: str, outlives_scope: bool = False) -> DataFrame:
     """`materialize` the rows, and free the shuffle files that led to them."""
-    with switched_on(rows.sparkSession, _FREE_SHUFFLES):
+    with overridden(rows.sparkSession, _FREE_SHUFFLES, "true"):
         return materialize(rows, purpose, outlives_scope)
