@@ -22,6 +22,7 @@ from roadlag.llm.sieve import sifted
 from roadlag.llm.tables import KEY, key_of, keyed_rows, settle
 from roadlag.operators.components import component_labels
 from roadlag.operators.skew import lookup
+from roadlag.storage.paths import scratch_scope
 
 # Rarity is first counted on so many times the share of shingles that similar sets may differ in.
 SCREEN_MARGIN = 1.6
@@ -141,10 +142,12 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, threshold: float
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The first row of each component, with all its columns, whatever these are called. No row stays twice."""
-    grouped = near_duplicate_components(docs, width, threshold).where("component_size > 1")
-    keys = grouped.groupBy(*KEY).agg(*exprs("any(is_first) AS stays", "count(*) AS n_rows"))
-    # Only the keys that go or are repeated are listed, so that only repeated rows have to be compared.
-    listed, rows = settle(keys.where("NOT stays OR n_rows > 1").drop("n_rows"), "copies"), keyed_rows(docs)
+    with scratch_scope():
+        grouped = near_duplicate_components(docs, width, threshold).where("component_size > 1")
+        keys = grouped.groupBy(*KEY).agg(*exprs("any(is_first) AS stays", "count(*) AS n_rows"))
+        # Only the keys that go or are repeated are listed, so that only repeated rows have to be compared.
+        listed = settle(keys.where("NOT stays OR n_rows > 1").drop("n_rows"), "copies", outlives_scope=True)
+    rows = keyed_rows(docs)
     kept = rows.join(listed, KEY, "left_anti")
     if not (repeated := listed.where("stays")).isEmpty():
         kept = kept.unionByName(rows.join(repeated, KEY, "left_semi").dropDuplicates(KEY))
