@@ -14,7 +14,7 @@ from roadlag.llm.quality import drop_low_quality
 from roadlag.llm.queries import SOURCE_WEIGHT
 from roadlag.llm.tables import read_table, settle
 from roadlag.llm.token_files import read_tokens, write_tokens
-from roadlag.storage.paths import scratch_folder
+from roadlag.storage.paths import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write the mix as token files in training order, to `folder` or else to scratch space, and list what they hold."""
     folder = folder or str(scratch_folder(spark, "tokens"))
-    write_tokens(interleave_sources(docs), folder, order="place")
+    ordered = interleave_sources(docs)
+    write_tokens(ordered.rows, folder, order="place", sizes=ordered.sizes)
     return read_tokens(spark, folder, with_ids=False)
 
 
@@ -58,5 +59,6 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     *filters, (_, encode) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in filters:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            docs = settle(stage(spark, docs, sf_dir), name, outlives_scope=True)
     return encode(spark, docs, sf_dir, folder)

@@ -9,6 +9,7 @@ The points are rounded to a lattice with one point per slot, so each source gets
 import itertools
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +20,23 @@ from roadlag.operators.skew import with_running_total
 
 _CONTENT = "text, source"
 
+# A source's documents take their turns by the bucket of their lot, and within it by the lot.
+_BUCKET = "pmod({}, ceil(sqrt(n_docs)))".format
+
 
 @dataclass(frozen=True)
 class Mix:
     """A plan of which words of which document go where.
 
-    `documents` has row_id, the key, doc_id, source, size, source_size and target for every input row.
+    `documents` has each row's row_id, key, doc_id, source, size and n_bytes, and its source's figures:
+    n_docs, source_size and target.
     `schedule` has a row for each piece of a document: its slot, offset in that slot's block, row_id,
     doc_id, epoch, first_word (from 0) and n_words. Training reads it in the order of slot and offset.
     """
 
     documents: DataFrame
     schedule: DataFrame
+    seed: int
 
     def usage(self) -> DataFrame:
         """`documents`, with the words taken from each, repeats counted, and its first_slot."""
@@ -40,19 +46,37 @@ class Mix:
     def repeat_documents(self, docs: DataFrame) -> DataFrame:
         """The planned rows of `docs`, whole and with all their columns, each as often as the mix takes it.
 
-        The one document at which a source's target ends counts if at least half of it is taken.
+        The one document at which a source's target ends counts if at least half of it is taken. The documents whose
+        turn comes before that cut are taken once more than the others. A row can work out its own turn, so the texts
+        are joined only with one cut per source, and with the keys of repeated rows if there are any.
         """
-        copies = self.usage().where("taken > 0").groupBy(*KEY).agg(F.expr("int(sum(round(taken / size))) AS copies"))
-        return (
-            keyed_rows(docs, _CONTENT)
-            .dropDuplicates(KEY)
-            .join(copies, KEY)
-            .selectExpr("row", "explode(array_repeat(0, copies))")
-            .select("row.*")
+        turn = _turn(_lot(self.seed))
+        counts = exprs("int(sum(round(taken / size))) AS copies", "count(*) AS n_rows")
+        taken = settle(self.usage().where("size > 0").groupBy(*KEY, "source", "n_docs").agg(*counts), "copies")
+        cuts = (
+            taken.where("n_rows = 1")
+            .groupBy("source", "n_docs")
+            .agg(*exprs(f"max(struct(copies, {turn} AS turn)) AS cut", "min(copies) AS fewest"))
+        )
+        rows = keyed_rows(docs.where(f"text RLIKE {WORD}"), _CONTENT)
+        counted = rows.join(settle(cuts, "cuts"), F.expr("row.source <=> source")).selectExpr(
+            *KEY, "row", f"IF({turn} <= cut.turn, cut.copies, fewest) AS copies"
         )
+        if not (repeated := taken.where("n_rows > 1")).isEmpty():
+            repeated = settle(repeated.select(*KEY, "copies"), "repeated")
+            once_each = rows.join(repeated, KEY).dropDuplicates(KEY)
+            counted = counted.join(repeated, KEY, "left_anti").unionByName(once_each)
+        return counted.selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
+
+
+class Interleaved(NamedTuple):
+    """The `rows` of a mix as doc_id, text, source and place, and their `sizes`: just place and n_bytes."""
+
+    rows: DataFrame
+    sizes: DataFrame
 
 
-def interleave_sources(docs: DataFrame, block_words: int = 2048, seed: int = 0) -> DataFrame:
+def interleave_sources(docs: DataFrame, block_words: int = 2048, seed: int = 0) -> Interleaved:
     """Give each row of a finished mix (doc_id, text, source) its `place` in the order of training.
 
     The rows go once through the schedule, each source weighing what it has, so every prefix keeps the sources' shares
@@ -61,9 +85,9 @@ def interleave_sources(docs: DataFrame, block_words: int = 2048, seed: int = 0)
     """
     mix = plan_mix(docs, "source_size", max_epochs=1, block_words=block_words, seed=seed)
     openings = mix.schedule.where("first_word = 0").selectExpr("row_id", f"slot * {block_words} + offset AS place")
-    places = settle(mix.documents.join(openings, "row_id", "left").select(*KEY, "place"), "places")
+    places = settle(mix.documents.join(openings, "row_id", "left").select(*KEY, "place", "n_bytes"), "places")
     texts = docs.selectExpr(*key_of(content=_CONTENT), "doc_id", "text", "source")
-    return texts.dropDuplicates(KEY).join(places, KEY).drop(*KEY)
+    return Interleaved(texts.dropDuplicates(KEY).join(places.drop("n_bytes"), KEY).drop(*KEY), places.drop(*KEY))
 
 
 def plan_mix(
@@ -86,14 +110,16 @@ def plan_mix(
         "doc_id",
         "source",
         f"bigint(regexp_count(coalesce(text, ''), {WORD})) AS size",
+        "octet_length(coalesce(text, '')) AS n_bytes",
     )
     sized = settle(sized, "sizes")
     sources = settle(_with_blocks(_targets(sized, weight, share, max_epochs), block_words), "sources")
     documents = sized.join(sources.withColumnRenamed("source", "listed"), F.expr("source <=> listed"))
     schedule = _pieces(documents, block_words, seed).join(_slots(sources), ["source_rank", "block"])
     return Mix(
-        documents.select("row_id", *KEY, "doc_id", "source", "size", "source_size", "target"),
+        documents.select("row_id", *KEY, "doc_id", "source", "size", "n_bytes", "n_docs", "source_size", "target"),
         schedule.select("slot", "offset", "row_id", "doc_id", "epoch", "first_word", "n_words"),
+        seed,
     )
 
 
@@ -165,16 +191,23 @@ def _slots(sources: DataFrame) -> DataFrame:
     return ranked.selectExpr("slot", "source_rank", "running_total - 1 AS block")
 
 
+def _lot(seed: int, copy: str = "1L") -> str:
+    """The random number of a row, or of its n-th `copy` among repeated rows."""
+    return f"xxhash64({', '.join(KEY)}, {seed}, nullif({copy}, 1))"
+
+
+def _turn(lot: str) -> str:
+    return f"struct({_BUCKET(lot)} AS bucket, {lot} AS lot)"
+
+
 def _pieces(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Cut each source's shuffled and repeated stream of words, up to its quota, at document and block borders."""
     worded = documents.where("size > 0").select("row_id", *KEY, "doc_id", "source_rank", "size", "n_docs", "quota")
     # Repeated rows are numbered, within the partitions that they came in first, so that each draws its own lot.
     numbered = with_running_total(worded, KEY, ["row_id"], bucket="row_id >> 33", value="1")
-    lot = f"xxhash64({', '.join(KEY)}, {seed}, nullif(running_total, 1)) AS lot"
+    lot = f"{_lot(seed, 'running_total')} AS lot"
     shuffled = settle(numbered.selectExpr(f"* EXCEPT ({', '.join(KEY)}, running_total, total)", lot), "lots")
-    placed = with_running_total(
-        shuffled, ["source_rank"], ["lot", "row_id"], bucket="pmod(lot, ceil(sqrt(n_docs)))", value="size"
-    )
+    placed = with_running_total(shuffled, ["source_rank"], ["lot", "row_id"], bucket=_BUCKET("lot"), value="size")
     return (
         placed.where("running_total - size < quota")
         .selectExpr("*", "explode(sequence(0, (quota - 1 - (running_total - size)) div total)) AS epoch")

@@ -46,6 +46,7 @@ def write_tokens(
     file_bytes: int = FILE_BYTES,
     shard_bytes: int = SHARD_BYTES,
     order: str = "doc_id",
+    sizes: DataFrame | None = None,
 ) -> None:
     """Write the token ids of each row of (doc_id, text), followed by `end_id`, by an ascending integer `order`.
 
@@ -53,10 +54,16 @@ def write_tokens(
     It travels with the job. Null and empty texts are just the end id, and long texts are encoded whole.
     Nulls come last in the order. Rows that tie in it are all written, in an order fixed by their texts.
     Other columns are ignored, and an empty table gives a manifest without files.
+
+    The shards are cut from a first pass over `docs`. Where these are costly to work out, a table of `sizes` with each
+    row's `order` and n_bytes spares that pass. It decides only where files end, never what they hold.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     texts = docs.selectExpr(*key_of(order), "bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
-    sizes = settle(texts.selectExpr(*KEY, "octet_length(text) + 16L AS n_bytes"), "sizes")
+    if sizes is None:
+        sizes = settle(texts.selectExpr(*KEY, "octet_length(text) + 16L AS n_bytes"), "sizes")
+    else:
+        sizes = sizes.selectExpr(*key_of(order, content="n_bytes"), "n_bytes + 16L AS n_bytes")
     shards = range_shards(texts, sizes, shard_bytes).sortWithinPartitions(*KEY).select("doc_id", "text")
     encode = partial(_segments, definition=TokenizerDefinition.read(path), end_id=end_id, block_ids=block_ids)
     write_shards(shards, folder, ".tokens", encode, file_bytes)

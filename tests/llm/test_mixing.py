@@ -1,12 +1,13 @@
 """Targets against repeated resharing, and what the schedule promises."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from roadlag.llm.mixing import golden_stride, plan_mix
 from roadlag.llm.queries import SOURCE_WEIGHT, source_mix
+from roadlag.llm.tables import key_of, settle
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import SOURCED, prose, stored, table, words_of
 
@@ -81,6 +82,47 @@ def test_documents_are_repeated_whole_and_a_weightless_source_is_left_out(spark)
     assert rows_of(counted) == [("common", text, 6), ("rare", text, 6)]
 
 
+@pytest.mark.parametrize("n_repeats", [0, 40])
+def test_each_document_comes_as_often_as_the_schedule_takes_it(spark, n_repeats):
+    rows = UNEVEN + [(-1, None, "a"), (-2, " \n", "b"), *[(None, "a b c", "é"), (-3, "d e", "only")] * n_repeats]
+    docs = table(spark, rows, SOURCED)
+    mix, expected = plan_mix(docs, SOURCE_WEIGHT, seed=7), Counter()
+    for doc_id, size, taken in rows_of(mix.usage().where("size > 0"), "doc_id", "size", "taken"):
+        expected[doc_id] += (2 * taken + size) // (2 * size)
+    assert {0, 1, 2, 3} <= set(expected.values())
+    assert Counter(doc_id for (doc_id,) in rows_of(mix.repeat_documents(docs), "doc_id")) == expected
+
+
+def test_texts_are_repeated_by_one_join_with_their_sources_and_no_shuffle(spark, capsys):
+    docs = settle(table(spark, UNEVEN, SOURCED), "docs")
+    plan_mix(docs, SOURCE_WEIGHT).repeat_documents(docs).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join ") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_slots_are_those_of_a_plain_walk_through_the_lattice(spark):
+    block, docs, (_, targets) = 16, table(spark, UNEVEN, SOURCED, clashing=False), reshared(UNEVEN)
+    keyed = docs.selectExpr("doc_id", *key_of(content="text, source"))
+    lots = dict(rows_of(keyed, "doc_id", "xxhash64(doc_key, text_key, 0)"))
+    quotas = {source: int(targets[source] + 0.5) for source in ("Zeta", "a", "b", "é", None)}
+    lattice = [source for source, quota in quotas.items() for _ in range(math.ceil(quota / block))]
+    stride, slots = golden_stride(len(lattice)), defaultdict(list)
+    for slot in range(len(lattice)):
+        slots[lattice[slot * stride % len(lattice)]].append(slot)
+
+    taken, first_slot = Counter(), {}
+    for source, quota in quotas.items():
+        own = [row for row in UNEVEN if row[2] == source]
+        n_buckets = math.ceil(math.sqrt(len(own)))
+        own.sort(key=lambda row: (lots[row[0]] % n_buckets, lots[row[0]]))
+        words = [doc_id for doc_id, text, _ in own for _ in words_of(text)] * 3
+        for at, doc_id in enumerate(words[:quota]):
+            taken[doc_id] += 1
+            first_slot.setdefault(doc_id, slots[source][at // block])
+    usage = plan_mix(docs, SOURCE_WEIGHT, block_words=block).usage().select("doc_id", "taken", "first_slot")
+    assert_same_rows(usage, [(doc_id, taken[doc_id], first_slot.get(doc_id)) for doc_id, _, _ in UNEVEN])
+
+
 @pytest.mark.parametrize("n_slots", [1, 2, 6, 30_030, 10**11])
 def test_the_stride_visits_every_point(n_slots):
     assert math.gcd(golden_stride(n_slots), n_slots) == 1
