@@ -21,16 +21,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlag.llm.arrays import borders, lists, unpack
+from roadlag.llm.arrays import borders, lists, slices, unpack
 from roadlag.llm.range_coder import BLOCK_IDS, CodedIds, decode_ids, encode_ids
 from roadlag.llm.shards import FILE_BYTES, SHARD_BYTES, Frame, range_shards, read_shards, write_shards
 from roadlag.llm.tables import KEY, key_of, settle
 from roadlag.llm.tokenizing import Encoded, TokenizerDefinition
+from roadlag.session import overridden
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A task tokenizes and codes about so much text at a time.
-SEGMENT_BYTES = 14 << 20
+# A task receives and tokenizes about so much text at a time, and codes the ids of so much.
+BATCH_BYTES = 2 << 20
+SEGMENT_BYTES = 6 << 20
 
 _MAGIC = b"TID2"
 _HEADER = "<4sII"
@@ -66,7 +68,8 @@ def write_tokens(
         sizes = sizes.selectExpr(*key_of(order, content="n_bytes"), "n_bytes + 16L AS n_bytes")
     shards = range_shards(texts, sizes, shard_bytes).sortWithinPartitions(*KEY).select("doc_id", "text")
     encode = partial(_segments, definition=TokenizerDefinition.read(path), end_id=end_id, block_ids=block_ids)
-    write_shards(shards, folder, ".tokens", encode, file_bytes)
+    with overridden(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES)):
+        write_shards(shards, folder, ".tokens", encode, file_bytes)
 
 
 def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
@@ -86,12 +89,15 @@ def _segments(
 
 
 def _segment(docs: pa.RecordBatch, tokenize: Callable[[pa.Array], Encoded], end_id: int, block_ids: int) -> Frame:
-    ids, offsets = tokenize(docs["text"])
-    ids = np.insert(ids, offsets[1:], end_id)
-    pa.default_memory_pool().release_unused()
+    def ended(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = tokenize(part["text"])
+        pa.default_memory_pool().release_unused()
+        return np.insert(ids, offsets[1:], end_id), np.diff(offsets) + np.int64(1)
+
+    ids, counts = map(np.concatenate, zip(*map(ended, slices([docs], "text", BATCH_BYTES))))
     *fields, words = encode_ids(ids, block_ids)
     arrays = io.BytesIO()
-    for field in (docs["doc_id"].fill_null(0), docs["doc_id"].is_null(), np.diff(offsets) + np.int64(1), *fields):
+    for field in (docs["doc_id"].fill_null(0), docs["doc_id"].is_null(), counts, *fields):
         np.save(arrays, np.asarray(field))
     index = zlib.compress(arrays.getvalue())
     return Frame(struct.pack(_HEADER, _MAGIC, len(index), len(words)) + index + words.tobytes(), len(ids))

@@ -24,7 +24,7 @@ from roadlag.llm.arrays import borders, lists, pack, slices, unpack
 # The ids of some texts end to end, and the offsets that tell those of each.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 18
 
 _LATIN_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-ž]+$"
 _WORDS_PER_CALL = 64
@@ -101,7 +101,9 @@ class _WordEncoder:
         return spelled.values.to_numpy(), spelled.offsets.to_numpy()[np.searchsorted(cuts, text_borders)]
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        places = np.array(pc.index_in(distinct, self._words).fill_null(-1))
+        # The hash table is built of the few words at hand, and probed with the many that are remembered.
+        found, places = pc.index_in(self._words, distinct), np.full(len(distinct), -1, np.int32)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(np.asarray(found.is_valid()))
         is_new, is_latin = places < 0, np.asarray(pc.match_substring_regex(distinct, _LATIN_WORD))
         words, ids = self._words, self._ids
         for chosen, encode in ((is_new & ~is_latin, _encode), (is_new & is_latin, _encode_latin_words)):
