@@ -48,18 +48,17 @@ class CodedIds(NamedTuple):
 
 def encode_ids(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> CodedIds:
     """Compress at least one id of a vocabulary of up to two million."""
-    ids = ids.astype("<u4", copy=False)
     frequencies = _scaled_frequencies(ids)
     blocks = np.split(ids, range(block_ids, len(ids), block_ids))
-    padded = np.pad(ids, (0, -len(ids) % len(blocks[0])), "edge").reshape(len(blocks), -1)
-    words, counts = zip(*(_encode_blocks(padded[group], frequencies) for group in _groups(len(blocks))))
+    groups = (_by_step(blocks[group], len(blocks[0])) for group in _groups(len(blocks)))
+    words, counts = zip(*(_encode_blocks(steps, frequencies) for steps in groups))
     alphabet = np.flatnonzero(frequencies)
     fields = (
         alphabet,
         frequencies[alphabet],
         [len(block) for block in blocks],
         np.concatenate(counts),
-        [zlib.crc32(block) for block in blocks],
+        [zlib.crc32(block.astype("<u4")) for block in blocks],
         np.concatenate(words),
     )
     return CodedIds(*(np.asarray(field, "<u4") for field in fields))
@@ -68,16 +67,14 @@ def encode_ids(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> CodedIds:
 def decode_ids(coded: CodedIds) -> np.ndarray:
     """The ids again. Raises ValueError, with the blocks concerned, if any fail their checksum."""
     offsets, n_steps = borders(coded.block_words), int(coded.block_ids[0])
-    padded = np.concatenate(
-        [
-            _decode_blocks(coded, offsets[group.start : group.stop + 1], n_steps)
-            for group in _groups(len(coded.block_ids))
-        ]
-    )
-    blocks = [block[:count] for block, count in zip(padded, coded.block_ids)]
+    ids = np.empty(coded.block_ids.sum(), "<u4")
+    blocks = np.split(ids, borders(coded.block_ids)[1:-1])
+    for group in _groups(len(blocks)):
+        for block, ranks in zip(blocks[group], _decode_blocks(coded, offsets[group.start : group.stop + 1], n_steps)):
+            block[:] = coded.alphabet.take(ranks[: len(block)])
     if damaged := [number for number, block in enumerate(blocks) if zlib.crc32(block) != coded.checksums[number]]:
         raise ValueError(f"the blocks {damaged} fail their checksum")
-    return np.concatenate(blocks)
+    return ids
 
 
 class _Mixer:
@@ -86,21 +83,25 @@ class _Mixer:
     # The hits of both orders on the last two ids, and whether they agree now.
     SITUATIONS = 32
 
-    def __init__(self, n_blocks: int, frequency_total: int):
-        self.frequency_bits = int(frequency_total).bit_length() - 1
+    def __init__(self, n_blocks: int, frequencies: np.ndarray):
+        self.frequencies, self.starts = frequencies.astype(np.int32), borders(frequencies).astype(np.int32)
+        self.hashes = ((self.starts.view(np.uint32) * np.uint32(0x9E3779B1)) >> (32 - CONTEXT_BITS)).view(np.int32)
+        self.frequency_bits = int(self.starts[-1]).bit_length() - 1
         self.probability_bits = min(self.frequency_bits + SPARE_BITS, LOW_BITS)
         self.tables = np.arange(2 * n_blocks, dtype=np.int32).reshape(2, n_blocks)
-        self.contexts, self.record = np.zeros_like(self.tables), np.zeros(n_blocks, np.int32)
+        self.blocks = self.tables[0]
+        self.contexts, self.record = np.zeros_like(self.tables), np.zeros(n_blocks, np.uint8)
         # Most blocks are in the same few contexts and situations, so their cells for each lie side by side.
         self.successors = np.zeros(self.tables.size << CONTEXT_BITS, np.int32)
-        self.all_weights = np.full(self.SITUATIONS * self.tables.size, MAX_WEIGHT // 8, np.int32)
+        self.all_weights = np.full((2, self.SITUATIONS * n_blocks), MAX_WEIGHT // 8, np.int32)
 
     def predict(self, width: np.ndarray) -> None:
         """Share out the range: an extra probability for each of the two guesses, and the rest by frequency."""
-        self.context_cells = self._cells(self.contexts)
-        self.guesses = self.successors[self.context_cells]
-        self.weight_cells = self._cells(2 * self.record + (self.guesses[0] == self.guesses[1]))
-        self.weights = self.all_weights[self.weight_cells]
+        self.context_cells = (self.tables + self.contexts * self.tables.size).astype(np.intp)
+        self.guesses = _gather(self.successors, self.context_cells)
+        situations = self.record + self.record + (self.guesses[0] == self.guesses[1]).view(np.uint8)
+        self.weight_cells = (self.blocks + situations.astype(np.int32) * len(self.blocks)).astype(np.intp)
+        self.weights = _gather(self.all_weights, self.weight_cells)
         self.scale, self.extras = width >> self.probability_bits, self.weights << (self.probability_bits - WEIGHT_BITS)
         self.unit = ((1 << self.probability_bits) - self.extras[0] - self.extras[1]) >> self.frequency_bits
 
@@ -114,30 +115,33 @@ class _Mixer:
         # Doubles divide 32-bit integers exactly enough to round down, and several at a time.
         return ((code - passed[0] - passed[1]) / self.unit).astype(np.intp)
 
-    def advance(self, symbols: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The offset and width of each symbol within the predicted range. The model then learns from it."""
-        hits = (self.guesses == symbols).astype(np.int32)
-        below, own = self.extras * (self.guesses < symbols), self.extras * hits
+    def advance(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The offset and width in the predicted range of these entries of the frequencies. The model then learns."""
+        symbols, frequencies = _gather(self.starts, ranks), _gather(self.frequencies, ranks)
+        is_hit = (self.guesses == symbols).view(np.uint8)
+        hits = is_hit.astype(np.int32)
+        below, own = self.extras * (self.guesses < symbols).view(np.uint8).astype(np.int32), self.extras * hits
         offset, width = self.unit * symbols + below[0] + below[1], self.unit * frequencies + own[0] + own[1]
-        self._learn(symbols, hits)
+        self.record = (4 * self.record + is_hit[1] + is_hit[1] + is_hit[0]) & (self.SITUATIONS // 2 - 1)
+        self._learn(symbols, hits, _gather(self.hashes, ranks))
         return self.scale * offset, self.scale * width
 
-    def _cells(self, states: np.ndarray) -> np.ndarray:
-        return (self.tables + states * self.tables.size).astype(np.intp)
-
-    def _learn(self, symbols: np.ndarray, hits: np.ndarray) -> None:
+    def _learn(self, symbols: np.ndarray, hits: np.ndarray, latest: np.ndarray) -> None:
         """Move weight to the highest order that was right, and remember what followed each context."""
-        first, second = hits
-        self.record = (4 * self.record + 2 * second + first) & (self.SITUATIONS // 2 - 1)
-        first &= ~second
-        learned = self.weights + ((hits * MAX_WEIGHT - self.weights) >> LEARNING_SHIFT)
-        self.all_weights[self.weight_cells.ravel()] = learned.ravel()
-        self.successors[self.context_cells[0]] = self.successors[self.context_cells[1]] = symbols
-        latest = ((symbols.view(np.uint32) * np.uint32(0x9E3779B1)) >> (32 - CONTEXT_BITS)).view(np.int32)
+        hits[0] &= ~hits[1]
+        self.weights += (hits * MAX_WEIGHT - self.weights) >> LEARNING_SHIFT
+        for order in range(2):
+            self.all_weights[order][self.weight_cells] = self.weights[order]
+            self.successors[self.context_cells[order]] = symbols
         self.contexts[1] = (5 * self.contexts[0] + latest) & ((1 << CONTEXT_BITS) - 1)
         self.contexts[0] = latest
 
 
+def _gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """`table[..., places]`, without the pass in which NumPy first checks that all places are in range."""
+    return table.take(places, -1, None, "wrap")
+
+
 def _scaled_frequencies(ids: np.ndarray) -> np.ndarray:
     """Frequencies by id that add up to a power of two and are positive for every id that occurs."""
     counts = np.zeros(int(ids.max()) + 1, np.int64)
@@ -157,60 +161,62 @@ def _groups(n_blocks: int) -> list[slice]:
     return [slice(n_blocks * group // n_groups, n_blocks * (group + 1) // n_groups) for group in range(n_groups)]
 
 
-def _encode_blocks(blocks: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _by_step(blocks: list[np.ndarray], n_steps: int) -> np.ndarray:
+    """A row for each step and a column for each block. A short last block repeats its last id."""
+    last = np.pad(blocks[-1], (0, n_steps - len(blocks[-1])), "edge")
+    return _transposed(np.stack([*blocks[:-1], last]))
+
+
+def _encode_blocks(steps: np.ndarray, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words of all blocks end to end, and how many each block has."""
-    n_blocks, n_steps = blocks.shape
-    mixer = _Mixer(n_blocks, frequencies.sum())
-    starts, frequencies = borders(frequencies).astype(np.int32), frequencies.astype(np.int32)
+    n_steps, n_blocks = steps.shape
+    mixer = _Mixer(n_blocks, frequencies)
     low, width = np.zeros(n_blocks, np.int64), np.full(n_blocks, FULL_RANGE)
     words, counts = np.zeros((n_steps + 2, n_blocks), np.int64), np.zeros(n_blocks, np.int64)
 
     def shift_out(due: np.ndarray) -> None:
         pending, written = low[due], counts[due]
-        words[written, due] = pending >> LOW_BITS
+        words.ravel()[written * n_blocks + due] = pending >> LOW_BITS
         low[due], counts[due] = (pending & ((1 << LOW_BITS) - 1)) << WORD_BITS, written + 1
         width[due] <<= WORD_BITS
 
-    for ids in _transposed(blocks):
-        ids = ids.astype(np.intp)
+    for ids in steps:
         mixer.predict(width)
-        offset, width = mixer.advance(starts[ids], frequencies[ids])
+        offset, width = mixer.advance(ids.astype(np.intp))
         low += offset
         shift_out((width < 1 << LOW_BITS).nonzero()[0])
     for _ in range(2):
         shift_out(np.arange(n_blocks))
 
+    del mixer
     longest = counts.max()
-    words = words[:longest].T[np.arange(longest) < counts[:, None]]
-    while (carries := words >> WORD_BITS).any():
-        words &= (1 << WORD_BITS) - 1
-        words[:-1] += carries[1:]
-    return words, counts
+    # What a word holds beyond its 32 bits is a carry into the word before.
+    for place in range(longest - 1, 0, -1):
+        words[place - 1] += words[place] >> WORD_BITS
+    return _transposed(words[:longest].astype("<u4"))[np.arange(longest) < counts[:, None]], counts
 
 
 def _decode_blocks(coded: CodedIds, offsets: np.ndarray, n_steps: int) -> np.ndarray:
-    """The ids of the blocks between these offsets of the words, one block per row."""
+    """The blocks between these offsets of the words, one per row, with each id as its rank in the alphabet."""
     frequencies = coded.frequencies.astype(np.int32)
-    starts = borders(frequencies).astype(np.int32)
     rank_at = np.repeat(np.arange(len(frequencies), dtype=np.min_scalar_type(len(frequencies))), frequencies)
     words, cursors = coded.words[offsets[0] : offsets[-1]], offsets[:-1] - offsets[0]
     # The range is two bits short of two words, so what it takes in next straddles two of them.
     intake = (words[:-1] << LOW_BITS) | (words[1:] >> (WORD_BITS - LOW_BITS))
     code = (words[cursors].astype(np.int64) << LOW_BITS) | intake[cursors]
-    mixer, width = _Mixer(len(cursors), frequencies.sum()), np.full(len(cursors), FULL_RANGE)
-    ids = np.empty((n_steps, len(cursors)), "<u4")
+    mixer, width = _Mixer(len(cursors), frequencies), np.full(len(cursors), FULL_RANGE)
+    ranks = np.empty((n_steps, len(cursors)), rank_at.dtype)
 
     for step in range(n_steps):
         mixer.predict(width)
-        ranks = rank_at.take(mixer.place_of(code), mode="clip").astype(np.intp)
-        ids[step] = coded.alphabet[ranks]
-        offset, width = mixer.advance(starts[ranks], frequencies[ranks])
+        ranks[step] = rank_at.take(mixer.place_of(code), mode="clip")
+        offset, width = mixer.advance(ranks[step].astype(np.intp))
         code -= offset
         due = (width < 1 << LOW_BITS).nonzero()[0]
-        cursors[due] += 1
-        code[due] = (code[due] << WORD_BITS) | intake.take(cursors[due], mode="clip")
+        cursors[due] = following = cursors[due] + 1
+        code[due] = (code[due] << WORD_BITS) | intake.take(following, mode="clip")
         width[due] <<= WORD_BITS
-    return _transposed(ids)
+    return _transposed(ranks)
 
 
 def _transposed(table: np.ndarray) -> np.ndarray:

@@ -15,6 +15,7 @@ import struct
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
+from operator import itemgetter
 from typing import BinaryIO
 
 import numpy as np
@@ -32,7 +33,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A task receives and tokenizes about so much text at a time, and codes the ids of so much.
 BATCH_BYTES = 2 << 20
-SEGMENT_BYTES = 6 << 20
+SEGMENT_BYTES = 14 << 20
 
 _MAGIC = b"TID2"
 _HEADER = "<4sII"
@@ -85,38 +86,43 @@ def read_tokens(spark: SparkSession, folder: str, with_ids: bool = True) -> Data
 def _segments(
     batches: Iterator[pa.RecordBatch], definition: TokenizerDefinition, end_id: int, block_ids: int
 ) -> Iterator[Frame]:
-    return map(partial(_segment, tokenize=definition.load(), end_id=end_id, block_ids=block_ids), _regrouped(batches))
+    tokenize = definition.load()
+    for _, parts in itertools.groupby(_numbered_parts(batches), itemgetter(0)):
+        yield _segment(map(itemgetter(1), parts), tokenize, end_id, block_ids)
 
 
-def _segment(docs: pa.RecordBatch, tokenize: Callable[[pa.Array], Encoded], end_id: int, block_ids: int) -> Frame:
-    def ended(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _segment(
+    parts: Iterator[pa.RecordBatch], tokenize: Callable[[pa.Array], Encoded], end_id: int, block_ids: int
+) -> Frame:
+    """Each part is tokenized as it comes, so that only its ids are held, in the narrowest type, and not its texts."""
+
+    def tokenized(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
         ids, offsets = tokenize(part["text"])
-        pa.default_memory_pool().release_unused()
-        return np.insert(ids, offsets[1:], end_id), np.diff(offsets) + np.int64(1)
+        ids = np.insert(ids.astype(np.min_scalar_type(ids.max(initial=end_id))), offsets[1:], end_id)
+        counts = np.diff(offsets) + np.int64(1)
+        return np.array(part["doc_id"].fill_null(0)), np.array(part["doc_id"].is_null()), counts, ids
 
-    ids, counts = map(np.concatenate, zip(*map(ended, slices([docs], "text", BATCH_BYTES))))
+    *documents, ids = map(np.concatenate, zip(*map(tokenized, parts)))
+    pa.default_memory_pool().release_unused()
     *fields, words = encode_ids(ids, block_ids)
     arrays = io.BytesIO()
-    for field in (docs["doc_id"].fill_null(0), docs["doc_id"].is_null(), counts, *fields):
+    for field in (*documents, *fields):
         np.save(arrays, np.asarray(field))
     index = zlib.compress(arrays.getvalue())
     return Frame(struct.pack(_HEADER, _MAGIC, len(index), len(words)) + index + words.tobytes(), len(ids))
 
 
-def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents in segments, whose borders do not depend on how they were batched."""
-    held, room = [], SEGMENT_BYTES
-    for batch in batches:
+def _numbered_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The documents in parts, with the number of their segment. Its borders do not depend on how they were batched."""
+    segment, room = 0, SEGMENT_BYTES
+    for batch in slices(batches, "text", BATCH_BYTES):
         while len(batch):
             filled = unpack(batch["text"])[1] + 16 * np.arange(len(batch) + 1)
             count = min(np.searchsorted(filled, room), len(batch))
-            held.append(batch.slice(0, count))
+            yield segment, batch.slice(0, count)
             batch, room = batch.slice(count), room - filled[count]
             if room <= 0:
-                yield pa.concat_batches(held)
-                held, room = [], SEGMENT_BYTES
-    if held:
-        yield pa.concat_batches(held)
+                segment, room = segment + 1, SEGMENT_BYTES
 
 
 def _read_documents(stream: BinaryIO, entry: dict, with_ids: bool) -> Iterator[pa.RecordBatch]:

@@ -104,10 +104,11 @@ class _WordEncoder:
         # The hash table is built of the few words at hand, and probed with the many that are remembered.
         found, places = pc.index_in(self._words, distinct), np.full(len(distinct), -1, np.int32)
         places[found.drop_null().to_numpy()] = np.flatnonzero(np.asarray(found.is_valid()))
-        is_new, is_latin = places < 0, np.asarray(pc.match_substring_regex(distinct, _LATIN_WORD))
+        unknown = np.flatnonzero(places < 0)
+        is_latin = np.asarray(pc.match_substring_regex(distinct.take(unknown), _LATIN_WORD), bool)
         words, ids = self._words, self._ids
-        for chosen, encode in ((is_new & ~is_latin, _encode), (is_new & is_latin, _encode_latin_words)):
-            new = distinct.filter(chosen)
+        for chosen, encode in ((unknown[~is_latin], _encode), (unknown[is_latin], _encode_latin_words)):
+            new = distinct.take(chosen)
             places[chosen] = len(words) + np.arange(len(new))
             words, ids = pa.concat_arrays([words, new]), pa.concat_arrays([ids, lists(*encode(self._tokenizer, new))])
         if len(words) <= REMEMBERED_WORDS:

@@ -69,6 +69,12 @@ def test_the_largest_vocabulary_survives_a_model_that_is_sure_of_another_id():
     assert np.array_equal(decode_ids(encode_ids(ids)), ids)
 
 
+@pytest.mark.parametrize("kind", [np.uint8, np.uint16, np.int64])
+def test_the_type_that_holds_the_ids_changes_no_byte(kind):
+    ids = np.random.default_rng(4).integers(0, 256, 1050)
+    assert all(map(np.array_equal, encode_ids(ids.astype(kind), 100), encode_ids(ids.astype("<u4"), 100)))
+
+
 def test_a_block_is_decoded_without_the_others():
     ids = np.random.default_rng(5).zipf(1.5, 500) % 999
     coded = encode_ids(ids, 100)
@@ -114,6 +120,17 @@ def test_odd_documents_come_back_in_order_across_segments_files_and_shards(spark
     assert rows_of(read_tokens(spark, str(tmp_path))) == laid_out(Tokenizer.from_file(tokenizer_file(name)), docs)
 
 
+def test_files_do_not_depend_on_batches_and_take_an_end_id_beyond_the_vocabulary(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENT_BYTES", 3000)
+    docs = table(spark, [(0, "")] + [(doc_id, prose(doc_id, doc_id)) for doc_id in range(1, 70)])
+    for batch_bytes in (200, 1 << 20):
+        monkeypatch.setattr(token_files, "BATCH_BYTES", batch_bytes)
+        write_tokens(docs, str(tmp_path / str(batch_bytes)), end_id=70_000, block_ids=128)
+    one, other = ([path.read_bytes() for path in sorted(folder.glob("*.tokens"))] for folder in tmp_path.iterdir())
+    assert one == other
+    assert [row.ids[-1] for row in read_tokens(spark, str(tmp_path / "200")).collect()] == [70_000] * 70
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     write_tokens(table(spark, []), str(tmp_path))
     assert read_tokens(spark, str(tmp_path)).count() == 0
