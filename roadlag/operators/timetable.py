@@ -1,12 +1,19 @@
 """The planned service: calendars and frequencies expanded into dated departures. Ids are local to a bundle."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadlag.functions import exprs, not_null
-from roadlag.operators.skew import lookup
+from roadlag.operators.skew import lookup, task_count
 
 ROUTE_DAY = ["bundle_id", "route_id", "service_date"]
 
+# The most departures of one route's day that are held in one list.
+MOST_LISTED = 100_000
+
 _SERVICE = ["bundle_id", "service_id"]
 _TRIP = ["bundle_id", "trip_id"]
 
@@ -54,17 +61,88 @@ def trip_departures(stop_times: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def dated_departures(trips: DataFrame, departures: DataFrame, dates: DataFrame) -> DataFrame:
-    """One row per route, service_date, trip and departure, with its duration."""
-    planned = trips.where("route_id IS NOT NULL").select(*_TRIP, "route_id", "service_id").distinct()
-    dated = lookup(lookup(planned, departures, _TRIP), dates, _SERVICE)
-    return dated.select(*ROUTE_DAY, "trip_id", "departure", "duration").distinct()
+    """One row per route, service_date, trip and departure, with its duration.
+
+    Departures and dates are each made distinct and shared among the tasks before they are multiplied, so the
+    product is never shuffled. A route's rows come out next to each other.
+    """
+    calendar, order = ["bundle_id", "services"], ["bundle_id", "route_id", "year", "departure", "trip_id"]
+    planned = (
+        trips.where("route_id IS NOT NULL")
+        .groupBy(*_TRIP, "route_id")
+        .agg(*exprs("sort_array(collect_set(service_id)) AS services"))
+    )
+    years = (
+        planned.select(*calendar)
+        .distinct()
+        .selectExpr("*", "explode(services) AS service_id")
+        .transform(lookup, dates, _SERVICE)
+        .groupBy(*calendar, *exprs("year(service_date) AS year"))
+        .agg(*exprs("sort_array(collect_set(service_date)) AS days"))
+    )
+    return (
+        lookup(lookup(planned, departures.distinct(), _TRIP), years, calendar)
+        .select(*order, "duration", "days")
+        .repartitionByRange(task_count(trips.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "explode(days) AS service_date")
+        .select(*ROUTE_DAY, "trip_id", "departure", "duration")
+    )
 
 
-def planned_service(departures: DataFrame) -> DataFrame:
+def planned_service(departures: DataFrame, most_listed: int = MOST_LISTED) -> DataFrame:
     """Per route and day: departures, seconds of service, first and last departure, and the most vehicles at once.
 
-    Departures and arrivals are summed per second first, so the clock bounds what one route's day sorts.
+    A route's day is shuffled as a few lists rather than row by row. One with more than `most_listed` departures is
+    summed per second instead, with the same result.
     """
+    crowded = F.broadcast(departures.groupBy(*ROUTE_DAY).count().where(f"count > {most_listed}"))
+    ordinary = _service_from_lists(departures.join(crowded, ROUTE_DAY, "left_anti"))
+    return ordinary.unionByName(_service_from_seconds(departures.join(crowded, ROUTE_DAY, "left_semi")))
+
+
+def _service_from_lists(departures: DataFrame) -> DataFrame:
+    """An event is twice its second, plus 1 if it is a departure, so the arrivals of a second sort first."""
+    events = departures.selectExpr(
+        *ROUTE_DAY, "2L * departure + 1 AS leaves", "2L * (departure + duration) AS arrives", "duration"
+    )
+    listed = events.selectExpr(*ROUTE_DAY, "array(leaves) AS leaves", "array(arrives) AS arrives", "bigint(duration)")
+    sweep = """aggregate(
+        sort_array(leaves || arrives),
+        struct(0L AS now, 0L AS peak),
+        (fleet, event) -> struct(fleet.now + 2 * (event & 1) - 1 AS now, greatest(fleet.peak, fleet.now) AS peak)
+    ).peak"""
+    return (
+        events.mapInArrow(_list_events, listed.schema)
+        .groupBy(*ROUTE_DAY)
+        .agg(
+            *exprs(
+                "flatten(collect_list(leaves)) AS leaves",
+                "flatten(collect_list(arrives)) AS arrives",
+                "sum(duration) AS service_seconds",
+            )
+        )
+        .selectExpr(
+            *ROUTE_DAY,
+            "bigint(size(leaves)) AS n_departures",
+            "service_seconds",
+            "shiftright(array_min(leaves), 1) AS first_departure",
+            "shiftright(array_max(leaves), 1) AS last_departure",
+            f"{sweep} AS peak_vehicles",
+        )
+    )
+
+
+def _list_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather each batch's events by route and day. On its own, `collect_list` would sort all rows of the task."""
+    totals = [("leaves", "list"), ("arrives", "list"), ("duration", "sum")]
+    for batch in batches:
+        listed = pa.table(batch).group_by(ROUTE_DAY, use_threads=False).aggregate(totals)
+        yield from listed.select([*ROUTE_DAY, *map("_".join, totals)]).rename_columns(batch.schema.names).to_batches()
+
+
+def _service_from_seconds(departures: DataFrame) -> DataFrame:
+    """Departures and arrivals are summed per second first, so the clock bounds what one route's day sorts."""
     events = "stack(2, departure, 1, duration, departure + duration, -1, 0L) AS (moment, change, duration)"
     return (
         departures.selectExpr(*ROUTE_DAY, events)
