@@ -1,17 +1,20 @@
 """Matching traces, whether planned shapes or reported tracks, to the road map.
 
 Spark reads only the traces' sheets of the road index. It cuts the traces into overlapping pieces, finds every point's
-candidate segments and every piece's corridor of roads by grid joins, and merges the chosen segments into edges. Only
-the choice of the path within one piece runs in Python (see `path_choice`). Pieces are spliced only
-where both chose the same road; a trace whose pieces disagree is matched again in longer ones.
+candidate segments and the roads around every batch of neighbouring pieces by grid joins, and merges the chosen segments
+into edges. Only the choice of the path within one piece's corridor runs in Python (see `path_choice`). Pieces are
+spliced only where both chose the same road; a trace whose pieces disagree is matched again in longer ones.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadlag.functions import exprs, real
 from roadlag.functions.geodesy import MOST_METRES_PER_DEGREE, heading, metres_per_degree, with_geodesic_metres
@@ -21,8 +24,8 @@ from roadlag.operators.activity import trip_assignments
 from roadlag.operators.edges import distinct_edges
 from roadlag.operators.path_choice import Candidate, Link, Move, choose_path
 from roadlag.operators.roads import SEARCH_RADIUS
-from roadlag.operators.routing import exits_of, junctions, segment_links
-from roadlag.operators.skew import cogroup, lookup, spread
+from roadlag.operators.routing import exits_of, junctions, node_at, segment_links
+from roadlag.operators.skew import lookup, spread, with_mark
 from roadlag.schemas import ddl
 from roadlag.storage.paths import materialize
 
@@ -31,6 +34,14 @@ MIN_DETOUR_REPORTS = 3
 
 _CELL_DEGREES = 0.0015
 _SEGMENT_KEY = ["way_id", "line_num", "point_num"]
+_NODES = ["from_node", "to_node"]
+
+# Candidates are sought in cells so much wider than the search radius that most segments reach only one or two.
+_SEARCH_CELL_DEGREES = 0.005
+
+# The pieces of the traces that centre on one district are matched in batches of about so many points.
+_DISTRICT_DEGREES = 0.05
+_BATCH_POINTS = 5000
 
 # A segment is at most so many times as long on the ellipsoid as on the flat map.
 _FLAT_MARGIN = 1.002
@@ -64,13 +75,10 @@ def match_traces(points: DataFrame, index: DataFrame, trace: Sequence[str], sett
     would make a path too long have no edge_seq_num; see `surplus_moves`.
     """
     on_globe = tiles.as_legs(points.where("abs(lat) <= 90"))
-    near_points = _links_around(index, on_globe, 1.01 * settings.search_radius)
+    near_points = tiles.items_around(index, on_globe, 1.01 * settings.search_radius)
     waiting, rounds = materialize(_near_roads(points, near_points, trace, settings), "candidates"), []
-    # A corridor is made of whole cells.
-    reach = settings.search_radius + settings.corridor_margin + 1.1 * _CELL_DEGREES * MOST_METRES_PER_DEGREE
-    links = _links_around(index, _legs(waiting), reach)
     while True:
-        moves = materialize(_match_pieces(waiting, links, trace, settings), "moves")
+        moves = materialize(_match_pieces(waiting, index, trace, settings), "moves")
         owned = moves.where(f"step div {settings.piece_points} = piece")
         torn = _torn_traces(moves, trace, settings)
         if moves.where("piece > 0").isEmpty() or torn.isEmpty():
@@ -218,8 +226,8 @@ def stray_tracks(
     )
 
 
-def _links_around(index: DataFrame, legs: DataFrame, metres: float) -> DataFrame:
-    links = segment_links(tiles.items_around(index, legs, metres))
+def _links(segments: DataFrame) -> DataFrame:
+    links = segment_links(segments)
     return links.selectExpr("*", f"{_flat_metres(spatial.SEGMENT_START, spatial.SEGMENT_END)} AS metres")
 
 
@@ -234,17 +242,21 @@ def _flat_metres(start: tuple[str, str], end: tuple[str, str]) -> str:
     return f"sqrt(pow(({end[0]} - {start[0]}) * {east}, 2) + pow(({end[1]} - {start[1]}) * {north}, 2))"
 
 
-def _near_roads(points: DataFrame, links: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
+def _near_roads(points: DataFrame, segments: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
     """The points that have roads within the search radius, numbered by `step`, with the leg from the one before.
 
-    Their `options` are the places on those roads, with the penalty for the offset.
+    Their `options` are the places on those roads, with the penalty for the offset. A trace has one `district`.
     """
     share = segment_fraction(spatial.HERE, spatial.SEGMENT_START, spatial.SEGMENT_END, spatial.LOCAL_SCALE)
     option = f"struct({', '.join(_SEGMENT_KEY)}, along, away * away / {real(settings.noise)} AS penalty)"
     along = f"OVER (PARTITION BY {', '.join(trace)} ORDER BY seq)"
+    whole = f"OVER (PARTITION BY {', '.join(trace)})"
+    centre = ", ".join(f"floor(avg({axis}) {whole} / {real(_DISTRICT_DEGREES)})" for axis in spatial.HERE)
+    in_cells = spatial.cover_segments(segments, _SEARCH_CELL_DEGREES, settings.search_radius)
     return (
-        spatial.with_cell(spatial.with_local_scale(points.select(*trace, "seq", *spatial.HERE)), _CELL_DEGREES)
-        .join(spatial.cover_segments(links, _CELL_DEGREES, settings.search_radius).hint("merge"), spatial.CELL)
+        spatial.with_cell(spatial.with_local_scale(points.select(*trace, "seq", *spatial.HERE)), _SEARCH_CELL_DEGREES)
+        .join(in_cells.hint("merge"), spatial.CELL)
+        .transform(_links)
         .selectExpr("*", f"{share} * metres AS along", f"{spatial.METRIC_DISTANCE} AS away")
         .where(f"away <= {real(settings.search_radius)}")
         .selectExpr(*trace, "seq", *spatial.HERE, f"{option} AS option")
@@ -255,20 +267,41 @@ def _near_roads(points: DataFrame, links: DataFrame, trace: Sequence[str], setti
             "*",
             f"row_number() {along} - 1 AS step",
             f"coalesce(lag(struct(lon, lat)) {along}, struct(lon, lat)) AS previous",
+            f"xxhash64({centre}) AS district",
         )
         .selectExpr("*", f"{_flat_metres(spatial.HERE, ('previous.lon', 'previous.lat'))} AS gap")
     )
 
 
-def _match_pieces(points: DataFrame, links: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
-    """The moves of each piece, those in its overlaps included."""
+def _match_pieces(points: DataFrame, index: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
+    """The moves of each piece, those in its overlaps included.
+
+    A piece's path may use its corridor: the links in the cells around its legs. Only the numbers of these cells travel
+    with the piece. The roads are sent once for a whole batch, however many of its pieces pass them.
+    """
     first = f"greatest(step - {settings.overlap_points}, 0) div {settings.piece_points}"
     last = f"(step + {settings.overlap_points}) div {settings.piece_points}"
-    piece, pieces = [*trace, "piece"], points.selectExpr("*", f"explode(sequence({first}, {last})) AS piece")
-    corridors = _corridors(pieces, links, piece, settings)
-    moves = f"{ddl(dict(corridors.dtypes))}, move int, is_forward boolean, step int, seq int, along double"
-    candidates = pieces.selectExpr(*piece, "step", "seq", "gap", "inline(options)")
-    return cogroup(candidates, corridors, piece).applyInArrow(_match_piece, moves)
+    piece, width = [*trace, "piece"], settings.search_radius + settings.corridor_margin
+    pieces = _with_batch(points.selectExpr("*", f"explode(sequence({first}, {last})) AS piece"), trace)
+    candidates = pieces.selectExpr("batch", *piece, "step", "seq", "gap", "inline(options)")
+    cells = spatial.cover_segments(_legs(pieces, "batch", *piece), _CELL_DEGREES, width)
+    requests = candidates.unionByName(cells.select("batch", *piece, *spatial.CELL).distinct(), allowMissingColumns=True)
+
+    # A corridor is made of whole cells.
+    reach = width + 1.1 * _CELL_DEGREES * MOST_METRES_PER_DEGREE
+    segments = tiles.items_for_each(index, _legs(pieces, "batch AS for_batch"), "for_batch", reach)
+    links = spatial.cover_segments(_links(spread(segments, "for_batch")), _CELL_DEGREES, 1)
+    columns = dict(pieces.select(*piece).dtypes + links.drop("for_batch", *spatial.CELL, *_NODES).dtypes)
+    moves = f"{ddl(columns)}, move int, is_forward boolean, step int, seq int, along double"
+    batches = spread(requests, "batch").groupBy("batch").cogroup(links.groupBy("for_batch"))
+    return batches.applyInArrow(lambda asked, roads: _match_batch(asked, roads, piece), moves)
+
+
+def _with_batch(pieces: DataFrame, trace: Sequence[str]) -> DataFrame:
+    """Deal each district's pieces into as many batches as their points fill. The districts are few."""
+    shares = pieces.groupBy("district", "piece").agg(*exprs(f"count(*) div {_BATCH_POINTS} + 1 AS shares"))
+    batch = f"xxhash64(district, piece, pmod(xxhash64({', '.join(trace)}), shares)) AS batch"
+    return pieces.join(F.broadcast(shares), ["district", "piece"]).selectExpr("*", batch)
 
 
 def _torn_traces(moves: DataFrame, trace: Sequence[str], settings: MatchSettings) -> DataFrame:
@@ -286,34 +319,38 @@ def _torn_traces(moves: DataFrame, trace: Sequence[str], settings: MatchSettings
     )
 
 
-def _corridors(pieces: DataFrame, links: DataFrame, piece: Sequence[str], settings: MatchSettings) -> DataFrame:
-    """The road links that a piece's path may use: those around its legs."""
-    return (
-        spatial.cover_segments(_legs(pieces, *piece), _CELL_DEGREES, settings.search_radius + settings.corridor_margin)
-        .selectExpr(*piece, *spatial.CELL)
-        .distinct()
-        .join(spatial.cover_segments(links, _CELL_DEGREES, 1).hint("merge"), spatial.CELL)
-        .drop(*spatial.CELL)
-        .transform(spread, *piece)
-        .distinct()
-    )
+def _match_batch(requests: pa.Table, roads: pa.Table, piece: list[str]) -> pa.Table:
+    """Match each piece within its own corridor. A request is either a candidate or, without a step, a cell."""
+    in_cell, first_copy = defaultdict(list), {}
+    for row, (cell, key) in enumerate(zip(_rows(roads, *spatial.CELL), _rows(roads, *_SEGMENT_KEY))):
+        in_cell[cell].append(first_copy.setdefault(key, row))
+    requests, links = requests.combine_chunks(), roads.drop_columns(["for_batch", *spatial.CELL]).combine_chunks()
+    numbered = requests.select(piece).append_column("row", pa.array(np.arange(len(requests))))
+    pieces, paths = numbered.group_by(piece, use_threads=False).aggregate([("row", "list")]), []
+    for rows in pieces["row_list"]:
+        own = requests.take(rows.values)
+        corridor = {row for cell in _rows(own.select(spatial.CELL).drop_null(), *spatial.CELL) for row in in_cell[cell]}
+        paths.append(_match_piece(own.filter(own["step"].is_valid()), links.take(list(corridor))))
+    keys = pieces.select(piece).take(np.repeat(np.arange(len(paths)), [len(path) for path in paths]))
+    moves = pa.concat_tables(paths).drop_columns(_NODES).combine_chunks()
+    return pa.table(keys.columns + moves.columns, keys.column_names + moves.column_names)
+
+
+def _rows(table: pa.Table, *names: str) -> Iterator[tuple]:
+    return zip(*(table[name].to_numpy().tolist() for name in names))
 
 
 def _match_piece(candidates: pa.Table, corridor: pa.Table) -> pa.Table:
     # Sorting makes ties fall the same way when a lost task is run again.
     corridor = corridor.sort_by([(name, "ascending") for name in _SEGMENT_KEY])
-
-    def rows(table: pa.Table, *names: str):
-        return zip(*(table[name].to_numpy().tolist() for name in names))
-
-    numbers = {key: number for number, key in enumerate(rows(corridor, *_SEGMENT_KEY))}
+    numbers = {key: number for number, key in enumerate(_rows(corridor, *_SEGMENT_KEY))}
     options = sorted(
         Candidate(step, gap, numbers[tuple(key)], along, penalty)
-        for step, gap, along, penalty, *key in rows(candidates, "step", "gap", "along", "penalty", *_SEGMENT_KEY)
+        for step, gap, along, penalty, *key in _rows(candidates, "step", "gap", "along", "penalty", *_SEGMENT_KEY)
     )
-    links = [Link(*link) for link in rows(corridor, *Link._fields)]
+    links = [Link(*link) for link in _rows(corridor, *Link._fields)]
     path = list(choose_path(options, links, exits_of(corridor)))
-    seq_of = dict(rows(candidates, "step", "seq"))
+    seq_of = dict(_rows(candidates, "step", "seq"))
     columns = Move(*zip(*path)) if path else Move((), (), (), ())
     return (
         corridor.take(pa.array(columns.segment, pa.int32()))
@@ -331,19 +368,16 @@ def _with_edge_numbers(moves: DataFrame, index: DataFrame, trace: Sequence[str])
     along = f"OVER (PARTITION BY {', '.join(trace)} ORDER BY piece, move)"
     reached = "if(along IS NULL, struct(way_id, line_num, is_forward, end.number), NULL)"
     goes_on = f"lag({reached}) IGNORE NULLS {along} <=> struct(way_id, line_num, is_forward, start.number)"
+    node = f"if(is_forward, {node_at(*spatial.SEGMENT_START)}, {node_at(*spatial.SEGMENT_END)}) AS node"
+    starts = moves.where("along IS NULL").selectExpr(*trace, "piece", "move", node)
+    at_junctions = lookup(starts, junctions(tiles.items_around(index, moves, 1)), ["node"])
     return (
-        moves.selectExpr(
-            "*",
-            f"if(is_forward, {low}, {high}) AS start",
-            f"if(is_forward, {high}, {low}) AS end",
-            "if(is_forward, from_node, to_node) AS node",
-        )
-        .transform(lookup, junctions(tiles.items_around(index, moves, 1)), ["node"], "left")
-        .transform(spread, *trace)
+        with_mark(moves, at_junctions, trace, ["piece", "move"], "is_junction")
+        .selectExpr("*", f"if(is_forward, {low}, {high}) AS start", f"if(is_forward, {high}, {low}) AS end")
         .selectExpr("*", f"along IS NULL AND (is_junction IS NOT NULL OR NOT {goes_on}) AS opens_edge")
         .selectExpr("*", f"count_if(opens_edge) {along} - 1 AS edge_seq_num")
         .where("edge_seq_num >= 0")
-        .drop("node", "from_node", "to_node", "is_junction", "opens_edge")
+        .drop("is_junction", "opens_edge")
     )
 
 

@@ -45,6 +45,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_digest")
 
 
+def with_mark(rows: DataFrame, marks: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add the column `name`, which is never null in `marks`, from the mark with equal `group` and `order` columns.
+
+    A left join would shuffle the rows by all these columns, and a window along the group would shuffle them again.
+    Here the marks are sorted in among the rows, so one shuffle by `group` serves both.
+    """
+    peers = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)} RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+    mixed = rows.unionByName(marks.selectExpr(*group, *order, f"{name} AS _mark"), allowMissingColumns=True)
+    marked = spread(mixed, *group).selectExpr("*", f"max(_mark) OVER ({peers}) AS {name}")
+    return marked.where("_mark IS NULL").drop("_mark")
+
+
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose keys occur in `others`. Null equals null."""
     return _filter_by_keys(rows, others, keys, "left_semi")

@@ -112,11 +112,14 @@ def items_around(index: DataFrame, legs: DataFrame, metres: float) -> DataFrame:
 
     The sheets are few enough to broadcast, and Spark reuses that broadcast to prune the index's partitions.
     """
-    cells = spatial.cover_segments(legs, SHEET_TILES * TILE_MICRODEGREES / 1e6, metres)
-    sheet = sheet_of(*(f"{cell} * {SHEET_TILES}" for cell in spatial.CELL))
-    # Spark prunes dynamically only by a side that is filtered.
-    sheets = cells.groupBy(F.expr(f"{sheet} AS sheet")).count().where("count > 0")
-    return index.join(F.broadcast(sheets), "sheet", "left_semi").drop(*TILE, "sheet")
+    return _sheets_around(index, legs, metres).drop(*TILE)
+
+
+def items_for_each(index: DataFrame, legs: DataFrame, group: str, metres: float) -> DataFrame:
+    """For each `group` of legs, the items of the tiles that come within `metres` of any of them, once per tile."""
+    cells = spatial.cover_segments(legs, TILE_MICRODEGREES / 1e6, metres)
+    wanted = cells.select(group, *spatial.CELL).toDF(group, *TILE).distinct()
+    return _sheets_around(index, legs, metres).join(wanted, TILE).drop(*TILE)
 
 
 def as_legs(points: DataFrame) -> DataFrame:
@@ -166,6 +169,14 @@ def is_within(x: str, y: str, radius: float) -> str:
     END"""
 
 
+def _sheets_around(index: DataFrame, legs: DataFrame, metres: float) -> DataFrame:
+    cells = spatial.cover_segments(legs, SHEET_TILES * TILE_MICRODEGREES / 1e6, metres)
+    sheet = sheet_of(*(f"{cell} * {SHEET_TILES}" for cell in spatial.CELL))
+    # Spark prunes dynamically only by a side that is filtered.
+    sheets = cells.groupBy(F.expr(f"{sheet} AS sheet")).count().where("count > 0")
+    return index.join(F.broadcast(sheets), "sheet", "left_semi").drop("sheet")
+
+
 def _tiles_of_box(index: DataFrame, west: int, south: int, east: int, north: int) -> DataFrame:
     left, bottom, right, top = (side // TILE_MICRODEGREES for side in (west, south, east, north))
     columns, rows = (

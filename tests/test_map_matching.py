@@ -16,6 +16,7 @@ from roadlag.storage.paths import materialize
 from tests.brute_force import line_metres, metres_to_line, places_of
 from tests.builders import Place, at, edge, frame, report, response, road, shape, trip
 from tests.compare import rows_of
+from tests.shuffles import shuffled_rows
 
 LOOP = [(0, 0), (1, 0), (2, 0), (2, 1), (2, 2), (3, 2), (3, 1), (2, 1), (1, 1), (1, 2), (1, 3), (1, 2), (0, 2)]
 
@@ -94,6 +95,30 @@ def test_a_short_shape_does_not_claim_a_long_segment(spark):
     assert rows_of(surplus, "way_id", "point_num") == [(1, 0)]
 
 
+def _many_paths(spark, routes: list[list[tuple[int, int]]], roads: list[dict]) -> list[tuple]:
+    rows = [(trace, n, *place) for trace, corners in enumerate(routes) for n, place in enumerate(_trace(corners))]
+    points = frame(spark, "id int, seq int, lon double, lat double", rows)
+    index = materialize(tiles.road_items(frame(spark, "roads", roads)), "index")
+    moves = map_matching.match_traces(points, index, ["id"], map_matching.TRACK_SETTINGS)
+    edges = map_matching.path_edges(moves, ["id"])
+    return sorted(rows_of(edges, "id", "edge_seq_num", "way_id", "start_point_num", "end_point_num"))
+
+
+def test_roads_are_not_shuffled_anew_for_each_trace_that_passes_them(spark):
+    corners, found = [(0, 1), (1, 1), (2, 1)], []
+    winding = road(50, [_place(n / 250, 1.5) for n in range(501)])
+    n_shuffled = shuffled_rows(spark, lambda: found.extend(_many_paths(spark, [corners] * 100, [*GRID, winding])))
+    assert found == [(trace, *block) for trace in range(100) for block in _blocks(corners)]
+    assert n_shuffled < 100 * 500 / 2
+
+
+def test_a_busy_district_is_matched_alike_in_several_batches(spark, monkeypatch):
+    monkeypatch.setattr(map_matching, "_BATCH_POINTS", 30)
+    routes = [[(x, y) for x in range(5)] for y in range(1, 5)] * 3
+    expected = [(trace, *block) for trace, corners in enumerate(routes) for block in _blocks(corners)]
+    assert _many_paths(spark, routes, GRID) == expected
+
+
 def test_the_job_writes_edges_line_and_points_and_skips_finished_shapes(warehouse_of, stopped_before):
     corners = [(0, 1), (1, 1), (1, 0)]
     places = [*_trace(corners, noise=0, per_block=2), (0.0, 0.0)]
