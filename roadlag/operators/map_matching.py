@@ -118,6 +118,16 @@ def path_edges(moves: DataFrame, trace: Sequence[str]) -> DataFrame:
     )
 
 
+def with_entry_times(edges: DataFrame, points: DataFrame, trace: Sequence[str]) -> DataFrame:
+    """Replace the seq of `path_edges` by entered_at, the datetime of that point. Points are numbered without gaps.
+
+    The edges already lie together by trace, so joining them to one list of times per trace leaves them in place.
+    """
+    times = spread(points.select(*trace, "seq", "datetime"), *trace).groupBy(*trace)
+    listed = times.agg(*exprs("sort_array(collect_list(struct(seq, datetime))).datetime AS times"))
+    return edges.join(listed, list(trace)).selectExpr("* EXCEPT (seq, times)", "times[seq] AS entered_at")
+
+
 def surplus_moves(moves: DataFrame, trace: Sequence[str]) -> DataFrame:
     """The road segments, with their metres, that were left out of each path to keep its length within bounds."""
     return moves.where("along IS NULL AND edge_seq_num IS NULL").select(*trace, *_SEGMENT_KEY, "metres")
@@ -207,7 +217,7 @@ def stray_tracks(
     along, spell = "OVER (PARTITION BY run_id ORDER BY datetime)", "PARTITION BY run_id, spell"
     beside_stray = f"is_stray OR lag(is_stray) {along} OR lead(is_stray) {along}"
     return (
-        fixes.join(strays, ["run_id", "datetime"], "left")
+        with_mark(fixes.drop("scheduled_trip_id"), strays, ["run_id"], ["datetime"], "cause")
         .selectExpr("*", "cause IS NOT NULL AS is_stray")
         .selectExpr("*", f"count_if(NOT is_stray) {along} AS placed", f"{beside_stray} AS is_needed")
         .where("is_needed")

@@ -123,7 +123,6 @@ def match_runs_to_roads(
     )
     points, noise = tracks.where("NOT is_noise"), tracks.where("is_noise AND is_stray")
     warehouse.table("unmatched_strays").replace(noise.select("run_id", "datetime", "lon", "lat", "reason"))
-    moves = map_matching.match_traces(points, index, key, map_matching.TRACK_SETTINGS)
-    times = points.selectExpr(*key, "seq", "datetime AS entered_at")
-    paths = map_matching.path_edges(moves, key).join(times, [*key, "seq"]).drop("seq")
+    moves = map_matching.match_traces(points, index.drop("name", "type"), key, map_matching.TRACK_SETTINGS)
+    paths = map_matching.with_entry_times(map_matching.path_edges(moves, key), points, key)
     return warehouse.table("run_paths").replace(paths)
