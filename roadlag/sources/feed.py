@@ -1,10 +1,15 @@
 """Snapshots of a vehicle position feed: JSON bodies that each list the whole fleet."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlag.functions import evaluated_once, not_null
 from roadlag.functions.clock import floor_time
-from roadlag.functions.text import is_json, parse_as
+from roadlag.functions.text import json_list, parse_as
 from roadlag.operators.skew import spread
 from roadlag.schemas import FEED_SNAPSHOTS, POLL_KEY, REPORT, REPORT_KEY, ddl
 from roadlag.sources.landing import LandingSource
@@ -18,6 +23,9 @@ FEED_KEYS = {name: name.replace("_", "") for name in REPORT} | {
 
 _POLL_FILE = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)\.json$"
 
+# A task compares about so many bytes of entries at a time to find repeats.
+_COMPARED_BYTES = 32 * 2**20
+
 
 def read_landing_stream(
     spark: SparkSession, folder: str, files_per_batch: int, resume: str | None = None, list_once: bool = False
@@ -62,16 +70,45 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     A snapshot without entries keeps one row with a null entry_num, and with its body if it is unusable.
     Keys match in any case, and a value that does not fit its column is null.
     """
-    # Consecutive polls repeat each other, so keeping them together lets later aggregates drop copies early.
+    return _read_entries(_entry_texts(snapshots))
+
+
+def valid_reports(snapshots: DataFrame) -> DataFrame:
+    """The valid reports of `parse_snapshots` with feed_id, poll_ts and entry_num, less most of their repeats.
+
+    A feed lists a report until the vehicle sends the next. Where a task finds an entry's very text at an earlier
+    poll_ts, feed_id and entry_num, it does not read it again. So the first sighting of every report is always kept.
+    """
+    texts = _entry_texts(snapshots).where("entry IS NOT NULL").select(*POLL_KEY, "entry_num", "entry")
+    reports = _read_entries(texts.mapInArrow(_without_repeats, texts.schema))
+    return reports.where("is_valid").select(*REPORT, *POLL_KEY, "entry_num")
+
+
+def snapshot_entries(snapshots: DataFrame) -> DataFrame:
+    """The typed entries of the distinct snapshots."""
+    parsed = parse_snapshots(distinct_snapshots(snapshots))
+    return parsed.where("entry_num IS NOT NULL").drop("is_usable", "body", "fields")
+
+
+def _entry_texts(snapshots: DataFrame) -> DataFrame:
+    # Consecutive polls repeat each other, so keeping them together lets later steps drop copies early.
     by_minute = spread(snapshots.selectExpr("*", f"{floor_time('poll_ts', 60)} AS minute"), "feed_id", "minute")
+    return (
+        by_minute.selectExpr("*", f"{evaluated_once(_entries())} AS entries")
+        .selectExpr(*POLL_KEY, "entries", "entries IS NOT NULL AS is_usable", "if(entries IS NULL, body, NULL) AS body")
+        .selectExpr(*POLL_KEY, "posexplode_outer(entries) AS (entry_num, entry)", "is_usable", "body")
+    )
+
+
+def _read_entries(entries: DataFrame) -> DataFrame:
+    """Turn the text `entry` into the report columns and `fields`. Each is read on its own, so none affects another."""
+    fields = "from_json(entry, 'map<string,string>', map('allowSingleQuotes', 'false'))"
     texts = (f"get(vals, int(array_position(keys, '{key}')) - 1) AS {name}" for name, key in FEED_KEYS.items())
     values = (f"{parse_as(name, kind)} AS {name}" for name, kind in REPORT.items())
-    raw = ["is_usable", "body", "fields"]
+    raw = [*entries.drop(*POLL_KEY, "entry_num", "entry").columns, "fields"]
     # Lambdas get a projection of their own, so that the generators around them stay in generated code.
     return (
-        by_minute.selectExpr("*", f"{evaluated_once(_entries())} AS entries")
-        .selectExpr(*POLL_KEY, "entries", "entries IS NOT NULL AS is_usable", "if(entries IS NULL, body, NULL) AS body")
-        .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (entry_num, fields)")
+        entries.selectExpr("*", f"{evaluated_once(fields)} AS fields")
         .selectExpr("*", "transform(map_keys(fields), key -> lower(key)) AS lowered", "map_values(fields) AS vals")
         .selectExpr("*", f"{evaluated_once('lowered')} AS keys")
         .selectExpr(*POLL_KEY, "entry_num", *raw, *texts)
@@ -80,21 +117,29 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_entries(snapshots: DataFrame) -> DataFrame:
-    """The typed entries of the distinct snapshots."""
-    parsed = parse_snapshots(distinct_snapshots(snapshots))
-    return parsed.where("entry_num IS NOT NULL").drop("is_usable", "body", "fields")
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    by_place, batches = [(name, "ascending") for name in ("poll_ts", "feed_id", "entry_num")], iter(batches)
+    for batch in batches:
+        held, size = [batch], batch.nbytes
+        while size < _COMPARED_BYTES and (following := next(batches, None)) is not None:
+            held.append(following)
+            size += following.nbytes
+        entries = pa.Table.from_batches(held)
+        order = pc.sort_indices(entries, by_place, null_placement="at_start").to_numpy()
+        codes = np.concatenate([part.indices.to_numpy() for part in entries["entry"].dictionary_encode().chunks])
+        yield from entries.take(order[np.unique(codes[order], return_index=True)[1]]).to_batches()
 
 
 def _entries() -> str:
-    """A body's entries as maps of text; null if it is unusable. Each is read on its own, so none affects another.
+    """The texts of a body's entries; null if it is unusable.
 
     Spark lists an object and a string that spells one alike. Once the body's escaped quotes are blanked, only the
-    object still holds a quote. Few bodies have any escape, and the others are spared that second reading.
+    object still holds a quote. Few bodies have an escaped quote, and the others are spared that second reading.
     """
-    listed = "from_json({}, 'BusPositions array<string>').BusPositions".format
-    blanked = listed(r"""regexp_replace(body, r'\\(\\|"|u0022)', '_')""")
+    has_escaped_quote = r"""contains(body, '\\"') OR contains(body, '\\u0022')"""
+    blanked = r"""regexp_replace(body, r'\\(\\|"|u0022)', '_')"""
+    versions = f"if({has_escaped_quote}, array(body, {blanked}), array(body))"
+    readings = f"transform({versions}, text -> {json_list('text', 'BusPositions')})"
     if_object = """(entry, bare) -> if(contains(bare, '"') OR bare = '{}', entry, NULL)"""
-    objects = rf"if(contains(body, '\\'), zip_with({listed('body')}, {blanked}, {if_object}), {listed('body')})"
-    fields = "from_json(entry, 'map<string,string>', map('allowSingleQuotes', 'false'))"
-    return f"if({is_json('body')}, transform({objects}, entry -> {fields}), NULL)"
+    objects = rf"if(contains(body, '\\'), zip_with(lists[0], element_at(lists, -1), {if_object}), lists[0])"
+    return f"transform(array({readings}), lists -> {objects})[0]"

@@ -10,8 +10,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadlag.functions import exprs
 from roadlag.operators.polls import SIGHTING_KEY
-from roadlag.schemas import POLL_KEY, REPORT, REPORT_KEY
-from roadlag.sources.feed import parse_snapshots
+from roadlag.schemas import REPORT_KEY
+from roadlag.sources.feed import parse_snapshots, valid_reports
 
 # A key is remembered for at least this long after the slot of this length in which it arrived.
 MEMORY = "5 minutes"
@@ -51,8 +51,7 @@ def first_arrivals(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def arriving_reports(snapshots: DataFrame) -> DataFrame:
     """The `first_arrivals` among the valid reports of a stream of snapshots."""
-    entries = parse_snapshots(snapshots).where("is_valid").select(*REPORT, *POLL_KEY, "entry_num")
-    return first_arrivals(entries, REPORT_KEY).drop("entry_num")
+    return first_arrivals(valid_reports(snapshots), REPORT_KEY).drop("entry_num")
 
 
 def compared_polls(snapshots: DataFrame) -> DataFrame:
