@@ -7,7 +7,8 @@ from pathlib import Path
 from roadlag.functions.clock import TimeWindow
 from roadlag.plans import exports
 from tests import main_street
-from tests.builders import at, edge, match, road
+from tests.builders import at, edge, frame, match, report, road
+from tests.compare import rows_of
 from tests.main_street import VERTICES
 
 
@@ -81,3 +82,14 @@ def test_a_slice_is_appended_or_replaced(warehouse_of):
         ]
         assert len(rows) == warehouse.read("position_slice").count() == total
     assert (rows[0]["vehicle_id"], rows[0]["lon"], rows[0]["trip_headsign"]) == ("v2", "-77.033", "")
+
+
+def test_a_large_slice_from_one_file_is_exported_as_several_that_tasks_can_share(spark, warehouse_of, tmp_path):
+    one = frame(spark, "bus_position", [report(1, 0, 1, 2)]).drop("run_id", "trip_headsign")
+    many = one.selectExpr("*", "explode(sequence(1L, 120000L)) AS run_id", r"'two\nlines' AS trip_headsign")
+    many.coalesce(1).write.parquet(str(tmp_path / "history/bus_position.parquet"))
+    warehouse = warehouse_of(str(tmp_path / "history"))
+    read_back = exports.export_position_slice(warehouse, TimeWindow(at(0), at(1)))
+    assert rows_of(read_back.distinct().groupBy("trip_headsign").count()) == [("two\nlines", 120_000)]
+    texts = [path.read_text() for path in _files(warehouse, "position_slice_csv")]
+    assert [len(list(csv.DictReader(text.splitlines(keepends=True)))) for text in texts] == [100_000, 20_000]
