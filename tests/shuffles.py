@@ -20,4 +20,8 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, engine = context.statusTracker(), context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    # A long session soon forgets the stages that it skipped, which wrote nothing.
+    known = filter(tracker.getStageInfo, stages)
+    total = sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    assert total > 0
+    return total
