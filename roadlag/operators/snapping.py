calibrate_regions: prepare runs once and try all radii in one pass

Symptom: Every search radius repeated the whole matching job, and the pending runs and the shapes' regions were each worked out twice.
Evidence: On 0.10 GB the job scanned bus_position 5 times and shapes 7 times, measured the shapes and numbered their edges 3 times, and built 3 edge indexes.
Fix: Regions, pending runs, shape lengths and edge details are computed once and shared. The radii that are not stored go through match_reports together, on one index for the widest and with tasks in proportion to their number. match_reports now takes the result of run_network in place of four tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1745 -> 1237 s, shuffle 3.14 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 172 -> 346 MB; at 6 GB of input CPU 6533 -> 5175 s, shuffle 27.48 -> 21.69 GB, spill 14.74 -> 14.74 GB, read 16.95 -> 12.93 GB, longest task 59 -> 66 s, peak JVM execution memory of a task 2789 -> 2789 MB; with hot keys, at 1 GB of input CPU 855 -> 732 s, shuffle 1.35 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 1.84 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -5,6 +5,7 @@ its shape around it, which is what makes matching billions of reports affordable
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from roadlag.functions.geometry import segment_distance
 from roadlag.operators import spatial
 from roadlag.operators.edges import distinct_edges, laid_end_to_end
 from roadlag.operators.roads import SEARCH_RADIUS
-from roadlag.operators.skew import lookup, spread
+from roadlag.operators.skew import lookup, spread, task_count
 from roadlag.schemas import EDGE_KEY
 from roadlag.session import concurrently
 from roadlag.storage.paths import materialize
@@ -29,6 +30,15 @@ _CELL_DEGREES = 2 * SEARCH_RADIUS
 _SO_FAR = "OVER (PARTITION BY run_id ORDER BY datetime RANGE UNBOUNDED PRECEDING)"
 
 
+@dataclass(frozen=True)
+class RunNetwork:
+    """What matching needs at any radius: runs dealt into shares, their shapes' numbered edges, and edge details."""
+
+    runs: DataFrame
+    edges: DataFrame
+    details: DataFrame
+
+
 def edges_by_shape(edges: DataFrame) -> DataFrame:
     """The distinct edges, dealt out to all cores by shape, so that indexing them needs no further shuffle."""
     return distinct_edges(spread(edges, "shape_id"))
@@ -80,20 +90,37 @@ def snap_to_all_shapes(reports: DataFrame, edge_index: DataFrame) -> DataFrame:
     return _with_nearest_edge(lookup(cells, edge_index, spatial.CELL)).where("edge_seq_num IS NOT NULL")
 
 
+def run_network(runs: DataFrame, edges: DataFrame, ranges: DataFrame, lengths: DataFrame) -> RunNetwork:
+    """Prepare `runs` (run_id, shape_id, route_id) and their shapes' edges, once for any number of `match_reports`."""
+    measured = "count(length) OVER (PARTITION BY shape_id ORDER BY place) - int(length IS NOT NULL) AS n_measured"
+    numbered = laid_end_to_end(edges_by_shape(edges)).selectExpr("*", measured)
+    ends = ["start_point_num", "end_point_num"]
+    details = numbered.join(ranges.select(*EDGE_KEY, *ends), EDGE_KEY, "left").selectExpr(
+        "shape_id", "place AS own_place", f"struct(edge_seq_num, {', '.join(EDGE_ATTRIBUTES + ends)}) AS detail"
+    )
+    shares = runs.groupBy("shape_id").agg(F.expr(f"count(*) div {RUNS_PER_SHARE} + 1 AS n_shares"))
+    dealt = lookup(runs, shares, ["shape_id"]).transform(lookup, lengths, ["shape_id"], "left").selectExpr(
+        "run_id", "shape_id", "route_id", "length_km", "pmod(xxhash64(run_id), n_shares) AS share"
+    )
+    # These are worked out side by side. Once they are written, Spark also knows their real sizes.
+    details, dealt = concurrently(
+        runs.sparkSession, lambda: materialize(details, "edges"), lambda: materialize(dealt, "runs")
+    )
+    return RunNetwork(dealt, numbered, details)
+
+
 def match_reports(
-    reports: DataFrame,
-    runs: DataFrame,
-    edges: DataFrame,
-    ranges: DataFrame,
-    lengths: DataFrame,
-    radius: float | str = SEARCH_RADIUS,
+    reports: DataFrame, network: RunNetwork, radius: float | str | list[float | str] = SEARCH_RADIUS
 ) -> DataFrame:
-    """Turn the reports of whole `runs` (run_id, shape_id, route_id) into match rows with their edge's details.
+    """Turn the reports of the `network`'s whole runs into match rows with their edge's details.
 
     Each report is snapped (interp 0). Where consecutive reports skip edges, each skipped edge gets a
     row with the earlier report's time and deviation (interp 1). trip_dist_pct is the length of the
     run's rows so far over the length of its shape.
 
+    A list of radii gives the rows of each, with its place in the list as `trial`. The reports are still read,
+    shuffled and measured only once, against an index for the widest radius.
+
     Edges go by their place in the shape until the end: their own numbers may have holes, while the
     places between two reports are exactly the edges to fill. The kilometres of those places follow from
     where they start, so one pass along the run both fills and sums.
@@ -101,35 +128,29 @@ def match_reports(
     Once a report has its run, it is shuffled only once more, by shape and share, along with that shape's cells and
     edges. Joins by cell and by place would each shuffle it again, whereas windows within that partitioning only sort.
     """
-    measured = "count(length) OVER (PARTITION BY shape_id ORDER BY place) - int(length IS NOT NULL) AS n_measured"
-    numbered = laid_end_to_end(edges_by_shape(edges)).selectExpr("*", measured)
-    carried, ends = ["place", "start_km", "n_measured", "length"], ["start_point_num", "end_point_num"]
-    details = numbered.join(ranges.select(*EDGE_KEY, *ends), EDGE_KEY, "left").selectExpr(
-        "shape_id", "place AS own_place", f"struct(edge_seq_num, {', '.join(EDGE_ATTRIBUTES + ends)}) AS detail"
-    )
-    shares = runs.groupBy("shape_id").agg(F.expr(f"count(*) div {RUNS_PER_SHARE} + 1 AS n_shares"))
-    dealt = lookup(runs, shares, ["shape_id"]).transform(lookup, lengths, ["shape_id"], "left").selectExpr(
-        "run_id", "shape_id", "route_id", "length_km", "pmod(xxhash64(run_id), n_shares) AS share"
-    )
-    # These are worked out side by side. Once they are written, Spark also knows their real sizes.
-    index, details, dealt = concurrently(
-        reports.sparkSession,
-        lambda: materialize(index_edges(numbered, radius, carried), "edge-index"),
-        lambda: materialize(details, "edges"),
-        lambda: materialize(dealt, "runs"),
-    )
-    network = index.unionByName(details, allowMissingColumns=True)
-    network = network.join(dealt.select("shape_id", "share").distinct(), "shape_id")
+    edges, carried, radii = network.edges, ["place", "start_km", "n_measured", "length"], []
+    if isinstance(radius, list):
+        edges = edges.selectExpr("*", f"array({', '.join(map(real, radius))}) AS radii")
+        radii = [f"it.near.edge.radii[{n}]" for n in range(len(radius))]
+        radius, carried = "array_max(radii)", [*carried, "radii"]
+    index = materialize(index_edges(edges, radius, carried), "edge-index")
+    laid_out = index.unionByName(network.details, allowMissingColumns=True)
+    laid_out = laid_out.join(network.runs.select("shape_id", "share").distinct(), "shape_id")
     fixes = spatial.with_cell(reports.select("run_id", "datetime", "deviation", *spatial.HERE), _CELL_DEGREES)
 
-    within = "PARTITION BY shape_id, share"
+    # Every radius repeats the rows, so the tasks multiply with the radii.
+    trial, n_tasks = ["trial"] if radii else [], task_count(reports.sparkSession) * max(len(radii), 1)
+    in_cell = f"PARTITION BY shape_id, share, {', '.join(spatial.CELL)}"
+    within = f"PARTITION BY {', '.join(['shape_id', 'share', *trial])}"
     along = f"{within}, run_id ORDER BY datetime"
     driven = "if(next.n_measured > n_measured, next.start_km - start_km, length)"
     return (
-        spread(fixes.join(dealt, "run_id").unionByName(network, allowMissingColumns=True), "shape_id", "share")
-        .withColumn("edges", F.expr(f"first(edges, true) OVER ({within}, {', '.join(spatial.CELL)})"))
+        fixes.join(network.runs, "run_id")
+        .unionByName(laid_out, allowMissingColumns=True)
+        .repartition(n_tasks, "shape_id", "share")
+        .withColumn("edges", F.expr(f"first(edges, true) OVER ({in_cell})"))
         .where("run_id IS NOT NULL OR own_place IS NOT NULL")
-        .transform(_with_nearest_edge)
+        .transform(_with_nearest_edge, radii)
         .selectExpr("*", f"lead(struct(place, start_km, n_measured)) OVER ({along}) AS next")
         .selectExpr("*", f"try_divide(sum({driven}) OVER ({along}), length_km) AS trip_dist_pct")
         .selectExpr("*", "explode_outer(sequence(place, greatest(place, next.place - 1))) AS passed")
@@ -140,6 +161,7 @@ def match_reports(
             "if(place IS NULL, NULL, shape_id) AS shape_id",
             "if(passed > place, NULL, dist_meters) AS dist_meters",
             "if(passed > place, 1, 0) AS interp",
+            *trial,
         )
     )
 
@@ -169,20 +191,28 @@ def trip_progress(matches: DataFrame, lengths: DataFrame) -> DataFrame:
     )
 
 
-def _with_nearest_edge(reports: DataFrame) -> DataFrame:
-    """Replace each report's place, cell and `edges` by the nearest edge that is within its radius."""
+def _with_nearest_edge(reports: DataFrame, radii: Sequence[str] = ()) -> DataFrame:
+    """Replace each report's place, cell and `edges` by the nearest edge that is within its radius.
+
+    With `radii`, expressions of an edge `it.near`, a report gets one row for each of these, numbered by `trial`.
+    """
     start, end = (tuple(f"part.{name}" for name in pair) for pair in (spatial.SEGMENT_START, spatial.SEGMENT_END))
     distances = f"transform(near.segments, part -> {segment_distance(spatial.HERE, start, end, spatial.LOCAL_SCALE)})"
     measured = f"transform(edges, near -> struct(array_min({distances}) AS metres, near AS near))"
-    # The metres decide for most edges whether they are within the radius.
-    in_radius = f"""it.metres < it.near.radius * least({", ".join(spatial.LOCAL_SCALE)})
-        OR it.metres <= it.near.radius * {real(MOST_METRES_PER_DEGREE)}
-        AND exists(it.near.segments, part -> {segment_distance(spatial.HERE, start, end)} <= it.near.radius)"""
     choice = f"struct({spatial.whole_metres('it.metres')} AS dist_meters, it.near.edge AS edge)"
-    nearest = f"array_min(transform(filter({measured}, it -> {in_radius}), it -> {choice}))"
+
+    def nearest(candidates: str, radius: str) -> str:
+        # The metres decide for most edges whether they are within the radius.
+        in_radius = f"""it.metres < {radius} * least({", ".join(spatial.LOCAL_SCALE)})
+            OR it.metres <= {radius} * {real(MOST_METRES_PER_DEGREE)}
+            AND exists(it.near.segments, part -> {segment_distance(spatial.HERE, start, end)} <= {radius})"""
+        return f"array_min(transform(filter({candidates}, it -> {in_radius}), it -> {choice}))"
+
     others = [name for name in reports.columns if name not in (*spatial.HERE, *spatial.CELL, "edges")]
-    return (
-        spatial.with_local_scale(reports)
-        .selectExpr(*others, f"{evaluated_once(nearest)} AS nearest")
-        .selectExpr(*others, "nearest.edge.*", "nearest.dist_meters")
-    )
+    scaled = spatial.with_local_scale(reports)
+    if radii:
+        each = f"posexplode(array({', '.join(nearest('measured', radius) for radius in radii)})) AS (trial, nearest)"
+        chosen = scaled.selectExpr("*", f"{measured} AS measured").selectExpr(*others, each)
+    else:
+        chosen = scaled.selectExpr(*others, f"{evaluated_once(nearest(measured, 'it.near.radius'))} AS nearest")
+    return chosen.selectExpr("* EXCEPT (nearest)", "nearest.edge.*", "nearest.dist_meters")

@@ -14,7 +14,7 @@ from roadlag.operators.edges import with_way_ranges
 from roadlag.operators.roads import SEARCH_METRES
 from roadlag.operators.runs import run_spans
 from roadlag.operators.shapes import shape_lengths
-from roadlag.operators.snapping import match_reports
+from roadlag.operators.snapping import RunNetwork, match_reports, run_network
 from roadlag.plans.indexing import current_index
 from roadlag.plans.network import current_ranges, with_scale
 from roadlag.session import concurrently
@@ -22,33 +22,52 @@ from roadlag.storage.paths import materialize
 from roadlag.storage.warehouse import Warehouse, upsert
 
 
-def match_runs(warehouse: Warehouse, reports: DataFrame, runs: DataFrame, radius_metres: float) -> DataFrame:
-    """The match rows of these runs, from no more of the network than their shapes."""
+def runs_to_match(warehouse: Warehouse, window: TimeWindow, route_id: str | None = None) -> DataFrame:
+    """The runs with reports in `window` and no match yet. `matched_runs` spares this a scan of all earlier matches."""
+    matches, matched_runs = warehouse.table("bus_position_match"), warehouse.table("matched_runs")
+    is_current = matched_runs.holds(warehouse.state_of("bus_position_match"))
+    done = matched_runs.read() if is_current else matches.read_or_empty()
+    runs = pending_runs(warehouse.read("bus_position", window), done, warehouse.read("trips"), route_id)
+    return materialize(runs, "pending-runs")
+
+
+def network_of(warehouse: Warehouse, runs: DataFrame) -> RunNetwork:
+    """These runs, prepared for matching with no more of the network than their shapes."""
     shapes = runs.select("shape_id").distinct()
-    return match_reports(
-        reports,
+    return run_network(
         runs,
         with_scale(warehouse, warehouse.read("matched_ways").join(shapes, "shape_id", "left_semi")),
         current_ranges(warehouse, shapes),
         shape_lengths(warehouse.table("shapes").read_or_empty().join(shapes, "shape_id", "left_semi")),
-        f"{real(radius_metres)} * mrad",
     )
 
 
+def match_runs(
+    warehouse: Warehouse, reports: DataFrame, runs: DataFrame | RunNetwork, radius_metres: float | list[float]
+) -> DataFrame:
+    """The match rows of these runs. A list of radii gives the rows of each, with its place in the list as `trial`."""
+    network = runs if isinstance(runs, RunNetwork) else network_of(warehouse, runs)
+    if isinstance(radius_metres, list):
+        return match_reports(reports, network, [f"{real(metres)} * mrad" for metres in radius_metres])
+    return match_reports(reports, network, f"{real(radius_metres)} * mrad")
+
+
 def match_positions(
-    warehouse: Warehouse, window: TimeWindow, route_id: str | None = None, radius_metres: float = SEARCH_METRES
+    warehouse: Warehouse,
+    window: TimeWindow,
+    route_id: str | None = None,
+    radius_metres: float = SEARCH_METRES,
+    pending: RunNetwork | None = None,
 ) -> DataFrame:
     """Match the reports in `window` of the runs that have no match yet, append the rows and return them.
 
     All runs are published in one step, so a stop leaves none half matched and a rerun adds nothing. Only
-    their shapes are indexed, and `matched_runs` spares the job a scan of all earlier matches.
+    their shapes are indexed. A caller that has the `network_of` the `runs_to_match` passes it as `pending`.
     """
     matches, matched_runs = warehouse.table("bus_position_match"), warehouse.table("matched_runs")
     is_current = matched_runs.holds(warehouse.state_of("bus_position_match"))
-    done = matched_runs.read() if is_current else matches.read_or_empty()
-    reports = warehouse.read("bus_position", window)
-    runs = materialize(pending_runs(reports, done, warehouse.read("trips"), route_id), "pending-runs")
-    added = matches.append(match_runs(warehouse, reports, runs, radius_metres))
+    pending = pending or network_of(warehouse, runs_to_match(warehouse, window, route_id))
+    added = matches.append(match_runs(warehouse, warehouse.read("bus_position", window), pending, radius_metres))
     if is_current:
         matched_runs.append(run_spans(added), warehouse.state_of("bus_position_match"))
     else:

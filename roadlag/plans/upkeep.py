@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from roadlag.functions import exprs
 from roadlag.functions.clock import TimeWindow
 from roadlag.operators import shapes
-from roadlag.operators.activity import pending_runs
 from roadlag.operators.edges import edge_ranges, range_changes, with_way_ranges
 from roadlag.operators.roads import SEARCH_METRES, newest_ways
 from roadlag.operators.simplify import TOLERANCE_METRES
 from roadlag.operators.skew import lookup
 from roadlag.plans.loading import extract_records, store_newer_ways
-from roadlag.plans.matching import keeping_spans, match_positions, match_runs
+from roadlag.plans.matching import keeping_spans, match_positions, match_runs, network_of, runs_to_match
 from roadlag.plans.network import current_ranges, label_edge_ranges, prepare_shape_lines, store_ranges
 from roadlag.session import concurrently
 from roadlag.storage.paths import materialize
@@ -36,39 +35,35 @@ def calibrate_regions(
     Writes `region_scales` and `shape_scales`, by which all later jobs turn their metres into degrees. Only
     the matches of `radius_metres` are stored. Returns what each of `trial_radii` would do for each shape.
     """
-    regions = shapes.shape_regions(warehouse.read("shapes"))
+    regions = materialize(shapes.shape_regions(warehouse.read("shapes")), "regions")
     conversions = warehouse.table("region_scales").replace(shapes.region_scales(regions))
-    reports, matches = warehouse.read("bus_position", window), warehouse.table("bus_position_match").read_or_empty()
     scales, runs, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.table("shape_scales").replace(lookup(regions, conversions, shapes.REGION)),
-        lambda: materialize(pending_runs(reports, matches, warehouse.read("trips")), "pending-runs"),
+        lambda: runs_to_match(warehouse, window),
         lambda: store_ranges(warehouse),
     )
-
-    def trial(radius: int) -> DataFrame:
-        rows = added if radius == radius_metres else match_runs(warehouse, reports, runs, radius)
-        rows = rows.drop("shape_id").join(runs.drop("route_id"), "run_id")
-        outcome = rows.groupBy("shape_id").agg(
-            *exprs(
-                "count_if(interp = 0) AS n_reports",
-                "count(dist_meters) AS n_snapped",
-                "count_if(interp = 1) AS n_filled",
-                "max(dist_meters) AS max_dist_meters",
-            )
-        )
-        return scales.selectExpr("*", f"{radius:d} AS radius_meters").join(outcome, "shape_id", "left")
-
+    pending = network_of(warehouse, runs)
     lines, added = concurrently(
         warehouse.spark,
         lambda: prepare_shape_lines(warehouse, stop_metres, tolerance_metres),
-        lambda: match_positions(warehouse, window, radius_metres=radius_metres),
+        lambda: match_positions(warehouse, window, radius_metres=radius_metres, pending=pending),
     )
+
+    # The stored matches stand for their own radius, and one more pass over the reports tries all the others.
+    counted, rows = ["run_id", "interp", "dist_meters"], []
+    if radius_metres in trial_radii:
+        rows.append(added.selectExpr(*counted, f"{int(radius_metres)} AS radius_meters"))
+    if others := sorted(set(trial_radii) - {radius_metres}):
+        tried = match_runs(warehouse, warehouse.read("bus_position", window), pending, others)
+        rows.append(tried.selectExpr(*counted, f"{_listed(others)}[trial] AS radius_meters"))
+    outcome = _outcome_by_shape(reduce(DataFrame.unionByName, rows), runs)
     sizes = lines.selectExpr("shape_id", "size(the_geom) AS n_points", "size(the_geom_simple) AS n_simple")
     counts = ["n_points", "n_simple", "n_reports", "n_snapped", "n_filled"]
     return (
-        reduce(DataFrame.unionByName, map(trial, trial_radii))
-        .join(sizes, "shape_id", "left")
+        scales.join(sizes, "shape_id", "left")
+        .selectExpr("*", f"explode({_listed(trial_radii)}) AS radius_meters")
+        .join(outcome, ["shape_id", "radius_meters"], "left")
         .fillna(0, counts)
         .select("shape_id", "radius_meters", *shapes.REGION, "mrad", *counts, "max_dist_meters")
     )
@@ -102,3 +97,23 @@ def repack_history(warehouse: Warehouse, window: TimeWindow) -> DataFrame:
     """Rewrite the hours of `bus_position` that a window touches in few files, between sessions of ingestion."""
     history, hours = warehouse.table("bus_position"), window.hours()
     return history.replace(history.read(hours).where(history.layout.value().isin(hours)), only=hours)
+
+
+def _outcome_by_shape(matches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Count the match rows of each shape and radius_meters, by run first so that only counts are joined."""
+    counts = {
+        "n_reports": "count_if(interp = 0)",
+        "n_snapped": "count(dist_meters)",
+        "n_filled": "count_if(interp = 1)",
+    }
+    return (
+        matches.groupBy("run_id", "radius_meters")
+        .agg(*exprs(*(f"{count} AS {name}" for name, count in counts.items()), "max(dist_meters) AS farthest"))
+        .join(runs.select("run_id", "shape_id"), "run_id")
+        .groupBy("shape_id", "radius_meters")
+        .agg(*exprs(*(f"sum({name}) AS {name}" for name in counts), "max(farthest) AS max_dist_meters"))
+    )
+
+
+def _listed(radii: Sequence[int]) -> str:
+    return f"array({', '.join(f'{radius:d}' for radius in radii)})"

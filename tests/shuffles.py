@@ -1,4 +1,4 @@
-"""How much a piece of work shuffles, by the session's own task metrics."""
+"""How much a piece of work reads and shuffles, by the session's own task metrics."""
 
 import uuid
 from collections.abc import Callable
@@ -10,6 +10,15 @@ from roadlag.session import overridden
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     """The rows that `work` writes to shuffles when, as with large tables, nothing is broadcast unasked."""
+    return _total(spark, work, "shuffleWriteRecords")
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that `work` reads from files."""
+    return _total(spark, work, "inputRecords")
+
+
+def _total(spark: SparkSession, work: Callable[[], object], metric: str) -> int:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -22,6 +31,6 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     # A long session soon forgets the stages that it skipped, which wrote nothing.
     known = filter(tracker.getStageInfo, stages)
-    total = sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    total = sum(getattr(engine.statusStore().lastStageAttempt(stage), metric)() for stage in known)
     assert total > 0
     return total

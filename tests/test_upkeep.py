@@ -8,7 +8,7 @@ import pytest
 
 from roadlag.functions.clock import TimeWindow
 from roadlag.plans.exports import export_road_animation, export_road_trajectories
-from roadlag.plans.matching import match_positions
+from roadlag.plans.matching import match_positions, match_runs, network_of, runs_to_match
 from roadlag.plans.network import prepare_shape_lines
 from roadlag.plans.reports import publish_daily_headways
 from roadlag.plans.upkeep import apply_road_update, calibrate_regions
@@ -18,6 +18,7 @@ from tests import main_street
 from tests.builders import EVENING, at, edge, extract, match, report, shape, trip
 from tests.compare import rows_of
 from tests.main_street import EDGES, ROADS, VERTICES
+from tests.shuffles import rows_read
 
 DAY = TimeWindow.of_day(EVENING.date())
 
@@ -53,6 +54,42 @@ def test_a_northern_region_gets_a_wider_scale_and_only_the_chosen_radius_is_stor
     assert rows_of(warehouse.read("bus_position_match"), "run_id", "shape_id") == [(0, None), (1, "north")]
 
 
+def test_calibration_reads_the_reports_three_times_however_many_radii_it_tries(spark, warehouse_of):
+    tripless = [report(9, seconds, -77.0395, 38.9001) for seconds in range(5000)]
+    stops = [{"stop_lon": 0.0, "stop_lat": 0.0}]
+    warehouse = warehouse_of(**main_street.TABLES | {"bus_position": main_street.REPORTS + tripless, "stops": stops})
+    read = rows_read(spark, lambda: calibrate_regions(warehouse, DAY, trial_radii=(10, 25, 50, 100)).collect())
+    assert read // len(tripless) == 3
+
+
+def test_radii_that_are_tried_together_match_as_each_does_alone(warehouse_of):
+    # Made up: in metres the edge to the east is the nearer one, but only the one to the north is within 25 m.
+    corner = [edge("C", 0, 1, (10.0005, 65.0), (10.0005, 65.001)), edge("C", 7, None, (9.999, 65.0003), (10, 65.0003))]
+    odd = [report(3, 0, 10.0, 65.0), report(3, 1, None, None), report(3, 2, 10.0, None), report(4, 0, 10.0, 65.0)]
+    warehouse = warehouse_of(
+        **main_street.TABLES
+        | {
+            "matched_ways": (EDGES + corner) * 2,
+            "trips": [trip(1, "S"), trip(2, "S"), trip(3, "C"), trip(4, "edgeless"), trip(4, None)] * 2,
+            "bus_position": main_street.REPORTS + odd * 2,
+        }
+    )
+    reports, network = warehouse.read("bus_position"), network_of(warehouse, runs_to_match(warehouse, DAY))
+    radii = [100, 5, 25]
+    together = match_runs(warehouse, reports, network, radii)
+    for trial, radius in enumerate(radii):
+        alone = match_runs(warehouse, reports, network, radius)
+        assert rows_of(together.where(f"trial = {trial}").drop("trial")) == rows_of(alone)
+    at_corner = together.where("run_id = 3 AND dist_meters IS NOT NULL")
+    assert set(rows_of(at_corner, "trial", "edge_seq_num")) == {(0, 0), (2, 7)}
+
+
+def test_calibration_without_pending_runs_counts_nothing_for_each_listed_radius(warehouse_of):
+    warehouse = warehouse_of(**main_street.TABLES | {"bus_position": [], "stops": []})
+    found = calibrate_regions(warehouse, DAY, radius_metres=37.5, trial_radii=(25, 25))
+    assert rows_of(found, "radius_meters", "n_points", "n_reports", "max_dist_meters") == [(25, 5, 0, None)] * 2
+
+
 def test_distances_are_options_of_the_jobs(warehouse_of):
     stops = [{"stop_lon": -77.038, "stop_lat": 38.9002}]
     bent = shape("S", *VERTICES[:2], (-77.036, 38.9001), *VERTICES[3:])
