@@ -69,7 +69,9 @@ def matched_shape_usage(reports: DataFrame, trips: DataFrame, edges: DataFrame,
 
 def _runs_without_matches(reports: DataFrame, matches: DataFrame) -> DataFrame:
     runs = reports.groupBy("run_id").agg(*exprs("min(scheduled_trip_id) AS scheduled_trip_id", "count(*) AS n_reports"))
-    return runs.join(matches.select("run_id").distinct(), "run_id", "left_anti")
+    # Spark may move an anti join with few matches ahead of the grouping, and then shuffles reports instead of runs.
+    matched = matches.select("run_id").distinct().selectExpr("*", "true AS is_matched")
+    return runs.join(matched, "run_id", "left").where("is_matched IS NULL").drop("is_matched")
 
 
 def _by_shape(per_trip: DataFrame, trips: DataFrame, *aggregates: str) -> DataFrame:

@@ -23,11 +23,14 @@ from roadlag.storage.warehouse import Warehouse, upsert
 
 
 def runs_to_match(warehouse: Warehouse, window: TimeWindow, route_id: str | None = None) -> DataFrame:
-    """The runs with reports in `window` and no match yet. `matched_runs` spares this a scan of all earlier matches."""
-    matches, matched_runs = warehouse.table("bus_position_match"), warehouse.table("matched_runs")
-    is_current = matched_runs.holds(warehouse.state_of("bus_position_match"))
-    done = matched_runs.read() if is_current else matches.read_or_empty()
-    runs = pending_runs(warehouse.read("bus_position", window), done, warehouse.read("trips"), route_id)
+    """The runs with reports in `window` and no match yet.
+
+    They are looked up in `matched_runs`. The stored matches are read only to rebuild that, if it is out of date.
+    """
+    matched_runs, state = warehouse.table("matched_runs"), warehouse.state_of("bus_position_match")
+    if not matched_runs.holds(state):
+        matched_runs.replace(run_spans(warehouse.table("bus_position_match").read_or_empty()), state)
+    runs = pending_runs(warehouse.read("bus_position", window), matched_runs.read(), warehouse.read("trips"), route_id)
     return materialize(runs, "pending-runs")
 
 
@@ -65,13 +68,14 @@ def match_positions(
     their shapes are indexed. A caller that has the `network_of` the `runs_to_match` passes it as `pending`.
     """
     matches, matched_runs = warehouse.table("bus_position_match"), warehouse.table("matched_runs")
-    is_current = matched_runs.holds(warehouse.state_of("bus_position_match"))
     pending = pending or network_of(warehouse, runs_to_match(warehouse, window, route_id))
+    was_current = matched_runs.holds(warehouse.state_of("bus_position_match"))
     added = matches.append(match_runs(warehouse, warehouse.read("bus_position", window), pending, radius_metres))
-    if is_current:
-        matched_runs.append(run_spans(added), warehouse.state_of("bus_position_match"))
-    else:
-        matched_runs.replace(run_spans(matches.read()), warehouse.state_of("bus_position_match"))
+    if was_current:
+        # Every pending run has got rows. Within one day that tells its span, so the rows need not be read back.
+        day, *later_days = window.days()
+        dated = pending.runs.where("run_id IS NOT NULL").selectExpr("run_id", f"DATE '{day}' AS datetime")
+        matched_runs.append(run_spans(added if later_days else dated), warehouse.state_of("bus_position_match"))
     return added
 
 

@@ -8,6 +8,7 @@ from roadlag.functions.clock import TimeWindow
 from roadlag.operators import snapping
 from roadlag.operators.activity import pending_runs
 from roadlag.operators.edges import edge_ranges
+from roadlag.operators.runs import run_spans
 from roadlag.plans import matching
 from roadlag.plans.matching import backfill_way_ranges, match_positions, match_runs, rematch_late_reports
 from roadlag.plans.network import current_ranges, prepare_route_network, store_ranges
@@ -16,6 +17,7 @@ from tests import main_street
 from tests.builders import EVENING, answer, at, edge, frame, match, report, response, road, shape, trip
 from tests.compare import rows_of
 from tests.main_street import VERTICES
+from tests.shuffles import rows_read
 
 DAY = TimeWindow.of_day(EVENING.date())
 
@@ -99,6 +101,34 @@ def test_later_jobs_read_the_stored_ranges_and_matched_runs_while_they_are_curre
     assert set(rows_of(match_positions(warehouse, DAY), "run_id", "start_point_num")) == {(1, None)}
 
 
+def test_a_days_matching_reads_the_stored_matches_once_and_the_new_ones_never(spark, warehouse_of):
+    stored = [match(7, -86_400 + n, 0, 100) for n in range(3000)]
+    reports = [report(1, n, -77.0395, 38.9001) for n in range(1000)]
+    warehouse = warehouse_of(**main_street.TABLES | {"bus_position": reports}, bus_position_match=stored)
+    read = rows_read(spark, lambda: match_positions(warehouse, DAY))
+    assert 0 <= read - len(stored) - 2 * len(reports) < 500
+
+
+@pytest.mark.parametrize("window", [DAY, TimeWindow(at(0), at(30_000))])
+def test_the_spans_are_those_of_the_stored_matches_also_for_odd_reports(warehouse_of, window):
+    odd = [report(3, 0, None, None), report(3, 30_000, None, None), report(4, 0, 0.0, 0.0), report(5, 0, 0.0, 0.0)]
+    odd.append(report(1, 5, -77.0395, 38.9001) | {"run_id": None})
+    tables = {"bus_position": main_street.REPORTS + odd * 2, "trips": [trip(n, "S") for n in (1, 2, 3, 5)] * 2}
+    warehouse = warehouse_of(**main_street.TABLES | tables, bus_position_match=[match(5, -86_400, None, None)] * 2)
+    match_positions(warehouse, window)
+    spans, columns = warehouse.table("matched_runs"), ["run_id", "first_day", "last_day", "string(sort_array(days))"]
+    assert spans.holds(warehouse.state_of("bus_position_match"))
+    assert rows_of(spans.read(), *columns) == rows_of(run_spans(warehouse.read("bus_position_match")), *columns)
+    assert rows_of(spans.read(), "run_id") == [(1,), (2,), (3,), (5,)]
+
+
+def test_reports_are_grouped_into_runs_before_they_meet_a_small_table_of_matches(warehouse_of, capsys):
+    warehouse = warehouse_of(**main_street.TABLES, bus_position_match=[match(2, 600, 0, 100)])
+    pending_runs(*map(warehouse.read, ("bus_position", "bus_position_match", "trips"))).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join [run_id") < plan.index("partial_min(scheduled_trip_id")
+
+
 def test_a_run_is_pending_until_it_has_any_match_and_takes_the_least_shape(spark):
     reports = frame(
         spark, "bus_position", [report(run, seconds, None, None) for run in (1, 2, 3, 4, 5) for seconds in (0, 9)]
