@@ -20,11 +20,12 @@ from roadlag.streaming.feeds import Batch, Consumer, Feed
 from roadlag.streaming.state import SIGHTING, compared_polls, first_arrivals
 
 _ENTRY_KEY = [*POLL_KEY, "entry_num"]
+_FIRST_START = ("ingest", "first start")
 
 
 def stream_poll_stats(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Append each poll's pulled, new and stale counts to `poll_stats`, and return that table."""
-    _poll_monitor(warehouse, "poll_stats").consume(feed)
+    _poll_monitor(warehouse, "poll_stats", _history_runs(warehouse)).consume(feed)
     return warehouse.read("poll_stats").drop("batch")
 
 
@@ -35,8 +36,12 @@ def ingest_position_feed(warehouse: Warehouse, feed: Feed) -> DataFrame:
     `ingest_quarantine`, and counts per poll to `ingest_log`.
     """
     quarantine = warehouse.table("ingest_quarantine", by_hour("poll_ts"))
+    runs = _history_runs(warehouse)
+    # The first start derives three tables from the history's runs. Later starts find those tables written.
+    if not warehouse.table("unregistered_runs").holds(_FIRST_START):
+        runs = materialize(runs, "history-runs")
     monitor, history = concurrently(
-        warehouse.spark, lambda: _poll_monitor(warehouse, "ingest_log"), lambda: _HistoryWriter(warehouse)
+        warehouse.spark, lambda: _poll_monitor(warehouse, "ingest_log", runs), lambda: _HistoryWriter(warehouse, runs)
     )
 
     def arriving_entries(snapshots: DataFrame) -> DataFrame:
@@ -61,18 +66,18 @@ class RunRegistry:
     A batch reads only the days of its runs and the buckets of the ids that it draws.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, history_runs: DataFrame | None = None):
         self._warehouse, self._runs = warehouse, warehouse.table("trip_run_vehicle")
         self._ids = warehouse.table("run_ids", by_hash("id"))
         self._unregistered = warehouse.table("unregistered_runs", by_day("trip_start_time"))
-        in_history = reported_runs(warehouse.table("bus_position").read_or_empty()).selectExpr("run_id AS id", *RUN_KEY)
+        in_history = (history_runs or _history_runs(warehouse)).selectExpr("run_id AS id", *RUN_KEY)
         registered = self._runs.read_or_empty()
         unregistered = in_history.join(registered, ["id", *RUN_KEY], "left_anti")
         are_ids_current = self._ids.holds(warehouse.state_of("trip_run_vehicle"))
         concurrently(
             warehouse.spark,
             lambda: self._runs.seed() and self._runs.replace(registered),
-            lambda: self._unregistered.replace(unregistered, once=("ingest", "first start")),
+            lambda: self._unregistered.replace(unregistered, once=_FIRST_START),
             lambda: are_ids_current or self._ids.replace(registered.unionByName(unregistered)),
         )
         self._ids.confirm(warehouse.state_of("trip_run_vehicle"))
@@ -100,8 +105,8 @@ class RunRegistry:
 class _HistoryWriter:
     """Appends new reports to the history under the ids of their runs."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._history, self._registry = warehouse.table("bus_position"), RunRegistry(warehouse)
+    def __init__(self, warehouse: Warehouse, history_runs: DataFrame):
+        self._history, self._registry = warehouse.table("bus_position"), RunRegistry(warehouse, history_runs)
         self._seed_keys: dict[str, DataFrame] = {}
 
     def store(self, reports: DataFrame, batch: Batch) -> None:
@@ -132,10 +137,14 @@ class _HistoryWriter:
         return reduce(DataFrame.unionByName, {self._seed_keys[day] for day in days}, keys)
 
 
-def _poll_monitor(warehouse: Warehouse, name: str) -> Consumer:
+def _history_runs(warehouse: Warehouse) -> DataFrame:
+    return reported_runs(warehouse.table("bus_position").read_or_empty())
+
+
+def _poll_monitor(warehouse: Warehouse, name: str, history_runs: DataFrame) -> Consumer:
     """Logs one row per poll. A snapshot without a known predecessor is compared with the history's latest positions."""
     log = warehouse.table(name, by_hour("poll_ts"))
-    latest = latest_positions(reported_runs(warehouse.table("bus_position").read_or_empty()))
+    latest = latest_positions(history_runs)
     seed = warehouse.table(f"{name}_seed").replace(latest.selectExpr(f"{SIGHTING} AS sighting"), (name, "first start"))
 
     def handle(batch: Batch) -> None:

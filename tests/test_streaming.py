@@ -18,6 +18,7 @@ from roadlag.streaming.feeds import Batch, Consumer, LiveFeed, Replay
 from tests import main_street
 from tests.builders import EVENING, at, entry, frame, report, snapshot, trip, write_tables
 from tests.compare import assert_same_rows, database, rows_of
+from tests.shuffles import rows_read
 
 MIDNIGHT = 7 * 3600
 HOURLY = 60
@@ -146,6 +147,30 @@ def test_ingestion_appends_what_the_history_lacks_under_the_registered_ids(spark
     _assert_sound_run_ids(added.select(*registered.columns).union(registered))
 
 
+def test_the_first_start_reads_the_history_once_and_a_later_one_not_at_all(spark, warehouse_of, monkeypatch):
+    history = [report(1, n, None, None) for n in range(3000)]
+    warehouse = warehouse_of(bus_position=history, feed_snapshots=[])
+    monkeypatch.setattr(Consumer, "consume", lambda *arguments: None)
+    archive = Replay(warehouse.read("feed_snapshots"))
+
+    def start() -> None:
+        ingest.ingest_position_feed(warehouse, archive)
+        warehouse.read("run_ids").collect()
+
+    assert [rows_read(spark, start) // len(history) for _ in range(2)] == [1, 0]
+    assert rows_of(warehouse.read("unregistered_runs"), "id") == rows_of(warehouse.read("run_ids"), "id") == [(1,)]
+
+
+def test_a_history_with_repeated_and_timeless_rows_still_gives_its_run_id(spark, warehouse_of):
+    stored = [report(1, 0, None, None), report(1, -3600, None, None)] * 2 + [report(1, 5, 0, 0) | {"datetime": None}]
+    warehouse = warehouse_of(bus_position=stored)
+    writer = ingest._HistoryWriter(warehouse, ingest._history_runs(warehouse))
+    arrived = frame(spark, "bus_position", [report(1, n, None, None) for n in (-3600, 0, 5)]).drop("run_id", "the_geom")
+    batch = Batch(arrived.withColumn("poll_ts", arrived.datetime), 0, ("ingest", "0"))
+    writer.store(batch.rows, batch)
+    assert rows_of(warehouse.read("bus_position").where("poll_ts IS NOT NULL"), "run_id", "datetime") == [(1, at(5))]
+
+
 def test_a_live_feed_takes_up_files_that_land_between_sessions(warehouse_of, tmp_path):
     def land(poll: dict) -> None:
         path = Path(tmp_path, "landing", poll["feed_id"], f"{poll['poll_ts']:%Y%m%dT%H%M%S}.json")
